@@ -1,0 +1,175 @@
+"""Ranking, numbering and joining that stay balanced when one key holds much of the data."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from factatlas.session import rows_per_task
+from factatlas.sources.workspace import materialize
+
+Order = Sequence[Column | str]
+
+# Up to this k, Spark cuts each group to its best rows before the shuffle.
+MAP_SIDE_TOP_K = 1000
+TOP_K_SALTS = 256
+
+# Bounds the broadcast list of split keys. Any other key holds under 1/10,000 of the rows.
+MAX_SPLIT_KEYS = 10_000
+
+# Bounds the broadcast of ``prefilter``, at eight bytes a key.
+MAX_FILTER_KEYS = 2_000_000
+
+
+def top_per_group(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    k: int,
+    rank: str = "rank",
+    ranker: Callable[[], Column] = F.row_number,
+) -> DataFrame:
+    """The first ``k`` rows of each group, ranked from 1. No task ever sees a whole group."""
+
+    def cut(frame: DataFrame, *keys: Column | str) -> DataFrame:
+        place = ranker().over(Window.partitionBy(*keys).orderBy(*order))
+        return frame.withColumn(rank, place).where(f"{rank} <= {k}")
+
+    if k > MAP_SIDE_TOP_K:
+        rows = cut(rows, *group, F.pmod(F.xxhash64(*rows.columns), TOP_K_SALTS))
+    return cut(rows, *group)
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, group, order, 1, "_first").drop("_first")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is not wanted before a later join has to shuffle them.
+
+    Only hashes of the keys are broadcast, and only after counting them. If there are too many,
+    or where hashes collide, unwanted rows stay; the later join drops those.
+    """
+    ids = [column for column, kind in wanted.dtypes if column in on and kind == "bigint"]
+    spans = (f"'{c} BETWEEN ' || min({c}) || 'L AND ' || max({c}) || 'L'" for c in ids)
+    count, *within = wanted.selectExpr("count(*)", *spans).first()
+    # The span of numeric keys reaches the scan, which can then skip whole row groups.
+    rows = rows.where(" AND ".join(["true", *filter(None, within)]) if count else "false")
+    if count > MAX_FILTER_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*on).alias("_wanted"))
+    is_wanted = F.expr(f"xxhash64({', '.join(on)}) = _wanted")
+    return rows.join(F.broadcast(hashes), is_wanted, "left_semi")
+
+
+def salted_join(
+    many: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    load: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join in which no task has to produce all the rows of a hot key.
+
+    ``load`` gives each key's expected output rows in a column ``load``; by default it counts
+    ``many``. A key over the task limit is split: its rows in ``many`` are dealt out by the
+    column ``spread_by``, and its rows in ``other`` are copied to every share.
+    """
+    keys = list(on)
+    limit = rows_per_task(many.sparkSession)
+    if load is None:
+        load = many.groupBy(*keys).agg(F.expr("count(*) AS load"))
+    hot = load.where(f"load > {limit}")
+    if hot.isEmpty():
+        return many.join(other, keys, how)
+    most_salts = 16 * many.sparkSession.sparkContext.defaultParallelism
+    salts = F.broadcast(
+        hot.orderBy(F.desc("load"), *keys)
+        .limit(MAX_SPLIT_KEYS)
+        .selectExpr(*keys, f"least(ceil(load / {limit}), {most_salts}) AS _salts")
+    )
+    dealt = many.join(salts, keys, "left").selectExpr(
+        "* EXCEPT (_salts)", f"pmod(xxhash64({spread_by}), coalesce(_salts, 1)) AS _salt"
+    )
+    copied = other.join(salts, keys, "left").selectExpr(
+        "* EXCEPT (_salts)", "explode(sequence(0, coalesce(_salts, 1) - 1)) AS _salt"
+    )
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def slice_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
+    """Cut the ordered groups into slices of even size, numbered in a column ``_slice``.
+
+    A window over group and slice is bounded however large the group is. The slices are saved,
+    because their sampled borders would differ from one evaluation to the next.
+    """
+    ranged = rows.repartitionByRange(*group, *order)
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+
+def running_total(
+    sliced: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    value: str,
+    name: str,
+    total: str | None = None,
+) -> DataFrame:
+    """Add the sum of a SQL ``value`` over a sliced group up to each row, and its ``total``."""
+    keys = [*group, "_slice"]
+    whole = f"PARTITION BY {', '.join(group)}"
+    offsets = (
+        sliced.groupBy(*keys)
+        .agg(F.expr(f"sum({value}) AS _sum"))
+        .selectExpr(
+            *keys,
+            f"sum(_sum) OVER ({whole} ORDER BY _slice) - _sum AS _before",
+            *([f"sum(_sum) OVER ({whole}) AS {total}"] if total else []),
+        )
+    )
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.withColumn("_within", F.expr(f"sum({value})").over(so_far))
+        .join(offsets, keys)
+        .selectExpr("* EXCEPT (_before, _within)", f"_before + _within AS {name}")
+    )
+
+
+def number_slices(
+    sliced: DataFrame, group: Sequence[str], order: Order, number: str, size: str
+) -> DataFrame:
+    """Add each row's ``number`` within its sliced group, from 1, and the group's ``size``."""
+    return running_total(sliced, group, order, "1", number, size)
+
+
+def number_rows(
+    rows: DataFrame, group: Sequence[str], order: Order, number: str, size: str
+) -> DataFrame:
+    """``row_number`` and ``count`` over groups of any size. Group keys must not be null."""
+    sliced = slice_groups(rows, group, order)
+    return number_slices(sliced, group, order, number, size).drop("_slice")
+
+
+def with_neighbor(
+    sliced: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str, step: int
+) -> DataFrame:
+    """``lag`` (step -1) or ``lead`` (step 1) of a never-null SQL ``value`` over sliced groups.
+
+    At the edge of a slice, the neighbor comes from a one-row summary of the adjoining slice.
+    """
+    shift, outermost = ("lead", "min_by") if step > 0 else ("lag", "max_by")
+    keys = [*group, "_slice"]
+    whole, ordering = ", ".join(group), ", ".join(order)
+    edges = (
+        sliced.groupBy(*keys)
+        .agg(F.expr(f"{outermost}({value}, struct({ordering})) AS _edge"))
+        .selectExpr(*keys, f"{shift}(_edge) OVER (PARTITION BY {whole} ORDER BY _slice) AS _across")
+    )
+    within = f"{shift}({value}) OVER (PARTITION BY {whole}, _slice ORDER BY {ordering})"
+    return (
+        sliced.withColumn("_within", F.expr(within))
+        .join(edges, keys)
+        .selectExpr("* EXCEPT (_within, _across)", f"coalesce(_within, _across) AS {name}")
+    )

@@ -1,0 +1,152 @@
+"""What goes beside the hit list: facets, similar documents, spelling help and log reports."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from factatlas.functions.text import digest, tokens
+from factatlas.operators.indexing import DEFAULT_FIELD, Index, postings_with_df
+from factatlas.operators.skew import prefilter, salted_join, top_per_group
+from factatlas.search.batch import keyword_terms
+from factatlas.search.dictionary import close_terms
+from factatlas.search.ranking import (
+    SHARED_LISTS,
+    TERM,
+    read_lists,
+    short_list_size,
+    top_for_terms,
+    top_matches,
+    weigh,
+)
+from factatlas.sources.workspace import materialize
+
+IS_CONTENT = f"field = '{DEFAULT_FIELD}'"
+
+
+def _disjoint_parts(index: Index, queries: DataFrame) -> DataFrame:
+    """Cut each query's matches into parts that hold one of ``any_of`` and none of ``none_of``.
+
+    Each common term gets the documents that hold no commoner one. That part does not depend on
+    the query's rarer terms, so many queries have it in common.
+    """
+    common = f"count_if(size > {short_list_size(queries.sparkSession)})"
+    return materialize(
+        weigh(index, keyword_terms(queries))
+        .groupBy("query_id")
+        .agg(
+            F.expr("sort_array(collect_list(struct(size, term))) AS terms"),
+            F.expr(f"int(greatest(count(*) - least({common}, {SHARED_LISTS}), 1)) AS rare"),
+        )
+        .selectExpr("*", "explode(sequence(rare, size(terms))) AS last")
+        .selectExpr(
+            "query_id",
+            "if(last = rare, slice(terms, 1, rare), slice(terms, last, 1)) AS any_of",
+            "slice(terms.term, last + 1, size(terms)) AS none_of",
+        )
+        .withColumn("part_id", digest(F.expr("to_json(struct(any_of, none_of))")))
+    )
+
+
+def facet_counts(
+    index: Index, queries: DataFrame, facet: str = "currency", k: int = 10
+) -> DataFrame:
+    """The ``k`` most frequent values of a stored field among all matches of each plain query.
+
+    Gives ``query_id``, ``rank``, the value, its ``matches`` and the query's ``total_matches``.
+    """
+    parts = _disjoint_parts(index, queries)
+    postings = index.postings.where(IS_CONTENT).select("term", "doc_id")
+    postings = prefilter(postings, parts.selectExpr("inline(any_of)"), ["term"])
+    wanted = parts.dropDuplicates(["part_id"]).selectExpr("part_id", "none_of", "inline(any_of)")
+    counts = materialize(
+        read_lists(wanted, postings, ["term"])
+        .selectExpr("part_id", "doc_id", "explode(if(size(none_of) > 0, none_of, array(''))) term")
+        .join(postings.withColumn("held", F.lit(True)), ["term", "doc_id"], "left")
+        .groupBy("part_id", "doc_id")
+        .agg(F.expr("count(held) AS held"))
+        .where("held = 0")
+        .join(index.docs.select("doc_id", facet), "doc_id")
+        .groupBy("part_id", facet)
+        .agg(F.expr("count(*) AS matches"))
+    )
+    sizes = counts.groupBy("part_id").agg(
+        F.expr("count(*) AS size"), F.expr("sum(matches) AS matches")
+    )
+    sized = salted_join(parts.select("query_id", "part_id"), sizes, ["part_id"], "query_id")
+    # Summing the parts' counts and keeping the largest is itself a search, for facet values.
+    lists = counts.where(f"{facet} <> ''").selectExpr(
+        "part_id", f"{facet} AS doc_id", "matches AS impact"
+    )
+    clauses = sized.selectExpr("query_id", "part_id", "size", "1 AS weight")
+    totals = sized.groupBy("query_id").agg(F.expr("sum(matches) AS total_matches"))
+    return (
+        top_matches(clauses, lists, k, key=["part_id"])
+        .join(totals, "query_id")
+        .selectExpr("query_id", "rank", f"doc_id AS {facet}", "score AS matches", "total_matches")
+    )
+
+
+def similar_documents(index: Index, terms: int = 3, k: int = 5) -> DataFrame:
+    """For every document the ``k`` most like it, searching for its rarest shared terms."""
+    rarest = f"slice(sort_array(collect_list(struct(df, term))).term, 1, {terms})"
+    asking = materialize(
+        postings_with_df(index)
+        .where(f"{IS_CONTENT} AND df > 1")
+        .groupBy(F.expr("doc_id AS own_id"))
+        .agg(F.expr(f"{rarest} AS terms"))
+        .withColumn("query_id", digest(F.to_json("terms")))
+    )
+    queries = asking.dropDuplicates(["query_id"]).selectExpr(
+        "query_id", f"'{DEFAULT_FIELD}' AS field", "explode(terms) AS term", "1 AS boost"
+    )
+    # One hit more than needed, as a document may find itself.
+    hits = salted_join(asking, top_for_terms(index, queries, k + 1), ["query_id"], "own_id")
+    others = hits.where("doc_id <> own_id").selectExpr(
+        "own_id AS doc_id", "rank AS place", "doc_id AS similar_doc_id", "score"
+    )
+    return top_per_group(others, ["doc_id"], ["place"], k).select(
+        "doc_id", "rank", "similar_doc_id", "score"
+    )
+
+
+def spelling_suggestions(index: Index, requests: DataFrame) -> DataFrame:
+    """For each unknown word of the plain requests, the closest and then commonest known term."""
+    unknown = materialize(
+        requests.where("plain")
+        .select(F.explode(F.array_distinct(tokens("query"))).alias("term"))
+        .groupBy(F.expr(f"'{DEFAULT_FIELD}' AS field"), "term")
+        .agg(F.expr("count(*) AS requests"))
+        .join(index.term_stats, list(TERM), "left_anti")
+        .withColumnRenamed("term", "word")
+    )
+    best = (
+        close_terms(index, unknown)
+        .groupBy("word")
+        .agg(F.expr("min(struct(distance, -df AS rarity, term, df)) AS best"))
+    )
+    return unknown.join(best, "word", "left").selectExpr(
+        "word", "requests", "best.term AS suggestion", "best.distance", "best.df"
+    )
+
+
+def query_log(index: Index, requests: DataFrame) -> DataFrame:
+    """Per normalised plain query: how often and when it was asked, and if it finds anything."""
+    asked = materialize(
+        requests.where("plain")
+        .groupBy(F.array_join(tokens("query"), " ").alias("normal_query"))
+        .agg(
+            F.expr("count(*) AS requests"),
+            F.expr("count(DISTINCT session_id) AS sessions"),
+            F.expr("min(requested_at) AS first_at"),
+            F.expr("max(requested_at) AS last_at"),
+        )
+    )
+    words = asked.withColumn("term", F.expr("explode(array_distinct(split(normal_query, ' ')))"))
+    known = index.term_stats.where(IS_CONTENT).select("term", "df")
+    return (
+        salted_join(words, known, ["term"], "normal_query", "left")
+        .groupBy(*asked.columns)
+        .agg(
+            F.expr("count_if(term <> '' AND df IS NULL) AS unknown_terms"),
+            F.expr("count(df) > 0 AS has_hits"),
+        )
+    )
