@@ -1,11 +1,12 @@
 """Entities, tags, links and template calls in wiki markup."""
 
-import json
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import look_up
+
 # The 252 entity names of HTML 4, and apos.
 NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
 
@@ -33,8 +34,7 @@ def _numbered_character(piece: Column) -> Column:
 
 def _entity_character(piece: Column) -> Column:
     """The character meant by the text that follows an ampersand; null if it is no entity."""
-    names = F.from_json(F.lit(json.dumps(NAMED_ENTITIES)), "MAP<STRING, STRING>")
-    named = F.try_element_at(names, F.regexp_extract(piece, r"^(\w++);", 1))
+    named = look_up(NAMED_ENTITIES, F.regexp_extract(piece, r"^(\w++);", 1))
     return F.when(F.startswith(piece, F.lit("#")), _numbered_character(piece)).otherwise(named)
 
 

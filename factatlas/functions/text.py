@@ -1,4 +1,6 @@
-"""Tokens, the text form of typed facts, and compact keys for long values."""
+"""Tokens, and the text form of typed facts."""
+
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,23 +17,27 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
 
 
-def rendered(fact: str) -> Column:
-    """A fact column as the text that is indexed and shown.
+def distinct_tokens(text: Column | str) -> Column:
+    """The tokens of a text, each once."""
+    return F.array_distinct(tokens(text))
 
-    Numbers become plain decimals, so that a search for 1000 finds 1000.0.
-    """
-    if fact in NUMERIC_FACTS:
-        return F.expr(
-            f"if(abs({fact}) < double('inf'), format_number(round({fact}, 6), '0.######'), NULL)"
-        )
-    return F.array_join(fact, " ") if fact == "languages" else F.col(fact)
+
+def is_finite(number: Column | str) -> Column:
+    """False for infinities, and for NaN, which Spark orders above them."""
+    return F.abs(number) < math.inf
 
 
 def usable(number: str) -> Column:
     """A numeric column where it is finite and positive, else null."""
-    return F.expr(f"if({number} > 0 AND {number} < double('inf'), {number}, NULL)")
+    return F.when((F.col(number) > 0) & is_finite(number), F.col(number))
 
 
-def digest(text: Column | str) -> Column:
-    """A 128-bit key for a text: short in shuffles, and the same whenever a task is retried."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+def rendered(fact: str) -> Column:
+    """A fact column as the text that is indexed and shown.
+
+    Numbers become plain decimals, so that a search for 1000 finds 1000.0.
+    """
+    if fact in NUMERIC_FACTS:
+        decimal = F.call_function("format_number", F.round(fact, 6), F.lit("0.######"))
+        return F.when(is_finite(fact), decimal)
+    return F.array_join(fact, " ") if fact == "languages" else F.col(fact)

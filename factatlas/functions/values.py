@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import look_up
+
 NEXT_PARAMETER = r"(?s)\|\s*\w+\s*=.*"
 # Templates that only decorate a value: trend arrows, wrappers and lists.
 NOISE_TEMPLATE = (
@@ -18,7 +20,7 @@ PUNCTUATION = r"[\[\]{}(),]|'{2,}"
 
 BARE_NUMBER = r"^\$?\s*([0-9]+(?:\.[0-9]*)?)\z"
 SCALED_NUMBER = r"^[^0-9]*([0-9]+(?:\.[0-9]*)?)\s*(million|billion|trillion)"
-SCALE_EXPONENTS = "map('million', 'e6', 'billion', 'e9', 'trillion', 'e12')"
+SCALE_EXPONENTS = {"million": "e6", "billion": "e9", "trillion": "e12"}
 
 LANGUAGE_PHRASE = r"[A-Z][a-z]++ language"
 # Words that stand before "language" without naming one.
@@ -77,7 +79,7 @@ def quantity(value: Column | str) -> Column:
 
     The scale is appended as an exponent rather than multiplied in, which keeps the result exact.
     """
-    exponent = F.try_element_at(F.expr(SCALE_EXPONENTS), F.regexp_extract(value, SCALED_NUMBER, 2))
+    exponent = look_up(SCALE_EXPONENTS, F.regexp_extract(value, SCALED_NUMBER, 2))
     scaled = F.concat(F.regexp_extract(value, SCALED_NUMBER, 1), exponent)
     bare = non_empty(F.regexp_extract(value, BARE_NUMBER, 1))
     return F.coalesce(bare, scaled).try_cast("double")

@@ -1,91 +1,106 @@
 """GDP estimated from a country's other facts.
 
-The model is for the logarithm of GDP per head: a line over population density, plus an effect
-of the currency that leans on the country's languages where the currency is rare or missing.
-It is made of sums only, and is cross-fitted: each country is predicted from the other folds,
-so a wrongly extracted GDP stands out instead of explaining itself.
+The model is for the *level*, the logarithm of GDP per head: a line over population density, plus
+an effect of the currency that leans on the country's languages where the currency is rare or
+missing. It is made of sums only, so training is a few aggregations. It is also cross-fitted: each
+country is predicted from the other folds, so a wrongly extracted GDP stands out instead of
+explaining itself.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.operators.reports import usable_countries
-from factatlas.operators.skew import salted_join
+from factatlas.operators.records import country_numbers
+from factatlas.operators.reports import country_groups
+from factatlas.skew.joins import lookup_join
 from factatlas.sources.workspace import materialize
 
 FOLDS = 5
-# Values this many natural logarithms from the median are extraction errors, not evidence.
+# Levels this far from the median are extraction errors, not evidence.
 OUTLIER_DISTANCE = 4
 # How many countries' worth of weight a group's fallback gets.
 SHRINKAGE = 1
 # Keeps the exponential of a prediction finite and above zero.
 LOG_LIMIT = 700
 
-GROUPS = """
-    array_prepend(
-        transform(array_compact(array_distinct(coalesce(languages, array()))), l -> 'L' || l),
-        'C' || coalesce(currency, '')
-    )
-"""
-
-
-def _training_rows(countries: DataFrame) -> DataFrame:
-    """Each plausible known value, once for every fold that may learn from it."""
-    rows = (
-        countries.where("level IS NOT NULL")
-        .withColumnRenamed("fold", "own_fold")
-        .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS - 1}), own_fold))"))
-    )
-    medians = rows.groupBy("fold").agg(F.expr("percentile_approx(level, 0.5) AS median"))
-    with_median = rows.join(F.broadcast(materialize(medians)), "fold")
-    return with_median.where(f"abs(level - median) <= {OUTLIER_DISTANCE}")
+GROUP = ["fold", "group_kind", "group_name"]
 
 
-def predict_gdp(records: DataFrame) -> DataFrame:
-    """Every country with a usable population, with its own, predicted and filled-in GDP."""
-    countries = materialize(
-        usable_countries(records)
-        .where("population IS NOT NULL")
-        .selectExpr(
+def _examples(records: DataFrame) -> DataFrame:
+    return materialize(
+        country_numbers(records, "currency", "languages")
+        .where(F.isnotnull("population"))
+        .select(
             "doc_id",
             "gdp",
             "population",
-            "ln(gdp) - ln(population) AS level",
-            "ln(population) - ln(area) AS density",
-            f"{GROUPS} AS groups",
-            f"int(pmod(xxhash64(doc_id), {FOLDS})) AS fold",
+            (F.ln("gdp") - F.ln("population")).alias("level"),
+            (F.ln("population") - F.ln("area")).alias("density"),
+            country_groups().alias("groups"),
+            F.pmod(F.xxhash64("doc_id"), FOLDS).cast("int").alias("fold"),
         )
     )
-    training = _training_rows(countries)
-    lines = training.groupBy("fold").agg(
-        F.expr("avg(level) AS mean_level"),
-        F.expr("avg(density) AS mean_density"),
-        F.expr(f"regr_sxy(level, density) / (regr_sxx(level, density) + {SHRINKAGE}) AS slope"),
+
+
+def _per_fold(rows: DataFrame, *statistics: Column) -> DataFrame:
+    return F.broadcast(materialize(rows.groupBy("fold").agg(*statistics)))
+
+
+def _training_rows(examples: DataFrame) -> DataFrame:
+    """Each plausible known level, once for every ``fold`` that may learn from it."""
+    other_folds = F.array_remove(F.lit(list(range(FOLDS))), F.col("fold"))
+    rows = examples.where(F.isnotnull("level")).withColumn("fold", F.explode(other_folds))
+    medians = _per_fold(rows, F.percentile_approx("level", 0.5).alias("median"))
+    is_plausible = F.abs(F.col("level") - F.col("median")) <= OUTLIER_DISTANCE
+    return rows.join(medians, "fold").where(is_plausible)
+
+
+def _density_lines(training: DataFrame) -> DataFrame:
+    slope = F.regr_sxy("level", "density") / (F.regr_sxx("level", "density") + SHRINKAGE)
+    return _per_fold(
+        training,
+        F.avg("level").alias("mean_level"),
+        F.avg("density").alias("mean_density"),
+        slope.alias("slope"),
     )
-    lines = F.broadcast(materialize(lines))
-    on_line = "coalesce(mean_level, 0) + coalesce(slope * (density - mean_density), 0)"
-
-    effects = (
-        training.join(lines, "fold")
-        .selectExpr("fold", "explode(array_remove(groups, 'C')) AS grp", f"level - ({on_line}) rest")
-        .groupBy("fold", "grp")
-        .agg(F.expr("sum(rest) AS rest"), F.expr("count(*) AS members"))
+
+
+def _level_on_line() -> Column:
+    rise = F.col("slope") * (F.col("density") - F.col("mean_density"))
+    return F.zeroifnull("mean_level") + F.zeroifnull(rise)
+
+
+def _with_group_effect(examples: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``effect``: how far countries of the same currency and languages lie off the line."""
+    groups = (
+        training.select("fold", F.inline("groups"), (F.col("level") - _level_on_line()).alias("gap"))
+        .groupBy(GROUP)
+        .agg(F.sum("gap").alias("gaps"), F.count("*").alias("members"))
     )
-    memberships = countries.selectExpr("* EXCEPT (groups)", "explode(groups) AS grp")
-    effect = f"(currency_rest + {SHRINKAGE} * language_effect) / (currency_members + {SHRINKAGE})"
-    predicted = f"greatest(least(ln(population) + {on_line} + {effect}, {LOG_LIMIT}), -{LOG_LIMIT})"
+    gaps, members = F.col("gaps"), F.col("members")
+    is_currency = F.col("group_kind") == "currency"
+    language_effect = F.zeroifnull(F.avg(F.when(~is_currency, gaps / (members + SHRINKAGE))))
+    currency_gaps = F.zeroifnull(F.sum(F.when(is_currency, gaps)))
+    currency_members = F.zeroifnull(F.sum(F.when(is_currency, members)))
+    effect = (currency_gaps + SHRINKAGE * language_effect) / (currency_members + SHRINKAGE)
+    memberships = examples.select("*", F.inline_outer("groups")).drop("groups")
     return (
-        salted_join(memberships, effects, ["fold", "grp"], "doc_id", "left")
+        lookup_join(memberships, groups, GROUP, "doc_id", "left")
         .groupBy("doc_id", "gdp", "population", "density", "fold")
-        .agg(
-            F.expr("sum(rest) FILTER (WHERE grp LIKE 'C%') AS currency_rest"),
-            F.expr("sum(members) FILTER (WHERE grp LIKE 'C%') AS currency_members"),
-            F.expr(
-                f"avg(rest / (members + {SHRINKAGE})) FILTER (WHERE grp LIKE 'L%') language_effect"
-            ),
-        )
-        .fillna(0, ["currency_rest", "currency_members", "language_effect"])
+        .agg(effect.alias("effect"))
+    )
+
+
+def predict_gdp(records: DataFrame) -> DataFrame:
+    """Every country with a usable population, with its own, predicted and filled-in GDP."""
+    examples = _examples(records)
+    training = _training_rows(examples)
+    lines = _density_lines(training)
+    log_gdp = F.ln("population") + _level_on_line() + F.col("effect")
+    predicted = F.exp(F.greatest(F.least(log_gdp, F.lit(LOG_LIMIT)), F.lit(-LOG_LIMIT)))
+    return (
+        _with_group_effect(examples, training.join(lines, "fold"))
         .join(lines, "fold", "left")
-        .selectExpr("doc_id", "gdp", "gdp IS NULL AS imputed", f"exp({predicted}) AS predicted_gdp")
-        .selectExpr("*", "coalesce(gdp, predicted_gdp) AS filled_gdp")
+        .select("doc_id", "gdp", F.isnull("gdp").alias("imputed"), predicted.alias("predicted_gdp"))
+        .withColumn("filled_gdp", F.coalesce("gdp", "predicted_gdp"))
     )

@@ -2,6 +2,8 @@
 
 The rules miss countries behind wrapper templates or odd spellings, and keep leagues and former
 states. A logistic regression over title words, templates, parameters and categories learns both.
+
+Labels are rows of ``page_id``, ``is_country`` and ``fold``. They may repeat and conflict.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,13 +14,17 @@ from pyspark.sql import functions as F
 
 from factatlas.functions import markup
 from factatlas.functions.text import tokens
-from factatlas.operators.articles import drop_copies, verdict
+from factatlas.learning.outcome import Outcome
+from factatlas.operators.articles import drop_copies, is_kept, verdict
+from factatlas.sources.tables import save_table
 from factatlas.sources.workspace import materialize
 
 HASHED_FEATURES = 1 << 15
 REGULARIZATION = 0.001
 THRESHOLD = 0.5
-REPORT = "method STRING, labels BIGINT, precision DOUBLE, recall DOUBLE, f1 DOUBLE"
+
+PARAMETER_NAME = r"\|\s*+(\w++)\s*+="
+CATEGORY_NAME = r"(?i)\[\[category:([^\]|]*)"
 
 
 def _clues() -> Column:
@@ -34,41 +40,42 @@ def _clues() -> Column:
         F.concat(
             tagged("title", tokens("title")),
             tagged("template", words_of(markup.TEMPLATE_NAME)),
-            tagged("param", words_of(r"\|\s*+(\w++)\s*+=")),
-            tagged("category", words_of(r"(?i)\[\[category:([^\]|]*)")),
+            tagged("param", words_of(PARAMETER_NAME)),
+            tagged("category", words_of(CATEGORY_NAME)),
             tagged("rules", F.array(verdict())),
         )
     )
 
 
-def page_examples(articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """One row per distinct article: its clues, its ``fold`` and its counts of labels."""
+def _examples(articles: DataFrame, labels: DataFrame) -> DataFrame:
+    """One row per distinct article: its ``features``, its ``fold`` and its counts of labels."""
+    label, is_test = F.col("is_country"), F.bool_or(F.col("fold") == "test")
     votes = (
-        labels.where("is_country IN (0, 1)")
+        labels.where(label.isin(0, 1))
         .groupBy("page_id")
         .agg(
-            F.expr("count_if(is_country = 1) AS yes"),
-            F.expr("count_if(is_country = 0) AS no"),
-            F.expr("if(bool_or(fold = 'test'), 'test', 'train') AS fold"),
+            F.count_if(label == 1).alias("yes"),
+            F.count_if(label == 0).alias("no"),
+            F.when(is_test, "test").otherwise("train").alias("fold"),
         )
     )
     described = articles.withColumn("text", markup.prepared("wikitext")).select(
-        "page_id", _clues().alias("clues"), (verdict() == "kept").alias("kept")
+        "page_id", _clues().alias("clues"), is_kept().alias("kept")
     )
-    examples = drop_copies(described).join(votes, "page_id", "left")
+    examples = drop_copies(described).join(votes, "page_id", "left").fillna({"fold": "unlabelled"})
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=HASHED_FEATURES)
-    return hashing.transform(materialize(examples.fillna({"fold": "unlabelled"})))
+    return hashing.transform(materialize(examples))
 
 
 def _with_probability(examples: DataFrame, model_path: str) -> DataFrame:
     training = (
-        examples.where("fold = 'train'")
-        .selectExpr("features", "stack(2, 1D, yes, 0D, no) AS (label, weight)")
-        .where("weight > 0")
+        examples.where(F.col("fold") == "train")
+        .select("features", F.posexplode(F.array("no", "yes")).alias("label", "weight"))
+        .where(F.col("weight") > 0)
     )
-    classes = training.agg(F.collect_set("label")).first()[0]
-    if len(classes) < 2:
-        return examples.withColumn("probability", F.lit(classes[0] if classes else 0.0))
+    lowest, highest = training.agg(F.min("label"), F.max("label")).first()
+    if lowest == highest:
+        return examples.withColumn("probability", F.lit(float(lowest or 0)))
     learner = LogisticRegression(
         weightCol="weight", regParam=REGULARIZATION, standardization=False, maxIter=40, tol=1e-4
     )
@@ -77,35 +84,34 @@ def _with_probability(examples: DataFrame, model_path: str) -> DataFrame:
     return scored.withColumn("probability", vector_to_array(F.col("probability"))[1])
 
 
-def held_out_report(scored: DataFrame) -> DataFrame:
+def _held_out_report(scored: DataFrame) -> DataFrame:
     """Precision, recall and F1 on the labels of test pages, for the model and for the rules."""
+    labels, says_country = F.col("yes") + F.col("no"), F.col("says_country").cast("int")
+    hits, claimed = F.sum(F.col("yes") * says_country), F.sum(labels * says_country)
+    opinions = [F.col("predicted").alias("model"), F.col("kept").alias("rules")]
     return (
-        scored.where("fold = 'test'")
-        .selectExpr("yes", "no", "stack(2, 'model', predicted, 'rules', kept) AS (method, says)")
+        scored.where(F.col("fold") == "test")
+        .unpivot(["yes", "no"], opinions, "method", "says_country")
         .groupBy("method")
         .agg(
-            F.expr("sum(yes + no) AS labels"),
-            F.expr("sum(if(says, yes, 0)) AS hits"),
-            F.expr("sum(if(says, yes + no, 0)) AS claimed"),
-            F.expr("sum(yes) AS countries"),
-        )
-        .selectExpr(
-            "method",
-            "labels",
-            "try_divide(hits, claimed) AS precision",
-            "try_divide(hits, countries) AS recall",
-            "try_divide(2 * hits, claimed + countries) AS f1",
+            F.sum(labels).alias("labels"),
+            F.try_divide(hits, claimed).alias("precision"),
+            F.try_divide(hits, F.sum("yes")).alias("recall"),
+            F.try_divide(2 * hits, claimed + F.sum("yes")).alias("f1"),
         )
     )
 
 
-def classify_pages(articles: DataFrame, labels: DataFrame, folder: str) -> DataFrame:
+def classify_pages(articles: DataFrame, labels: DataFrame, folder: str) -> Outcome:
     """Train on the train pages, save the model, and score every article with the reloaded one.
 
-    The new ``folder`` gets the ``model`` and, as JSON, its ``report`` on the test pages. With
-    fewer than two classes to learn from there is no model, and the probability is constant.
+    A page is held out if any of its labels is. The new ``folder`` gets the ``model`` and its
+    ``report``. With fewer than two classes to learn from there is no model, and the probability
+    is constant.
     """
-    scored = _with_probability(page_examples(articles, labels), f"{folder}/model")
-    scored = scored.withColumn("predicted", F.expr(f"probability >= {THRESHOLD}"))
-    held_out_report(scored).write.json(f"{folder}/report")
-    return scored.select("page_id", "fold", "probability", "predicted")
+    scored = _with_probability(_examples(articles, labels), f"{folder}/model")
+    scored = scored.withColumn("predicted", F.col("probability") >= THRESHOLD)
+    return Outcome(
+        predictions=scored.select("page_id", "fold", "probability", "predicted"),
+        report=save_table(_held_out_report(scored), f"{folder}/report"),
+    )

@@ -2,44 +2,45 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.operators.reports import usable_countries
+from factatlas.operators.records import country_numbers
 from factatlas.schemas import NUMERIC_FACTS
 from factatlas.sources.workspace import materialize
 
 Z_COLUMNS = [f"z_{fact}" for fact in NUMERIC_FACTS]
 
 
+def _mean_and_deviation(column: str) -> Column:
+    # Equal values can leave a deviation of rounding noise, which must not be scaled up to 1.
+    return F.struct(F.avg(column), F.when(F.max(column) > F.min(column), F.stddev_pop(column)))
+
+
 def standardized_sizes(records: DataFrame) -> DataFrame:
     """The z-scores of the logarithms of the three numbers, for countries that have them all."""
-    logs = materialize(
-        usable_countries(records)
-        .selectExpr("doc_id", *(f"ln({fact}) AS {fact}" for fact in NUMERIC_FACTS))
-        .dropna()
-    )
-    # Equal values can leave a deviation of rounding noise, which must not be scaled up to 1.
-    moments = logs.selectExpr(
-        *(f"struct(avg({f}), if(max({f}) > min({f}), stddev_pop({f}), 0))" for f in NUMERIC_FACTS)
-    ).first()
-    scores = (
-        f"({fact} - {mean}D) / {deviation}D" if deviation else "0D"
-        for fact, (mean, deviation) in zip(NUMERIC_FACTS, moments)
+    logs = country_numbers(records).select("doc_id", *map(F.ln, NUMERIC_FACTS))
+    logs = materialize(logs.toDF("doc_id", *Z_COLUMNS).dropna())
+    moments = logs.agg(*map(_mean_and_deviation, Z_COLUMNS)).first()
+    return logs.withColumns(
+        {
+            column: (F.col(column) - mean) / deviation if deviation else F.lit(0.0)
+            for column, (mean, deviation) in zip(Z_COLUMNS, moments)
+        }
     )
-    return logs.selectExpr("doc_id", *scores).toDF("doc_id", *Z_COLUMNS)
 
 
 def peer_groups(records: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
     """Each country's k-means ``cluster_id`` and its ``distance`` from that cluster's mean."""
     sizes = standardized_sizes(records)
     if sizes.isEmpty():
-        return sizes.selectExpr("*", "0 AS cluster_id", "0D AS distance")
+        return sizes.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
     points = VectorAssembler(inputCols=Z_COLUMNS, outputCol="features").transform(sizes)
-    model = KMeans(k=groups, seed=seed, maxIter=60, tol=0.01, predictionCol="cluster_id").fit(points)
-    assigned = model.transform(points).drop("features")
-    means = assigned.groupBy("cluster_id").agg(*(F.expr(f"avg({z}) mean_{z}") for z in Z_COLUMNS))
-    squared = " + ".join(f"pow({z} - mean_{z}, 2)" for z in Z_COLUMNS)
-    return assigned.join(F.broadcast(means), "cluster_id").selectExpr(
-        *assigned.columns, f"sqrt({squared}) AS distance"
+    k_means = KMeans(k=groups, seed=seed, maxIter=60, tol=0.01, predictionCol="cluster_id")
+    assigned = k_means.fit(points).transform(points).drop("features")
+    # One row per cluster.
+    means = F.broadcast(
+        assigned.groupBy("cluster_id").agg(*(F.avg(z).alias(f"mean_{z}") for z in Z_COLUMNS))
     )
+    distance = F.sqrt(sum((F.col(z) - F.col(f"mean_{z}")) ** 2 for z in Z_COLUMNS))
+    return assigned.join(means, "cluster_id").select(*assigned.columns, distance.alias("distance"))

@@ -6,93 +6,112 @@ languages, nor a large country from a tiny one. A linear model over such signals
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import tokens
-from factatlas.operators.indexing import Index
-from factatlas.operators.skew import number_rows, prefilter
+from factatlas.functions.text import distinct_tokens
+from factatlas.learning.outcome import Outcome
+from factatlas.operators.index import TERM, Index
 from factatlas.schemas import FACTS, NUMERIC_FACTS
 from factatlas.search.batch import keyword_terms
+from factatlas.search.bm25 import rounded, term_lists, weigh
 from factatlas.search.evaluation import dcg_when_ordered_by, judged_pairs, query_folds
-from factatlas.search.ranking import SCORE_DIGITS, TERM, add_up, look_up, term_lists, weigh
-from factatlas.search.requests import distinct_queries
+from factatlas.search.ranking import PAIR
+from factatlas.skew.joins import lookup_join, prefilter
+from factatlas.skew.windows import OrderedGroups
+from factatlas.sources.tables import save_table
 from factatlas.sources.workspace import materialize
 
 MATCHED_FIELDS = ("country_name", "name", "capital", "currency", "languages", "content")
 REGULARIZATION = 0.001
-PAIR = ["query_id", "doc_id"]
-REPORT = "test_queries BIGINT, model_ndcg DOUBLE, bm25_ndcg DOUBLE"
-
-
-def _signals() -> list[str]:
-    """SQL for every feature. All are bounded, and 0 stands in where one does not apply."""
-    signals = ["least(bm25, 1000)"]
-    for field in MATCHED_FIELDS:
-        shared = f"array_size(array_intersect(asked, {field}_words))"
-        signals += [
-            f"sign({shared})",
-            f"try_divide({shared}, array_size(asked))",
-            f"try_divide({shared}, array_size({field}_words))",
-        ]
-    signals += [f"int({fact} <> '')" for fact in FACTS]
-    signals += [f"ln(1 + greatest(double({fact}), 0))" for fact in NUMERIC_FACTS]
-    return [f"coalesce(double({signal}), 0)" for signal in signals]
-
-
-def ranking_examples(index: Index, judgments: DataFrame) -> DataFrame:
-    """One row per graded pair of query and indexed document, with its BM25 score and signals."""
+
+
+def _match_signals(words: Column) -> Column:
+    """Whether a field matches at all, and which shares of the query and of the field do."""
+    shared = F.array_size(F.array_intersect("asked", words))
+    shares = (F.try_divide(shared, F.array_size(side)) for side in ("asked", words))
+    return F.array(F.signum(shared), *shares)
+
+
+def _signals() -> Column:
+    """All features of a document and the words ``asked``. 0 stands in where one does not apply."""
+    words_by_field = F.transform(F.array(*MATCHED_FIELDS), distinct_tokens)
+    signals = F.concat(
+        F.array("bm25"),
+        F.flatten(F.transform(words_by_field, _match_signals)),
+        F.transform(F.array(*FACTS), lambda fact: (fact != "").cast("double")),
+        F.transform(F.array(*NUMERIC_FACTS), lambda amount: F.log1p(amount.try_cast("double"))),
+    )
+    return F.transform(signals, F.zeroifnull)
+
+
+def _graded_pairs_with_bm25(index: Index, judgments: DataFrame) -> DataFrame:
+    """Each graded pair with its query's ``is_test`` and its ``bm25`` score, 0 without a match."""
     pairs = judged_pairs(judgments)
-    graded = pairs.where("gain IS NOT NULL")
-    clauses = materialize(weigh(index, keyword_terms(distinct_queries(graded))))
-    lists = prefilter(term_lists(index), clauses, TERM)
-    words = {f"{field}_words": F.array_distinct(tokens(field)) for field in MATCHED_FIELDS}
-    return materialize(
-        graded.join(add_up(look_up(graded.select(PAIR), clauses, lists)), PAIR, "left")
-        .join(query_folds(pairs).select("query_id", "is_test"), "query_id")
-        .join(index.docs, "doc_id")
-        .withColumns({"asked": F.array_distinct(tokens("query")), **words})
-        .withColumn("bm25", F.expr(f"round(coalesce(score, 0), {SCORE_DIGITS})"))
-        .selectExpr(
-            *PAIR, "query", "is_test", "gain", "bm25", f"array({', '.join(_signals())}) AS signals"
-        )
+    queries = query_folds(pairs).drop("judged_pairs")
+    clauses = materialize(weigh(index, keyword_terms(queries)))
+    by_query = clauses.groupBy("query_id").agg(
+        F.collect_list(F.struct(*TERM, "weight")).alias("clauses")
+    )
+    graded = pairs.where(F.isnotnull("gain")).select(*PAIR, "gain")
+    kept = [*PAIR, "query", "is_test", "gain"]
+    return (
+        lookup_join(graded, queries.join(by_query, "query_id", "left"), ["query_id"], "doc_id")
+        .select(*kept, F.inline_outer("clauses"))
+        .join(prefilter(term_lists(index), clauses, TERM), [*TERM, "doc_id"], "left")
+        .groupBy(kept)
+        .agg(rounded(F.zeroifnull(F.sum(F.col("weight") * F.col("impact")))).alias("bm25"))
+    )
+
+
+def _examples(index: Index, judgments: DataFrame) -> DataFrame:
+    """One row per graded pair of query and indexed document, with its ``features``."""
+    pairs = _graded_pairs_with_bm25(index, judgments)
+    described = materialize(
+        pairs.join(index.docs, "doc_id")
+        .withColumn("asked", distinct_tokens("query"))
+        .select(*pairs.columns, _signals().alias("signals"))
     )
+    return described.withColumn("features", array_to_vector(F.col("signals")))
 
 
 def _with_score(examples: DataFrame, model_path: str) -> DataFrame:
-    examples = examples.withColumn("features", array_to_vector(F.col("signals")))
-    training = examples.where("NOT is_test")
-    if not training.selectExpr("max(gain) > min(gain)").first()[0]:
+    training = examples.where(~F.col("is_test"))
+    lowest, highest = training.agg(F.min("gain"), F.max("gain")).first()
+    if lowest == highest:
         return examples.withColumn("score", F.col("bm25"))
     learner = LinearRegression(labelCol="gain", predictionCol="score", regParam=REGULARIZATION)
     learner.fit(training).save(model_path)
     return LinearRegressionModel.load(model_path).transform(examples)
 
 
-def held_out_report(scored: DataFrame) -> DataFrame:
+def _held_out_report(scored: DataFrame) -> DataFrame:
     """One row with the mean NDCG of the model's order and of the BM25 order."""
     return (
         dcg_when_ordered_by(scored, "gain", "ideal")
         .join(dcg_when_ordered_by(scored, "score", "model"), "query_id")
         .join(dcg_when_ordered_by(scored, "bm25", "bm25"), "query_id")
-        .selectExpr(
-            "count(*) AS test_queries",
-            "avg(try_divide(model, ideal)) AS model_ndcg",
-            "avg(try_divide(bm25, ideal)) AS bm25_ndcg",
+        .agg(
+            F.count("*").alias("test_queries"),
+            F.avg(F.try_divide("model", "ideal")).alias("model_ndcg"),
+            F.avg(F.try_divide("bm25", "ideal")).alias("bm25_ndcg"),
         )
     )
 
 
-def rerank_test_queries(index: Index, judgments: DataFrame, folder: str) -> DataFrame:
+def rerank_test_queries(index: Index, judgments: DataFrame, folder: str) -> Outcome:
     """Train on the train queries, save the model, and rank the test pairs with the reloaded one.
 
-    The new ``folder`` gets the ``model`` and, as JSON, its ``report`` on the test queries. If
-    the training grades are all alike there is no model, and BM25 is the score.
+    A query is held out if any of its judgments is. The new ``folder`` gets the ``model`` and its
+    ``report``. If the training grades are all alike there is no model, and BM25 is the score.
     """
-    scored = _with_score(ranking_examples(index, judgments), f"{folder}/model")
-    tested = materialize(scored.where("is_test").select(*PAIR, "query", "gain", "bm25", "score"))
-    held_out_report(tested).write.json(f"{folder}/report")
-    ranked = number_rows(tested, ["query_id"], [F.desc("score"), "doc_id"], "rank", "pairs")
-    return ranked.selectExpr(
-        "query AS query_text", "doc_id", "gain", "bm25", "score", "int(rank) AS rank"
+    scored = _with_score(_examples(index, judgments), f"{folder}/model")
+    scores = ["gain", "bm25", "score"]
+    tested = materialize(scored.where(F.col("is_test")).select(*PAIR, "query", *scores))
+    ranked = (
+        OrderedGroups.of(tested, ["query_id"], [F.desc("score"), "doc_id"])
+        .with_row_number("rank", size="pairs")
+        .result()
+        .select(F.col("query").alias("query_text"), "doc_id", *scores, F.col("rank").cast("int"))
     )
+    return Outcome(ranked, save_table(_held_out_report(tested), f"{folder}/report"))

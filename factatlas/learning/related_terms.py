@@ -1,16 +1,20 @@
 """Terms that are used alike, and searches widened with them.
 
 A term is described by the words next to it, weighted by positive pointwise mutual information
-(Levy, Goldberg and Dagan, 2015), and terms are compared by the cosine of these descriptions.
-The model is a table of counts, so no vocabulary has to fit into one machine's memory.
+(Levy, Goldberg and Dagan, 2015), and terms are compared by the cosine of these descriptions. The
+model is a table of counts, so no vocabulary has to fit into one machine's memory.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import computed_once, items_from
 from factatlas.functions.text import tokens
-from factatlas.operators.skew import salted_join, top_per_group
-from factatlas.search.ranking import SCORE_DIGITS
+from factatlas.operators.index import TERM
+from factatlas.search.bm25 import rounded
+from factatlas.skew.hot_keys import HotKeys
+from factatlas.skew.joins import lookup_join, many_to_many_join
+from factatlas.skew.topk import top_per_group
 from factatlas.sources.workspace import materialize
 
 # A pair of neighbors seen only once says nothing about either word.
@@ -23,61 +27,64 @@ ADDED_TERM_WEIGHT = 0.5
 
 
 def _context_counts(texts: DataFrame, column: str) -> DataFrame:
-    """How often each ``term`` has each ``context``: a word and the side on which it stands."""
-    return materialize(
-        texts.select(F.explode(F.array(tokens(column))).alias("words"))
-        .selectExpr("inline(arrays_zip(words, slice(words, 2, size(words)))) AS (first, second)")
-        .where("second IS NOT NULL")
+    """The ``count`` of each ``term`` and ``context``: a word and the side on which it stands."""
+
+    def seen(term: str, side: str, neighbor: str) -> Column:
+        return F.struct(F.col(term).alias("term"), F.concat(F.lit(side), neighbor).alias("context"))
+
+    neighbors = F.inline_outer(F.arrays_zip("words", items_from("words", 2)))
+    both_ways = F.array(seen("first", ">", "second"), seen("second", "<", "first"))
+    pairs = materialize(
+        texts.select(computed_once(tokens(column)).alias("words"))
+        .select(neighbors.alias("first", "second"))
+        .where(F.isnotnull("second"))
         .groupBy("first", "second")
-        .agg(F.expr("count(*) AS n"))
-        .selectExpr("stack(2, first, '>' || second, second, '<' || first) AS (term, context)", "n")
+        .count()
     )
+    return pairs.select(F.inline(both_ways), "count")
 
 
 def term_vectors(texts: DataFrame, column: str) -> DataFrame:
-    """The model: rows of ``term``, ``context`` and a positive ``weight``."""
+    """The model: rows of ``term``, ``context`` and ``weight``. Each term's vector has length 1."""
     counts = _context_counts(texts, column)
-    terms = counts.groupBy("term").agg(F.expr("sum(n) AS term_n"))
-    contexts = materialize(
-        counts.groupBy("context").agg(F.expr(f"pow(sum(n), {CONTEXT_SMOOTHING}) AS context_n"))
+    term_counts = counts.groupBy("term").agg(F.sum("count").alias("term_count"))
+    masses = materialize(
+        counts.groupBy("context").agg((F.sum("count") ** CONTEXT_SMOOTHING).alias("mass"))
+    )
+    total_mass = masses.agg(F.sum("mass")).first()[0]
+    information = F.ln(F.col("count") / F.col("term_count") * total_mass / F.col("mass"))
+
+    repeated = counts.where(F.col("count") >= MIN_PAIR_COUNT)
+    with_term_count = lookup_join(repeated, term_counts, ["term"], "context")
+    weights = materialize(
+        HotKeys.among(repeated, ["context"])
+        .join(with_term_count, masses, left_id="term")
+        .select("term", "context", information.alias("weight"))
+        .where(F.col("weight") > 0)
     )
-    total = contexts.agg(F.sum("context_n")).first()[0] or 1
-    repeated = counts.where(f"n >= {MIN_PAIR_COUNT}")
-    by_context = repeated.groupBy("context").agg(F.expr("count(*) AS load"))
-    with_term = salted_join(repeated, terms, ["term"], "context")
+    lengths = weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    scaled = (F.col("weight") / F.col("length")).alias("weight")
     return materialize(
-        salted_join(with_term, contexts, ["context"], "term", load=by_context)
-        .selectExpr("term", "context", f"ln(n / term_n * {total}D / context_n) AS weight")
-        .where("weight > 0")
+        lookup_join(weights, lengths, ["term"], "context").select("term", "context", scaled)
     )
 
 
 def related_terms(vectors: DataFrame, wanted: DataFrame, k: int = 3) -> DataFrame:
-    """For each ``term`` of ``wanted``, the ``k`` others with the highest cosine ``similarity``."""
-    lengths = vectors.groupBy("term").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
+    """For each ``term`` of ``wanted``, the ``k`` others with the highest cosine ``similarity``.
+
+    Only the wanted terms are compared, and only with terms that share a context with them.
+    """
     asking = materialize(
-        vectors.join(wanted, "term", "left_semi")
-        .join(lengths, "term")
-        .selectExpr("term AS asked", "context", "weight / length AS share")
-    )
-    load = (
-        asking.selectExpr("context", "true AS asks")
-        .union(vectors.selectExpr("context", "false"))
-        .groupBy("context")
-        .agg(F.expr("count_if(asks) * count_if(NOT asks) AS load"))
+        vectors.join(wanted, "term", "left_semi").withColumnsRenamed({"weight": "own_weight"})
     )
+    others = vectors.withColumnRenamed("term", "related_term")
+    cosine = rounded(F.sum(F.col("weight") * F.col("own_weight")))
     similar = (
-        salted_join(vectors, asking, ["context"], "term", load=load)
-        .where("term <> asked")
-        .groupBy("asked", "term")
-        .agg(F.expr("sum(weight * share) AS overlap"), F.expr("count(*) AS contexts"))
-        .where(f"contexts >= {MIN_SHARED_CONTEXTS}")
-        .join(lengths, "term")
-        .selectExpr(
-            "asked AS term",
-            "term AS related_term",
-            f"round(overlap / length, {SCORE_DIGITS}) AS similarity",
-        )
+        many_to_many_join(others, asking, ["context"], "related_term", "term")
+        .where(F.col("term") != F.col("related_term"))
+        .groupBy("term", "related_term")
+        .agg(cosine.alias("similarity"), F.count("*").alias("shared_contexts"))
+        .where(F.col("shared_contexts") >= MIN_SHARED_CONTEXTS)
     )
     return top_per_group(similar, ["term"], [F.desc("similarity"), "related_term"], k)
 
@@ -85,20 +92,20 @@ def related_terms(vectors: DataFrame, wanted: DataFrame, k: int = 3) -> DataFram
 def widen(terms: DataFrame, related: DataFrame) -> DataFrame:
     """Add related terms to rows of ``query_id``, ``field``, ``term`` and ``boost``.
 
-    An added term has a lower boost than any typed one, and names its ``origin``.
+    An added term has a lower boost than any typed one, and names its ``origin`` and its
+    ``similarity`` to it.
     """
-    added = terms.join(related, "term").selectExpr(
+    added = terms.join(related, "term").select(
         "query_id",
         "field",
-        "related_term AS term",
-        f"{ADDED_TERM_WEIGHT}D * similarity AS boost",
-        "term AS origin",
+        F.col("related_term").alias("term"),
+        (ADDED_TERM_WEIGHT * F.col("similarity")).alias("boost"),
+        F.col("term").alias("origin"),
         "similarity",
     )
-    strongest = "max(struct(double(boost) AS boost, origin, similarity)) AS strongest"
     return (
         terms.unionByName(added, allowMissingColumns=True)
-        .groupBy("query_id", "field", "term")
-        .agg(F.expr(strongest))
-        .select("query_id", "field", "term", "strongest.*")
+        .groupBy("query_id", *TERM)
+        .agg(F.max(F.struct("boost", "origin", "similarity")).alias("strongest"))
+        .select("query_id", *TERM, "strongest.*")
     )

@@ -1,4 +1,8 @@
-"""From pages to articles: rows of ``page_id``, ``title`` and ``wikitext``."""
+"""From pages to articles, and which articles a profile applies to.
+
+*Flat pages* are rows with at least ``page_id``, ``title`` and ``wikitext``. *Articles* are flat
+pages that have both a title and a text.
+"""
 
 import re
 from collections.abc import Sequence
@@ -8,17 +12,20 @@ from pyspark.sql import functions as F
 
 from factatlas.profiles import COUNTRY, Profile
 
+# The verdicts on a page that a profile does not apply to, in the order they are tested.
+REJECTIONS = ("incomplete", "excluded_title", "no_marker")
+
 
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """Nested dump pages in the flat shape that ``read_pages`` gives."""
-    return pages.selectExpr(
-        "id AS page_id",
+    return pages.select(
+        F.col("id").alias("page_id"),
         "title",
         "ns",
-        "redirect._title AS redirect_title",
-        "revision.id AS revision_id",
-        "revision.timestamp AS edited_at",
-        "revision.text._value AS wikitext",
+        F.col("redirect._title").alias("redirect_title"),
+        F.col("revision.id").alias("revision_id"),
+        F.col("revision.timestamp").alias("edited_at"),
+        F.col("revision.text._value").alias("wikitext"),
     )
 
 
@@ -27,9 +34,21 @@ def drop_copies(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
+def _is_complete() -> Column:
+    return F.isnotnull("title") & F.isnotnull("wikitext")
+
+
+def _has_excluded_title(words: Sequence[str]) -> Column:
+    return F.lower("title").rlike("|".join(map(re.escape, words))) if words else F.lit(False)
+
+
+def _has_marker(marker: str) -> Column:
+    return F.col("wikitext").contains(marker)
+
+
 def drop_incomplete(pages: DataFrame) -> DataFrame:
     """The flat pages that have both a title and a text."""
-    return pages.where("title IS NOT NULL AND wikitext IS NOT NULL")
+    return pages.where(_is_complete())
 
 
 def select_articles(pages: DataFrame) -> DataFrame:
@@ -37,22 +56,16 @@ def select_articles(pages: DataFrame) -> DataFrame:
     return drop_incomplete(flatten_pages(pages)).select("page_id", "title", "wikitext")
 
 
-def _title_is_excluded(words: Sequence[str]) -> Column:
-    if not words:
-        return F.lit(False)
-    return F.regexp_like(F.lower("title"), F.lit("|".join(map(re.escape, words))))
-
-
 def exclude_titles(
     articles: DataFrame, words: Sequence[str] = COUNTRY.excluded_title_words
 ) -> DataFrame:
     """Drop articles whose lower-cased title holds one of the words, even inside a longer one."""
-    return articles.where(~_title_is_excluded(words))
+    return articles.where(~_has_excluded_title(words))
 
 
 def require_marker(articles: DataFrame, marker: str = COUNTRY.marker) -> DataFrame:
     """Keep articles whose raw text holds the marker anywhere, comments included."""
-    return articles.where(F.contains("wikitext", F.lit(marker)))
+    return articles.where(_has_marker(marker))
 
 
 def matching_articles(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
@@ -62,23 +75,28 @@ def matching_articles(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame
 
 
 def verdict(profile: Profile = COUNTRY) -> Column:
-    """``kept`` for the pages of ``matching_articles``, else the first reason to reject a page."""
+    """``kept`` for the pages of ``matching_articles``, else the first of ``REJECTIONS``."""
     return (
-        F.when(F.expr("title IS NULL OR wikitext IS NULL"), "incomplete")
-        .when(_title_is_excluded(profile.excluded_title_words), "excluded_title")
-        .when(F.contains("wikitext", F.lit(profile.marker)), "kept")
-        .otherwise("no_marker")
+        F.when(~_is_complete(), "incomplete")
+        .when(_has_excluded_title(profile.excluded_title_words), "excluded_title")
+        .when(~_has_marker(profile.marker), "no_marker")
+        .otherwise("kept")
     )
 
 
+def is_kept(profile: Profile = COUNTRY) -> Column:
+    """Whether a profile applies to a flat page; never null."""
+    return verdict(profile) == "kept"
+
+
 def explain_verdicts(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     """Each flat page's verdict, with the title word and the marker test behind it."""
     title = F.lower("title")
-    found = [F.when(F.contains(title, F.lit(w)), w) for w in profile.excluded_title_words]
+    found = [F.when(title.contains(word), word) for word in profile.excluded_title_words]
     return pages.select(
         "page_id",
         "title",
         verdict(profile).alias("verdict"),
-        F.coalesce(*found, F.expr("string(NULL)")).alias("excluded_by"),
-        F.coalesce(F.contains("wikitext", F.lit(profile.marker)), F.lit(False)).alias("has_marker"),
+        F.coalesce(*found, F.lit(None).cast("string")).alias("excluded_by"),
+        F.coalesce(_has_marker(profile.marker), F.lit(False)).alias("has_marker"),
     )

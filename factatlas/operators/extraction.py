@@ -6,23 +6,41 @@ from pyspark.sql import functions as F
 from factatlas.functions import markup, values
 from factatlas.operators.articles import matching_articles
 from factatlas.profiles import COUNTRY, Profile
+from factatlas.sources.tables import one_row
+
+COVERAGE_OUTCOMES = ("missing", "blank", "unreadable", "usable")
 
 
 def _with_raw_values(articles: DataFrame, profile: Profile) -> DataFrame:
-    """Add ``_text``, the prepared text, and ``_raw``, one array of values per parameter."""
-    lines = values.assignment_lines("_text", profile.params)
+    """Add ``_text``, the prepared text, and ``_raw``: for each of the parameters, its values.
+
+    Holding all parameters in one array lets the long cleaning expression appear only once.
+    """
     raw = F.array(*(values.raw_values("_lines", param) for param in profile.params))
     return (
         articles.withColumn("_text", markup.prepared("wikitext"))
-        .withColumn("_lines", lines)
+        .withColumn("_lines", values.assignment_lines("_text", profile.params))
         .withColumn("_raw", raw.cast("ARRAY<ARRAY<STRING>>"))
     )
 
 
-def _languages(param: str) -> Column:
-    """If the parameter is there, the languages named anywhere in the article."""
-    is_given = F.regexp_like("_text", F.lit(values.assignment_pattern([param])))
-    return F.when(is_given, values.named_languages(values.language_phrases("_text")))
+def _fact_columns(profile: Profile, with_sources: bool) -> dict[str, Column]:
+    """The facts, taken from ``_text`` and from the per-parameter ``_cleaned`` and ``_amounts``."""
+    slot = profile.params.index
+    facts = {}
+    for fact, param in profile.text_facts.items():
+        facts[fact] = values.non_empty(F.array_join(F.col("_cleaned")[slot(param)], " "))
+    for fact, params in profile.numeric_facts.items():
+        amounts = {param: F.col("_amounts")[slot(param)] for param in params}
+        facts[fact] = F.coalesce(*amounts.values())
+        if with_sources:
+            sources = (F.when(amount.isNotNull(), param) for param, amount in amounts.items())
+            facts[f"{fact}_source"] = F.coalesce(*sources)
+    if profile.languages_param:
+        is_given = F.col("_text").rlike(values.assignment_pattern([profile.languages_param]))
+        named = values.named_languages(values.language_phrases("_text"))
+        facts["languages"] = F.when(is_given, named)
+    return facts
 
 
 def extract_records(
@@ -31,30 +49,17 @@ def extract_records(
     """Replace the ``wikitext`` of every row by the profile's facts, null where not found.
 
     A text fact joins all the values of its parameter. A number is read from the first value
-    only. With ``with_sources``, ``<fact>_source`` names the parameter each number came from.
+    only. Languages are gathered from the whole article, provided that it has their parameter.
+    With ``with_sources``, ``<fact>_source`` names the parameter that each number came from.
     """
-    slot = profile.params.index
-    facts = [
-        f"nullif(array_join(_cleaned[{slot(param)}], ' '), '') AS `{fact}`"
-        for fact, param in profile.text_facts.items()
-    ]
-    extras = {}
-    for fact, params in profile.numeric_facts.items():
-        amounts = {param: f"_amounts[{slot(param)}]" for param in params}
-        facts.append(f"coalesce({', '.join(amounts.values())}) AS `{fact}`")
-        if with_sources:
-            found = (F.when(F.expr(f"{a} IS NOT NULL"), param) for param, a in amounts.items())
-            extras[f"{fact}_source"] = F.coalesce(*found)
-    if profile.languages_param:
-        extras["languages"] = _languages(profile.languages_param)
+    facts = _fact_columns(profile, with_sources)
     return (
         _with_raw_values(articles, profile)
         .withColumn("_cleaned", F.transform("_raw", lambda raw: F.transform(raw, values.cleaned)))
         .withColumn("_amounts", F.transform("_cleaned", lambda v: values.quantity(F.get(v, 0))))
         .select(
             *(column for column in articles.columns if column != "wikitext"),
-            *map(F.expr, facts),
-            *(column.alias(name) for name, column in extras.items()),
+            *(column.alias(name) for name, column in facts.items()),
         )
     )
 
@@ -65,55 +70,49 @@ def page_records(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     return extract_records(articles, profile)
 
 
-def _one_fact(articles: DataFrame, fact: str) -> DataFrame:
-    return extract_records(articles).select("page_id", "title", fact)
-
-
 def extract_name(articles: DataFrame) -> DataFrame:
     """The common name of each country article."""
-    return _one_fact(articles, "name")
+    return extract_records(articles, COUNTRY.only("name"))
 
 
 def extract_capital(articles: DataFrame) -> DataFrame:
     """The capital of each country article; a piped link gives its target."""
-    return _one_fact(articles, "capital")
+    return extract_records(articles, COUNTRY.only("capital"))
 
 
 def extract_population(articles: DataFrame) -> DataFrame:
     """The population estimate of each country article, or else its census."""
-    return _one_fact(articles, "population")
+    return extract_records(articles, COUNTRY.only("population"))
 
 
 def extract_area(articles: DataFrame) -> DataFrame:
     """The area of each country article, in square kilometres."""
-    return _one_fact(articles, "area")
+    return extract_records(articles, COUNTRY.only("area"))
 
 
 def extract_gdp(articles: DataFrame) -> DataFrame:
     """The GDP at purchasing power parity of each country article."""
-    return _one_fact(articles, "gdp")
+    return extract_records(articles, COUNTRY.only("gdp"))
 
 
 def extract_currency(articles: DataFrame) -> DataFrame:
     """The currency of each country article."""
-    return _one_fact(articles, "currency")
+    return extract_records(articles, COUNTRY.only("currency"))
 
 
 def extract_languages(articles: DataFrame) -> DataFrame:
     """The sorted languages of each country article; null without a languages parameter."""
-    return _one_fact(articles, "languages")
+    return extract_records(articles, COUNTRY.only("languages"))
 
 
 def values_by_parameter(articles: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
-    """One row per distinct article and parameter, with the array ``raw_values``."""
+    """One row per distinct article and ``param``, with the array ``raw_values``."""
+    by_name = F.map_from_arrays(F.lit(profile.params), "_raw")
     return (
         _with_raw_values(articles, profile)
         .select("page_id", "_raw")
         .distinct()
-        .select(
-            "page_id",
-            F.explode(F.map_from_arrays(F.lit(profile.params), "_raw")).alias("param", "raw_values"),
-        )
+        .select("page_id", F.explode(by_name).alias("param", "raw_values"))
     )
 
 
@@ -121,8 +120,8 @@ def parameter_values(articles: DataFrame, profile: Profile = COUNTRY) -> DataFra
     """Every occurrence of the profile's parameters, as written and as cleaned."""
     return (
         values_by_parameter(articles, profile)
-        .selectExpr("page_id", "param", "posexplode(raw_values) AS (place, raw_value)")
-        .selectExpr("page_id", "param", "place + 1 AS occurrence", "raw_value")
+        .select("page_id", "param", F.posexplode("raw_values").alias("occurrence", "raw_value"))
+        .withColumn("occurrence", F.col("occurrence") + 1)
         .withColumn("cleaned", values.cleaned("raw_value"))
     )
 
@@ -130,8 +129,7 @@ def parameter_values(articles: DataFrame, profile: Profile = COUNTRY) -> DataFra
 def parameter_quantities(articles: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     """Every occurrence of the numeric parameters, with its amount and how that is written."""
     return (
-        parameter_values(articles, profile)
-        .where(F.col("param").isin(profile.numeric_params))
+        parameter_values(articles, profile.only(*profile.numeric_facts))
         .drop("raw_value")
         .withColumn("form", values.quantity_form("cleaned"))
         .withColumn("amount", values.quantity("cleaned"))
@@ -140,29 +138,25 @@ def parameter_quantities(articles: DataFrame, profile: Profile = COUNTRY) -> Dat
 
 def parameter_coverage(articles: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     """Per parameter, in how many articles it is missing, blank, unreadable, usable or repeated."""
+    occurrences, outcome = F.array_size("raw_values"), F.col("outcome")
     is_number = F.col("param").isin(profile.numeric_params)
-    outcome = (
-        F.when(F.expr("size(raw_values) = 0"), "missing")
+    outcome_of_first = (
+        F.when(occurrences == 0, "missing")
         .when(F.isnull("cleaned"), "blank")
-        .when(is_number & F.isnull(values.quantity("cleaned")), "unreadable")
+        .when(is_number & values.quantity("cleaned").isNull(), "unreadable")
         .otherwise("usable")
     )
-    judged = (
+    names = F.explode(F.lit(profile.params)).alias("param")
+    return (
         values_by_parameter(articles, profile)
         .withColumn("cleaned", values.cleaned(F.get("raw_values", 0)))
-        .select("param", outcome.alias("outcome"), F.expr("size(raw_values) AS occurrences"))
-    )
-    every_param = articles.sparkSession.range(1).select(
-        F.explode(F.lit(profile.params)).alias("param")
-    )
-    outcomes = ("missing", "blank", "unreadable", "usable")
-    return (
-        judged.unionByName(every_param, allowMissingColumns=True)
+        .withColumn("outcome", outcome_of_first)
+        .unionByName(one_row(articles.sparkSession).select(names), allowMissingColumns=True)
         .groupBy("param")
         .agg(
-            F.expr("count(outcome) AS articles"),
-            *(F.expr(f"count_if(outcome = '{name}') AS {name}") for name in outcomes),
-            F.expr("count_if(occurrences > 1) AS repeated"),
+            F.count(outcome).alias("articles"),
+            *(F.count_if(outcome == name).alias(name) for name in COVERAGE_OUTCOMES),
+            F.count_if(occurrences > 1).alias("repeated"),
         )
         .withColumn("usable_share", F.try_divide("usable", "articles"))
     )

@@ -4,37 +4,45 @@ Each saves its state to scratch space every few steps. That keeps the plans shor
 executor costs those few steps rather than the whole run.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.operators.skew import salted_join
+from factatlas.limits import HOT_KEY_ROWS
+from factatlas.session import overridden, task_count
+from factatlas.skew.hot_keys import HotKeys
+from factatlas.skew.joins import lookup_join
+from factatlas.sources.tables import one_row
 from factatlas.sources.workspace import materialize
 
 DAMPING = 0.85
-RANK_STEPS_PER_SAVE = 10
+RANK_STEPS_PER_SAVE = 12
 SEARCH_STEPS_PER_SAVE = 5
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
     """Follow rows of ``node``, ``target``, ``label`` and ``goes_on`` to the end of their chain.
 
-    ``goes_on`` says that the target is a node too. Every pass doubles the ``hops`` covered, so a
-    chain of a million takes twenty. When a pass ends no chain, all that are left run in circles;
-    they keep ``goes_on``.
+    ``goes_on`` says that the target is a node too. Each node gets the ``target`` and ``label``
+    of its chain's last pointer, and the number of ``hops``. Every pass doubles the hops covered,
+    so a chain of a million takes twenty. When a pass ends no chain, all that are left run in
+    circles; they keep ``goes_on``.
     """
-    state = materialize(pointers.selectExpr("node", "target", "label", "goes_on", "1L AS hops"))
-    ended, before = state.where("NOT goes_on"), None
-    while (unfinished := state.where("goes_on").count()) not in (0, before):
-        going = state.where("goes_on")
-        ahead = ended.union(going).withColumnsRenamed({"node": "via", "hops": "more"})
-        behind = going.selectExpr("node", "target AS via", "hops")
+    goes_on = F.col("goes_on")
+    state = materialize(pointers.withColumn("hops", F.lit(1).cast("long")))
+    ended, going, before = state.where(~goes_on), state.where(goes_on), None
+    while (unfinished := going.count()) not in (0, before):
+        behind = going.select("node", F.col("target").alias("via"), F.col("hops").alias("so_far"))
+        ahead = ended.unionByName(going).withColumnRenamed("node", "via")
         state = materialize(
-            salted_join(behind, ahead, ["via"], "node").selectExpr(
-                "node", "target", "label", "goes_on", "hops + more AS hops"
-            )
+            lookup_join(behind, ahead, ["via"], "node")
+            .withColumn("hops", F.col("so_far") + F.col("hops"))
+            .drop("via", "so_far")
         )
-        ended, before = ended.union(state.where("NOT goes_on")), unfinished
-    return ended.union(state.where("goes_on"))
+        ended = ended.unionByName(state.where(~goes_on))
+        going, before = state.where(goes_on), unfinished
+    return ended.unionByName(going)
 
 
 def depths_below(edges: DataFrame, root: str) -> DataFrame:
@@ -42,57 +50,87 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
 
     The root has depth 0. Depth is unlimited, and cycles do no harm.
     """
-    # A free step from each node to itself lets one join carry along what was found so far.
-    both = "inline(array(struct(parent AS node, 1 AS cost), struct(child AS node, 0 AS cost)))"
-    steps = materialize(edges.selectExpr("child", both).distinct())
-    start = edges.sparkSession.sql("VALUES (0) AS start(depth)")
-    visited = frontier = start.select(F.lit(root).alias("node"), "depth")
-    level = 0
+    # A move from each child to itself, at cost 0, lets one join carry along what was found so far.
+    origins = F.posexplode(F.array("child", "parent")).alias("cost", "node")
+    moves = materialize(edges.select("child", origins).distinct())
+    hot_parents = HotKeys.among(moves, ["node"])
+    start = one_row(edges.sparkSession).select(F.lit(root).alias("node"), F.lit(0).alias("depth"))
+    visited, frontier, level = start, start, 0
     while not frontier.isEmpty():
         for _ in range(SEARCH_STEPS_PER_SAVE):
-            moved = frontier.join(steps, "node").groupBy(F.expr("child AS node"))
-            frontier = moved.agg(F.expr("min(depth + cost) AS depth"))
+            frontier = (
+                hot_parents.join(moves, frontier, left_id="child")
+                .groupBy(F.col("child").alias("node"))
+                .agg(F.min(F.col("depth") + F.col("cost")).alias("depth"))
+            )
         level += SEARCH_STEPS_PER_SAVE
         found = materialize(frontier.join(visited, "node", "left_anti"))
-        visited, frontier = visited.union(found), found.where(f"depth = {level}")
+        visited, frontier = visited.union(found), found.where(F.col("depth") == level)
     return visited
 
 
 def _pass_on(scores: DataFrame, nodes: DataFrame, base: float, damping: float) -> DataFrame:
-    """One step: each node gets ``base`` plus its share of the damped scores that point to it."""
-    return (
-        scores.join(nodes, "node")
-        .selectExpr("*", "explode(array_append(targets, node)) AS target")
-        .groupBy("target")
-        .agg(
-            F.expr("sum(if(target = node, 0, score / size(targets))) AS received"),
-            F.expr("sum(if(target = node, score, 0)) AS previous"),
+    """Several steps, in each of which a node gets ``base`` plus its damped incoming shares.
+
+    Shares are summed within every map task, so a page with a billion in-links costs no more
+    than any other. Each node also writes to itself, which keeps those without in-links alive
+    and carries the ``previous`` score along.
+    """
+    is_own = F.col("target") == F.col("node")
+    recipient = F.explode(F.array_append("targets", F.col("node"))).alias("target")
+    received = F.sum(F.when(is_own, 0).otherwise(F.col("score") / F.col("out_links")))
+    score = (base + damping * received).alias("score")
+    previous = F.sum(F.when(is_own, F.col("score"))).alias("previous")
+    for _ in range(RANK_STEPS_PER_SAVE):
+        scores = (
+            nodes.join(scores, "node")
+            .select("node", "score", "out_links", recipient)
+            .groupBy(F.col("target").alias("node"))
+            .agg(score, previous)
         )
-        .selectExpr("target AS node", f"{base}D + {damping}D * received AS score", "previous")
-    )
+    return materialize(scores)
+
+
+def _step_settings(nodes: DataFrame) -> dict[str, str | int]:
+    """Every step has the same, known size, so it is planned once rather than adaptively.
+
+    The links are then shuffled once for all steps up to the next save, and each step costs a
+    single shuffle of scores.
+    """
+    spark = nodes.sparkSession
+    messages = nodes.agg(F.sum(F.col("out_links") + 1)).first()[0] or 1
+    tasks = min(math.ceil(messages / HOT_KEY_ROWS.of(spark)), task_count(spark))
+    return {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.shuffle.partitions": tasks,
+    }
 
 
 def page_rank(nodes: DataFrame, damping: float = DAMPING, error: float = 1e-3) -> DataFrame:
-    """PageRank with mean 1 for saved rows of ``node`` and distinct ``targets`` other than itself.
+    """``node`` and its PageRank ``score``, scaled to a mean of 1.
+
+    ``nodes`` is a saved table of ``node``, its distinct ``targets`` other than itself, and their
+    number ``out_links``.
 
     The score of dead ends goes to all nodes alike, which only scales the solution. It can
     therefore stay a constant ``base`` between saves, and the steps need no global sum. If no
-    score moves by more than ``e * base`` in a step, every score is within a factor of
-    ``1 ± e`` of that solution, so the relative ``error`` is guaranteed rather than hoped for.
+    score moves by more than ``e * base`` in a step, every score is within a factor of ``1 ± e``
+    of that solution, so the relative ``error`` is guaranteed rather than hoped for.
     """
-    dead_ends = nodes.where("size(targets) = 0").selectExpr("node", "true AS is_dead_end")
-    scores, base = nodes.selectExpr("node", "1D AS score"), 1 - damping
-    while True:
-        for _ in range(RANK_STEPS_PER_SAVE):
+    is_dead_end = F.col("out_links") == 0
+    progress = (
+        F.avg("score"),
+        F.avg(F.when(is_dead_end, F.col("score")).otherwise(0)),
+        F.max(F.abs(F.col("score") - F.col("previous"))),
+    )
+    scores, base = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    with overridden(nodes.sparkSession, _step_settings(nodes)):
+        while True:
             scores = _pass_on(scores, nodes, base, damping)
-        scores = materialize(scores)
-        mean, stranded, moved = (
-            scores.join(dead_ends, "node", "left")
-            .selectExpr("avg(score)", "avg(if(is_dead_end, score, 0))", "max(abs(score - previous))")
-            .first()
-        )
-        scores = scores.selectExpr("node", f"score / {mean or 1}D AS score")
-        # Scaling to a mean of 1 can double the error.
-        if mean is None or moved <= base * error / (2 + error):
-            return scores
-        base = 1 - damping + damping * stranded / mean
+            mean, stranded, moved = scores.join(nodes, "node").agg(*progress).first()
+            scores = scores.select("node", (F.col("score") / (mean or 1)).alias("score"))
+            # Scaling to a mean of 1 can double the error.
+            if mean is None or moved <= base * error / (2 + error):
+                return scores
+            base = 1 - damping + damping * stranded / mean

@@ -1,77 +1,21 @@
-"""The inverted index, as four ordinary tables.
+"""From documents to postings and ranking statistics.
 
-Postings stay in the partition of their document. Building them needs no shuffle, and a term
-that half of all documents hold is spread as evenly as the documents are.
+Each field is inverted within its own row. Building postings therefore needs no shuffle, and a
+term that half of all documents hold is spread as evenly as the documents are.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import rendered, tokens
-from factatlas.operators.records import first_per_title
-from factatlas.operators.skew import salted_join
-from factatlas.schemas import FACTS
+from factatlas.functions.columns import computed_once, is_one_of, items_from
+from factatlas.functions.text import tokens
+from factatlas.operators.documents import COUNTRY_FIELDS, to_fields
+from factatlas.operators.index import TERM, FieldStats, Index
+from factatlas.skew.joins import lookup_join
 from factatlas.sources.workspace import materialize
 
-COUNTRY_FIELDS = ("country_name", *FACTS, "content")
-DEFAULT_FIELD = "content"
-
-# Sorting a field's tokens puts the occurrences of each term next to each other, in order.
-OCCURRENCES = "sort_array(transform(terms, (term, pos) -> struct(term, pos)))"
-RUN_BORDERS = """
-    filter(sequence(0, dl), i -> i = 0 OR i = dl OR occurrences[i].term <> occurrences[i - 1].term)
-"""
-RUNS = """
-    transform(
-        slice(borders, 2, size(borders)),
-        (stop, i) -> slice(occurrences, borders[i] + 1, stop - borders[i])
-    )
-"""
-
-
-@dataclass(frozen=True)
-class Index:
-    """A searchable set of documents.
-
-    Attributes:
-        docs: ``doc_id`` and the stored fields.
-        postings: ``field``, ``term``, ``doc_id``, ``tf``, ``dl`` and ``positions``.
-        term_stats: ``field``, ``term``, ``df`` and ``total_tf``.
-        field_stats: For each indexed field, its documents with a token and all its tokens.
-    """
-
-    docs: DataFrame
-    postings: DataFrame
-    term_stats: DataFrame
-    field_stats: dict[str, Sequence[int]]
-
-
-def add_content(records: DataFrame) -> DataFrame:
-    """Render the facts as text and join them into ``content``, which leaves out the title."""
-    content = f"array_join(array_remove(array({', '.join(FACTS)}), ''), ' ')"
-    as_text = records.withColumns({fact: rendered(fact) for fact in FACTS})
-    return as_text.withColumn("content", F.expr(content))
-
-
-def to_documents(records: DataFrame) -> DataFrame:
-    """Every record as a document with the nine ``COUNTRY_FIELDS``. Other columns are kept."""
-    others = [c for c in records.columns if c not in ("page_id", "title", *FACTS)]
-    named = records.selectExpr("page_id AS doc_id", "title AS country_name", *FACTS, *others)
-    return add_content(named)
-
-
-def country_documents(records: DataFrame) -> DataFrame:
-    """One document per title, from its first record."""
-    return to_documents(first_per_title(records.select("page_id", "title", *FACTS)))
-
-
-def to_fields(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> DataFrame:
-    """One row of ``doc_id``, ``field`` and ``value`` per field that is not null."""
-    return docs.unpivot("doc_id", list(fields), "field", "value").where("value IS NOT NULL")
-
 
 def tokenize(fields: DataFrame) -> DataFrame:
     """One row per token of ``to_fields`` rows, with its position from 0."""
@@ -79,112 +23,100 @@ def tokenize(fields: DataFrame) -> DataFrame:
 
 
 def build_postings(fields: DataFrame) -> DataFrame:
-    """One row per field, term and document, with count, field length and positions."""
+    """One row per term of each ``to_fields`` row, with count, field length and positions."""
+    found, borders, dl = F.col("occurrences"), F.col("borders"), F.col("dl")
+
+    def occurrence(term: Column, pos: Column) -> Column:
+        return F.struct(term.alias("term"), pos.alias("pos"))
+
+    def is_border(i: Column) -> Column:
+        return (i == 0) | (i == dl) | (found[i]["term"] != found[i - 1]["term"])
+
+    def run_before(stop: Column, i: Column) -> Column:
+        return F.slice(found, borders[i] + 1, stop - borders[i])
+
+    # Sorting puts the occurrences of each term next to each other, as one run.
     return (
-        fields.select("doc_id", "field", tokens("value").alias("terms"))
-        .selectExpr("doc_id", "field", "size(terms) AS dl", f"{OCCURRENCES} AS occurrences")
-        .selectExpr("*", f"{RUN_BORDERS} AS borders")
-        .selectExpr("doc_id", "field", "dl", f"explode({RUNS}) AS run")
-        .selectExpr(
+        fields.withColumn("occurrences", F.sort_array(F.transform(tokens("value"), occurrence)))
+        .withColumn("dl", F.size(found))
+        .withColumn("borders", F.filter(F.sequence(F.lit(0), dl), is_border))
+        .withColumn("run", F.explode(F.transform(items_from(borders, 2), run_before)))
+        .select(
             "field",
-            "run[0].term AS term",
+            F.col("run")[0]["term"].alias("term"),
             "doc_id",
-            "bigint(size(run)) AS tf",
-            "bigint(dl) AS dl",
-            "run.pos AS positions",
+            F.size("run").cast("long").alias("tf"),
+            dl.cast("long"),
+            F.col("run.pos").alias("positions"),
         )
     )
 
 
+def invert(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> DataFrame:
+    """The postings of the given text columns of documents."""
+    return build_postings(to_fields(docs, fields))
+
+
 def term_stats(postings: DataFrame) -> DataFrame:
-    """Per field and term, the documents that hold it and all its occurrences."""
-    return postings.groupBy("field", "term").agg(
-        F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf")
-    )
+    """Per field and term, the number of documents that hold it and of all its occurrences."""
+    return postings.groupBy(*TERM).agg(F.count("*").alias("df"), F.sum("tf").alias("total_tf"))
 
 
-def index_stats(postings: DataFrame) -> DataFrame:
-    """Per field, the number ``n`` of documents with a token and the number of ``tokens``.
+def opens_field() -> Column:
+    """True for exactly one posting of every field with a token, which saves distinct counts."""
+    return F.col("positions")[0] == 0
 
-    Each such document has exactly one posting at position 0, which saves a distinct count.
-    """
-    return postings.groupBy("field").agg(
-        F.expr("count_if(positions[0] = 0) AS n"), F.expr("sum(tf) AS tokens")
+
+def index_stats(postings: DataFrame) -> DataFrame:
+    """Per field: ``n`` documents with a token, their ``tokens`` and mean length ``avgdl``."""
+    return (
+        postings.where(opens_field())
+        .groupBy("field")
+        .agg(F.count("*").alias("n"), F.sum("dl").alias("tokens"))
+        .withColumn("avgdl", F.col("tokens") / F.col("n"))
     )
 
 
-def field_totals(postings: DataFrame, fields: Sequence[str]) -> dict[str, Sequence[int]]:
+def field_totals(postings: DataFrame, fields: Sequence[str]) -> dict[str, FieldStats]:
     """The one row per field of ``index_stats``, in the form that ``Index`` keeps."""
-    found = {field: (n, total) for field, n, total in index_stats(postings).collect()}
-    return {field: found.get(field, (0, 0)) for field in fields}
+    found = {row.field: FieldStats(row.n, row.tokens) for row in index_stats(postings).collect()}
+    return {field: found.get(field, FieldStats()) for field in fields}
 
 
-def by_term(rows: DataFrame) -> DataFrame:
-    """Order each partition by term, so that a saved file's statistics can skip other terms."""
-    return rows.sortWithinPartitions("field", "term")
+def _scratch_index(docs: DataFrame, postings: DataFrame, fields: Sequence[str]) -> Index:
+    saved = materialize(postings)
+    return Index(docs, saved, term_stats(saved), field_totals(saved, fields))
 
 
-def build_index(
-    docs: DataFrame,
-    fields: Sequence[str] = COUNTRY_FIELDS,
-    keep: Callable[[str, DataFrame], DataFrame] = lambda _, rows: materialize(rows),
-) -> Index:
-    """Index the given text columns of any table with a unique ``doc_id``.
+def build_index(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> Index:
+    """Index text columns of any table with a unique ``doc_id``, for use within one job.
 
-    ``keep`` saves each named table and returns it reopened; by default in scratch space.
+    Only the postings are written, to scratch space. ``write_index`` saves an index for good.
     """
-    stored = keep("docs", docs)
-    postings = keep("postings", by_term(build_postings(to_fields(stored, fields))))
-    terms = keep("term_stats", by_term(term_stats(postings)))
-    return Index(stored, postings, terms, field_totals(postings, fields))
+    return _scratch_index(docs, invert(docs, fields), fields)
 
 
-def postings_with_df(index: Index) -> DataFrame:
-    """Every posting with the document frequency of its term."""
-    term = ["field", "term"]
-    frequencies = index.term_stats.select(*term, "df")
-    load = frequencies.withColumnRenamed("df", "load")
-    return salted_join(index.postings, frequencies, term, "doc_id", load=load)
-
-
-def document_report(index: Index) -> DataFrame:
-    """Every stored document with its numbers of indexed fields, postings and tokens."""
-    counts = index.postings.groupBy("doc_id").agg(
-        F.expr("count_if(positions[0] = 0) AS indexed_fields"),
-        F.expr("count(*) AS postings"),
-        F.expr("sum(tf) AS tokens"),
+def build_partial_index(docs: DataFrame, fields: Sequence[str], terms: Collection[str]) -> Index:
+    """Like ``build_index``, for searches that are known beforehand to use only a few terms.
+
+    All texts are read and count towards the statistics, so scores are those of the whole index.
+    Copies of a document count once, and are merged without shuffling their text.
+    """
+    # The first token of each field stays until the documents have been counted by it.
+    is_needed = is_one_of("term", terms) | (F.col("pos") == 0)
+    postings = (
+        to_fields(docs, fields)
+        .withColumn("words", computed_once(tokens("value")))
+        .withColumn("dl", F.size("words").cast("long"))
+        .select("doc_id", "field", "dl", F.posexplode("words").alias("pos", "term"))
+        .where(is_needed)
+        .groupBy("doc_id", *TERM, "dl")
+        .agg(F.sort_array(F.collect_set("pos")).alias("positions"))
+        .withColumn("tf", F.size("positions").cast("long"))
     )
-    return index.docs.join(counts, "doc_id", "left").fillna(0, counts.columns)
+    return _scratch_index(docs.dropDuplicates(["doc_id"]), postings, fields).with_terms(terms)
 
 
-def field_report(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> DataFrame:
-    """Per field: documents, vocabulary, postings, tokens and lengths, for sizing an index."""
-    cut = to_fields(docs, fields).select("field", tokens("value").alias("words"))
-    every_field = docs.sparkSession.range(1).select(F.explode(F.lit(list(fields))).alias("field"))
-    sizes = (
-        cut.unionByName(every_field, allowMissingColumns=True)
-        .selectExpr("field", "array_size(words) AS dl", "array_size(array_distinct(words)) AS held")
-        .groupBy("field")
-        .agg(
-            F.expr("count(dl) AS stored_docs"),
-            F.expr("count_if(dl > 0) AS n"),
-            F.expr("coalesce(sum(held), 0) AS postings"),
-            F.expr("coalesce(sum(dl), 0) AS tokens"),
-            F.expr("nullif(bigint(max(dl)), 0) AS max_dl"),
-        )
-    )
-    vocabulary = (
-        cut.selectExpr("field", "explode(array_distinct(words)) AS term")
-        .groupBy("field")
-        .agg(F.expr("count(DISTINCT term) AS terms"))
-    )
-    return sizes.join(vocabulary, "field", "left").selectExpr(
-        "field",
-        "stored_docs",
-        "n",
-        "coalesce(terms, 0) AS terms",
-        "postings",
-        "tokens",
-        "try_divide(tokens, n) AS avgdl",
-        "max_dl",
-    )
+def postings_with_df(index: Index) -> DataFrame:
+    """Every posting with the document frequency of its term."""
+    return lookup_join(index.postings, index.term_stats.select(*TERM, "df"), TERM, "doc_id")

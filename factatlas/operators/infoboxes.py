@@ -7,59 +7,70 @@ from pyspark.sql import functions as F
 
 from factatlas.functions import markup
 from factatlas.functions.brackets import INFOBOX_START, infobox_entries
+from factatlas.functions.columns import computed_once
 from factatlas.operators.articles import drop_copies
+from factatlas.skew.joins import lookup_join
+from factatlas.sources.workspace import materialize
 
 SHARE_PARAMS = ("religion", "ethnic_groups")
+# A percentage and the target of the link that follows it.
 SHARE = r"([0-9]+(?:\.[0-9]+)?) ?% ?\[\[([^\]|]+)"
 
 
 def _entries(articles: DataFrame) -> DataFrame:
-    """Each distinct article's ``entries``. Text before the first infobox is not sent to Python."""
+    """The ``entries`` of each distinct article. Python gets the text from the first infobox on."""
     tail = F.regexp_extract(markup.prepared("wikitext"), f"(?s){INFOBOX_START}.*", 0)
-    return drop_copies(articles.select("page_id", infobox_entries(tail).alias("entries")))
+    return drop_copies(
+        articles.select("page_id", computed_once(tail).alias("tail"))
+        .where(F.col("tail") != "")
+        .select("page_id", infobox_entries("tail").alias("entries"))
+    )
 
 
 def infobox_parameters(articles: DataFrame) -> DataFrame:
     """One row per named parameter of every infobox, with nested and multi-line values whole."""
-    return _entries(articles).selectExpr("page_id", "inline(entries)")
+    return _entries(articles).select("page_id", F.inline("entries"))
 
 
 def parameter_usage(parameters: DataFrame) -> DataFrame:
-    """How each kind of infobox uses each parameter. Reads ``infobox_parameters`` rows thrice."""
-    kind = ["infobox_type", "param"]
-    value_counts = parameters.groupBy(*kind, "raw_value").agg(F.expr("count(*) AS uses"))
-    usage = value_counts.groupBy(*kind).agg(
-        F.expr("sum(uses) AS uses"),
-        F.expr("sum(if(raw_value = '', uses, 0)) AS empty_uses"),
-        F.expr("count_if(raw_value <> '') AS distinct_values"),
-        F.expr("min(struct(-uses, raw_value)) FILTER (WHERE raw_value <> '') AS top"),
+    """How each kind of infobox uses each parameter, from the rows of ``infobox_parameters``."""
+    parameters = materialize(parameters)
+    key = ["infobox_type", "param"]
+    uses, is_filled = F.col("count"), F.col("raw_value") != ""
+    usage = (
+        parameters.groupBy(*key, "raw_value")
+        .count()
+        .groupBy(*key)
+        .agg(
+            F.sum(uses).alias("uses"),
+            F.sum(F.when(is_filled, 0).otherwise(uses)).alias("empty_uses"),
+            F.count_if(is_filled).alias("distinct_values"),
+            F.min(F.when(is_filled, F.struct(-uses, "raw_value")))["raw_value"].alias("top_value"),
+        )
     )
-    pages = parameters.groupBy(*kind).agg(F.expr("count(DISTINCT page_id) AS pages"))
+    pages = parameters.groupBy(*key).agg(F.count_distinct("page_id").alias("pages"))
     pages_of_type = (
-        parameters.where("param_no = 1")
+        parameters.where(F.col("param_no") == 1)
         .groupBy("infobox_type")
-        .agg(F.expr("count(DISTINCT page_id) AS type_pages"))
+        .agg(F.count_distinct("page_id").alias("type_pages"))
     )
-    return (
-        usage.join(pages, kind)
-        .join(pages_of_type, "infobox_type")
-        .selectExpr(
-            *kind,
-            "uses",
-            "pages",
-            "empty_uses",
-            "distinct_values",
-            "top.raw_value AS top_value",
-            "pages / type_pages AS page_share",
-        )
+    per_parameter = materialize(usage.join(pages, key))
+    return lookup_join(per_parameter, pages_of_type, ["infobox_type"], "param").select(
+        *key,
+        "uses",
+        "pages",
+        "empty_uses",
+        "distinct_values",
+        "top_value",
+        (F.col("pages") / F.col("type_pages")).alias("page_share"),
     )
 
 
 def population_shares(articles: DataFrame, params: Sequence[str] = SHARE_PARAMS) -> DataFrame:
     """Every percentage that is followed by a link, such as ``62% [[Cosexism]]``."""
+    own_entries = F.array_sort(F.filter("entries", lambda entry: entry["param"] == F.col("param")))
     # A pipe ends every match, so joining a parameter's values with it keeps them apart.
-    written = "array_join(array_sort(filter(entries, e -> e.param = param)).raw_value, '|')"
-    shares = F.regexp_extract_all(F.expr(written), F.lit(SHARE), 0)
+    shares = F.regexp_extract_all(F.array_join(own_entries["raw_value"], "|"), F.lit(SHARE), 0)
     return (
         _entries(articles)
         .withColumn("param", F.explode(F.lit(list(params))))
@@ -67,7 +78,7 @@ def population_shares(articles: DataFrame, params: Sequence[str] = SHARE_PARAMS)
         .select(
             "page_id",
             "param",
-            F.expr("place + 1 AS entry_no"),
+            (F.col("place") + 1).alias("entry_no"),
             F.regexp_extract("share", SHARE, 2).alias("group_name"),
             F.regexp_extract("share", SHARE, 1).cast("double").alias("share_percent"),
         )

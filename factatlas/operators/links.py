@@ -5,22 +5,22 @@ from pyspark.sql import functions as F
 
 from factatlas.functions import markup
 from factatlas.operators import graph
-from factatlas.operators.articles import drop_copies, drop_incomplete, verdict
+from factatlas.operators.articles import drop_copies, drop_incomplete, is_kept
 from factatlas.operators.extraction import page_records
-from factatlas.operators.skew import salted_join
 from factatlas.profiles import COUNTRY, SETTLEMENT
+from factatlas.skew.joins import lookup_join
 from factatlas.sources.workspace import materialize
 
 CATEGORY_PREFIX = "Category:"
 TEMPLATE_PREFIX = "Template:"
 
 
-def _titles(names: Column) -> Column:
+def _as_titles(names: Column) -> Column:
     return F.array_remove(F.transform(names, markup.page_name), "")
 
 
 def _linked_titles() -> Column:
-    return _titles(markup.link_targets(markup.prepared("wikitext")))
+    return _as_titles(markup.link_targets(markup.prepared("wikitext")))
 
 
 def _outlines(articles: DataFrame) -> DataFrame:
@@ -29,62 +29,61 @@ def _outlines(articles: DataFrame) -> DataFrame:
     return materialize(drop_copies(outlines))
 
 
-def _resolved(outlines: DataFrame, how: str) -> DataFrame:
-    """One row per link, with the lowest id among the articles of that title."""
-    ids = outlines.groupBy(F.expr("title AS target")).agg(F.expr("min(page_id) AS target_id"))
-    links = outlines.selectExpr("page_id", "explode(targets) AS target")
-    return salted_join(links, ids, ["target"], "page_id", how)
+def _resolved_links(outlines: DataFrame) -> DataFrame:
+    """One row per link, with the lowest id among the articles of that title as ``target_id``."""
+    by_title = outlines.groupBy(F.col("title").alias("target"))
+    ids = by_title.agg(F.min("page_id").alias("target_id"))
+    links = outlines.select("page_id", F.explode("targets").alias("target"))
+    return lookup_join(links, ids, ["target"], "page_id", "left")
 
 
 def wiki_links(articles: DataFrame) -> DataFrame:
     """One row per article and link target. ``target_id`` is null for a link to nowhere."""
-    links = _resolved(_outlines(articles), "left")
-    return links.groupBy("page_id", "target", "target_id").agg(F.expr("count(*) AS link_count"))
+    links = _resolved_links(_outlines(articles))
+    return links.groupBy("page_id", "target", "target_id").agg(F.count("*").alias("link_count"))
 
 
 def link_importance(articles: DataFrame) -> DataFrame:
-    """Every article's links in and out and its PageRank, scaled to a mean of 1."""
+    """Every article's numbers of links in and out, and its PageRank scaled to a mean of 1."""
     outlines = _outlines(articles)
+    # A page's targets come from its own text, so their set is no larger than that text.
     nodes = materialize(
-        _resolved(outlines, "inner")
-        .where("target_id <> page_id")
+        _resolved_links(outlines)
+        .where(F.col("target_id") != F.col("page_id"))
         .unionByName(outlines.select("page_id"), allowMissingColumns=True)
-        .groupBy(F.expr("page_id AS node"))
-        .agg(F.expr("collect_set(target_id) AS targets"))
+        .groupBy(F.col("page_id").alias("node"))
+        .agg(F.collect_set("target_id").alias("targets"))
+        .withColumn("out_links", F.size("targets").cast("long"))
     )
-    degrees = (
-        nodes.selectExpr("*", "explode(array_append(targets, node)) AS page_id")
-        .groupBy("page_id")
-        .agg(
-            F.expr("count(*) - 1 AS in_links"),
-            F.expr("sum(if(page_id = node, size(targets), 0)) AS out_links"),
-        )
+    incoming = nodes.select(F.explode("targets").alias("node")).groupBy("node").count()
+    return (
+        outlines.withColumn("node", F.col("page_id"))
+        .join(nodes.drop("targets"), "node")
+        .join(graph.page_rank(nodes), "node")
+        .join(incoming, "node", "left")
+        .select("page_id", "title", F.zeroifnull("count").alias("in_links"), "out_links", "score")
     )
-    scores = graph.page_rank(nodes).withColumnRenamed("node", "page_id")
-    return outlines.drop("targets").join(degrees, "page_id").join(scores, "page_id")
 
 
 def redirect_targets(pages: DataFrame) -> DataFrame:
     """Where each redirect among flat pages ends: ``resolved``, ``broken`` or in a ``loop``."""
     nodes = materialize(pages.select("page_id", "title", "redirect_title").distinct())
-    by_title = nodes.groupBy(F.expr("title AS label")).agg(
-        F.expr("min(page_id) AS target"),
-        F.expr("min_by(redirect_title IS NOT NULL, page_id) AS goes_on"),
+    is_redirect = F.isnotnull("redirect_title")
+    by_title = nodes.groupBy(F.col("title").alias("label")).agg(
+        F.min("page_id").alias("target"), F.min_by(is_redirect, "page_id").alias("goes_on")
     )
-    redirects = nodes.where("redirect_title IS NOT NULL").selectExpr(
-        "page_id AS node", "redirect_title AS label"
+    redirects = nodes.where(is_redirect).select(
+        F.col("page_id").alias("node"), F.col("redirect_title").alias("label")
     )
-    first_hops = salted_join(redirects, by_title, ["label"], "node", "left")
-    return (
-        graph.follow_chains(first_hops.fillna({"goes_on": False}))
-        .selectExpr("*", "NOT goes_on AND target IS NOT NULL AS resolved")
-        .selectExpr(
-            "node AS page_id",
-            "CASE WHEN resolved THEN 'resolved' WHEN goes_on THEN 'loop' ELSE 'broken' END status",
-            "if(resolved, target, NULL) AS target_id",
-            "if(resolved, label, NULL) AS target_title",
-            "if(resolved, int(hops), NULL) AS hops",
-        )
+    first_hops = lookup_join(redirects, by_title, ["label"], "node", "left")
+    is_loop = F.col("goes_on")
+    is_resolved = ~is_loop & F.isnotnull("target")
+    return graph.follow_chains(first_hops.fillna({"goes_on": False})).select(
+        F.col("node").alias("page_id"),
+        F.when(is_resolved, "resolved").when(is_loop, "loop").otherwise("broken").alias("status"),
+        F.when(is_resolved, F.col("target")).alias("target_id"),
+        F.when(is_resolved, F.col("label")).alias("target_title"),
+        F.when(is_resolved, F.col("hops").cast("int")).alias("hops"),
     )
 
 
@@ -94,18 +93,15 @@ def _pages_below(articles: DataFrame, parents: Column, root: str, prefix: str) -
     Only those few pages take part in the iteration. All others are placed by one join.
     """
     members = articles.select(
-        "page_id",
-        "title",
-        (verdict() == "kept").alias("kept"),
-        F.array_distinct(parents).alias("parents"),
+        "page_id", "title", is_kept().alias("kept"), F.array_distinct(parents).alias("parent")
     )
-    edges = materialize(drop_copies(members)).selectExpr("*", "explode(parents) AS parent")
-    inner = edges.where(F.startswith("title", F.lit(prefix))).selectExpr("parent", "title AS child")
-    depths = graph.depths_below(inner, root).withColumnRenamed("node", "parent")
+    edges = materialize(drop_copies(members)).withColumn("parent", F.explode("parent"))
+    inner_edges = edges.where(F.col("title").startswith(prefix)).withColumnRenamed("title", "child")
+    depths = graph.depths_below(inner_edges, root).withColumnRenamed("node", "parent")
     return (
-        salted_join(edges.drop("parents"), depths, ["parent"], "page_id")
+        lookup_join(edges, depths, ["parent"], "page_id")
         .groupBy("page_id", "title", "kept")
-        .agg(F.expr("min(depth) + 1 AS depth"))
+        .agg((F.min("depth") + 1).alias("depth"))
         .select("page_id", "title", "depth", "kept")
     )
 
@@ -118,37 +114,40 @@ def category_members(articles: DataFrame, root: str) -> DataFrame:
 
 def template_users(articles: DataFrame, template: str = COUNTRY.marker) -> DataFrame:
     """The articles that call a template directly (depth 1) or through wrapper templates."""
-    names = _titles(markup.template_names(markup.prepared("wikitext")))
+    names = _as_titles(markup.template_names(markup.prepared("wikitext")))
     called = F.transform(names, lambda name: F.concat(F.lit(TEMPLATE_PREFIX), name))
     return _pages_below(articles, called, TEMPLATE_PREFIX + template, TEMPLATE_PREFIX)
 
 
-def capital_pages(pages: DataFrame) -> DataFrame:
-    """Each country's capital with its own page, that page's population and its share."""
-    countries = materialize(
-        drop_copies(page_records(pages).select("page_id", "title", "capital", "population"))
-    )
+def _pages_by_capital_name(pages: DataFrame) -> DataFrame:
+    """For every name that a ``capital`` could have, the ``capital_page_id`` that it leads to."""
     # Cleaning deletes the commas of a capital, so titles are compared without theirs.
     named = (
         drop_incomplete(pages)
-        .groupBy(F.expr("replace(title, ',') AS capital"))
-        .agg(F.expr("min(page_id) AS page_id"))
+        .groupBy(F.replace("title", F.lit(",")).alias("capital"))
+        .agg(F.min("page_id").alias("page_id"))
+    )
+    reached = F.when(F.isnull("status"), F.col("page_id")).otherwise(F.col("target_id"))
+    return named.join(redirect_targets(pages), "page_id", "left").select(
+        "capital", reached.alias("capital_page_id")
     )
-    towns = drop_copies(page_records(pages, SETTLEMENT)).selectExpr(
-        "page_id AS capital_page_id", "population AS capital_population"
+
+
+def capital_pages(pages: DataFrame) -> DataFrame:
+    """Each country's capital with its own page, that page's population and its share."""
+    countries = materialize(drop_copies(page_records(pages, COUNTRY.only("capital", "population"))))
+    towns = drop_copies(page_records(pages, SETTLEMENT.only("population"))).select(
+        F.col("page_id").alias("capital_page_id"), F.col("population").alias("capital_population")
     )
-    reached = (
-        named.join(redirect_targets(pages), "page_id", "left")
-        .selectExpr("capital", "if(status IS NULL, page_id, target_id) AS capital_page_id")
-        .where("capital_page_id IS NOT NULL")
-        .join(towns, "capital_page_id", "left")
+    with_capital = countries.where(F.isnotnull("capital"))
+    linked = materialize(
+        lookup_join(with_capital, _pages_by_capital_name(pages), ["capital"], "page_id", "left")
     )
-    with_capital = countries.where("capital IS NOT NULL")
-    return salted_join(with_capital, reached, ["capital"], "page_id", "left").selectExpr(
+    return lookup_join(linked, towns, ["capital_page_id"], "page_id", "left").select(
         "page_id",
         "title",
         "capital",
         "capital_page_id",
         "capital_population",
-        "try_divide(capital_population, population) AS population_share",
+        F.try_divide("capital_population", "population").alias("population_share"),
     )

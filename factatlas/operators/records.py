@@ -5,14 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.operators.skew import first_per_group, number_rows
+from factatlas.functions.text import usable
+from factatlas.schemas import NUMERIC_FACTS
+from factatlas.skew.topk import first_per_group
+from factatlas.skew.windows import OrderedGroups
 
 RECORDS_PER_ENTRY = 100_000
 
 
 def first_per_title(records: DataFrame) -> DataFrame:
     """Each exact title's record with the lowest ``page_id``, the one that gets indexed."""
-    return first_per_group(records, ["title"], ["page_id"])
+    return first_per_group(records, "title", ["page_id"])
+
+
+def country_numbers(records: DataFrame, *other_facts: str) -> DataFrame:
+    """``doc_id``, ``title`` and the finite, positive numbers of each title's first record."""
+    return (
+        first_per_title(records.select("page_id", "title", *NUMERIC_FACTS, *other_facts))
+        .withColumnRenamed("page_id", "doc_id")
+        .withColumns({fact: usable(fact) for fact in NUMERIC_FACTS})
+    )
 
 
 def group_by_title(
@@ -21,20 +33,23 @@ def group_by_title(
     """One entry per title, with ``record_count`` and the ordered array ``records``.
 
     An array has to fit into memory, so a title with more than ``per_entry`` records continues
-    in further entries; ``first_record_no`` says where each one starts. The input is read twice,
-    so pass it saved if it is costly to compute.
+    in further entries; ``first_record_no`` says where each one starts. The input is read more
+    than once, so pass it saved if it is costly to compute.
     """
-    members = ", ".join([*order, *(c for c in records.columns if c not in ("title", *order))])
+    others = [column for column in records.columns if column not in ("title", *order)]
+    record_no = F.col("record_no")
     return (
-        number_rows(records, ["title"], order, "record_no", "record_count")
-        .withColumn("first_record_no", F.expr(f"record_no - (record_no - 1) % {per_entry}"))
+        OrderedGroups.of(records, ["title"], order)
+        .with_row_number("record_no", size="record_count")
+        .result()
+        .withColumn("first_record_no", record_no - (record_no - 1) % per_entry)
         .groupBy("title", "record_count", "first_record_no")
-        .agg(F.expr(f"sort_array(collect_list(struct({members}))) AS records"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("records"))
     )
 
 
 def ungroup(entries: DataFrame) -> DataFrame:
     """The entries of ``group_by_title`` as one row per record, numbered within its title."""
-    return entries.selectExpr("*", "posexplode(records) AS (place, record)").selectExpr(
-        "title", "first_record_no + place AS record_no", "record_count", "record.*"
-    )
+    record_no = F.col("first_record_no") + F.col("place")
+    members = entries.select("*", F.posexplode("records").alias("place", "record"))
+    return members.select("title", record_no.alias("record_no"), "record_count", "record.*")

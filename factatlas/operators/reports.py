@@ -1,148 +1,95 @@
-"""Reports on records and on the dump files they come from."""
+"""Reports on country records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import rendered, usable
-from factatlas.operators.records import first_per_title
-from factatlas.operators.skew import number_slices, slice_groups
+from factatlas.functions.text import rendered
+from factatlas.operators.records import country_numbers
 from factatlas.schemas import FACTS, NUMERIC_FACTS
-from factatlas.sources.dumps import parse_pages
+from factatlas.skew.joins import lookup_join, prefilter
+from factatlas.skew.windows import OrderedGroups
 from factatlas.sources.workspace import materialize
 
-MEASURES = {
-    "population": "population",
-    "area": "area",
-    "gdp": "gdp",
-    "density": "population / area",
-    "gdp_per_capita": "gdp / population",
-}
-
-
-def usable_countries(records: DataFrame) -> DataFrame:
-    """Each title's first record under a ``doc_id``, keeping only finite, positive numbers."""
-    return (
-        first_per_title(records)
-        .withColumnRenamed("page_id", "doc_id")
-        .withColumns({fact: usable(fact) for fact in NUMERIC_FACTS})
-    )
-
 
 def title_conflicts(records: DataFrame) -> DataFrame:
     """Titles whose records disagree on a fact, with the indexed and the most frequent value."""
-    as_text = records.select("title", "page_id", *(rendered(f).alias(f) for f in FACTS))
+    # Most titles have a single page, and are dropped before their facts are even rendered.
+    shared_titles = materialize(
+        records.groupBy("title")
+        .agg((F.min("page_id") < F.max("page_id")).alias("is_shared"))
+        .where(F.col("is_shared"))
+    )
+    is_given = F.col("value") != ""
+    commonest_first = F.when(is_given, F.struct(-F.col("uses"), "first_page"))
     return (
-        as_text.distinct()
+        prefilter(records, shared_titles, ["title"])
+        .select("title", "page_id", *(rendered(fact).alias(fact) for fact in FACTS))
+        .distinct()
         .unpivot(["title", "page_id"], list(FACTS), "fact", "value")
         .groupBy("title", "fact", "value")
-        .agg(F.expr("count(*) AS uses"), F.expr("min(page_id) AS first_page"))
+        .agg(F.count("*").alias("uses"), F.min("page_id").alias("first_page"))
         .groupBy("title", "fact")
         .agg(
-            F.expr("sum(uses) AS records"),
-            F.expr("count_if(value <> '') AS distinct_values"),
-            F.expr("min_by(value, first_page) AS indexed_value"),
-            F.expr("min_by(value, if(value <> '', struct(-uses, first_page), NULL)) AS top_value"),
+            F.sum("uses").alias("records"),
+            F.count_if(is_given).alias("distinct_values"),
+            F.min_by("value", "first_page").alias("indexed_value"),
+            F.min_by("value", commonest_first).alias("top_value"),
         )
-        .where("distinct_values > 1")
+        .where(F.col("distinct_values") > 1)
     )
 
 
+def country_groups() -> Column:
+    """The ``group_kind`` and ``group_name`` of a country's currency and of its languages."""
+
+    def group(kind: str, name: Column) -> Column:
+        return F.struct(F.lit(kind).alias("group_kind"), name.alias("group_name"))
+
+    languages = F.array_distinct(F.coalesce("languages", F.array()))
+    spoken = F.transform(languages, lambda name: group("language", name))
+    groups = F.array_prepend(spoken, group("currency", F.col("currency")))
+    return F.filter(groups, lambda entry: entry["group_name"] != "")
+
+
 def group_totals(records: DataFrame) -> DataFrame:
     """Countries, population, area and GDP of every currency and of every language."""
-    groups = """
-        array_prepend(
-            transform(array_distinct(coalesce(languages, array())), l -> struct('language', l)),
-            struct('currency', currency AS l)
-        )
-    """
+    population = F.col("population")
+    largest_first = F.when(population.isNotNull(), F.struct(-population, "doc_id"))
     return (
-        usable_countries(records)
-        .selectExpr("doc_id", *NUMERIC_FACTS, f"inline({groups}) AS (group_kind, group_name)")
-        .where("group_name <> ''")
+        country_numbers(records, "currency", "languages")
+        .select("doc_id", *NUMERIC_FACTS, F.inline(country_groups()))
         .groupBy("group_kind", "group_name")
         .agg(
-            F.expr("count(*) AS countries"),
-            *(F.expr(f"sum({fact}) AS {fact}") for fact in NUMERIC_FACTS),
-            F.expr(
-                "min_by(doc_id, if(population > 0, struct(-population, doc_id), NULL))"
-                " AS largest_doc_id"
-            ),
+            F.count("*").alias("countries"),
+            *(F.sum(fact).alias(fact) for fact in NUMERIC_FACTS),
+            F.min_by("doc_id", largest_first).alias("largest_doc_id"),
         )
     )
 
 
 def rank_by_measures(records: DataFrame) -> DataFrame:
-    """Every country's rank in each of ``MEASURES``; ties share a rank and leave gaps.
+    """Every country's rank by population, area, GDP, density and GDP per head.
 
-    There are only five measures, so a plain window would rank everything in five tasks.
+    Ties share a rank and leave gaps. A plain window would rank everything in five tasks, one per
+    measure, so the distinct amounts are counted and summed up in slices instead.
     """
-    pairs = ", ".join(f"'{name}', {amount}" for name, amount in MEASURES.items())
-    amounts = (
-        usable_countries(records)
-        .selectExpr("doc_id", "title", f"explode(map({pairs})) AS (measure, amount)")
-        .where("amount IS NOT NULL")
+    ratios = {
+        "density": F.col("population") / F.col("area"),
+        "gdp_per_capita": F.col("gdp") / F.col("population"),
+    }
+    amounts = materialize(
+        country_numbers(records)
+        .withColumns(ratios)
+        .unpivot(["doc_id", "title"], [*NUMERIC_FACTS, *ratios], "measure", "amount")
+        .where(F.isnotnull("amount"))
     )
-    order = [F.desc("amount"), "doc_id"]
-    sliced = slice_groups(amounts, ["measure"], order)
-    # A tie can span slices. Its rank is the first place it takes in any of them.
-    tie = ["measure", "_slice", "amount"]
+    ties = materialize(amounts.groupBy("measure", "amount").count())
     ranks = (
-        number_slices(sliced, ["measure"], order, "place", "ranked_count")
-        .groupBy(*tie, "ranked_count")
-        .agg(F.expr("min(place) AS place"))
-        .withColumn("rank", F.expr("min(place) OVER (PARTITION BY measure, amount)"))
+        OrderedGroups.of(ties, ["measure"], [F.desc("amount")])
+        .with_running_sum(F.col("count"), "last_place", total="ranked_count")
+        .result()
+        .withColumn("rank", F.col("last_place") - F.col("count") + 1)
     )
-    return sliced.join(ranks, tie).select(
+    return lookup_join(amounts, ranks, ["measure", "amount"], "doc_id").select(
         "measure", "doc_id", "title", "amount", "rank", "ranked_count"
     )
-
-
-def dump_file_report(fragments: DataFrame) -> DataFrame:
-    """Check dump files that come as numbered pieces: ``file_name``, ``seq`` and ``raw_xml``.
-
-    A file is ``sound`` if it has its header and footer and no piece is missing or damaged.
-    """
-    elements = fragments.dropDuplicates(["file_name", "seq"]).selectExpr(
-        "*",
-        "raw_xml IS NOT NULL AS present",
-        "contains(raw_xml, '<mediawiki') AS is_header",
-        "contains(raw_xml, '</mediawiki>') AS is_footer",
-        "contains(raw_xml, '<page>') AS is_page",
-    )
-    # One row per file and page id; everything that is no valid page falls under the null id.
-    pieces = materialize(
-        parse_pages(elements)
-        .groupBy("file_name", "page_id")
-        .agg(
-            F.expr("max(seq) AS last_seq"),
-            F.expr("count_if(present AND seq >= 0) AS present"),
-            F.expr("count_if(is_header) AS headers"),
-            F.expr("count_if(is_footer) AS footers"),
-            F.expr("count(page_id) AS valid"),
-            F.expr("count_if(is_page AND page_id IS NULL) AS damaged"),
-        )
-    )
-    # Counting the pages whose id is unique needs no join back on a possibly hot id.
-    unique = (
-        pieces.where("page_id IS NOT NULL")
-        .groupBy("page_id")
-        .agg(F.expr("min(file_name) AS file_name"), F.expr("sum(valid) AS unique_pages"))
-        .where("unique_pages = 1")
-    )
-    return (
-        pieces.unionByName(unique, allowMissingColumns=True)
-        .groupBy("file_name")
-        .agg(
-            F.expr("greatest(max(last_seq), -1) - sum(present) + 1 AS missing_fragments"),
-            F.expr("sum(headers) > 0 AS has_header"),
-            F.expr("sum(footers) > 0 AS has_footer"),
-            F.expr("sum(valid) AS valid_pages"),
-            F.expr("sum(damaged) AS damaged_pages"),
-            F.expr("sum(valid) - count(unique_pages) AS repeated_pages"),
-            F.expr("min(page_id) AS min_page_id"),
-            F.expr("max(page_id) AS max_page_id"),
-        )
-        .selectExpr(
-            "*", "has_header AND has_footer AND missing_fragments = 0 AND damaged_pages = 0 AS sound"
-        )
-    )

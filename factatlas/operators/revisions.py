@@ -1,46 +1,49 @@
 """Page histories. Revisions are ordered by when they were made, never by when they arrived."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.functions.text import rendered
-from factatlas.operators.articles import matching_articles, verdict
+from factatlas.operators.articles import is_kept, matching_articles
 from factatlas.operators.extraction import extract_records
-from factatlas.operators.skew import first_per_group, number_slices, slice_groups, with_neighbor
 from factatlas.schemas import FACTS
+from factatlas.skew.topk import last_per_group
+from factatlas.skew.windows import OrderedGroups
 from factatlas.sources.workspace import materialize
 
-EDIT_ORDER = ["edited_at", "revision_id"]
+EDIT_ORDER = ("edited_at", "revision_id")
 COMPARED_FIELDS = ("title", *FACTS)
 
 
 def revision_texts(revisions: DataFrame) -> DataFrame:
-    """Revisions as pages. A deletion leaves no text, whatever its row holds."""
-    return revisions.selectExpr(
-        "page_id", *EDIT_ORDER, "title", "if(change_kind = 'delete', NULL, wikitext) AS wikitext"
-    )
+    """Revisions as flat pages. A deletion leaves no text, whatever its row holds."""
+    text = F.when(F.col("change_kind") != "delete", F.col("wikitext"))
+    return revisions.select("page_id", *EDIT_ORDER, "title", text.alias("wikitext"))
 
 
 def latest_revisions(revisions: DataFrame, applied: DataFrame | None = None) -> DataFrame:
     """Each page's latest revision, unless ``applied`` has the page at that one or a later one.
 
-    ``applied`` has one row per page; where its ``revision_id`` is null, any revision is later.
+    ``applied`` has one row per page. Where its revision is null, any revision is later.
     """
-    latest = first_per_group(revision_texts(revisions), ["page_id"], [*map(F.desc, EDIT_ORDER)])
+    latest = last_per_group(revision_texts(revisions), "page_id", EDIT_ORDER)
     if applied is None:
         return latest
-    superseded = """
-        new.page_id = old.page_id
-        AND (old.edited_at > new.edited_at
-             OR old.edited_at = new.edited_at AND old.revision_id >= new.revision_id)
-    """
-    return latest.alias("new").join(applied.alias("old"), F.expr(superseded), "left_anti")
+    edit = F.struct(*EDIT_ORDER)
+    known = applied.select(F.col("page_id").alias("known_page"), edit.alias("known_edit"))
+    is_superseded = (F.col("page_id") == F.col("known_page")) & (edit <= F.col("known_edit"))
+    return latest.join(known, is_superseded, "left_anti")
 
 
 def page_states(pages: DataFrame) -> DataFrame:
-    """The facts of every row, and ``is_record``: whether it is a country article at all."""
-    judged = pages.withColumn("is_record", verdict() == "kept")
-    return extract_records(judged.withColumn("wikitext", F.expr("if(is_record, wikitext, NULL)")))
+    """The facts of every flat page, and ``is_record``: whether it is a country article at all."""
+    return extract_records(
+        pages.withColumn("is_record", is_kept()).withColumn(
+            "wikitext", F.when(F.col("is_record"), F.col("wikitext"))
+        )
+    )
 
 
 def revision_records(revisions: DataFrame) -> DataFrame:
@@ -50,52 +53,58 @@ def revision_records(revisions: DataFrame) -> DataFrame:
 
 def title_summary(records: DataFrame) -> DataFrame:
     """Per title of ``revision_records``: how many there are, how varied, the first and the last."""
-    edit = f"struct({', '.join(EDIT_ORDER)})"
+    edit = F.struct(*EDIT_ORDER)
     return records.groupBy("title").agg(
-        F.expr("count(*) AS record_count"),
-        F.expr("count(DISTINCT page_id) AS page_count"),
-        F.expr(f"count(DISTINCT struct({', '.join(FACTS)})) AS distinct_records"),
-        F.expr(f"min({edit}).revision_id AS first_revision_id"),
-        F.expr(f"max({edit}).revision_id AS last_revision_id"),
+        F.count("*").alias("record_count"),
+        F.count_distinct("page_id").alias("page_count"),
+        F.count_distinct(F.struct(*FACTS)).alias("distinct_records"),
+        F.min(edit)["revision_id"].alias("first_revision_id"),
+        F.max(edit)["revision_id"].alias("last_revision_id"),
     )
 
 
-def _as_texts(fields: tuple[str, ...]) -> Column:
+def _as_texts(fields: Sequence[str]) -> Column:
     return F.array(*map(rendered, fields))
 
 
-def _name_at(fields: tuple[str, ...], place: str) -> str:
-    return f"array{fields}[{place}]"
+def _fact_changes(revisions: DataFrame) -> DataFrame:
+    """One row per revision and fact that it changes, with the revision's ``place`` in its page."""
+    states = materialize(
+        page_states(revision_texts(revisions))
+        .select("page_id", *EDIT_ORDER, _as_texts(FACTS).alias("facts"))
+        .distinct()
+    )
+    now, before = (F.coalesce(F.get(facts, "slot"), F.lit("")) for facts in ("facts", "earlier"))
+    return (
+        OrderedGroups.of(states, ["page_id"], EDIT_ORDER)
+        .with_row_number("place", size="page_revisions")
+        .with_previous(F.col("facts"), "earlier")
+        .result()
+        .select("*", F.posexplode(F.lit(list(FACTS))).alias("slot", "fact"))
+        .where(now != before)
+        .select("page_id", *EDIT_ORDER, "place", "page_revisions", "fact", now.alias("fact_value"))
+    )
 
 
 def fact_periods(revisions: DataFrame) -> DataFrame:
     """One row per page, fact and unbroken run of revisions in which the fact had one value.
 
-    Histories are cut into slices, so the most edited page is no slower than the others.
+    Long histories are cut into slices, so the most edited page is no slower than the others.
     """
-    page = ["page_id"]
-    states = page_states(revision_texts(revisions))
-    facts = states.select(*page, *EDIT_ORDER, _as_texts(FACTS).alias("facts")).distinct()
-    sliced = slice_groups(facts, page, EDIT_ORDER)
-    numbered = number_slices(sliced, page, EDIT_ORDER, "place", "page_revisions")
-    changes = materialize(
-        with_neighbor(numbered, page, EDIT_ORDER, "facts", "earlier", step=-1)
-        .selectExpr("*", "posexplode(facts) AS (fact_no, fact_value)")
-        .where("coalesce(fact_value, '') <> coalesce(earlier[fact_no], '')")
-        .drop("facts", "earlier")
-    )
-    ending = "struct(place, edited_at)"
+    run_end = F.coalesce("next_change.place", F.col("page_revisions") + 1)
     return (
-        with_neighbor(changes, [*page, "fact_no"], ["place"], ending, "next_change", step=1)
-        .where("fact_value <> ''")
-        .selectExpr(
+        OrderedGroups.of(materialize(_fact_changes(revisions)), ["page_id", "fact"], ["place"])
+        .with_next(F.struct("place", "edited_at"), "next_change")
+        .result()
+        .where(F.col("fact_value") != "")
+        .select(
             "page_id",
-            f"{_name_at(FACTS, 'fact_no')} AS fact",
+            "fact",
             "revision_id",
             "fact_value",
-            "edited_at AS valid_from",
-            "next_change.edited_at AS valid_to",
-            "coalesce(next_change.place, page_revisions + 1) - place AS revisions",
+            F.col("edited_at").alias("valid_from"),
+            F.col("next_change.edited_at").alias("valid_to"),
+            (run_end - F.col("place")).alias("revisions"),
         )
     )
 
@@ -103,20 +112,20 @@ def fact_periods(revisions: DataFrame) -> DataFrame:
 def record_differences(records: DataFrame, revisions: DataFrame) -> DataFrame:
     """One row per page and field that the revisions leave different from the distinct records."""
     fields = _as_texts(COMPARED_FIELDS)
-    old = records.select("page_id", fields.alias("old"))
-    new = page_states(latest_revisions(revisions)).select(
-        "page_id", F.when(F.col("is_record"), fields).alias("new")
+    page_change = (
+        F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     )
     return (
-        new.join(old, "page_id", "left")
-        .selectExpr("*", f"posexplode(array{COMPARED_FIELDS}) AS (place, field)")
-        .where("old[place] IS DISTINCT FROM new[place]")
-        .selectExpr(
+        page_states(latest_revisions(revisions))
+        .select("page_id", F.when(F.col("is_record"), fields).alias("new"))
+        .join(records.select("page_id", fields.alias("old")), "page_id", "left")
+        .select("*", F.posexplode(F.lit(list(COMPARED_FIELDS))).alias("slot", "field"))
+        .select(
             "page_id",
             "field",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed'"
-            " ELSE 'changed' END AS page_change",
-            "old[place] AS old_value",
-            "new[place] AS new_value",
+            page_change.alias("page_change"),
+            F.get("old", "slot").alias("old_value"),
+            F.get("new", "slot").alias("new_value"),
         )
+        .where(~F.equal_null("old_value", "new_value"))
     )

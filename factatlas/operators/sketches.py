@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import computed_once
 from factatlas.functions.markup import prepared
 from factatlas.functions.text import tokens
-from factatlas.operators.reports import usable_countries
+from factatlas.operators.records import country_numbers
 from factatlas.schemas import NUMERIC_FACTS
 
 # 2^14 registers give a standard error of about 0.8%.
@@ -16,11 +17,11 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 QUANTILE_ACCURACY = 10_000
 # Task sketches are merged in this many groups first, so that no task merges them all.
 MERGE_GROUPS = 64
-MERGE_GROUP = f"spark_partition_id() % {MERGE_GROUPS} AS merge_group"
 
 
 def _with_words(articles: DataFrame) -> DataFrame:
-    return articles.withColumn("words", tokens(prepared("wikitext"))).selectExpr("*", MERGE_GROUP)
+    grouped = articles.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
+    return grouped.withColumn("words", computed_once(tokens(prepared("wikitext"))))
 
 
 def vocabulary_sizes(articles: DataFrame) -> DataFrame:
@@ -28,24 +29,25 @@ def vocabulary_sizes(articles: DataFrame) -> DataFrame:
 
     Only the number of terms needs a sketch; postings are counted within each article.
     """
+    opens_article = F.zeroifnull("place") == 0
+    scopes = F.array(F.col("ns").cast("string"), F.lit("all"))
     return (
         _with_words(articles)
-        .selectExpr("ns", "merge_group", "size(words) AS length", "array_distinct(words) AS terms")
-        .selectExpr("* EXCEPT (terms)", "posexplode_outer(terms) AS (place, term)")
+        .select("*", F.posexplode_outer(F.array_distinct("words")).alias("place", "term"))
         .groupBy("ns", "merge_group")
         .agg(
-            F.expr("count_if(coalesce(place, 0) = 0) AS articles"),
-            F.expr("sum(if(place = 0, length, 0)) AS tokens"),
-            F.expr(f"hll_sketch_agg(term, {VOCABULARY_SKETCH_BITS}) AS terms"),
-            F.expr("count(term) AS postings"),
+            F.count_if(opens_article).alias("articles"),
+            F.sum(F.when(opens_article, F.size("words"))).alias("tokens"),
+            F.hll_sketch_agg("term", VOCABULARY_SKETCH_BITS).alias("terms"),
+            F.count("term").alias("postings"),
         )
-        .selectExpr("*", "explode(array(string(ns), 'all')) AS scope")
+        .withColumn("scope", F.explode(scopes))
         .groupBy("scope")
         .agg(
-            F.expr("sum(articles) AS articles"),
-            F.expr("sum(tokens) AS tokens"),
-            F.expr("hll_sketch_estimate(hll_union_agg(terms, true)) AS approx_terms"),
-            F.expr("sum(postings) AS approx_postings"),
+            F.sum("articles").alias("articles"),
+            F.sum("tokens").alias("tokens"),
+            F.hll_sketch_estimate(F.hll_union_agg("terms", True)).alias("approx_terms"),
+            F.sum("postings").alias("approx_postings"),
         )
     )
 
@@ -53,41 +55,38 @@ def vocabulary_sizes(articles: DataFrame) -> DataFrame:
 def frequent_terms(articles: DataFrame, share: float = 0.001) -> DataFrame:
     """All terms with at least this share of the tokens, and none with under half of it.
 
-    A frequent-items sketch with m counters errs by less than 4/m of all tokens. It is sized
-    for an error of a quarter of the share, and terms are reported from three quarters of it.
+    A frequent-items sketch with m counters errs by less than 4/m of all tokens. It is sized for
+    an error of a quarter of the share, and terms are reported from three quarters of it.
     """
-    counters, most = round(16 / share), round(2 / share)
-    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})"
+    counters, most_terms = F.lit(round(16 / share)), F.lit(round(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("term"), counters)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
+    top = F.call_function("approx_top_k_estimate", merged, most_terms)
     return (
         _with_words(articles)
-        .selectExpr("merge_group", "explode_outer(words) AS term")
-        .where("term IS NOT NULL")
+        .select("merge_group", F.explode("words").alias("term"))
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.expr("count(*) n"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("tokens"))
         # Merging fails on no sketches at all; with a grouping key there is then nothing to merge.
-        .groupBy(F.expr("n > 0"))
-        .agg(F.expr(f"{top} AS top"), F.expr("sum(n) AS total_tokens"))
-        .selectExpr("inline(top) AS (term, approx_count)", "total_tokens")
-        .where(f"approx_count >= {0.75 * share}D * total_tokens")
+        .groupBy(F.col("tokens") > 0)
+        .agg(top.alias("top"), F.sum("tokens").alias("total_tokens"))
+        .select(F.inline("top").alias("term", "approx_count"), "total_tokens")
+        .where(F.col("approx_count") >= 0.75 * share * F.col("total_tokens"))
     )
 
 
 def fact_quantiles(records: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Approximate percentiles of the usable population, area and GDP values of the countries."""
-    listed = f"array({', '.join(map(str, percentiles))})"
     fractions = [percentile / 100 for percentile in percentiles]
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "cuts")
     return (
-        usable_countries(records)
+        country_numbers(records)
         .unpivot([], list(NUMERIC_FACTS), "fact", "value")
-        .where("value IS NOT NULL")
+        .where(F.isnotnull("value"))
         .groupBy("fact")
         .agg(
             F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("cuts"),
-            F.expr("count(*) AS value_count"),
-        )
-        .selectExpr(
-            "fact",
-            f"explode(map_from_arrays({listed}, cuts)) AS (percentile, approx_value)",
-            "value_count",
+            F.count("*").alias("value_count"),
         )
+        .select("fact", F.explode(by_percentile).alias("percentile", "approx_value"), "value_count")
     )

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from factatlas.functions import markup
 from factatlas.functions.transclusion import MAX_DEPTH, transcluded
 from factatlas.functions.values import NOISE_TEMPLATE
-from factatlas.operators.articles import drop_copies, drop_incomplete, exclude_titles, require_marker
+from factatlas.operators import articles as article_steps
 from factatlas.operators.extraction import extract_records, page_records
 from factatlas.operators.links import TEMPLATE_PREFIX
 from factatlas.operators.records import first_per_title
-from factatlas.operators.skew import salted_join
 from factatlas.profiles import COUNTRY
 from factatlas.schemas import FACTS
+from factatlas.skew.joins import lookup_join, many_to_many_join
 from factatlas.sources.workspace import materialize
 
 NOT_TRANSCLUDED = r"(?s)<!--.*?-->|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
+TEMPLATE_TITLE = rf"(?s)^{TEMPLATE_PREFIX}(.+)"
 
 
 def _called(text: str) -> Column:
@@ -24,37 +25,52 @@ def _called(text: str) -> Column:
 
 def _definitions(articles: DataFrame, keep: str) -> DataFrame:
     """``name``, ``body`` and ``redirect`` of the templates that are to be expanded."""
-    start = len(TEMPLATE_PREFIX) + 1
-    is_noise = F.regexp_like(F.expr("'{{' || name"), F.lit(NOISE_TEMPLATE))
+    is_noise = F.concat(F.lit("{{"), "name").rlike(NOISE_TEMPLATE)
     return materialize(
-        first_per_title(articles.where(f"startswith(title, '{TEMPLATE_PREFIX}')"))
+        first_per_title(articles.where(F.col("title").rlike(TEMPLATE_TITLE)))
         .select(
-            F.expr(f"substr(title, {start}) AS name"),
+            F.regexp_extract("title", TEMPLATE_TITLE, 1).alias("name"),
             F.regexp_replace("wikitext", NOT_TRANSCLUDED, "").alias("body"),
-            F.expr(f"regexp_extract(redirect_title, '^{TEMPLATE_PREFIX}(.+)', 1) AS redirect"),
+            F.regexp_extract("redirect_title", TEMPLATE_TITLE, 1).alias("redirect"),
         )
         .where((F.col("name") != keep) & ~is_noise)
     )
 
 
 def _dependencies(definitions: DataFrame) -> DataFrame:
-    """Pairs of ``name`` and a template it ``needs``, itself included, doubling the depth each pass."""
+    """Pairs of a template's ``name`` and one that it ``needs``, itself included.
+
+    Each pass doubles the depth of calls that the pairs cover.
+    """
     direct = F.array_union(_called("body"), F.array("name", "redirect"))
-    pairs = materialize(
-        definitions.select("name", F.explode(direct).alias("needs")).join(
-            definitions.selectExpr("name AS needs"), "needs", "left_semi"
-        )
-    )
-    size, depth = pairs.count(), 1
-    while depth < MAX_DEPTH:
+    calls = definitions.select("name", F.explode(direct).alias("needs"))
+    defined = definitions.select(F.col("name").alias("needs"))
+    pairs = materialize(lookup_join(calls, defined, ["needs"], "name"))
+    depth, before = 1, None
+    while depth < MAX_DEPTH and (size := pairs.count()) != before:
         first, second = (pairs.withColumnRenamed(end, "via") for end in ("needs", "name"))
-        pairs = materialize(salted_join(first, second, ["via"], "name").drop("via").distinct())
-        size, before, depth = pairs.count(), size, 2 * depth
-        if size == before:
-            break
+        chained = many_to_many_join(first, second, ["via"], left_id="name", right_id="needs")
+        pairs, depth, before = materialize(chained.drop("via").distinct()), 2 * depth, size
     return pairs
 
 
+def _needed_templates(articles: DataFrame, definitions: DataFrame) -> DataFrame:
+    """``page_id`` and the ``templates`` that the page calls, directly or not."""
+    calls = materialize(
+        articles.select("page_id", F.explode(_called("wikitext")).alias("name")).distinct()
+    )
+    needs = materialize(
+        many_to_many_join(calls, _dependencies(definitions), ["name"], "page_id", "needs")
+        .select("page_id", F.col("needs").alias("name"))
+        .distinct()
+    )
+    return (
+        lookup_join(needs, definitions, ["name"], "page_id")
+        .groupBy("page_id")
+        .agg(F.collect_list(F.struct(*definitions.columns)).alias("templates"))
+    )
+
+
 def expand_templates(pages: DataFrame, keep: str = COUNTRY.marker) -> DataFrame:
     """The distinct articles with their calls replaced, the number of ``calls`` and an ``outcome``.
 
@@ -62,23 +78,10 @@ def expand_templates(pages: DataFrame, keep: str = COUNTRY.marker) -> DataFrame:
     anywhere. The infobox ``keep`` and the templates that cleaning understands stay calls, as do
     unknown templates and those that would call themselves.
     """
-    articles = drop_incomplete(pages)
-    definitions = _definitions(articles, keep)
-    bundles = (
-        _dependencies(definitions)
-        .join(definitions.selectExpr("name AS needs", "struct(*) AS template"), "needs")
-        .groupBy("name")
-        .agg(F.expr("collect_list(template) AS templates"))
-    )
-    calls = articles.select("page_id", F.explode(_called("wikitext")).alias("name")).distinct()
-    needed = (
-        salted_join(materialize(calls), bundles, ["name"], "page_id")
-        .groupBy("page_id")
-        .agg(F.expr("flatten(collect_list(templates)) AS templates"))
-    )
+    articles = article_steps.drop_incomplete(pages)
     return (
-        drop_copies(articles)
-        .join(needed, "page_id", "left")
+        article_steps.drop_copies(articles)
+        .join(_needed_templates(articles, _definitions(articles, keep)), "page_id", "left")
         .select("page_id", "title", transcluded("wikitext", "templates").alias("expanded"))
         .select("page_id", "title", "expanded.*")
     )
@@ -87,19 +90,19 @@ def expand_templates(pages: DataFrame, keep: str = COUNTRY.marker) -> DataFrame:
 def records_after_expansion(pages: DataFrame) -> DataFrame:
     """Country records read from expanded text, with what the expansion gained for each page."""
     # Saved, as the marker test and the extraction would otherwise each expand the text.
-    expanded = materialize(exclude_titles(expand_templates(pages)))
-    plain = drop_copies(page_records(pages)).select("page_id", F.struct(*FACTS).alias("plain"))
-    gained = " + ".join(f"int({fact} IS NOT NULL AND plain.{fact} IS NULL)" for fact in FACTS)
+    expanded = materialize(article_steps.exclude_titles(expand_templates(pages)))
+    unexpanded = article_steps.drop_copies(page_records(pages))
+    gains = ((F.isnotnull(fact) & F.isnull(f"before.{fact}")).cast("int") for fact in FACTS)
     return (
-        extract_records(require_marker(expanded))
-        .join(plain, "page_id", "left")
-        .selectExpr(
+        extract_records(article_steps.require_marker(expanded))
+        .join(unexpanded.select("page_id", F.struct(*FACTS).alias("before")), "page_id", "left")
+        .select(
             "page_id",
             "title",
-            "calls AS calls_expanded",
+            F.col("calls").alias("calls_expanded"),
             "outcome",
-            "plain IS NULL AS found_by_expansion",
-            f"{gained} AS facts_gained",
+            F.isnull("before").alias("found_by_expansion"),
+            sum(gains).alias("facts_gained"),
             *FACTS,
         )
     )

@@ -1,26 +1,20 @@
 """From XML dump files and older record files to saved tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from factatlas.operators.articles import verdict
+from factatlas.operators.articles import REJECTIONS, verdict
 from factatlas.operators.extraction import extract_records
 from factatlas.operators.records import group_by_title
 from factatlas.profiles import COUNTRY, Profile
-from factatlas.schemas import FACTS
-from factatlas.sources import dumps, files, record_files
+from factatlas.schemas import LEDGER
+from factatlas.sources import dumps, record_files
+from factatlas.sources.files import require_new
 from factatlas.sources.store import Store
-from factatlas.sources.workspace import materialize
+from factatlas.sources.tables import save_table
+from factatlas.sources.workspace import materialize, scratch_scope
 
 FILES_PER_STEP = 1000
-REJECTIONS = ("incomplete", "excluded_title", "no_marker")
-
-
-def _require_new(spark: SparkSession, *paths: str) -> None:
-    """Fail before the costly scan rather than at the write."""
-    for path in paths:
-        if files.exists(spark, path):
-            raise FileExistsError(f"{path} already exists and will not be overwritten.")
 
 
 def page_outcomes(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
@@ -29,32 +23,25 @@ def page_outcomes(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     The result is saved without the article texts, so that records, quarantine and counts can
     all be taken from it while the dump is read only once.
     """
-    judged = pages.withColumn("verdict", F.when(F.expr("status = 'valid'"), verdict(profile)))
-    slim = judged.selectExpr(
-        "file_name",
-        "status",
-        "raw_xml",
-        "verdict",
-        "page_id",
-        *(f"if(verdict = 'kept', {column}, NULL) AS {column}" for column in ("title", "wikitext")),
-    )
+    is_kept = F.col("verdict") == "kept"
+    judged = pages.withColumn("verdict", F.when(F.col("status") == "valid", verdict(profile)))
+    texts = (F.when(is_kept, F.col(column)).alias(column) for column in ("title", "wikitext"))
+    slim = judged.select("file_name", "status", "raw_xml", "verdict", "page_id", *texts)
     return materialize(extract_records(slim, profile))
 
 
 def kept_records(outcomes: DataFrame) -> DataFrame:
     """The records among ``page_outcomes``, each with its ``file_name``."""
-    return outcomes.where("verdict = 'kept'").drop("status", "raw_xml", "verdict")
+    return outcomes.where(F.col("verdict") == "kept").drop("status", "raw_xml", "verdict")
 
 
 def load_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
-    """Load dump files into a typed table, in one pass, and return it reopened.
+    """Load dump files into a new typed table, in one pass, and return it reopened.
 
     Readable pages go to ``output/status=valid``. Damaged ones are quarantined beside them, with
     their file and XML, in ``status=malformed`` and ``status=bad_id``.
     """
-    pages = dumps.read_pages(spark, dump)
-    pages.write.mode("errorifexists").partitionBy("status").parquet(output)
-    return spark.read.schema(pages.schema).parquet(output).select(pages.columns)
+    return save_table(dumps.read_pages(spark, dump), output, "status")
 
 
 def extract_dump(
@@ -70,76 +57,92 @@ def extract_dump(
     never overwritten.
     """
     target, quarantine = f"{output}/records", f"{output}/quarantine"
-    _require_new(spark, target, quarantine)
-    outcomes = page_outcomes(dumps.read_pages(spark, dump), profile)
-    grouped = group_by_title(kept_records(outcomes).drop("file_name"))
-    dumps.damaged_pages(outcomes).write.parquet(quarantine)
-    record_files.write_records(grouped, target, file_format)
-    return record_files.read_records(spark, target, file_format, grouped.schema.toDDL())
+    require_new(spark, target, quarantine)
+    with scratch_scope(spark):
+        outcomes = page_outcomes(dumps.read_pages(spark, dump), profile)
+        grouped = group_by_title(kept_records(outcomes).drop("file_name"))
+        dumps.damaged_pages(outcomes).write.parquet(quarantine)
+        record_files.write_records(grouped, target, file_format)
+    return record_files.read_records(spark, target, file_format, grouped.schema)
+
+
+def read_ledger(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file that ``extract_in_steps`` has finished, with what became of its pages."""
+    store = Store(spark, path)
+    return store.read("ledger") if "ledger" in store else spark.createDataFrame([], LEDGER)
 
 
-def _ledger_rows(names: DataFrame, outcomes: DataFrame, saved: DataFrame) -> DataFrame:
-    facts = " + ".join(f"int({fact} IS NOT NULL)" for fact in FACTS)
+def _ledger_rows(
+    names: DataFrame, outcomes: DataFrame, saved: DataFrame, profile: Profile
+) -> DataFrame:
+    """The counts of each named file. Records and facts are counted as they were ``saved``."""
+    facts = sum((F.isnotnull(fact).cast("int") for fact in profile.facts), F.lit(0))
     return (
         outcomes.select("file_name", "status", "verdict")
-        .unionByName(saved.selectExpr("file_name", f"{facts} AS found"), allowMissingColumns=True)
+        .unionByName(saved.select("file_name", facts.alias("found")), allowMissingColumns=True)
         .unionByName(names, allowMissingColumns=True)
         .groupBy("file_name")
         .agg(
-            F.expr("count(status) AS pages"),
-            F.expr("count_if(status <> 'valid') AS damaged"),
-            *(F.expr(f"count_if(verdict = '{reason}') AS {reason}") for reason in REJECTIONS),
-            F.expr("count(found) AS records"),
-            F.expr("coalesce(sum(found), 0) AS facts"),
+            F.count("status").alias("pages"),
+            F.count_if(F.col("status") != "valid").alias("damaged"),
+            *(F.count_if(F.col("verdict") == reason).alias(reason) for reason in REJECTIONS),
+            F.count("found").alias("records"),
+            F.zeroifnull(F.sum("found")).alias("facts"),
         )
     )
 
 
+def _extract_step(store: Store, listing: DataFrame, step: list[Row], profile: Profile) -> None:
+    """Extract the files of some consecutive rows of a listing, and publish all results at once."""
+    names = listing.where(F.col("file_name").between(step[0].file_name, step[-1].file_name))
+    pages = dumps.read_pages(store.spark, [path for file in step for path in file.paths])
+    with scratch_scope(store.spark):
+        outcomes = page_outcomes(pages, profile)
+        saved = store.append("records", kept_records(outcomes))
+        store.append("quarantine", dumps.damaged_pages(outcomes))
+        store.append("ledger", _ledger_rows(names.select("file_name"), outcomes, saved, profile))
+    store.publish()
+
+
 def extract_in_steps(
     spark: SparkSession,
     folder: str,
-    output: str,
+    path: str,
     files_per_step: int = FILES_PER_STEP,
     max_steps: int | None = None,
+    profile: Profile = COUNTRY,
 ) -> int:
-    """Extract the dump files that the ledger at ``output`` does not list yet.
+    """Extract the dump files that the ledger of the store at ``path`` does not list yet.
 
     Each step publishes its ``records``, ``quarantine`` and ``ledger`` rows together, so the job
-    can be killed at any moment and started again. Returns the number of files it finished.
+    can be killed at any moment and started again. Returns the number of files that it finished.
     """
-    store = Store(spark, output)
-    pending = dumps.list_dump_files(spark, folder)
+    store = Store(spark, path)
+    listing = dumps.list_dump_files(spark, folder)
     if "ledger" in store:
-        pending = pending.join(store.read("ledger"), "file_name", "left_anti")
-    pending = remaining = materialize(pending)
+        listing = listing.join(store.read("ledger"), "file_name", "left_anti")
     finished = steps = 0
-    while steps != max_steps and (step := remaining.orderBy("file_name").take(files_per_step)):
-        first, last = step[0].file_name, step[-1].file_name
-        names = pending.where(F.col("file_name").between(first, last)).select("file_name")
-        outcomes = page_outcomes(dumps.read_pages(spark, [p for row in step for p in row.paths]))
-        saved = store.append("records", kept_records(outcomes))
-        store.append("quarantine", dumps.damaged_pages(outcomes))
-        store.append("ledger", _ledger_rows(names, outcomes, saved))
-        store.publish()
-        remaining = pending.where(F.col("file_name") > last)
-        finished, steps = finished + len(step), steps + 1
+    with scratch_scope(spark):
+        pending = listing = materialize(listing)
+        while steps != max_steps and (step := pending.orderBy("file_name").take(files_per_step)):
+            _extract_step(store, listing, step, profile)
+            pending = listing.where(F.col("file_name") > step[-1].file_name)
+            finished, steps = finished + len(step), steps + 1
     return finished
 
 
 def import_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Save older record lines as typed ``output/records`` and ``output/quarantine``.
+    """Save the rows of ``read_record_lines`` as typed ``output/records`` and ``output/quarantine``.
 
-    Columns that say where a line came from are kept in both. Returns both tables reopened.
+    Both tables say which file and line each row came from. Returns them reopened.
     """
-    spark = lines.sparkSession
-    _require_new(spark, f"{output}/records", f"{output}/quarantine")
-    parsed = materialize(record_files.parse_record_lines(lines))
-    records = parsed.selectExpr("*", "posexplode(records) AS (place, record)").selectExpr(
-        "* EXCEPT (raw_line, records, place, record)", "place + 1 AS record_no", "record.*"
-    )
-
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        rows.write.parquet(f"{output}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{output}/{name}")
-
-    return save("records", records), save("quarantine", record_files.rejected_lines(parsed))
+    target, quarantine = f"{output}/records", f"{output}/quarantine"
+    require_new(lines.sparkSession, target, quarantine)
+    with scratch_scope(lines.sparkSession):
+        parsed = materialize(record_files.parse_record_lines(lines))
+        record_no = (F.col("place") + 1).alias("record_no")
+        records = parsed.select("*", F.posexplode("records").alias("place", "record")).select(
+            "line_id", "file_name", "line_no", "title", record_no, "record.*"
+        )
+        rejected = record_files.rejected_lines(parsed)
+        return save_table(records, target), save_table(rejected, quarantine)

@@ -1,51 +1,64 @@
-"""Keeping saved records, and the index over them, current as pages change.
+"""Keeping saved records, and indexes, current as pages change.
 
-The table ``records`` remembers the last revision of every changed page, also of pages that are
-deleted or no country. That is what stops a late, older revision from undoing a newer one, and
-makes applying a revision twice harmless.
+A store remembers the last revision of every changed page, also of pages that are deleted or no
+country. That is what stops a late, older revision from undoing a newer one, and makes applying a
+revision twice harmless.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factatlas.operators.indexing import country_documents
-from factatlas.operators.revisions import latest_revisions, page_states
-from factatlas.operators.skew import prefilter
+from factatlas.operators.articles import drop_incomplete
+from factatlas.operators.documents import DEFAULT_FIELD, article_documents, country_documents
+from factatlas.operators.revisions import EDIT_ORDER, latest_revisions, page_states
 from factatlas.schemas import FACTS
-from factatlas.sources.index_files import stage_document_changes, stage_index
+from factatlas.skew.joins import matching_rows, prefilter
+from factatlas.sources.index_files import has_index, stage_document_changes, stage_index
 from factatlas.sources.store import Store
-from factatlas.sources.workspace import materialize
+from factatlas.sources.workspace import materialize, scratch_scope
 
 STATE_COLUMNS = ["page_id", "revision_id", "edited_at", "title", *FACTS, "is_record"]
 
 
 def save_records(records: DataFrame, path: str, with_index: bool = False) -> None:
     """Save one record per page as the starting point, optionally with an index at the same path."""
-    store = Store(records.sparkSession, path)
-    store.start_afresh()
-    untouched = records.selectExpr(
-        "*", "bigint(NULL) AS revision_id", "timestamp(NULL) AS edited_at", "true AS is_record"
-    )
-    saved = store.replace("records", untouched.select(STATE_COLUMNS))
+    store = Store(records.sparkSession, path, fresh=True)
+    untouched = {
+        "revision_id": F.lit(None).cast("long"),
+        "edited_at": F.lit(None).cast("timestamp"),
+        "is_record": F.lit(True),
+    }
+    saved = store.replace("records", records.withColumns(untouched).select(STATE_COLUMNS))
     if with_index:
         stage_index(store, country_documents(saved))
     store.publish()
 
 
+def _records(store: Store) -> DataFrame:
+    return store.read("records").where(F.col("is_record")).drop("is_record")
+
+
 def current_records(spark: SparkSession, path: str) -> DataFrame:
     """The saved records, each with the revision it stems from; null for untouched pages."""
-    return Store(spark, path).read("records").where("is_record").drop("is_record")
+    return _records(Store(spark, path))
+
+
+def _news(store: Store, table: str, revisions: DataFrame) -> DataFrame:
+    """The latest revision of each page, if it is later than the one in a store's table."""
+    applied = prefilter(store.read(table), revisions, ["page_id"]) if table in store else None
+    return latest_revisions(revisions, applied)
 
 
 def _stage_documents(store: Store, before: DataFrame, changes: DataFrame) -> None:
     """Choose anew the document of every title that a changed page had or has now."""
-    earlier = before.join(changes, "page_id", "left_semi")
-    titles = materialize(earlier.unionByName(changes).where("is_record").select("title").distinct())
-    names = titles.toDF("country_name")
-    candidates = prefilter(store.read("records").where("is_record"), titles, ["title"])
-    new = materialize(country_documents(candidates.join(titles, "title", "left_semi")))
-    old = prefilter(store.read("docs"), names, names.columns).join(names, names.columns, "left_semi")
-    old = materialize(old.select(new.columns))
-    stage_document_changes(store, materialize(old.subtract(new)), materialize(new.subtract(old)))
+    earlier_titles = matching_rows(before, changes, ["page_id"]).select("title")
+    later_titles = changes.where(F.col("is_record")).select("title")
+    titles = materialize(earlier_titles.union(later_titles).distinct())
+    new = materialize(country_documents(matching_rows(_records(store), titles, ["title"])))
+    stored = matching_rows(store.read("docs"), titles.toDF("country_name"), ["country_name"])
+    old = materialize(stored.select(new.columns))
+    # Many edits leave all facts as they were, and then cost the index nothing.
+    stage_document_changes(store, removed=old.exceptAll(new), added=new.exceptAll(old))
 
 
 def stage_revisions(store: Store, revisions: DataFrame) -> None:
@@ -53,15 +66,28 @@ def stage_revisions(store: Store, revisions: DataFrame) -> None:
 
     Only the latest revision of each page is extracted, and only if it is news.
     """
-    before = prefilter(store.read("records"), revisions, ["page_id"]) if "records" in store else None
-    states = page_states(latest_revisions(revisions, before)).select(STATE_COLUMNS)
+    before = _records(store) if has_index(store) else None
+    states = page_states(_news(store, "records", revisions)).select(STATE_COLUMNS)
     changes = store.upsert("records", states, ["page_id"])
-    if "docs" in store:
+    if before is not None:
         _stage_documents(store, before, changes)
 
 
+def stage_texts(store: Store, revisions: DataFrame) -> None:
+    """Write the effect of revisions on a store's full-text index, which need not exist yet."""
+    changes = materialize(_news(store, "pages", revisions))
+    store.upsert("pages", changes.select("page_id", *EDIT_ORDER), ["page_id"])
+    added = article_documents(drop_incomplete(changes))
+    if has_index(store):
+        ids = changes.select(F.col("page_id").alias("doc_id"))
+        stage_document_changes(store, matching_rows(store.read("docs"), ids, ["doc_id"]), added)
+    else:
+        stage_index(store, added, [DEFAULT_FIELD])
+
+
 def merge_revisions(revisions: DataFrame, path: str) -> None:
     """Apply edits, moves, creations and deletions to the records and index saved at a path."""
     store = Store(revisions.sparkSession, path)
-    stage_revisions(store, revisions)
+    with scratch_scope(store.spark):
+        stage_revisions(store, revisions)
     store.publish()

@@ -1,7 +1,8 @@
 """Which pages carry an infobox of interest, and which facts to read from them."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -22,6 +23,17 @@ class Profile:
     numeric_facts: Mapping[str, Sequence[str]] = field(default_factory=dict)
     languages_param: str | None = None
 
+    def __post_init__(self) -> None:
+        lists = [self.excluded_title_words, *self.numeric_facts.values()]
+        if any(isinstance(entries, str) for entries in lists):
+            raise ValueError("Title words and numeric parameters must be lists, not single texts.")
+
+    @property
+    def facts(self) -> list[str]:
+        """The names of the fact columns."""
+        languages = ["languages"] if self.languages_param else []
+        return [*self.text_facts, *self.numeric_facts, *languages]
+
     @property
     def numeric_params(self) -> list[str]:
         """The parameters that are read as numbers."""
@@ -32,6 +44,15 @@ class Profile:
         """All parameters whose values are read, each once."""
         return list(dict.fromkeys([*self.text_facts.values(), *self.numeric_params]))
 
+    def only(self, *facts: str) -> Self:
+        """The same pages with fewer facts, which are then all that extraction looks for."""
+        return replace(
+            self,
+            text_facts={f: param for f, param in self.text_facts.items() if f in facts},
+            numeric_facts={f: params for f, params in self.numeric_facts.items() if f in facts},
+            languages_param=self.languages_param if "languages" in facts else None,
+        )
+
 
 COUNTRY = Profile(
     marker="Infobox country",

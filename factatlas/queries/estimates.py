@@ -1,6 +1,7 @@
 """Approximate answers with a known error."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factatlas.operators import sketches
 from factatlas.operators.articles import drop_copies, drop_incomplete
@@ -25,9 +26,9 @@ def approx_fact_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_top_hits(spark: SparkSession, tables: str) -> DataFrame:
     """Ten articles per saved search, each scoring at least 90% of the exact one at its rank."""
-    index = inputs.article_index(spark, tables)
-    hits = estimates.nearly_best_hits(index, inputs.saved_searches(spark, tables))
-    return hits.selectExpr("query_id AS search_id", "rank", "doc_id", "score")
+    searches = inputs.saved_searches(spark, tables)
+    hits = estimates.nearly_best_hits(inputs.article_index(spark, tables, searches), searches)
+    return hits.select(F.col("query_id").alias("search_id"), "rank", "doc_id", "score")
 
 
 def approx_total_hits(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from factatlas.functions import markup
 from factatlas.operators import cleaning, extraction, infoboxes, templates
 from factatlas.operators.articles import drop_copies, explain_verdicts
-from factatlas.profiles import SETTLEMENT
+from factatlas.profiles import COUNTRY, SETTLEMENT
 from factatlas.queries import inputs
-from factatlas.schemas import FACTS, TEXT_FACTS
-from factatlas.sources.workspace import materialize
+from factatlas.schemas import FACTS, NUMERIC_FACTS, TEXT_FACTS
 
 
 def select_articles(spark: SparkSession, tables: str) -> DataFrame:
@@ -24,18 +23,19 @@ def filter_country_articles(spark: SparkSession, tables: str) -> DataFrame:
 
 def decode_entities(spark: SparkSession, tables: str) -> DataFrame:
     """Every article with its HTML entities decoded once, and how many there were."""
-    counted = select_articles(spark, tables).withColumn("entities", markup.entity_count("wikitext"))
-    return cleaning.decode_entities(counted, "wikitext").selectExpr(
-        "page_id", "wikitext AS decoded", "entities AS entity_count"
+    counted = select_articles(spark, tables).select(
+        "page_id",
+        F.col("wikitext").alias("decoded"),
+        markup.entity_count("wikitext").alias("entity_count"),
     )
+    return cleaning.decode_entities(counted, "decoded")
 
 
 def strip_tags(spark: SparkSession, tables: str) -> DataFrame:
     """Every decoded article without comments, footnotes and tags, and how much that removed."""
-    decoded = decode_entities(spark, tables).selectExpr("*", "length(decoded) AS before")
-    return cleaning.strip_tags(decoded, "decoded").selectExpr(
-        "page_id", "decoded AS prepared", "bigint(before - length(decoded)) AS removed_chars"
-    )
+    decoded = decode_entities(spark, tables).withColumn("prepared", F.col("decoded"))
+    removed = (F.length("decoded") - F.length("prepared")).cast("long").alias("removed_chars")
+    return cleaning.strip_tags(decoded, "prepared").select("page_id", "prepared", removed)
 
 
 def clean_parameter_values(spark: SparkSession, tables: str) -> DataFrame:
@@ -50,14 +50,15 @@ def parse_quantities(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_text_facts(spark: SparkSession, tables: str) -> DataFrame:
     """The common name, capital and currency of each country article."""
-    return inputs.dump_records(spark, tables).select("page_id", "title", *TEXT_FACTS)
+    return inputs.dump_records(spark, tables, COUNTRY.only(*TEXT_FACTS))
 
 
 def extract_numeric_facts(spark: SparkSession, tables: str) -> DataFrame:
     """Population, area and GDP of each country article, and if the population is a census."""
-    records = extraction.extract_records(inputs.country_articles(spark, tables), with_sources=True)
-    source = "substring_index(population_source, '_', -1) AS population_source"
-    return drop_copies(records).selectExpr("page_id", "title", "population", source, "area", "gdp")
+    articles, profile = inputs.country_articles(spark, tables), COUNTRY.only(*NUMERIC_FACTS)
+    records = extraction.extract_records(articles, profile, with_sources=True)
+    source = F.substring_index("population_source", "_", -1).alias("population_source")
+    return drop_copies(records).select("page_id", "title", "population", source, "area", "gdp")
 
 
 def extract_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -73,7 +74,7 @@ def extract_country_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_settlement_records(spark: SparkSession, tables: str) -> DataFrame:
     """Name, country and population of each town: the same extraction with another profile."""
-    return drop_copies(extraction.page_records(inputs.pages(spark, tables), SETTLEMENT))
+    return inputs.dump_records(spark, tables, SETTLEMENT)
 
 
 def fact_coverage_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,7 +89,7 @@ def extract_infobox_parameters(spark: SparkSession, tables: str) -> DataFrame:
 
 def infobox_parameter_usage(spark: SparkSession, tables: str) -> DataFrame:
     """Which parameters each kind of infobox uses, to choose what else is worth extracting."""
-    return infoboxes.parameter_usage(materialize(extract_infobox_parameters(spark, tables)))
+    return infoboxes.parameter_usage(extract_infobox_parameters(spark, tables))
 
 
 def extract_population_shares(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Search documents, tokens, postings, statistics and saved indexes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from factatlas.operators import indexing
-from factatlas.plans.indexing import index_records
+from factatlas.operators import index_reports, indexing
+from factatlas.operators.documents import COUNTRY_FIELDS, to_fields
+from factatlas.plans.indexing import index_articles, index_records
 from factatlas.queries import inputs
-from factatlas.search.ranking import idf
+from factatlas.search.bm25 import idf
 from factatlas.sources.index_files import read_index
 from factatlas.sources.workspace import work_folder
 
@@ -18,24 +18,23 @@ def build_search_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def tokenize_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Every token of every field of every document, with its position."""
-    return indexing.tokenize(indexing.to_fields(inputs.documents(spark, tables)))
+    return indexing.tokenize(to_fields(inputs.documents(spark, tables)))
 
 
 def build_postings(spark: SparkSession, tables: str) -> DataFrame:
     """Every field, term and document, with count, field length and positions."""
-    postings = indexing.build_postings(indexing.to_fields(inputs.documents(spark, tables)))
-    return postings.withColumn("positions", F.array_join("positions", ","))
+    return inputs.listed(indexing.invert(inputs.documents(spark, tables)), "positions", ",")
 
 
 def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """The term dictionary, with the frequencies and weights that ranking uses."""
-    index = indexing.build_index(inputs.documents(spark, tables))
+    index = inputs.country_index(spark, tables, COUNTRY_FIELDS)
     return index.term_stats.withColumn("idf", idf(index))
 
 
 def field_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Documents, vocabulary and lengths per field."""
-    return indexing.field_report(inputs.documents(spark, tables))
+    return index_reports.field_report(inputs.documents(spark, tables))
 
 
 def rebuild_saved_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,22 +42,13 @@ def rebuild_saved_index(spark: SparkSession, tables: str) -> DataFrame:
     path = work_folder(spark, "country-index")
     index_records(inputs.dump_records(spark, tables), path)
     index_records(inputs.records(spark, tables), path)
-    return indexing.document_report(read_index(spark, path)).select(
+    return index_reports.document_report(read_index(spark, path)).select(
         "doc_id", "country_name", "content", "indexed_fields", "postings", "tokens"
     )
 
 
 def index_article_text(spark: SparkSession, tables: str) -> DataFrame:
     """The dictionary of a saved full-text index, with the article that uses each term most."""
-    return (
-        inputs.article_index(spark, tables)
-        .postings.groupBy("term", "tf")
-        .agg(F.expr("count(*) AS docs"), F.expr("min(doc_id) AS doc_id"))
-        .groupBy("term")
-        .agg(
-            F.expr("sum(docs) AS df"),
-            F.expr("sum(docs * tf) AS total_tf"),
-            F.expr("max(tf) AS max_tf"),
-            F.expr("max_by(doc_id, tf) AS top_doc_id"),
-        )
-    )
+    path = work_folder(spark, "article-index")
+    index_articles(inputs.articles(spark, tables), path)
+    return index_reports.term_report(read_index(spark, path)).drop("field")

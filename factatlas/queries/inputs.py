@@ -6,30 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factatlas.operators import articles as article_steps
-from factatlas.operators import indexing
+from factatlas.operators.documents import DEFAULT_FIELD, article_documents, country_documents
 from factatlas.operators.extraction import page_records
-from factatlas.operators.indexing import DEFAULT_FIELD, Index
-from factatlas.plans.answering import distinct_requests
-from factatlas.plans.indexing import index_articles
+from factatlas.operators.index import Index
+from factatlas.operators.indexing import build_index
+from factatlas.plans.indexing import index_for_queries
+from factatlas.profiles import COUNTRY, Profile
 from factatlas.schemas import FACTS
-from factatlas.sources.index_files import read_index, write_index
+from factatlas.search.requests import distinct_requests
+from factatlas.sources.index_files import write_index
 from factatlas.sources.tables import read_table, spread
 from factatlas.sources.workspace import work_folder
 
+CONTENT_ONLY = (DEFAULT_FIELD,)
 
-def nested_pages(spark: SparkSession, tables: str) -> DataFrame:
-    """The dump's pages as stored, copies included."""
+
+def _nested_pages(spark: SparkSession, tables: str) -> DataFrame:
     return spread(read_table(spark, tables, "wiki_pages"), "id")
 
 
 def pages(spark: SparkSession, tables: str) -> DataFrame:
     """The dump's pages in flat form, copies included."""
-    return article_steps.flatten_pages(nested_pages(spark, tables))
+    return article_steps.flatten_pages(_nested_pages(spark, tables))
 
 
 def articles(spark: SparkSession, tables: str) -> DataFrame:
     """The pages with a title and a text, copies included."""
-    return article_steps.select_articles(nested_pages(spark, tables))
+    return article_steps.select_articles(_nested_pages(spark, tables))
 
 
 def country_articles(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,9 +40,9 @@ def country_articles(spark: SparkSession, tables: str) -> DataFrame:
     return article_steps.matching_articles(articles(spark, tables))
 
 
-def dump_records(spark: SparkSession, tables: str) -> DataFrame:
-    """One record per country article of the dump."""
-    return article_steps.drop_copies(page_records(pages(spark, tables)))
+def dump_records(spark: SparkSession, tables: str, profile: Profile = COUNTRY) -> DataFrame:
+    """One record per article of the dump that the profile applies to."""
+    return article_steps.drop_copies(page_records(pages(spark, tables), profile))
 
 
 def revisions(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,12 +57,12 @@ def records(spark: SparkSession, tables: str) -> DataFrame:
 
 def documents(spark: SparkSession, tables: str) -> DataFrame:
     """The search documents of those records."""
-    return indexing.country_documents(records(spark, tables))
+    return country_documents(spread(records(spark, tables), "title"))
 
 
-def requests(spark: SparkSession, tables: str) -> DataFrame:
+def requests(spark: SparkSession, tables: str, *other_columns: str) -> DataFrame:
     """The distinct search requests, parsed."""
-    return distinct_requests(read_table(spark, tables, "search_requests"))
+    return distinct_requests(read_table(spark, tables, "search_requests"), *other_columns)
 
 
 def saved_searches(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,8 +70,13 @@ def saved_searches(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "saved_searches").toDF("query_id", "query")
 
 
+def country_index(spark: SparkSession, tables: str, fields: Sequence[str] = CONTENT_ONLY) -> Index:
+    """An index of the documents, for one job, that can search the given fields."""
+    return build_index(documents(spark, tables), fields)
+
+
 def save_country_index(
-    spark: SparkSession, tables: str, fields: Sequence[str] = (DEFAULT_FIELD,)
+    spark: SparkSession, tables: str, fields: Sequence[str] = CONTENT_ONLY
 ) -> str:
     """Save an index that stores all fields and can search the given ones; returns its path."""
     path = work_folder(spark, "country-index")
@@ -76,26 +84,17 @@ def save_country_index(
     return path
 
 
-def country_index(
-    spark: SparkSession, tables: str, fields: Sequence[str] = (DEFAULT_FIELD,)
-) -> Index:
-    """The index of ``save_country_index``, reopened."""
-    return read_index(spark, save_country_index(spark, tables, fields))
-
-
-def article_index(spark: SparkSession, tables: str) -> Index:
-    """A saved and reopened index of the full text of all articles."""
-    path = work_folder(spark, "article-index")
-    index_articles(articles(spark, tables), path)
-    return read_index(spark, path)
+def article_index(spark: SparkSession, tables: str, queries: DataFrame) -> Index:
+    """An index of the full text of all articles, for one job, that can answer the queries."""
+    return index_for_queries(article_documents(articles(spark, tables)), queries)
 
 
-def listed(rows: DataFrame, column: str = "languages") -> DataFrame:
-    """Show an array column as one text, joined by semicolons."""
-    return rows.withColumn(column, F.array_join(column, "; "))
+def listed(rows: DataFrame, column: str = "languages", separator: str = "; ") -> DataFrame:
+    """Show an array column as one text."""
+    return rows.withColumn(column, F.array_join(F.col(column).cast("ARRAY<STRING>"), separator))
 
 
 def listed_by_title(numbered: DataFrame) -> DataFrame:
     """The rows of ``ungroup`` in flat form."""
-    place = "int(record_no) AS record_no"
-    return listed(numbered.selectExpr("title", place, "record_count", "page_id", *FACTS))
+    record_no = F.col("record_no").cast("int")
+    return listed(numbered.select("title", record_no, "record_count", "page_id", *FACTS))

@@ -1,51 +1,49 @@
 """Learned models and what they predict."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factatlas.learning import gdp, page_classifier, peers, ranker, related_terms
-from factatlas.operators.indexing import DEFAULT_FIELD
-from factatlas.plans.indexing import article_documents
+from factatlas.learning.outcome import Outcome
+from factatlas.operators.articles import drop_copies
+from factatlas.operators.documents import DEFAULT_FIELD, article_documents
 from factatlas.queries import inputs
-from factatlas.queries.extraction import select_articles
 from factatlas.search.batch import keyword_terms
 from factatlas.search.ranking import top_for_terms
 from factatlas.search.single import fetch_documents
 from factatlas.sources.tables import read_table
-from factatlas.sources.workspace import work_folder
+from factatlas.sources.workspace import materialize, work_folder
 
 
-def _classified(spark: SparkSession, tables: str, folder: str) -> DataFrame:
-    labels = read_table(spark, tables, "page_labels")
+def _classified(spark: SparkSession, tables: str) -> Outcome:
+    labels, folder = read_table(spark, tables, "page_labels"), work_folder(spark, "classifier")
     return page_classifier.classify_pages(inputs.articles(spark, tables), labels, folder)
 
 
 def classify_country_pages(spark: SparkSession, tables: str) -> DataFrame:
     """The learned probability that each article is the main page of a country."""
-    return _classified(spark, tables, work_folder(spark, "page-classifier"))
+    return _classified(spark, tables).predictions
 
 
 def page_classifier_report(spark: SparkSession, tables: str) -> DataFrame:
     """Precision, recall and F1 on held-out labels, of the classifier and of the rule filter."""
-    folder = work_folder(spark, "page-classifier")
-    _classified(spark, tables, folder)
-    return spark.read.schema(page_classifier.REPORT).json(f"{folder}/report")
+    return _classified(spark, tables).report
 
 
-def _reranked(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+def _reranked(spark: SparkSession, tables: str) -> Outcome:
+    index, folder = inputs.country_index(spark, tables), work_folder(spark, "ranker")
     judgments = read_table(spark, tables, "relevance_judgments")
-    return ranker.rerank_test_queries(inputs.country_index(spark, tables), judgments, folder)
+    return ranker.rerank_test_queries(index, judgments, folder)
 
 
 def learn_to_rank(spark: SparkSession, tables: str) -> DataFrame:
     """The judged countries of each held-out query, in the order of a learned model."""
-    return _reranked(spark, tables, work_folder(spark, "ranker"))
+    return _reranked(spark, tables).predictions
 
 
 def ranker_report(spark: SparkSession, tables: str) -> DataFrame:
     """Mean NDCG on held-out queries, of the learned order and of BM25."""
-    folder = work_folder(spark, "ranker")
-    _reranked(spark, tables, folder)
-    return spark.read.schema(ranker.REPORT).json(f"{folder}/report")
+    return _reranked(spark, tables).report
 
 
 def impute_gdp(spark: SparkSession, tables: str) -> DataFrame:
@@ -58,7 +56,8 @@ def cluster_countries(spark: SparkSession, tables: str) -> DataFrame:
     return peers.peer_groups(inputs.records(spark, tables))
 
 
-def _widened(spark: SparkSession, tables: str, docs: DataFrame) -> DataFrame:
+def _widened_searches(spark: SparkSession, tables: str) -> DataFrame:
+    docs = article_documents(drop_copies(inputs.articles(spark, tables)))
     terms = keyword_terms(inputs.saved_searches(spark, tables))
     vectors = related_terms.term_vectors(docs, DEFAULT_FIELD)
     return related_terms.widen(terms, related_terms.related_terms(vectors, terms))
@@ -66,16 +65,14 @@ def _widened(spark: SparkSession, tables: str, docs: DataFrame) -> DataFrame:
 
 def learn_related_terms(spark: SparkSession, tables: str) -> DataFrame:
     """Each saved search as weighted terms: its own, and those that articles use alike."""
-    widened = _widened(spark, tables, article_documents(select_articles(spark, tables)))
-    return widened.selectExpr(
-        "query_id AS search_id", "term", "boost AS weight", "origin AS related_to", "similarity"
-    )
+    names = {"query_id": "search_id", "boost": "weight", "origin": "related_to"}
+    return _widened_searches(spark, tables).drop("field").withColumnsRenamed(names)
 
 
 def search_with_related_terms(spark: SparkSession, tables: str) -> DataFrame:
     """The best 150 articles for every saved search once it is widened by related terms."""
-    index = inputs.article_index(spark, tables)
-    hits = top_for_terms(index, _widened(spark, tables, index.docs))
-    return fetch_documents(hits, index.docs).selectExpr(
-        "query_id AS search_id", "rank", "doc_id", "title", "score"
+    terms = materialize(_widened_searches(spark, tables).drop("origin", "similarity"))
+    index = inputs.article_index(spark, tables, terms.withColumnRenamed("term", "query"))
+    return fetch_documents(top_for_terms(index, terms), index.docs).select(
+        F.col("query_id").alias("search_id"), "rank", "doc_id", "title", "score"
     )

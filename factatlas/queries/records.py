@@ -1,8 +1,10 @@
 """Importing, exporting, checking and summing up records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factatlas.operators import reports
+from factatlas.operators.dump_checks import dump_file_report
 from factatlas.operators.records import group_by_title, ungroup
 from factatlas.plans.extraction import import_lines
 from factatlas.queries import inputs
@@ -16,8 +18,10 @@ def import_record_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The typed records of older record files, and one row for each line that was rejected."""
     lines = read_table(spark, tables, "record_lines")
     records, quarantine = import_lines(lines, work_folder(spark, "import"))
-    accepted = records.selectExpr("line_id", "record_no", "'ok' AS status", "title", *FACTS)
-    rejected = quarantine.selectExpr("line_id", "0 AS record_no", "'rejected' AS status")
+    accepted = records.select("line_id", "record_no", F.lit("ok").alias("status"), "title", *FACTS)
+    rejected = quarantine.select(
+        "line_id", F.lit(0).alias("record_no"), F.lit("rejected").alias("status")
+    )
     return inputs.listed(accepted.unionByName(rejected, allowMissingColumns=True))
 
 
@@ -31,7 +35,7 @@ def export_grouped_records(spark: SparkSession, tables: str) -> DataFrame:
 def validate_dump_files(spark: SparkSession, tables: str) -> DataFrame:
     """Lost pieces, damaged pages and repeated page ids of each dump file."""
     fragments = spread(read_table(spark, tables, "dump_fragments"), "file_name", "seq")
-    return reports.dump_file_report(fragments)
+    return dump_file_report(fragments)
 
 
 def title_fact_conflicts(spark: SparkSession, tables: str) -> DataFrame:

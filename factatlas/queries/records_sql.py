@@ -3,11 +3,17 @@
 from factatlas.queries.extraction_sql import listed
 from factatlas.queries.indexing_sql import COUNTRIES, FACTS, rendered
 
-RECORDS_BY_TITLE = listed(f"""
-    SELECT title, (row_number() OVER (PARTITION BY title ORDER BY page_id))::INT AS record_no,
-           count(*) OVER (PARTITION BY title) AS record_count, page_id, {FACTS}
-    FROM country_records
-""")
+
+def numbered_by_title(records: str) -> str:
+    """Records with their number within their title, and the size of that group."""
+    return listed(f"""
+        SELECT title, (row_number() OVER (PARTITION BY title ORDER BY page_id))::INT AS record_no,
+               count(*) OVER (PARTITION BY title) AS record_count, page_id, {FACTS}
+        FROM ({records})
+    """)
+
+
+RECORDS_BY_TITLE = numbered_by_title("FROM country_records")
 
 TITLE_CONFLICTS = f"""
     SELECT title, fact, count(*) AS records, count(DISTINCT nullif(value, '')) AS distinct_values,

@@ -38,7 +38,7 @@ def group_revision_records_by_title(spark: SparkSession, tables: str) -> DataFra
     records = materialize(revisions.revision_records(inputs.revisions(spark, tables)))
     grouped, path = group_by_title(records, revisions.EDIT_ORDER), work_folder(spark, "history")
     write_records(grouped, path)
-    saved = read_records(spark, path, schema=grouped.schema.toDDL())
+    saved = read_records(spark, path, schema=grouped.schema)
     return revisions.title_summary(ungroup(saved))
 
 

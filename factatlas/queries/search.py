@@ -3,16 +3,23 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factatlas.operators.indexing import COUNTRY_FIELDS, DEFAULT_FIELD, build_index
+from factatlas.operators.documents import COUNTRY_FIELDS
+from factatlas.operators.indexing import build_partial_index
 from factatlas.plans import answering
 from factatlas.queries import inputs
-from factatlas.search import answers, batch, evaluation, insights, single
+from factatlas.search import answers, batch, evaluation, forms, single
+from factatlas.search.facets import facet_counts
 from factatlas.search.numeric import numeric_range_hits
 from factatlas.search.phrases import phrases_in_context
+from factatlas.search.query_log import query_report
 from factatlas.search.ranking import TOP_K
-from factatlas.search.requests import distinct_queries, hand_out, parse_requests
-from factatlas.sources.tables import read_table
+from factatlas.search.requests import distinct_queries, hand_out, usable_requests
+from factatlas.search.similarity import similar_documents
+from factatlas.search.spelling import spelling_suggestions
+from factatlas.sources.index_files import read_index
+from factatlas.sources.tables import read_table, spread
 from factatlas.sources.workspace import work_folder
 
 SAMPLE_LINE = "-cap zorvel"
@@ -27,29 +34,31 @@ def dump_to_answers(spark: SparkSession, tables: str, line: str = SAMPLE_LINE) -
 
 def parse_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Each prompt line split into flag and query, with the field to show and its status."""
-    lines = read_table(spark, tables, "search_requests").select("request_id", "input_line")
-    return parse_requests(lines.distinct()).drop("input_line", "query_id")
-
-
-def _answered(spark: SparkSession, tables: str, fields: Sequence[str], **options: bool) -> DataFrame:
-    index_path = inputs.save_country_index(spark, tables, fields)
-    requests = read_table(spark, tables, "search_requests")
-    return answering.answer_requests(requests, index_path, work_folder(spark, "answers"), **options)
+    return inputs.requests(spark, tables).drop("input_line", "query_id")
 
 
 def answer_search_requests(spark: SparkSession, tables: str) -> DataFrame:
     """The flagged field of the best 150 countries for every plain request."""
-    return _answered(spark, tables, [DEFAULT_FIELD])
+    return answering.answer_requests(
+        read_table(spark, tables, "search_requests"),
+        inputs.save_country_index(spark, tables),
+        work_folder(spark, "answers"),
+    )
 
 
 def answer_full_syntax_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Answers to requests in any mix of syntax, and the reason for each one that has none."""
-    return _answered(spark, tables, COUNTRY_FIELDS, any_syntax=True)
+    return answering.answer_requests(
+        read_table(spark, tables, "search_requests"),
+        inputs.save_country_index(spark, tables, COUNTRY_FIELDS),
+        work_folder(spark, "answers"),
+        any_syntax=True,
+    )
 
 
 def count_request_hits(spark: SparkSession, tables: str) -> DataFrame:
     """How many hits each plain request returns, and how many of them show an answer."""
-    plain = inputs.requests(spark, tables).where("plain")
+    plain = inputs.requests(spark, tables).where(F.col("plain"))
     replies = answers.reply_summaries(inputs.country_index(spark, tables), plain)
     return replies.select("request_id", "hit_count", "shown_count")
 
@@ -57,8 +66,8 @@ def count_request_hits(spark: SparkSession, tables: str) -> DataFrame:
 def search_terms(
     spark: SparkSession, tables: str, query: str = SAMPLE_QUERY, k: int = TOP_K
 ) -> DataFrame:
-    """The best countries for one keyword query, by BM25."""
-    index = inputs.country_index(spark, tables)
+    """The best countries for one keyword query, by BM25 on a saved index."""
+    index = read_index(spark, inputs.save_country_index(spark, tables))
     best = single.fetch_documents(single.top_hits(single.search_terms(index, query), k), index.docs)
     return best.select("rank", "doc_id", "country_name", "score")
 
@@ -66,89 +75,91 @@ def search_terms(
 def _hits(
     spark: SparkSession,
     tables: str,
+    form: str,
     search: answers.BatchSearch,
-    fields: Sequence[str] = (DEFAULT_FIELD,),
+    fields: Sequence[str] = inputs.CONTENT_ONLY,
 ) -> DataFrame:
-    index = inputs.country_index(spark, tables, fields)
-    return answers.hits_per_request(index, inputs.requests(spark, tables), search)
+    requests = forms.of_form(inputs.requests(spark, tables), form)
+    return answers.hits_per_request(inputs.country_index(spark, tables, fields), requests, search)
 
 
 def search_field(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``capital:mira``."""
-    return _hits(spark, tables, batch.field_hits, COUNTRY_FIELDS)
+    return _hits(spark, tables, forms.FIELD, batch.field_hits, COUNTRY_FIELDS)
 
 
 def search_boolean(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``+port mira -crown``."""
-    return _hits(spark, tables, batch.boolean_hits)
+    return _hits(spark, tables, forms.BOOLEAN, batch.boolean_hits)
 
 
 def search_grouped_boolean(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``(port OR mira) AND NOT crown``."""
-    return _hits(spark, tables, batch.grouped_hits)
+    return _hits(spark, tables, forms.GROUPED, batch.grouped_hits)
 
 
 def search_phrase(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``"port mira"``."""
-    return _hits(spark, tables, batch.phrase_hits)
+    return _hits(spark, tables, forms.PHRASE, batch.phrase_hits)
 
 
 def search_near(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``"port mira"~2``."""
-    return _hits(spark, tables, batch.near_hits)
+    return _hits(spark, tables, forms.NEAR, batch.near_hits)
 
 
 def search_wildcard(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``por*`` or ``m?ra``."""
-    return _hits(spark, tables, batch.wildcard_hits)
+    return _hits(spark, tables, forms.WILDCARD, batch.wildcard_hits)
 
 
 def search_regex(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``/p.*t/``."""
-    return _hits(spark, tables, batch.regex_hits)
+    return _hits(spark, tables, forms.REGEX, batch.regex_hits)
 
 
 def search_fuzzy(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``mirra~1``."""
-    return _hits(spark, tables, batch.fuzzy_hits)
+    return _hits(spark, tables, forms.FUZZY, batch.fuzzy_hits)
 
 
 def search_range(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``name:[a TO c}``, compared as text."""
-    return _hits(spark, tables, batch.range_hits, COUNTRY_FIELDS)
+    return _hits(spark, tables, forms.RANGE, batch.range_hits, COUNTRY_FIELDS)
 
 
 def search_boosted(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``port^2 crown``."""
-    return _hits(spark, tables, batch.boosted_hits)
+    return _hits(spark, tables, forms.BOOSTED, batch.boosted_hits)
 
 
 def search_all_except(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``*:* -crown``."""
-    return _hits(spark, tables, batch.all_except_hits)
+    return _hits(spark, tables, forms.ALL_EXCEPT, batch.all_except_hits)
 
 
 def search_numeric_range(spark: SparkSession, tables: str) -> DataFrame:
     """The largest amounts for all requests like ``gdp:[10 TO 20]``, compared as numbers."""
-    usable = inputs.requests(spark, tables).where("status = 'ok'")
-    hits = numeric_range_hits(inputs.records(spark, tables), distinct_queries(usable))
-    asked = usable.select("request_id", "query_id")
-    return hand_out(asked, hits, ["query_id"], TOP_K).drop("query_id")
+    requests = forms.of_form(usable_requests(inputs.requests(spark, tables)), forms.NUMERIC_RANGE)
+    hits = numeric_range_hits(inputs.records(spark, tables), distinct_queries(requests))
+    return hand_out(requests, hits, ["query_id"], TOP_K).select(
+        "request_id", "rank", "doc_id", "amount", "total_matches"
+    )
 
 
 def search_article_text(spark: SparkSession, tables: str) -> DataFrame:
     """The best 150 articles for every saved search, by BM25 on the full text."""
-    index = inputs.article_index(spark, tables)
-    hits = batch.keyword_hits(index, inputs.saved_searches(spark, tables))
-    return single.fetch_documents(hits, index.docs).selectExpr(
-        "query_id AS search_id", "rank", "doc_id", "title", "score"
+    searches = inputs.saved_searches(spark, tables)
+    index = inputs.article_index(spark, tables, searches)
+    return single.fetch_documents(batch.keyword_hits(index, searches), index.docs).select(
+        F.col("query_id").alias("search_id"), "rank", "doc_id", "title", "score"
     )
 
 
 def search_article_phrases(spark: SparkSession, tables: str) -> DataFrame:
     """Every saved search as an exact phrase in the full text, each hit with its context."""
-    index = inputs.article_index(spark, tables)
-    hits = phrases_in_context(index, inputs.saved_searches(spark, tables))
+    searches = inputs.saved_searches(spark, tables)
+    hits = phrases_in_context(inputs.article_index(spark, tables, searches), searches)
     return hits.withColumnRenamed("query_id", "search_id")
 
 
@@ -156,31 +167,32 @@ def search_text_corpus(
     spark: SparkSession, tables: str, query: str = "ther thon des", k: int = TOP_K
 ) -> DataFrame:
     """The best rows of a table of ids and plain texts for one query."""
-    index = build_index(read_table(spark, tables, "documents"), ["text"])
+    docs = spread(read_table(spark, tables, "documents"), "doc_id")
+    index = build_partial_index(docs, ["text"], single.query_words(spark, query))
     return single.top_hits(single.search_field(index, "text", query), k).drop("hit_count")
 
 
 def search_facets(spark: SparkSession, tables: str) -> DataFrame:
     """The ten most frequent currencies among all matches of each plain query."""
-    queries = distinct_queries(inputs.requests(spark, tables).where("plain"))
-    facets = insights.facet_counts(inputs.country_index(spark, tables), queries)
+    queries = distinct_queries(inputs.requests(spark, tables).where(F.col("plain")))
+    facets = facet_counts(inputs.country_index(spark, tables), queries)
     return queries.join(facets, "query_id").drop("query_id")
 
 
 def similar_countries(spark: SparkSession, tables: str) -> DataFrame:
     """The five countries most like each country."""
-    return insights.similar_documents(inputs.country_index(spark, tables))
+    return similar_documents(inputs.country_index(spark, tables))
 
 
 def suggest_spellings(spark: SparkSession, tables: str) -> DataFrame:
     """An indexed term for every searched word that the index does not know."""
-    index = inputs.country_index(spark, tables)
-    return insights.spelling_suggestions(index, inputs.requests(spark, tables))
+    return spelling_suggestions(inputs.country_index(spark, tables), inputs.requests(spark, tables))
 
 
 def query_log_report(spark: SparkSession, tables: str) -> DataFrame:
     """What users search for, how often, and which queries find nothing."""
-    return insights.query_log(inputs.country_index(spark, tables), inputs.requests(spark, tables))
+    requests = inputs.requests(spark, tables, "session_id", "requested_at")
+    return query_report(inputs.country_index(spark, tables), requests)
 
 
 def evaluate_ranking(spark: SparkSession, tables: str) -> DataFrame:

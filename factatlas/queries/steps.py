@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factatlas.functions import markup, values
-from factatlas.operators import articles, cleaning, extraction, indexing, records
+from factatlas.operators import articles, cleaning, documents, extraction, indexing, records
 from factatlas.operators.articles import drop_copies
-from factatlas.operators.indexing import COUNTRY_FIELDS, Index
+from factatlas.operators.index import Index
 from factatlas.profiles import COUNTRY
 from factatlas.queries import inputs
 from factatlas.queries.search import SAMPLE_QUERY
-from factatlas.search import requests, single
+from factatlas.search import answers, requests, single
+from factatlas.sources import index_files, record_files
+from factatlas.sources.workspace import materialize, work_folder
 
 
 def _titles(pages: DataFrame) -> DataFrame:
@@ -126,11 +128,30 @@ def extract_records(spark: SparkSession, tables: str) -> DataFrame:
     return inputs.listed(drop_copies(extraction.extract_records(inputs.articles(spark, tables))))
 
 
+def _page_ids(entries: DataFrame) -> DataFrame:
+    ids = entries.select("title", "record_count", F.col("records.page_id").alias("page_ids"))
+    return inputs.listed(ids, "page_ids", ",")
+
+
 def group_by_title(spark: SparkSession, tables: str) -> DataFrame:
     """Each title with the pages of its records."""
-    return records.group_by_title(inputs.records(spark, tables)).selectExpr(
-        "title", "record_count", "array_join(records.page_id, ',') AS page_ids"
-    )
+    return _page_ids(records.group_by_title(inputs.records(spark, tables)))
+
+
+def _written_and_read(spark: SparkSession, tables: str) -> DataFrame:
+    path, extracted = work_folder(spark, "records"), materialize(inputs.dump_records(spark, tables))
+    record_files.write_records(records.group_by_title(extracted), path)
+    return record_files.read_records(spark, path)
+
+
+def write_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The entries that the dump's records are written as, each with its pages."""
+    return _page_ids(_written_and_read(spark, tables))
+
+
+def read_records(spark: SparkSession, tables: str) -> DataFrame:
+    """The dump's records as the indexer finds them in the written files."""
+    return inputs.listed_by_title(records.ungroup(_written_and_read(spark, tables)))
 
 
 def first_per_title(spark: SparkSession, tables: str) -> DataFrame:
@@ -140,24 +161,33 @@ def first_per_title(spark: SparkSession, tables: str) -> DataFrame:
 
 def add_content(spark: SparkSession, tables: str) -> DataFrame:
     """The catch-all text of every distinct record, whether it gets indexed or not."""
-    rendered = indexing.add_content(drop_copies(inputs.records(spark, tables)))
+    rendered = documents.add_content(drop_copies(inputs.records(spark, tables)))
     return rendered.select("page_id", "title", "content")
 
 
 def to_fields(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored field of every search document as a row."""
-    return indexing.to_fields(inputs.documents(spark, tables))
+    return documents.to_fields(inputs.documents(spark, tables))
 
 
 def index_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The document count and mean length that BM25 uses for each field."""
-    stats = indexing.index_stats(indexing.build_postings(to_fields(spark, tables)))
-    return stats.withColumn("avgdl", F.expr("tokens / n"))
+    return indexing.index_stats(indexing.build_postings(to_fields(spark, tables)))
+
+
+def _saved_index(spark: SparkSession, tables: str) -> Index:
+    path = inputs.save_country_index(spark, tables, documents.COUNTRY_FIELDS)
+    return index_files.read_index(spark, path)
+
+
+def write_index(spark: SparkSession, tables: str) -> DataFrame:
+    """The postings as they lie in the saved index."""
+    return inputs.listed(_saved_index(spark, tables).postings.drop("bucket"), "positions", ",")
 
 
 def read_index(spark: SparkSession, tables: str) -> DataFrame:
     """The term dictionary as a search finds it in the saved index."""
-    return inputs.country_index(spark, tables, COUNTRY_FIELDS).term_stats
+    return _saved_index(spark, tables).term_stats.drop("bucket")
 
 
 def search_all(spark: SparkSession, tables: str) -> DataFrame:
@@ -206,3 +236,8 @@ def drop_empty_answers(
 ) -> DataFrame:
     """The answers that the user gets to see."""
     return requests.drop_empty_answers(project_answer(spark, tables, query, flag))
+
+
+def search_batch(spark: SparkSession, tables: str) -> DataFrame:
+    """The answers to all plain requests, straight from the records and without a saved index."""
+    return answers.search_batch(inputs.country_index(spark, tables), inputs.requests(spark, tables))

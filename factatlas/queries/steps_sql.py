@@ -2,6 +2,7 @@
 
 from factatlas.queries import extraction_sql as pages
 from factatlas.queries import indexing_sql as index
+from factatlas.queries.records_sql import numbered_by_title
 from factatlas.queries.search_sql import SAMPLE_HITS, SAMPLE_MATCHES
 
 COMPLETE_PAGES = f"SELECT page_id, title FROM ({pages.ARTICLES})"
@@ -55,10 +56,15 @@ FACTS_OF_ALL_ARTICLES = pages.listed(f"""
     FROM ({pages.facts_of(pages.ARTICLES)})
 """)
 
-PAGES_BY_TITLE = """
-    SELECT title, count(*) AS record_count, string_agg(page_id, ',' ORDER BY page_id) AS page_ids
-    FROM country_records GROUP BY title
-"""
+
+def _pages_by_title(records: str) -> str:
+    ids = "string_agg(page_id, ',' ORDER BY page_id) AS page_ids"
+    return f"SELECT title, count(*) AS record_count, {ids} FROM ({records}) GROUP BY title"
+
+
+PAGES_BY_TITLE = _pages_by_title("FROM country_records")
+DUMP_PAGES_BY_TITLE = _pages_by_title(pages.DUMP_RECORDS)
+DUMP_RECORDS_BY_TITLE = numbered_by_title(pages.DUMP_RECORDS)
 FIRST_RECORDS = pages.listed(index.COUNTRIES)
 RECORD_CONTENTS = f"""
     SELECT DISTINCT page_id, title, {index.CONTENT} AS content

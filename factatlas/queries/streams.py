@@ -9,7 +9,7 @@ from factatlas.sources.index_files import read_index
 from factatlas.sources.store import Store
 from factatlas.sources.tables import read_table, table_path
 from factatlas.sources.workspace import work_folder
-from factatlas.streaming import pages, requests
+from factatlas.streaming import alerts, pages, requests
 from factatlas.streaming.feeds import read_feed
 
 
@@ -28,13 +28,13 @@ def stream_index_updates(spark: SparkSession, tables: str) -> DataFrame:
     """The dictionary of a full-text index that follows the feed of changes."""
     path = work_folder(spark, "live-index")
     pages.follow_text_index(_feed(spark, tables, "page_revisions"), path).awaitTermination()
-    return read_index(spark, path).term_stats.drop("field")
+    return read_index(spark, path).term_stats.select("term", "df", "total_tf")
 
 
 def stream_saved_search_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """One alert per saved search and page, from the revisions that hold all its words."""
     path, searches = work_folder(spark, "alerts"), read_table(spark, tables, "saved_searches")
-    pages.follow_alerts(_feed(spark, tables, "page_revisions"), searches, path).awaitTermination()
+    alerts.follow_alerts(_feed(spark, tables, "page_revisions"), searches, path).awaitTermination()
     return Store(spark, path).read("alerts")
 
 

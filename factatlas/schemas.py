@@ -16,6 +16,11 @@ GROUPED_RECORDS = (
     f"records ARRAY<STRUCT<page_id BIGINT, {FACT_COLUMNS}>>"
 )
 
+LEDGER = """
+    file_name STRING, pages BIGINT, damaged BIGINT, incomplete BIGINT, excluded_title BIGINT,
+    no_marker BIGINT, records BIGINT, facts BIGINT
+"""
+
 PAGES = """
     id BIGINT, title STRING, ns INT, redirect STRUCT<_title STRING>,
     revision STRUCT<id BIGINT, timestamp TIMESTAMP, text STRUCT<_value STRING>>
@@ -31,6 +36,7 @@ REQUESTS = """
     input_line STRING
 """
 
+# The input tables of the named queries, with the columns that are read from them.
 TABLES = {
     "wiki_pages": PAGES,
     "page_revisions": REVISIONS,

@@ -1 +1 @@
-"""Searches over an inverted index, one at a time or a whole table of them at once."""
+"""Ranked search over an index, for one query or for a whole table of them."""

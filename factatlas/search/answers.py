@@ -1,16 +1,16 @@
 """From requests to what the user is shown: the flagged field of each hit.
 
-Tables of requests are distinct rows of ``parse_requests``.
+Tables of requests are the rows of ``distinct_requests``. Each distinct query is searched once,
+and its results are handed to all requests that asked it.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factatlas.operators.indexing import Index
-from factatlas.search import single
-from factatlas.search.batch import keyword_hits
+from factatlas.operators.index import Index
+from factatlas.search import batch, forms, single
 from factatlas.search.compound import compound_hits
 from factatlas.search.ranking import TOP_K
 from factatlas.search.requests import (
@@ -19,10 +19,13 @@ from factatlas.search.requests import (
     hand_out,
     parse_requests,
     project_answer,
+    usable_requests,
 )
 from factatlas.search.syntax import query_clauses
+from factatlas.sources.tables import one_row
 from factatlas.sources.workspace import materialize
 
+# Requests that agree in these columns get the same answers.
 ASK = ["query_id", "answer_field"]
 ANSWER_COLUMNS = ["rank", "doc_id", "country_name", "answer", "score", "hit_count"]
 
@@ -31,8 +34,9 @@ BatchSearch = Callable[[Index, DataFrame, int], DataFrame]
 
 def _answers(index: Index, requests: DataFrame, hits: DataFrame) -> DataFrame:
     """The hits with their answer, once for each distinct pair of query and field to show."""
-    counted = hits.withColumn("hit_count", F.expr("count(*) OVER (PARTITION BY query_id)"))
-    asked = counted.join(requests.select(*ASK).distinct(), "query_id")
+    counted = hits.withColumn("hit_count", F.count("*").over(Window.partitionBy("query_id")))
+    # Saved first, so that Spark sees if the hits are few and then leaves the documents in place.
+    asked = materialize(counted.join(requests.select(ASK).distinct(), "query_id"))
     return project_answer(single.fetch_documents(asked, index.docs)).select(*ASK, *ANSWER_COLUMNS)
 
 
@@ -40,43 +44,51 @@ def hits_per_request(
     index: Index, requests: DataFrame, search: BatchSearch, k: int = TOP_K
 ) -> DataFrame:
     """Run a search of ``factatlas.search.batch`` and list its hits for every usable request."""
-    usable = requests.where("status = 'ok'")
-    hits = search(index, distinct_queries(usable), k)
-    listed = hand_out(usable.select("request_id", "query_id"), hits, ["query_id"], k)
+    usable = materialize(usable_requests(requests).select("request_id", "query_id", "query"))
+    listed = hand_out(usable, search(index, distinct_queries(usable), k), ["query_id"], k)
     return listed.select("request_id", "rank", "doc_id", "score")
 
 
 def search_batch(index: Index, requests: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row per plain request and hit that has something to show."""
-    plain = requests.where("plain")
-    answers = _answers(index, plain, keyword_hits(index, distinct_queries(plain), k))
-    shown = hand_out(plain.select("request_id", *ASK), drop_empty_answers(answers), ASK, k)
+    plain = materialize(requests.where(F.col("plain")).select("request_id", "query", *ASK))
+    answers = _answers(index, plain, batch.keyword_hits(index, distinct_queries(plain), k))
+    shown = hand_out(plain, drop_empty_answers(answers), ASK, k)
     return shown.select("request_id", *ANSWER_COLUMNS)
 
 
+def _saved(requests: DataFrame) -> DataFrame:
+    return materialize(requests.select("request_id", "status", "plain", "query", *ASK))
+
+
 def reply_summaries(index: Index, requests: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row per request: how it went, its numbers of hits and answers, and the best answer.
 
     The status ``ok`` becomes ``answered``, ``no_answer`` or ``not_plain``. Only plain requests
     are searched; the counts of the others are null.
     """
-    plain = requests.where("plain")
+    requests, is_plain, is_shown = _saved(requests), F.col("plain"), F.col("answer") != ""
+    plain = requests.where(is_plain)
     summaries = (
-        _answers(index, plain, keyword_hits(index, distinct_queries(plain), k))
-        .groupBy(*ASK)
+        _answers(index, plain, batch.keyword_hits(index, distinct_queries(plain), k))
+        .groupBy(ASK)
         .agg(
-            F.expr("count(*) AS hits"),
-            F.expr("count_if(answer <> '') AS shown"),
-            F.expr("min(struct(rank, doc_id, answer, score)) FILTER (WHERE answer <> '') AS best"),
+            F.count("*").alias("hits"),
+            F.count_if(is_shown).alias("shown"),
+            F.min(F.when(is_shown, F.struct("rank", "doc_id", "answer", "score"))).alias("best"),
         )
     )
-    asked = requests.select("request_id", "status", "plain", *ASK)
-    return hand_out(asked, summaries, ASK, how="left").selectExpr(
+    status = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(~is_plain, "not_plain")
+        .when(F.col("shown") > 0, "answered")
+        .otherwise("no_answer")
+    )
+    return hand_out(requests, summaries, ASK, how="left").select(
         "request_id",
-        "CASE WHEN status <> 'ok' THEN status WHEN NOT plain THEN 'not_plain'"
-        " WHEN shown > 0 THEN 'answered' ELSE 'no_answer' END AS status",
-        "if(plain, coalesce(hits, 0), NULL) AS hit_count",
-        "if(plain, coalesce(shown, 0), NULL) AS shown_count",
+        status.alias("status"),
+        F.when(is_plain, F.zeroifnull("hits")).alias("hit_count"),
+        F.when(is_plain, F.zeroifnull("shown")).alias("shown_count"),
         "best.doc_id",
         "best.answer",
         "best.score",
@@ -89,36 +101,43 @@ def answer_any_syntax(index: Index, requests: DataFrame, k: int = TOP_K) -> Data
     An ``answered`` request has one row per shown hit. Any other has a single row: ``no_answer``,
     ``broken_syntax`` with the reason in ``error``, or the status of its unusable line.
     """
-    usable = requests.where("status = 'ok'")
-    clauses = materialize(query_clauses(distinct_queries(usable)))
-    shown = drop_empty_answers(_answers(index, usable, compound_hits(index, clauses, k)))
-    broken = clauses.where("error IS NOT NULL").select("query_id", "error")
-    outcomes = shown.unionByName(
-        broken.join(usable.select(*ASK).distinct(), "query_id"), allowMissingColumns=True
+    requests = _saved(requests)
+    usable = usable_requests(requests)
+    # The two forms that meet the longest lists have cheaper searches of their own.
+    is_plain, is_all_except = F.col("plain"), forms.has_form(forms.ALL_EXCEPT)
+    clauses = materialize(query_clauses(distinct_queries(usable.where(~is_plain & ~is_all_except))))
+    hits = (
+        compound_hits(index, clauses, k)
+        .unionByName(batch.keyword_hits(index, distinct_queries(usable.where(is_plain)), k))
+        .unionByName(batch.all_except_hits(index, distinct_queries(usable), k))
     )
-    asked = requests.select("request_id", "status", *ASK)
-    return hand_out(asked, outcomes, ASK, k, "left").selectExpr(
-        "request_id",
-        "CASE WHEN status <> 'ok' THEN status WHEN error IS NOT NULL THEN 'broken_syntax'"
-        " WHEN rank IS NULL THEN 'no_answer' ELSE 'answered' END AS status",
-        "error",
-        *ANSWER_COLUMNS,
+    broken = clauses.where(F.isnotnull("error")).select("query_id", "error")
+    outcomes = drop_empty_answers(_answers(index, usable, hits)).unionByName(
+        broken.join(usable.select(ASK).distinct(), "query_id"), allowMissingColumns=True
+    )
+    status = (
+        F.when(F.col("status") != "ok", F.col("status"))
+        .when(F.isnotnull("error"), "broken_syntax")
+        .when(F.isnotnull("rank"), "answered")
+        .otherwise("no_answer")
+    )
+    return hand_out(requests, outcomes, ASK, k, "left").select(
+        "request_id", status.alias("status"), "error", *ANSWER_COLUMNS
     )
 
 
 def answer_line(index: Index, line: str, k: int = TOP_K) -> DataFrame:
     """The shown hits of one prompt line, such as ``-cap euro``. An unusable line is an error."""
-    one = index.docs.sparkSession.sql("VALUES (0L) AS request(request_id)")
-    request = parse_requests(one.withColumn("input_line", F.lit(line)))
+    request = parse_requests(one_row(index.spark).select(F.lit(line).alias("input_line")))
     asked = request.first()
     if asked.status != "ok":
         raise ValueError(f"Cannot answer {line!r}: {asked.status.replace('_', ' ')}.")
     if asked.plain:
-        best = single.top_hits(single.search_terms(index, asked.query), k)
-        answers = project_answer(single.fetch_documents(best, index.docs), asked.flag)
+        hits = single.search_terms(index, asked.query)
     else:
-        clauses = materialize(query_clauses(distinct_queries(request)))
+        clauses = materialize(query_clauses(request.select("query_id", "query")))
         if error := clauses.agg(F.max("error")).first()[0]:
             raise ValueError(f"Cannot answer {line!r}: {error}.")
-        answers = _answers(index, request, compound_hits(index, clauses, k))
-    return drop_empty_answers(answers).select(*ANSWER_COLUMNS)
+        hits = compound_hits(index, clauses, k)
+    best = single.fetch_documents(single.top_hits(hits, k), index.docs)
+    return drop_empty_answers(project_answer(best, asked.flag)).select(ANSWER_COLUMNS)

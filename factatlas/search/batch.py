@@ -7,49 +7,33 @@ Each takes distinct rows of ``query_id`` and ``query``, answers those of its own
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import tokens
-from factatlas.operators.indexing import DEFAULT_FIELD, Index
-from factatlas.search import dictionary
-from factatlas.search.compound import compound_hits, range_bounds
+from factatlas.functions.text import distinct_tokens, tokens
+from factatlas.operators.documents import DEFAULT_FIELD
+from factatlas.operators.index import Index
+from factatlas.search import dictionary, forms, spelling
+from factatlas.search.compound import compound_hits
 from factatlas.search.phrases import phrase_matches
-from factatlas.search.ranking import TOP_K, rank_hits, top_for_terms
+from factatlas.search.ranking import PAIR, TOP_K, rank_hits, top_for_terms
 from factatlas.search.syntax import query_clauses
 from factatlas.sources.workspace import materialize
 
-WORD = r"(?!(?:AND|OR|NOT)(?![\p{L}\p{N}]))[\p{L}\p{N}]++"
-WEIGHT = r"(?:\^[0-9]+(?:\.[0-9]+)?)"
-OPERAND = rf"(?:\( *+)*+{WORD}(?: *+\))*+"
-BOUND = r"[\p{L}\p{N}.]+"
-
-FIELD_FORM = rf"\w+:(?:{WORD}|\( *+{WORD}(?: ++{WORD})*+ *+\))"
-BOOLEAN_FORM = rf"(?=.*[-+])[-+]?{WORD}(?: ++[-+]?{WORD})*+"
-GROUPED_FORM = rf"{OPERAND}(?: ++(?:OR|AND(?: ++NOT)?) ++{OPERAND})++"
-BOOSTED_FORM = rf"(?=.*\^){WORD}{WEIGHT}?(?: ++{WORD}{WEIGHT}?)*+"
-PHRASE_FORM = r'"[^"]*"'
-NEAR_FORM = r'"[^"]*"~[0-9]+'
-WILDCARD_FORM = r"(?=.*[*?])[\p{L}\p{N}*?]+"
-REGEX_FORM = r"/[^/]*/"
-FUZZY_FORM = rf"{WORD}~[012]?"
-RANGE_FORM = rf"(?:\w+:)?[\[{{]{BOUND} TO {BOUND}[\]}}]"
-ALL_EXCEPT_FORM = rf"\*:\*(?: ++-{WORD})*+"
-
 # "All except" first tries this many times k documents, which settles nearly every query.
 HEAD_FACTOR = 20
-
-IN_CONTENT = f"'{DEFAULT_FIELD}' AS field"
+# It keeps their ids in arrays and broadcasts them, so there must never be more than this.
+MAX_HEAD = 100_000
 
 
-def of_form(queries: DataFrame, form: str) -> DataFrame:
-    """The rows whose whole ``query`` matches a pattern."""
-    return queries.where(F.regexp_like("query", F.lit(rf"^(?:{form})\z")))
+def _on_content(queries: DataFrame, form: str) -> DataFrame:
+    return forms.of_form(queries, form).withColumn("field", F.lit(DEFAULT_FIELD))
 
 
 def keyword_terms(queries: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
     """Queries taken as plain words: one row per distinct term, with its repeats as ``boost``."""
+    repeats = F.size("words") - F.size(F.array_remove("words", F.col("term")))
     return (
         queries.select("query_id", tokens("query").alias("words"))
-        .selectExpr("*", f"'{field}' AS field", "explode(array_distinct(words)) AS term")
-        .selectExpr("* EXCEPT (words)", "size(words) - size(array_remove(words, term)) AS boost")
+        .withColumn("term", F.explode(F.array_distinct("words")))
+        .select("query_id", F.lit(field).alias("field"), "term", repeats.alias("boost"))
     )
 
 
@@ -57,143 +41,166 @@ def keyword_hits(
     index: Index, queries: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD
 ) -> DataFrame:
     """``port crown``: documents with any of the words, by BM25. No character is special."""
-    return top_for_terms(index, keyword_terms(queries, field), k)
+    return top_for_terms(index.in_field(field), keyword_terms(queries, field), k)
 
 
 def field_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``capital:mira`` or ``capital:(port mira)``: one field, with its own statistics."""
-    terms = of_form(queries, FIELD_FORM).select(
+    terms = forms.of_form(queries, forms.FIELD).select(
         "query_id",
-        F.expr("substring_index(query, ':', 1) AS field"),
+        forms.named_field().alias("field"),
         F.explode(tokens(F.substring_index("query", ":", -1))).alias("term"),
-        F.expr("1 AS boost"),
+        F.lit(1).alias("boost"),
     )
     return top_for_terms(index, terms, k)
 
 
+def _pieces(queries: DataFrame, form: str) -> DataFrame:
+    return _on_content(queries, form).withColumn("piece", F.explode(F.split("query", " +")))
+
+
 def boosted_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``port^2 crown``: words with weights."""
-    terms = (
-        of_form(queries, BOOSTED_FORM)
-        .selectExpr("query_id", "explode(split(query, ' +')) AS piece")
-        .selectExpr(
-            "query_id",
-            IN_CONTENT,
-            "lower(split_part(piece, '^', 1)) AS term",
-            "coalesce(try_cast(split_part(piece, '^', 2) AS DOUBLE), 1) AS boost",
-        )
+    word, weight = (F.get(F.split("piece", r"\^"), side) for side in (0, 1))
+    terms = _pieces(queries, forms.BOOSTED).select(
+        "query_id",
+        "field",
+        F.lower(word).alias("term"),
+        F.coalesce(weight.try_cast("double"), F.lit(1)).alias("boost"),
     )
-    return top_for_terms(index, terms, k)
+    return top_for_terms(index.in_field(DEFAULT_FIELD), terms, k)
 
 
-def syntax_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Any mix of the forms in this module. Broken queries have no hits."""
-    return compound_hits(index, materialize(query_clauses(queries)), k)
+def _add_up_if_allowed(scores: DataFrame) -> DataFrame:
+    is_allowed = (F.count_if("is_required") == F.max("required")) & ~F.bool_or("negated")
+    return (
+        scores.groupBy(PAIR)
+        .agg(F.sum("score").alias("score"), is_allowed.alias("is_allowed"))
+        .where(F.col("is_allowed"))
+        .drop("is_allowed")
+    )
 
 
 def boolean_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``+port mira -crown``: required, optional and prohibited words."""
-    return syntax_hits(index, of_form(queries, BOOLEAN_FORM), k)
+    terms = _pieces(queries, forms.BOOLEAN).select(
+        "query_id",
+        "field",
+        F.lower(F.ltrim("piece", F.lit("+-"))).alias("term"),
+        F.lit(1).alias("boost"),
+        F.col("piece").startswith("-").alias("negated"),
+        F.col("piece").startswith("+").alias("is_required"),
+        F.regexp_count("query", F.lit(r"\+")).alias("required"),
+    )
+    return top_for_terms(index.in_field(DEFAULT_FIELD), terms, k, _add_up_if_allowed)
+
+
+def syntax_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Any mix of the forms in this module. Broken queries have no hits."""
+    return compound_hits(index, materialize(query_clauses(queries)), k)
 
 
 def grouped_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``(port OR mira) AND NOT crown``: nested groups, each of only AND or only OR."""
-    clauses = query_clauses(of_form(queries, GROUPED_FORM)).where("uniform")
-    return compound_hits(index, materialize(clauses), k)
+    clauses = query_clauses(forms.of_form(queries, forms.GROUPED)).where(F.col("uniform"))
+    return compound_hits(index.in_field(DEFAULT_FIELD), materialize(clauses), k)
 
 
 def _quoted_hits(index: Index, queries: DataFrame, k: int) -> DataFrame:
     phrases = queries.select(
         "query_id",
-        F.expr(IN_CONTENT),
+        "field",
         tokens(F.substring_index("query", '"', 2)).alias("words"),
-        F.expr("try_cast(regexp_extract(query, r'~([0-9]+)\\z') AS DOUBLE) AS slop"),
+        F.regexp_extract("query", r"~([0-9]+)\z", 1).try_cast("double").alias("slop"),
     )
-    return rank_hits(phrase_matches(index, phrases).drop("starts"), k)
+    return rank_hits(phrase_matches(index.in_field(DEFAULT_FIELD), phrases).drop("starts"), k)
 
 
 def phrase_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``"port mira"``: words next to each other, in order."""
-    return _quoted_hits(index, of_form(queries, PHRASE_FORM), k)
+    return _quoted_hits(index, _on_content(queries, forms.PHRASE), k)
 
 
 def near_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``"port mira"~2``: words that may move by the slop; swapping two of them takes 2."""
-    return _quoted_hits(index, of_form(queries, NEAR_FORM), k)
+    return _quoted_hits(index, _on_content(queries, forms.NEAR), k)
 
 
-def _first_holders(index: Index, nodes: DataFrame, k: int) -> DataFrame:
-    return dictionary.holders(index, materialize(nodes), k).withColumn("score", F.lit(1.0))
+def _pattern_hits(index: Index, patterns: DataFrame, k: int) -> DataFrame:
+    holders = dictionary.regex_holders(index.in_field(DEFAULT_FIELD), patterns, k)
+    return holders.withColumn("score", F.lit(1.0))
 
 
 def wildcard_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``por*`` or ``m?ra``: terms by pattern, all with score 1."""
-    patterns = of_form(queries, WILDCARD_FORM).selectExpr("*", IN_CONTENT, "query AS pattern")
-    return _first_holders(index, dictionary.wildcard_nodes(index, patterns), k)
+    """``por*`` or ``m?ra``: terms by pattern, all with score 1. No pattern may start with one."""
+    regex = dictionary.wildcard_as_regex("query")
+    return _pattern_hits(index, _on_content(queries, forms.WILDCARD).withColumn("regex", regex), k)
 
 
 def regex_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``/p.*t/``: terms by regular expression, all with score 1."""
-    patterns = of_form(queries, REGEX_FORM).selectExpr(
-        "query_id", IN_CONTENT, "btrim(query, '/') AS pattern"
-    )
-    return _first_holders(index, dictionary.regex_nodes(index, patterns), k)
+    regex = F.btrim("query", F.lit("/"))
+    return _pattern_hits(index, _on_content(queries, forms.REGEX).withColumn("regex", regex), k)
 
 
 def range_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``name:[a TO c}``: terms between bounds, compared as text, all with score 1."""
-    ranges = of_form(queries, RANGE_FORM).selectExpr(
-        "query_id",
-        f"if(contains(query, ':'), substring_index(query, ':', 1), '{DEFAULT_FIELD}') AS field",
-        "substring_index(query, ':', -1) AS text",
+    ranges = forms.of_form(queries, forms.RANGE).withColumns(
+        {"field": forms.named_field(), **forms.range_bounds("query")}
     )
-    return _first_holders(index, dictionary.range_nodes(index, range_bounds(ranges)), k)
+    return dictionary.range_holders(index, ranges, k).withColumn("score", F.lit(1.0))
 
 
 def fuzzy_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``mirra~1``: the terms closest to a word, searched as if they had been typed."""
-    words = of_form(queries, FUZZY_FORM).selectExpr(
+    index = index.in_field(DEFAULT_FIELD)
+    word, edits = (F.get(F.split("query", "~"), side) for side in (0, 1))
+    words = _on_content(queries, forms.FUZZY).select(
         "query_id",
-        IN_CONTENT,
-        "lower(split_part(query, '~', 1)) AS word",
-        f"coalesce(try_cast(split_part(query, '~', 2) AS INT), {dictionary.MAX_EDITS}) AS edits",
-        "1 AS boost",
+        "field",
+        F.lower(word).alias("word"),
+        F.coalesce(edits.try_cast("int"), F.lit(spelling.MAX_EDITS)).alias("edits"),
+        F.lit(1).alias("boost"),
     )
-    return top_for_terms(index, dictionary.fuzzy_terms(index, words), k)
+    return top_for_terms(index, spelling.fuzzy_terms(index, words), k)
+
+
+def _first_documents(index: Index, count: int) -> DataFrame:
+    """The lowest values of ``doc_id``, each with its ``place`` among them from 0."""
+    ids = F.sort_array(F.collect_list("doc_id")).alias("ids")
+    lowest = index.docs.select("doc_id").orderBy("doc_id").limit(count).agg(ids)
+    return materialize(lowest.select(F.posexplode("ids").alias("place", "doc_id")))
 
 
 def all_except_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``*:* -crown``: the first documents that hold none of the words, all with score 1.
 
-    These nearly always lie among the very first documents, so only those are looked at. A query
+    These nearly always lie among the very first documents, so those are looked at first. A query
     that comes up short there is searched again over the whole index.
     """
-    queries = of_form(queries, ALL_EXCEPT_FORM)
-    reach = HEAD_FACTOR * k
-    head = F.broadcast(
-        index.docs.orderBy("doc_id")
-        .limit(reach)
-        .agg(F.expr("sort_array(collect_list(doc_id)) AS ids"))
-        .selectExpr("posexplode(ids) AS (place, doc_id)")
-    )
-    held = (
-        index.postings.where(f"field = '{DEFAULT_FIELD}'")
-        .join(head, "doc_id")
+    index = index.in_field(DEFAULT_FIELD)
+    reach = min(HEAD_FACTOR * k, MAX_HEAD)
+    head = F.broadcast(_first_documents(index, reach))
+    places_by_term = (
+        index.postings.join(head, "doc_id")
         .groupBy("term")
-        .agg(F.expr("collect_list(place) AS places"))
+        .agg(F.collect_list("place").alias("places"))
     )
-    free = f"array_except(sequence(0, {reach - 1}), flatten(collect_list(places)))"
+    all_places = F.sequence(F.lit(0), F.lit(reach - 1))
+    free_places = F.array_except(all_places, F.flatten(F.collect_list("places")))
     tried = materialize(
-        queries.withColumn("term", F.explode_outer(F.array_distinct(tokens("query"))))
-        .join(held, "term", "left")
+        forms.of_form(queries, forms.ALL_EXCEPT)
+        .withColumn("term", F.explode_outer(distinct_tokens("query")))
+        .join(places_by_term, "term", "left")
         .groupBy("query_id", "query")
-        .agg(F.expr(f"slice({free}, 1, {k}) AS free"))
+        .agg(F.slice(free_places, 1, k).alias("free"))
     )
+    is_settled = F.size("free") == k
     hits = (
-        tried.where(f"size(free) = {k}")
-        .selectExpr("query_id", "posexplode(free) AS (before, place)")
+        tried.where(is_settled)
+        .select("query_id", F.posexplode("free").alias("before", "place"))
         .join(head, "place")
-        .selectExpr("query_id", "doc_id", "1D AS score", "before + 1 AS rank")
+        .select(*PAIR, F.lit(1.0).alias("score"), (F.col("before") + 1).alias("rank"))
     )
-    short = tried.where(f"size(free) < {k}").drop("free")
-    return hits if short.isEmpty() else hits.unionByName(syntax_hits(index, short, k))
+    unsettled = tried.where(~is_settled).drop("free")
+    return hits if unsettled.isEmpty() else hits.unionByName(syntax_hits(index, unsettled, k))

@@ -1,70 +1,72 @@
 """Searches that trade a bounded error for not reading the long lists of common words."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import digest, tokens
-from factatlas.operators.indexing import DEFAULT_FIELD, Index
-from factatlas.operators.skew import prefilter, salted_join, top_per_group
+from factatlas.functions.columns import digest
+from factatlas.functions.text import distinct_tokens
+from factatlas.operators.documents import DEFAULT_FIELD
+from factatlas.operators.index import TERM, Index
 from factatlas.search.batch import keyword_terms
-from factatlas.search.ranking import (
-    SCORE_DIGITS,
-    TERM,
-    add_up,
-    look_up,
-    rank_hits,
-    read_lists,
-    term_lists,
-    weigh,
-)
+from factatlas.search.bm25 import SCORE_SCALE, term_lists, weigh
+from factatlas.search.ranking import PAIR, add_up, rank_hits, read_lists, score_candidates
 from factatlas.search.requests import hand_out
+from factatlas.skew.joins import lookup_join, prefilter
+from factatlas.skew.topk import top_per_group
 from factatlas.sources.workspace import materialize
 
 # 2^13 registers give a standard error of about 1.2%.
 SKETCH_BITS = 13
 
 
+def _champions(lists: DataFrame, k: int) -> DataFrame:
+    """Per term, its ``k`` strongest documents and the span of their impacts."""
+    return (
+        top_per_group(lists, TERM, [F.desc("impact"), "doc_id"], k)
+        .groupBy(*TERM)
+        .agg(
+            F.collect_list("doc_id").alias("champions"),
+            F.max("impact").alias("strongest"),
+            F.min("impact").alias("weakest"),
+        )
+    )
+
+
+def _with_bar(clauses: DataFrame, k: int, quality: float) -> DataFrame:
+    """Add ``bar``: the score that a clause must give a document for it to be worth a look.
+
+    The champions of any one term guarantee a floor for the query's k-th score. Another document
+    matters only if it could beat that floor by more than the allowed loss, even with the best
+    help from the query's commoner terms.
+    """
+    weight, query = F.col("weight"), Window.partitionBy("query_id")
+    commoner = query.orderBy("size", "term").rowsBetween(1, Window.unboundedFollowing)
+    floor = F.max(F.when(F.col("size") >= k, weight * F.col("weakest")).otherwise(0)).over(query)
+    best_help = F.zeroifnull(F.sum(weight * F.col("strongest")).over(commoner))
+    raised_floor = F.greatest(floor, (floor - 1 / SCORE_SCALE) / quality)
+    return clauses.withColumn("bar", raised_floor - best_help)
+
+
 def nearly_best_hits(
     index: Index, queries: DataFrame, k: int = 10, field: str = DEFAULT_FIELD, quality: float = 0.9
 ) -> DataFrame:
     """``k`` truly scored hits per query, each within ``quality`` of the exact one at its rank.
 
-    The ``k`` strongest postings of each term, its champions, are candidates and set a floor for
-    the k-th score. Another posting counts only if it could beat that floor by more than the
-    allowed loss, even with the best help from the query's commoner terms. This is max-score
-    pruning (Turtle and Flood, 1995) with a raised threshold.
+    This is max-score pruning (Turtle and Flood, 1995) with a raised threshold.
     """
-    clauses = materialize(weigh(index, keyword_terms(queries, field)))
+    terms = keyword_terms(queries, field)
+    index = index.in_field(field).pruned_for(terms)
+    clauses = materialize(weigh(index, terms))
     lists = prefilter(term_lists(index), clauses, TERM)
-    champions = (
-        top_per_group(lists, TERM, [F.desc("impact"), "doc_id"], k)
-        .groupBy(*TERM)
-        .agg(
-            F.expr("collect_list(doc_id) AS champions"),
-            F.expr("max(impact) AS strongest"),
-            F.expr("min(impact) AS weakest"),
-        )
-    )
-    commoner = "ORDER BY size, term ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING"
-    rounding = 10.0**-SCORE_DIGITS
-    bounded = materialize(
-        salted_join(clauses, champions, TERM, "query_id")
-        .selectExpr(
-            "*",
-            f"max(if(size >= {k}, weight * weakest, 0)) OVER (PARTITION BY query_id) AS floor",
-            f"coalesce(sum(weight * strongest) OVER (PARTITION BY query_id {commoner}), 0) AS help",
-        )
-        .withColumn("bar", F.expr(f"greatest(floor, (floor - {rounding}) / {quality}) - help"))
-    )
-    promising = bounded.where(f"size > {k} AND weight * weakest > bar").drop("champions")
-    candidates = (
-        read_lists(promising, lists)
-        .where("weight * impact > bar")
-        .select("query_id", "doc_id")
-        .union(bounded.selectExpr("query_id", "explode(champions)"))
-        .distinct()
-    )
-    return rank_hits(add_up(look_up(candidates, clauses, lists)), k)
+    with_champions = lookup_join(clauses, _champions(lists, k), TERM, "query_id")
+    bounded = materialize(_with_bar(with_champions, k, quality))
+
+    weight, bar = F.col("weight"), F.col("bar")
+    promising = bounded.where((F.col("size") > k) & (weight * F.col("weakest") > bar))
+    challengers = read_lists(promising, lists).where(weight * F.col("impact") > bar)
+    champions = bounded.select("query_id", F.explode("champions").alias("doc_id"))
+    candidates = champions.union(challengers.select(PAIR)).distinct()
+    return rank_hits(add_up(score_candidates(candidates, clauses, lists)), k)
 
 
 def estimated_totals(index: Index, requests: DataFrame) -> DataFrame:
@@ -72,29 +74,24 @@ def estimated_totals(index: Index, requests: DataFrame) -> DataFrame:
 
     Each term's documents are sketched once, and each distinct set of words merges its sketches.
     """
-    asked = requests.where("plain").select(
-        "request_id", F.sort_array(F.array_distinct(tokens("query"))).alias("words")
-    )
-    asked = asked.withColumn("query_id", digest(F.to_json("words")))
-    terms = materialize(
-        asked.select("query_id", "words")
-        .distinct()
-        .selectExpr("query_id", f"'{DEFAULT_FIELD}' AS field", "explode(words) AS term")
+    asked = materialize(
+        requests.where(F.col("plain"))
+        .select("request_id", F.sort_array(distinct_tokens("query")).alias("words"))
+        .withColumn("query_id", digest("words"))
     )
+    terms = asked.select("query_id", F.explode("words").alias("term")).distinct()
     sketches = (
-        prefilter(index.postings, terms, TERM)
-        .groupBy(*TERM)
-        .agg(F.expr(f"hll_sketch_agg(doc_id, {SKETCH_BITS}) AS sketch"), F.expr("count(*) AS df"))
+        prefilter(index.in_field(DEFAULT_FIELD).postings, terms, ["term"])
+        .groupBy("term")
+        .agg(F.hll_sketch_agg("doc_id", SKETCH_BITS).alias("sketch"), F.count("*").alias("df"))
     )
-    merged = "hll_sketch_estimate(hll_union_agg(sketch))"
+    # The true total lies between the longest list and all lists together.
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    total = F.least(F.greatest(estimate, F.max("df")), F.sum("df"))
     totals = (
-        salted_join(terms, sketches, TERM, "query_id")
+        lookup_join(terms, sketches, ["term"], "query_id")
         .groupBy("query_id")
-        .agg(
-            F.expr("count(*) AS known"),
-            F.expr(f"least(greatest({merged}, max(df)), sum(df)) AS total"),
-        )
-    )
-    return hand_out(asked.drop("words"), totals, ["query_id"], how="left").selectExpr(
-        "request_id", "coalesce(known, 0) AS known_terms", "coalesce(total, 0) AS approx_total"
+        .agg(F.count("*").alias("known_terms"), total.alias("approx_total"))
     )
+    found = hand_out(asked, totals, ["query_id"], how="left")
+    return found.select("request_id", "known_terms", "approx_total").fillna(0)

@@ -1,26 +1,39 @@
-"""Rankings measured against assessors' grades, from 0 (useless) to 3 (ideal)."""
+"""Rankings measured against assessors' grades, from 0 (useless) to 3 (ideal).
+
+Judgments are rows of ``query_text``, ``page_id``, ``grade`` and ``fold``.
+"""
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import digest
-from factatlas.operators.indexing import Index
-from factatlas.operators.skew import prefilter, top_per_group
+from factatlas.functions.columns import digest
+from factatlas.operators.documents import DEFAULT_FIELD
+from factatlas.operators.index import TERM, Index
 from factatlas.search.batch import keyword_hits, keyword_terms
-from factatlas.search.ranking import SCORE_DIGITS, TERM, impact, top_matches, weigh
+from factatlas.search.bm25 import impact, rounded, weigh
+from factatlas.search.ranking import PAIR, top_matches
 from factatlas.search.requests import distinct_queries
+from factatlas.skew.joins import prefilter
+from factatlas.skew.topk import top_per_group
+from factatlas.sources.tables import one_row
 from factatlas.sources.workspace import materialize
 
 DEPTH = 10
 RELEVANT_GAIN = 2
 K1_GRID = (0.6, 1.2, 2.0)
 B_GRID = (0.0, 0.4, 0.75, 1.0)
+SETTING = ["k1", "b"]
+
+
+def _dcg() -> Column:
+    return F.sum(F.col("gain") / F.log2(F.col("rank") + 1))
 
-DCG = "sum(gain / log2(rank + 1))"
-NDCG = "try_divide(coalesce(dcg, 0), ideal_dcg)"
+
+def _ndcg() -> Column:
+    return F.try_divide(F.zeroifnull("dcg"), "ideal_dcg")
 
 
 def judged_pairs(judgments: DataFrame) -> DataFrame:
@@ -28,100 +41,105 @@ def judged_pairs(judgments: DataFrame) -> DataFrame:
 
     ``in_test`` says whether any of the pair's judgments, graded or not, is in the test fold.
     """
+    grade = F.col("grade")
     return materialize(
-        judgments.groupBy(F.expr("query_text AS query"), F.expr("page_id AS doc_id"))
+        judgments.groupBy(F.col("query_text").alias("query"), F.col("page_id").alias("doc_id"))
         .agg(
-            F.expr("avg(grade) FILTER (WHERE grade BETWEEN 0 AND 3) AS gain"),
-            F.expr("bool_or(fold = 'test') AS in_test"),
+            F.avg(F.when(grade.between(0, 3), grade)).alias("gain"),
+            F.bool_or(F.col("fold") == "test").alias("in_test"),
         )
         .withColumn("query_id", digest("query"))
     )
 
 
 def query_folds(pairs: DataFrame) -> DataFrame:
-    """Per query of ``judged_pairs``: its graded pairs, and whether it is held out."""
+    """Per query of ``judged_pairs``: its number of graded pairs, and whether it is held out."""
     return pairs.groupBy("query_id", "query").agg(
-        F.expr("count(gain) AS judged_pairs"), F.expr("bool_or(in_test) AS is_test")
+        F.count("gain").alias("judged_pairs"), F.bool_or("in_test").alias("is_test")
     )
 
 
 def dcg_when_ordered_by(pairs: DataFrame, column: str, name: str) -> DataFrame:
     """Each query's discounted gain if its pairs are ranked by a column, highest first."""
     ranked = top_per_group(pairs, ["query_id"], [F.desc(column), "doc_id"], DEPTH)
-    return ranked.groupBy("query_id").agg(F.expr(f"{DCG} AS {name}"))
+    return ranked.groupBy("query_id").agg(_dcg().alias(name))
 
 
-def _judged_queries(pairs: DataFrame) -> DataFrame:
-    ideal = dcg_when_ordered_by(pairs.where("gain IS NOT NULL"), "gain", "ideal_dcg")
+def _graded_queries(pairs: DataFrame) -> DataFrame:
+    ideal = dcg_when_ordered_by(pairs.where(F.isnotnull("gain")), "gain", "ideal_dcg")
     return query_folds(pairs).join(ideal, "query_id")
 
 
 def ranking_quality(index: Index, judgments: DataFrame) -> DataFrame:
-    """NDCG and reciprocal rank of the first ten hits of every judged query."""
+    """NDCG and reciprocal rank of the first ten hits of every graded query."""
     pairs = judged_pairs(judgments)
+    first_relevant = F.min(F.when(F.col("gain") >= RELEVANT_GAIN, F.col("rank")))
     achieved = (
         keyword_hits(index, distinct_queries(pairs), DEPTH)
-        .join(pairs, ["query_id", "doc_id"])
+        .join(pairs, PAIR)
         .groupBy("query_id")
-        .agg(
-            F.expr(f"{DCG} AS dcg"),
-            F.expr(f"min(rank) FILTER (WHERE gain >= {RELEVANT_GAIN}) AS first_relevant"),
-        )
+        .agg(_dcg().alias("dcg"), first_relevant.alias("first_relevant"))
     )
     return (
-        _judged_queries(pairs)
+        _graded_queries(pairs)
         .join(achieved, "query_id", "left")
-        .selectExpr(
-            "query AS query_text",
+        .select(
+            F.col("query").alias("query_text"),
             "judged_pairs",
-            f"{NDCG} AS ndcg",
-            "coalesce(1 / first_relevant, 0) AS reciprocal_rank",
+            _ndcg().alias("ndcg"),
+            F.zeroifnull(1 / F.col("first_relevant")).alias("reciprocal_rank"),
         )
     )
 
 
+def _hits_per_setting(index: Index, queries: DataFrame, each_setting: Column) -> DataFrame:
+    """Search under all settings in one batch, each as if it had an index of its own."""
+    terms = materialize(weigh(index, keyword_terms(queries)))
+    clauses = terms.select("*", each_setting).withColumn("query_id", F.struct("query_id", *SETTING))
+    key = [*TERM, *SETTING]
+    lists = (
+        prefilter(index.postings, terms, TERM)
+        .select("*", each_setting)
+        .select(*key, "doc_id", impact(index, F.col("k1"), F.col("b")).alias("impact"))
+    )
+    return top_matches(clauses, lists, DEPTH, key=key).select("query_id.*", "doc_id", "rank")
+
+
+def _with_choice(means: DataFrame) -> DataFrame:
+    """Mark the one setting that does best on the train queries. The grid is tiny."""
+    loss = F.coalesce(-F.col("train_ndcg"), F.lit(1))
+    return (
+        means.agg(F.sort_array(F.collect_list(F.struct(loss, *means.columns))).alias("settings"))
+        .select(F.posexplode("settings").alias("place", "setting"))
+        .select(*(f"setting.{c}" for c in means.columns), (F.col("place") == 0).alias("chosen"))
+    )
+
+
 def tune_parameters(
     index: Index,
     judgments: DataFrame,
     k1_grid: Sequence[float] = K1_GRID,
     b_grid: Sequence[float] = B_GRID,
 ) -> DataFrame:
-    """Mean NDCG on train and test queries for each ``k1`` and ``b``, and the train winner.
-
-    All settings are searched in one batch, each as if it had an index of its own.
-    """
-    settings = (f"struct({k1}D AS k1, {b}D AS b)" for k1, b in product(k1_grid, b_grid))
-    grid = f"inline(array({', '.join(settings)}))"
-    key = [*TERM, "k1", "b"]
+    """Mean NDCG on train and test queries for each ``k1`` and ``b``, and the train winner."""
+    grid = (F.struct(F.lit(k).alias("k1"), F.lit(b).alias("b")) for k, b in product(k1_grid, b_grid))
+    each_setting = F.inline(F.array(*grid))
     pairs = judged_pairs(judgments)
-    terms = materialize(weigh(index, keyword_terms(distinct_queries(pairs))))
-    clauses = terms.selectExpr("*", grid).withColumn("query_id", F.struct("query_id", "k1", "b"))
-    lists = (
-        prefilter(index.postings, terms, TERM)
-        .selectExpr("*", grid)
-        .select(*key, "doc_id", impact(index, "k1", "b").alias("impact"))
-    )
     achieved = (
-        top_matches(clauses, lists, DEPTH, key=key)
-        .select("query_id.*", "doc_id", "rank")
-        .join(pairs, ["query_id", "doc_id"])
-        .groupBy("query_id", "k1", "b")
-        .agg(F.expr(f"{DCG} AS dcg"))
+        _hits_per_setting(index.in_field(DEFAULT_FIELD), distinct_queries(pairs), each_setting)
+        .join(pairs, PAIR)
+        .groupBy("query_id", *SETTING)
+        .agg(_dcg().alias("dcg"))
     )
-    means = (
-        _judged_queries(pairs)
-        .selectExpr("*", grid)
-        .join(achieved, ["query_id", "k1", "b"], "left")
-        .unionByName(pairs.sparkSession.sql(f"SELECT {grid}"), allowMissingColumns=True)
-        .groupBy("k1", "b")
+    is_test = F.col("is_test")
+    return _with_choice(
+        _graded_queries(pairs)
+        .select("*", each_setting)
+        .join(achieved, ["query_id", *SETTING], "left")
+        .unionByName(one_row(index.spark).select(each_setting), allowMissingColumns=True)
+        .groupBy(SETTING)
         .agg(
-            F.expr(f"round(avg({NDCG}) FILTER (WHERE NOT is_test), {SCORE_DIGITS}) AS train_ndcg"),
-            F.expr(f"round(avg({NDCG}) FILTER (WHERE is_test), {SCORE_DIGITS}) AS test_ndcg"),
+            rounded(F.avg(F.when(~is_test, _ndcg()))).alias("train_ndcg"),
+            rounded(F.avg(F.when(is_test, _ndcg()))).alias("test_ndcg"),
         )
     )
-    best_first = "struct(coalesce(-train_ndcg, 1) AS loss, k1, b, train_ndcg, test_ndcg)"
-    return (
-        means.agg(F.expr(f"sort_array(collect_list({best_first})) AS settings"))
-        .selectExpr("posexplode(settings) AS (place, s)")
-        .selectExpr("s.k1", "s.b", "s.train_ndcg", "s.test_ndcg", "place = 0 AS chosen")
-    )

@@ -1,26 +1,42 @@
 """Range searches on population, area and GDP that go by value instead of text order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factatlas.functions.text import is_finite
 from factatlas.operators.records import first_per_title
-from factatlas.operators.skew import running_total, salted_join, slice_groups
 from factatlas.schemas import NUMERIC_FACTS
-from factatlas.search.batch import of_form
-from factatlas.search.compound import range_bounds
+from factatlas.search import forms
 from factatlas.search.ranking import TOP_K
+from factatlas.skew.joins import lookup_join
+from factatlas.skew.windows import OrderedGroups
 from factatlas.sources.workspace import materialize
 
-NUMBER = r"[0-9]+(?:\.[0-9]+)?"
-NUMERIC_FORM = rf"(?:{'|'.join(NUMERIC_FACTS)}):[\[{{]{NUMBER} TO {NUMBER}[\]}}]"
+# Among equal amounts, a bound sorts before or after the documents.
+BEFORE, DOCUMENT, AFTER = -1, 0, 1
 
-# Among equal amounts, a bound sorts before the documents (side -1) or after them (side 1).
-BOUNDS = """
-    inline(array(
-        struct(double(high) AS amount, if(with_high, -1, 1) AS side, true AS is_high),
-        struct(double(low) AS amount, if(with_low, 1, -1) AS side, false AS is_high)
-    ))
-"""
+
+def _amounts(records: DataFrame) -> DataFrame:
+    return (
+        first_per_title(records.select("page_id", "title", *NUMERIC_FACTS))
+        .unpivot(F.col("page_id").alias("doc_id"), list(NUMERIC_FACTS), "field", "amount")
+        .where(is_finite("amount"))
+        .withColumn("side", F.lit(DOCUMENT))
+    )
+
+
+def _bounds(queries: DataFrame) -> DataFrame:
+    """Two rows per range that enclose exactly its documents when amounts are sorted downwards."""
+    written = forms.range_bounds("query")
+
+    def bound(name: str, inclusive_side: int) -> Column:
+        side = F.when(written[f"with_{name}"], inclusive_side).otherwise(-inclusive_side)
+        amount = written[name].try_cast("double")
+        return F.struct(amount.alias("amount"), side.alias("side"), F.lit(name).alias("bound"))
+
+    both = F.inline(F.array(bound("high", BEFORE), bound("low", AFTER)))
+    ranges = forms.of_form(queries, forms.NUMERIC_RANGE)
+    return ranges.select("query_id", forms.named_field().alias("field"), both)
 
 
 def numeric_range_hits(records: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -29,33 +45,24 @@ def numeric_range_hits(records: DataFrame, queries: DataFrame, k: int = TOP_K) -
     Amounts and bounds are sorted together once. Counting the amounts ahead of each bound then
     gives every range as a span of places, without pairing ranges with their many matches.
     """
-    amounts = (
-        first_per_title(records)
-        .unpivot("page_id", list(NUMERIC_FACTS), "field", "amount")
-        .where("abs(amount) < double('inf')")
-        .selectExpr("field", "amount", "0 AS side", "page_id AS doc_id")
+    is_document = F.col("side") == DOCUMENT
+    mixed = materialize(_amounts(records).unionByName(_bounds(queries), allowMissingColumns=True))
+    placed = materialize(
+        OrderedGroups.of(mixed, ["field"], [F.desc("amount"), "side", "doc_id"])
+        .with_running_sum(is_document.cast("int"), "place", total="documents")
+        .result()
     )
-    ranges = of_form(queries, NUMERIC_FORM).selectExpr(
-        "query_id", "split_part(query, ':', 1) AS field", "split_part(query, ':', 2) AS text"
-    )
-    bounds = range_bounds(ranges).selectExpr("query_id", "field", BOUNDS)
-    order = [F.desc("amount"), "side", "doc_id", "query_id"]
-    sliced = slice_groups(amounts.unionByName(bounds, allowMissingColumns=True), ["field"], order)
-    line = materialize(running_total(sliced, ["field"], order, "int(side = 0)", "place"))
-
-    spans = (
-        line.where("side <> 0")
+    start, end = (F.max(F.when(F.col("bound") == name, F.col("place"))) for name in ("high", "low"))
+    ranks = F.sequence(F.lit(1), F.least("total_matches", F.lit(k)).cast("int"))
+    wanted = (
+        placed.where(~is_document)
         .groupBy("query_id", "field")
-        .agg(
-            F.expr("max(if(is_high, place, NULL)) AS ahead"),
-            F.expr("sum(if(is_high, -place, place)) AS total_matches"),
-        )
-        .where("total_matches > 0")
+        .agg(start.alias("ahead"), (end - start).alias("total_matches"))
+        .where(F.col("total_matches") > 0)
+        .withColumn("rank", F.explode(ranks))
+        .withColumn("place", F.col("ahead") + F.col("rank"))
     )
-    wanted = spans.selectExpr(
-        "*", f"explode(sequence(1, int(least(total_matches, {k})))) AS rank"
-    ).selectExpr("query_id", "field", "rank", "ahead + rank AS place", "total_matches")
-    placed = line.where("side = 0").select("field", "place", "doc_id", "amount")
-    return salted_join(wanted, placed, ["field", "place"], "query_id").select(
+    documents = placed.where(is_document).select("field", "place", "doc_id", "amount")
+    return lookup_join(wanted, documents, ["field", "place"], "query_id").select(
         "query_id", "rank", "doc_id", "amount", "total_matches"
     )

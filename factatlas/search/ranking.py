@@ -1,168 +1,141 @@
-"""BM25, and the best documents for each of many queries.
+"""The best documents for each of many queries, exactly.
 
-A query is a set of *clauses*: rows with ``query_id``, the key of a list of documents, that
-list's ``size`` and a ``weight``. *Lists* are rows with the key, ``doc_id`` and ``impact``. A
-clause gives each document of its list the score ``weight * impact``.
+*Lists* are rows with a key, ``doc_id`` and ``impact``; usually the key is a field and a term. A
+query is a set of *clauses*: rows with ``query_id``, the key of a list, that list's ``size`` and a
+``weight``. A clause gives each document of its list the score ``weight * impact``.
 
-Joining the two directly costs queries times list size, which grows quadratically once common
-words are searched. Large batches therefore share the work on long lists; see ``_shortlisted``.
+Joining clauses to lists costs queries times list size. That grows quadratically with the data
+once common words are searched, so large batches share the work on long lists:
+
+1. A query's long lists, from the shortest to the longest, form *tails*: (a, b, c), (b, c), (c).
+2. Many queries have the same tails. Each distinct tail is ranked once, as if it were a query,
+   over the documents of its first list only. Its best documents are its *leaders*.
+3. A query's candidates are the documents of its short lists and the leaders of its tails. Only
+   these are scored in full.
+
+No winner is missed. A document on none of the short lists scores the same in the query as in the
+tail that starts with the first list it is on. The query's other clauses can only raise scores, so
+if ``k`` documents beat it in that tail, they also beat it in the query.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import digest
-from factatlas.operators.indexing import Index
-from factatlas.operators.skew import prefilter, salted_join, top_per_group
-from factatlas.session import rows_per_task
+from factatlas.functions.columns import digest, items_from
+from factatlas.limits import DIRECT_PAIRS, SHORT_LIST
+from factatlas.operators.index import TERM, Index
+from factatlas.search.bm25 import rounded, term_lists, weigh
+from factatlas.skew.hot_keys import HotKeys
+from factatlas.skew.joins import lookup_join, prefilter
+from factatlas.skew.topk import top_per_group
 from factatlas.sources.workspace import materialize
 
 TOP_K = 150
-K1 = 1.2
-B = 0.75
-SCORE_DIGITS = 6
-TERM = ("field", "term")
-
-# Lists up to this size are simply read for every query that names them.
-SHORT_LIST = 200
-# How many of a query's longest lists are shared. Any further ones are read in full.
+PAIR = ["query_id", "doc_id"]
+
+# How many of a query's longest lists go into its tails. Any further ones are read in full.
 SHARED_LISTS = 4
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
-def _per_field(values: dict[str, float]) -> str:
-    cases = " ".join(f"WHEN '{field}' THEN double('{value}')" for field, value in values.items())
-    return f"CASE field {cases} END"
-
-
-def idf(index: Index) -> Column:
-    """The weight of a term with the row's ``df`` in the row's ``field``. Always positive."""
-    documents = _per_field({field: n for field, (n, _) in index.field_stats.items()})
-    return F.expr(f"ln(1 + ({documents} - df + 0.5D) / (df + 0.5D))")
-
-
-def impact(index: Index, k1: float | str = K1, b: float | str = B) -> Column:
-    """The part of BM25 that depends on the posting. ``k1`` and ``b`` may name columns."""
-    avgdl = _per_field({f: total / n if n else 1 for f, (n, total) in index.field_stats.items()})
-    return F.expr(f"tf / (tf + double({k1}) * (1 - double({b}) + double({b}) * dl / {avgdl}))")
-
-
-def term_lists(index: Index) -> DataFrame:
-    """The postings as lists."""
-    return index.postings.select(*TERM, "doc_id", impact(index).alias("impact"))
-
-
-def weigh(index: Index, terms: DataFrame) -> DataFrame:
-    """Clauses for rows of ``field``, ``term`` and ``boost``. Terms not in the index drop out."""
-    return (
-        terms.join(index.term_stats.select(*TERM, "df"), list(TERM))
-        .withColumn("weight", F.col("boost") * idf(index))
-        .withColumnRenamed("df", "size")
-        .drop("boost")
-    )
-
-
 def add_up(scores: DataFrame) -> DataFrame:
     """A document matches if any clause does, and scores their sum."""
-    return scores.groupBy("query_id", "doc_id").agg(F.expr("sum(score) AS score"))
+    return scores.groupBy(PAIR).agg(F.sum("score").alias("score"))
 
 
 def rank_hits(hits: DataFrame, k: int = TOP_K) -> DataFrame:
     """The best ``k`` hits of each query by rounded score, ties to the lower ``doc_id``."""
-    rounded = hits.withColumn("score", F.expr(f"round(score, {SCORE_DIGITS})"))
-    return top_per_group(rounded, ["query_id"], [F.desc("score"), "doc_id"], k)
-
-
-def short_list_size(spark: SparkSession) -> int:
-    """The size up to which a list is not worth sharing between queries."""
-    return min(SHORT_LIST, rows_per_task(spark))
+    hits = hits.withColumn("score", rounded(F.col("score")))
+    return top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k)
 
 
 def _scored(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("score", F.expr("weight * impact"))
+    return rows.withColumn("score", F.col("weight") * F.col("impact"))
 
 
-def read_lists(clauses: DataFrame, lists: DataFrame, key: Sequence[str] = TERM) -> DataFrame:
-    """Pair each clause with its whole list. A list that many clauses read is split by document."""
-    load = clauses.groupBy(*key).agg(F.expr("sum(size) AS load"))
-    return salted_join(lists, clauses, key, "doc_id", load=load)
+def read_lists(
+    clauses: DataFrame, lists: DataFrame, key: Sequence[str] = TERM, reader: str = "query_id"
+) -> DataFrame:
+    """Pair each clause with its whole list. Much-read lists are split over many tasks."""
+    sizes = clauses.groupBy(*key).agg(
+        F.max("size").alias("left_rows"), F.count("*").alias("right_rows")
+    )
+    return HotKeys.of_sizes(sizes, key).join(lists, clauses, "doc_id", reader)
 
 
-def look_up(
+def score_candidates(
     candidates: DataFrame, clauses: DataFrame, lists: DataFrame, key: Sequence[str] = TERM
 ) -> DataFrame:
-    """Score only the given pairs of ``query_id`` and ``doc_id`` against their query's clauses."""
+    """Clause scores for only the given pairs of ``query_id`` and ``doc_id``."""
     return _scored(candidates.join(clauses, "query_id").join(lists, [*key, "doc_id"]))
 
 
-def _mark_shared(clauses: DataFrame, short: int) -> DataFrame:
-    """Add ``shared``: the clause's list is too long to read for this query alone."""
-    siblings = "PARTITION BY query_id, negated"
-    shared = f"""
-        if(negated,
-           sum(size) OVER ({siblings}) > {short},
-           size > {short} AND row_number() OVER ({siblings} ORDER BY size DESC) <= {SHARED_LISTS})
+def _own_and_shared(clauses: DataFrame, short: int) -> tuple[DataFrame, DataFrame]:
+    """The clauses whose lists are read for their query alone, and those that go into tails.
+
+    A query's own negated lists hold at most ``short`` documents between them.
     """
-    return materialize(clauses.withColumn("shared", F.expr(shared)))
+    siblings = Window.partitionBy("query_id", "negated").orderBy(F.desc("size"))
+    is_among_longest = (F.col("size") > short) & (F.row_number().over(siblings) <= SHARED_LISTS)
+    with_shorter_ones = F.sum("size").over(siblings.rowsBetween(0, Window.unboundedFollowing))
+    is_shared = F.when(F.col("negated"), with_shorter_ones > short).otherwise(is_among_longest)
+    marked, shared = materialize(clauses.withColumn("shared", is_shared)), F.col("shared")
+    return marked.where(~shared).drop(shared), marked.where(shared).drop(shared)
 
 
 def _tails(shared: DataFrame) -> DataFrame:
-    """For a query's clauses a, b, c from short to long, the rows (a, b, c), (b, c) and (c).
+    """One row per query and ``tail``, an array of clauses, with a ``tail_id`` for its content.
 
     Negated clauses sort last, so they are part of every tail and start none.
     """
-    rest = [c for c in shared.columns if c not in ("query_id", "negated", "size")]
-    ordered = F.sort_array(F.collect_list(F.struct("negated", "size", *rest)))
+    details = [c for c in shared.columns if c not in ("query_id", "negated", "size")]
+    in_order = F.sort_array(F.collect_list(F.struct("negated", "size", *details)))
     return materialize(
         shared.groupBy("query_id")
-        .agg(ordered.alias("clauses"))
-        .selectExpr("*", "posexplode(clauses) AS (place, head)")
-        .where("NOT head.negated")
-        .selectExpr("query_id", "slice(clauses, place + 1, size(clauses)) AS tail")
-        .withColumn("tail_id", digest(F.to_json("tail")))
+        .agg(in_order.alias("clauses"))
+        .select("*", F.posexplode("clauses").alias("place", "first"))
+        .where(~F.col("first.negated"))
+        .select("query_id", items_from("clauses", F.col("place") + 1).alias("tail"))
+        .withColumn("tail_id", digest("tail"))
     )
 
 
-def _shortlisted(
+def _tail_scores(tails: DataFrame, lists: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Clause scores of each distinct tail on its first list, with the tail in place of a query."""
+    first_clauses = tails.dropDuplicates(["tail_id"]).select(
+        F.col("tail_id").alias("query_id"),
+        "tail",
+        *(F.col("tail")[0][column].alias(column) for column in (*key, "size")),
+    )
+    visits = read_lists(first_clauses, lists, key).select(*PAIR, F.inline("tail"))
+    return _scored(visits.join(lists, [*key, "doc_id"]))
+
+
+def _candidate_scores(
     clauses: DataFrame, lists: DataFrame, k: int, combine: Combine, key: Sequence[str]
 ) -> DataFrame:
-    """Clause scores for a set of documents that is sure to contain each query's best ``k``.
-
-    A document on none of a query's short lists scores the same in the query as in the tail that
-    starts with the shortest list it is on. Further clauses only raise scores, so if ``k`` others
-    beat it in that tail, they beat it in the query. Each distinct tail is therefore ranked once,
-    for all queries that end in it, by reading just its first list. Short negated lists can knock
-    a few of a tail's leaders out, so that many more are kept.
-    """
-    short = short_list_size(clauses.sparkSession)
+    """Clause scores for a set of documents that is sure to contain each query's best ``k``."""
+    short = SHORT_LIST.of(clauses.sparkSession)
     if "negated" in clauses.columns:
-        depth = k + short
+        # A query's own negated lists can knock out this many of a tail's leaders.
+        k += short
     else:
-        depth, clauses = k, clauses.withColumn("negated", F.lit(False))
-    lists = prefilter(lists, clauses, key)
-    marked = _mark_shared(clauses, short)
-    own, shared = (marked.where(test).drop("shared") for test in ("NOT shared", "shared"))
+        clauses = clauses.withColumn("negated", F.lit(False))
+    lists = materialize(prefilter(lists, clauses, key))
+    own, shared = _own_and_shared(clauses, short)
 
     tails = _tails(shared)
-    distinct_tails = tails.dropDuplicates(["tail_id"]).selectExpr(
-        "tail_id AS query_id", "tail", *(f"tail[0].{c} AS {c}" for c in (*key, "size"))
-    )
-    tail_scores = _scored(
-        read_lists(distinct_tails, lists, key)
-        .selectExpr("query_id", "doc_id", "inline(tail)")
-        .join(lists, [*key, "doc_id"])
-    )
-    leaders = rank_hits(combine(tail_scores), depth).selectExpr("query_id AS tail_id", "doc_id")
+    leaders = rank_hits(combine(_tail_scores(tails, lists, key)), k)
+    leaders = leaders.select(F.col("query_id").alias("tail_id"), "doc_id")
+    inherited = lookup_join(tails, leaders, ["tail_id"], "query_id", matches_each=k)
 
-    load = tails.groupBy("tail_id").agg(F.expr(f"count(*) * {depth} AS load"))
-    inherited = salted_join(tails.drop("tail"), leaders, ["tail_id"], "query_id", load=load)
     own_scores = _scored(read_lists(own, lists, key))
-    pair = ["query_id", "doc_id"]
-    candidates = own_scores.select(pair).union(inherited.select(pair)).distinct()
-    return own_scores.unionByName(look_up(candidates, shared, lists, key))
+    unfinished = own_scores.join(shared.select("query_id"), "query_id", "left_semi")
+    candidates = unfinished.select(PAIR).union(inherited.select(PAIR)).distinct()
+    return own_scores.unionByName(score_candidates(candidates, shared, lists, key))
 
 
 def top_matches(
@@ -176,18 +149,19 @@ def top_matches(
 
     ``combine`` turns clause scores into one score per matching query and document. Being on one
     more list must never harm a document, unless the clause is marked in a column ``negated``.
-    The result is exact whichever way it is computed.
     """
     clauses = materialize(clauses)
     pairs = clauses.agg(F.sum("size")).first()[0] or 0
-    if pairs <= rows_per_task(clauses.sparkSession):
+    if pairs <= DIRECT_PAIRS.of(clauses.sparkSession):
         scores = _scored(clauses.join(lists, list(key)))
     else:
-        scores = _shortlisted(clauses, lists, k, combine, key)
+        scores = _candidate_scores(clauses, lists, k, combine, key)
     return rank_hits(combine(scores), k)
 
 
-def top_for_terms(index: Index, terms: DataFrame, k: int = TOP_K) -> DataFrame:
-    """BM25 hits for rows of ``query_id``, ``field``, ``term`` and ``boost``."""
-    clauses = weigh(index, terms.select("query_id", *TERM, "boost"))
-    return top_matches(clauses, term_lists(index), k)
+def top_for_terms(
+    index: Index, terms: DataFrame, k: int = TOP_K, combine: Combine = add_up
+) -> DataFrame:
+    """``top_matches`` by BM25, for rows of ``query_id``, ``field``, ``term`` and ``boost``."""
+    index = index.pruned_for(terms)
+    return top_matches(weigh(index, terms), term_lists(index), k, combine)

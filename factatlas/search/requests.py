@@ -1,10 +1,12 @@
 """Prompt lines such as ``-cap euro``: a flag that picks the field to show, and a query."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import digest
-from factatlas.operators.skew import salted_join
+from factatlas.functions.columns import digest, look_up
+from factatlas.skew.joins import lookup_join
 
 # The field that each flag shows. A flag never changes the field that is searched.
 ANSWER_FIELDS = {
@@ -22,7 +24,7 @@ EXIT_LINE = "-exit"
 ERROR_STATUSES = ("empty", "unknown_flag", "no_query")
 
 # A special character, an operator word, or a word that starts with a hyphen.
-SYNTAX = r'''[+!(){}\[\]^"~*?:\\/&|]|(?<![^ ])(?:(?:AND|OR|NOT)(?![^ ])|-)'''
+SYNTAX = r"""[+!(){}\[\]^"~*?:\\/&|]|(?<![^ ])(?:(?:AND|OR|NOT)(?![^ ])|-)"""
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -31,62 +33,66 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``exit`` or one of ``ERROR_STATUSES``. A request is plain if it is ok
     and its query is only words. ``query_id`` is a key shared by requests with the same query.
     """
-    fields = ", ".join(f"'{flag}', '{field}'" for flag, field in ANSWER_FIELDS.items())
-    status = f"""
-        CASE WHEN flag IS NULL THEN 'empty'
-             WHEN input_line = '{EXIT_LINE}' THEN 'exit'
-             WHEN answer_field IS NULL THEN 'unknown_flag'
-             WHEN query IS NULL THEN 'no_query'
-             ELSE 'ok' END
-    """
+    line = F.col("input_line")
+    flag = F.when(line != "", F.substring_index(line, " ", 1))
+    rest = F.trim(F.get(F.split(line, " ", 2), 1))
+    status = (
+        F.when(F.isnull("flag"), "empty")
+        .when(line == EXIT_LINE, "exit")
+        .when(F.isnull("answer_field"), "unknown_flag")
+        .when(F.isnull("query"), "no_query")
+        .otherwise("ok")
+    )
     return (
-        requests.selectExpr(
-            "*",
-            "substring_index(nullif(input_line, ''), ' ', 1) AS flag",
-            "nullif(trim(get(split(input_line, ' ', 2), 1)), '') AS query",
-        )
-        .selectExpr("*", f"try_element_at(map({fields}), flag) AS answer_field")
-        .selectExpr("*", f"{status} AS status")
-        .selectExpr("*", f"status = 'ok' AND NOT query RLIKE r'{SYNTAX}' AS plain")
+        requests.withColumns({"flag": flag, "query": F.when(rest != "", rest)})
+        .withColumn("answer_field", look_up(ANSWER_FIELDS, "flag"))
+        .withColumn("status", status)
+        .withColumn("plain", (F.col("status") == "ok") & ~F.col("query").rlike(SYNTAX))
         .withColumn("query_id", digest("query"))
     )
 
 
+def distinct_requests(requests: DataFrame, *other_columns: str) -> DataFrame:
+    """Each ``request_id`` once, parsed, with any other columns that are asked for."""
+    return parse_requests(requests.select("request_id", "input_line", *other_columns).distinct())
+
+
+def usable_requests(requests: DataFrame) -> DataFrame:
+    """The parsed requests that have a known flag and a query."""
+    return requests.where(F.col("status") == "ok")
+
+
 def distinct_queries(requests: DataFrame) -> DataFrame:
     """``query_id`` and ``query``, once each, so that a popular query is searched only once."""
-    return requests.select("query_id", "query").distinct()
+    return requests.select("query").distinct().select(digest("query").alias("query_id"), "query")
 
 
 def hand_out(
-    requests: DataFrame, results: DataFrame, on: list[str], rows_each: int = 1, how: str = "inner"
+    requests: DataFrame,
+    results: DataFrame,
+    on: Sequence[str],
+    rows_each: int = 1,
+    how: str = "inner",
 ) -> DataFrame:
     """Give every request the up to ``rows_each`` results of its query.
 
     The requests of a very popular query are spread over many tasks.
     """
-    load = requests.groupBy(*on).agg(F.expr(f"count(*) * {rows_each} AS load"))
-    return salted_join(requests, results, on, "request_id", how, load)
+    return lookup_join(requests, results, on, "request_id", how, matches_each=rows_each)
 
 
-def answer_field_of(flag: str) -> str:
-    """The field that a flag shows."""
+def project_answer(rows: DataFrame, flag: str | None = None) -> DataFrame:
+    """Add ``answer``: the stored field picked by the flag, or by each row's ``answer_field``."""
+    if flag is None:
+        fields = sorted(set(ANSWER_FIELDS.values()))
+        choices = (F.when(F.col("answer_field") == field, F.col(field)) for field in fields)
+        return rows.withColumn("answer", F.coalesce(*choices))
     if flag not in ANSWER_FIELDS:
         known = ", ".join(filter(None, ANSWER_FIELDS))
         raise ValueError(f"Unknown flag {flag!r}; use one of {known}.")
-    return ANSWER_FIELDS[flag]
-
-
-def _field_named_by_row() -> Column:
-    cases = (f"WHEN '{field}' THEN {field}" for field in sorted(set(ANSWER_FIELDS.values())))
-    return F.expr(f"CASE answer_field {' '.join(cases)} END")
-
-
-def project_answer(rows: DataFrame, flag: str | None = None) -> DataFrame:
-    """Add ``answer``: the stored field picked by the flag, or by each row's ``answer_field``."""
-    answer = _field_named_by_row() if flag is None else F.col(answer_field_of(flag))
-    return rows.withColumn("answer", answer)
+    return rows.withColumn("answer", F.col(ANSWER_FIELDS[flag]))
 
 
 def drop_empty_answers(rows: DataFrame) -> DataFrame:
     """Hide hits with nothing to show. They are not replaced, so ranks can have gaps."""
-    return rows.where("answer <> ''")
+    return rows.where(F.col("answer") != "")

@@ -2,62 +2,60 @@
 
 Every search gives all its *hits*, rows of ``doc_id`` and ``score``, so that hits can be boosted
 and combined to any depth before ``top_hits`` cuts them. The searched words reach the Parquet
-scan as literals, and the index is sorted by term, so most of it is never read.
+scan as literals, so most of a saved index is never read.
 """
 
+from collections import Counter
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import look_up
 from factatlas.functions.text import tokens
-from factatlas.operators.indexing import DEFAULT_FIELD, Index
-from factatlas.search import dictionary
+from factatlas.operators.documents import DEFAULT_FIELD
+from factatlas.operators.index import Index
+from factatlas.search import dictionary, spelling
+from factatlas.search.bm25 import idf, rounded, term_lists
 from factatlas.search.phrases import phrase_matches
-from factatlas.search.ranking import SCORE_DIGITS, TERM, TOP_K, term_lists, weigh
-from factatlas.sources.workspace import materialize
+from factatlas.search.ranking import TOP_K
+from factatlas.sources.tables import one_row
 
 
-def _query(index: Index, field: str, **columns: object) -> DataFrame:
+def _query(index: Index, field: str, **columns: Column) -> DataFrame:
     """The arguments of a search as a table with one query."""
-    named = {name: F.lit(value) for name, value in {"field": field, **columns}.items()}
-    return index.docs.sparkSession.sql("VALUES (0) AS query(query_id)").withColumns(named)
+    start = one_row(index.spark).toDF("query_id")
+    return start.withColumns({"field": F.lit(field), **columns})
 
 
-def _words(index: Index, text: str) -> list[str]:
-    return _query(index, DEFAULT_FIELD, words=tokens(F.lit(text))).first().words
+def query_words(spark: SparkSession, text: str) -> list[str]:
+    """The tokens of a query, cut by Spark so that they agree with those of the documents."""
+    return one_row(spark).select(tokens(F.lit(text))).first()[0]
 
 
-def _narrowed(index: Index, field: str, is_wanted: Column) -> Index:
-    test = (F.col("field") == field) & is_wanted
-    return replace(
-        index, postings=index.postings.where(test), term_stats=index.term_stats.where(test)
-    )
-
-
-def _term_hits(index: Index, field: str, terms: list[str]) -> DataFrame:
-    index = _narrowed(index, field, F.col("term").isin(terms))
-    term = F.explode(F.lit(terms).cast("ARRAY<STRING>"))
-    clauses = weigh(index, _query(index, field, boost=1, term=term))
-    scored = term_lists(index).join(F.broadcast(clauses), list(TERM))
-    return scored.groupBy("doc_id").agg(F.expr("sum(weight * impact) AS score"))
+def _constant(hits: DataFrame) -> DataFrame:
+    return hits.select("doc_id", F.lit(1.0).alias("score"))
 
 
-def _constant_hits(index: Index, nodes: DataFrame) -> DataFrame:
-    return dictionary.holders(index, materialize(nodes)).selectExpr("doc_id", "1D AS score")
+def _term_hits(index: Index, field: str, terms: Sequence[str]) -> DataFrame:
+    index = index.in_field(field).with_terms(terms)
+    weight = look_up(Counter(terms), "term", "INT") * idf(index)
+    # At most one row per term of the query.
+    weights = F.broadcast(index.term_stats.select("term", weight.alias("weight")))
+    scores = term_lists(index).join(weights, "term").groupBy("doc_id")
+    return scores.agg(F.sum(F.col("weight") * F.col("impact")).alias("score"))
 
 
 def _phrase_hits(index: Index, field: str, text: str, slop: int | None) -> DataFrame:
-    index = _narrowed(index, field, F.col("term").isin(_words(index, text)))
+    index = index.in_field(field).with_terms(query_words(index.spark, text))
     phrase = _query(index, field, words=tokens(F.lit(text)), slop=F.lit(slop).cast("double"))
     return phrase_matches(index, phrase).select("doc_id", "score")
 
 
 def search_field(index: Index, field: str, text: str) -> DataFrame:
     """Documents with any of the words in one field, by BM25 with that field's statistics."""
-    return _term_hits(index, field, _words(index, text))
+    return _term_hits(index, field, query_words(index.spark, text))
 
 
 def search_terms(index: Index, text: str) -> DataFrame:
@@ -77,31 +75,29 @@ def search_near(index: Index, field: str, text: str, slop: int) -> DataFrame:
 
 def search_wildcard(index: Index, field: str, pattern: str) -> DataFrame:
     """Documents with a term like the pattern, where ``*`` is any text and ``?`` one character."""
-    prefix = pattern.replace("?", "*").partition("*")[0].lower()
+    prefix = pattern.lower().replace("?", "*").partition("*")[0]
     if not prefix:
         raise ValueError("A wildcard pattern must start with a plain character.")
-    index = _narrowed(index, field, F.col("term").startswith(prefix))
-    nodes = dictionary.wildcard_nodes(index, _query(index, field, pattern=pattern))
-    return _constant_hits(index, nodes)
+    query = _query(index, field, regex=dictionary.wildcard_as_regex(F.lit(pattern)))
+    return _constant(dictionary.regex_holders(index.in_field(field).with_prefix(prefix), query))
 
 
 def search_regex(index: Index, field: str, pattern: str) -> DataFrame:
     """Documents with a term that a Java regular expression matches as a whole."""
-    index = _narrowed(index, field, F.lit(True))
-    nodes = dictionary.regex_nodes(index, _query(index, field, pattern=pattern))
-    return _constant_hits(index, nodes)
+    query = _query(index, field, regex=F.lit(pattern))
+    return _constant(dictionary.regex_holders(index.in_field(field), query))
 
 
-def search_fuzzy(index: Index, field: str, term: str, edits: int = 2) -> DataFrame:
+def search_fuzzy(index: Index, field: str, term: str, edits: int = spelling.MAX_EDITS) -> DataFrame:
     """Documents with one of the at most 50 terms closest to a word, by BM25."""
-    if not 0 <= edits <= dictionary.MAX_EDITS:
-        raise ValueError(f"edits must be from 0 to {dictionary.MAX_EDITS}.")
+    if not 0 <= edits <= spelling.MAX_EDITS:
+        raise ValueError(f"edits must be from 0 to {spelling.MAX_EDITS}.")
     closest = (
-        index.term_stats.where(F.col("field") == field)
-        .select(F.levenshtein(F.lower(F.lit(term)), "term", edits).alias("distance"), "term")
-        .where("distance >= 0")
+        index.in_field(field)
+        .term_stats.withColumn("distance", F.levenshtein(F.lower(F.lit(term)), "term", edits))
+        .where(F.col("distance") >= 0)
         .orderBy("distance", "term")
-        .take(dictionary.MAX_FUZZY_TERMS)
+        .take(spelling.MAX_FUZZY_TERMS)
     )
     return _term_hits(index, field, [row.term for row in closest])
 
@@ -111,13 +107,13 @@ def search_range(
 ) -> DataFrame:
     """Documents with a term between the bounds. Numbers are compared as text too."""
     term, low, high = F.col("term"), low.lower(), high.lower()
-    within = term.between(low, high) if inclusive else (term > low) & (term < high)
-    return _narrowed(index, field, within).postings.selectExpr("doc_id", "1D AS score").distinct()
+    is_within = term.between(low, high) if inclusive else (term > low) & (term < high)
+    return _constant(index.in_field(field).where(is_within).postings).distinct()
 
 
 def search_all(index: Index) -> DataFrame:
     """Every document, also those without any token."""
-    return index.docs.selectExpr("doc_id", "1D AS score")
+    return _constant(index.docs)
 
 
 def boost_hits(hits: DataFrame, weight: float) -> DataFrame:
@@ -136,39 +132,41 @@ def search_boolean(
     """
     roles = {"must": must, "should": should, "must_not": must_not}
     tagged = [
-        hits.selectExpr("doc_id", "score", f"'{role}' AS role")
-        for role, searches in roles.items()
+        hits.select("doc_id", "score", F.lit(name).alias("role"))
+        for name, searches in roles.items()
         for hits in searches
     ]
     if not tagged:
         raise ValueError("A boolean search needs at least one clause.")
-    satisfied = f"count_if(role = 'must') = {len(must)} AND count_if(role = 'must_not') = 0"
+    role = F.col("role")
+    is_satisfied = (F.count_if(role == "must") == len(must)) & ~F.bool_or(role == "must_not")
     return (
         reduce(DataFrame.union, tagged)
         .groupBy("doc_id")
-        .agg(F.expr("sum(score) AS score"), F.expr(f"{satisfied} AS satisfied"))
-        .where("satisfied")
-        .drop("satisfied")
+        .agg(F.sum("score").alias("score"), is_satisfied.alias("is_satisfied"))
+        .where(F.col("is_satisfied"))
+        .drop("is_satisfied")
     )
 
 
 def top_hits(hits: DataFrame, k: int = TOP_K) -> DataFrame:
     """The best ``k`` hits with ``rank`` and ``hit_count``; ties go to the lower ``doc_id``."""
+    best_first = F.sort_array(F.collect_list(F.struct(-F.col("score"), "doc_id", "score")))
     return (
-        hits.selectExpr("doc_id", f"round(score, {SCORE_DIGITS}) AS score")
+        hits.select("doc_id", rounded(F.col("score")).alias("score"))
         .orderBy(F.desc("score"), "doc_id")
         .limit(k)
-        .agg(F.expr("sort_array(collect_list(struct(-score AS cost, doc_id, score))) AS best"))
-        .selectExpr("bigint(size(best)) AS hit_count", "posexplode(best) AS (place, hit)")
-        .selectExpr("place + 1 AS rank", "hit.doc_id", "hit.score", "hit_count")
+        .agg(best_first.alias("best"), F.count("*").alias("hit_count"))
+        .select("hit_count", F.posexplode("best").alias("before", "hit"))
+        .select((F.col("before") + 1).alias("rank"), "hit.doc_id", "hit.score", "hit_count")
     )
 
 
 def fetch_documents(hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the stored fields to hits. Saving the hits first lets Spark see if they are few."""
-    return materialize(hits).join(docs, "doc_id")
+    """Add the stored fields to hits. Spark broadcasts those of ``top_hits``, which are few."""
+    return hits.join(docs, "doc_id")
 
 
 def count_hits(hits: DataFrame) -> DataFrame:
     """One row with the number of hits. After ``top_hits`` that is never more than ``k``."""
-    return hits.agg(F.expr("count(*) AS hit_count"))
+    return hits.agg(F.count("*").alias("hit_count"))

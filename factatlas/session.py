@@ -1,18 +1,20 @@
-"""Session defaults and the one tuning setting of the library."""
+"""Spark sessions that suit these jobs. Any other session works too, only a little slower."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-ROWS_PER_TASK_SETTING = "spark.factatlas.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 2_000_000
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Searches, stream batches and graph steps repeat the same stages. These two settings let
+    # them reuse generated code that the JVM has already optimised.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every Column operation costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -21,13 +23,30 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with settings that suit these jobs. Any other session works too."""
+    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
     builder = SparkSession.builder.appName("factatlas")
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """How many rows one key may send to one task before a job splits that key."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings to the actions that run inside the block, and restore them afterwards."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle has before adaptive execution merges small ones."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)

@@ -1,18 +1,21 @@
 """XML dump files.
 
 Spark's XML source reads a file in one task, and a cut-off page there swallows its successor.
-Dumps are therefore read as text that is cut at ``</page>``, which splits files of any size
-over the cluster, and each page is parsed on its own against a declared schema.
+Dumps are therefore read as text that is cut at ``</page>``, which splits files of any size over
+the cluster, and each page is parsed on its own against a declared schema.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import computed_once
 from factatlas.sources.files import source_file_name
 
-TEXT_OPTIONS = {"lineSep": "</page>", "recursiveFileLookup": "true"}
+OPENING_TAG = "<page>"
+CLOSING_TAG = "</page>"
+TEXT_OPTIONS = {"lineSep": CLOSING_TAG, "recursiveFileLookup": "true"}
 
 # Every value is read as text and typed afterwards, so a bad number costs only itself.
 PAGE_ELEMENT = """
@@ -25,36 +28,24 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
-# The XML parser stops at the end of the first element and would overlook what follows it.
-IS_ONE_ELEMENT = r"""
-    raw_xml RLIKE r'^\s*<page>' AND substring_index(raw_xml, '</page>', -1) RLIKE r'^\s*\z'
-    AND regexp_count(raw_xml, '</page>') = 1
-"""
+DATE_AND_TIME = r"^\s*(\d{4}-\d\d-\d\d[T ][\d:.]+)(Z|[+-][\d:]+)?\s*$"
+GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
-# A time without a zone is UTC, whatever the zone of the session.
-EDITED_AT = r"""
-    try_cast(CASE
-        WHEN page.revision.timestamp RLIKE r'^\s*\d{4}-\d\d-\d\d[T ][\d:.]+(Z|[+-][\d:]+)\s*$'
-        THEN page.revision.timestamp
-        ELSE regexp_substr(page.revision.timestamp, r'^\s*\d{4}-\d\d-\d\d[T ][\d:.]+(?=\s*$)')
-            || 'Z'
-    END AS TIMESTAMP)
-"""
 
+def _is_one_element(xml: Column) -> Column:
+    """The XML parser stops at the end of the first element and would overlook what follows."""
+    after_first_page = F.get(F.split(xml, CLOSING_TAG, 2), 1)
+    return xml.rlike(rf"^\s*{OPENING_TAG}") & after_first_page.rlike(r"^\s*\z")
 
-def _text(value: str) -> str:
-    return rf"if({value} RLIKE r'\S', {value}, NULL)"
 
+def _text(value: str) -> Column:
+    return F.when(F.col(value).rlike(r"\S"), F.col(value))
 
-PAGE_COLUMNS = {
-    "page_id": "try_cast(page.id AS BIGINT)",
-    "title": _text("page.title"),
-    "ns": "try_cast(page.ns AS INT)",
-    "redirect_title": _text("page.redirect._title"),
-    "revision_id": "try_cast(page.revision.id AS BIGINT)",
-    "edited_at": EDITED_AT,
-    "wikitext": _text("page.revision.text"),
-}
+
+def _instant(value: str) -> Column:
+    """An ISO 8601 time. Without a zone it is UTC, whatever the zone of the session."""
+    local, zone = (F.regexp_extract(value, DATE_AND_TIME, group) for group in (1, 2))
+    return F.concat(local, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp")
 
 
 def parse_pages(elements: DataFrame) -> DataFrame:
@@ -63,40 +54,48 @@ def parse_pages(elements: DataFrame) -> DataFrame:
     ``status`` is ``valid``, ``malformed`` or ``bad_id``. Valid rows fill the page columns;
     damaged ones keep their ``raw_xml`` instead, for the quarantine.
     """
-    status = f"""
-        CASE WHEN page IS NULL OR page._damage IS NOT NULL OR NOT ({IS_ONE_ELEMENT})
-             THEN 'malformed'
-             WHEN {PAGE_COLUMNS["page_id"]} IS NULL THEN 'bad_id'
-             ELSE 'valid' END
-    """
-    # As a generator, the parser runs once per page even when later filters are pushed down.
-    page = F.explode(F.array(F.from_xml("raw_xml", PAGE_ELEMENT, XML_OPTIONS)))
+    values = {
+        "page_id": F.col("page.id").try_cast("long"),
+        "title": _text("page.title"),
+        "ns": F.col("page.ns").try_cast("int"),
+        "redirect_title": _text("page.redirect._title"),
+        "revision_id": F.col("page.revision.id").try_cast("long"),
+        "edited_at": _instant("page.revision.timestamp"),
+        "wikitext": _text("page.revision.text"),
+    }
+    xml = F.col("raw_xml")
+    is_well_formed = F.isnotnull("page") & F.isnull("page._damage") & _is_one_element(xml)
+    status_by_id = F.when(values["page_id"].isNull(), "bad_id").otherwise("valid")
+    is_valid = F.col("status") == "valid"
     return (
-        elements.withColumn("page", page)
-        .withColumn("status", F.expr(status))
-        .selectExpr(
+        elements.withColumn("page", computed_once(F.from_xml(xml, PAGE_ELEMENT, XML_OPTIONS)))
+        .withColumn("status", F.when(is_well_formed, status_by_id).otherwise("malformed"))
+        .select(
             *(column for column in elements.columns if column != "raw_xml"),
             "status",
-            *(f"if(status = 'valid', {sql}, NULL) AS {name}" for name, sql in PAGE_COLUMNS.items()),
-            "if(status = 'valid', NULL, raw_xml) AS raw_xml",
+            *(F.when(is_valid, value).alias(name) for name, value in values.items()),
+            F.when(~is_valid, xml).alias("raw_xml"),
         )
     )
 
 
 def _page_elements(chunks: DataFrame) -> DataFrame:
     """Cut text that ends at a closing tag into pages: any cut-off ones, then the closed one."""
+    bodies = F.split(F.concat("value", F.lit(CLOSING_TAG)), OPENING_TAG)
     return (
         chunks.select(
-            source_file_name().alias("file_name"),
-            F.expr("posexplode(split(value || '</page>', '<page>')) AS (place, body)"),
+            source_file_name().alias("file_name"), F.posexplode(bodies).alias("place", "body")
         )
-        .where("place > 0")
-        .selectExpr("file_name", "'<page>' || body AS raw_xml")
+        .where(F.col("place") > 0)
+        .select("file_name", F.concat(F.lit(OPENING_TAG), "body").alias("raw_xml"))
     )
 
 
 def read_pages(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
-    """One row per page element of a dump file, a folder of them or a list of either."""
+    """One row of ``parse_pages`` per page of a dump file, a folder of them or a list of either.
+
+    Plain and bzip2 files are split over many tasks. A gzip file can only be read by one.
+    """
     return parse_pages(_page_elements(spark.read.options(**TEXT_OPTIONS).text(path)))
 
 
@@ -107,18 +106,18 @@ def stream_pages(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 
 
 def list_dump_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per dump file, with ``file_name`` and its ``paths``. No content is read."""
+    """One row per dump file: ``file_name`` and the ``paths`` of its pieces. None is opened."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-    return listing.groupBy(source_file_name().alias("file_name")).agg(
-        F.collect_list(F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")).alias("paths")
-    )
+    literal_path = F.regexp_replace("path", GLOB_CHARACTER, r"\\$0")
+    by_file = listing.groupBy(source_file_name().alias("file_name"))
+    return by_file.agg(F.collect_list(literal_path).alias("paths"))
 
 
 def valid_pages(pages: DataFrame) -> DataFrame:
     """The pages that could be read."""
-    return pages.where("status = 'valid'").drop("raw_xml")
+    return pages.where(F.col("status") == "valid").drop("status", "raw_xml")
 
 
 def damaged_pages(pages: DataFrame) -> DataFrame:
     """File, reason and text of the pages that could not be read."""
-    return pages.where("status <> 'valid'").select("file_name", "status", "raw_xml")
+    return pages.where(F.col("status") != "valid").select("file_name", "status", "raw_xml")

@@ -2,39 +2,59 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 PIECE_FOLDER = r"/file_name=(?:__HIVE_DEFAULT_PARTITION__)?([^/]*)/[^/]*$"
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path. PySpark has no file API of its own."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is at this path."""
-    system, location = _locate(spark, path)
-    return system.exists(location)
+def require_new(spark: SparkSession, *paths: str) -> None:
+    """Refuse existing output paths before a costly job starts, rather than at its last write."""
+    for path in paths:
+        system, location = locate(spark, path)
+        if system.exists(location):
+            raise FileExistsError(f"{path} already exists and will not be overwritten.")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether this path names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
-def last_file(spark: SparkSession, folder: str) -> str | None:
-    """The path of the folder's last entry in name order; None if it is empty or absent."""
-    system, pattern = _locate(spark, f"{folder}/*")
-    entries = system.globStatus(pattern)
-    return entries[-1].getPath().toString() if entries else None
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def _entries(spark: SparkSession, folder: str) -> JavaObject | list:
+    """Unlike a plain listing, a glob comes back sorted."""
+    system, pattern = locate(spark, f"{folder}/*")
+    return system.globStatus(pattern) or []
+
+
+def entry_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of a folder's entries; none if it is absent."""
+    return [entry.getPath().getName() for entry in _entries(spark, folder)]
+
+
+def last_entry_name(spark: SparkSession, folder: str) -> str | None:
+    """The last of ``entry_names``, without fetching the others from the JVM."""
+    entries = _entries(spark, folder)
+    return entries[-1].getPath().getName() if entries else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -44,8 +64,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
     """Make a small new file appear whole or not at all. An existing file is an error."""
-    system, target = _locate(spark, path)
-    _, draft = _locate(spark, f"{draft_folder}/{uuid.uuid4().hex}")
+    system, target = locate(spark, path)
+    _, draft = locate(spark, f"{draft_folder}/_draft-{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())

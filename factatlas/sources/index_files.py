@@ -1,65 +1,104 @@
-"""Saved indexes. Readers see the index as it was before a change or as it is after it."""
+"""Saved indexes. Readers see the index as it was before a change or as it is after it.
 
+Postings and term statistics lie in one folder per field and bucket of terms, and are sorted by
+term within each file. A search for a few words opens only their folders.
+"""
+
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factatlas.limits import BUCKET_BYTES
 from factatlas.operators import indexing
-from factatlas.operators.indexing import COUNTRY_FIELDS, Index
-from factatlas.sources.store import Store
+from factatlas.operators.documents import COUNTRY_FIELDS
+from factatlas.operators.index import TERM, FieldStats, Index, with_bucket
+from factatlas.skew.joins import matching_rows
+from factatlas.sources.store import Layout, Store
+from factatlas.sources.tables import spread
 from factatlas.sources.workspace import materialize
 
-TERM = ["field", "term"]
+MAX_BUCKETS = 4096
 
 
 def stage_index(store: Store, docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> None:
     """Write a whole index of the documents into a store, for its next ``publish``."""
-    store.notes["field_stats"] = indexing.build_index(docs, fields, store.replace).field_stats
+    stored = store.replace("docs", docs)
+    wanted = math.ceil(store.size_in_bytes("docs") / BUCKET_BYTES.of(store.spark))
+    buckets = min(max(wanted, 1), MAX_BUCKETS)
+    layout = Layout(partition_by=["field", "bucket"], sort_by=["term"], gather=buckets > 1)
+
+    inverted = indexing.invert(spread(stored, "doc_id"), fields)
+    postings = store.replace("postings", with_bucket(inverted, buckets), layout)
+    store.replace("term_stats", with_bucket(indexing.term_stats(postings), buckets), layout)
+    store.notes.update(buckets=buckets, field_stats=indexing.field_totals(postings, fields))
 
 
 def write_index(docs: DataFrame, path: str, fields: Sequence[str] = COUNTRY_FIELDS) -> None:
     """Build and save an index that takes the place of any earlier one at the path."""
-    store = Store(docs.sparkSession, path)
-    store.start_afresh()
+    store = Store(docs.sparkSession, path, fresh=True)
     stage_index(store, docs, fields)
     store.publish()
 
 
+def has_index(store: Store) -> bool:
+    """Whether an index is among a store's tables."""
+    return "postings" in store
+
+
+def _field_stats(store: Store) -> dict[str, FieldStats]:
+    return {field: FieldStats(*stats) for field, stats in store.notes["field_stats"].items()}
+
+
 def read_index(spark: SparkSession, path: str) -> Index:
     """Open the index that was last published at a path."""
     store = Store(spark, path)
-    terms = store.read("term_stats").where("df > 0")
-    return Index(store.read("docs"), store.read("postings"), terms, store.notes["field_stats"])
+    return Index(
+        docs=store.read("docs"),
+        postings=store.read("postings"),
+        term_stats=store.read("term_stats").where(F.col("df") > 0),
+        field_stats=_field_stats(store),
+        buckets=store.notes["buckets"],
+    )
+
+
+def _stage_term_stats(store: Store, gained: DataFrame, lost: DataFrame) -> None:
+    def signed(postings: DataFrame, sign: int) -> DataFrame:
+        occurrences = F.col("tf") * sign
+        return postings.select(*TERM, F.lit(sign).alias("df"), occurrences.alias("total_tf"))
+
+    def summed(counts: DataFrame) -> DataFrame:
+        sums = (F.sum(count).alias(count) for count in ("df", "total_tf"))
+        return counts.groupBy(*TERM).agg(*sums)
+
+    changes = materialize(summed(signed(gained, 1).union(signed(lost, -1))))
+    before = matching_rows(store.read("term_stats"), changes, TERM).drop("bucket")
+    after = with_bucket(summed(changes.unionByName(before)), store.notes["buckets"])
+    store.upsert("term_stats", after, TERM)
 
 
 def stage_document_changes(store: Store, removed: DataFrame, added: DataFrame) -> None:
     """Take stored documents out of a store's index and put others in, for its next ``publish``.
 
-    Both tables are read more than once. The statistics are corrected by what these documents
-    contribute, so the saved postings are not even read.
+    The statistics are corrected by what these documents contribute, so the saved postings are
+    not even read. A replaced document must be among both the removed and the added ones.
     """
-    before = store.notes["field_stats"]
+    before = _field_stats(store)
     fields = list(before)
-    lost = materialize(indexing.build_postings(indexing.to_fields(removed, fields)))
-    postings = indexing.by_term(indexing.build_postings(indexing.to_fields(added, fields)))
-    store.upsert("docs", added, ["doc_id"], stale=removed)
-    gained = store.upsert("postings", postings, ["doc_id"], stale=removed)
+    removed = materialize(removed)
+    added = store.upsert("docs", added, ["doc_id"], stale=removed)
 
-    moves = gained.selectExpr(*TERM, "1L AS df", "tf AS total_tf").unionByName(
-        lost.selectExpr(*TERM, "-1L AS df", "-tf AS total_tf")
-    )
-    corrected = (
-        store.read("term_stats")
-        .join(moves.select(*TERM).distinct(), TERM, "left_semi")
-        .unionByName(moves)
-        .groupBy(*TERM)
-        .agg(F.expr("sum(df) AS df"), F.expr("sum(total_tf) AS total_tf"))
-    )
-    store.upsert("term_stats", indexing.by_term(corrected), TERM)
+    lost = materialize(indexing.invert(removed, fields))
+    postings = with_bucket(indexing.invert(added, fields), store.notes["buckets"])
+    gained = store.upsert("postings", postings, ["doc_id"], stale=removed)
+    _stage_term_stats(store, gained, lost)
 
     plus, minus = indexing.field_totals(gained, fields), indexing.field_totals(lost, fields)
     store.notes["field_stats"] = {
-        field: [old + new - gone for old, new, gone in zip(before[field], plus[field], minus[field])]
+        field: FieldStats(
+            docs=before[field].docs + plus[field].docs - minus[field].docs,
+            tokens=before[field].tokens + plus[field].tokens - minus[field].tokens,
+        )
         for field in fields
     }

@@ -1,14 +1,16 @@
 """Folders of records grouped by title: Parquet, JSON lines, or lines left by older jobs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factatlas.functions.literals import record_literal
 from factatlas.schemas import GROUPED_RECORDS
 from factatlas.sources.files import source_file_name
+from factatlas.sources.workspace import materialize
 
 FORMATS = ("parquet", "json")
-IS_DATA_FILE = "startswith(file_name, 'part-')"
+DATA_FILE_PREFIX = "part-"
 
 
 def _checked(file_format: str) -> str:
@@ -23,20 +25,45 @@ def write_records(grouped: DataFrame, path: str, file_format: str = "parquet") -
 
 
 def read_records(
-    spark: SparkSession, path: str, file_format: str = "parquet", schema: str = GROUPED_RECORDS
+    spark: SparkSession,
+    path: str,
+    file_format: str = "parquet",
+    schema: StructType | str = GROUPED_RECORDS,
 ) -> DataFrame:
     """Read what ``write_records`` wrote. Marker and checksum files are skipped."""
     return spark.read.schema(schema).format(_checked(file_format)).load(path)
 
 
+def _is_data_file() -> Column:
+    return F.col("file_name").startswith(DATA_FILE_PREFIX)
+
+
 def read_record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_name`` and ``raw_line`` of every UTF-8 line in the folder's ``part-`` files.
+    """``line_id``, ``file_name``, ``line_no`` and ``raw_line`` of a folder's ``part-`` files.
 
-    The name test is applied to the file listing, so other files are never opened.
+    Other files are never opened. A large file is read in blocks by many tasks, and its lines
+    are numbered from the line counts of the blocks.
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(folder)
-    lines = text.select(source_file_name().alias("file_name"), F.col("value").alias("raw_line"))
-    return lines.where(IS_DATA_FILE)
+    block = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    # The ids count up within a block. Saving them makes them the same for every later reader.
+    lines = materialize(
+        text.select(source_file_name().alias("file_name"), block.alias("block"), "value")
+        .where(_is_data_file())
+        .withColumn("line_id", F.monotonically_increasing_id())
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .select("block", (lines_so_far - F.col("last_id")).alias("offset"))
+    )
+    return lines.join(offsets, "block").select(
+        "line_id",
+        "file_name",
+        (F.col("line_id") + F.col("offset")).alias("line_no"),
+        F.col("value").alias("raw_line"),
+    )
 
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:
@@ -44,14 +71,16 @@ def parse_record_lines(lines: DataFrame) -> DataFrame:
 
     Only unreadable lines keep their ``raw_line``, for the quarantine.
     """
+    # Bytes that are no UTF-8 cannot be handed to Python, and make a line unreadable.
+    entry = record_literal(F.try_validate_utf8("raw_line"))
     return (
-        lines.where(IS_DATA_FILE)
-        .withColumn("entry", record_literal("raw_line"))
-        .withColumn("raw_line", F.expr("if(entry.title IS NULL, raw_line, NULL)"))
+        lines.where(_is_data_file())
+        .withColumn("entry", entry)
+        .withColumn("raw_line", F.when(F.isnull("entry.title"), F.make_valid_utf8("raw_line")))
         .select(*lines.columns, "entry.title", "entry.records")
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines among those of ``parse_record_lines``, with where they came from."""
-    return parsed.where("title IS NULL").drop("title", "records")
+    return parsed.where(F.isnull("title")).drop("title", "records")

@@ -1,20 +1,22 @@
 """Parquet tables that are published together.
 
-A job writes new Parquet folders and then one small numbered manifest that lists the folders
-of every table. Readers follow the last manifest, so they see all of a change or none of it,
-and a job that dies halfway leaves nothing visible. Nothing is overwritten or deleted.
+A job writes new Parquet folders and then one small numbered manifest that lists the folders of
+every table. Readers follow the last manifest, so they see all of a change or none of it, and a
+job that dies halfway leaves nothing visible. Nothing is overwritten or deleted::
 
     <path>/manifests/000000000007.json
-    <path>/data/<table>/<version>-<random>/part-*.parquet
+    <path>/data/<table>-<version>-<random>/part-*.parquet
 
-An update writes only the changed rows and their keys, and readers hide older rows with these
-keys by an anti join. There must be one writer at a time.
+An update writes only the changed rows and their keys. Readers hide older rows with these keys by
+an anti join. There must be one writer at a time.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,17 +28,76 @@ from factatlas.sources import files
 MERGE_AFTER = 8
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged, so that filters can skip most of them.
+
+    Attributes:
+        partition_by: Columns that become folders.
+        sort_by: The order of the rows within each file.
+        gather: Shuffle each folder's rows together first, or every task writes to every folder.
+    """
+
+    partition_by: Sequence[str] = ()
+    sort_by: Sequence[str] = ()
+    gather: bool = False
+
+    def write(self, rows: DataFrame, path: str) -> None:
+        """Write rows to a new folder."""
+        if self.gather:
+            # Unlike a repartition, a rebalance splits an oversized folder over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        rows.write.partitionBy(*self.partition_by).parquet(path)
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A folder of ``rows``, and the folder with the ``keys`` of the older rows that it hides.
+
+    ``merges`` counts how often the rows have been merged; it is None for a table's first part.
+    """
+
+    rows: str
+    keys: str | None = None
+    merges: int | None = None
+
+
+@dataclass
+class _Table:
+    schema: str
+    layout: Layout
+    parts: list[_Part]
+    key: Sequence[str] = ()
+
+    @classmethod
+    def from_manifest(cls, entry: dict) -> Self:
+        parts = [_Part(**part) for part in entry["parts"]]
+        return cls(entry["schema"], Layout(**entry["layout"]), parts, entry["key"])
+
+
 class Store:
-    """The tables at a path as last published, plus what was written through this object."""
+    """The tables at a path as last published, plus what was written through this object.
 
-    def __init__(self, spark: SparkSession, path: str):
+    With ``fresh``, no earlier table or note is carried over into the next published version.
+
+    Attributes:
+        version: The number of the last manifest, 0 before the first.
+        notes: Small JSON values that are published with the tables.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fresh: bool = False):
         self.spark = spark
         self.path = path
-        last = files.last_file(spark, f"{path}/manifests")
-        manifest = json.loads(files.read_text(spark, last)) if last else {}
+        last = files.last_entry_name(spark, f"{path}/manifests")
+        manifest = json.loads(files.read_text(spark, f"{path}/manifests/{last}")) if last else {}
         self.version: int = manifest.get("version", 0)
-        self.notes: dict = manifest.get("notes", {})
-        self._tables: dict = manifest.get("tables", {})
+        carried = {} if fresh else manifest
+        self.notes: dict = carried.get("notes", {})
+        self._tables = {
+            name: _Table.from_manifest(entry) for name, entry in carried.get("tables", {}).items()
+        }
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -45,20 +106,22 @@ class Store:
         """The current rows of a table. Later changes do not affect the DataFrame."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been published at {self.path}.")
-        return self._rows(name, self._tables[name]["parts"])
+        table = self._tables[name]
+        return self._visible_rows(table, table.parts)
 
-    def start_afresh(self) -> None:
-        """Carry no earlier table or note over into the next published version."""
-        self.notes, self._tables = {}, {}
+    def size_in_bytes(self, name: str) -> int:
+        """The size of a table's files."""
+        folders = (f"{self.path}/data/{part.rows}" for part in self._tables[name].parts)
+        return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
-        part = {"rows": self._write(name, rows), "keys": None, "merges": None}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": [], "parts": [part]}
-        return self._rows(name, [part])
+        part = _Part(self._write(name, rows, layout))
+        self._tables[name] = _Table(rows.schema.toNullable().toDDL(), layout, [part])
+        return self.read(name)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, and return them as written."""
+        """Add rows to a table, which need not exist yet, and return them as written."""
         return self.upsert(name, rows, key=())
 
     def upsert(
@@ -66,68 +129,81 @@ class Store:
     ) -> DataFrame:
         """Put rows in place of those with the same key, and return them as written.
 
-        With ``stale``, the rows with its keys are the ones removed, replaced or not.
+        With ``stale``, the rows with its keys are the ones that go, replaced or not. Key columns
+        must not be null, and must be the same in all updates of a table.
         """
         if name not in self:
             return self.replace(name, rows)
         table = self._tables[name]
-        part = {"rows": self._write(name, rows), "keys": None, "merges": 0}
+        written, keys = self._write(name, rows, table.layout), None
         if key:
-            table["key"] = list(key)
-            part["keys"] = part["rows"] if stale is None else self._write(name, stale.select(*key))
-        table["parts"].append(part)
-        self._merge_recent(name)
-        return self._rows(name, [part])
+            table.key = key
+            keys = written if stale is None else self._write(name, stale.select(*key))
+        table.parts.append(_Part(written, keys, merges=0))
+        self._merge_recent_parts(name)
+        return self._scan(table, written)
+
+    def compact(self) -> None:
+        """Rewrite every updated table as one folder, which spares its readers the anti join."""
+        for name, table in list(self._tables.items()):
+            if len(table.parts) > 1:
+                self.replace(name, self.read(name), table.layout)
 
     def publish(self, **notes: object) -> None:
         """Show everything written so far to readers, in one step, together with the notes."""
         self.notes.update(notes)
-        manifest = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
-        target = f"{self.path}/manifests/{self.version + 1:012d}.json"
-        files.publish_text(self.spark, target, json.dumps(manifest), f"{self.path}/data")
-        self.version += 1
-
-    def folders(self) -> set[str]:
-        """The data folders in use. The others can be expired once no older reader needs them."""
-        parts = [part for table in self._tables.values() for part in table["parts"]]
-        return {f"{self.path}/{p[role]}" for p in parts for role in ("rows", "keys") if p[role]}
-
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"data/{name}/{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
+        version = self.version + 1
+        tables = {name: asdict(table) for name, table in self._tables.items()}
+        manifest = json.dumps({"version": version, "notes": self.notes, "tables": tables}, indent=1)
+        target = f"{self.path}/manifests/{version:012d}.json"
+        files.publish_text(self.spark, target, manifest, draft_folder=self.path)
+        self.version = version
+
+    def unused_folders(self) -> list[str]:
+        """Data of older versions and failed runs. It can go once no older reader needs it."""
+        parts = [part for table in self._tables.values() for part in table.parts]
+        used = {folder for part in parts for folder in (part.rows, part.keys)}
+        present = files.entry_names(self.spark, f"{self.path}/data")
+        return [f"{self.path}/data/{folder}" for folder in present if folder not in used]
+
+    def _write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> str:
+        folder = f"{name}-{self.version + 1}-{uuid.uuid4().hex}"
+        layout.write(rows, f"{self.path}/data/{folder}")
         return folder
 
-    def _scan(self, name: str, folder: str) -> DataFrame:
-        schema = StructType.fromJson(self._tables[name]["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+    def _scan(self, table: _Table, folder: str) -> DataFrame:
+        schema = StructType.fromDDL(table.schema)
+        scan = self.spark.read.schema(schema).parquet(f"{self.path}/data/{folder}")
+        # A scan lists the partition columns last.
+        return scan.select(schema.names) if table.layout.partition_by else scan
 
-    def _stack(self, name: str, parts: list[dict], role: str) -> DataFrame:
+    def _stacked(self, table: _Table, folders: Sequence[str | None]) -> DataFrame:
+        """The rows of all folders, each with its folder's place in the list as ``_part``."""
         scans = (
-            self._scan(name, part[role]).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-            if part[role]
+            self._scan(table, folder).withColumn("_part", F.lit(place))
+            for place, folder in enumerate(folders)
+            if folder
         )
-        return reduce(DataFrame.unionByName, scans).alias(role)
-
-    def _rows(self, name: str, parts: list[dict]) -> DataFrame:
-        if len(parts) == 1:
-            return self._scan(name, parts[0]["rows"])
-        rows = self._stack(name, parts, "rows")
-        if any(part["keys"] for part in parts):
-            same_key = " AND ".join(f"rows.{c} = keys.{c}" for c in self._tables[name]["key"])
-            replaced = F.expr(f"{same_key} AND rows._part < keys._part")
-            rows = rows.join(self._stack(name, parts, "keys"), replaced, "left_anti")
+        return reduce(DataFrame.unionByName, scans)
+
+    def _visible_rows(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
+        rows = self._stacked(table, [part.rows for part in parts]).alias("old")
+        if any(part.keys for part in parts):
+            keys = self._stacked(table, [part.keys for part in parts]).alias("new")
+            same_key = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in table.key]
+            is_older = F.col("old._part") < F.col("new._part")
+            rows = rows.join(keys, [*same_key, is_older], "left_anti")
         return rows.drop("_part")
 
-    def _merge_recent(self, name: str) -> None:
+    def _merge_recent_parts(self, name: str) -> None:
         table = self._tables[name]
-        while True:
-            recent = table["parts"][-MERGE_AFTER:]
-            merges = recent[-1]["merges"]
-            if [part["merges"] for part in recent] != [merges] * MERGE_AFTER:
-                return
-            rows, keys = self._write(name, self._rows(name, recent)), None
-            if any(part["keys"] for part in recent):
-                stale = self._stack(name, recent, "keys").select(*table["key"]).distinct()
-                keys = self._write(name, stale)
-            table["parts"][-MERGE_AFTER:] = [{"rows": rows, "keys": keys, "merges": merges + 1}]
+        recent = table.parts[-MERGE_AFTER:]
+        merges = recent[-1].merges
+        if [part.merges for part in recent] != [merges] * MERGE_AFTER:
+            return
+        rows, keys = self._write(name, self._visible_rows(table, recent), table.layout), None
+        if any(part.keys for part in recent):
+            stale = self._stacked(table, [part.keys for part in recent])
+            keys = self._write(name, stale.select(*table.key).distinct())
+        table.parts[-MERGE_AFTER:] = [_Part(rows, keys, merges + 1)]
+        self._merge_recent_parts(name)

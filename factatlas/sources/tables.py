@@ -1,4 +1,4 @@
-"""Input tables: one Parquet file or folder each, read with a declared schema."""
+"""Plain Parquet tables, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +11,21 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The rows of an input table as stored, repeated ones included."""
+    """The rows of one of the input ``TABLES`` as stored, repeated ones included."""
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+    """Write rows to a new folder and return them reopened. An existing folder is an error."""
+    rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A table to select literals from. Unlike ``range(1)`` it needs no task to be read."""
+    return spark.sql("VALUES (0)")
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Give every core a share of a file scan that has too few splits for costly text work.
 

@@ -2,26 +2,60 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factatlas.sources.files import locate
+
+_open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="factatlas-", ignore_cleanup_errors=True)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may go without one. It gets a folder that lasts as long as the process.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="factatlas-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet, below this application's part of the shared folder."""
-    application = spark.conf.get("spark.app.id")
-    return f"{shared_folder(spark)}/factatlas-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path within the open ``scratch_scope``, else within the application's folder."""
+    parent = _open_scope.get()
+    if parent is None:
+        parent = f"{shared_folder(spark)}/factatlas-{spark.sparkContext.applicationId}"
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block into a new folder, and remove that folder afterwards.
+
+    DataFrames that were built inside the block cannot be used after it, so save them first.
+    """
+    folder = work_folder(spark, "scope")
+    system, own_folder = locate(spark, folder)
+    system.mkdirs(own_folder)
+    outer = _open_scope.set(folder)
+    try:
+        yield
+    finally:
+        _open_scope.reset(outer)
+        system.delete(own_folder, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,13 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from factatlas.operators.skew import prefilter
+from factatlas.skew.joins import matching_rows, prefilter
 from factatlas.sources import files
 from factatlas.sources.store import Store
-from factatlas.sources.workspace import materialize
+from factatlas.sources.workspace import materialize, scratch_scope
 
 FILES_PER_BATCH = 1000
 
+# Writes the effect of one batch into a store, without publishing it.
+Stage = Callable[[Store, DataFrame], None]
+
 
 def read_feed(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
@@ -30,10 +33,7 @@ def read_feed(
 
 
 def keep_current(
-    feed: DataFrame,
-    path: str,
-    stage: Callable[[Store, DataFrame], None],
-    interval: str | None = None,
+    feed: DataFrame, path: str, stage: Stage, interval: str | None = None
 ) -> StreamingQuery:
     """Start applying a feed to the store at a path, going on where the last run stopped.
 
@@ -41,14 +41,16 @@ def keep_current(
     ends when it has caught up.
     """
 
-    def apply(batch: DataFrame, number: int) -> None:
+    def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, path)
-        if store.notes.get("batch") != number:
+        if store.notes.get("batch") == number:
+            return
+        with scratch_scope(store.spark):
             stage(store, batch)
-            store.publish(batch=number)
+        store.publish(batch=number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = feed.writeStream.foreachBatch(apply).trigger(**trigger)
+    writer = feed.writeStream.foreachBatch(apply_once).trigger(**trigger)
     return writer.option("checkpointLocation", f"{path}/checkpoint").start()
 
 
@@ -66,9 +68,11 @@ def merge_into(
     key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Replace the saved rows with the keys of ``rows`` by the merge of the old and the new."""
+    """Replace the saved rows with the keys of ``rows`` by the ``merge`` of the old and the new.
+
+    ``merge`` must accept its own output, as sums and minimums do.
+    """
     if table in store:
         rows = materialize(merge(rows))
-        saved = prefilter(store.read(table), rows, key).join(rows, list(key), "left_semi")
-        rows = rows.unionByName(saved)
+        rows = rows.unionByName(matching_rows(store.read(table), rows, key))
     store.upsert(table, merge(rows), key)

@@ -1,31 +1,22 @@
-"""Streams of dump files and of page revisions. Each job saves its tables in a ``Store``."""
+"""Streams of dump files and of page revisions. Each job keeps its tables in a ``Store``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from factatlas.functions.markup import prepared
-from factatlas.functions.text import tokens
-from factatlas.operators.indexing import DEFAULT_FIELD
-from factatlas.operators.revisions import EDIT_ORDER, latest_revisions, revision_texts
-from factatlas.operators.skew import prefilter
 from factatlas.plans.extraction import kept_records, page_outcomes
-from factatlas.plans.indexing import article_documents
-from factatlas.plans.updates import stage_revisions
+from factatlas.plans.updates import stage_revisions, stage_texts
 from factatlas.schemas import FACTS
 from factatlas.sources import dumps
-from factatlas.sources.index_files import stage_document_changes, stage_index
 from factatlas.sources.store import Store
-from factatlas.sources.tables import spread
-from factatlas.sources.workspace import materialize
-from factatlas.streaming.feeds import FILES_PER_BATCH, keep_current, merge_into, unseen
+from factatlas.streaming.feeds import FILES_PER_BATCH, keep_current, merge_into
 
 
 def _first_and_count(titles: DataFrame) -> DataFrame:
     return (
         titles.groupBy("title")
         .agg(
-            F.expr("sum(record_count) AS record_count"),
+            F.sum("record_count").alias("record_count"),
             F.min(F.struct("page_id", *FACTS)).alias("first"),
         )
         .select("title", "record_count", "first.*")
@@ -46,7 +37,10 @@ def follow_dumps(
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Keep ``titles``, each title's first record and count, from dump files as they arrive."""
+    """Keep ``titles``, each title's first record and count, from dump files as they arrive.
+
+    Damaged pages go to the table ``quarantine``.
+    """
     feed = dumps.stream_pages(spark, folder, files_per_batch)
     return keep_current(feed, path, _stage_dump_pages, interval)
 
@@ -56,19 +50,6 @@ def follow_records(revisions: DataFrame, path: str, interval: str | None = None)
     return keep_current(revisions, path, stage_revisions, interval)
 
 
-def _stage_texts(store: Store, revisions: DataFrame) -> None:
-    known = prefilter(store.read("pages"), revisions, ["page_id"]) if "pages" in store else None
-    changes = materialize(latest_revisions(revisions, known))
-    store.upsert("pages", changes.select("page_id", *EDIT_ORDER), ["page_id"])
-    added = article_documents(spread(changes.where("wikitext IS NOT NULL")))
-    if "docs" not in store:
-        stage_index(store, added, [DEFAULT_FIELD])
-        return
-    ids = changes.selectExpr("page_id AS doc_id")
-    removed = prefilter(store.read("docs"), ids, ["doc_id"]).join(ids, "doc_id", "left_semi")
-    stage_document_changes(store, materialize(removed), materialize(added))
-
-
 def follow_text_index(
     revisions: DataFrame, path: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -76,59 +57,4 @@ def follow_text_index(
 
     The path may be new, or hold the index of a dump that the revisions continue.
     """
-    return keep_current(revisions, path, _stage_texts, interval)
-
-
-def search_matches(revisions: DataFrame, search_terms: DataFrame) -> DataFrame:
-    """Distinct pairs of a search and a revision whose text holds all the search's terms."""
-    words = F.array_distinct(tokens(prepared("wikitext")))
-    return (
-        revision_texts(revisions)
-        .select("page_id", *EDIT_ORDER, F.explode(words).alias("term"))
-        .join(search_terms, "term")
-        .groupBy("search_id", "needed", "page_id", *EDIT_ORDER)
-        .agg(F.expr("count(DISTINCT term) AS found"))
-        .where("found = needed")
-        .drop("found", "needed")
-    )
-
-
-def _earliest_and_count(alerts: DataFrame) -> DataFrame:
-    return (
-        alerts.groupBy("search_id", "page_id")
-        .agg(
-            F.expr("min(struct(first_edited_at, first_revision_id)) AS first"),
-            F.expr("sum(matching_revisions) AS matching_revisions"),
-        )
-        .select(
-            "search_id",
-            "page_id",
-            "first.first_revision_id",
-            "first.first_edited_at",
-            "matching_revisions",
-        )
-    )
-
-
-def follow_alerts(
-    revisions: DataFrame, searches: DataFrame, path: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep ``alerts``: one row per saved search and page that has ever matched it."""
-    search_terms = materialize(
-        searches.select("search_id", F.array_distinct(tokens("query_text")).alias("words"))
-        .selectExpr("search_id", "size(words) AS needed", "explode(words) AS term")
-    )
-
-    def stage(store: Store, batch: DataFrame) -> None:
-        fresh = unseen(store, "seen", spread(batch, "revision_id"), "revision_id")
-        alerts = search_matches(fresh, search_terms).selectExpr(
-            "search_id",
-            "page_id",
-            "revision_id AS first_revision_id",
-            "edited_at AS first_edited_at",
-            "1 AS matching_revisions",
-        )
-        merge_into(store, "alerts", alerts, ["search_id", "page_id"], _earliest_and_count)
-        store.append("seen", fresh.select("revision_id").distinct())
-
-    return keep_current(revisions, path, stage, interval)
+    return keep_current(revisions, path, stage_texts, interval)

@@ -1,14 +1,13 @@
-"""Streams of search requests. Each job saves its tables in a ``Store``."""
+"""Streams of search requests. Each job keeps its tables in a ``Store``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factatlas.search.answers import reply_summaries
-from factatlas.search.requests import ERROR_STATUSES, EXIT_LINE, parse_requests
+from factatlas.search.requests import ERROR_STATUSES, EXIT_LINE, distinct_requests, parse_requests
 from factatlas.sources.index_files import read_index
 from factatlas.sources.store import Store
-from factatlas.sources.workspace import materialize
 from factatlas.streaming.feeds import keep_current, merge_into, unseen
 
 # Times are compared in microseconds since the epoch, which no session time zone can shift.
@@ -16,16 +15,20 @@ SECOND = 1_000_000
 HOUR = 3600 * SECOND
 VISIT_GAP = HOUR // 2
 MAX_VISIT_DELAY = 24 * HOUR
-DELAY = "(unix_micros(received_at) - unix_micros(requested_at))"
 
 
-def _period_start(time: str, length: int) -> str:
-    return f"timestamp_micros(unix_micros({time}) - pmod(unix_micros({time}), {length}))"
+def _elapsed(start: Column | str, end: Column | str) -> Column:
+    return F.unix_micros(end) - F.unix_micros(start)
 
 
-def _new_requests(store: Store, table: str, batch: DataFrame) -> DataFrame:
-    """The requests of a batch that a saved table does not list yet, once each."""
-    return materialize(unseen(store, table, batch, "request_id").dropDuplicates(["request_id"]))
+def _period_start(time: str, length: int) -> Column:
+    micros = F.unix_micros(time)
+    return F.timestamp_micros(micros - F.pmod(micros, length))
+
+
+def _log_new_requests(store: Store, batch: DataFrame) -> DataFrame:
+    """Add a batch's requests to the table ``seen``, once each, and return those that are new."""
+    return store.append("seen", unseen(store, "seen", batch, "request_id").distinct())
 
 
 def follow_replies(
@@ -37,7 +40,7 @@ def follow_replies(
     """
 
     def stage(store: Store, batch: DataFrame) -> None:
-        fresh = parse_requests(_new_requests(store, "replies", batch))
+        fresh = distinct_requests(unseen(store, "replies", batch, "request_id"))
         store.append("replies", reply_summaries(read_index(store.spark, index_path), fresh))
 
     return keep_current(requests, path, stage, interval)
@@ -45,23 +48,21 @@ def follow_replies(
 
 def _hourly_totals(hours: DataFrame) -> DataFrame:
     return hours.groupBy("hour_start", "answer_field").agg(
-        *(F.expr(f"sum({count}) AS {count}") for count in ("requests", "plain_requests", "errors")),
-        F.expr("max(max_delay_seconds) AS max_delay_seconds"),
+        *(F.sum(count).alias(count) for count in ("requests", "plain_requests", "errors")),
+        F.max("max_delay_seconds").alias("max_delay_seconds"),
     )
 
 
 def _stage_hours(store: Store, batch: DataFrame) -> None:
-    fresh = _new_requests(store, "seen", batch)
-    hours = parse_requests(fresh).selectExpr(
-        f"{_period_start('requested_at', HOUR)} AS hour_start",
-        "coalesce(answer_field, 'none') AS answer_field",
-        "1 AS requests",
-        "int(plain) AS plain_requests",
-        f"int(status IN {ERROR_STATUSES}) AS errors",
-        f"{DELAY} / {SECOND} AS max_delay_seconds",
+    hours = parse_requests(_log_new_requests(store, batch)).select(
+        _period_start("requested_at", HOUR).alias("hour_start"),
+        F.coalesce("answer_field", F.lit("none")).alias("answer_field"),
+        F.lit(1).alias("requests"),
+        F.col("plain").cast("int").alias("plain_requests"),
+        F.col("status").isin(*ERROR_STATUSES).cast("int").alias("errors"),
+        (_elapsed("requested_at", "received_at") / SECOND).alias("max_delay_seconds"),
     )
     merge_into(store, "hours", hours, ["hour_start", "answer_field"], _hourly_totals)
-    store.append("seen", fresh.select("request_id"))
 
 
 def follow_traffic(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
@@ -69,14 +70,15 @@ def follow_traffic(requests: DataFrame, path: str, interval: str | None = None)
     return keep_current(requests, path, _stage_hours, interval)
 
 
-def _combine_spans(spans: DataFrame, part: str) -> DataFrame:
+def _combine_spans(spans: DataFrame, part: Column) -> DataFrame:
     return (
-        spans.groupBy("session_id", F.expr(f"{part} AS part"))
+        spans.withColumn("part", part)
+        .groupBy("session_id", "part")
         .agg(
-            F.expr("min(started_at) AS started_at"),
-            F.expr("max(ended_at) AS ended_at"),
-            F.expr("sum(requests) AS requests"),
-            F.expr("bool_or(exited) AS exited"),
+            F.min("started_at").alias("started_at"),
+            F.max("ended_at").alias("ended_at"),
+            F.sum("requests").alias("requests"),
+            F.bool_or("exited").alias("exited"),
         )
         .drop("part")
     )
@@ -88,28 +90,25 @@ def merge_visits(spans: DataFrame) -> DataFrame:
     Spans that start within the same half hour surely belong together and are combined first.
     However busy a session is, its window then holds at most 48 rows a day.
     """
-    in_order = "PARTITION BY session_id ORDER BY started_at"
-    busy_until = f"max(ended_at) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    numbered = (
-        _combine_spans(spans, _period_start("started_at", VISIT_GAP))
-        .selectExpr("*", f"unix_micros(started_at) - unix_micros({busy_until}) AS idle")
-        .selectExpr("*", f"count_if(idle > {VISIT_GAP}) OVER ({in_order}) AS visit")
-    )
-    return _combine_spans(numbered, "visit")
+    in_order = Window.partitionBy("session_id").orderBy("started_at")
+    busy_until = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    half_hours = _combine_spans(spans, _period_start("started_at", VISIT_GAP))
+    marked = half_hours.withColumn("after_gap", _elapsed(busy_until, "started_at") > VISIT_GAP)
+    return _combine_spans(marked, F.count_if("after_gap").over(in_order))
 
 
 def _stage_visits(store: Store, batch: DataFrame) -> None:
-    fresh = _new_requests(store, "seen", batch.where("session_id IS NOT NULL"))
-    spans = fresh.where(f"{DELAY} <= {MAX_VISIT_DELAY}").selectExpr(
+    fresh = _log_new_requests(store, batch.where(F.isnotnull("session_id")))
+    is_too_late = _elapsed("requested_at", "received_at") > MAX_VISIT_DELAY
+    spans = fresh.where(~is_too_late).select(
         "session_id",
-        "requested_at AS started_at",
-        "requested_at AS ended_at",
-        "1 AS requests",
-        f"input_line <=> '{EXIT_LINE}' AS exited",
+        F.col("requested_at").alias("started_at"),
+        F.col("requested_at").alias("ended_at"),
+        F.lit(1).alias("requests"),
+        F.col("input_line").eqNullSafe(EXIT_LINE).alias("exited"),
     )
     merge_into(store, "visits", spans, ["session_id"], merge_visits)
-    store.append("late", fresh.where(f"{DELAY} > {MAX_VISIT_DELAY}"))
-    store.append("seen", fresh.select("request_id"))
+    store.append("late", fresh.where(is_too_late))
 
 
 def follow_visits(requests: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
