@@ -58,7 +58,7 @@ def _graded_pairs_with_bm25(index: Index, judgments: DataFrame) -> DataFrame:
     return (
         lookup_join(graded, queries.join(by_query, "query_id", "left"), ["query_id"], "doc_id")
         .select(*kept, F.inline_outer("clauses"))
-        .join(prefilter(term_lists(index), clauses, TERM), [*TERM, "doc_id"], "left")
+        .join(prefilter(term_lists(index), clauses, TERM), ["doc_id", *TERM], "left")
         .groupBy(kept)
         .agg(rounded(F.zeroifnull(F.sum(F.col("weight") * F.col("impact")))).alias("bm25"))
     )

@@ -29,15 +29,18 @@ def vocabulary_sizes(articles: DataFrame) -> DataFrame:
 
     Only the number of terms needs a sketch; postings are counted within each article.
     """
+    each_term = F.posexplode_outer(F.array_distinct("words"))
     opens_article = F.zeroifnull("place") == 0
     scopes = F.array(F.col("ns").cast("string"), F.lit("all"))
     return (
         _with_words(articles)
-        .select("*", F.posexplode_outer(F.array_distinct("words")).alias("place", "term"))
+        # Measured first, or every exploded row would carry a copy of all the words.
+        .withColumn("length", F.size("words"))
+        .select("ns", "merge_group", "length", each_term.alias("place", "term"))
         .groupBy("ns", "merge_group")
         .agg(
             F.count_if(opens_article).alias("articles"),
-            F.sum(F.when(opens_article, F.size("words"))).alias("tokens"),
+            F.sum(F.when(opens_article, F.col("length"))).alias("tokens"),
             F.hll_sketch_agg("term", VOCABULARY_SKETCH_BITS).alias("terms"),
             F.count("term").alias("postings"),
         )

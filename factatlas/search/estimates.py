@@ -9,7 +9,7 @@ from factatlas.operators.documents import DEFAULT_FIELD
 from factatlas.operators.index import TERM, Index
 from factatlas.search.batch import keyword_terms
 from factatlas.search.bm25 import SCORE_SCALE, term_lists, weigh
-from factatlas.search.ranking import PAIR, add_up, rank_hits, read_lists, score_candidates
+from factatlas.search.ranking import PAIR, add_up, rank_hits, read_lists, scored
 from factatlas.search.requests import hand_out
 from factatlas.skew.joins import lookup_join, prefilter
 from factatlas.skew.topk import top_per_group
@@ -66,7 +66,8 @@ def nearly_best_hits(
     challengers = read_lists(promising, lists).where(weight * F.col("impact") > bar)
     champions = bounded.select("query_id", F.explode("champions").alias("doc_id"))
     candidates = champions.union(challengers.select(PAIR)).distinct()
-    return rank_hits(add_up(score_candidates(candidates, clauses, lists)), k)
+    looked_up = candidates.join(clauses, "query_id").join(lists, ["doc_id", *TERM])
+    return rank_hits(add_up(scored(looked_up)), k)
 
 
 def estimated_totals(index: Index, requests: DataFrame) -> DataFrame:

@@ -42,20 +42,27 @@ def _disjoint_parts(index: Index, queries: DataFrame) -> DataFrame:
     )
 
 
-def _part_members(index: Index, parts: DataFrame) -> DataFrame:
-    """``part_id`` and ``doc_id`` of the documents in each distinct part."""
-    member = ["part_id", "doc_id"]
+def _part_counts(index: Index, parts: DataFrame, facet: str) -> DataFrame:
+    """For each distinct ``part_id`` and value of the facet, the ``count`` of its documents."""
     postings = index.postings.select("term", "doc_id")
-    postings = prefilter(postings, parts.select(F.inline("any_of")), ["term"])
-    wanted = parts.dropDuplicates(["part_id"]).select("part_id", "none_of", F.inline("any_of"))
-    return (
-        read_lists(wanted, postings, ["term"], reader="part_id")
-        .select(*member, F.explode_outer("none_of").alias("term"))
-        .join(postings.withColumn("is_held", F.lit(True)), ["term", "doc_id"], "left")
-        .groupBy(member)
-        .agg(F.count("is_held").alias("commoner_terms"))
-        .where(F.col("commoner_terms") == 0)
-        .select(member)
+    commoner_terms = parts.select(F.explode("none_of").alias("term")).distinct()
+    held = (
+        prefilter(postings, commoner_terms, ["term"])
+        .groupBy("doc_id")
+        .agg(F.collect_list("term").alias("held"))
+    )
+    docs = materialize(index.docs.select("doc_id", facet).join(held, "doc_id", "left"))
+
+    wanted = parts.drop("query_id").distinct().select("part_id", "none_of", F.inline("any_of"))
+    belongs_elsewhere = F.coalesce(F.arrays_overlap("none_of", "held"), F.lit(False))
+    return materialize(
+        read_lists(wanted, prefilter(postings, wanted, ["term"]), ["term"], reader="part_id")
+        .select("part_id", "doc_id", "none_of")
+        .distinct()
+        .join(docs, "doc_id")
+        .where(~belongs_elsewhere)
+        .groupBy("part_id", facet)
+        .count()
     )
 
 
@@ -69,8 +76,7 @@ def facet_counts(
     """
     index = index.in_field(DEFAULT_FIELD)
     parts = _disjoint_parts(index, queries)
-    members = _part_members(index, parts).join(index.docs, "doc_id")
-    counts = materialize(members.groupBy("part_id", facet).count())
+    counts = _part_counts(index, parts, facet)
     part_sizes = counts.groupBy("part_id").agg(
         F.count("*").alias("size"), F.sum("count").alias("matches")
     )

@@ -7,15 +7,15 @@ query is a set of *clauses*: rows with ``query_id``, the key of a list, that lis
 Joining clauses to lists costs queries times list size. That grows quadratically with the data
 once common words are searched, so large batches share the work on long lists:
 
-1. A query's long lists, from the shortest to the longest, form *tails*: (a, b, c), (b, c), (c).
-2. Many queries have the same tails. Each distinct tail is ranked once, as if it were a query,
-   over the documents of its first list only. Its best documents are its *leaders*.
-3. A query's candidates are the documents of its short lists and the leaders of its tails. Only
-   these are scored in full.
+1. The documents on a query's short lists are scored in full, by looking them up in its long ones.
+2. The long lists, from the shortest to the longest, form *tails*: (a, b, c), (b, c) and (c). Many
+   queries have the same tails. Each distinct tail is ranked once, as if it were a query, over the
+   documents of its first list. Its best ``k`` documents are its *leaders*.
+3. A query's hits are the best among its fully scored documents and the leaders of its tails.
 
 No winner is missed. A document on none of the short lists scores the same in the query as in the
-tail that starts with the first list it is on. The query's other clauses can only raise scores, so
-if ``k`` documents beat it in that tail, they also beat it in the query.
+tail that starts with the first list it is on. Further clauses can only raise a score, so if ``k``
+documents beat it in that tail they also beat it in the query, and no tail ever overrates it.
 """
 
 from collections.abc import Callable, Sequence
@@ -41,6 +41,11 @@ SHARED_LISTS = 4
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def scored(rows: DataFrame) -> DataFrame:
+    """Add the ``score`` that a clause gives to a document of its list."""
+    return rows.withColumn("score", F.col("weight") * F.col("impact"))
+
+
 def add_up(scores: DataFrame) -> DataFrame:
     """A document matches if any clause does, and scores their sum."""
     return scores.groupBy(PAIR).agg(F.sum("score").alias("score"))
@@ -52,10 +57,6 @@ def rank_hits(hits: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k)
 
 
-def _scored(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("score", F.col("weight") * F.col("impact"))
-
-
 def read_lists(
     clauses: DataFrame, lists: DataFrame, key: Sequence[str] = TERM, reader: str = "query_id"
 ) -> DataFrame:
@@ -66,76 +67,74 @@ def read_lists(
     return HotKeys.of_sizes(sizes, key).join(lists, clauses, "doc_id", reader)
 
 
-def score_candidates(
-    candidates: DataFrame, clauses: DataFrame, lists: DataFrame, key: Sequence[str] = TERM
-) -> DataFrame:
-    """Clause scores for only the given pairs of ``query_id`` and ``doc_id``."""
-    return _scored(candidates.join(clauses, "query_id").join(lists, [*key, "doc_id"]))
-
-
-def _own_and_shared(clauses: DataFrame, short: int) -> tuple[DataFrame, DataFrame]:
-    """The clauses whose lists are read for their query alone, and those that go into tails.
+def _own_and_shared(clauses: DataFrame, short: int) -> DataFrame:
+    """Per query, the ``own`` clauses that it reads by itself and the ``shared`` ones, as arrays.
 
-    A query's own negated lists hold at most ``short`` documents between them.
+    Shared clauses run from the shortest list to the longest, negated ones last. A query's own
+    negated lists hold at most ``short`` documents between them.
     """
     siblings = Window.partitionBy("query_id", "negated").orderBy(F.desc("size"))
     is_among_longest = (F.col("size") > short) & (F.row_number().over(siblings) <= SHARED_LISTS)
     with_shorter_ones = F.sum("size").over(siblings.rowsBetween(0, Window.unboundedFollowing))
     is_shared = F.when(F.col("negated"), with_shorter_ones > short).otherwise(is_among_longest)
-    marked, shared = materialize(clauses.withColumn("shared", is_shared)), F.col("shared")
-    return marked.where(~shared).drop(shared), marked.where(shared).drop(shared)
-
+    details = [c for c in clauses.columns if c not in ("query_id", "negated", "size")]
+    clause = F.struct("negated", "size", *details)
+    return materialize(
+        clauses.withColumn("is_shared", is_shared)
+        .groupBy("query_id")
+        .agg(
+            F.collect_list(F.when(~F.col("is_shared"), clause)).alias("own"),
+            F.sort_array(F.collect_list(F.when(F.col("is_shared"), clause))).alias("shared"),
+        )
+    )
 
-def _tails(shared: DataFrame) -> DataFrame:
-    """One row per query and ``tail``, an array of clauses, with a ``tail_id`` for its content.
 
-    Negated clauses sort last, so they are part of every tail and start none.
-    """
-    details = [c for c in shared.columns if c not in ("query_id", "negated", "size")]
-    in_order = F.sort_array(F.collect_list(F.struct("negated", "size", *details)))
-    return materialize(
-        shared.groupBy("query_id")
-        .agg(in_order.alias("clauses"))
-        .select("*", F.posexplode("clauses").alias("place", "first"))
-        .where(~F.col("first.negated"))
-        .select("query_id", items_from("clauses", F.col("place") + 1).alias("tail"))
-        .withColumn("tail_id", digest("tail"))
+def _clause_scores(read: DataFrame, lists: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The scores from the lists that were read, and from each row's ``shared`` clauses."""
+    looked_up = (
+        read.select(*PAIR, F.posexplode("shared").alias("place", "clause"))
+        .select(*PAIR, "place", "clause.*")
+        .join(lists, ["doc_id", *key])
+        # A document that was read on two lists has been looked up twice.
+        .distinct()
     )
+    return scored(read.drop("shared").unionByName(looked_up.drop("place")))
 
 
-def _tail_scores(tails: DataFrame, lists: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Clause scores of each distinct tail on its first list, with the tail in place of a query."""
-    first_clauses = tails.dropDuplicates(["tail_id"]).select(
-        F.col("tail_id").alias("query_id"),
-        "tail",
-        *(F.col("tail")[0][column].alias(column) for column in (*key, "size")),
+def _leaders(
+    queries: DataFrame, lists: DataFrame, k: int, combine: Combine, key: Sequence[str]
+) -> DataFrame:
+    """For each query, the leaders of all its tails with their scores in them."""
+    tails = (
+        queries.select("query_id", "shared", F.posexplode("shared").alias("place", "first"))
+        .where(~F.col("first.negated"))
+        .withColumn("shared", items_from("shared", F.col("place") + 2))
+        .withColumn("tail_id", digest("first", "shared"))
     )
-    visits = read_lists(first_clauses, lists, key).select(*PAIR, F.inline("tail"))
-    return _scored(visits.join(lists, [*key, "doc_id"]))
+    distinct_tails = tails.select(F.col("tail_id").alias("query_id"), "first.*", "shared").distinct()
+    scores = _clause_scores(read_lists(distinct_tails, lists, key), lists, key)
+    leaders = rank_hits(combine(scores), k).withColumnRenamed("query_id", "tail_id")
+    return lookup_join(tails, leaders, ["tail_id"], "query_id", matches_each=k).select(*PAIR, "score")
 
 
-def _candidate_scores(
+def _contenders(
     clauses: DataFrame, lists: DataFrame, k: int, combine: Combine, key: Sequence[str]
 ) -> DataFrame:
-    """Clause scores for a set of documents that is sure to contain each query's best ``k``."""
-    short = SHORT_LIST.of(clauses.sparkSession)
-    if "negated" in clauses.columns:
-        # A query's own negated lists can knock out this many of a tail's leaders.
-        k += short
-    else:
+    """Hits among which each query's best ``k`` are sure to be, and to have their true scores."""
+    short, has_negation = SHORT_LIST.of(clauses.sparkSession), "negated" in clauses.columns
+    if not has_negation:
         clauses = clauses.withColumn("negated", F.lit(False))
     lists = materialize(prefilter(lists, clauses, key))
-    own, shared = _own_and_shared(clauses, short)
-
-    tails = _tails(shared)
-    leaders = rank_hits(combine(_tail_scores(tails, lists, key)), k)
-    leaders = leaders.select(F.col("query_id").alias("tail_id"), "doc_id")
-    inherited = lookup_join(tails, leaders, ["tail_id"], "query_id", matches_each=k)
-
-    own_scores = _scored(read_lists(own, lists, key))
-    unfinished = own_scores.join(shared.select("query_id"), "query_id", "left_semi")
-    candidates = unfinished.select(PAIR).union(inherited.select(PAIR)).distinct()
-    return own_scores.unionByName(score_candidates(candidates, shared, lists, key))
+    queries = _own_and_shared(clauses, short)
+    read = read_lists(queries.select("query_id", F.inline("own"), "shared"), lists, key)
+    if has_negation:
+        # A query's own negated lists can strike out some leaders, so there have to be spare ones.
+        leaders = _leaders(queries, lists, k + short, combine, key)
+        leaders = leaders.join(read.where(F.col("negated")), PAIR, "left_anti")
+    else:
+        leaders = _leaders(queries, lists, k, combine, key)
+    fully_scored = combine(_clause_scores(read, lists, key))
+    return fully_scored.unionByName(leaders).groupBy(PAIR).agg(F.max("score").alias("score"))
 
 
 def top_matches(
@@ -153,10 +152,8 @@ def top_matches(
     clauses = materialize(clauses)
     pairs = clauses.agg(F.sum("size")).first()[0] or 0
     if pairs <= DIRECT_PAIRS.of(clauses.sparkSession):
-        scores = _scored(clauses.join(lists, list(key)))
-    else:
-        scores = _candidate_scores(clauses, lists, k, combine, key)
-    return rank_hits(combine(scores), k)
+        return rank_hits(combine(scored(clauses.join(lists, list(key)))), k)
+    return rank_hits(_contenders(clauses, lists, k, combine, key), k)
 
 
 def top_for_terms(

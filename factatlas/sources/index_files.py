@@ -1,6 +1,6 @@
 """Saved indexes. Readers see the index as it was before a change or as it is after it.
 
-Postings and term statistics lie in one folder per field and bucket of terms, and are sorted by
+Postings and term statistics lie in one folder per bucket of terms, and are sorted by field and
 term within each file. A search for a few words opens only their folders.
 """
 
@@ -27,7 +27,7 @@ def stage_index(store: Store, docs: DataFrame, fields: Sequence[str] = COUNTRY_F
     stored = store.replace("docs", docs)
     wanted = math.ceil(store.size_in_bytes("docs") / BUCKET_BYTES.of(store.spark))
     buckets = min(max(wanted, 1), MAX_BUCKETS)
-    layout = Layout(partition_by=["field", "bucket"], sort_by=["term"], gather=buckets > 1)
+    layout = Layout(partition_by=["bucket"], sort_by=TERM, gather=buckets > 1)
 
     inverted = indexing.invert(spread(stored, "doc_id"), fields)
     postings = store.replace("postings", with_bucket(inverted, buckets), layout)

@@ -38,6 +38,12 @@ def test_vocabulary_sizes(articles, texts):
         assert found[scope] == [len(members), sum(map(len, members)), terms, postings]
 
 
+def test_a_huge_article_takes_linear_memory(spark):
+    huge = frame(spark, [(0, " ".join(f"w{n}" for n in range(200_000)))], ARTICLES)
+    found = sketches.vocabulary_sizes(huge)
+    assert rows_of(found, "tokens", "approx_postings") == [(200_000, 200_000)] * 2
+
+
 def test_frequent_terms(articles, texts):
     counts = Counter(word for words in texts for word in words)
     total = counts.total()

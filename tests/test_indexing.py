@@ -93,7 +93,7 @@ def test_a_search_opens_only_the_folders_of_its_terms(spark, texts, tmp_path):
     hits = single.search_terms(index, accented)
     assert f"EqualTo(term,{accented})" in plan_of(hits)
 
-    for file in Path(tmp_path, "data").glob("*/field=*/bucket=*/*.parquet"):
+    for file in Path(tmp_path, "data").glob("*/bucket=*/*.parquet"):
         terms = pq.ParquetFile(file).read()["term"].to_pylist()
         assert terms == sorted(terms)
         if accented not in terms:
