@@ -8,7 +8,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from factatlas.operators.articles import drop_copies, drop_incomplete
 from factatlas.operators.extraction import page_records
@@ -16,6 +16,7 @@ from factatlas.plans import answering, extraction, indexing, updates
 from factatlas.profiles import COUNTRY, SETTLEMENT, Profile
 from factatlas.queries.catalog import named_queries
 from factatlas.schemas import REQUESTS, REVISIONS, TABLES
+from factatlas.search import single
 from factatlas.search.answers import answer_line
 from factatlas.search.ranking import TOP_K
 from factatlas.session import build_session
@@ -53,6 +54,7 @@ ARGUMENTS = {
     "index": {"help": "the path of a saved index"},
     "store": {"help": "the path at which the job keeps its tables"},
     "line": {"help": "a flag and a query in quotes, such as '-cap euro'"},
+    "words": {"help": "the words to look for, in quotes"},
     "requests": {"help": "Parquet files of search requests"},
     "revisions": {"help": "Parquet files of page revisions"},
     "searches": {"help": "Parquet files with search_id and query_text"},
@@ -65,8 +67,8 @@ ARGUMENTS = {
         "default": COUNTRY,
         "help": f"{', '.join(PROFILES)}, or a JSON file with the fields of a Profile",
     },
-    "--hits": {"type": _positive, "default": TOP_K, "help": "hits per query (default: %(default)s)"},
-    "--any-syntax": {"action": "store_true", "help": "also answer queries that are not plain words"},
+    "--hits": {"type": _positive, "default": TOP_K, "help": "per query (default: %(default)s)"},
+    "--any-syntax": {"action": "store_true", "help": "also answer queries that use syntax"},
     "--with-index": {"action": "store_true", "help": "also keep an index of the records"},
     "--files-per-step": {"type": _positive, "default": extraction.FILES_PER_STEP},
     "--max-steps": {"type": _positive, "help": "stop after this many steps"},
@@ -87,9 +89,13 @@ def _command(*arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
+def _by_rank(hits: DataFrame) -> list[Row]:
+    """The hits of one search, which are at most ``--hits`` rows."""
+    return sorted(hits.collect(), key=lambda hit: hit.rank)
+
+
 def _print_answers(answers: DataFrame) -> None:
-    """The answers to one line are at most ``--hits`` rows."""
-    rows = sorted(answers.collect(), key=lambda row: row.rank)
+    rows = _by_rank(answers)
     print(f"{rows[0].hit_count} hits, {len(rows)} with an answer." if rows else "No answer.")
     for row in rows:
         print(row.rank, row.country_name, row.answer, sep="\t")
@@ -157,6 +163,15 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _print_answers(answer_line(read_index(spark, args.index), args.line, args.hits))
 
 
+@_command("index", "words", "--hits")
+def search_articles(spark: SparkSession, args: Namespace) -> None:
+    """Print the titles of the best articles for some words, from a full-text index."""
+    index = read_index(spark, args.index)
+    best = single.top_hits(single.search_terms(index, args.words), args.hits)
+    for hit in _by_rank(single.fetch_documents(best, index.docs.select("doc_id", "title"))):
+        print(hit.rank, hit.title, hit.score, sep="\t")
+
+
 @_command("index", "requests", "output", "--hits", "--any-syntax")
 def answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a table of requests, from an index of records."""
@@ -240,13 +255,13 @@ def show(spark: SparkSession, args: Namespace) -> None:
 
 @_command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
-    """Fold all updates into a store's tables, and list the folders that it no longer uses."""
+    """Fold all updates into a store's tables, and list the paths that it no longer uses."""
     store = Store(spark, args.store)
     if not store.version:
         raise FileNotFoundError(f"Nothing has been published at {args.store}.")
     store.compact()
     store.publish()
-    print(*store.unused_folders(), sep="\n")
+    print(*store.unused_paths(), sep="\n")
 
 
 @_command("name", "tables", "--save")

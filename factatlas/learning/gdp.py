@@ -73,7 +73,8 @@ def _level_on_line() -> Column:
 def _with_group_effect(examples: DataFrame, training: DataFrame) -> DataFrame:
     """Add ``effect``: how far countries of the same currency and languages lie off the line."""
     groups = (
-        training.select("fold", F.inline("groups"), (F.col("level") - _level_on_line()).alias("gap"))
+        training.withColumn("gap", F.col("level") - _level_on_line())
+        .select("fold", "gap", F.inline("groups"))
         .groupBy(GROUP)
         .agg(F.sum("gap").alias("gaps"), F.count("*").alias("members"))
     )

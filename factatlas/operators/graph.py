@@ -19,6 +19,8 @@ from factatlas.sources.workspace import materialize
 DAMPING = 0.85
 RANK_STEPS_PER_SAVE = 12
 SEARCH_STEPS_PER_SAVE = 5
+# A very deep search merges what it has found now and then, or its plans would keep growing.
+SEARCH_STEPS_PER_MERGE = 8 * SEARCH_STEPS_PER_SAVE
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -66,6 +68,8 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
         level += SEARCH_STEPS_PER_SAVE
         found = materialize(frontier.join(visited, "node", "left_anti"))
         visited, frontier = visited.union(found), found.where(F.col("depth") == level)
+        if level % SEARCH_STEPS_PER_MERGE == 0:
+            visited = materialize(visited)
     return visited
 
 

@@ -9,12 +9,13 @@ from factatlas.operators.records import group_by_title
 from factatlas.profiles import COUNTRY, Profile
 from factatlas.schemas import LEDGER
 from factatlas.sources import dumps, record_files
-from factatlas.sources.files import require_new
+from factatlas.sources.files import drafted
 from factatlas.sources.store import Store
-from factatlas.sources.tables import save_table
+from factatlas.sources.tables import reopen, save_table
 from factatlas.sources.workspace import materialize, scratch_scope
 
 FILES_PER_STEP = 1000
+OUTPUT_TABLES = ("quarantine", "records")
 
 
 def page_outcomes(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
@@ -53,17 +54,15 @@ def extract_dump(
 ) -> DataFrame:
     """Extract a dump's records, save them grouped by title, and return them reopened.
 
-    Writes ``output/records`` and, for damaged pages, ``output/quarantine``. Earlier output is
-    never overwritten.
+    Writes ``output/records`` and, for damaged pages, ``output/quarantine``. Finished output is
+    never overwritten, and a failed run leaves neither behind.
     """
-    target, quarantine = f"{output}/records", f"{output}/quarantine"
-    require_new(spark, target, quarantine)
-    with scratch_scope(spark):
+    with drafted(spark, output, *OUTPUT_TABLES) as (quarantine, target), scratch_scope(spark):
         outcomes = page_outcomes(dumps.read_pages(spark, dump), profile)
         grouped = group_by_title(kept_records(outcomes).drop("file_name"))
         dumps.damaged_pages(outcomes).write.parquet(quarantine)
         record_files.write_records(grouped, target, file_format)
-    return record_files.read_records(spark, target, file_format, grouped.schema)
+    return record_files.read_records(spark, f"{output}/records", file_format, grouped.schema)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -136,13 +135,14 @@ def import_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
 
     Both tables say which file and line each row came from. Returns them reopened.
     """
-    target, quarantine = f"{output}/records", f"{output}/quarantine"
-    require_new(lines.sparkSession, target, quarantine)
-    with scratch_scope(lines.sparkSession):
+    spark = lines.sparkSession
+    with drafted(spark, output, *OUTPUT_TABLES) as (quarantine, target), scratch_scope(spark):
         parsed = materialize(record_files.parse_record_lines(lines))
         record_no = (F.col("place") + 1).alias("record_no")
         records = parsed.select("*", F.posexplode("records").alias("place", "record")).select(
             "line_id", "file_name", "line_no", "title", record_no, "record.*"
         )
         rejected = record_files.rejected_lines(parsed)
-        return save_table(records, target), save_table(rejected, quarantine)
+        rejected.write.parquet(quarantine)
+        records.write.parquet(target)
+    return reopen(records, f"{output}/records"), reopen(rejected, f"{output}/quarantine")

@@ -103,7 +103,8 @@ def amount(value: str) -> str:
     """A cleaned value as a number."""
     return f"""
         try_cast(if(regexp_matches({value}, {BARE}), regexp_extract({value}, {BARE}, 1),
-                    regexp_extract({value}, {SCALED}, 1) || CASE regexp_extract({value}, {SCALED}, 2)
+                    regexp_extract({value}, {SCALED}, 1)
+                    || CASE regexp_extract({value}, {SCALED}, 2)
                         WHEN 'million' THEN 'e6' WHEN 'billion' THEN 'e9'
                         WHEN 'trillion' THEN 'e12' END) AS DOUBLE)
     """
@@ -235,7 +236,8 @@ FACT_COVERAGE = f"""
 INFOBOX_PARAMETERS = rf"""
     WITH cut AS (
         SELECT page_id, string_split(
-            regexp_replace(prepared, '(?i)\{{\{{(\s*infobox)', chr(1) || '\1', 'g'), chr(1)) AS parts
+            regexp_replace(prepared, '(?i)\{{\{{(\s*infobox)', chr(1) || '\1', 'g'), chr(1)
+        ) AS parts
         FROM ({PREPARED_ARTICLES})
     ), tails AS (
         SELECT page_id, n::INT AS infobox_no, regexp_extract_all(
@@ -252,12 +254,14 @@ INFOBOX_PARAMETERS = rf"""
                sum(cuts::INT) OVER (PARTITION BY page_id, infobox_no ORDER BY i) AS piece_no
         FROM depths QUALIFY i < min(i) FILTER (depth = 0) OVER (PARTITION BY page_id, infobox_no)
     ), pieces AS (
-        SELECT page_id, infobox_no, piece_no, string_agg(if(cuts, '', mark), '' ORDER BY i) AS piece,
+        SELECT page_id, infobox_no, piece_no,
+               string_agg(if(cuts, '', mark), '' ORDER BY i) AS piece,
                first(piece) OVER (PARTITION BY page_id, infobox_no ORDER BY piece_no) AS head
         FROM inside GROUP BY page_id, infobox_no, piece_no
     )
     SELECT page_id, infobox_no,
-           (row_number() OVER (PARTITION BY page_id, infobox_no ORDER BY piece_no))::INT AS param_no,
+           (row_number() OVER (PARTITION BY page_id, infobox_no ORDER BY piece_no))::INT
+               AS param_no,
            trim(replace(lower(head), '_', ' '), blanks) AS infobox_type,
            trim(split_part(piece, '=', 1), blanks) AS param,
            trim(piece[strpos(piece, '=') + 1:], blanks) AS raw_value
@@ -288,7 +292,8 @@ POPULATION_SHARES = f"""
            regexp_extract(share, {SHARE}, 1)::DOUBLE AS share_percent
     FROM (
         SELECT *, generate_subscripts(shares, 1) AS i, unnest(shares) AS share
-        FROM (SELECT *, regexp_extract_all(raw_value, {SHARE}) AS shares FROM ({INFOBOX_PARAMETERS}))
+        FROM (SELECT *, regexp_extract_all(raw_value, {SHARE}) AS shares
+              FROM ({INFOBOX_PARAMETERS}))
     )
     SEMI JOIN ({COUNTRY_ARTICLES}) USING (page_id)
     WHERE param IN ('religion', 'ethnic_groups')

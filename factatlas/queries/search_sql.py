@@ -266,8 +266,6 @@ ARTICLE_HITS = f"""
     JOIN ({ARTICLES}) ON page_id = doc_id
 """
 
-ARTICLE_SCORES = _keyword_hits(SAVED_SEARCHES, ARTICLE_INDEX, "search_id", k=2**31 - 1)
-
 ARTICLE_PHRASE_HITS = f"""
     SELECT * EXCLUDE (length, words),
            array_to_string(words[greatest(first_pos - 4, 1):first_pos + length + 5], ' ') AS snippet

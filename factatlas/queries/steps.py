@@ -170,6 +170,12 @@ def to_fields(spark: SparkSession, tables: str) -> DataFrame:
     return documents.to_fields(inputs.documents(spark, tables))
 
 
+def tokenize(spark: SparkSession, tables: str) -> DataFrame:
+    """Every token of every article's prepared text, as the full-text index sees it."""
+    docs = documents.article_documents(drop_copies(inputs.articles(spark, tables)))
+    return indexing.tokenize(documents.to_fields(docs, inputs.CONTENT_ONLY))
+
+
 def index_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The document count and mean length that BM25 uses for each field."""
     return indexing.index_stats(indexing.build_postings(to_fields(spark, tables)))

@@ -70,6 +70,7 @@ RECORD_CONTENTS = f"""
     SELECT DISTINCT page_id, title, {index.CONTENT} AS content
     FROM ({index.rendered("FROM country_records")})
 """
+ARTICLE_TOKENS = index.tokens_of(index.ARTICLE_FIELDS)
 FIELD_LENGTHS = f"SELECT field, n, tokens, avgdl FROM ({index.FIELD_STATISTICS}) WHERE n > 0"
 SAVED_DICTIONARY = f"SELECT * EXCLUDE (idf) FROM ({index.TERM_STATISTICS})"
 

@@ -122,8 +122,8 @@ def tune_parameters(
     b_grid: Sequence[float] = B_GRID,
 ) -> DataFrame:
     """Mean NDCG on train and test queries for each ``k1`` and ``b``, and the train winner."""
-    grid = (F.struct(F.lit(k).alias("k1"), F.lit(b).alias("b")) for k, b in product(k1_grid, b_grid))
-    each_setting = F.inline(F.array(*grid))
+    grid = (F.struct(F.lit(k1), F.lit(b)) for k1, b in product(k1_grid, b_grid))
+    each_setting = F.inline(F.array(*grid)).alias(*SETTING)
     pairs = judged_pairs(judgments)
     achieved = (
         _hits_per_setting(index.in_field(DEFAULT_FIELD), distinct_queries(pairs), each_setting)

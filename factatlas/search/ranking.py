@@ -111,10 +111,11 @@ def _leaders(
         .withColumn("shared", items_from("shared", F.col("place") + 2))
         .withColumn("tail_id", digest("first", "shared"))
     )
-    distinct_tails = tails.select(F.col("tail_id").alias("query_id"), "first.*", "shared").distinct()
-    scores = _clause_scores(read_lists(distinct_tails, lists, key), lists, key)
+    as_queries = tails.select(F.col("tail_id").alias("query_id"), "first.*", "shared").distinct()
+    scores = _clause_scores(read_lists(as_queries, lists, key), lists, key)
     leaders = rank_hits(combine(scores), k).withColumnRenamed("query_id", "tail_id")
-    return lookup_join(tails, leaders, ["tail_id"], "query_id", matches_each=k).select(*PAIR, "score")
+    handed_out = lookup_join(tails, leaders, ["tail_id"], "query_id", matches_each=k)
+    return handed_out.select(*PAIR, "score")
 
 
 def _contenders(

@@ -17,22 +17,36 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every Column operation costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs add no JARs, and a class loader per session slows down every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
+# A local session is one JVM that does everything, so it is sized and tuned for throughput.
+LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        " -XX:InitialRAMPercentage=12 -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with ``DEFAULT_SETTINGS``, overridden by ``settings``."""
-    builder = SparkSession.builder.appName("factatlas")
+    """Start a session with the settings above, overridden by ``settings``."""
+    builder = SparkSession.builder.appName("factatlas").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=LOCAL_SETTINGS)
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply settings to the actions that run inside the block, and restore them afterwards."""
+    """Change settings for the length of a block. Other threads of the session see them too."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

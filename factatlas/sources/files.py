@@ -1,6 +1,8 @@
 """Small file operations on any Hadoop-compatible storage, and the names of input files."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, SparkSession
@@ -15,12 +17,32 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def require_new(spark: SparkSession, *paths: str) -> None:
-    """Refuse existing output paths before a costly job starts, rather than at its last write."""
-    for path in paths:
-        system, location = locate(spark, path)
-        if system.exists(location):
-            raise FileExistsError(f"{path} already exists and will not be overwritten.")
+def _require_new(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(f"{path} already exists and will not be overwritten.")
+
+
+def _move_into_place(spark: SparkSession, draft: str, path: str) -> None:
+    _require_new(spark, path)
+    system, target = locate(spark, path)
+    system.mkdirs(target.getParent())
+    if not system.rename(locate(spark, draft)[1], target):
+        raise OSError(f"Could not move {draft} to {path}.")
+
+
+@contextmanager
+def drafted(spark: SparkSession, folder: str, *names: str) -> Iterator[list[str]]:
+    """Hidden paths to write to, which get their names within a folder when the block succeeds.
+
+    Finished output is refused before the block starts. A job that failed can simply run again.
+    """
+    drafts = {f"{folder}/{name}": f"{folder}/_draft-{uuid.uuid4().hex}" for name in names}
+    for path in drafts:
+        _require_new(spark, path)
+    yield list(drafts.values())
+    for path, draft in drafts.items():
+        _move_into_place(spark, draft, path)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -62,18 +84,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def publish_text(spark: SparkSession, path: str, text: str, draft_folder: str) -> None:
-    """Make a small new file appear whole or not at all. An existing file is an error."""
-    system, target = locate(spark, path)
-    _, draft = locate(spark, f"{draft_folder}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new UTF-8 file."""
+    system, location = locate(spark, path)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    system.mkdirs(target.getParent())
-    if system.exists(target) or not system.rename(draft, target):
-        raise FileExistsError(f"Another writer has published {path}.")
 
 
 def source_file_name() -> Column:

@@ -155,16 +155,20 @@ class Store:
         version = self.version + 1
         tables = {name: asdict(table) for name, table in self._tables.items()}
         manifest = json.dumps({"version": version, "notes": self.notes, "tables": tables}, indent=1)
-        target = f"{self.path}/manifests/{version:012d}.json"
-        files.publish_text(self.spark, target, manifest, draft_folder=self.path)
+        with files.drafted(self.spark, self.path, f"manifests/{version:012d}.json") as (draft,):
+            files.write_text(self.spark, draft, manifest)
         self.version = version
 
-    def unused_folders(self) -> list[str]:
-        """Data of older versions and failed runs. It can go once no older reader needs it."""
+    def unused_paths(self) -> list[str]:
+        """What older versions and failed runs left behind. It can go once nobody reads it."""
         parts = [part for table in self._tables.values() for part in table.parts]
         used = {folder for part in parts for folder in (part.rows, part.keys)}
-        present = files.entry_names(self.spark, f"{self.path}/data")
-        return [f"{self.path}/data/{folder}" for folder in present if folder not in used]
+        folders = set(files.entry_names(self.spark, f"{self.path}/data")) - used
+        manifests = files.entry_names(self.spark, f"{self.path}/manifests")[:-1]
+        return [
+            *(f"{self.path}/data/{folder}" for folder in sorted(folders)),
+            *(f"{self.path}/manifests/{manifest}" for manifest in manifests),
+        ]
 
     def _write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> str:
         folder = f"{name}-{self.version + 1}-{uuid.uuid4().hex}"

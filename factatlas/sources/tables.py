@@ -15,10 +15,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
 
 
+def reopen(written: DataFrame, path: str) -> DataFrame:
+    """The rows that were written to a path, read from there in their own schema."""
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def save_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write rows to a new folder and return them reopened. An existing folder is an error."""
     rows.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return reopen(rows, path).select(*rows.columns)
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -26,10 +31,10 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.sql("VALUES (0)")
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
+def spread(scan: DataFrame, *row_id: str) -> DataFrame:
     """Give every core a share of a file scan that has too few splits for costly text work.
 
     A scan of real size has more splits than the cluster has cores and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    return scan.repartition(cores, *row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan

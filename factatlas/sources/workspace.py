@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from factatlas.sources.files import locate
+from factatlas.sources.tables import reopen
 
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
@@ -64,7 +65,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage and survives lost executors. It also tells the planner the true size
     of the rows, so that a later join broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    path = work_folder(rows.sparkSession, "step")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return reopen(rows, path)

@@ -1,9 +1,12 @@
 """Streams of search requests. Each job keeps its tables in a ``Store``."""
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from factatlas.operators.index import Index
 from factatlas.search.answers import reply_summaries
 from factatlas.search.requests import ERROR_STATUSES, EXIT_LINE, distinct_requests, parse_requests
 from factatlas.sources.index_files import read_index
@@ -28,7 +31,8 @@ def _period_start(time: str, length: int) -> Column:
 
 def _log_new_requests(store: Store, batch: DataFrame) -> DataFrame:
     """Add a batch's requests to the table ``seen``, once each, and return those that are new."""
-    return store.append("seen", unseen(store, "seen", batch, "request_id").distinct())
+    fresh = unseen(store, "seen", batch, "request_id")
+    return store.append("seen", fresh.dropDuplicates(["request_id"]))
 
 
 def follow_replies(
@@ -36,12 +40,18 @@ def follow_replies(
 ) -> StreamingQuery:
     """Keep ``replies``, a log with one row of ``reply_summaries`` per distinct request.
 
-    The index is reopened for every batch, so a rebuild takes effect without a restart.
+    A rebuilt or updated index takes effect with the next batch, without a restart.
     """
 
+    @lru_cache(maxsize=1)
+    def index_as_of(version: int) -> Index:
+        """Opening an index lists all its files, so it is done once per version."""
+        return read_index(requests.sparkSession, index_path)
+
     def stage(store: Store, batch: DataFrame) -> None:
+        index = index_as_of(Store(store.spark, index_path).version)
         fresh = distinct_requests(unseen(store, "replies", batch, "request_id"))
-        store.append("replies", reply_summaries(read_index(store.spark, index_path), fresh))
+        store.append("replies", reply_summaries(index, fresh))
 
     return keep_current(requests, path, stage, interval)
 

@@ -13,7 +13,7 @@ from tests.support.build import infobox, request, revision, write_parquet
 NAMES = ["Mira", "Miro", "Port Mira", "Mira Port", "N'Dara", "Bogotá", "St. Tar-on-Sea", "Οδός"]
 CURRENCIES = ["Zorvel", "Zorvel", "Northern crown", "Port crown", "", None]
 LANGUAGES = ["Aric language", "Belish language", "Coran language", "", None]
-NUMBERS = [None, 0.0, -5.0, math.nan, math.inf, 15.0, 100.0, 100.0, 150.5, 1e-7, 2.5e15, 0.1234565]
+NUMBERS = [None, 0.0, -5.0, math.nan, math.inf, 15.0, 100.0, 100.0, 150.5, 1e-7, 2e15, 0.1234565]
 
 ODD_TEXTS = [
     "",
@@ -97,7 +97,7 @@ def _pages(dice: random.Random) -> list[dict]:
             "id": page_id,
             "title": title,
             "ns": 14 * (title or "").startswith("Category:"),
-            "redirect": {"_title": redirects.get(title)} if page_id % 2 or title in redirects else None,
+            "redirect": None if title == "Hub" else {"_title": redirects.get(title)},
             "revision": {"text": {"_value": text}},
         }
         for page_id, (title, text) in enumerate(titled, -3)
@@ -159,7 +159,8 @@ def _judgments(dice: random.Random) -> list[tuple]:
         (dice.choice(queries), dice.randrange(60), dice.choice([0, 1, 2, 3, None, 7]), "train")
         for _ in range(300)
     ]
-    return [*rows, ("mira", 1, None, "test"), ("useless", 1, 0, "test"), ("ungraded", 1, -1, "test")]
+    held_out = [("mira", 1, None, "test"), ("useless", 1, 0, "test"), ("ungraded", 1, -1, "test")]
+    return rows + held_out
 
 
 def write_awkward_tables(folder: Path) -> Path:

@@ -101,6 +101,7 @@ EXPECTED_SQL = {
     "first_per_title": steps_sql.FIRST_RECORDS,
     "add_content": steps_sql.RECORD_CONTENTS,
     "to_fields": indexing_sql.DOCUMENT_FIELDS,
+    "tokenize": steps_sql.ARTICLE_TOKENS,
     "index_stats": steps_sql.FIELD_LENGTHS,
     "write_index": indexing_sql.POSTINGS,
     "read_index": steps_sql.SAVED_DICTIONARY,

@@ -105,7 +105,8 @@ def test_a_broken_query_has_one_row_with_the_reason(spark):
 
 
 def test_empty_answers_are_hidden_after_ranking_and_counting(spark, index_path, tmp_path):
-    requests = as_requests(spark, "-cap euro", "-pop EURO", "-cap eur*", "-bad euro", "-cap", "-exit")
+    lines = ["-cap euro", "-pop EURO", "-cap eur*", "-bad euro", "-cap", "-exit"]
+    requests = as_requests(spark, *lines)
     answers = answer_requests(requests, index_path, str(tmp_path), k=3)
     assert_rows(
         answers.select("request_id", "rank", "country_name", "answer", "hit_count"),
@@ -129,7 +130,8 @@ def test_with_any_syntax_every_request_is_accounted_for(spark, index_path, tmp_p
         "-bad peso": ("unknown_flag", None, None),
         None: ("empty", None, None),
     }
-    answers = answer_requests(as_requests(spark, *cases), index_path, str(tmp_path), any_syntax=True)
+    requests = as_requests(spark, *cases)
+    answers = answer_requests(requests, index_path, str(tmp_path), any_syntax=True)
     assert_rows(
         answers.select("request_id", "status", "error", "answer"),
         [(number, *outcome) for number, outcome in enumerate(cases.values())],

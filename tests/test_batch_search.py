@@ -26,7 +26,8 @@ class Cases:
 
     def __init__(self, seed):
         self.dice = random.Random(0)
-        spelled = ("".join(self.dice.choices("abé", k=self.dice.randint(1, 11))) for _ in range(90))
+        lengths = (self.dice.randint(1, 11) for _ in range(90))
+        spelled = ("".join(self.dice.choices("abé", k=length)) for length in lengths)
         self.vocabulary = list(dict.fromkeys(spelled))
         self.docs = [
             (doc, " ".join(self.words(self.dice.randrange(8))), self.word() if doc % 7 else None)
@@ -94,7 +95,8 @@ class Cases:
         return f'"{" ".join(words)}"~{slop}', self.content.near(words, slop)
 
     def wildcard(self):
-        pattern = self.word()[: self.dice.randint(1, 7)] + self.dice.choice(["*", "?", "*a", "?*é"])
+        start = self.word()[: self.dice.randint(1, 7)]
+        pattern = start + self.dice.choice(["*", "?", "*a", "?*é"])
         return pattern, self.content.pattern(pattern.replace("?", ".").replace("*", ".*"))
 
     def regex(self):
@@ -119,9 +121,12 @@ class Cases:
         hits = combined([self.content.everything()], [], [self.content.any_of(words)])
         return " -".join(["*:*", *words]), hits
 
+    def everything(self):
+        return "*:*", self.content.everything()
+
     def syntax(self, depth=2):
         simple = [self.term, self.term, self.field, self.phrase, self.near, self.fuzzy]
-        constant = [self.wildcard, self.regex, self.range, lambda: ("*:*", self.content.everything())]
+        constant = [self.wildcard, self.regex, self.range, self.everything]
         if not depth or self.dice.random() < 0.4:
             return self.dice.choice(simple + constant)()
         query, hits = self.signed([self.syntax(depth - 1) for _ in range(self.dice.randint(1, 3))])
@@ -186,7 +191,8 @@ def test_deletion_keys_miss_no_close_term_however_long_the_word(index):
 
     def edited(word):
         cut = cases.dice.randint(0, len(word))
-        return word[:cut] + cases.dice.choice(["", "a", "x"]) + word[cut + cases.dice.randint(0, 1) :]
+        inserted, deleted = cases.dice.choice(["", "a", "x"]), cases.dice.randint(0, 1)
+        return word[:cut] + inserted + word[cut + deleted :]
 
     words = {edited(edited(word)) for word in cases.vocabulary * 4}
     table = frame(index.spark, [("content", word) for word in words], "field STRING, word STRING")

@@ -120,4 +120,5 @@ def test_repeated_and_generic_languages_go(assert_maps):
 
 
 def test_page_names_are_spelled_like_titles(assert_maps):
-    assert_maps(applying(markup.page_name), [(" mira_ port\t", "Mira port"), ("é", "É"), ("_", "")])
+    pairs = [(" mira_ port\t", "Mira port"), ("é", "É"), ("_", "")]
+    assert_maps(applying(markup.page_name), pairs)

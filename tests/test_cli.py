@@ -36,7 +36,8 @@ def test_extract_index_and_search(run, spark, tmp_path):
     run("extract", "@dump", "@out", "--format", "json")
     assert "already exists" in run("extract", "@dump", "@out", status=1)
     run("index-records", "@out/records", "@index", "--format", "json")
-    assert run("search", "@index", "-cap euro") == "2 hits, 1 with an answer.\n2\tAlder\tPort Mira\n"
+    printed = run("search", "@index", "-cap euro")
+    assert printed.splitlines() == ["2 hits, 1 with an answer.", "2\tAlder\tPort Mira"]
     assert run("search", "@index", "-cap euro", "--hits", "1") == "No answer.\n"
     assert "unknown flag" in run("search", "@index", "-name euro", status=1)
 
@@ -51,6 +52,12 @@ def test_from_a_dump_to_an_answer_in_one_command(run):
     assert "Alder\tEuro" in run("ask-dump", "@dump", "@work", "-curr mira")
 
 
+def test_articles_are_indexed_and_searched(run):
+    run("index-articles", "@dump", "@index")
+    lines = run("search-articles", "@index", "Mira bay").splitlines()
+    assert [line.split("\t")[:2] for line in lines] == [["1", "Tar"], ["2", "Alder"]]
+
+
 def test_a_profile_comes_from_a_file(run, spark, tmp_path):
     profile = {"marker": "Infobox river", "text_facts": {"mouth": "mouth"}}
     (tmp_path / "river.json").write_text(json.dumps(profile))
@@ -64,14 +71,13 @@ def test_tracked_records_are_merged_and_compacted(run):
     assert "Nothing has been published" in run("compact", "@store", status=1)
     run("track", "@dump", "@store")
     run("merge", "@revisions", "@store")
-    assert len(run("compact", "@store").split()) == 2
+    assert len(run("compact", "@store").split()) == 4
     assert "Sial" in run("show", "@store", "records")
 
 
 @pytest.mark.parametrize(
     ("command", "table", "shown"),
     [
-        (["index-articles", "@dump"], "docs", "Tar"),
         (["follow-dumps", "@dump"], "titles", "Alder"),
         (["follow-records", "@revisions"], "records", "Sial"),
         (["follow-text-index", "@revisions"], "term_stats", "peso"),

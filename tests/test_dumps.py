@@ -15,7 +15,7 @@ from factatlas.plans import extraction
 from factatlas.profiles import SETTLEMENT
 from factatlas.schemas import TABLES
 from factatlas.session import overridden
-from factatlas.sources import dumps
+from factatlas.sources import dumps, record_files
 from factatlas.sources.store import Store
 from tests.support.build import frame, infobox, page_xml, write_dump
 from tests.support.compare import assert_rows, rows_of, values_of
@@ -63,9 +63,9 @@ def test_missing_blank_and_mistyped_values_are_null(spark, children):
 
 def test_times_do_not_depend_on_the_session_zone(spark):
     times = ["2023-05-06T07:00:00", "2023-05-06T09:00:00+02:00", "2023-05-06T07:00:00.000Z"]
-    pages = (f"<page><id>1</id><revision><timestamp>{t}</timestamp></revision></page>" for t in times)
+    page = "<page><id>1</id><revision><timestamp>{}</timestamp></revision></page>"
     with overridden(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        found = values_of(parsed(spark, *pages), "edited_at")
+        found = values_of(parsed(spark, *map(page.format, times)), "edited_at")
     assert found == [datetime(2023, 5, 6, 7, tzinfo=UTC)] * 3
 
 
@@ -147,6 +147,15 @@ def test_records_are_saved_by_title_and_never_overwritten(spark, dump, tmp_path,
     assert spark.read.parquet(f"{output}/quarantine").count() == 2
 
 
+def test_a_failed_extraction_leaves_no_output_and_can_run_again(spark, dump, tmp_path, monkeypatch):
+    output = tmp_path / "out"
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(record_files, "write_records", lambda *arguments: 1 / 0)
+        extraction.extract_dump(spark, dump, str(output))
+    assert list(output.glob("[!_]*")) == []
+    assert extraction.extract_dump(spark, dump, str(output)).count() == 2
+
+
 def test_a_dump_is_extracted_with_another_profile(spark, dump, tmp_path):
     saved = extraction.extract_dump(spark, dump, str(tmp_path / "out"), profile=SETTLEMENT)
     assert rows_of(ungroup(saved), "title", "population") == [("Mira", 9)]

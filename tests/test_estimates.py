@@ -48,7 +48,9 @@ def test_frequent_terms(articles, texts):
     counts = Counter(word for words in texts for word in words)
     total = counts.total()
     found = rows_of(sketches.frequent_terms(articles))
-    assert {term for term, count in counts.items() if count >= total / 1000} <= {r[0] for r in found}
+    frequent = {term for term, count in counts.items() if count >= total / 1000}
+    assert frequent
+    assert frequent <= {term for term, _, _ in found}
     for term, estimate, total_tokens in found:
         assert total_tokens == total
         assert counts[term] >= total / 2000

@@ -95,7 +95,8 @@ def test_population_falls_back_to_the_census(spark):
 
 
 def test_texts_join_all_occurrences_and_numbers_take_the_first(spark):
-    text = infobox(capital="A", area_km2="?") + "| capital = B\n<!-- | capital = C -->| area_km2 = 5"
+    outside = "| capital = B\n<!-- | capital = C -->| area_km2 = 5"
+    text = infobox(capital="A", area_km2="?") + outside
     records = extraction.extract_records(as_articles(spark, text))
     assert rows_of(records, "capital", "area") == [("A B", None)]
 

@@ -13,7 +13,8 @@ from factatlas.operators.indexing import build_index
 from factatlas.queries import learning
 from factatlas.schemas import RECORDS, TABLES
 from factatlas.search.batch import keyword_terms
-from tests.support.build import frame, infobox
+from tests.support import brute_force
+from tests.support.build import frame, infobox, write_parquet
 from tests.support.compare import assert_rows, rows_of, values_of
 
 ARTICLES = "page_id BIGINT, title STRING, wikitext STRING"
@@ -119,7 +120,8 @@ def test_searches_are_widened_by_terms_that_are_used_alike(spark):
     dice = random.Random(9)
     kinds = {"pay one {} today": ["euro", "peso", "crown"], "the wide {} flows": ["river", "creek"]}
     texts = [shape.format(dice.choice(words)) for shape, words in kinds.items() for _ in range(30)]
-    vectors = related_terms.term_vectors(frame(spark, zip([*texts, "", None]), "text STRING"), "text")
+    corpus = frame(spark, zip([*texts, "", None]), "text STRING")
+    vectors = related_terms.term_vectors(corpus, "text")
     queries = frame(spark, [(1, "Euro peso"), (2, "river nowhere")], "query_id INT, query STRING")
     terms = keyword_terms(queries)
     widened = related_terms.widen(terms, related_terms.related_terms(vectors, terms))
@@ -130,3 +132,19 @@ def test_searches_are_widened_by_terms_that_are_used_alike(spark):
             *[(2, "river", 1.0), (2, "nowhere", 1.0), (2, "creek", 0.5)],
         ],
     )
+
+
+def test_a_widened_search_finds_articles_without_the_typed_word(spark, tmp_path):
+    coins = enumerate(["euro", "euro", "peso", "peso"])
+    texts = {n: f"pay one {coin} today" for n, coin in coins} | {4: "", 5: "pay no more"}
+    pages = [(n, "Page", 0, None, {"text": {"_value": text}}) for n, text in texts.items()]
+    write_parquet(tmp_path / "wiki_pages.parquet", pages * 2, TABLES["wiki_pages"])
+    searches = [(1, "Euro"), (2, None)]
+    write_parquet(tmp_path / "saved_searches.parquet", searches, TABLES["saved_searches"])
+
+    model = brute_force.Field(texts)
+    related = brute_force.boosted(model.term("peso"), related_terms.ADDED_TERM_WEIGHT)
+    assert_rows(
+        learning.search_with_related_terms(spark, str(tmp_path)).select("rank", "doc_id", "score"),
+        brute_force.ranked(brute_force.combined(should=[model.term("euro"), related]), 150),
+    )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from factatlas.operators import graph, links, templates
-from tests.support.build import frame
+from tests.support.build import frame, infobox
 from tests.support.compare import assert_rows, rows_of
 
 PAGES = "page_id BIGINT, title STRING, wikitext STRING, redirect_title STRING"
@@ -82,8 +82,8 @@ def test_expanding_templates_uncovers_countries_and_facts(spark):
         (5, "Template:Increase", "an arrow", None),
         (6, "Template:Echo", "{{Echo}}", None),
         (10, "Alder", "{{kingdom|seat=[[Port Mira]]}}", None),
-        (11, "Birch", "{{Infobox country\n| population_census = {{increase}} {{Census|7}}\n}}", None),
-        (12, "Cedar", "{{Infobox country\n| capital = Tar\n}}{{Echo}}", None),
+        (11, "Birch", infobox(population_census="{{increase}} {{Census|7}}"), None),
+        (12, "Cedar", infobox(capital="Tar") + "{{Echo}}", None),
         (13, "Prose", "No infobox here.", None),
     ]
     records = templates.records_after_expansion(frame(spark, pages * 2, PAGES))

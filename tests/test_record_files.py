@@ -30,8 +30,8 @@ def test_the_first_record_wins_nulls_and_all(spark):
 
 @pytest.mark.parametrize("file_format", record_files.FORMATS)
 def test_records_come_back_unchanged(spark, tmp_path, file_format):
-    path = str(tmp_path / "records")
-    record_files.write_records(group_by_title(frame(spark, ODD_RECORDS, RECORDS)), path, file_format)
+    path, grouped = str(tmp_path / "records"), group_by_title(frame(spark, ODD_RECORDS, RECORDS))
+    record_files.write_records(grouped, path, file_format)
     entries = record_files.read_records(spark, path, file_format)
     assert_rows(entries.select("title", "record_count"), [("Alder", 3), ("ALDER", 1)])
     assert_rows(ungroup(entries).select("page_id", "title", *FACTS), ODD_RECORDS)
@@ -61,11 +61,11 @@ def test_a_huge_title_continues_in_further_entries_and_is_indexed_once(spark, tm
 @pytest.fixture
 def older_files(tmp_path):
     """Files of an older job. The log line and the corrupt bytes are made up for the tests."""
-    alder = b"(u'Tr\\xe9vul', [{'capital': 'Port Sial', 'population': 1000.0}, {'capital': 'Old'}])\n"
+    line = b"(u'Tr\\xe9vul', [{'capital': 'Port Sial', 'population': 1e3}, {'capital': 'Old'}])\n"
     contents = {
-        "part-00000": alder + b"INFO finished\n\n(u'Bare', [{}])\r\n",
-        "part-00001": b"('\xff', [{}])\n" + alder,
-        "old-part-00000": alder,
+        "part-00000": line + b"INFO finished\n\n(u'Bare', [{}])\r\n",
+        "part-00001": b"('\xff', [{}])\n" + line,
+        "old-part-00000": line,
         "_SUCCESS": b"",
     }
     (tmp_path / "lines").mkdir()

@@ -2,6 +2,7 @@
 
 import re
 import string
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -41,7 +42,7 @@ def infoboxes_one_by_one(text):
     return rows
 
 
-MARKUP = ["{{Infobox a", "{{ infobox_B|k=v", "{{", "}}", "}}", "[[", "]]", "{", "}", "|", "=", " x\n"]
+MARKUP = ["{{Infobox a", "{{ infobox_B|k=v", "{{", "}}", "}}", "[[", "]]", " x\n", *"{}|="]
 
 
 @repeatable
@@ -107,6 +108,6 @@ def test_a_template_that_calls_itself_stays_a_call():
 
 def test_a_page_that_would_explode_is_left_as_it_is(monkeypatch):
     monkeypatch.setattr(transclusion, "MAX_INSERTED_CHARS", 10_000)
-    letters = string.ascii_uppercase
-    doubling = templates(**{name: f"{{{{{after}}}}}" * 2 for name, after in zip(letters, letters[1:])})
+    chain = pairwise(string.ascii_uppercase)
+    doubling = templates(**{name: ("{{" + called + "}}") * 2 for name, called in chain})
     assert expand_calls("{{A}}", doubling) == ("{{A}}", 0, "too_large")

@@ -1,4 +1,4 @@
-"""One search at a time, on five documents whose scores were worked out by hand."""
+"""One search at a time, on five documents with known scores."""
 
 import pytest
 

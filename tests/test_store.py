@@ -43,7 +43,8 @@ def test_an_open_reader_keeps_its_version(spark, path):
     assert rows_of(opened) == [(1, "old")]
     assert rows_of(Store(spark, path).read("items")) == [(2, "new")]
     assert "others" not in Store(spark, path)
-    assert len(Store(spark, path).unused_folders()) == 2
+    left_behind = [Path(unused).name[:8] for unused in Store(spark, path).unused_paths()]
+    assert left_behind == ["items-1-", "others-1", "00000000"]
 
 
 def test_the_second_of_two_writers_fails(spark, path):
@@ -73,7 +74,7 @@ def test_updates_and_deletions_survive_merging_and_compaction(spark, path, monke
     store.compact()
     store.publish()
     assert_rows(Store(spark, path).read("items"), expected.items())
-    assert len(list(Path(path, "data").iterdir())) - len(store.unused_folders()) == 1
+    assert len(set(map(str, Path(path, "data").iterdir())) - set(store.unused_paths())) == 1
 
 
 def test_appended_rows_all_stay(spark, path, monkeypatch):
