@@ -3,11 +3,13 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from factatlas.operators.articles import drop_copies, drop_incomplete
@@ -67,6 +69,7 @@ ARGUMENTS = {
         "default": COUNTRY,
         "help": f"{', '.join(PROFILES)}, or a JSON file with the fields of a Profile",
     },
+    "--fast": {"action": "store_true", "help": "neither parse nor check pages without the marker"},
     "--hits": {"type": _positive, "default": TOP_K, "help": "per query (default: %(default)s)"},
     "--any-syntax": {"action": "store_true", "help": "also answer queries that use syntax"},
     "--with-index": {"action": "store_true", "help": "also keep an index of the records"},
@@ -118,10 +121,12 @@ def load_dump(spark: SparkSession, args: Namespace) -> None:
     extraction.load_dump(spark, args.dump, args.output)
 
 
-@_command("dump", "output", "--format", "--profile")
+@_command("dump", "output", "--format", "--profile", "--fast")
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Extract a dump's facts to OUTPUT/records, grouped by title."""
-    extraction.extract_dump(spark, args.dump, args.output, args.format, args.profile)
+    extraction.extract_dump(
+        spark, args.dump, args.output, args.format, args.profile, check_all_pages=not args.fast
+    )
 
 
 @_command("dump", "store", "--files-per-step", "--max-steps", "--profile")
@@ -294,11 +299,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, function in named_queries().items():
             print(f"{name:32}{inspect.getdoc(function).splitlines()[0]}")
         return 0
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("factatlas").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         with scratch_scope(spark):
             args.handler(spark, args)
-    except (FileExistsError, FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as error:
         print(f"factatlas: {error}", file=sys.stderr)
         return 1
     return 0

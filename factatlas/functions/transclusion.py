@@ -26,8 +26,8 @@ def _arguments(pieces: list[str]) -> dict[str, str]:
 class _Expansion:
     templates: dict[str, dict]
     calls: int = 0
-    loops: int = 0
     inserted: int = 0
+    outcome: str = "complete"
 
     def of_text(self, text: str, arguments: dict[str, str], active: tuple[str, ...]) -> str:
         """Expand from the inside out. Each open bracket has a list of pipe-separated pieces."""
@@ -71,7 +71,7 @@ class _Expansion:
         if name not in self.templates:
             return None
         if name in active or len(active) >= MAX_DEPTH:
-            self.loops += 1
+            self.outcome = "loop" if name in active else "too_deep"
             return None
         self.calls += 1
         template, active = self.templates[name], (*active, name)
@@ -82,13 +82,16 @@ class _Expansion:
 
 
 def expand_calls(text: str, templates: list[dict] | None) -> tuple[str, int, str]:
-    """The expanded text, the number of calls replaced, and how the expansion ended."""
+    """The expanded text, the number of calls replaced, and the outcome.
+
+    The outcome is ``complete``, or why calls remain: ``loop``, ``too_deep`` or ``too_large``.
+    """
     expansion = _Expansion({template["name"]: template for template in templates or ()})
     try:
         expanded = expansion.of_text(text, {}, ())
     except OverflowError:
         return text, 0, "too_large"
-    return expanded, expansion.calls, "loop" if expansion.loops else "complete"
+    return expanded, expansion.calls, expansion.outcome
 
 
 def transcluded(text: Column | str, templates: Column | str) -> Column:

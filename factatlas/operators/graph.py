@@ -4,6 +4,7 @@ Each saves its state to scratch space every few steps. That keeps the plans shor
 executor costs those few steps rather than the whole run.
 """
 
+import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -16,8 +17,10 @@ from factatlas.skew.joins import lookup_join
 from factatlas.sources.tables import one_row
 from factatlas.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 DAMPING = 0.85
-RANK_STEPS_PER_SAVE = 12
+RANK_STEPS_PER_SAVE = 9
 SEARCH_STEPS_PER_SAVE = 5
 # A very deep search merges what it has found now and then, or its plans would keep growing.
 SEARCH_STEPS_PER_MERGE = 8 * SEARCH_STEPS_PER_SAVE
@@ -73,33 +76,48 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
     return visited
 
 
-def _pass_on(scores: DataFrame, nodes: DataFrame, base: float, damping: float) -> DataFrame:
-    """Several steps, in each of which a node gets ``base`` plus its damped incoming shares.
+def _pass_on(flows: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Let each node's ``flow`` follow its links for several steps, and sum up each node's ``gain``.
 
-    Shares are summed within every map task, so a page with a billion in-links costs no more
-    than any other. Each node also writes to itself, which keeps those without in-links alive
-    and carries the ``previous`` score along.
+    Shares are summed within every map task, so a page with a billion in-links costs no more than
+    any other. A node also writes to itself, which carries its gain along.
     """
     is_own = F.col("target") == F.col("node")
     recipient = F.explode(F.array_append("targets", F.col("node"))).alias("target")
-    received = F.sum(F.when(is_own, 0).otherwise(F.col("score") / F.col("out_links")))
-    score = (base + damping * received).alias("score")
-    previous = F.sum(F.when(is_own, F.col("score"))).alias("previous")
+    received = damping * F.sum(F.when(is_own, 0).otherwise(F.col("flow") / F.col("out_links")))
+    gained = received + F.sum(F.when(is_own, F.col("gain")).otherwise(0))
+    flows = flows.where(F.col("flow") > 0).select("node", "flow", F.lit(0.0).alias("gain"))
     for _ in range(RANK_STEPS_PER_SAVE):
-        scores = (
-            nodes.join(scores, "node")
-            .select("node", "score", "out_links", recipient)
+        flows = (
+            nodes.join(flows, "node")
+            .select("node", "flow", "gain", "out_links", recipient)
             .groupBy(F.col("target").alias("node"))
-            .agg(score, previous)
+            .agg(received.alias("flow"), gained.alias("gain"))
         )
-    return materialize(scores)
+    return flows
+
+
+def _share_still_to_come(state: DataFrame) -> float:
+    """A bound on how much any score can still grow, relative to itself.
+
+    The gains between two saves are the same linear, non-negative function of the gains before.
+    So once every gain has shrunk by some ratio, all later ones do, and their sum is bounded by a
+    geometric series. They are also bounded by what the largest gain, as a start, would grow to.
+    """
+    ratio, relative_gain, gain = state.agg(
+        F.zeroifnull(F.max(F.try_divide("gain", "earlier_gain"))),
+        F.zeroifnull(F.max(F.col("gain") / F.col("score"))),
+        F.zeroifnull(F.max("gain")),
+    ).first()
+    by_ratio = relative_gain * ratio / (1 - ratio) if 0 < ratio < 1 else math.inf
+    return min(by_ratio, gain / (1 - gain) if gain < 1 else math.inf)
 
 
 def _step_settings(nodes: DataFrame) -> dict[str, str | int]:
     """Every step has the same, known size, so it is planned once rather than adaptively.
 
     The links are then shuffled once for all steps up to the next save, and each step costs a
-    single shuffle of scores.
+    single shuffle of flows.
     """
     spark = nodes.sparkSession
     messages = nodes.agg(F.sum(F.col("out_links") + 1)).first()[0] or 1
@@ -117,24 +135,21 @@ def page_rank(nodes: DataFrame, damping: float = DAMPING, error: float = 1e-3) -
     ``nodes`` is a saved table of ``node``, its distinct ``targets`` other than itself, and their
     number ``out_links``.
 
-    The score of dead ends goes to all nodes alike, which only scales the solution. It can
-    therefore stay a constant ``base`` between saves, and the steps need no global sum. If no
-    score moves by more than ``e * base`` in a step, every score is within a factor of ``1 ± e``
-    of that solution, so the relative ``error`` is guaranteed rather than hoped for.
+    A score is the sum of what flows into a node along paths of every length. What dead ends lose
+    would go to all nodes alike and so only scales the solution; no step needs a global sum. The
+    relative ``error`` of every score is guaranteed.
     """
-    is_dead_end = F.col("out_links") == 0
-    progress = (
-        F.avg("score"),
-        F.avg(F.when(is_dead_end, F.col("score")).otherwise(0)),
-        F.max(F.abs(F.col("score") - F.col("previous"))),
-    )
-    scores, base = nodes.select("node", F.lit(1.0).alias("score")), 1 - damping
+    one = F.lit(1.0)
+    state = nodes.select("node").withColumns({"score": one, "flow": one, "gain": F.lit(0.0)})
     with overridden(nodes.sparkSession, _step_settings(nodes)):
-        while True:
-            scores = _pass_on(scores, nodes, base, damping)
-            mean, stranded, moved = scores.join(nodes, "node").agg(*progress).first()
-            scores = scores.select("node", (F.col("score") / (mean or 1)).alias("score"))
-            # Scaling to a mean of 1 can double the error.
-            if mean is None or moved <= base * error / (2 + error):
-                return scores
-            base = 1 - damping + damping * stranded / mean
+        to_come = math.inf
+        while to_come > error:
+            state = materialize(
+                state.select("node", "score", F.col("gain").alias("earlier_gain"))
+                .join(_pass_on(state, nodes, damping), "node", "left")
+                .withColumn("score", F.col("score") + F.zeroifnull("gain"))
+            )
+            to_come = _share_still_to_come(state)
+            log.info("PageRank scores can still grow by a share of %.2g.", to_come)
+    mean = state.agg(F.avg("score")).first()[0]
+    return state.select("node", (F.col("score") / mean).alias("score"))

@@ -13,7 +13,7 @@ from factatlas.functions.columns import computed_once, is_one_of, items_from
 from factatlas.functions.text import tokens
 from factatlas.operators.documents import COUNTRY_FIELDS, to_fields
 from factatlas.operators.index import TERM, FieldStats, Index
-from factatlas.skew.joins import lookup_join
+from factatlas.skew.hot_keys import HotKeys
 from factatlas.sources.workspace import materialize
 
 
@@ -119,4 +119,5 @@ def build_partial_index(docs: DataFrame, fields: Sequence[str], terms: Collectio
 
 def postings_with_df(index: Index) -> DataFrame:
     """Every posting with the document frequency of its term."""
-    return lookup_join(index.postings, index.term_stats.select(*TERM, "df"), TERM, "doc_id")
+    frequencies = index.term_stats.select(*TERM, "df")
+    return HotKeys.among(frequencies, TERM, counts="df").join(index.postings, frequencies, "doc_id")

@@ -1,5 +1,7 @@
 """From XML dump files and older record files to saved tables."""
 
+import logging
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from factatlas.sources.store import Store
 from factatlas.sources.tables import reopen, save_table
 from factatlas.sources.workspace import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 FILES_PER_STEP = 1000
 OUTPUT_TABLES = ("quarantine", "records")
 
@@ -51,14 +55,19 @@ def extract_dump(
     output: str,
     file_format: str = "parquet",
     profile: Profile = COUNTRY,
+    check_all_pages: bool = True,
 ) -> DataFrame:
     """Extract a dump's records, save them grouped by title, and return them reopened.
 
     Writes ``output/records`` and, for damaged pages, ``output/quarantine``. Finished output is
     never overwritten, and a failed run leaves neither behind.
+
+    Without ``check_all_pages``, only pages that may hold the profile's marker are parsed. The
+    records are the same and come sooner, but damage to other pages goes unreported.
     """
+    mentioning = None if check_all_pages else profile.marker
     with drafted(spark, output, *OUTPUT_TABLES) as (quarantine, target), scratch_scope(spark):
-        outcomes = page_outcomes(dumps.read_pages(spark, dump), profile)
+        outcomes = page_outcomes(dumps.read_pages(spark, dump, mentioning), profile)
         grouped = group_by_title(kept_records(outcomes).drop("file_name"))
         dumps.damaged_pages(outcomes).write.parquet(quarantine)
         record_files.write_records(grouped, target, file_format)
@@ -93,7 +102,9 @@ def _ledger_rows(
 
 def _extract_step(store: Store, listing: DataFrame, step: list[Row], profile: Profile) -> None:
     """Extract the files of some consecutive rows of a listing, and publish all results at once."""
-    names = listing.where(F.col("file_name").between(step[0].file_name, step[-1].file_name))
+    first, last = step[0].file_name, step[-1].file_name
+    log.info("Extracting %d files, from %s to %s.", len(step), first, last)
+    names = listing.where(F.col("file_name").between(first, last))
     pages = dumps.read_pages(store.spark, [path for file in step for path in file.paths])
     with scratch_scope(store.spark):
         outcomes = page_outcomes(pages, profile)
@@ -114,7 +125,8 @@ def extract_in_steps(
     """Extract the dump files that the ledger of the store at ``path`` does not list yet.
 
     Each step publishes its ``records``, ``quarantine`` and ``ledger`` rows together, so the job
-    can be killed at any moment and started again. Returns the number of files that it finished.
+    can be killed at any moment and started again. Files go by their name, which must not recur
+    in another subfolder. Returns the number of files that this run finished.
     """
     store = Store(spark, path)
     listing = dumps.list_dump_files(spark, folder)

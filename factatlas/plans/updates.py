@@ -88,6 +88,8 @@ def stage_texts(store: Store, revisions: DataFrame) -> None:
 def merge_revisions(revisions: DataFrame, path: str) -> None:
     """Apply edits, moves, creations and deletions to the records and index saved at a path."""
     store = Store(revisions.sparkSession, path)
+    if "records" not in store:
+        raise FileNotFoundError(f"No records have been saved at {path}.")
     with scratch_scope(store.spark):
         stage_revisions(store, revisions)
     store.publish()

@@ -15,6 +15,7 @@ from factatlas.search.compound import compound_hits
 from factatlas.search.phrases import phrase_matches
 from factatlas.search.ranking import PAIR, TOP_K, rank_hits, top_for_terms
 from factatlas.search.syntax import query_clauses
+from factatlas.skew.joins import lookup_join
 from factatlas.sources.workspace import materialize
 
 # "All except" first tries this many times k documents, which settles nearly every query.
@@ -188,10 +189,11 @@ def all_except_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFra
     )
     all_places = F.sequence(F.lit(0), F.lit(reach - 1))
     free_places = F.array_except(all_places, F.flatten(F.collect_list("places")))
+    excluded = forms.of_form(queries, forms.ALL_EXCEPT).withColumn(
+        "term", F.explode_outer(distinct_tokens("query"))
+    )
     tried = materialize(
-        forms.of_form(queries, forms.ALL_EXCEPT)
-        .withColumn("term", F.explode_outer(distinct_tokens("query")))
-        .join(places_by_term, "term", "left")
+        lookup_join(excluded, places_by_term, ["term"], "query_id", "left")
         .groupBy("query_id", "query")
         .agg(F.slice(free_places, 1, k).alias("free"))
     )

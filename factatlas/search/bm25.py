@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from factatlas.functions.columns import look_up
 from factatlas.operators.index import TERM, Index
+from factatlas.skew.joins import lookup_join
 
 K1 = 1.2
 B = 0.75
@@ -37,12 +38,12 @@ def term_lists(index: Index) -> DataFrame:
 
 
 def weigh(index: Index, terms: DataFrame) -> DataFrame:
-    """Replace the ``boost`` of each ``field`` and ``term`` by a ``weight`` and its list's ``size``.
+    """Give rows of ``query_id``, ``field``, ``term`` and ``boost`` a ``weight`` and list ``size``.
 
     Terms that are not in the index drop out. Other columns are kept.
     """
     return (
-        terms.join(index.term_stats.select(*TERM, "df"), list(TERM))
+        lookup_join(terms, index.term_stats.select(*TERM, "df"), TERM, "query_id")
         .withColumn("weight", F.col("boost") * idf(index))
         .withColumnRenamed("df", "size")
         .drop("boost")

@@ -18,6 +18,7 @@ tail that starts with the first list it is on. Further clauses can only raise a
 documents beat it in that tail they also beat it in the query, and no tail ever overrates it.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -32,6 +33,8 @@ from factatlas.skew.joins import lookup_join, prefilter
 from factatlas.skew.topk import top_per_group
 from factatlas.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 TOP_K = 150
 PAIR = ["query_id", "doc_id"]
 
@@ -154,6 +157,7 @@ def top_matches(
     pairs = clauses.agg(F.sum("size")).first()[0] or 0
     if pairs <= DIRECT_PAIRS.of(clauses.sparkSession):
         return rank_hits(combine(scored(clauses.join(lists, list(key)))), k)
+    log.info("The queries meet %d postings; sharing the work on long lists.", pairs)
     return rank_hits(_contenders(clauses, lists, k, combine, key), k)
 
 

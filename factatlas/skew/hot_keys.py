@@ -4,6 +4,7 @@ A hot key's rows are dealt out into ``left_parts`` on one side of a join and ``r
 the other. Each combination of two parts is a tile, and each tile is a join key of its own.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 from factatlas.limits import HOT_KEY_ROWS
 from factatlas.session import task_count
 
+log = logging.getLogger(__name__)
+
 # Tiles are hashed to tasks, which evens out only if there are several for each task.
 TILES_PER_TASK = 4
 
@@ -77,11 +80,21 @@ class HotKeys:
     splits: dict[int, Split]
     multiplies: bool
 
+    def __post_init__(self) -> None:
+        if self.splits:
+            log.info("Splitting %d hot values of %s.", len(self.splits), ", ".join(self.on))
+
     @classmethod
-    def among(cls, rows: DataFrame, on: Sequence[str], matches_each: int = 1) -> Self:
-        """Count the keys of ``rows``, of which each will meet up to ``matches_each`` others."""
+    def among(
+        cls, rows: DataFrame, on: Sequence[str], matches_each: int = 1, counts: str | None = None
+    ) -> Self:
+        """Count the keys of ``rows``, of which each will meet up to ``matches_each`` others.
+
+        If the rows have been counted before, pass that table and its column of ``counts``.
+        """
+        left_rows = F.sum(counts) if counts else F.count("*")
         sizes = rows.groupBy(F.xxhash64(*on).alias(KEY_HASH)).agg(
-            F.count("*").alias("left_rows"), F.lit(matches_each).alias("right_rows")
+            left_rows.alias("left_rows"), F.lit(matches_each).alias("right_rows")
         )
         return cls(on, _splits(sizes, split_right=False), multiplies=matches_each > 1)
 

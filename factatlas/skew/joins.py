@@ -49,16 +49,19 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     Only hashes of the keys are broadcast, and only after counting them. If there are too many,
     or where hashes collide, unwanted rows stay; the later join drops those.
     """
+    spark = rows.sparkSession
     ids = [column for column, kind in wanted.dtypes if column in on and kind == "bigint"]
     bounds = (F.struct(F.min(column), F.max(column)) for column in ids)
     count, *spans = wanted.agg(F.count("*"), *bounds).first()
     # The span of numeric keys reaches the scan, which can then skip whole row groups.
     for column, (lowest, highest) in zip(ids, spans):
         rows = rows.where(F.col(column).between(lowest, highest))
-    if count > BROADCAST_KEYS.of(rows.sparkSession):
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*on).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+    hashes, most = wanted.select(F.xxhash64(*on).alias("_wanted")), BROADCAST_KEYS.of(spark)
+    if count > most:
+        hashes = hashes.distinct()
+        if hashes.count() > most:
+            return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -5,7 +5,10 @@ Dumps are therefore read as text that is cut at ``</page>``, which splits files
 the cluster, and each page is parsed on its own against a declared schema.
 """
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,10 @@ XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
 }
 
+ESCAPABLE = r"""[&<>"'\r\n]"""
+# Character references, comments, CDATA sections and instructions can hide a text from a search.
+OTHER_SPELLINGS = ("&#", "<!", "<?")
+
 DATE_AND_TIME = r"^\s*(\d{4}-\d\d-\d\d[T ][\d:.]+)(Z|[+-][\d:]+)?\s*$"
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
@@ -79,30 +86,44 @@ def parse_pages(elements: DataFrame) -> DataFrame:
     )
 
 
-def _page_elements(chunks: DataFrame) -> DataFrame:
+def _may_contain(xml: Column, text: str) -> Column:
+    """False only if no way of writing the text in XML occurs."""
+    never_escaped = max(re.split(ESCAPABLE, text), key=len)
+    return reduce(or_, (xml.contains(clue) for clue in (never_escaped, *OTHER_SPELLINGS)))
+
+
+def _page_elements(chunks: DataFrame, mentioning: str | None) -> DataFrame:
     """Cut text that ends at a closing tag into pages: any cut-off ones, then the closed one."""
-    bodies = F.split(F.concat("value", F.lit(CLOSING_TAG)), OPENING_TAG)
+    chunk = F.col("value")
+    if mentioning:
+        # What a cut-off page would have gone on to say is unknown.
+        has_cut_off_page = F.substring_index(chunk, OPENING_TAG, 2) != chunk
+        chunks = chunks.where(_may_contain(chunk, mentioning) | has_cut_off_page)
+    bodies = F.posexplode(F.split(F.concat(chunk, F.lit(CLOSING_TAG)), OPENING_TAG))
     return (
-        chunks.select(
-            source_file_name().alias("file_name"), F.posexplode(bodies).alias("place", "body")
-        )
+        chunks.select(source_file_name().alias("file_name"), bodies.alias("place", "body"))
         .where(F.col("place") > 0)
         .select("file_name", F.concat(F.lit(OPENING_TAG), "body").alias("raw_xml"))
     )
 
 
-def read_pages(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+def read_pages(
+    spark: SparkSession, path: str | Sequence[str], mentioning: str | None = None
+) -> DataFrame:
     """One row of ``parse_pages`` per page of a dump file, a folder of them or a list of either.
 
     Plain and bzip2 files are split over many tasks. A gzip file can only be read by one.
+
+    Parsing costs more than reading. With ``mentioning``, pages that cannot hold that text
+    are skipped before they are parsed, whether they are well-formed or not.
     """
-    return parse_pages(_page_elements(spark.read.options(**TEXT_OPTIONS).text(path)))
+    return parse_pages(_page_elements(spark.read.options(**TEXT_OPTIONS).text(path), mentioning))
 
 
 def stream_pages(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The rows of ``read_pages`` as a stream over the files that arrive in a folder."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return parse_pages(_page_elements(reader.text(folder)))
+    return parse_pages(_page_elements(reader.text(folder), mentioning=None))
 
 
 def list_dump_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ an anti join. There must be one writer at a time.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -24,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from factatlas.sources import files
 
+log = logging.getLogger(__name__)
+
 # This many updates of like size are merged, so the list of folders grows only logarithmically.
 MERGE_AFTER = 8
 
@@ -52,6 +55,9 @@ class Layout:
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
 
+AS_IT_COMES = Layout()
+
+
 @dataclass(frozen=True)
 class _Part:
     """A folder of ``rows``, and the folder with the ``keys`` of the older rows that it hides.
@@ -114,7 +120,7 @@ class Store:
         folders = (f"{self.path}/data/{part.rows}" for part in self._tables[name].parts)
         return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
         part = _Part(self._write(name, rows, layout))
         self._tables[name] = _Table(rows.schema.toNullable().toDDL(), layout, [part])
@@ -135,6 +141,8 @@ class Store:
         if name not in self:
             return self.replace(name, rows)
         table = self._tables[name]
+        if set(rows.columns) != set(StructType.fromDDL(table.schema).names):
+            raise ValueError(f"The columns {rows.columns} are not those of the table {name!r}.")
         written, keys = self._write(name, rows, table.layout), None
         if key:
             table.key = key
@@ -158,6 +166,7 @@ class Store:
         with files.drafted(self.spark, self.path, f"manifests/{version:012d}.json") as (draft,):
             files.write_text(self.spark, draft, manifest)
         self.version = version
+        log.info("Published version %d of %s.", version, self.path)
 
     def unused_paths(self) -> list[str]:
         """What older versions and failed runs left behind. It can go once nobody reads it."""
@@ -170,7 +179,7 @@ class Store:
             *(f"{self.path}/manifests/{manifest}" for manifest in manifests),
         ]
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout = Layout()) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> str:
         folder = f"{name}-{self.version + 1}-{uuid.uuid4().hex}"
         layout.write(rows, f"{self.path}/data/{folder}")
         return folder

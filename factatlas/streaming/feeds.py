@@ -5,6 +5,7 @@ State therefore lives in saved tables rather than in executor memory. Each batch
 changes together with its number, and a batch that is replayed after a crash is recognised.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from factatlas.sources import files
 from factatlas.sources.store import Store
 from factatlas.sources.workspace import materialize, scratch_scope
 
+log = logging.getLogger(__name__)
+
 FILES_PER_BATCH = 1000
 
 # Writes the effect of one batch into a store, without publishing it.
@@ -43,11 +46,14 @@ def keep_current(
 
     def apply_once(batch: DataFrame, number: int) -> None:
         store = Store(batch.sparkSession, path)
-        if store.notes.get("batch") == number:
+        # The query's id lasts as long as its checkpoint. A new checkpoint counts from 0 again.
+        batch_id = f"{store.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}/{number}"
+        if store.notes.get("batch") == batch_id:
+            log.info("Batch %d has already been applied to %s.", number, path)
             return
         with scratch_scope(store.spark):
             stage(store, batch)
-        store.publish(batch=number)
+        store.publish(batch=batch_id)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = feed.writeStream.foreachBatch(apply_once).trigger(**trigger)

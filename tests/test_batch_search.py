@@ -116,6 +116,12 @@ class Cases:
         hits = self.content.holding(lambda term: low <= term <= high and term not in left_out)
         return f"{opening}{low} TO {high}{closing}", hits
 
+    def open_range(self):
+        bound = self.word()
+        if self.dice.random() < 0.5:
+            return f"capital:[* TO {bound}]", self.capital.holding(lambda term: term <= bound)
+        return f"capital:{{{bound} TO *]", self.capital.holding(lambda term: term > bound)
+
     def all_except(self):
         words = self.dice.choice([self.words(self.dice.randrange(4)), self.vocabulary])
         hits = combined([self.content.everything()], [], [self.content.any_of(words)])
@@ -126,7 +132,7 @@ class Cases:
 
     def syntax(self, depth=2):
         simple = [self.term, self.term, self.field, self.phrase, self.near, self.fuzzy]
-        constant = [self.wildcard, self.regex, self.range, self.everything]
+        constant = [self.wildcard, self.regex, self.range, self.open_range, self.everything]
         if not depth or self.dice.random() < 0.4:
             return self.dice.choice(simple + constant)()
         query, hits = self.signed([self.syntax(depth - 1) for _ in range(self.dice.randint(1, 3))])

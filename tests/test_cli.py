@@ -69,6 +69,8 @@ def test_a_profile_comes_from_a_file(run, spark, tmp_path):
 
 def test_tracked_records_are_merged_and_compacted(run):
     assert "Nothing has been published" in run("compact", "@store", status=1)
+    assert "No records" in run("merge", "@revisions", "@store", status=1)
+    assert "does not exist" in run("track", "@nothing", "@store", status=1)
     run("track", "@dump", "@store")
     run("merge", "@revisions", "@store")
     assert len(run("compact", "@store").split()) == 4

@@ -102,6 +102,16 @@ def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
         assert_rows(pages, expected)
 
 
+def test_only_pages_that_may_hold_a_text_are_parsed(spark, tmp_path):
+    spellings = ["Rock &amp; roll", "Rock &#38; r&#111;ll", "Rock &amp; r<![CDATA[o]]>ll", "Jazz"]
+    elements = [page_xml(n, "T", "TEXT").replace("TEXT", text) for n, text in enumerate(spellings)]
+    dump = write_dump(tmp_path / "a.xml", [*elements, CUT_OFF, page_xml(9, "T", "Rock & roll")])
+    assert_rows(
+        dumps.read_pages(spark, dump, mentioning="Rock & roll").select("status", "wikitext"),
+        [("valid", "Rock & roll")] * 4 + [("malformed", None)],
+    )
+
+
 def test_a_compressed_dump_is_read(spark, tmp_path):
     plain = Path(write_dump(tmp_path / "dump.xml", [page_xml(1, "A", "a"), page_xml(2, "B", "b")]))
     packed = tmp_path / "dump.xml.bz2"
@@ -157,7 +167,9 @@ def test_a_failed_extraction_leaves_no_output_and_can_run_again(spark, dump, tmp
 
 
 def test_a_dump_is_extracted_with_another_profile(spark, dump, tmp_path):
-    saved = extraction.extract_dump(spark, dump, str(tmp_path / "out"), profile=SETTLEMENT)
+    saved = extraction.extract_dump(
+        spark, dump, str(tmp_path / "out"), profile=SETTLEMENT, check_all_pages=False
+    )
     assert rows_of(ungroup(saved), "title", "population") == [("Mira", 9)]
 
 

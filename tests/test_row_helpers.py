@@ -106,6 +106,12 @@ def test_a_template_that_calls_itself_stays_a_call():
     assert expand_calls("{{A}}", templates(A="a{{B}}", B="b{{A}}")) == ("ab{{A}}", 2, "loop")
 
 
+def test_calls_beyond_the_greatest_depth_stay_calls(monkeypatch):
+    monkeypatch.setattr(transclusion, "MAX_DEPTH", 2)
+    chain = templates(A="a{{B}}", B="b{{C}}", C="c")
+    assert expand_calls("{{A}}", chain) == ("ab{{C}}", 2, "too_deep")
+
+
 def test_a_page_that_would_explode_is_left_as_it_is(monkeypatch):
     monkeypatch.setattr(transclusion, "MAX_INSERTED_CHARS", 10_000)
     chain = pairwise(string.ascii_uppercase)

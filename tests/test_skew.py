@@ -69,7 +69,7 @@ def test_the_list_of_hot_keys_does_not_grow_with_the_data(spark):
 
 def test_keys_are_broadcast_only_if_they_are_few(spark, rows):
     wanted = frame(spark, [("warm",), ("cold 1",), ("warm",)], "key STRING")
-    for limit, is_broadcast in ((3, True), (2, False)):
+    for limit, is_broadcast in ((3, True), (2, True), (1, False)):
         with overridden(spark, {BROADCAST_KEYS.setting: limit}):
             assert ("Broadcast" in plan_of(prefilter(rows, wanted, ["key"]))) == is_broadcast
             assert matching_rows(rows, wanted, ["key"]).count() == 92

@@ -85,6 +85,13 @@ def test_appended_rows_all_stay(spark, path, monkeypatch):
     assert rows_of(store.read("items")) == [(1, "same")] * 4
 
 
+def test_rows_with_other_columns_are_refused(spark, path):
+    store = Store(spark, path)
+    store.append("items", frame(spark, [(1, "a")], SCHEMA))
+    with pytest.raises(ValueError, match="not those of the table"):
+        store.append("items", frame(spark, [(2,)], "id BIGINT"))
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_go_with_their_scope(spark):
     def folder_of(rows):
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent

@@ -1,6 +1,7 @@
 """Every streaming job, fed in pieces and interrupted, ends where a batch over all rows would."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -127,6 +128,16 @@ def test_a_batch_counts_once_if_the_job_crashes_around_its_publication(
     assert_rows(Store(spark, path).read("hours"), [(minute(0), "capital", 2, 1, 1, 0.0)])
 
 
+def test_no_batch_is_skipped_after_the_checkpoint_is_lost(spark, path, inbox, tmp_path):
+    build.write_parquet(inbox / "1", [request(1, "-cap a")], REQUESTS)
+    requests.follow_traffic(read_feed(spark, str(inbox), REQUESTS), path).awaitTermination()
+    restored = str(tmp_path / "restored")
+    shutil.copytree(path, restored, ignore=shutil.ignore_patterns("checkpoint"))
+    build.write_parquet(inbox / "2", [request(2, "-cap b")], REQUESTS)
+    requests.follow_traffic(read_feed(spark, str(inbox), REQUESTS), restored).awaitTermination()
+    assert values_of(Store(spark, restored).read("hours"), "requests") == [2]
+
+
 def test_the_lowest_page_of_a_title_wins_even_if_its_file_arrives_last(spark, path, inbox):
     later = page_xml(9, "Alder", infobox(capital="Later"))
     build.write_dump(inbox / "a.xml", [later, page_xml(3, "Birch", infobox()), "<page>cut off"])
