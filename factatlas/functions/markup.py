@@ -1,6 +1,8 @@
 """Entities, tags, links and template calls in wiki markup."""
 
+import re
 from html.entities import name2codepoint
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,13 +12,30 @@ from factatlas.functions.columns import look_up
 # The 252 entity names of HTML 4, and apos.
 NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
 
+
+class Span(NamedTuple):
+    """Markup that has to be closed, as patterns.
+
+    Attributes:
+        opening: What starts it.
+        rest: What follows, up to its end. It may have one group, for the text that is kept.
+        unclosed: If the rest does not follow, the stretch in which no other opening succeeds.
+    """
+
+    opening: str
+    rest: str
+    unclosed: str
+
+
 # Deleted in this order: comments, empty footnotes, footnotes with content, tags within a line.
-TAG_PATTERNS = (
-    r"(?s)<!--.*?-->",
-    r"<ref\b[^>]*/>",
-    r"(?s)<ref\b[^>]*>.*?</ref>",
-    r"<[^>\n]*>",
+TAGS = (
+    Span("<!--", ".*?-->", unclosed=".*"),
+    Span(r"<ref\b", "[^>]*/>", unclosed="[^>]*"),
+    Span(r"<ref\b", "[^>]*>.*?</ref>", unclosed=".*"),
+    Span("<", r"[^>\n]*>", unclosed=r"[^>\n]*"),
 )
+# A link, of which the target is kept.
+LINK = Span(r"\[\[", r"([^\]|]*)(?:\|[^\]]*)?\]\]", unclosed=r"[^\]]*")
 
 LINK_TARGET = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
 TEMPLATE_NAME = r"\{\{([^{}|]*+)(?=\||\}\})"
@@ -59,11 +78,23 @@ def entity_count(text: Column | str) -> Column:
     return F.size(entities).cast("long")
 
 
+def without_spans(text: Column | str, span: Span) -> Column:
+    """Delete all spans of a kind, from left to right, apart from the text that they keep.
+
+    An unclosed stretch is matched too, and put back. Searching it again from each opening in it
+    would take quadratic time, which is minutes for one vandalised page.
+    """
+    unclosed = f"(?<=({span.opening}))({span.unclosed})"
+    pattern = f"(?s){span.opening}(?:{span.rest}|{unclosed})"
+    all_groups = "".join(f"${number + 1}" for number in range(re.compile(pattern).groups))
+    return F.regexp_replace(text, pattern, all_groups)
+
+
 def without_tags(text: Column | str) -> Column:
     """Delete comments, footnotes and tags, and turn no-break spaces into plain ones."""
     result = F.replace(text, F.lit("\N{NO-BREAK SPACE}"), F.lit(" "))
-    for pattern in TAG_PATTERNS:
-        result = F.regexp_replace(result, pattern, "")
+    for tag in TAGS:
+        result = without_spans(result, tag)
     return result
 
 

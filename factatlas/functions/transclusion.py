@@ -11,7 +11,8 @@ MAX_DEPTH = 64
 # Templates that call each other twice grow exponentially; such a page is left as it is.
 MAX_INSERTED_CHARS = 50_000_000
 
-MARK = re.compile(r"<!--.*?-->|<nowiki>.*?</nowiki>|\{\{\{(?!\{)|\{\{|\[\[|\}\}|\]\]|\|", re.S)
+VERBATIM = r"<!--.*?(?:-->|\Z)|<nowiki>.*?(?:</nowiki>|\Z)"
+MARK = re.compile(VERBATIM + r"|\{\{\{(?!\{)|\{\{|\[\[|\}\}|\]\]|\|", re.S)
 CLOSERS = {"{{{": "}}}", "{{": "}}", "[[": "]]"}
 NAMED_ARGUMENT = re.compile(r"([^={\[<]*)=(.*)", re.S)
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from factatlas.functions.columns import look_up
+from factatlas.functions.markup import LINK, without_spans
 
 NEXT_PARAMETER = r"(?s)\|\s*\w+\s*=.*"
 # Templates that only decorate a value: trend arrows, wrappers and lists.
@@ -14,7 +15,6 @@ NOISE_TEMPLATE = (
     r"(?i)\{\{\s*(?:(?:in|de)crease(?:neutral|positive|negative)?"
     r"|steady|hidden|nowrap|[a-z]* ?list)\s*(?:\||\}\}|\z)"
 )
-LINK = r"\[\[([^\]|]*)(?:\|[^\]]*)?\]\]"
 TRAILING_REMARK = r"(?s)(?:\{\{|\().*"
 PUNCTUATION = r"[\[\]{}(),]|'{2,}"
 
@@ -70,7 +70,7 @@ def non_empty(text: Column) -> Column:
 def cleaned(value: Column | str) -> Column:
     """The plain text of a raw value: ``[[Mira Port|Mira]] (seat)`` gives ``Mira Port``."""
     own = without_noise(F.regexp_replace(value, NEXT_PARAMETER, ""))
-    unlinked = F.regexp_replace(own, LINK, "$1")
+    unlinked = without_spans(own, LINK)
     return without_punctuation(F.regexp_replace(unlinked, TRAILING_REMARK, ""))
 
 

@@ -15,7 +15,7 @@ from factatlas.schemas import FACTS
 from factatlas.skew.joins import lookup_join, many_to_many_join
 from factatlas.sources.workspace import materialize
 
-NOT_TRANSCLUDED = r"(?s)<!--.*?-->|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
+NOT_TRANSCLUDED = r"(?s)<!--.*?(?:-->|\z)|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
 TEMPLATE_TITLE = rf"(?s)^{TEMPLATE_PREFIX}(.+)"
 
 

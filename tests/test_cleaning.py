@@ -1,5 +1,9 @@
 """The cleaning rules, one at a time."""
 
+import random
+import re
+import time
+
 import pytest
 
 from factatlas.functions import markup, values
@@ -59,6 +63,25 @@ def test_comments_footnotes_and_tags_go(assert_maps):
     )
 
 
+@pytest.mark.parametrize("span", [*markup.TAGS, markup.LINK], ids=lambda span: span.rest)
+def test_skipping_unclosed_markup_changes_no_result(assert_maps, span):
+    pieces = ["<!--", "-->", "<ref", "<ref>", "</ref>", "/>", "[[", "]]", *"<>[]|/ \n$\\x"]
+    dice = random.Random(0)
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(20))) for _ in range(3000)]
+    plain = re.compile(span.opening + span.rest, re.DOTALL)
+    pairs = [(text, plain.sub(lambda match: "".join(match.groups()), text)) for text in texts]
+    assert_maps(applying(lambda text: markup.without_spans(text, span)), pairs)
+
+
+def test_a_vandalised_page_is_cleaned_in_linear_time(assert_maps):
+    # Deliberately corrupted markup, made up for the test. Quadratic time would be hours.
+    text = "<!--<ref [[" * 100_000
+    clean = applying(lambda value: markup.without_spans(markup.without_tags(value), markup.LINK))
+    start = time.monotonic()
+    assert_maps(clean, [(text, text)])
+    assert time.monotonic() - start < 60
+
+
 def test_parameter_names_go(assert_maps):
     assert_maps(
         cleaning.strip_param_names,

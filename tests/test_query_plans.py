@@ -35,7 +35,7 @@ def test_a_dump_page_is_parsed_once_and_prepared_once(spark, tmp_path):
     pages = dumps.read_pages(spark, write_dump(tmp_path / "a.xml", [page_xml(1, "A", "a")]))
     plan = plan_of(extraction.page_records(dumps.valid_pages(pages)))
     assert plan.count("from_xml(") == 1
-    assert plan.count("<!--") == 1
+    assert plan.count("-->") == 1
 
 
 def test_first_records_are_picked_before_the_shuffle(spark, tables):
