@@ -10,6 +10,7 @@ from factatlas.functions.markup import prepared
 from factatlas.functions.text import tokens
 from factatlas.operators.records import country_numbers
 from factatlas.schemas import NUMERIC_FACTS
+from factatlas.sources.tables import one_row
 
 # 2^14 registers give a standard error of about 0.8%.
 VOCABULARY_SKETCH_BITS = 14
@@ -32,6 +33,7 @@ def vocabulary_sizes(articles: DataFrame) -> DataFrame:
     each_term = F.posexplode_outer(F.array_distinct("words"))
     opens_article = F.zeroifnull("place") == 0
     scopes = F.array(F.col("ns").cast("string"), F.lit("all"))
+    even_without_articles = one_row(articles.sparkSession).select(F.lit("all").alias("scope"))
     return (
         _with_words(articles)
         # Measured first, or every exploded row would carry a copy of all the words.
@@ -45,6 +47,7 @@ def vocabulary_sizes(articles: DataFrame) -> DataFrame:
             F.count("term").alias("postings"),
         )
         .withColumn("scope", F.explode(scopes))
+        .unionByName(even_without_articles, allowMissingColumns=True)
         .groupBy("scope")
         .agg(
             F.sum("articles").alias("articles"),
@@ -52,6 +55,7 @@ def vocabulary_sizes(articles: DataFrame) -> DataFrame:
             F.hll_sketch_estimate(F.hll_union_agg("terms", True)).alias("approx_terms"),
             F.sum("postings").alias("approx_postings"),
         )
+        .fillna(0)
     )
 
 

@@ -30,8 +30,8 @@ def page_outcomes(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     """
     is_kept = F.col("verdict") == "kept"
     judged = pages.withColumn("verdict", F.when(F.col("status") == "valid", verdict(profile)))
-    texts = (F.when(is_kept, F.col(column)).alias(column) for column in ("title", "wikitext"))
-    slim = judged.select("file_name", "status", "raw_xml", "verdict", "page_id", *texts)
+    if_kept = (F.when(is_kept, F.col(c)).alias(c) for c in ("page_id", "title", "wikitext"))
+    slim = judged.select("file_name", "status", "raw_xml", "verdict", *if_kept)
     return materialize(extract_records(slim, profile))
 
 
@@ -76,8 +76,7 @@ def extract_dump(
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """One row per file that ``extract_in_steps`` has finished, with what became of its pages."""
-    store = Store(spark, path)
-    return store.read("ledger") if "ledger" in store else spark.createDataFrame([], LEDGER)
+    return Store(spark, path).read_or_empty("ledger", LEDGER)
 
 
 def _ledger_rows(

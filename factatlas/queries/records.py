@@ -16,7 +16,7 @@ from factatlas.sources.workspace import work_folder
 
 def import_record_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The typed records of older record files, and one row for each line that was rejected."""
-    lines = read_table(spark, tables, "record_lines")
+    lines = spread(read_table(spark, tables, "record_lines"), "line_id")
     records, quarantine = import_lines(lines, work_folder(spark, "import"))
     accepted = records.select("line_id", "record_no", F.lit("ok").alias("status"), "title", *FACTS)
     rejected = quarantine.select(

@@ -16,6 +16,8 @@ GROUPED_RECORDS = (
     f"records ARRAY<STRUCT<page_id BIGINT, {FACT_COLUMNS}>>"
 )
 
+TITLES = f"title STRING, record_count BIGINT, page_id BIGINT, {FACT_COLUMNS}"
+
 LEDGER = """
     file_name STRING, pages BIGINT, damaged BIGINT, incomplete BIGINT, excluded_title BIGINT,
     no_marker BIGINT, records BIGINT, facts BIGINT

@@ -1,7 +1,8 @@
 """Finding the keys that would overload one task, and joining on them in tiles.
 
-A hot key's rows are dealt out into ``left_parts`` on one side of a join and ``right_parts`` on
-the other. Each combination of two parts is a tile, and each tile is a join key of its own.
+A hot key's rows are dealt out into parts, on one side of a join or on both. Each combination of a
+left and a right part is a *tile*, and each tile is a join key of its own. For every pair of rows
+to meet exactly once, a row goes to one part of its own side and to all parts of the other.
 """
 
 import logging
@@ -11,7 +12,7 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.limits import HOT_KEY_ROWS
@@ -21,10 +22,10 @@ log = logging.getLogger(__name__)
 
 # Tiles are hashed to tasks, which evens out only if there are several for each task.
 TILES_PER_TASK = 4
+# How many tiles a key gets that is only just hot.
+TILES_AT_THRESHOLD = 8
 
 KEY_HASH = "_key_hash"
-PART_COUNTS = ("_left_parts", "_right_parts")
-TILE = ("_left_part", "_right_part")
 
 
 class Split(NamedTuple):
@@ -40,28 +41,29 @@ def _squarest_split(tiles: int, left_rows: int, right_rows: int) -> Split:
     return Split(left_parts, math.ceil(tiles / left_parts))
 
 
-def _splits(sizes: DataFrame, split_right: bool) -> dict[int, Split]:
+def _splits(sizes: DataFrame, both_sides: bool) -> dict[int, Split]:
     """Split the heaviest keys into tiles of about equal load.
 
     At most ``TILES_PER_TASK`` keys per task are fetched, which also bounds the later broadcast.
     Every other key is lighter than those, and so holds less than one task's share of the rows.
     """
     spark = sizes.sparkSession
-    most, floor = TILES_PER_TASK * task_count(spark), HOT_KEY_ROWS.of(spark)
+    most, threshold = TILES_PER_TASK * task_count(spark), HOT_KEY_ROWS.of(spark)
     heaviest = (
         sizes.withColumn("load", F.col("left_rows").cast("double") * F.col("right_rows"))
-        .where(F.col("load") > floor)
+        .where(F.col("load") > threshold)
         .orderBy(F.desc("load"))
         .take(most)
     )
-    tile_load = max(floor, sum(key.load for key in heaviest) / most)
+    tile_load = max(threshold / TILES_AT_THRESHOLD, sum(key.load for key in heaviest) / most)
     splits = {}
     for key in heaviest:
         tiles = math.ceil(key.load / tile_load)
-        if tiles > 1 and split_right:
-            splits[key[KEY_HASH]] = _squarest_split(tiles, key.left_rows, key.right_rows)
-        elif tiles > 1:
-            splits[key[KEY_HASH]] = Split(tiles, 1)
+        if tiles > 1:
+            squarest = _squarest_split(tiles, key.left_rows, key.right_rows)
+            splits[key[KEY_HASH]] = squarest if both_sides else Split(tiles, 1)
+    if splits:
+        log.info("Splitting %d hot keys; the hottest has %d rows.", len(splits), heaviest[0].load)
     return splits
 
 
@@ -80,10 +82,6 @@ class HotKeys:
     splits: dict[int, Split]
     multiplies: bool
 
-    def __post_init__(self) -> None:
-        if self.splits:
-            log.info("Splitting %d hot values of %s.", len(self.splits), ", ".join(self.on))
-
     @classmethod
     def among(
         cls, rows: DataFrame, on: Sequence[str], matches_each: int = 1, counts: str | None = None
@@ -96,36 +94,34 @@ class HotKeys:
         sizes = rows.groupBy(F.xxhash64(*on).alias(KEY_HASH)).agg(
             left_rows.alias("left_rows"), F.lit(matches_each).alias("right_rows")
         )
-        return cls(on, _splits(sizes, split_right=False), multiplies=matches_each > 1)
+        return cls(on, _splits(sizes, both_sides=False), multiplies=matches_each > 1)
 
     @classmethod
     def of_sizes(cls, sizes: DataFrame, on: Sequence[str]) -> Self:
         """Go by one row per key, with its numbers of ``left_rows`` and ``right_rows``."""
         hashed = sizes.select(F.xxhash64(*on).alias(KEY_HASH), "left_rows", "right_rows")
-        return cls(on, _splits(hashed, split_right=True), multiplies=True)
-
-    def _table(self, like: DataFrame) -> DataFrame:
-        entries = [(key_hash, *split) for key_hash, split in self.splits.items()]
-        table = pa.table(list(map(list, zip(*entries))), [KEY_HASH, *PART_COUNTS])
-        return F.broadcast(like.sparkSession.createDataFrame(table))
+        return cls(on, _splits(hashed, both_sides=True), multiplies=True)
 
-    def _is_listed(self) -> Column:
-        return F.xxhash64(*self.on) == F.col(KEY_HASH)
+    def _join_splits(self, rows: DataFrame, how: str) -> DataFrame:
+        entries = [
+            {KEY_HASH: key_hash, "_left_parts": left_parts, "_right_parts": right_parts}
+            for key_hash, (left_parts, right_parts) in self.splits.items()
+        ]
+        splits = rows.sparkSession.createDataFrame(pa.Table.from_pylist(entries))
+        return rows.join(F.broadcast(splits), F.xxhash64(*self.on) == F.col(KEY_HASH), how)
 
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with a hot key, and the others. There must be a hot key."""
-        table, is_listed = self._table(rows), self._is_listed()
-        return rows.join(table, is_listed, "left_semi"), rows.join(table, is_listed, "left_anti")
+        return self._join_splits(rows, "left_semi"), self._join_splits(rows, "left_anti")
 
-    def _tiled(self, rows: DataFrame, row_id: str | None, side: int) -> DataFrame:
-        """Deal each row to one part of its own side, and copy it to every part of the other."""
-        own, other = (F.coalesce(PART_COUNTS[s], F.lit(1)) for s in (side, 1 - side))
+    def _tiled(self, rows: DataFrame, row_id: str | None, side: str, other: str) -> DataFrame:
+        """Add ``_left_part`` and ``_right_part``. A cold key has one part on either side."""
+        own_parts, other_parts = (F.coalesce(f"_{name}_parts", F.lit(1)) for name in (side, other))
         # A hash of the row, unlike a random number, is the same when a lost task runs again.
-        own_part = F.pmod(F.xxhash64(row_id), own) + 1 if row_id else own
-        return rows.join(self._table(rows), self._is_listed(), "left").select(
-            *rows.columns,
-            own_part.alias(TILE[side]),
-            F.explode(F.sequence(F.lit(1), other)).alias(TILE[1 - side]),
+        own_part = F.pmod(F.xxhash64(row_id) if row_id else F.lit(0), own_parts)
+        every_other_part = F.explode(F.sequence(F.lit(0), other_parts - 1))
+        return self._join_splits(rows, "left").select(
+            *rows.columns, own_part.alias(f"_{side}_part"), every_other_part.alias(f"_{other}_part")
         )
 
     def join(
@@ -138,16 +134,25 @@ class HotKeys:
     ) -> DataFrame:
         """Join on the key, dealing out the rows of hot keys by their id columns.
 
-        The key must have the same types on both sides. Keys found by ``of_sizes`` need a
-        ``right_id`` and an inner join; those found by ``among`` also allow a left join.
+        Keys found by ``of_sizes`` need a ``right_id`` and an inner join; those found by ``among``
+        also allow a left join.
         """
+        require_same_types(left, right, self.on)
         if not self.splits:
             return left.join(right, list(self.on), how)
-        tile_key = [*self.on, *TILE]
-        left, right = self._tiled(left, left_id, side=0), self._tiled(right, right_id, side=1)
+        tile = ["_left_part", "_right_part"]
+        left = self._tiled(left, left_id, side="left", other="right")
+        right = self._tiled(right, right_id, side="right", other="left")
         if self.multiplies:
             # Adaptive execution sees only the small inputs, and would merge the tiles again.
             tasks = task_count(left.sparkSession)
-            left = left.repartition(tasks, *tile_key).hint("merge")
-            right = right.repartition(tasks, *tile_key)
-        return left.join(right, tile_key, how).drop(*TILE)
+            left = left.repartition(tasks, *self.on, *tile).hint("merge")
+            right = right.repartition(tasks, *self.on, *tile)
+        return left.join(right, [*self.on, *tile], how).drop(*tile)
+
+
+def require_same_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
+    """Equal values of different types have different hashes, and would silently not meet."""
+    for column in on:
+        if left.schema[column].dataType != right.schema[column].dataType:
+            raise TypeError(f"The key {column!r} must have the same type on both sides.")

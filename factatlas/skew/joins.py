@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.limits import BROADCAST_KEYS
-from factatlas.skew.hot_keys import HotKeys
+from factatlas.skew.hot_keys import HotKeys, require_same_types
 
 
 def lookup_join(
@@ -49,6 +49,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     Only hashes of the keys are broadcast, and only after counting them. If there are too many,
     or where hashes collide, unwanted rows stay; the later join drops those.
     """
+    require_same_types(rows, wanted, on)
     spark = rows.sparkSession
     ids = [column for column, kind in wanted.dtypes if column in on and kind == "bigint"]
     bounds = (F.struct(F.min(column), F.max(column)) for column in ids)

@@ -115,6 +115,10 @@ class Store:
         table = self._tables[name]
         return self._visible_rows(table, table.parts)
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """Like ``read``, for a table that stays absent until its job has had some input."""
+        return self.read(name) if name in self else self.spark.createDataFrame([], schema)
+
     def size_in_bytes(self, name: str) -> int:
         """The size of a table's files."""
         folders = (f"{self.path}/data/{part.rows}" for part in self._tables[name].parts)

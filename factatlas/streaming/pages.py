@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factatlas.plans.extraction import kept_records, page_outcomes
 from factatlas.plans.updates import stage_revisions, stage_texts
-from factatlas.schemas import FACTS
+from factatlas.schemas import FACTS, TITLES
 from factatlas.sources import dumps
 from factatlas.sources.store import Store
 from factatlas.streaming.feeds import FILES_PER_BATCH, keep_current, merge_into
@@ -45,6 +45,11 @@ def follow_dumps(
     return keep_current(feed, path, _stage_dump_pages, interval)
 
 
+def read_titles(spark: SparkSession, path: str) -> DataFrame:
+    """The table that ``follow_dumps`` keeps."""
+    return Store(spark, path).read_or_empty("titles", TITLES)
+
+
 def follow_records(revisions: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:
     """Keep the records of ``current_records``, and their index if the store has one, current."""
     return keep_current(revisions, path, stage_revisions, interval)

@@ -38,6 +38,10 @@ def test_vocabulary_sizes(articles, texts):
         assert found[scope] == [len(members), sum(map(len, members)), terms, postings]
 
 
+def test_no_articles_have_no_vocabulary(spark):
+    assert rows_of(sketches.vocabulary_sizes(frame(spark, [], ARTICLES))) == [("all", 0, 0, 0, 0)]
+
+
 def test_a_huge_article_takes_linear_memory(spark):
     huge = frame(spark, [(0, " ".join(f"w{n}" for n in range(200_000)))], ARTICLES)
     found = sketches.vocabulary_sizes(huge)

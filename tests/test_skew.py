@@ -75,6 +75,14 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, rows):
             assert matching_rows(rows, wanted, ["key"]).count() == 92
 
 
+def test_keys_of_different_types_are_refused(spark, rows):
+    narrower = frame(spark, [(1,)], "id INT")
+    with pytest.raises(TypeError, match="same type"):
+        prefilter(rows, narrower, ["id"])
+    with pytest.raises(TypeError, match="same type"):
+        lookup_join(rows, narrower, ["id"], "key")
+
+
 def test_sliced_windows_equal_plain_ones(rows):
     value, window = F.col("value"), Window.partitionBy("key").orderBy("id")
     whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
