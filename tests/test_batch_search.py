@@ -148,6 +148,10 @@ def index(spark):
     return build_index(docs, ["content", "capital"])
 
 
+def index_of(spark, texts):
+    return build_index(frame(spark, texts.items(), "doc_id BIGINT, content STRING"), ["content"])
+
+
 def as_queries(spark, cases):
     return frame(spark, zip(cases, cases), QUERIES)
 
@@ -186,9 +190,32 @@ def test_groups_nest_to_any_depth_and_other_shapes_find_nothing(index):
     assert_finds(batch.grouped_hits, index, {query: hits, **misshapen})
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_a_rare_excluded_word_strikes_out_the_best_documents_of_a_common_one(spark):
+    texts = {doc: "common rare" if doc < 3 else "common other filler" for doc in range(30)}
+    model = Field(texts)
+    hits = combined(should=[model.term("common")], must_not=[model.term("rare")])
+    assert_finds(batch.boolean_hits, index_of(spark, texts), {"common -rare": hits})
+
+
+def test_a_required_clause_of_several_terms_counts_once(spark):
+    texts = {1: "port mira", 2: "port crown", 3: "port mira crown", 4: "crown"}
+    model = Field(texts)
+    hits = combined(must=[model.any_of(["port", "mira"]), model.term("crown")])
+    assert_finds(batch.syntax_hits, index_of(spark, texts), {"+port-mira +crown": hits})
+
+
+def test_a_fuzzy_word_stands_for_only_the_fifty_closest_terms(spark):
+    texts = {doc: f"w{doc}" for doc in range(200, 0, -1)}
+    found = batch.fuzzy_hits(index_of(spark, texts), as_queries(spark, ["w19~"]), k=200)
+    expected = ranked(Field(texts).fuzzy("w19", 2), 200)
+    assert len(expected) == 50
+    assert_rows(found.select("rank", "doc_id", "score"), expected)
+
+
 def test_all_except_looks_beyond_the_first_documents(spark):
     texts = {doc: "common" if doc % 100 else "rare" for doc in range(1, 400)}
-    index = build_index(frame(spark, texts.items(), "doc_id BIGINT, content STRING"), ["content"])
+    index = index_of(spark, texts)
     assert_finds(batch.all_except_hits, index, {"*:* -common": {100: 1.0, 200: 1.0, 300: 1.0}})
 
 
@@ -234,7 +261,7 @@ def test_nearly_best_hits_keep_their_promise(index, quality):
 
 def test_estimated_totals_are_close(spark):
     texts = {doc: f"all half{doc % 2} tenth{doc % 10} only{doc}" for doc in range(20_000)}
-    index = build_index(frame(spark, texts.items(), "doc_id BIGINT, content STRING"), ["content"])
+    index = index_of(spark, texts)
     totals = {"half0 tenth1": 12_000, "half0 tenth2 half0": 10_000, "only1 only2 no": 2, "no": 0}
     lines = enumerate(f"-cap {query}" for query in totals)
     requests = distinct_requests(frame(spark, lines, "request_id BIGINT, input_line STRING"))

@@ -61,6 +61,12 @@ def test_missing_blank_and_mistyped_values_are_null(spark, children):
     ]
 
 
+def test_a_page_with_its_history_gives_its_last_revision(spark):
+    revisions = "".join(f"<revision><id>{n}</id><text>v{n}</text></revision>" for n in (1, 2))
+    page = parsed(spark, f"<page><id>1</id>{revisions}</page>")
+    assert rows_of(page, "revision_id", "wikitext") == [(2, "v2")]
+
+
 def test_times_do_not_depend_on_the_session_zone(spark):
     times = ["2023-05-06T07:00:00", "2023-05-06T09:00:00+02:00", "2023-05-06T07:00:00.000Z"]
     page = "<page><id>1</id><revision><timestamp>{}</timestamp></revision></page>"

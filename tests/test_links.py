@@ -62,7 +62,8 @@ def test_redirects_are_followed_to_any_length(spark):
 
 
 @pytest.mark.usefixtures("either_plans")
-def test_depths_are_least_despite_cycles_and_short_cuts(spark):
+def test_depths_are_least_despite_cycles_and_short_cuts(spark, monkeypatch):
+    monkeypatch.setattr(graph, "SEARCH_STEPS_PER_MERGE", 2 * graph.SEARCH_STEPS_PER_SAVE)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(14)]
     crowd = [("c1", f"leaf{n}") for n in range(20)]
     edges = [*chain, *crowd, ("c14", "c0"), ("c2", "c5"), ("apart", "c3")]
