@@ -121,8 +121,7 @@ class Store:
 
     def size_in_bytes(self, name: str) -> int:
         """The size of a table's files."""
-        folders = (f"{self.path}/data/{part.rows}" for part in self._tables[name].parts)
-        return sum(files.size_in_bytes(self.spark, folder) for folder in folders)
+        return self._size_of(self._tables[name].parts)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
@@ -183,6 +182,9 @@ class Store:
             *(f"{self.path}/manifests/{manifest}" for manifest in manifests),
         ]
 
+    def _size_of(self, parts: Sequence[_Part]) -> int:
+        return sum(files.size_in_bytes(self.spark, f"{self.path}/data/{p.rows}") for p in parts)
+
     def _write(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> str:
         folder = f"{name}-{self.version + 1}-{uuid.uuid4().hex}"
         layout.write(rows, f"{self.path}/data/{folder}")
@@ -218,6 +220,10 @@ class Store:
         merges = recent[-1].merges
         if [part.merges for part in recent] != [merges] * MERGE_AFTER:
             return
+        if table.key and self._size_of(recent) > self._size_of(table.parts[:-MERGE_AFTER]):
+            # Rewriting the rest too at most doubles the work, and leaves no keys to join.
+            self.replace(name, self.read(name), table.layout)
+            return
         rows, keys = self._write(name, self._visible_rows(table, recent), table.layout), None
         if any(part.keys for part in recent):
             stale = self._stacked(table, [part.keys for part in recent])

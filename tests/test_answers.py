@@ -86,6 +86,7 @@ def test_groups_pass_on_their_field_boost_and_prohibition(spark):
 
 
 def test_a_broken_query_has_one_row_with_the_reason(spark):
+    # Deliberately broken queries, made up for the test.
     errors = {
         '"port mira': "unclosed quote",
         "(a b": "unbalanced parentheses",

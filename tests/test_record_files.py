@@ -7,13 +7,16 @@ import pytest
 from factatlas.operators.records import first_per_title, group_by_title, ungroup
 from factatlas.plans.extraction import import_lines
 from factatlas.plans.indexing import index_grouped_records, index_record_lines
+from factatlas.queries.records import import_record_lines
 from factatlas.schemas import FACTS, RECORDS
 from factatlas.session import overridden
 from factatlas.sources import record_files
 from factatlas.sources.index_files import read_index
 from factatlas.sources.store import Store
+from tests.support.awkward import write_awkward_tables
 from tests.support.build import frame
 from tests.support.compare import assert_rows, rows_of
+from tests.support.record_lines import read_lines
 
 ODD_RECORDS = [
     (2, "Alder", 'a "b"\n\\', "", 0.1 + 0.2, math.inf, math.nan, "Žluť 😀", ["x", None, ""]),
@@ -97,6 +100,19 @@ def test_imported_and_rejected_lines_say_where_they_came_from(spark, older_files
     )
 
 
+def test_a_table_of_lines_is_imported_as_plain_python_reads_it(spark, data_dir, tmp_path):
+    for tables in (data_dir / "sf0.1", write_awkward_tables(tmp_path)):
+        expected = []
+        for line in read_lines(tables):
+            for record_no, facts in enumerate(line.records, 1):
+                *others, languages = facts.values()
+                listed = None if languages is None else "; ".join(languages)
+                expected.append((line.line_id, record_no, "ok", line.title, *others, listed))
+            if not line.records:
+                expected.append((line.line_id, 0, "rejected", None, *[None] * len(FACTS)))
+        assert_rows(import_record_lines(spark, str(tables)), expected)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     (tmp_path / "part-0").write_text("".join(f"line {n}\n" for n in range(1, 501)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 700}):

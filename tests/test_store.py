@@ -55,9 +55,10 @@ def test_the_second_of_two_writers_fails(spark, path):
     assert Store(spark, path).notes == {"winner": "one"}
 
 
-def test_updates_and_deletions_survive_merging_and_compaction(spark, path, monkeypatch):
+@pytest.mark.parametrize("size", [12, 20_000], ids=["updates outweigh table", "large table"])
+def test_updates_and_deletions_survive_merging_and_compaction(spark, path, monkeypatch, size):
     monkeypatch.setattr(store_module, "MERGE_AFTER", 2)
-    dice, expected = random.Random(3), {n: "start" for n in range(12)}
+    dice, expected = random.Random(3), {n: "start" for n in range(size)}
     store = Store(spark, path)
     store.replace("items", frame(spark, expected.items(), SCHEMA), Layout(partition_by=["value"]))
     store.publish()

@@ -140,6 +140,7 @@ def test_no_batch_is_skipped_after_the_checkpoint_is_lost(spark, path, inbox, tm
 
 def test_the_lowest_page_of_a_title_wins_even_if_its_file_arrives_last(spark, path, inbox):
     later = page_xml(9, "Alder", infobox(capital="Later"))
+    # The cut-off page is made up for the test.
     build.write_dump(inbox / "a.xml", [later, page_xml(3, "Birch", infobox()), "<page>cut off"])
     pages.follow_dumps(spark, str(inbox), path).awaitTermination()
     build.write_dump(inbox / "b.xml", [later])

@@ -1,4 +1,4 @@
-"""Tasks that die partway through and run again neither lose nor double a row."""
+"""Work that is lost partway through and done again neither loses nor doubles a row."""
 
 import pytest
 from pyspark import TaskContext
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from factatlas.operators.indexing import build_index
 from factatlas.operators.records import group_by_title, ungroup
 from factatlas.session import overridden
+from factatlas.skew.joins import many_to_many_join
 from factatlas.sources.index_files import read_index, write_index
 from tests.support.compare import assert_rows, assert_same_index
 
@@ -41,3 +42,13 @@ def test_a_saved_index_is_still_whole(spark, rows, tmp_path):
     docs = rows.toDF("doc_id", "content")
     write_index(unreliable(docs), str(tmp_path), ["content"])
     assert_same_index(read_index(spark, str(tmp_path)), build_index(docs, ["content"]))
+
+
+def test_a_split_join_survives_losing_its_shuffle_files_halfway(spark, rows):
+    others = rows.toDF("other_id", "title").where("other_id < 20")
+    partitions = many_to_many_join(rows, others, ["title"], "page_id", "other_id").toLocalIterator()
+    first = next(partitions)
+    # This is what Spark does when it loses an executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_rows([first, *partitions], rows.join(others, "title"))
