@@ -1,5 +1,6 @@
 """An inverted index is three ordinary tables and two numbers per field."""
 
+import math
 import zlib
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
@@ -61,6 +62,15 @@ class Index:
         """The session that the tables belong to."""
         return self.docs.sparkSession
 
+    @property
+    def selective_length(self) -> int:
+        """About how many leading characters it takes to single out a few terms.
+
+        Ten times the text needs one more: five for a million tokens, eleven for a trillion.
+        """
+        most_tokens = max(stats.tokens for stats in self.field_stats.values())
+        return max(round(math.log10(most_tokens + 1)) - 1, 3)
+
     def where(self, test: Column) -> Self:
         """The same index with only the fields and terms that pass a test. Scores are unchanged."""
         return replace(

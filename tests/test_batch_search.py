@@ -9,6 +9,7 @@ from collections import Counter
 
 import pytest
 
+from factatlas.operators.index import Index
 from factatlas.operators.indexing import build_index
 from factatlas.search import batch, estimates, spelling
 from factatlas.search.facets import facet_counts
@@ -219,7 +220,15 @@ def test_all_except_looks_beyond_the_first_documents(spark):
     assert_finds(batch.all_except_hits, index, {"*:* -common": {100: 1.0, 200: 1.0, 300: 1.0}})
 
 
-def test_deletion_keys_miss_no_close_term_however_long_the_word(index):
+@pytest.mark.parametrize("form", ["range", "regex"])
+def test_the_longer_prefixes_of_a_huge_index_find_the_same(index, monkeypatch, form):
+    monkeypatch.setattr(Index, "selective_length", 9)
+    assert_finds(getattr(batch, f"{form}_hits"), index, Cases(form).of(form))
+
+
+@pytest.mark.parametrize("selective_length", [3, 6, 12])
+def test_deletion_keys_miss_no_close_term(index, monkeypatch, selective_length):
+    monkeypatch.setattr(Index, "selective_length", selective_length)
     cases = Cases("edits")
 
     def edited(word):
