@@ -21,6 +21,7 @@ from factatlas.schemas import REQUESTS, REVISIONS, TABLES
 from factatlas.search import single
 from factatlas.search.answers import answer_line
 from factatlas.search.ranking import TOP_K
+from factatlas.search.requests import EXIT_LINE
 from factatlas.session import build_session
 from factatlas.sources import dumps, record_files
 from factatlas.sources.index_files import read_index
@@ -99,7 +100,7 @@ def _by_rank(hits: DataFrame) -> list[Row]:
 
 def _print_answers(answers: DataFrame) -> None:
     rows = _by_rank(answers)
-    print(f"{rows[0].hit_count} hits, {len(rows)} with an answer." if rows else "No answer.")
+    print(f"Hits: {rows[0].hit_count}, with an answer: {len(rows)}" if rows else "No answer.")
     for row in rows:
         print(row.rank, row.country_name, row.answer, sep="\t")
 
@@ -168,6 +169,20 @@ def search(spark: SparkSession, args: Namespace) -> None:
     _print_answers(answer_line(read_index(spark, args.index), args.line, args.hits))
 
 
+@_command("index", "--hits")
+def search_lines(spark: SparkSession, args: Namespace) -> None:
+    """Like 'search', for each line of the standard input up to the line '-exit'."""
+    index = read_index(spark, args.index)
+    for line in (line.rstrip("\n") for line in sys.stdin):
+        if line == EXIT_LINE:
+            break
+        try:
+            with scratch_scope(spark):
+                _print_answers(answer_line(index, line, args.hits))
+        except ValueError as error:
+            print(error)
+
+
 @_command("index", "words", "--hits")
 def search_articles(spark: SparkSession, args: Namespace) -> None:
     """Print the titles of the best articles for some words, from a full-text index."""

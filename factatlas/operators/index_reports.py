@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import distinct_tokens, tokens
+from factatlas.functions.text import tokens
 from factatlas.operators.documents import COUNTRY_FIELDS, to_fields
 from factatlas.operators.index import TERM, Index
 from factatlas.operators.indexing import opens_field
@@ -38,29 +38,31 @@ def term_report(index: Index) -> DataFrame:
 
 def field_report(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> DataFrame:
     """Documents, vocabulary, postings and lengths of each field, even of one that is never set."""
-    values = to_fields(docs, fields)
     every_field = one_row(docs.sparkSession).select(F.explode(F.lit(list(fields))).alias("field"))
-    dl = F.array_size("words")
-    sizes = (
-        values.select("field", tokens("value").alias("words"))
+    each_term = F.posexplode_outer(F.array_distinct("words")).alias("place", "term")
+    # A stored value is counted with its first term, or with the null term if it has none.
+    dl = F.when(F.zeroifnull("place") == 0, F.col("length"))
+    by_term = (
+        to_fields(docs, fields)
+        .withColumn("words", tokens("value"))
+        .withColumn("length", F.size("words").cast("long"))
+        .select("field", "length", each_term)
         .unionByName(every_field, allowMissingColumns=True)
-        .groupBy("field")
+        .groupBy(*TERM)
         .agg(
             F.count(dl).alias("stored_docs"),
             F.count_if(dl > 0).alias("n"),
-            F.sum(F.array_size(F.array_distinct("words"))).alias("postings"),
-            F.sum(dl).alias("tokens"),
-            F.nullifzero(F.max(dl)).cast("long").alias("max_dl"),
+            F.count("term").alias("postings"),
+            F.zeroifnull(F.sum(dl)).alias("tokens"),
+            F.max(dl).alias("max_dl"),
         )
     )
-    vocabulary = (
-        values.select("field", F.explode(distinct_tokens("value")).alias("term"))
-        .groupBy("field")
-        .agg(F.count_distinct("term").alias("terms"))
-    )
-    return (
-        sizes.join(vocabulary, "field", "left")
-        .fillna(0, ["terms", "postings", "tokens"])
-        .withColumn("avgdl", F.try_divide("tokens", "n"))
-        .select("field", "stored_docs", "n", "terms", "postings", "tokens", "avgdl", "max_dl")
+    return by_term.groupBy("field").agg(
+        F.sum("stored_docs").alias("stored_docs"),
+        F.sum("n").alias("n"),
+        F.count("term").alias("terms"),
+        F.sum("postings").alias("postings"),
+        F.sum("tokens").alias("tokens"),
+        F.try_divide(F.sum("tokens"), F.sum("n")).alias("avgdl"),
+        F.nullifzero(F.max("max_dl")).alias("max_dl"),
     )

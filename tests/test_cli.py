@@ -1,5 +1,6 @@
 """The command line, from files to printed answers."""
 
+import io
 import json
 
 import pytest
@@ -37,7 +38,7 @@ def test_extract_index_and_search(run, spark, tmp_path):
     assert "already exists" in run("extract", "@dump", "@out", status=1)
     run("index-records", "@out/records", "@index", "--format", "json")
     printed = run("search", "@index", "-cap euro")
-    assert printed.splitlines() == ["2 hits, 1 with an answer.", "2\tAlder\tPort Mira"]
+    assert printed.splitlines() == ["Hits: 2, with an answer: 1", "2\tAlder\tPort Mira"]
     assert run("search", "@index", "-cap euro", "--hits", "1") == "No answer.\n"
     assert "unknown flag" in run("search", "@index", "-name euro", status=1)
 
@@ -48,8 +49,14 @@ def test_extract_index_and_search(run, spark, tmp_path):
     assert "Port Mira" in run("show", "@replies", "replies")
 
 
-def test_from_a_dump_to_an_answer_in_one_command(run):
+def test_from_a_dump_to_an_answer_and_on_to_further_ones(run, monkeypatch):
     assert "Alder\tEuro" in run("ask-dump", "@dump", "@work", "-curr mira")
+    monkeypatch.setattr("sys.stdin", io.StringIO("-cap\n-cap port\n-exit\n-cap euro\n"))
+    assert run("search-lines", "@work/index").splitlines() == [
+        "Cannot answer '-cap': no query.",
+        "Hits: 1, with an answer: 1",
+        "1\tAlder\tPort Mira",
+    ]
 
 
 def test_articles_are_indexed_and_searched(run):

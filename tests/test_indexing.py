@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from factatlas.limits import BUCKET_BYTES
-from factatlas.operators import documents, indexing
+from factatlas.operators import documents, index_reports, indexing
 from factatlas.operators.index import FieldStats
 from factatlas.plans.indexing import index_for_queries, index_records
 from factatlas.schemas import RECORDS
@@ -61,6 +61,14 @@ def test_postings_list_every_token_of_every_text(spark, texts):
     assert_rows(indexing.invert(frame(spark, texts.items(), DOCS), ["content"]), expected)
 
 
+def test_a_huge_document_takes_linear_memory(spark):
+    huge = frame(spark, [(1, " ".join(f"w{n}" for n in range(200_000)))], DOCS)
+    assert indexing.invert(huge, ["content"]).count() == 200_000
+    assert rows_of(index_reports.field_report(huge, ["content"]))[0][3:] == (200_000,) * 5
+    partial = indexing.build_partial_index(huge, ["content"], ["w7"])
+    assert partial.field_stats == {"content": FieldStats(1, 200_000)}
+
+
 def test_only_documents_with_a_token_count_in_the_statistics(spark):
     docs = frame(spark, [(1, "a b a", None), (2, "", None), (3, "b", "!")], f"{DOCS}, other STRING")
     index = indexing.build_index(docs, ["content", "other"])

@@ -3,6 +3,7 @@
 import math
 import random
 import statistics
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -116,6 +117,31 @@ def test_equal_countries_have_z_scores_of_zero(spark):
     assert set(rows_of(groups, *peers.Z_COLUMNS, "distance")) == {(0, 0, 0, 0)}
 
 
+@pytest.mark.usefixtures("either_plans")
+def test_similarities_are_the_cosines_of_a_dense_matrix(spark):
+    dice, size = random.Random(10), 12
+    texts = [dice.choices(range(size), range(size, 0, -1), k=dice.randrange(9)) for _ in range(150)]
+    before = np.zeros((size, size))
+    for pair in (pair for words in texts for pair in pairwise(words)):
+        before[pair] += 1
+    counts = np.hstack([before, before.T])
+    masses = counts.sum(axis=0) ** related_terms.CONTEXT_SMOOTHING
+    lift = counts / counts.sum(axis=1, keepdims=True) / (masses / masses.sum())
+    weights = np.log(np.maximum(lift, 1)) * (counts >= related_terms.MIN_PAIR_COUNT)
+    expected = [
+        (f"w{a}", f"w{b}", round(float(x @ y / np.linalg.norm(x) / np.linalg.norm(y)), 6))
+        for a, x in enumerate(weights[:5])
+        for b, y in enumerate(weights)
+        if a != b and np.count_nonzero(x * y) >= related_terms.MIN_SHARED_CONTEXTS
+    ]
+    assert expected
+
+    corpus = frame(spark, [(" ".join(f"w{n}" for n in words),) for words in texts], "text STRING")
+    wanted = frame(spark, [(f"w{n}",) for n in range(5)], "term STRING")
+    found = related_terms.related_terms(related_terms.term_vectors(corpus, "text"), wanted, k=size)
+    assert_rows(found.select("term", "related_term", "similarity"), expected)
+
+
 def test_searches_are_widened_by_terms_that_are_used_alike(spark):
     dice = random.Random(9)
     kinds = {"pay one {} today": ["euro", "peso", "crown"], "the wide {} flows": ["river", "creek"]}

@@ -31,8 +31,12 @@ CASES = [
     *(("awkward", name) for name in JOBS),
     *(("empty", name) for name in JOBS),
 ]
-# No result may depend on the session's time zone either.
-AWKWARD_SETTINGS = {**LARGE_DATA_PLANS, "spark.sql.session.timeZone": "Asia/Kathmandu"}
+AWKWARD_SETTINGS = {
+    **LARGE_DATA_PLANS,
+    # No result may depend on the session's time zone, and no plan may need a cross join.
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+    "spark.sql.crossJoin.enabled": "false",
+}
 PARALLEL_QUERIES = 6
 
 
