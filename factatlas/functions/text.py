@@ -35,9 +35,10 @@ def usable(number: str) -> Column:
 def rendered(fact: str) -> Column:
     """A fact column as the text that is indexed and shown.
 
-    Numbers become plain decimals, so that a search for 1000 finds 1000.0.
+    Numbers become plain decimals of up to six places, so that a search for 1000 finds 1000.0.
     """
     if fact in NUMERIC_FACTS:
-        decimal = F.call_function("format_number", F.round(fact, 6), F.lit("0.######"))
-        return F.when(is_finite(fact), decimal)
+        decimal = F.call_function("format_number", F.col(fact), F.lit("0.######"))
+        # What rounds to zero would otherwise keep its minus sign.
+        return F.when(F.abs(fact) <= 5e-7, "0").when(is_finite(fact), decimal)
     return F.array_join(fact, " ") if fact == "languages" else F.col(fact)

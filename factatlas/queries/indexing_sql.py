@@ -15,12 +15,16 @@ def tokens(text: str) -> str:
     return f"regexp_extract_all(lower({cased}), '{word}(?:[''.]{word})*')"
 
 
+def _decimal(number: str) -> str:
+    # From 2^33 on, a double is not exact to six places and its shortest spelling counts.
+    shortest = f"try_cast({number}::VARCHAR AS DECIMAL(38, 6))"
+    six_places = f"try_cast(printf('%.6f', {number}) AS DECIMAL(38, 6))"
+    return f"rtrim(rtrim(if(abs({number}) < 2 ** 33, {six_places}, {shortest})::VARCHAR, '0'), '.')"
+
+
 def rendered(records: str) -> str:
     """Records with their facts as text."""
-    numbers = (
-        f"rtrim(rtrim(try_cast({n}::VARCHAR AS DECIMAL(38, 6))::VARCHAR, '0'), '.') AS {n}"
-        for n in ("population", "area", "gdp")
-    )
+    numbers = (f"{_decimal(fact)} AS {fact}" for fact in ("population", "area", "gdp"))
     return f"""
         SELECT * REPLACE ({", ".join(numbers)}, {joined("languages", " ")} AS languages)
         FROM ({records})

@@ -35,12 +35,14 @@ def test_facts_are_rendered_as_searchable_text(spark):
         (1, "Alder", "", "Port Mira", 1000.0, 49035.5, 2.03243e11, "Euro", ["A x", None, "B x"]),
         (2, "Birch", None, None, math.nan, -math.inf, 0.12345678, None, []),
         (3, "Cedar"),
+        (4, "Dogwood", None, None, -1e-9, 4199968.48 * 1000),
     ]
     docs = documents.to_documents(frame(spark, records, RECORDS))
     assert rows_of(docs, "population", "area", "languages", "content") == [
         ("1000", "49035.5", "A x B x", "Port Mira 1000 49035.5 203243000000 Euro A x B x"),
         (None, None, "", "0.123457"),
         (None, None, None, ""),
+        ("0", "4199968480", None, "0 4199968480"),
     ]
 
 
