@@ -32,7 +32,7 @@ BROADCAST_KEYS = Limit("spark.factatlas.broadcastKeys", 2_000_000)
 # A batch of searches that meets no more postings than this scores them all.
 DIRECT_PAIRS = Limit("spark.factatlas.directPairs", 5_000_000)
 
-# In larger batches, posting lists up to this size are still read once for every query.
+# In larger batches, only posting lists up to this size may be read anew for every query.
 SHORT_LIST = Limit("spark.factatlas.shortList", 200)
 
 # A saved index gets one folder of terms for this many bytes of stored documents.

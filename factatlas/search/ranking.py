@@ -125,7 +125,9 @@ def _contenders(
     clauses: DataFrame, lists: DataFrame, k: int, combine: Combine, key: Sequence[str]
 ) -> DataFrame:
     """Hits among which each query's best ``k`` are sure to be, and to have their true scores."""
-    short, has_negation = SHORT_LIST.of(clauses.sparkSession), "negated" in clauses.columns
+    # The fewer hits are wanted, the sooner a list's leaders are cheaper than the list.
+    short = min(SHORT_LIST.of(clauses.sparkSession), 2 * k)
+    has_negation = "negated" in clauses.columns
     if not has_negation:
         clauses = clauses.withColumn("negated", F.lit(False))
     lists = materialize(prefilter(lists, clauses, key))
@@ -137,8 +139,10 @@ def _contenders(
         leaders = leaders.join(read.where(F.col("negated")), PAIR, "left_anti")
     else:
         leaders = _leaders(queries, lists, k, combine, key)
-    fully_scored = combine(_clause_scores(read, lists, key))
-    return fully_scored.unionByName(leaders).groupBy(PAIR).agg(F.max("score").alias("score"))
+    fully_scored = rank_hits(combine(_clause_scores(read, lists, key)), k).drop("rank")
+    # Every query is down to a few times k rows, so one shuffle serves to merge and to rank them.
+    both = fully_scored.unionByName(leaders).repartition("query_id")
+    return both.groupBy(PAIR).agg(F.max("score").alias("score"))
 
 
 def top_matches(
