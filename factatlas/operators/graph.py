@@ -1,7 +1,7 @@
 """Iterative graph algorithms as repeated joins.
 
-Each saves its state to scratch space every few steps. That keeps the plans short, and a lost
-executor costs those few steps rather than the whole run.
+Each saves its state to scratch space every few steps, in place of the state before. That keeps the
+plans short, and a lost executor costs those few steps rather than the whole run.
 """
 
 import logging
@@ -15,7 +15,7 @@ from factatlas.session import overridden, task_count
 from factatlas.skew.hot_keys import HotKeys
 from factatlas.skew.joins import lookup_join
 from factatlas.sources.tables import one_row
-from factatlas.sources.workspace import materialize
+from factatlas.sources.workspace import LoopState, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +23,7 @@ DAMPING = 0.85
 RANK_STEPS_PER_SAVE = 9
 SEARCH_STEPS_PER_SAVE = 5
 # A very deep search merges what it has found now and then, or its plans would keep growing.
-SEARCH_STEPS_PER_MERGE = 8 * SEARCH_STEPS_PER_SAVE
+SEARCH_SAVES_PER_MERGE = 8
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:
@@ -34,20 +34,31 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
     so a chain of a million takes twenty. When a pass ends no chain, all that are left run in
     circles; they keep ``goes_on``.
     """
-    goes_on = F.col("goes_on")
-    state = materialize(pointers.withColumn("hops", F.lit(1).cast("long")))
-    ended, going, before = state.where(~goes_on), state.where(goes_on), None
+    goes_on, passes = F.col("goes_on"), LoopState(pointers.sparkSession)
+    start = materialize(pointers.withColumn("hops", F.lit(1).cast("long")))
+    direct, state = start.where(~goes_on), start.where(goes_on)
+    going, before = state, None
     while (unfinished := going.count()) not in (0, before):
         behind = going.select("node", F.col("target").alias("via"), F.col("hops").alias("so_far"))
-        ahead = ended.unionByName(going).withColumnRenamed("node", "via")
-        state = materialize(
+        ahead = direct.unionByName(state).withColumnRenamed("node", "via")
+        state = passes.replace(
             lookup_join(behind, ahead, ["via"], "node")
             .withColumn("hops", F.col("so_far") + F.col("hops"))
             .drop("via", "so_far")
+            .unionByName(state.where(~goes_on))
         )
-        ended = ended.unionByName(state.where(~goes_on))
         going, before = state.where(goes_on), unfinished
-    return ended.unionByName(going)
+    return direct.unionByName(state)
+
+
+def _reach_from(frontier: DataFrame, moves: DataFrame, hot_parents: HotKeys) -> DataFrame:
+    for _ in range(SEARCH_STEPS_PER_SAVE):
+        frontier = (
+            hot_parents.join(moves, frontier, left_id="child")
+            .groupBy(F.col("child").alias("node"))
+            .agg(F.min(F.col("depth") + F.col("cost")).alias("depth"))
+        )
+    return frontier
 
 
 def depths_below(edges: DataFrame, root: str) -> DataFrame:
@@ -61,18 +72,18 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
     hot_parents = HotKeys.among(moves, ["node"])
     start = one_row(edges.sparkSession).select(F.lit(root).alias("node"), F.lit(0).alias("depth"))
     visited, frontier, level = start, start, 0
-    while not frontier.isEmpty():
-        for _ in range(SEARCH_STEPS_PER_SAVE):
-            frontier = (
-                hot_parents.join(moves, frontier, left_id="child")
-                .groupBy(F.col("child").alias("node"))
-                .agg(F.min(F.col("depth") + F.col("cost")).alias("depth"))
-            )
-        level += SEARCH_STEPS_PER_SAVE
-        found = materialize(frontier.join(visited, "node", "left_anti"))
-        visited, frontier = visited.union(found), found.where(F.col("depth") == level)
-        if level % SEARCH_STEPS_PER_MERGE == 0:
-            visited = materialize(visited)
+    merged, is_done = LoopState(edges.sparkSession), False
+    while not is_done:
+        with scratch_scope(edges.sparkSession):
+            for _ in range(SEARCH_SAVES_PER_MERGE):
+                reached = _reach_from(frontier, moves, hot_parents)
+                found = materialize(reached.join(visited, "node", "left_anti"))
+                level += SEARCH_STEPS_PER_SAVE
+                visited, frontier = visited.union(found), found.where(F.col("depth") == level)
+                if is_done := frontier.isEmpty():
+                    break
+            visited = merged.replace(visited)
+        frontier = visited.where(F.col("depth") == level)
     return visited
 
 
@@ -142,9 +153,9 @@ def page_rank(nodes: DataFrame, damping: float = DAMPING, error: float = 1e-3) -
     one = F.lit(1.0)
     state = nodes.select("node").withColumns({"score": one, "flow": one, "gain": F.lit(0.0)})
     with overridden(nodes.sparkSession, _step_settings(nodes)):
-        to_come = math.inf
+        saves, to_come = LoopState(nodes.sparkSession), math.inf
         while to_come > error:
-            state = materialize(
+            state = saves.replace(
                 state.select("node", "score", F.col("gain").alias("earlier_gain"))
                 .join(_pass_on(state, nodes, damping), "node", "left")
                 .withColumn("score", F.col("score") + F.zeroifnull("gain"))

@@ -1,18 +1,29 @@
-"""Scratch space on storage that every executor can reach and that outlives any of them."""
+"""Scratch space on storage that every executor can reach and that outlives any of them.
 
+Everything here lies in folders with fresh random names, and only those are ever removed.
+"""
+
+import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from factatlas.session import overridden
 from factatlas.sources.files import locate
 from factatlas.sources.tables import reopen
 
+# Once rows are saved, the shuffle files that led to them are of no more use. Without this
+# setting they fill the executors' disks until the next garbage collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
+_application_folders: dict[str, str] = {}
 
 
 @cache
@@ -34,37 +45,88 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder().name
 
 
+def _fresh_path(parent: str, label: str) -> str:
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
+
+
+class _OwnFolder:
+    """A folder that this run has made, and may therefore remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = _fresh_path(parent, label)
+        self._system, self._location = locate(spark, self.path)
+        self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+
+    def remove_unless_jvm_is_gone(self) -> None:
+        with suppress(Py4JError, ConnectionError):
+            self.remove()
+
+
+def _current_folder(spark: SparkSession) -> str:
+    """The open scope's folder, else the application's, which is removed when the process ends."""
+    if scope := _open_scope.get():
+        return scope
+    shared = shared_folder(spark)
+    if shared not in _application_folders:
+        folder = _OwnFolder(spark, shared, f"factatlas-{spark.sparkContext.applicationId}")
+        atexit.register(folder.remove_unless_jvm_is_gone)
+        _application_folders[shared] = folder.path
+    return _application_folders[shared]
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """An unused path within the open ``scratch_scope``, else within the application's folder."""
-    parent = _open_scope.get()
-    if parent is None:
-        parent = f"{shared_folder(spark)}/factatlas-{spark.sparkContext.applicationId}"
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return _fresh_path(_current_folder(spark), label)
+
+
+def _save_within(parent: str, rows: DataFrame) -> DataFrame:
+    path = _fresh_path(parent, "step")
+    with overridden(rows.sparkSession, FREE_SHUFFLE_FILES):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    return reopen(rows, path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, as a scratch table, and go on from there.
+
+    This cuts the lineage and survives lost executors. It also tells the planner the true size
+    of the rows, so that a later join broadcasts them only if they are small.
+    """
+    return _save_within(_current_folder(rows.sparkSession), rows)
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Put the scratch tables of a block into a new folder, and remove that folder afterwards.
 
-    DataFrames that were built inside the block cannot be used after it, so save them first.
+    DataFrames that were built inside the block cannot be used after it. The block is therefore
+    given a function that materializes a result outside of the scope.
     """
-    folder = work_folder(spark, "scope")
-    system, own_folder = locate(spark, folder)
-    system.mkdirs(own_folder)
-    outer = _open_scope.set(folder)
+    outside = _current_folder(spark)
+    folder = _OwnFolder(spark, outside, "scope")
+    outer = _open_scope.set(folder.path)
     try:
-        yield
+        yield lambda result: _save_within(outside, result)
     finally:
         _open_scope.reset(outer)
-        system.delete(own_folder, True)
+        folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a scratch table, and go on from there.
+class LoopState:
+    """The saved state of a loop, of which only the latest version takes up space."""
 
-    This cuts the lineage and survives lost executors. It also tells the planner the true size
-    of the rows, so that a later join broadcasts them only if they are small.
-    """
-    path = work_folder(rows.sparkSession, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return reopen(rows, path)
+    def __init__(self, spark: SparkSession):
+        self._parent = _current_folder(spark)
+        self._folder: _OwnFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version, which may read the last one, and then free the last."""
+        folder = _OwnFolder(rows.sparkSession, self._parent, "state")
+        saved = _save_within(folder.path, rows)
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return saved
