@@ -24,6 +24,8 @@ log = logging.getLogger(__name__)
 TILES_PER_TASK = 4
 # How many tiles a key gets that is only just hot.
 TILES_AT_THRESHOLD = 8
+# Fewer rows than this are not worth a tile of their own.
+SMALLEST_TILE = 64
 
 KEY_HASH = "_key_hash"
 
@@ -96,6 +98,21 @@ class HotKeys:
         )
         return cls(on, _splits(sizes, both_sides=False), multiplies=matches_each > 1)
 
+    @classmethod
+    def by_share(cls, rows: DataFrame, on: Sequence[str], counts: str | None = None) -> Self:
+        """Like ``among``, but a key is hot by its share of the rows, however many there are.
+
+        The rows make ``TILES_PER_TASK`` tiles for each task. Fewer keys than that can overfill a
+        tile, which bounds what is fetched and broadcast.
+        """
+        load = (F.sum(counts) if counts else F.count("*")).alias("load")
+        sizes = rows.groupBy(F.xxhash64(*on).alias(KEY_HASH)).agg(load)
+        tiles = TILES_PER_TASK * task_count(rows.sparkSession)
+        tile_load = sizes.agg(F.greatest(F.sum("load") / tiles, F.lit(SMALLEST_TILE))).scalar()
+        parts = sizes.select(KEY_HASH, F.ceil(F.col("load") / tile_load).alias("parts"))
+        hot = parts.where(F.col("parts") > 1).collect()
+        return cls(on, {key_hash: Split(count, 1) for key_hash, count in hot}, multiplies=False)
+
     @classmethod
     def of_sizes(cls, sizes: DataFrame, on: Sequence[str]) -> Self:
         """Go by one row per key, with its numbers of ``left_rows`` and ``right_rows``."""
@@ -114,6 +131,13 @@ class HotKeys:
         """The rows with a hot key, and the others. There must be a hot key."""
         return self._join_splits(rows, "left_semi"), self._join_splits(rows, "left_anti")
 
+    def with_part(self, rows: DataFrame, name: str, *row_id: str) -> DataFrame:
+        """Add the part that each row of a hot key is dealt into; null for all other rows."""
+        if not self.splits:
+            return rows.withColumn(name, F.lit(None).cast("long"))
+        part = F.pmod(F.xxhash64(*row_id), "_left_parts").alias(name)
+        return self._join_splits(rows, "left").select(*rows.columns, part)
+
     def _tiled(self, rows: DataFrame, row_id: str | None, side: str, other: str) -> DataFrame:
         """Add ``_left_part`` and ``_right_part``. A cold key has one part on either side."""
         own_parts, other_parts = (F.coalesce(f"_{name}_parts", F.lit(1)) for name in (side, other))

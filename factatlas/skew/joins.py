@@ -68,3 +68,9 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
 def matching_rows(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Exactly the rows of a large table whose key occurs in a smaller, saved one."""
     return prefilter(rows, wanted, on).join(wanted.select(*on), list(on), "left_semi")
+
+
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark a saved table of a few numeric columns for broadcast, if a count shows it is small."""
+    is_small = narrow.count() <= BROADCAST_KEYS.of(narrow.sparkSession)
+    return F.broadcast(narrow) if is_small else narrow
