@@ -1,56 +1,99 @@
-"""Infobox parameters whose values nest templates and links to any depth."""
+"""Infobox parameters whose values nest templates and links to any depth.
+
+A text is cut into *pieces* that each start with a mark: an opening or closing bracket, or a pipe.
+A running sum gives every mark its level. Sorted by level, the marks of one bracket stand together,
+from its opening through its own pipes to its end, and the text between two of them is a parameter.
+"""
 
-import re
 import string
-from collections.abc import Iterator
-from itertools import pairwise
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from factatlas.functions.batched import batched
+from factatlas.functions.columns import items_from, let, running_sums
 
 INFOBOX_START = r"(?i)\{\{\s*infobox"
 
-START = re.compile(INFOBOX_START, re.ASCII)
 # After an odd run of braces one brace is left over between the last pair and the name.
-MARK = re.compile(r"(?P<infobox>\{\{\{?(?=\s*infobox))|\{\{|\[\[|\}\}|\]\]|\|", re.I | re.ASCII)
-
-
-def _closed_infoboxes(text: str) -> Iterator[tuple[int, list[str]]]:
-    """Number and top-level pieces of every infobox that ends, in one pass over the text."""
-    count = position = 0
-    while start := START.search(text, position):
-        opened = []
-        position = len(text)
-        for mark in MARK.finditer(text, start.start()):
-            if mark[0] == "|":
-                opened[-1][1].append(mark)
-            elif mark[0] in ("}}", "]]"):
-                number, cuts = opened.pop()
-                if number:
-                    yield number, [text[a.end() : b.start()] for a, b in pairwise([*cuts, mark])]
-                if not opened:
-                    position = mark.end()
-                    break
-            elif mark["infobox"]:
-                count += 1
-                opened.append((count, [mark]))
-            else:
-                opened.append((None, [mark]))
-
-
-def read_infoboxes(text: str | None) -> list[tuple]:
-    """The named parameters of every closed infobox of a text."""
-    rows = []
-    for infobox_no, (name, *pieces) in _closed_infoboxes(text or ""):
-        kind = name.lower().replace("_", " ").strip(string.whitespace)
-        named = (piece.split("=", 1) for piece in pieces if "=" in piece)
-        for param_no, sides in enumerate(named, 1):
-            rows.append((infobox_no, param_no, kind, *(s.strip(string.whitespace) for s in sides)))
-    return rows
+INFOBOX_MARK = r"\{\{\{?(?=\s*+(?i:infobox))"
+MARK = rf"{INFOBOX_MARK}|\{{\{{|\[\[|\}}\}}|\]\]|\|"
+# A link or call without a bracket inside changes no level, and is passed over like text.
+FLAT_BRACKET = rf"(?!{INFOBOX_MARK})(?:\[\[|\{{\{{)[^{{}}\[\]]*+(?:\]\]|\}}\}})"
+PIECE = rf"(?s)(?:{MARK})(?:[^{{}}\[\]|]++|{FLAT_BRACKET}|(?!{MARK}).)*+"
+
+
+def _step(piece: Column) -> Column:
+    first = F.left(piece, F.lit(1))
+    return F.when(first == "|", 0).when(first.isin("{", "["), 1).otherwise(-1)
+
+
+def _marks_by_level(pieces: Column) -> Column:
+    """Structs of ``level``, place ``at`` and ``step``. A closing mark has the level it ends."""
+
+    def mark(depth: Column, at: Column) -> Column:
+        step = _step(pieces[at])
+        level = depth + (step < 0).cast("int")
+        return F.struct(level.alias("level"), at.alias("at"), step.alias("step"))
+
+    return F.sort_array(F.transform(running_sums(F.transform(pieces, _step)), mark))
+
+
+def _infobox_marks(pieces: Column, marks: Column) -> Column:
+    """For each infobox in the order of the text, the marks at its own level."""
+
+    def is_border(n: Column) -> Column:
+        mark, previous = F.get(marks, n), F.get(marks, n - 1)
+        goes_on = (mark["step"] <= 0) & (mark["level"] == previous["level"])
+        return ~F.coalesce(goes_on, F.lit(False))
+
+    def brackets(borders: Column) -> Column:
+        def run_before(stop: Column, n: Column) -> Column:
+            run = F.slice(marks, borders[n] + 1, stop - borders[n])
+            return F.struct(run["at"].alias("cuts"), (marks[stop - 1]["step"] < 0).alias("ends"))
+
+        return F.transform(items_from(borders, 2), run_before)
+
+    every = let(F.filter(F.sequence(F.lit(0), F.size(marks)), is_border), brackets)
+    infoboxes = F.filter(every, lambda one: pieces[one["cuts"][0]].rlike(rf"\A{INFOBOX_MARK}"))
+    return F.sort_array(infoboxes)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(string.whitespace))
+
+
+def _entries(pieces: Column, infobox: Column, before: Column) -> Column:
+    cuts = infobox["cuts"]
+
+    def part_before(stop: Column, n: Column) -> Column:
+        return F.array_join(F.slice(pieces, cuts[n] + 1, stop - cuts[n]), "")
+
+    def named(parts: Column, kind: Column) -> Column:
+        def entry(part: Column, earlier: Column) -> Column:
+            equals = F.instr(part, "=")
+            return F.struct(
+                (before + 1).alias("infobox_no"),
+                (earlier + 1).alias("param_no"),
+                kind.alias("infobox_type"),
+                _trimmed(F.substring(part, 2, equals - 2)).alias("param"),
+                _trimmed(F.substr(part, equals + 1)).alias("raw_value"),
+            )
+
+        return F.transform(F.filter(items_from(parts, 2), lambda part: part.contains("=")), entry)
+
+    def of_parts(parts: Column) -> Column:
+        name = F.translate(F.lower(F.ltrim(parts[0], F.lit("{"))), "_", " ")
+        return let(_trimmed(name), lambda kind: named(parts, kind))
+
+    return F.when(infobox["ends"], let(F.transform(items_from(cuts, 2), part_before), of_parts))
 
 
 def infobox_entries(text: Column | str) -> Column:
-    """An array with one struct for each named parameter of each infobox of a prepared text."""
-    entry = "infobox_no INT, param_no INT, infobox_type STRING, param STRING, raw_value STRING"
-    return batched(read_infoboxes, f"ARRAY<STRUCT<{entry}>>")(text)
+    """An array with one struct for each named parameter of each closed infobox of a text."""
+
+    def of_pieces(pieces: Column) -> Column:
+        infoboxes = let(_marks_by_level(pieces), lambda marks: _infobox_marks(pieces, marks))
+        each = F.transform(infoboxes, lambda infobox, before: _entries(pieces, infobox, before))
+        return F.flatten(F.array_compact(each))
+
+    return let(F.regexp_extract_all(text, F.lit(PIECE), 0), of_pieces)

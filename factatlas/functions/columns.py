@@ -1,7 +1,7 @@
 """Small general-purpose expressions."""
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +38,31 @@ def computed_once(value: Column) -> Column:
 def items_from(array: Column | str, start: Column | int) -> Column:
     """The items of an array from a position, counted from 1, to its end."""
     return F.slice(array, start, F.size(array))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate a value once, however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def _running(values: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each pass doubles the stride. Appending item by item would take quadratic time."""
+    passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
+
+    def widen(sums: Column, power: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(
+            sums, lambda own, n: F.when(n < stride, own).otherwise(combine(own, sums[n - stride]))
+        )
+
+    return F.aggregate(passes, values, widen)
+
+
+def running_sums(values: Column | str) -> Column:
+    """For each item of an array, the sum up to and including it."""
+    return _running(values, lambda one, other: one + other)
+
+
+def running_maxima(values: Column | str) -> Column:
+    """For each item of an array, the greatest up to and including it."""
+    return _running(values, F.greatest)

@@ -1,13 +1,44 @@
-"""Lines of older record files: a title and its records as one Python 2 literal."""
+"""Lines of older record files: a title and its records as one Python 2 literal.
+
+The *regular* lines, as the older jobs wrote them, are rewritten to JSON and parsed in the JVM.
+Python's own parser is kept for literals in any other form.
+"""
 
 import ast
 import re
 import warnings
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from factatlas.functions.batched import batched
-from factatlas.schemas import FACT_COLUMNS, NUMERIC_FACTS, TEXT_FACTS
+from factatlas.functions.columns import let
+from factatlas.schemas import FACT_COLUMNS, FACTS, NUMERIC_FACTS, TEXT_FACTS
+
+ENTRY = f"title STRING, records ARRAY<STRUCT<{FACT_COLUMNS}>>"
+
+# Python's escapes that JSON lacks or that hide a quote, in the order they are replaced.
+JSON_ESCAPES = {"\\\\": r"\u005c", r"\'": r"\u0027", r"\"": r"\u0022", r"\x": r"\u00"}
+
+
+def _listing(item: str) -> str:
+    return f"(?:{item}(?:, ?{item})*+)"
+
+
+# The regular grammar, once those escapes are replaced.
+_CHARACTERS = r"""[^'"\\\x00-\x1f]++|\\[nrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4}"""
+_STRING = rf"""u?(?:'(?:{_CHARACTERS})*+'|"(?:{_CHARACTERS}|')*+")"""
+_NUMBER = r"-?(?:0|[1-9][0-9]{0,17})(?:\.[0-9]{1,30})?(?:e[-+]?[0-9]{1,2})?"
+_SCALAR_FACT = rf"u?'(?:{'|'.join(FACTS)})': ?(?:{_STRING}|{_NUMBER}|None)"
+_FACT = rf"(?:{_SCALAR_FACT}|u?'languages': ?\[{_listing(_STRING)}?\])"
+_RECORD = rf"\{{{_listing(_FACT)}?\}}"
+REGULAR_LINE = rf"\A\({_STRING}, ?\[{_listing(_RECORD)}\]\)\s*+\z"
+
+# A fact that is None or has a value of the wrong type, with its key in one of two groups.
+NO_VALUE = (
+    rf"""("(?:{'|'.join(TEXT_FACTS)}|languages)":) ?(?:None|{_NUMBER})"""
+    rf"""|("(?:{'|'.join(NUMERIC_FACTS)}|languages)":) ?(?:None|"[^"]*+")"""
+)
 
 STRING_OR_LONG = re.compile(r"""('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")|(?<![\w.])(\d+)[lL]\b""")
 
@@ -53,6 +84,26 @@ def read_literal(line: str | None) -> dict | None:
     return None
 
 
-def record_literal(line: Column | str) -> Column:
+def any_literal(line: Column) -> Column:
     """A line as a struct of ``title`` and ``records``; null if it is unreadable."""
-    return batched(read_literal, f"title STRING, records ARRAY<STRUCT<{FACT_COLUMNS}>>")(line)
+    return batched(read_literal, ENTRY)(line)
+
+
+def may_be_literal(line: Column) -> Column:
+    """False for lines that are surely unreadable, such as log lines and most cut ones."""
+    end_of_records = r"(?U)\}[\s,)]*+\][\s,)]*+\z"
+    return line.rlike(end_of_records) | (line.contains("}") & line.contains("#"))
+
+
+def regular_literal(line: Column) -> Column:
+    """Like ``any_literal`` for the regular lines; null for all others."""
+    for escape, in_json in JSON_ESCAPES.items():
+        line = F.replace(line, F.lit(escape), F.lit(in_json))
+
+    def as_json(plain: Column) -> Column:
+        quoted = F.regexp_replace(plain, """u?(?:'([^']*+)'|"([^"]*+)")""", '"$1$2"')
+        typed = F.regexp_replace(quoted, NO_VALUE, "$1$2null")
+        keyed = F.regexp_replace(typed, r'(?s)\A\(("[^"]*+"),(.*)\)', '{"title":$1,"records":$2}')
+        return F.when(plain.rlike(REGULAR_LINE), keyed)
+
+    return F.from_json(let(line, as_json), ENTRY)

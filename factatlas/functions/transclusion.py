@@ -1,14 +1,14 @@
 """Putting template bodies in place of their calls, within one text."""
 
 import re
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 
 from factatlas.functions.batched import batched
 
-MAX_DEPTH = 64
-# Templates that call each other twice grow exponentially; such a page is left as it is.
+# Templates that call each other twice grow exponentially; such a page is set aside unexpanded.
 MAX_INSERTED_CHARS = 50_000_000
 
 VERBATIM = r"<!--.*?(?:-->|\Z)|<nowiki>.*?(?:</nowiki>|\Z)"
@@ -68,11 +68,13 @@ class _Expansion:
         name = " ".join(written.replace("_", " ").split())
         if name.lower().startswith("formatnum:"):
             return name.partition(":")[2]
+        if name.startswith("#") and self.outcome == "complete":
+            self.outcome = "unevaluated"
         name = name[:1].upper() + name[1:]
         if name not in self.templates:
             return None
-        if name in active or len(active) >= MAX_DEPTH:
-            self.outcome = "loop" if name in active else "too_deep"
+        if name in active:
+            self.outcome = "loop"
             return None
         self.calls += 1
         template, active = self.templates[name], (*active, name)
@@ -85,9 +87,12 @@ class _Expansion:
 def expand_calls(text: str, templates: list[dict] | None) -> tuple[str, int, str]:
     """The expanded text, the number of calls replaced, and the outcome.
 
-    The outcome is ``complete``, or why calls remain: ``loop``, ``too_deep`` or ``too_large``.
+    The outcome is ``complete``, or why calls remain: a ``loop``, an ``unevaluated`` parser
+    function such as ``#if``, or a result that would be ``too_large``. Depth is not limited.
     """
     expansion = _Expansion({template["name"]: template for template in templates or ()})
+    # No template is open twice, and each open one takes three frames.
+    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 3 * len(expansion.templates)))
     try:
         expanded = expansion.of_text(text, {}, ())
     except OverflowError:

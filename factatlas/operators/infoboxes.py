@@ -18,7 +18,7 @@ SHARE = r"([0-9]+(?:\.[0-9]+)?) ?% ?\[\[([^\]|]+)"
 
 
 def _entries(articles: DataFrame) -> DataFrame:
-    """The ``entries`` of each distinct article. Python gets the text from the first infobox on."""
+    """The ``entries`` of each distinct article that has an infobox."""
     tail = F.regexp_extract(markup.prepared("wikitext"), f"(?s){INFOBOX_START}.*", 0)
     return drop_copies(
         articles.select("page_id", computed_once(tail).alias("tail"))

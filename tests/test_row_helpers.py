@@ -1,5 +1,6 @@
-"""The three helpers that run in Python, tested without Spark."""
+"""Parsing within one row: infobox parameters, record literals and template calls."""
 
+import random
 import re
 import string
 from itertools import pairwise
@@ -7,11 +8,16 @@ from itertools import pairwise
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from factatlas.functions import transclusion
-from factatlas.functions.brackets import read_infoboxes
+from factatlas.functions import literals, transclusion
+from factatlas.functions.brackets import infobox_entries
 from factatlas.functions.literals import read_literal
 from factatlas.functions.transclusion import expand_calls
+from factatlas.schemas import FACTS
+from factatlas.sources.record_files import parse_record_lines
+from tests.support.build import frame
+from tests.support.compare import rows_of
 
 repeatable = settings(max_examples=500, derandomize=True, deadline=None)
 
@@ -45,10 +51,40 @@ def infoboxes_one_by_one(text):
 MARKUP = ["{{Infobox a", "{{ infobox_B|k=v", "{{", "}}", "}}", "[[", "]]", " x\n", *"{}|="]
 
 
-@repeatable
-@given(st.lists(st.sampled_from(MARKUP), max_size=25).map("".join))
-def test_one_pass_finds_what_reading_each_infobox_alone_finds(text):
-    assert sorted(read_infoboxes(text)) == infoboxes_one_by_one(text)
+def test_one_pass_finds_what_reading_each_infobox_alone_finds(spark):
+    dice = random.Random(1)
+    texts = ["".join(dice.choices(MARKUP, k=dice.randint(0, 25))) for _ in range(5000)]
+    found = frame(spark, zip(texts), "text STRING").select("text", infobox_entries("text"))
+    for text, entries in rows_of(found):
+        assert [tuple(entry.values()) for entry in entries] == infoboxes_one_by_one(text)
+
+
+def test_regular_lines_are_read_in_the_jvm_and_all_as_python_reads_them(spark):
+    dice = random.Random(2)
+
+    def text():
+        parts = [*"aué€'\\x\n$}", "None", '"name": 0', "😀"]
+        return "".join(dice.choices(parts, k=dice.randrange(3)))
+
+    def line():
+        values = [None, 0, -12, 1e22, 0.1 + 0.2, text(), text(), [text()], []]
+        facts = [{key: dice.choice(values) for key in dice.sample(FACTS, n)} for n in (2, 1, 0)]
+        written = f"(u{text()!a}, {facts[: dice.randrange(4)]!a})"
+        # Some lines are cut or respelled, for the test.
+        return dice.choice([written] * 6 + [written[:-3], written[1:-1], f" {written} # note"])
+
+    def expected(raw_line):
+        return read_literal(raw_line) or {"title": None, "records": None}
+
+    rows = [("part-0", line()) for _ in range(3000)]
+    lines = frame(spark, rows, "file_name STRING, raw_line STRING")
+    in_jvm = lines.withColumn("entry", literals.regular_literal(F.col("raw_line")))
+    regular = rows_of(in_jvm.dropna(), "raw_line", "entry")
+    assert len(regular) > 500
+    assert all(entry == expected(raw_line) for raw_line, entry in regular)
+    parsed = parse_record_lines(lines.withColumn("written", F.col("raw_line")))
+    for raw_line, entry in rows_of(parsed.select("written", F.struct("title", "records"))):
+        assert entry == expected(raw_line)
 
 
 @repeatable
@@ -106,10 +142,13 @@ def test_a_template_that_calls_itself_stays_a_call():
     assert expand_calls("{{A}}", templates(A="a{{B}}", B="b{{A}}")) == ("ab{{A}}", 2, "loop")
 
 
-def test_calls_beyond_the_greatest_depth_stay_calls(monkeypatch):
-    monkeypatch.setattr(transclusion, "MAX_DEPTH", 2)
-    chain = templates(A="a{{B}}", B="b{{C}}", C="c")
-    assert expand_calls("{{A}}", chain) == ("ab{{C}}", 2, "too_deep")
+def test_calls_nest_to_any_depth():
+    chain = templates(**{f"T{n}": f"{{{{T{n + 1}}}}}" for n in range(2000)}, T2000="end")
+    assert expand_calls("{{T0}}", chain) == ("end", 2001, "complete")
+
+
+def test_a_parser_function_is_reported():
+    assert expand_calls("{{A}}", templates(A="{{#if:x|y}}")) == ("{{#if:x|y}}", 1, "unevaluated")
 
 
 def test_a_page_that_would_explode_is_left_as_it_is(monkeypatch):
