@@ -37,3 +37,6 @@ SHORT_LIST = Limit("spark.factatlas.shortList", 200)
 
 # A saved index gets one folder of terms for this many bytes of stored documents.
 BUCKET_BYTES = Limit("spark.factatlas.bucketBytes", 1 << 30)
+
+# A JSON line is built in memory, so writing a title with more records than this is refused.
+LINE_RECORDS = Limit("spark.factatlas.lineRecords", 1_000_000)

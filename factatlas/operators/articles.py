@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.profiles import COUNTRY, Profile
+from factatlas.skew.copies import drop_wide_copies
 
 # The verdicts on a page that a profile does not apply to, in the order they are tested.
 REJECTIONS = ("incomplete", "excluded_title", "no_marker")
@@ -34,6 +35,11 @@ def drop_copies(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["page_id"])
 
 
+def drop_text_copies(pages: DataFrame) -> DataFrame:
+    """One row per page of a scan whose texts are still needed. Only possible copies move."""
+    return drop_wide_copies(pages, "page_id")
+
+
 def _is_complete() -> Column:
     return F.isnotnull("title") & F.isnotnull("wikitext")
 

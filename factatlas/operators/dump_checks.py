@@ -3,33 +3,25 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.sources.dumps import OPENING_TAG, parse_pages
+from factatlas.sources.dumps import pages_of_fragments
 from factatlas.sources.workspace import materialize
 
 
 def _tallies(fragments: DataFrame) -> DataFrame:
     """Counts per file and page id. Everything that is no valid page falls under the null id."""
-    xml = F.col("raw_xml")
-    pieces = fragments.dropDuplicates(["file_name", "seq"]).withColumns(
-        {
-            "is_present": xml.isNotNull() & (F.col("seq") >= 0),
-            "is_header": xml.contains("<mediawiki"),
-            "is_footer": xml.contains("</mediawiki>"),
-            "is_page": xml.contains(OPENING_TAG),
-        }
+    xml, seq = F.col("raw_xml"), F.col("seq")
+    of_pieces = fragments.groupBy("file_name").agg(
+        F.max("seq").alias("last_seq"),
+        F.count_distinct(F.when(xml.isNotNull() & (seq >= 0), seq)).alias("present"),
+        F.count_if(xml.contains("<mediawiki")).alias("headers"),
+        F.count_if(xml.contains("</mediawiki>")).alias("footers"),
     )
-    return (
-        parse_pages(pieces)
+    of_pages = (
+        pages_of_fragments(fragments, lambda pages: pages.drop("wikitext"))
         .groupBy("file_name", "page_id")
-        .agg(
-            F.max("seq").alias("last_seq"),
-            F.count_if("is_present").alias("present"),
-            F.count_if("is_header").alias("headers"),
-            F.count_if("is_footer").alias("footers"),
-            F.count("page_id").alias("valid"),
-            F.count_if(F.col("is_page") & F.isnull("page_id")).alias("damaged"),
-        )
+        .agg(F.count("page_id").alias("valid"), F.count_if(F.isnull("page_id")).alias("damaged"))
     )
+    return of_pieces.unionByName(of_pages, allowMissingColumns=True).fillna(0, ["valid", "damaged"])
 
 
 def dump_file_report(fragments: DataFrame) -> DataFrame:

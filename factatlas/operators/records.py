@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.functions.text import usable
-from factatlas.schemas import NUMERIC_FACTS
+from factatlas.schemas import GROUP_COLUMNS, NUMERIC_FACTS
 from factatlas.skew.topk import first_per_group
 from factatlas.skew.windows import OrderedGroups
 
-RECORDS_PER_ENTRY = 100_000
-
 
 def first_per_title(records: DataFrame) -> DataFrame:
     """Each exact title's record with the lowest ``page_id``, the one that gets indexed."""
@@ -27,29 +25,20 @@ def country_numbers(records: DataFrame, *other_facts: str) -> DataFrame:
     )
 
 
-def group_by_title(
-    records: DataFrame, order: Sequence[str] = ("page_id",), per_entry: int = RECORDS_PER_ENTRY
-) -> DataFrame:
-    """One entry per title, with ``record_count`` and the ordered array ``records``.
+def group_by_title(records: DataFrame, order: Sequence[str] = ("page_id",)) -> DataFrame:
+    """Every record with its ``record_no`` within its title, from 1, and their ``record_count``.
 
-    An array has to fit into memory, so a title with more than ``per_entry`` records continues
-    in further entries; ``first_record_no`` says where each one starts. The input is read more
-    than once, so pass it saved if it is costly to compute.
+    A group stays a run of rows and never becomes an array, so it can have any size. The input is
+    read more than once, so pass it saved if it is costly to compute.
     """
-    others = [column for column in records.columns if column not in ("title", *order)]
-    record_no = F.col("record_no")
     return (
         OrderedGroups.of(records, ["title"], order)
         .with_row_number("record_no", size="record_count")
         .result()
-        .withColumn("first_record_no", record_no - (record_no - 1) % per_entry)
-        .groupBy("title", "record_count", "first_record_no")
-        .agg(F.sort_array(F.collect_list(F.struct(*order, *others))).alias("records"))
+        .select(*GROUP_COLUMNS, *records.drop("title").columns)
     )
 
 
-def ungroup(entries: DataFrame) -> DataFrame:
-    """The entries of ``group_by_title`` as one row per record, numbered within its title."""
-    record_no = F.col("first_record_no") + F.col("place")
-    members = entries.select("*", F.posexplode("records").alias("place", "record"))
-    return members.select("title", record_no.alias("record_no"), "record_count", "record.*")
+def title_entries(grouped: DataFrame) -> DataFrame:
+    """One entry per title of ``group_by_title``: its ``record_count`` and its first record."""
+    return grouped.where(F.col("record_no") == 1).drop("record_no")

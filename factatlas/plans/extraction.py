@@ -1,6 +1,7 @@
 """From XML dump files and older record files to saved tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,14 @@ OUTPUT_TABLES = ("quarantine", "records")
 def page_outcomes(pages: DataFrame, profile: Profile = COUNTRY) -> DataFrame:
     """What became of each row of ``read_pages``: its ``verdict`` and, if kept, its facts.
 
-    The result is saved without the article texts, so that records, quarantine and counts can
-    all be taken from it while the dump is read only once.
+    As a digest, this drops the article texts before the pages are saved. Records, quarantine and
+    counts can then all be taken from a small table, while the dump is read only once.
     """
     is_kept = F.col("verdict") == "kept"
     judged = pages.withColumn("verdict", F.when(F.col("status") == "valid", verdict(profile)))
-    if_kept = (F.when(is_kept, F.col(c)).alias(c) for c in ("page_id", "title", "wikitext"))
-    slim = judged.select("file_name", "status", "raw_xml", "verdict", *if_kept)
-    return materialize(extract_records(slim, profile))
+    if_kept = {c: F.when(is_kept, F.col(c)) for c in ("page_id", "title", "wikitext")}
+    slim = judged.withColumns(if_kept).drop("ns", "redirect_title", "revision_id", "edited_at")
+    return extract_records(slim, profile)
 
 
 def kept_records(outcomes: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def kept_records(outcomes: DataFrame) -> DataFrame:
 
 
 def load_dump(spark: SparkSession, dump: str, output: str) -> DataFrame:
-    """Load dump files into a new typed table, in one pass, and return it reopened.
+    """Load dump files into a new typed table, and return it reopened.
 
     Readable pages go to ``output/status=valid``. Damaged ones are quarantined beside them, with
     their file and XML, in ``status=malformed`` and ``status=bad_id``.
@@ -55,23 +56,18 @@ def extract_dump(
     output: str,
     file_format: str = "parquet",
     profile: Profile = COUNTRY,
-    check_all_pages: bool = True,
 ) -> DataFrame:
     """Extract a dump's records, save them grouped by title, and return them reopened.
 
     Writes ``output/records`` and, for damaged pages, ``output/quarantine``. Finished output is
     never overwritten, and a failed run leaves neither behind.
-
-    Without ``check_all_pages``, only pages that may hold the profile's marker are parsed. The
-    records are the same and come sooner, but damage to other pages goes unreported.
     """
-    mentioning = None if check_all_pages else profile.marker
     with drafted(spark, output, *OUTPUT_TABLES) as (quarantine, target), scratch_scope(spark):
-        outcomes = page_outcomes(dumps.read_pages(spark, dump, mentioning), profile)
-        grouped = group_by_title(kept_records(outcomes).drop("file_name"))
+        outcomes = dumps.read_pages(spark, dump, partial(page_outcomes, profile=profile))
+        records = kept_records(outcomes).drop("file_name")
         dumps.damaged_pages(outcomes).write.parquet(quarantine)
-        record_files.write_records(grouped, target, file_format)
-    return record_files.read_records(spark, f"{output}/records", file_format, grouped.schema)
+        record_files.write_records(group_by_title(records), target, file_format)
+    return record_files.read_records(spark, f"{output}/records", file_format, records.schema)
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -104,9 +100,9 @@ def _extract_step(store: Store, listing: DataFrame, step: list[Row], profile: Pr
     first, last = step[0].file_name, step[-1].file_name
     log.info("Extracting %d files, from %s to %s.", len(step), first, last)
     names = listing.where(F.col("file_name").between(first, last))
-    pages = dumps.read_pages(store.spark, [path for file in step for path in file.paths])
+    paths = [path for file in step for path in file.paths]
     with scratch_scope(store.spark):
-        outcomes = page_outcomes(pages, profile)
+        outcomes = dumps.read_pages(store.spark, paths, partial(page_outcomes, profile=profile))
         saved = store.append("records", kept_records(outcomes))
         store.append("quarantine", dumps.damaged_pages(outcomes))
         store.append("ledger", _ledger_rows(names.select("file_name"), outcomes, saved, profile))
@@ -142,13 +138,14 @@ def extract_in_steps(
 
 
 def import_lines(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
-    """Save the rows of ``read_record_lines`` as typed ``output/records`` and ``output/quarantine``.
+    """Save record lines as typed ``output/records`` and ``output/quarantine``.
 
-    Both tables say which file and line each row came from. Returns them reopened.
+    The lines are those of ``read_record_lines``, or a table that has a ``line_no`` already. Both
+    outputs say which file and line each row came from. Returns them reopened.
     """
     spark = lines.sparkSession
     with drafted(spark, output, *OUTPUT_TABLES) as (quarantine, target), scratch_scope(spark):
-        parsed = materialize(record_files.parse_record_lines(lines))
+        parsed = record_files.with_line_numbers(record_files.parse_record_lines(lines))
         record_no = (F.col("place") + 1).alias("record_no")
         records = parsed.select("*", F.posexplode("records").alias("place", "record")).select(
             "line_id", "file_name", "line_no", "title", record_no, "record.*"

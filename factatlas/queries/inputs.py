@@ -95,6 +95,6 @@ def listed(rows: DataFrame, column: str = "languages", separator: str = "; ") ->
 
 
 def listed_by_title(numbered: DataFrame) -> DataFrame:
-    """The rows of ``ungroup`` in flat form."""
+    """The rows of ``group_by_title`` in flat form."""
     record_no = F.col("record_no").cast("int")
     return listed(numbered.select("title", record_no, "record_count", "page_id", *FACTS))

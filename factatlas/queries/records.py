@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factatlas.operators import reports
 from factatlas.operators.dump_checks import dump_file_report
-from factatlas.operators.records import group_by_title, ungroup
+from factatlas.operators.records import group_by_title
 from factatlas.plans.extraction import import_lines
 from factatlas.queries import inputs
 from factatlas.schemas import FACTS
@@ -29,13 +29,12 @@ def export_grouped_records(spark: SparkSession, tables: str) -> DataFrame:
     """All records written as JSON lines, one per title, and read back."""
     path = work_folder(spark, "export")
     write_records(group_by_title(inputs.records(spark, tables)), path, "json")
-    return inputs.listed_by_title(ungroup(read_records(spark, path, "json")))
+    return inputs.listed_by_title(read_records(spark, path, "json"))
 
 
 def validate_dump_files(spark: SparkSession, tables: str) -> DataFrame:
     """Lost pieces, damaged pages and repeated page ids of each dump file."""
-    fragments = spread(read_table(spark, tables, "dump_fragments"), "file_name", "seq")
-    return dump_file_report(fragments)
+    return dump_file_report(read_table(spark, tables, "dump_fragments"))
 
 
 def title_fact_conflicts(spark: SparkSession, tables: str) -> DataFrame:

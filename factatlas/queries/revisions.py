@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factatlas.operators import revisions
 from factatlas.operators.indexing import postings_with_df
-from factatlas.operators.records import group_by_title, ungroup
+from factatlas.operators.records import group_by_title
 from factatlas.plans import updates
 from factatlas.queries import inputs
 from factatlas.schemas import FACTS
@@ -36,10 +36,9 @@ def update_index_from_revisions(spark: SparkSession, tables: str) -> DataFrame:
 def group_revision_records_by_title(spark: SparkSession, tables: str) -> DataFrame:
     """A summary per title of the records of all revisions, which are saved grouped by title."""
     records = materialize(revisions.revision_records(inputs.revisions(spark, tables)))
-    grouped, path = group_by_title(records, revisions.EDIT_ORDER), work_folder(spark, "history")
-    write_records(grouped, path)
-    saved = read_records(spark, path, schema=grouped.schema)
-    return revisions.title_summary(ungroup(saved))
+    path = work_folder(spark, "history")
+    write_records(group_by_title(records, revisions.EDIT_ORDER), path)
+    return revisions.title_summary(read_records(spark, path, schema=records.schema))
 
 
 def fact_history(spark: SparkSession, tables: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from factatlas.functions import markup, values
 from factatlas.operators import articles, cleaning, documents, extraction, indexing, records
-from factatlas.operators.articles import drop_copies
+from factatlas.operators.articles import drop_copies, drop_text_copies
 from factatlas.operators.index import Index
 from factatlas.profiles import COUNTRY
 from factatlas.queries import inputs
@@ -128,30 +128,31 @@ def extract_records(spark: SparkSession, tables: str) -> DataFrame:
     return inputs.listed(drop_copies(extraction.extract_records(inputs.articles(spark, tables))))
 
 
-def _page_ids(entries: DataFrame) -> DataFrame:
-    ids = entries.select("title", "record_count", F.col("records.page_id").alias("page_ids"))
-    return inputs.listed(ids, "page_ids", ",")
+def _sizes_and_first_pages(entries: DataFrame) -> DataFrame:
+    return entries.select("title", "record_count", F.col("page_id").alias("first_page_id"))
 
 
 def group_by_title(spark: SparkSession, tables: str) -> DataFrame:
-    """Each title with the pages of its records."""
-    return _page_ids(records.group_by_title(inputs.records(spark, tables)))
+    """Each title with the number of its records and the page of the first."""
+    grouped = records.group_by_title(inputs.records(spark, tables))
+    return _sizes_and_first_pages(records.title_entries(grouped))
 
 
-def _written_and_read(spark: SparkSession, tables: str) -> DataFrame:
+def _written_records(spark: SparkSession, tables: str) -> str:
     path, extracted = work_folder(spark, "records"), materialize(inputs.dump_records(spark, tables))
     record_files.write_records(records.group_by_title(extracted), path)
-    return record_files.read_records(spark, path)
+    return path
 
 
 def write_records(spark: SparkSession, tables: str) -> DataFrame:
-    """The entries that the dump's records are written as, each with its pages."""
-    return _page_ids(_written_and_read(spark, tables))
+    """The entries that the dump's records are written as, one per title."""
+    entries = record_files.read_title_entries(spark, _written_records(spark, tables))
+    return _sizes_and_first_pages(entries)
 
 
 def read_records(spark: SparkSession, tables: str) -> DataFrame:
-    """The dump's records as the indexer finds them in the written files."""
-    return inputs.listed_by_title(records.ungroup(_written_and_read(spark, tables)))
+    """The dump's records as they come back from the written files."""
+    return inputs.listed_by_title(record_files.read_records(spark, _written_records(spark, tables)))
 
 
 def first_per_title(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,7 +173,7 @@ def to_fields(spark: SparkSession, tables: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, tables: str) -> DataFrame:
     """Every token of every article's prepared text, as the full-text index sees it."""
-    docs = documents.article_documents(drop_copies(inputs.articles(spark, tables)))
+    docs = documents.article_documents(drop_text_copies(inputs.articles(spark, tables)))
     return indexing.tokenize(documents.to_fields(docs, inputs.CONTENT_ONLY))
 
 

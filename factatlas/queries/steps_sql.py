@@ -58,8 +58,8 @@ FACTS_OF_ALL_ARTICLES = pages.listed(f"""
 
 
 def _pages_by_title(records: str) -> str:
-    ids = "string_agg(page_id, ',' ORDER BY page_id) AS page_ids"
-    return f"SELECT title, count(*) AS record_count, {ids} FROM ({records}) GROUP BY title"
+    first = "min(page_id) AS first_page_id"
+    return f"SELECT title, count(*) AS record_count, {first} FROM ({records}) GROUP BY title"
 
 
 PAGES_BY_TITLE = _pages_by_title("FROM country_records")

@@ -11,10 +11,8 @@ FACT_COLUMNS = (
 
 RECORDS = f"page_id BIGINT, title STRING, {FACT_COLUMNS}"
 
-GROUPED_RECORDS = (
-    "title STRING, record_count BIGINT, first_record_no BIGINT, "
-    f"records ARRAY<STRUCT<page_id BIGINT, {FACT_COLUMNS}>>"
-)
+# What places a record within the group of its title.
+GROUP_COLUMNS = ("title", "record_no", "record_count")
 
 TITLES = f"title STRING, record_count BIGINT, page_id BIGINT, {FACT_COLUMNS}"
 

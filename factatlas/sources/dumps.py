@@ -1,129 +1,186 @@
 """XML dump files.
 
 Spark's XML source reads a file in one task, and a cut-off page there swallows its successor.
-Dumps are therefore read as text that is cut at ``</page>``, which splits files of any size over
-the cluster, and each page is parsed on its own against a declared schema.
+Dumps are therefore read as text that is cut into *chunks* at every ``<page>``, which splits files
+of any size over the cluster, and each chunk is parsed on its own.
+
+The rare page that has ``<page>`` within it, quoted or nested, falls apart into chunks that look
+damaged. Their unmatched tags tell which belong together, and those are joined and parsed again.
 """
 
-import re
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factatlas.functions.columns import computed_once
+from factatlas.skew.windows import OrderedGroups
+from factatlas.sources import page_xml
 from factatlas.sources.files import source_file_name
+from factatlas.sources.page_xml import CLOSING_TAG, OPENING_TAG, SECTION_END, SECTION_START
+from factatlas.sources.workspace import materialize
 
-OPENING_TAG = "<page>"
-CLOSING_TAG = "</page>"
-TEXT_OPTIONS = {"lineSep": CLOSING_TAG, "recursiveFileLookup": "true"}
-
-# Every value is read as text and typed afterwards, so a bad number costs only itself.
-PAGE_ELEMENT = """
-    title STRING, ns STRING, id STRING, redirect STRUCT<_title STRING>,
-    revision STRUCT<id STRING, timestamp STRING, text STRING>, _damage STRING
-"""
-XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_damage",
-    "ignoreSurroundingSpaces": "false",
-}
-
-ESCAPABLE = r"""[&<>"'\r\n]"""
-# Character references, comments, CDATA sections and instructions can hide a text from a search.
-OTHER_SPELLINGS = ("&#", "<!", "<?")
-
-DATE_AND_TIME = r"^\s*(\d{4}-\d\d-\d\d[T ][\d:.]+)(Z|[+-][\d:]+)?\s*$"
+TEXT_OPTIONS = {"lineSep": OPENING_TAG, "recursiveFileLookup": "true"}
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
+# A chunk is known by its file and by its place there: a struct of piece, block and number.
+CHUNK = ["file_name", "place"]
+# A closing tag after something that ends the chunk's own claim to it.
+CLOSES_EARLIER_PAGE = (
+    rf"(?s)\A(?>(?!{OPENING_TAG})|.*?(?:{CLOSING_TAG}|{SECTION_END})).*?{CLOSING_TAG}"
+)
 
-def _is_one_element(xml: Column) -> Column:
-    """The XML parser stops at the end of the first element and would overlook what follows."""
-    after_first_page = F.get(F.split(xml, CLOSING_TAG, 2), 1)
-    return xml.rlike(rf"^\s*{OPENING_TAG}") & after_first_page.rlike(r"^\s*\z")
+# A step from pages to smaller rows, one for one, that keeps the columns it does not know.
+Digest = Callable[[DataFrame], DataFrame]
 
 
-def _text(value: str) -> Column:
-    return F.when(F.col(value).rlike(r"\S"), F.col(value))
+def _whole_pages(pages: DataFrame) -> DataFrame:
+    return pages
 
 
-def _instant(value: str) -> Column:
-    """An ISO 8601 time. Without a zone it is UTC, whatever the zone of the session."""
-    local, zone = (F.regexp_extract(value, DATE_AND_TIME, group) for group in (1, 2))
-    return F.concat(local, F.when(zone == "", "Z").otherwise(zone)).try_cast("timestamp")
+def _ends_earlier_section(xml: Column) -> Column:
+    """The end of a comment or instruction is legal text, so a chunk with one can look sound."""
+    may_do = xml.contains("-->") | xml.contains("?>")
+    return may_do & page_xml.without_sections(xml).rlike(SECTION_END)
 
 
-def parse_pages(elements: DataFrame) -> DataFrame:
-    """Type rows that each hold one page element in ``raw_xml``. Other columns are kept.
+def _spans(loose: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` chunk of each page whose closing tag lies in a later chunk.
 
-    ``status`` is ``valid``, ``malformed`` or ``bad_id``. Valid rows fill the page columns;
-    damaged ones keep their ``raw_xml`` instead, for the quarantine.
+    Sound chunks have balanced tags, so the few tags in the ``loose_xml`` of the others tell.
     """
-    values = {
-        "page_id": F.col("page.id").try_cast("long"),
-        "title": _text("page.title"),
-        "ns": F.col("page.ns").try_cast("int"),
-        "redirect_title": _text("page.redirect._title"),
-        "revision_id": F.col("page.revision.id").try_cast("long"),
-        "edited_at": _instant("page.revision.timestamp"),
-        "wikitext": _text("page.revision.text"),
-    }
-    xml = F.col("raw_xml")
-    is_well_formed = F.isnotnull("page") & F.isnull("page._damage") & _is_one_element(xml)
-    status_by_id = F.when(values["page_id"].isNull(), "bad_id").otherwise("valid")
-    is_valid = F.col("status") == "valid"
+    pattern = f"{page_xml.ANY_PAGE_TAG}|{SECTION_START}|{SECTION_END}"
+    marks = F.regexp_extract_all(page_xml.without_sections("loose_xml"), F.lit(pattern), 0)
+    mark, in_file = F.col("mark"), Window.partitionBy("file_name")
+    forwards = in_file.orderBy("place", "nth")
+    backwards = in_file.orderBy(F.desc("place"), F.desc("nth"))
+    starts_section = F.last(F.when(~mark.contains("page"), mark.startswith("<")), ignorenulls=True)
+    in_section = starts_section.over(forwards) & ~starts_section.over(backwards)
+    is_quoted = F.coalesce(in_section, F.lit(False))
+    closes = mark.startswith("</").cast("int")
+    at_level = Window.partitionBy("file_name", "level").orderBy("place", "nth")
     return (
-        elements.withColumn("page", computed_once(F.from_xml(xml, PAGE_ELEMENT, XML_OPTIONS)))
-        .withColumn("status", F.when(is_well_formed, status_by_id).otherwise("malformed"))
-        .select(
-            *(column for column in elements.columns if column != "raw_xml"),
-            "status",
-            *(F.when(is_valid, value).alias(name) for name, value in values.items()),
-            F.when(~is_valid, xml).alias("raw_xml"),
-        )
+        loose.select(*CHUNK, marks.alias("marks"))
+        .distinct()
+        .select(*CHUNK, F.posexplode("marks").alias("nth", "mark"))
+        .withColumn("is_quoted", is_quoted)
+        .where(mark.contains("page") & ~F.col("is_quoted"))
+        .withColumn("level", F.sum(1 - 2 * closes).over(forwards) + closes)
+        .withColumn("last", F.lead("place").over(at_level))
+        .where((F.col("nth") == 0) & (closes == 0) & (F.col("last") > F.col("place")))
+        .select("file_name", F.col("place").alias("first"), "last")
     )
 
 
-def _may_contain(xml: Column, text: str) -> Column:
-    """False only if no way of writing the text in XML occurs."""
-    never_escaped = max(re.split(ESCAPABLE, text), key=len)
-    return reduce(or_, (xml.contains(clue) for clue in (never_escaped, *OTHER_SPELLINGS)))
+def _joined_with(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    is_within = F.col("place").between(F.col("first"), F.col("last"))
+    in_file = F.col("file_name") == F.col("span_file")
+    return rows.join(spans.toDF("span_file", "first", "last"), in_file & is_within, how)
 
 
-def _page_elements(chunks: DataFrame, mentioning: str | None) -> DataFrame:
-    """Cut text that ends at a closing tag into pages: any cut-off ones, then the closed one."""
-    chunk = F.col("value")
-    if mentioning:
-        # What a cut-off page would have gone on to say is unknown.
-        has_cut_off_page = F.substring_index(chunk, OPENING_TAG, 2) != chunk
-        chunks = chunks.where(_may_contain(chunk, mentioning) | has_cut_off_page)
-    bodies = F.posexplode(F.split(F.concat(chunk, F.lit(CLOSING_TAG)), OPENING_TAG))
-    return (
-        chunks.select(source_file_name().alias("file_name"), bodies.alias("place", "body"))
-        .where(F.col("place") > 0)
-        .select("file_name", F.concat(F.lit(OPENING_TAG), "body").alias("raw_xml"))
+def _pages_of(chunks: DataFrame, digest: Digest) -> DataFrame:
+    """Parse and save rows of ``file_name``, ``place`` and the ``text`` after an opening tag.
+
+    The first chunk of a piece's block 0 is what precedes the piece's first page: its header.
+    """
+    raw_xml = F.concat(F.lit(OPENING_TAG), "text")
+    suspect = F.when(_ends_earlier_section(F.col("text")), raw_xml).alias("loose_xml")
+    malformed = F.when(F.col("status") == "malformed", F.col("raw_xml"))
+    saved = materialize(
+        digest(page_xml.parse_pages(chunks.select(*CHUNK, suspect, raw_xml.alias("raw_xml"))))
+    ).withColumn("loose_xml", F.coalesce("loose_xml", malformed))
+    # One row per input file, which is less than Spark itself keeps of the file listing.
+    headers = F.broadcast(
+        saved.where(F.col("place.block") == 0)
+        .groupBy("file_name", F.col("place.piece").alias("header_of"))
+        .agg(F.min("place").alias("place"))
+    )
+    pages = saved.join(headers, CHUNK, "left_anti")
+    loose, pages = pages.dropna(subset="loose_xml"), pages.drop("loose_xml")
+    if saved.where(F.col("loose_xml").rlike(CLOSES_EARLIER_PAGE)).count() == 0:
+        return pages.drop("place")
+
+    spans = materialize(_spans(loose))
+    as_written = F.when(F.isnull("header_of"), raw_xml).otherwise(F.col("text"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", as_written.alias("xml"))))
+    joined = (
+        _joined_with(chunks.join(headers, CHUNK, "left"), spans, "inner")
+        .groupBy("file_name", F.col("first").alias("place"), "last")
+        .agg(F.array_join(in_order["xml"], "").alias("raw_xml"))
     )
+    parsed = materialize(digest(page_xml.parse_pages(joined)))
+    sound = parsed.where(F.col("status") != "malformed").select(*CHUNK, "last")
+    reached = F.max("last").over(
+        Window.partitionBy("file_name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    is_outermost = F.isnull("reached") | (F.col("reached") < F.col("place"))
+    outermost = sound.withColumn("reached", reached).where(is_outermost).drop("reached")
+    mended = parsed.join(outermost, CHUNK, "left_semi").drop("last")
+    return _joined_with(pages, outermost, "left_anti").unionByName(mended).drop("place")
+
+
+def _file_texts(scan: DataFrame) -> DataFrame:
+    return scan.select(
+        source_file_name().alias("file_name"),
+        F.col("_metadata.file_path").alias("piece"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("text"),
+    )
+
+
+def pages_of_texts(texts: DataFrame, digest: Digest = _whole_pages) -> DataFrame:
+    """The rows of ``read_pages`` for one batch of ``stream_texts``."""
+    place = F.struct("piece", "block", F.monotonically_increasing_id().alias("number"))
+    return _pages_of(texts.select("file_name", place.alias("place"), "text"), digest)
 
 
 def read_pages(
-    spark: SparkSession, path: str | Sequence[str], mentioning: str | None = None
+    spark: SparkSession, path: str | Sequence[str], digest: Digest = _whole_pages
 ) -> DataFrame:
-    """One row of ``parse_pages`` per page of a dump file, a folder of them or a list of either.
-
-    Plain and bzip2 files are split over many tasks. A gzip file can only be read by one.
+    """``file_name`` and the rows of ``parse_pages``, for a file, a folder or a list of either.
 
-    Parsing costs more than reading. With ``mentioning``, pages that cannot hold that text
-    are skipped before they are parsed, whether they are well-formed or not.
+    The files are read once and the result is saved in scratch space; pass a ``digest`` to save less
+    than whole texts. Plain and bzip2 files are split over many tasks. A gzip file takes just one.
     """
-    return parse_pages(_page_elements(spark.read.options(**TEXT_OPTIONS).text(path), mentioning))
+    return pages_of_texts(_file_texts(spark.read.options(**TEXT_OPTIONS).text(path)), digest)
 
 
-def stream_pages(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of ``read_pages`` as a stream over the files that arrive in a folder."""
+def stream_texts(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The unparsed chunks of the dump files that arrive in a folder."""
     reader = spark.readStream.options(**TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return parse_pages(_page_elements(reader.text(folder), mentioning=None))
+    return _file_texts(reader.text(folder))
+
+
+def joined_fragments(fragments: DataFrame) -> DataFrame:
+    """Join rows of ``file_name``, ``seq`` and ``raw_xml`` that were cut anywhere but between pages.
+
+    Each resulting row has the ``seq`` of its first fragment. Repeated rows count once.
+    """
+    xml, seq = F.col("raw_xml"), F.col("seq")
+    present = fragments.where(xml.isNotNull()).dropDuplicates(["file_name", "seq"])
+    follows_cut = F.coalesce(xml.rlike(rf"\A\s*+{OPENING_TAG}") & F.col("after_end"), F.lit(False))
+    marked = materialize(
+        OrderedGroups.of(present, ["file_name"], ["seq"])
+        .with_previous(xml.endswith("\n") | F.rtrim(xml).endswith("</page>"), "after_end")
+        .result()
+        .select("file_name", seq, xml, follows_cut.cast("int").alias("starts"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(seq, xml)))
+    return (
+        OrderedGroups.of(marked, ["file_name"], ["seq"])
+        .with_running_sum(F.col("starts"), "stretch", total="stretches")
+        .result()
+        .groupBy("file_name", "stretch")
+        .agg(F.min(seq).alias("seq"), F.array_join(in_order["raw_xml"], "").alias("raw_xml"))
+        .drop("stretch")
+    )
+
+
+def pages_of_fragments(fragments: DataFrame, digest: Digest = _whole_pages) -> DataFrame:
+    """The rows of ``read_pages`` for the files that a table of fragments spells out."""
+    texts = F.posexplode(F.split("raw_xml", OPENING_TAG)).alias("number", "text")
+    place = F.struct(F.col("seq").alias("piece"), F.lit(1).alias("block"), "number")
+    chunks = joined_fragments(fragments).select("*", texts).where(F.col("number") > 0)
+    return _pages_of(chunks.select("file_name", place.alias("place"), "text"), digest)
 
 
 def list_dump_files(spark: SparkSession, folder: str) -> DataFrame:

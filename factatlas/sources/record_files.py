@@ -1,37 +1,88 @@
-"""Folders of records grouped by title: Parquet, JSON lines, or lines left by older jobs."""
+"""Folders of records grouped by title: Parquet, JSON lines, or lines left by older jobs.
+
+Both formats have exactly one entry per title. In Parquet that is a row of the table ``titles``,
+beside which the table ``members`` has all records, ordered by title. In JSON it is a line that
+holds all the title's records, and therefore has to fit into memory.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from factatlas.functions.literals import record_literal
-from factatlas.schemas import GROUPED_RECORDS
-from factatlas.sources.files import source_file_name
+from pyspark.sql.types import ArrayType, StructType
+
+from factatlas.functions import literals
+from factatlas.functions.columns import computed_once
+from factatlas.limits import LINE_RECORDS
+from factatlas.operators.records import title_entries
+from factatlas.schemas import GROUP_COLUMNS, RECORDS
+from factatlas.sources.files import drafted, source_file_name
+from factatlas.sources.tables import save_table
 from factatlas.sources.workspace import materialize
 
 FORMATS = ("parquet", "json")
 DATA_FILE_PREFIX = "part-"
 
 
-def _checked(file_format: str) -> str:
+def _is_parquet(file_format: str) -> bool:
     if file_format not in FORMATS:
         raise ValueError(f"Unknown record format {file_format!r}; use one of {FORMATS}.")
-    return file_format
+    return file_format == "parquet"
+
+
+def _as_lines(grouped: DataFrame) -> DataFrame:
+    most, count = LINE_RECORDS.of(grouped.sparkSession), F.col("record_count")
+    complaint = f"%s has %d records. Use Parquet, or raise {LINE_RECORDS.setting}."
+    checked = F.when(count > most, F.raise_error(F.format_string(complaint, "title", count)))
+    record = F.struct(*grouped.drop(*GROUP_COLUMNS).columns).alias("record")
+    in_order = F.sort_array(F.collect_list(F.struct("record_no", record)))
+    by_title = grouped.groupBy("title", checked.otherwise(count).alias("record_count"))
+    return by_title.agg(in_order["record"].alias("records"))
 
 
 def write_records(grouped: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Write the entries of ``group_by_title`` to a new folder. An existing one is an error."""
-    grouped.write.mode("errorifexists").format(_checked(file_format)).save(path)
+    """Write the rows of ``group_by_title`` to a new folder. An existing one is an error."""
+    if not _is_parquet(file_format):
+        _as_lines(grouped).write.mode("errorifexists").json(path)
+        return
+    order = ["title", "record_no"]
+    with drafted(grouped.sparkSession, path, "members", "titles") as (members, titles):
+        saved = save_table(grouped.repartitionByRange(*order).sortWithinPartitions(*order), members)
+        title_entries(saved).write.parquet(titles)
+
+
+def _record_fields(schema: StructType | str) -> StructType:
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return StructType([field for field in declared if field.name != "title"])
 
 
 def read_records(
-    spark: SparkSession,
-    path: str,
-    file_format: str = "parquet",
-    schema: StructType | str = GROUPED_RECORDS,
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | str = RECORDS
 ) -> DataFrame:
-    """Read what ``write_records`` wrote. Marker and checksum files are skipped."""
-    return spark.read.schema(schema).format(_checked(file_format)).load(path)
+    """The rows that ``write_records`` was given, for records of a ``schema``.
+
+    Marker and checksum files are skipped.
+    """
+    fields = _record_fields(schema)
+    if _is_parquet(file_format):
+        group = StructType.fromDDL("title STRING, record_no BIGINT, record_count BIGINT")
+        return spark.read.schema(StructType([*group, *fields])).parquet(f"{path}/members")
+    line = StructType.fromDDL("title STRING, record_count BIGINT").add("records", ArrayType(fields))
+    record_no = (F.col("before") + 1).cast("long").alias("record_no")
+    return (
+        spark.read.schema(line)
+        .json(path)
+        .select("title", "record_count", F.posexplode("records").alias("before", "record"))
+        .select("title", record_no, "record_count", "record.*")
+    )
+
+
+def read_title_entries(
+    spark: SparkSession, path: str, file_format: str = "parquet", schema: StructType | str = RECORDS
+) -> DataFrame:
+    """The ``title_entries`` of what ``write_records`` wrote."""
+    entries = title_entries(read_records(spark, path, file_format, schema))
+    if _is_parquet(file_format):
+        return spark.read.schema(entries.schema).parquet(f"{path}/titles")
+    return entries
 
 
 def _is_data_file() -> Column:
@@ -39,48 +90,62 @@ def _is_data_file() -> Column:
 
 
 def read_record_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``line_id``, ``file_name``, ``line_no`` and ``raw_line`` of a folder's ``part-`` files.
+    """``line_id``, ``file_name``, ``block`` and ``raw_line`` of a folder's ``part-`` files.
 
-    Other files are never opened. A large file is read in blocks by many tasks, and its lines
-    are numbered from the line counts of the blocks.
+    Other files are never opened. A large file is read in blocks by many tasks, and the ids count
+    up within a block.
     """
     text = spark.read.options(lineSep="\n", recursiveFileLookup="true").text(folder)
     block = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    # The ids count up within a block. Saving them makes them the same for every later reader.
-    lines = materialize(
-        text.select(source_file_name().alias("file_name"), block.alias("block"), "value")
+    return (
+        text.select(source_file_name(), block, "value")
+        .toDF("file_name", "block", "raw_line")
         .where(_is_data_file())
         .withColumn("line_id", F.monotonically_increasing_id())
     )
-    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    offsets = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-        .select("block", (lines_so_far - F.col("last_id")).alias("offset"))
-    )
-    return lines.join(offsets, "block").select(
-        "line_id",
-        "file_name",
-        (F.col("line_id") + F.col("offset")).alias("line_no"),
-        F.col("value").alias("raw_line"),
+
+
+def _with_entry(lines: DataFrame, entry: Column) -> DataFrame:
+    return materialize(
+        lines.withColumn("entry", computed_once(entry))
+        .withColumn("raw_line", F.when(F.isnull("entry.title"), F.col("raw_line")))
+        .select(*lines.columns, "entry.title", "entry.records")
     )
 
 
 def parse_record_lines(lines: DataFrame) -> DataFrame:
     """Add ``title`` and ``records`` to the lines of data files; both null for unreadable lines.
 
-    Only unreadable lines keep their ``raw_line``, for the quarantine.
+    The lines are parsed as they are scanned, and saved. Only unreadable ones keep their
+    ``raw_line``. Python gets to see a line only if it may be a literal of some unusual form.
     """
-    # Bytes that are no UTF-8 cannot be handed to Python, and make a line unreadable.
-    entry = record_literal(F.try_validate_utf8("raw_line"))
-    return (
-        lines.where(_is_data_file())
-        .withColumn("entry", entry)
-        .withColumn("raw_line", F.when(F.isnull("entry.title"), F.make_valid_utf8("raw_line")))
-        .select(*lines.columns, "entry.title", "entry.records")
+    # Bytes that are no UTF-8 make a line unreadable.
+    line = F.try_validate_utf8("raw_line")
+    parsed = _with_entry(lines.where(_is_data_file()), literals.regular_literal(line))
+    is_undecided = F.coalesce(literals.may_be_literal(line), F.lit(False))
+    undecided = parsed.where(is_undecided).select(lines.columns)
+    if undecided.count() == 0:
+        return parsed
+    return parsed.where(~is_undecided).union(_with_entry(undecided, literals.any_literal(line)))
+
+
+def with_line_numbers(parsed: DataFrame) -> DataFrame:
+    """Turn the ``block`` of parsed lines into a ``line_no``, from the line counts of the blocks."""
+    if "line_no" in parsed.columns:
+        return parsed
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    offsets = (
+        parsed.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
+        .select("block", (lines_so_far - F.col("last_id")).alias("offset"))
+    )
+    line_no = (F.col("line_id") + F.col("offset")).alias("line_no")
+    return parsed.join(offsets, "block").select(
+        "line_id", "file_name", line_no, "raw_line", "title", "records"
     )
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable lines among those of ``parse_record_lines``, with where they came from."""
-    return parsed.where(F.isnull("title")).drop("title", "records")
+    rejected = with_line_numbers(parsed).where(F.isnull("title")).drop("title", "records")
+    return rejected.withColumn("raw_line", F.make_valid_utf8("raw_line"))

@@ -38,3 +38,8 @@ def spread(scan: DataFrame, *row_id: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *row_id) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects, which is what its own broadcasts go by. Costs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -23,8 +23,8 @@ def _first_and_count(titles: DataFrame) -> DataFrame:
     )
 
 
-def _stage_dump_pages(store: Store, pages: DataFrame) -> None:
-    outcomes = page_outcomes(pages)
+def _stage_dump_pages(store: Store, texts: DataFrame) -> None:
+    outcomes = dumps.pages_of_texts(texts, page_outcomes)
     records = kept_records(outcomes).withColumn("record_count", F.lit(1))
     merge_into(store, "titles", records, ["title"], _first_and_count)
     store.append("quarantine", dumps.damaged_pages(outcomes))
@@ -41,7 +41,7 @@ def follow_dumps(
 
     Damaged pages go to the table ``quarantine``.
     """
-    feed = dumps.stream_pages(spark, folder, files_per_batch)
+    feed = dumps.stream_texts(spark, folder, files_per_batch)
     return keep_current(feed, path, _stage_dump_pages, interval)
 
 

@@ -8,24 +8,26 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from factatlas.operators.dump_checks import dump_file_report
-from factatlas.operators.records import ungroup
 from factatlas.plans import extraction
 from factatlas.profiles import SETTLEMENT
 from factatlas.schemas import TABLES
 from factatlas.session import overridden
 from factatlas.sources import dumps, record_files
+from factatlas.sources.page_xml import parse_pages
 from factatlas.sources.store import Store
 from tests.support.build import frame, infobox, page_xml, write_dump
 from tests.support.compare import assert_rows, rows_of, values_of
+from tests.support.odd_dumps import ODD_DUMPS, expected_pages
 
 CUT_OFF = "  <page><title>Cut</title><id>90</id><revision><text>{{Infobox coun\n"
 WITHOUT_ID = page_xml("p7", "No id", infobox())
 
 
 def parsed(spark, *elements):
-    return dumps.parse_pages(frame(spark, [(xml,) for xml in elements], "raw_xml STRING"))
+    return parse_pages(frame(spark, [(xml,) for xml in elements], "raw_xml STRING"))
 
 
 def test_a_page_is_typed_and_unescaped_once(spark):
@@ -81,8 +83,7 @@ def test_damaged_pages_get_a_reason_and_keep_their_xml(spark):
         "<page><id>1</id><ns>0</n></page>": "malformed",
         "<page><id>1</id><note>this & that</note></page>": "malformed",
         "<page><id>1</id><title>&nbsp;</title></page>": "malformed",
-        "<page><id>1</id></page> and more": "malformed",
-        "<page><id>1</id></page><page><id>2</id></page>": "malformed",
+        "<page><id>1</id>": "malformed",
         WITHOUT_ID: "bad_id",
         "<page></page>": "bad_id",
         "<page><revision><id>1</id></revision></page>": "bad_id",
@@ -102,20 +103,31 @@ def test_a_damaged_page_costs_no_other_page(spark, tmp_path):
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_path):
     expected = [(n, f"é{n} " * (n % 50 + 1)) for n in range(400)]
     dump = write_dump(tmp_path / "large.xml", (page_xml(n, "T", text) for n, text in expected))
+    task = F.spark_partition_id()
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 5000}):
-        pages = dumps.read_pages(spark, dump).select("page_id", "wikitext")
-        assert pages.rdd.getNumPartitions() > 10
-        assert_rows(pages, expected)
-
-
-def test_only_pages_that_may_hold_a_text_are_parsed(spark, tmp_path):
-    spellings = ["Rock &amp; roll", "Rock &#38; r&#111;ll", "Rock &amp; r<![CDATA[o]]>ll", "Jazz"]
-    elements = [page_xml(n, "T", "TEXT").replace("TEXT", text) for n, text in enumerate(spellings)]
-    dump = write_dump(tmp_path / "a.xml", [*elements, CUT_OFF, page_xml(9, "T", "Rock & roll")])
-    assert_rows(
-        dumps.read_pages(spark, dump, mentioning="Rock & roll").select("status", "wikitext"),
-        [("valid", "Rock & roll")] * 4 + [("malformed", None)],
-    )
+        pages = dumps.read_pages(spark, dump, lambda rows: rows.withColumn("task", task))
+    assert len(set(values_of(pages, "task"))) > 10
+    assert_rows(pages.select("page_id", "wikitext"), expected)
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 20, 64])
+def test_odd_files_are_read_alike_in_blocks_of_any_size(spark, tmp_path, block_bytes):
+    for name, (xml, _) in ODD_DUMPS.items():
+        (tmp_path / name).write_text(xml)
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": block_bytes}):
+        pages = dumps.read_pages(spark, str(tmp_path))
+    assert_rows(pages.select("file_name", "status", "page_id", "wikitext"), expected_pages())
+
+
+@pytest.mark.usefixtures("either_plans")
+def test_fragments_may_be_cut_anywhere(spark):
+    rows = [
+        (name, at, xml[at : at + 5])
+        for name, (xml, _) in ODD_DUMPS.items()
+        for at in range(0, len(xml), 5)
+    ]
+    pages = dumps.pages_of_fragments(frame(spark, rows * 2, TABLES["dump_fragments"]))
+    assert_rows(pages.select("file_name", "status", "page_id", "wikitext"), expected_pages())
 
 
 def test_a_compressed_dump_is_read(spark, tmp_path):
@@ -147,7 +159,8 @@ def test_loading_sets_damaged_pages_aside(spark, dump, tmp_path):
     loaded = extraction.load_dump(spark, dump, str(tmp_path / "pages"))
     assert_rows(loaded.groupBy("status").count(), [("valid", 6), ("malformed", 1), ("bad_id", 1)])
     quarantine = spark.read.parquet(str(tmp_path / "pages" / "status=bad_id"))
-    assert rows_of(quarantine, "file_name", "raw_xml") == [("2 [b].xml", WITHOUT_ID.strip())]
+    xml = WITHOUT_ID.lstrip()
+    assert rows_of(quarantine, "file_name", "raw_xml") == [("2 [b].xml", f"{xml}</mediawiki>\n")]
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
@@ -157,7 +170,7 @@ def test_records_are_saved_by_title_and_never_overwritten(spark, dump, tmp_path,
     with pytest.raises(FileExistsError):
         extraction.extract_dump(spark, dump, output, file_format)
     assert_rows(
-        ungroup(saved).select("title", "record_no", "record_count", "page_id", "capital"),
+        saved.select("title", "record_no", "record_count", "page_id", "capital"),
         [("Alder", 1, 2, 2, "Mira"), ("Alder", 2, 2, 5, "Old Mira"), ("Birch", 1, 1, 3, None)],
     )
     assert spark.read.parquet(f"{output}/quarantine").count() == 2
@@ -169,14 +182,12 @@ def test_a_failed_extraction_leaves_no_output_and_can_run_again(spark, dump, tmp
         patch.setattr(record_files, "write_records", lambda *arguments: 1 / 0)
         extraction.extract_dump(spark, dump, str(output))
     assert list(output.glob("[!_]*")) == []
-    assert extraction.extract_dump(spark, dump, str(output)).count() == 2
+    assert extraction.extract_dump(spark, dump, str(output)).count() == 3
 
 
 def test_a_dump_is_extracted_with_another_profile(spark, dump, tmp_path):
-    saved = extraction.extract_dump(
-        spark, dump, str(tmp_path / "out"), profile=SETTLEMENT, check_all_pages=False
-    )
-    assert rows_of(ungroup(saved), "title", "population") == [("Mira", 9)]
+    saved = extraction.extract_dump(spark, dump, str(tmp_path / "out"), profile=SETTLEMENT)
+    assert rows_of(saved, "title", "population") == [("Mira", 9)]
 
 
 def test_a_stopped_or_crashed_extraction_resumes(spark, dump, tmp_path, monkeypatch):

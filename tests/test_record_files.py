@@ -3,8 +3,11 @@
 import math
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from factatlas.operators.records import first_per_title, group_by_title, ungroup
+from factatlas.limits import LINE_RECORDS
+from factatlas.operators.records import first_per_title, group_by_title
 from factatlas.plans.extraction import import_lines
 from factatlas.plans.indexing import index_grouped_records, index_record_lines
 from factatlas.queries.records import import_record_lines
@@ -35,9 +38,10 @@ def test_the_first_record_wins_nulls_and_all(spark):
 def test_records_come_back_unchanged(spark, tmp_path, file_format):
     path, grouped = str(tmp_path / "records"), group_by_title(frame(spark, ODD_RECORDS, RECORDS))
     record_files.write_records(grouped, path, file_format)
-    entries = record_files.read_records(spark, path, file_format)
+    entries = record_files.read_title_entries(spark, path, file_format)
     assert_rows(entries.select("title", "record_count"), [("Alder", 3), ("ALDER", 1)])
-    assert_rows(ungroup(entries).select("page_id", "title", *FACTS), ODD_RECORDS)
+    members = record_files.read_records(spark, path, file_format)
+    assert_rows(members.select("page_id", "title", *FACTS), ODD_RECORDS)
 
 
 def test_an_unknown_format_is_refused(spark, tmp_path):
@@ -45,20 +49,29 @@ def test_an_unknown_format_is_refused(spark, tmp_path):
         record_files.read_records(spark, str(tmp_path), "csv")
 
 
-@pytest.mark.usefixtures("either_plans")
-def test_a_huge_title_continues_in_further_entries_and_is_indexed_once(spark, tmp_path):
-    records = frame(spark, [(n, "Hub") for n in range(25, 0, -1)] + [(99, "Other")], RECORDS)
-    folder, index = str(tmp_path / "records"), str(tmp_path / "index")
-    record_files.write_records(group_by_title(records, per_entry=10), folder)
-    entries = record_files.read_records(spark, folder)
-    starts = [("Hub", 1), ("Hub", 11), ("Hub", 21), ("Other", 1)]
-    assert_rows(entries.select("title", "first_record_no"), starts)
+@pytest.mark.parametrize("file_format", record_files.FORMATS)
+def test_a_huge_title_is_one_entry_and_is_indexed_once(spark, tmp_path, file_format):
+    size, folder, index = 100_001, str(tmp_path / "records"), str(tmp_path / "index")
+    hub = spark.range(size, 0, -1).toDF("page_id").withColumn("title", F.lit("Hub"))
+    records = frame(spark, [(0, "Other")], RECORDS).unionByName(hub, allowMissingColumns=True)
+    record_files.write_records(group_by_title(records), folder, file_format)
+    entries = record_files.read_title_entries(spark, folder, file_format)
+    assert_rows(entries.select("title", "record_count"), [("Hub", size), ("Other", 1)])
+    assert file_format == "parquet" or spark.read.text(folder).count() == 2
     assert_rows(
-        ungroup(entries).select("page_id", "record_no", "record_count"),
-        [*((n, n, 25) for n in range(1, 26)), (99, 1, 1)],
+        record_files.read_records(spark, folder, file_format).select("page_id", "record_no"),
+        [*((n, n) for n in range(1, size + 1)), (0, 1)],
     )
-    index_grouped_records(spark, folder, index)
-    assert_rows(read_index(spark, index).docs.select("doc_id"), [(1,), (99,)])
+    index_grouped_records(spark, folder, index, file_format)
+    assert_rows(read_index(spark, index).docs.select("doc_id"), [(0,), (1,)])
+
+
+def test_a_line_that_would_not_fit_is_refused_and_never_split(spark, tmp_path):
+    grouped = group_by_title(frame(spark, ODD_RECORDS, RECORDS))
+    with overridden(spark, {LINE_RECORDS.setting: 2}):
+        record_files.write_records(grouped, str(tmp_path / "parquet"))
+        with pytest.raises(PySparkException, match="Alder has 3 records"):
+            record_files.write_records(grouped, str(tmp_path / "json"), "json")
 
 
 @pytest.fixture
@@ -116,7 +129,8 @@ def test_a_table_of_lines_is_imported_as_plain_python_reads_it(spark, data_dir,
 def test_lines_are_numbered_across_the_blocks_of_a_large_file(spark, tmp_path):
     (tmp_path / "part-0").write_text("".join(f"line {n}\n" for n in range(1, 501)))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": 700}):
-        lines = record_files.read_record_lines(spark, str(tmp_path))
+        scan = record_files.read_record_lines(spark, str(tmp_path))
+        lines = record_files.rejected_lines(record_files.parse_record_lines(scan))
     assert_rows(lines.select("line_no", "raw_line"), [(n, f"line {n}") for n in range(1, 501)])
 
 

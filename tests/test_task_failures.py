@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from factatlas.operators.indexing import build_index
-from factatlas.operators.records import group_by_title, ungroup
+from factatlas.operators.records import group_by_title
 from factatlas.session import overridden
 from factatlas.skew.joins import many_to_many_join
 from factatlas.sources.index_files import read_index, write_index
@@ -35,7 +35,7 @@ def unreliable(rows):
 
 
 def test_a_hot_title_is_still_numbered_exactly(rows):
-    assert_rows(ungroup(group_by_title(unreliable(rows))), ungroup(group_by_title(rows)))
+    assert_rows(group_by_title(unreliable(rows)), group_by_title(rows))
 
 
 def test_a_saved_index_is_still_whole(spark, rows, tmp_path):
