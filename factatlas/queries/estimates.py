@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factatlas.operators import sketches
-from factatlas.operators.articles import drop_copies, drop_incomplete
+from factatlas.operators.articles import drop_incomplete, drop_text_copies
 from factatlas.queries import inputs
 from factatlas.search import estimates
 
 
 def approx_vocabulary_size(spark: SparkSession, tables: str) -> DataFrame:
     """Terms and postings per namespace, to size a full-text index before building it."""
-    return sketches.vocabulary_sizes(drop_copies(drop_incomplete(inputs.pages(spark, tables))))
+    return sketches.vocabulary_sizes(drop_text_copies(drop_incomplete(inputs.pages(spark, tables))))
 
 
 def approx_frequent_terms(spark: SparkSession, tables: str) -> DataFrame:
     """The terms with 0.1% of all tokens or more: they skew an index and suit a stop list."""
-    return sketches.frequent_terms(drop_copies(inputs.articles(spark, tables)))
+    return sketches.frequent_terms(drop_text_copies(inputs.articles(spark, tables)))
 
 
 def approx_fact_quantiles(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factatlas.learning import gdp, page_classifier, peers, ranker, related_terms
 from factatlas.learning.outcome import Outcome
-from factatlas.operators.articles import drop_copies
+from factatlas.operators.articles import drop_text_copies
 from factatlas.operators.documents import DEFAULT_FIELD, article_documents
 from factatlas.queries import inputs
 from factatlas.search.batch import keyword_terms
@@ -57,7 +57,7 @@ def cluster_countries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _widened_searches(spark: SparkSession, tables: str) -> DataFrame:
-    docs = article_documents(drop_copies(inputs.articles(spark, tables)))
+    docs = article_documents(drop_text_copies(inputs.articles(spark, tables)))
     terms = keyword_terms(inputs.saved_searches(spark, tables))
     vectors = related_terms.term_vectors(docs, DEFAULT_FIELD)
     return related_terms.widen(terms, related_terms.related_terms(vectors, terms))

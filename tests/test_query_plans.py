@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from factatlas.operators import articles, documents, extraction, indexing
+from factatlas.operators import articles, documents, extraction, indexing, infoboxes
+from factatlas.plans.extraction import page_outcomes
 from factatlas.search import batch, single
 from factatlas.sources import dumps
 from factatlas.sources.tables import read_table
@@ -32,10 +33,29 @@ def test_extraction_reads_three_columns_and_needs_neither_shuffle_nor_python(spa
 
 
 def test_a_dump_page_is_parsed_once_and_prepared_once(spark, tmp_path):
-    pages = dumps.read_pages(spark, write_dump(tmp_path / "a.xml", [page_xml(1, "A", "a")]))
-    plan = plan_of(extraction.page_records(dumps.valid_pages(pages)))
+    plans = []
+
+    def digest(pages):
+        plans.append(plan_of(page_outcomes(pages)))
+        return page_outcomes(pages)
+
+    dumps.read_pages(spark, write_dump(tmp_path / "a.xml", [page_xml(1, "A", "a")]), digest)
+    (plan,) = plans
     assert plan.count("from_xml(") == 1
-    assert plan.count("-->") == 1
+    assert plan.count("</ref>") == 1
+    assert "Exchange" not in plan
+
+
+def test_infobox_parameters_need_no_python(spark, tables):
+    pages = articles.select_articles(read_table(spark, tables, "wiki_pages"))
+    assert "Python" not in plan_of(infoboxes.infobox_parameters(pages))
+
+
+def test_only_possible_copies_carry_their_text_through_a_shuffle(spark, tables):
+    pages = articles.select_articles(read_table(spark, tables, "wiki_pages"))
+    tree = plan_of(articles.drop_text_copies(pages)).partition("\n\n")[0]
+    before, shuffled = tree.split(" Exchange ")
+    assert "LeftAnti" in before and "LeftAnti" not in shuffled and "LeftSemi" in shuffled
 
 
 def test_first_records_are_picked_before_the_shuffle(spark, tables):
