@@ -1,10 +1,10 @@
 """Expanding template calls from the dump's own template pages."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factatlas.functions import markup
-from factatlas.functions.transclusion import MAX_DEPTH, transcluded
+from factatlas.functions.transclusion import MAX_INSERTED_CHARS, transcluded
 from factatlas.functions.values import NOISE_TEMPLATE
 from factatlas.operators import articles as article_steps
 from factatlas.operators.extraction import extract_records, page_records
@@ -12,10 +12,11 @@ from factatlas.operators.links import TEMPLATE_PREFIX
 from factatlas.operators.records import first_per_title
 from factatlas.profiles import COUNTRY
 from factatlas.schemas import FACTS
-from factatlas.skew.joins import lookup_join, many_to_many_join
-from factatlas.sources.workspace import materialize
+from factatlas.skew.joins import broadcast_if_few, lookup_join, many_to_many_join, prefilter
+from factatlas.sources.workspace import LoopState, materialize
 
 NOT_TRANSCLUDED = r"(?s)<!--.*?(?:-->|\z)|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
+ONLY_TRANSCLUDED = r"(?s)<onlyinclude>(.*?)(?:</onlyinclude>|\z)"
 TEMPLATE_TITLE = rf"(?s)^{TEMPLATE_PREFIX}(.+)"
 
 
@@ -26,11 +27,13 @@ def _called(text: str) -> Column:
 def _definitions(articles: DataFrame, keep: str) -> DataFrame:
     """``name``, ``body`` and ``redirect`` of the templates that are to be expanded."""
     is_noise = F.concat(F.lit("{{"), "name").rlike(NOISE_TEMPLATE)
+    chosen_parts = F.array_join(F.regexp_extract_all("wikitext", F.lit(ONLY_TRANSCLUDED)), "")
+    text = F.coalesce(F.when(F.col("wikitext").contains("<onlyinclude>"), chosen_parts), "wikitext")
     return materialize(
         first_per_title(articles.where(F.col("title").rlike(TEMPLATE_TITLE)))
         .select(
             F.regexp_extract("title", TEMPLATE_TITLE, 1).alias("name"),
-            F.regexp_replace("wikitext", NOT_TRANSCLUDED, "").alias("body"),
+            F.regexp_replace(text, NOT_TRANSCLUDED, "").alias("body"),
             F.regexp_extract("redirect_title", TEMPLATE_TITLE, 1).alias("redirect"),
         )
         .where((F.col("name") != keep) & ~is_noise)
@@ -46,16 +49,19 @@ def _dependencies(definitions: DataFrame) -> DataFrame:
     calls = definitions.select("name", F.explode(direct).alias("needs"))
     defined = definitions.select(F.col("name").alias("needs"))
     pairs = materialize(lookup_join(calls, defined, ["needs"], "name"))
-    depth, before = 1, None
-    while depth < MAX_DEPTH and (size := pairs.count()) != before:
+    closure, before = LoopState(definitions.sparkSession), None
+    while (size := pairs.count()) != before:
         first, second = (pairs.withColumnRenamed(end, "via") for end in ("needs", "name"))
         chained = many_to_many_join(first, second, ["via"], left_id="name", right_id="needs")
-        pairs, depth, before = materialize(chained.drop("via").distinct()), 2 * depth, size
+        pairs, before = closure.replace(chained.drop("via").distinct()), size
     return pairs
 
 
 def _needed_templates(articles: DataFrame, definitions: DataFrame) -> DataFrame:
-    """``page_id`` and the ``templates`` that the page calls, directly or not."""
+    """``page_id`` and the ``templates`` that the page calls, directly or not.
+
+    Templates that are too large between them to be inserted are not gathered either.
+    """
     calls = materialize(
         articles.select("page_id", F.explode(_called("wikitext")).alias("name")).distinct()
     )
@@ -64,44 +70,65 @@ def _needed_templates(articles: DataFrame, definitions: DataFrame) -> DataFrame:
         .select("page_id", F.col("needs").alias("name"))
         .distinct()
     )
-    return (
+    size = F.sum(F.length("body")).over(Window.partitionBy("page_id"))
+    template = F.when(F.col("size") <= MAX_INSERTED_CHARS, F.struct(*definitions.columns))
+    return materialize(
         lookup_join(needs, definitions, ["name"], "page_id")
+        .withColumn("size", size)
         .groupBy("page_id")
-        .agg(F.collect_list(F.struct(*definitions.columns)).alias("templates"))
+        .agg(F.collect_list(template).alias("templates"))
     )
 
 
-def expand_templates(pages: DataFrame, keep: str = COUNTRY.marker) -> DataFrame:
-    """The distinct articles with their calls replaced, the number of ``calls`` and an ``outcome``.
+def _left_as_it_is(outcome: str) -> Column:
+    no_calls = F.lit(0).cast("long").alias("calls")
+    return F.struct("wikitext", no_calls, F.lit(outcome).alias("outcome"))
+
 
-    Joins hand each article just the templates it needs, so no table of all templates has to fit
-    anywhere. The infobox ``keep`` and the templates that cleaning understands stay calls, as do
-    unknown templates and those that would call themselves.
+def expand_templates(
+    articles: DataFrame, pages: DataFrame, keep: str = COUNTRY.marker
+) -> DataFrame:
+    """Articles with their calls replaced, the number of ``calls`` and an ``outcome``.
+
+    The templates are those among the flat ``pages``. Joins hand each article just the ones it
+    needs, and one that needs none is neither shuffled nor handed to Python. The infobox ``keep``
+    and the templates that cleaning understands stay calls, as do unknown templates and those that
+    would call themselves. ``expand_calls`` lists the outcomes.
     """
-    articles = article_steps.drop_incomplete(pages)
-    return (
-        article_steps.drop_copies(articles)
-        .join(_needed_templates(articles, _definitions(articles, keep)), "page_id", "left")
-        .select("page_id", "title", transcluded("wikitext", "templates").alias("expanded"))
-        .select("page_id", "title", "expanded.*")
+    needed = _needed_templates(articles, _definitions(article_steps.drop_incomplete(pages), keep))
+    expanded = F.when(F.size("templates") > 0, transcluded("wikitext", "templates"))
+    calling = (
+        prefilter(articles, needed, ["page_id"])
+        .join(needed, "page_id")
+        .withColumn("expanded", expanded.otherwise(_left_as_it_is("too_large")))
     )
+    unevaluated = F.when(F.col("wikitext").rlike(r"\{\{\s*#"), _left_as_it_is("unevaluated"))
+    plain = articles.join(broadcast_if_few(needed.select("page_id")), "page_id", "left_anti")
+    plain = plain.withColumn("expanded", unevaluated.otherwise(_left_as_it_is("complete")))
+    return calling.drop("templates").unionByName(plain).select("page_id", "title", "expanded.*")
 
 
 def records_after_expansion(pages: DataFrame) -> DataFrame:
-    """Country records read from expanded text, with what the expansion gained for each page."""
+    """Country records read from expanded text, with what the expansion gained for each page.
+
+    A page whose expansion would be ``too_large`` may or may not be a country. It is always listed,
+    with that ``outcome`` and what its own text says, so that it can be looked into.
+    """
+    candidates = article_steps.exclude_titles(article_steps.drop_incomplete(pages))
     # Saved, as the marker test and the extraction would otherwise each expand the text.
-    expanded = materialize(article_steps.exclude_titles(expand_templates(pages)))
+    expanded = materialize(expand_templates(candidates, pages))
+    is_listed = F.col("wikitext").contains(COUNTRY.marker) | (F.col("outcome") == "too_large")
     unexpanded = article_steps.drop_copies(page_records(pages))
     gains = ((F.isnotnull(fact) & F.isnull(f"before.{fact}")).cast("int") for fact in FACTS)
     return (
-        extract_records(article_steps.require_marker(expanded))
+        article_steps.drop_copies(extract_records(expanded.where(is_listed)))
         .join(unexpanded.select("page_id", F.struct(*FACTS).alias("before")), "page_id", "left")
         .select(
             "page_id",
             "title",
             F.col("calls").alias("calls_expanded"),
             "outcome",
-            F.isnull("before").alias("found_by_expansion"),
+            (F.isnull("before") & (F.col("calls") > 0)).alias("found_by_expansion"),
             sum(gains).alias("facts_gained"),
             *FACTS,
         )

@@ -63,7 +63,7 @@ def test_redirects_are_followed_to_any_length(spark):
 
 @pytest.mark.usefixtures("either_plans")
 def test_depths_are_least_despite_cycles_and_short_cuts(spark, monkeypatch):
-    monkeypatch.setattr(graph, "SEARCH_STEPS_PER_MERGE", 2 * graph.SEARCH_STEPS_PER_SAVE)
+    monkeypatch.setattr(graph, "SEARCH_SAVES_PER_MERGE", 2)
     chain = [(f"c{n}", f"c{n + 1}") for n in range(14)]
     crowd = [("c1", f"leaf{n}") for n in range(20)]
     edges = [*chain, *crowd, ("c14", "c0"), ("c2", "c5"), ("apart", "c3")]
@@ -98,3 +98,29 @@ def test_expanding_templates_uncovers_countries_and_facts(spark):
             ("Cedar", "loop", False, 0, "Tar", None),
         ],
     )
+
+
+def test_no_page_is_lost_to_deep_or_exploding_templates(spark):
+    def call(name):
+        return "{{" + name + "}}"
+
+    bodies = {f"Wrap{n}": call(f"Wrap{n + 1}") for n in range(70)}
+    bodies |= {f"Boom{n}": call(f"Boom{n + 1}") * 2 for n in range(12)}
+    bodies |= {"Wrap70": infobox(capital="Deep"), "Boom12": "x" * 50_000}
+    bodies["Seat"] = "doc text <onlyinclude>Mi</onlyinclude>, <onlyinclude>ra</onlyinclude>"
+    texts = {f"Template:{name}": body for name, body in bodies.items()} | {
+        "Alder": call("Wrap0"),
+        "Birch": call("Boom0"),
+        "Cedar": infobox(capital=call("Seat")),
+        "Dogwood": infobox(capital=call("#if:x|Tar")),
+    }
+    pages = frame(spark, [(n, *page, None) for n, page in enumerate(texts.items())], PAGES)
+    assert_rows(
+        templates.records_after_expansion(pages).select("title", "outcome", "capital"),
+        [
+            ("Alder", "complete", "Deep"),
+            ("Birch", "too_large", None),
+            ("Cedar", "complete", "Mira"),
+            ("Dogwood", "unevaluated", None),
+        ],
+    )
