@@ -101,6 +101,10 @@ def test_a_broken_query_has_one_row_with_the_reason(spark):
         "/mi[a-/": "invalid regular expression",
         "[a b]": "unexpected [",
         "name:": "unexpected :",
+        "alxxx~3": "more than 2 edits",
+        "alphabet~0.5": "more than 2 edits",
+        "(a b)~3": "~ needs a word or a phrase",
+        "alph*~2": "~ needs a word or a phrase",
     }
     assert_rows(clauses_of(spark, errors).select("query_id", "error"), errors.items())
 
