@@ -17,15 +17,18 @@ from factatlas.skew.joins import lookup_join, many_to_many_join
 from factatlas.skew.topk import top_per_group
 from factatlas.sources.workspace import materialize
 
-# A pair of neighbors seen only once says nothing about either word.
-MIN_PAIR_COUNT = 2
-MIN_SHARED_CONTEXTS = 2
+# Evidence that rests on this many observations counts half, and with more it nears full weight.
+HALF_TRUSTED = 1
 # Flattens the distribution of contexts, so that rare ones do not get huge weights.
 CONTEXT_SMOOTHING = 0.75
 # The weight of an added term is this times its similarity.
 ADDED_TERM_WEIGHT = 0.5
 
 
+def _trust(observations: Column) -> Column:
+    return observations / (observations + HALF_TRUSTED)
+
+
 def _context_counts(texts: DataFrame, column: str) -> DataFrame:
     """The ``count`` of each ``term`` and ``context``: a word and the side on which it stands."""
 
@@ -54,12 +57,11 @@ def term_vectors(texts: DataFrame, column: str) -> DataFrame:
     total_mass = masses.agg(F.sum("mass")).first()[0]
     information = F.ln(F.col("count") / F.col("term_count") * total_mass / F.col("mass"))
 
-    repeated = counts.where(F.col("count") >= MIN_PAIR_COUNT)
-    with_term_count = lookup_join(repeated, term_counts, ["term"], "context")
+    with_term_count = lookup_join(counts, term_counts, ["term"], "context")
     weights = materialize(
-        HotKeys.among(repeated, ["context"])
+        HotKeys.among(counts, ["context"])
         .join(with_term_count, masses, left_id="term")
-        .select("term", "context", information.alias("weight"))
+        .select("term", "context", (information * _trust(F.col("count"))).alias("weight"))
         .where(F.col("weight") > 0)
     )
     lengths = weights.groupBy("term").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
@@ -72,19 +74,19 @@ def term_vectors(texts: DataFrame, column: str) -> DataFrame:
 def related_terms(vectors: DataFrame, wanted: DataFrame, k: int = 3) -> DataFrame:
     """For each ``term`` of ``wanted``, the ``k`` others with the highest cosine ``similarity``.
 
-    Only the wanted terms are compared, and only with terms that share a context with them.
+    Only the wanted terms are compared, and only with terms that share a context with them. A
+    cosine that rests on few shared contexts is discounted.
     """
     asking = materialize(
         vectors.join(wanted, "term", "left_semi").withColumnsRenamed({"weight": "own_weight"})
     )
     others = vectors.withColumnRenamed("term", "related_term")
-    cosine = rounded(F.sum(F.col("weight") * F.col("own_weight")))
+    cosine = rounded(F.sum(F.col("weight") * F.col("own_weight")) * _trust(F.count("*")))
     similar = (
         many_to_many_join(others, asking, ["context"], "related_term", "term")
         .where(F.col("term") != F.col("related_term"))
         .groupBy("term", "related_term")
         .agg(cosine.alias("similarity"), F.count("*").alias("shared_contexts"))
-        .where(F.col("shared_contexts") >= MIN_SHARED_CONTEXTS)
     )
     return top_per_group(similar, ["term"], [F.desc("similarity"), "related_term"], k)
 

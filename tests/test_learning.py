@@ -151,17 +151,18 @@ def test_searches_are_widened_by_terms_that_are_used_alike(spark):
     queries = frame(spark, [(1, "Euro peso"), (2, "river nowhere")], "query_id INT, query STRING")
     terms = keyword_terms(queries)
     widened = related_terms.widen(terms, related_terms.related_terms(vectors, terms))
+    # Words of one kind have the same two contexts, which are trusted to two thirds.
     assert_rows(
         widened.select("query_id", "term", "boost"),
         [
-            *[(1, "euro", 1.0), (1, "peso", 1.0), (1, "crown", 0.5)],
-            *[(2, "river", 1.0), (2, "nowhere", 1.0), (2, "creek", 0.5)],
+            *[(1, "euro", 1.0), (1, "peso", 1.0), (1, "crown", 0.5 * 0.666667)],
+            *[(2, "river", 1.0), (2, "nowhere", 1.0), (2, "creek", 0.5 * 0.666667)],
         ],
     )
 
 
 def test_a_widened_search_finds_articles_without_the_typed_word(spark, tmp_path):
-    coins = enumerate(["euro", "euro", "peso", "peso"])
+    coins = enumerate(["euro", "peso"])
     texts = {n: f"pay one {coin} today" for n, coin in coins} | {4: "", 5: "pay no more"}
     pages = [(n, "Page", 0, None, {"text": {"_value": text}}) for n, text in texts.items()]
     write_parquet(tmp_path / "wiki_pages.parquet", pages * 2, TABLES["wiki_pages"])
@@ -169,7 +170,8 @@ def test_a_widened_search_finds_articles_without_the_typed_word(spark, tmp_path)
     write_parquet(tmp_path / "saved_searches.parquet", searches, TABLES["saved_searches"])
 
     model = brute_force.Field(texts)
-    related = brute_force.boosted(model.term("peso"), related_terms.ADDED_TERM_WEIGHT)
+    # Each pair of neighbors is seen only once, and still counts.
+    related = brute_force.boosted(model.term("peso"), related_terms.ADDED_TERM_WEIGHT * 0.666667)
     assert_rows(
         learning.search_with_related_terms(spark, str(tmp_path)).select("rank", "doc_id", "score"),
         brute_force.ranked(brute_force.combined(should=[model.term("euro"), related]), 150),
