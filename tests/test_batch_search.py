@@ -214,6 +214,24 @@ def test_a_fuzzy_word_stands_for_only_the_fifty_closest_terms(spark):
     assert_rows(found.select("rank", "doc_id", "score"), expected)
 
 
+@pytest.mark.usefixtures("either_plans")
+def test_the_clues_of_a_pattern_lose_no_term(spark):
+    texts = dict(enumerate("land island lands inlander lan l an isle a.b".split()))
+    model = Field(texts)
+    patterns = [".*land", ".+lan.+", "i.*d", "lands?", "l?an", "[a-l]an.{0,2}", "l.*", "inlander.*"]
+    patterns += [".*", "(.*d|l)", ".*(nd|le)", "(?i)LAND", r"a\.b", "[^l]*an.*", "la{1}n", "l|"]
+    expected = {f"/{pattern}/": model.pattern(pattern) for pattern in patterns}
+    expected |= {r"/\Qa.b/": {8: 1.0}, "/(?x) isle # note/": {7: 1.0}, "/l)|(l/": {}, "/[l/": {}}
+    assert_finds(batch.regex_hits, index_of(spark, texts), expected)
+
+
+def test_a_huge_slop_reaches_across_a_whole_document(spark):
+    texts = {1: "b " + "x " * 300 + "a", 2: "a", 3: "a a"}
+    model, slop = Field(texts), 10**12
+    expected = {f'"{words}"~{slop}': model.near(words.split(), slop) for words in ("a b", "a a")}
+    assert_finds(batch.near_hits, index_of(spark, texts), expected)
+
+
 def test_all_except_looks_beyond_the_first_documents(spark):
     texts = {doc: "common" if doc % 100 else "rare" for doc in range(1, 400)}
     index = index_of(spark, texts)
