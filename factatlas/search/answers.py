@@ -22,6 +22,7 @@ from factatlas.search.requests import (
     usable_requests,
 )
 from factatlas.search.syntax import query_clauses
+from factatlas.skew.joins import lookup_join
 from factatlas.sources.tables import one_row
 from factatlas.sources.workspace import materialize
 
@@ -37,7 +38,9 @@ def _answers(index: Index, requests: DataFrame, hits: DataFrame) -> DataFrame:
     counted = hits.withColumn("hit_count", F.count("*").over(Window.partitionBy("query_id")))
     # Saved first, so that Spark sees if the hits are few and then leaves the documents in place.
     asked = materialize(counted.join(requests.select(ASK).distinct(), "query_id"))
-    return project_answer(single.fetch_documents(asked, index.docs)).select(*ASK, *ANSWER_COLUMNS)
+    # The same few documents lead all queries for a common word.
+    fetched = lookup_join(asked, index.docs, ["doc_id"], "query_id")
+    return project_answer(fetched).select(*ASK, *ANSWER_COLUMNS)
 
 
 def hits_per_request(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from factatlas.limits import HOT_KEY_ROWS
 from factatlas.session import task_count
+from factatlas.sources.tables import estimated_bytes
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +93,10 @@ class HotKeys:
 
         If the rows have been counted before, pass that table and its column of ``counts``.
         """
+        # A row that differs from the others takes more than a byte, so these cannot be too many.
+        threshold = HOT_KEY_ROWS.of(rows.sparkSession)
+        if not counts and estimated_bytes(rows) * matches_each <= threshold:
+            return cls(on, {}, multiplies=False)
         left_rows = F.sum(counts) if counts else F.count("*")
         sizes = rows.groupBy(F.xxhash64(*on).alias(KEY_HASH)).agg(
             left_rows.alias("left_rows"), F.lit(matches_each).alias("right_rows")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from factatlas.limits import BROADCAST_KEYS
 from factatlas.skew.hot_keys import HotKeys, require_same_types
+from factatlas.sources.tables import estimated_bytes
 
 
 def lookup_join(
@@ -46,23 +47,27 @@ def many_to_many_join(
 def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """Drop rows whose key is not among the wanted ones, before a later join has to shuffle them.
 
-    Only hashes of the keys are broadcast, and only after counting them. If there are too many,
-    or where hashes collide, unwanted rows stay; the later join drops those.
+    Only hashes of the keys are broadcast, and only if they are known to be few. Otherwise, or
+    where hashes collide, unwanted rows stay; the later join drops those.
     """
     require_same_types(rows, wanted, on)
     spark = rows.sparkSession
     ids = [column for column, kind in wanted.dtypes if column in on and kind == "bigint"]
+    hashes, most = wanted.select(F.xxhash64(*on).alias("_wanted")), BROADCAST_KEYS.of(spark)
+    is_wanted = F.xxhash64(*on) == F.col("_wanted")
+    # Distinct keys take more than a byte each, so those of a small table need no counting.
+    if not ids and estimated_bytes(wanted) <= most:
+        return rows.join(F.broadcast(hashes), is_wanted, "left_semi")
     bounds = (F.struct(F.min(column), F.max(column)) for column in ids)
     count, *spans = wanted.agg(F.count("*"), *bounds).first()
     # The span of numeric keys reaches the scan, which can then skip whole row groups.
     for column, (lowest, highest) in zip(ids, spans):
         rows = rows.where(F.col(column).between(lowest, highest))
-    hashes, most = wanted.select(F.xxhash64(*on).alias("_wanted")), BROADCAST_KEYS.of(spark)
     if count > most:
         hashes = hashes.distinct()
         if hashes.count() > most:
             return rows
-    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_wanted"), "left_semi")
+    return rows.join(F.broadcast(hashes), is_wanted, "left_semi")
 
 
 def matching_rows(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
