@@ -38,6 +38,7 @@ TAGS = (
 LINK = Span(r"\[\[", r"([^\]|]*)(?:\|[^\]]*)?\]\]", unclosed=r"[^\]]*")
 
 LINK_TARGET = r"\[\[([^\[\]|#]*+)[^\[\]]*+\]\]"
+LINK_TEXT = r"\[\[([^\[\]]*+)\]\]"
 TEMPLATE_NAME = r"\{\{([^{}|]*+)(?=\||\}\})"
 
 
@@ -114,6 +115,17 @@ def link_targets(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(LINK_TARGET), 1)
 
 
+def labelled_links(text: Column | str) -> Column:
+    """All innermost links as structs of the ``target`` title and the ``label`` that readers see."""
+
+    def parts(link: Column) -> Column:
+        target = page_name(F.regexp_extract(link, r"\A[^|#]*+", 0))
+        label = F.coalesce(F.get(F.split(link, r"\|", 2), 1), target)
+        return F.struct(target.alias("target"), label.alias("label"))
+
+    return F.transform(F.regexp_extract_all(text, F.lit(LINK_TEXT), 1), parts)
+
+
 def template_names(text: Column | str) -> Column:
     """The names of all template calls, nested ones included, as written."""
     return F.regexp_extract_all(text, F.lit(TEMPLATE_NAME), 1)

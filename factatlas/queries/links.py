@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factatlas.operators import links
+from factatlas.operators import aliases, links
 from factatlas.queries import inputs
 
 
@@ -36,3 +36,8 @@ def trace_infobox_wrappers(spark: SparkSession, tables: str) -> DataFrame:
 def link_capitals_to_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Each capital's own page, and its share of the country's population."""
     return links.capital_pages(inputs.pages(spark, tables))
+
+
+def build_country_aliases(spark: SparkSession, tables: str) -> DataFrame:
+    """Every name that titles, redirects and links give a country, and how ambiguous it is."""
+    return aliases.country_aliases(inputs.pages(spark, tables))

@@ -92,3 +92,35 @@ CAPITAL_PAGES = f"""
                FROM ({SETTLEMENT_RECORDS})) USING (capital_page_id)
     WHERE capital IS NOT NULL
 """
+
+COUNTRY_ALIASES = rf"""
+    WITH redirects AS MATERIALIZED ({REDIRECT_TARGETS}),
+    countries AS MATERIALIZED ({DUMP_RECORDS}),
+    written AS (
+        SELECT link,
+               trim(regexp_replace(regexp_extract(link, '^[^|#]*'), '[_\s\v]+', ' ', 'g')) AS name,
+               upper(name[1]) || name[2:] AS target
+        FROM (SELECT unnest(regexp_extract_all(prepared, '\[\[([^\[\]]*)\]\]', 1)) AS link
+              FROM ({PREPARED_ARTICLES}))
+    ), names AS (
+        SELECT if(contains(link, '|'), link[strpos(link, '|') + 1:], target) AS name,
+               if(status IS NULL, page_id, target_id) AS page_id, 1 AS links
+        FROM written
+        JOIN (SELECT title AS target, min(page_id) AS page_id FROM ({ARTICLES}) GROUP BY ALL)
+        USING (target)
+        LEFT JOIN redirects USING (page_id) WHERE target <> ''
+        UNION ALL SELECT unnest([title, name]), page_id, 0 FROM countries
+        UNION ALL SELECT title, target_id, 0 FROM redirects JOIN ({PAGES}) USING (page_id)
+    ), counted AS (
+        SELECT alias, page_id, sum(links) AS own, sum(sum(links)) OVER (PARTITION BY alias) AS total
+        FROM (
+            SELECT page_id, links, array_to_string(regexp_extract_all(
+                lower(name), '[\pL\pM\pN_]+(?:[''.][\pL\pM\pN_]+)*'), ' ') AS alias
+            FROM names
+        )
+        WHERE alias <> '' AND page_id IS NOT NULL GROUP BY alias, page_id
+    )
+    SELECT alias, page_id, title, own::BIGINT AS links, total::BIGINT AS total_links,
+           count(*) OVER (PARTITION BY alias) AS countries
+    FROM counted JOIN countries USING (page_id)
+"""

@@ -72,6 +72,7 @@ EXPECTED_SQL = {
     "country_category_members": links_sql.CATEGORY_MEMBERS,
     "trace_infobox_wrappers": links_sql.INFOBOX_USERS,
     "link_capitals_to_pages": links_sql.CAPITAL_PAGES,
+    "build_country_aliases": links_sql.COUNTRY_ALIASES,
     "stream_current_records": streams_sql.CURRENT_RECORDS,
     "stream_index_updates": streams_sql.CURRENT_DICTIONARY,
     "stream_saved_search_alerts": streams_sql.ALERTS,
