@@ -33,7 +33,8 @@ def _inspect(edges: DataFrame, tile_edges: float) -> tuple[bool, DataFrame]:
     unsettled, hubs = degrees.agg(
         F.count_if(~is_centre_or_leaf), F.to_json(F.collect_list(hub))
     ).first()
-    return not unsettled, one_row(edges.sparkSession).select(F.inline(F.from_json(F.lit(hubs), HUBS)))
+    hub_rows = one_row(edges.sparkSession).select(F.inline(F.from_json(F.lit(hubs), HUBS)))
+    return not unsettled, hub_rows
 
 
 def _with_smallest(edges: DataFrame, hubs: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ OCCURRENCES = "doc_id BIGINT, item_id BIGINT, start BIGINT, end BIGINT, edits IN
 
 
 def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast(items)
+    block = texts.sparkSession.sparkContext.broadcast(items.sort_by("text"))
 
     def search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         item_ids, item_texts = (column.combine_chunks() for column in block.value.columns)
@@ -43,7 +43,8 @@ def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFra
     leaks = materialize(
         map_batches(texts, search_passages, OCCURRENCES)
         .groupBy("doc_id", "item_id")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits"))
+        .agg(F.min("start"), F.max("end"), F.min("edits"))
+        .toDF("doc_id", "item_id", "start", "end", "edits")
     )
     block.destroy()
     return leaks
@@ -68,15 +69,13 @@ def find_leaks(
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    passes = (
-        _search_block(identified_texts(docs), items.where(block == n).toArrow().sort_by("text"), rule)
-        for n in range(blocks)
-    )
+    texts = identified_texts(docs)
+    passes = (_search_block(texts, items.where(block == n).toArrow(), rule) for n in range(blocks))
     return reduce(DataFrame.union, passes)
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Every ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and their least ``edits``."""
+    """Every ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and least ``edits``."""
     by_document = leaks.groupBy("doc_id").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")
     )

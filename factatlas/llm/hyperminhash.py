@@ -75,7 +75,7 @@ class ShingleSets:
 
 
 def band_width(threshold: float, miss_chance: float) -> int:
-    """The most registers per band with which sets at the threshold still share a band often enough."""
+    """The widest bands in which sets at the threshold still meet often enough."""
     widths = range(1, REGISTERS + 1)
     safe = (w for w in widths if (1 - threshold**w) ** (REGISTERS // w) <= miss_chance)
     return max(safe, default=1)
@@ -110,17 +110,14 @@ def expected_collisions(sizes: np.ndarray) -> np.ndarray:
     return in_octave @ in_octave.T * (REGISTERS / (1 << MANTISSA_BITS))
 
 
-def estimate_similarities(registers: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_similarities(
+    registers: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For all pairs of non-empty sets, the Jaccard estimate and the registers that it rests on."""
     is_empty = (registers == EMPTY).astype(np.float32)
     both_empty = is_empty @ is_empty.T
-    rows_at_once = max(MATRIX_CELLS // registers.size, 1)
-    equal = np.concatenate(
-        [
-            (registers[start : start + rows_at_once, None] == registers).sum(axis=2, dtype=np.uint16)
-            for start in range(0, len(registers), rows_at_once)
-        ]
-    )
+    lots = np.array_split(registers, 1 + len(registers) * registers.size // MATRIX_CELLS)
+    equal = np.concatenate([(lot[:, None] == registers).sum(2, np.uint16) for lot in lots])
     used = REGISTERS - both_empty
     return (equal - both_empty - expected_collisions(sizes)) / used, used
 

@@ -12,61 +12,28 @@ close copies at linear cost. Tiles across blocks follow for those documents alon
 outside their circle's largest component, so no candidate that could add a link is skipped.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
+from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.llm.arrays import opens_run, runs
-from factatlas.llm.batches import Columns, map_batches, text_chunks, whole_groups
+from factatlas.llm.batches import Columns, map_batches, text_chunks
 from factatlas.llm.components import connected_components
-from factatlas.llm.hyperminhash import (
-    REGISTERS,
-    ShingleSets,
-    band_keys,
-    band_width,
-    estimate_similarities,
-    intersection_sizes,
-)
+from factatlas.llm.hyperminhash import ShingleSets, band_keys, band_width
 from factatlas.llm.tables import identified_texts
-from factatlas.llm.texts import joined_bytes
-from factatlas.session import task_count
+from factatlas.llm.tile_comparison import Similarity, links_within
 from factatlas.skew.hot_keys import HotKeys
-from factatlas.skew.joins import prefilter
 from factatlas.sources.workspace import materialize, scratch_scope
 
 # About how many documents, and how many shingles, fill a block.
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 500_000
-# A pair is ruled out if its estimate is this many standard errors below the threshold.
-STANDARD_ERRORS = 5
 
 SKETCHES = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, bands ARRAY<BIGINT>"
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked.
-
-    Attributes:
-        shingle_words: The consecutive words that make a shingle.
-        threshold: The least Jaccard similarity of their sets of shingles. It is compared exactly.
-        miss_chance: How often a pair right at the threshold may share no band.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_chance: float = 1e-5
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("A shingle has at least one word, and the threshold lies in (0, 1].")
-
-
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     width = band_width(similarity.threshold, similarity.miss_chance)
 
@@ -101,99 +68,6 @@ def _circles(classes: DataFrame) -> DataFrame:
     return hot.join(entries, buckets, "doc_id").select("pivot", "doc_id", "n_shingles").distinct()
 
 
-def _tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Batches of whole tiles, without the rows that a repeated document has doubled."""
-    for batch in whole_groups(batches, "tile"):
-        yield batch.filter(opens_run(batch["tile"].to_numpy(), batch["doc_id"].to_numpy()))
-
-
-def _tile_rows(batch: pa.RecordBatch) -> list[slice]:
-    starts, lengths = runs(batch["tile"].to_numpy())
-    return list(map(slice, starts.tolist(), (starts + lengths).tolist()))
-
-
-def _smallest_reachable(is_linked: np.ndarray) -> np.ndarray:
-    """For each row of an adjacency matrix, the first row of its component."""
-    one, other = np.nonzero(is_linked)
-    roots = np.arange(len(is_linked))
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, roots[one], roots[other])
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-@dataclass(frozen=True)
-class _TileComparison:
-    """Finds the links within tiles of ``tile``, ``doc_id`` and ``side``, between different sides."""
-
-    texts: DataFrame
-    sketches: DataFrame
-    similarity: Similarity
-
-    @staticmethod
-    def _gathered(tiles: DataFrame, by_document: DataFrame) -> DataFrame:
-        """Tiles cost more to compare than their bytes suggest, so their tasks are not merged."""
-        tiles = materialize(tiles)
-        return (
-            tiles.join(prefilter(by_document, tiles, ["doc_id"]), "doc_id")
-            .repartition(task_count(tiles.sparkSession), "tile")
-            .sortWithinPartitions("tile", "doc_id")
-        )
-
-    def _screened(self, tiles: DataFrame) -> DataFrame:
-        """The members that may have a link, with one bit for each of those that it may lead to."""
-        threshold = self.similarity.threshold
-
-        def screen_by_sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in _tile_batches(batches):
-                registers = joined_bytes(batch["registers"])[0].view(np.uint16).reshape(-1, REGISTERS)
-                sizes, sides = batch["n_shingles"].to_numpy(), batch["side"].to_numpy()
-                stays, partners = np.zeros(len(batch), bool), []
-                for rows in _tile_rows(batch):
-                    estimates, used = estimate_similarities(registers[rows], sizes[rows])
-                    # The added register keeps a margin even for a threshold of 1.
-                    error = np.sqrt(threshold * (1 - threshold) / used)
-                    is_close = estimates + STANDARD_ERRORS * error + 1 / used >= threshold
-                    is_close &= sides[rows, None] != sides[rows]
-                    stays[rows] = is_close.any(axis=1)
-                    packed = np.packbits(is_close[stays[rows]][:, stays[rows]], axis=1)
-                    partners += map(np.ndarray.tobytes, packed)
-                members = batch.filter(stays)
-                yield {"tile": members["tile"], "doc_id": members["doc_id"], "partners": partners}
-
-        gathered = self._gathered(tiles, self.sketches.select("doc_id", "n_shingles", "registers"))
-        return map_batches(gathered, screen_by_sketches, "tile BIGINT, doc_id BIGINT, partners BINARY")
-
-    def links(self, tiles: DataFrame) -> DataFrame:
-        """Each linked ``doc_id`` with the smallest id that it reaches within its tile."""
-        shingle_words = self.similarity.shingle_words
-        least, whole = Fraction(self.similarity.threshold).limit_denominator().as_integer_ratio()
-
-        def roots_in(batch: pa.RecordBatch) -> np.ndarray:
-            chunks = (ShingleSets.of(chunk["text"], shingle_words) for chunk in text_chunks([batch]))
-            sets = [hashes for chunk in chunks for hashes in chunk.each()]
-            sizes, roots = np.array(list(map(len, sets))), np.zeros(len(batch), int)
-            bits, bit_borders = joined_bytes(batch["partners"])
-            for rows in _tile_rows(batch):
-                count = rows.stop - rows.start
-                packed = bits[bit_borders[rows.start] : bit_borders[rows.stop]].reshape(count, -1)
-                shared = intersection_sizes(sets[rows])
-                is_similar = whole * shared >= least * (sizes[rows, None] + sizes[rows] - shared)
-                is_linked = is_similar & np.unpackbits(packed, axis=1, count=count).view(bool)
-                roots[rows] = rows.start + _smallest_reachable(is_linked | is_linked.T)
-            return roots
-
-        def confirm_on_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in _tile_batches(text_chunks(batches)):
-                ids = batch["doc_id"].to_numpy()
-                roots = ids[roots_in(batch)]
-                yield {"doc_id": ids[ids != roots], "root": roots[ids != roots]}
-
-        gathered = self._gathered(self._screened(tiles), self.texts)
-        return map_batches(gathered, confirm_on_sets, "doc_id BIGINT, root BIGINT")
-
-
 def _dealt_into(blocks: Column | str) -> Column:
     return F.pmod(F.xxhash64("doc_id", "pivot"), blocks)
 
@@ -244,18 +118,21 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _components(classes: DataFrame, comparison: _TileComparison, block_docs: int) -> DataFrame:
+def _components(
+    classes: DataFrame, links: Callable[[DataFrame], DataFrame], block_docs: int
+) -> DataFrame:
+    """Connect the distinct sets by the ``links`` of tiles, within blocks and then across them."""
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_docs)).alias("load")
     circles = materialize(_circles(classes).select("pivot", "doc_id", load))
     hot = HotKeys.by_share(circles, ["pivot"])
     sizes = circles.groupBy("pivot").agg(F.ceil(F.sum("load") / BLOCK_SHINGLES).alias("blocks"))
-    components = connected_components(comparison.links(_tiles_within_blocks(circles, sizes, hot)))
+    components = connected_components(links(_tiles_within_blocks(circles, sizes, hot)))
 
     large = sizes.where(F.col("blocks") > 1).select("pivot")
     if large.isEmpty():
         return components
     members = materialize(_with_component(hot.join(circles, large, "doc_id"), components))
-    return connected_components(components.union(comparison.links(_tiles_across_blocks(members, hot))))
+    return connected_components(components.union(links(_tiles_across_blocks(members, hot))))
 
 
 def find_near_duplicates(
@@ -280,7 +157,8 @@ def find_near_duplicates(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike
             )
         )
-        components = _components(classes, _TileComparison(texts, sketches, similarity), block_docs)
+        links = partial(links_within, texts=texts, sketches=sketches, similarity=similarity)
+        components = _components(classes, links, block_docs)
         by_digest = _with_component(classes, components).select("digest", "component")
         return keep(
             HotKeys.by_share(classes, ["digest"], counts="copies")

@@ -35,16 +35,21 @@ def bucket_bits(records: int, tasks: int) -> int:
     return max(math.ceil(math.log2(max(records / RECORDS_AT_ONCE, tasks))), 1)
 
 
+def _joined(lots: list[np.ndarray]) -> np.ndarray:
+    """Records are joined as bytes, since NumPy would copy them field by field."""
+    return np.concatenate([lot.view(np.uint8) for lot in lots]).view(lots[0].dtype)
+
+
 def _gathered(lots: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     held, count = [], 0
     for lot in lots:
         if held and count + len(lot) > RECORDS_AT_ONCE:
-            yield np.concatenate(held)
+            yield _joined(held)
             held, count = [], 0
         held.append(lot)
         count += len(lot)
     if held:
-        yield np.concatenate(held)
+        yield _joined(held)
 
 
 @dataclass(frozen=True)
@@ -81,7 +86,8 @@ class PackedShuffle:
         for batch in batches:
             numbers = (batch[name].to_numpy().tolist() for name in ("bucket", "records"))
             for bucket, count, packed in zip(*numbers, batch["packed"]):
-                planes = np.frombuffer(codec.decompress(packed.as_buffer(), count * width), np.uint8)
+                unpacked = codec.decompress(packed.as_buffer(), count * width)
+                planes = np.frombuffer(unpacked, np.uint8)
                 yield bucket, planes.reshape(width, count).T.ravel().view(self.layout)
 
     def _hop(self, parcels: DataFrame, reached_bits: int) -> DataFrame:
@@ -113,4 +119,4 @@ class PackedShuffle:
     def buckets(self, batches: Batches) -> Iterator[np.ndarray]:
         """Within a task over sent parcels, all records of one bucket after the other."""
         for _, parcels in groupby(self._unpack(batches), key=lambda parcel: parcel[0]):
-            yield np.concatenate([records.view(np.uint8) for _, records in parcels]).view(self.layout)
+            yield _joined([records for _, records in parcels])

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.columns import computed_once
+from factatlas.functions.columns import computed_once, let, running_maxima, running_sums
 from factatlas.llm.tables import text_or_empty
 
 MIN_SCORE = 0.5
@@ -23,27 +23,6 @@ DOUBT_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking",
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate a value once, however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Running sums or maxima of non-negative numbers, by doubling the stride in each pass.
-
-    Appending to an array item by item would take quadratic time on a text with many matches.
-    """
-    passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))
-
-    def widen(sums: Column, power: Column) -> Column:
-        stride = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            sums, lambda own, at: combine(own, F.coalesce(F.get(sums, at - stride), F.lit(0)))
-        )
-
-    return F.aggregate(passes, values, widen)
-
-
 def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
@@ -201,22 +180,22 @@ def _confirmed(recognizer: Recognizer, matches: Column, gaps: Column) -> Column:
         validator = recognizer.validator
         return F.when(validator(matches[at]), described) if validator else described
 
-    return F.array_compact(F.transform(_running(steps, lambda one, other: one + other), span))
+    return F.array_compact(F.transform(running_sums(steps), span))
 
 
 def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
     def locate(matches: Column) -> Column:
         gaps = F.split(text, recognizer.pattern)
-        spans = _let(gaps, lambda between: _confirmed(recognizer, matches, between))
+        spans = let(gaps, lambda between: _confirmed(recognizer, matches, between))
         return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
 
-    return _let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate)
+    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate)
 
 
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end`` and ``score`` of all personal data in ``text``.
+    """Add ``spans``: ``kind``, ``start``, ``end`` and ``score`` of all personal data in ``text``.
 
     Spans are in the order of the recognizers and then of their starts. Those of different kinds
     may overlap. Texts are read whole; a null or empty one has no spans. Every row gives one row,
@@ -244,11 +223,11 @@ def masked(text: Column, spans: Column) -> Column:
         return F.array_join(F.transform(F.array_prepend(reached, 0), piece), "")
 
     def mask_all(ordered: Column) -> Column:
-        reached = _running(ordered["end"], F.greatest)
-        return _let(F.encode(text, "UTF-32"), lambda wide: rebuild(wide, ordered, reached))
+        reached = running_maxima(ordered["end"])
+        return let(F.encode(text, "UTF-32"), lambda wide: rebuild(wide, ordered, reached))
 
     by_start = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
-    return F.when(F.size(spans) > 0, _let(by_start, mask_all)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(by_start, mask_all)).otherwise(text)
 
 
 def mask_personal_data(

@@ -139,22 +139,26 @@ class PassageIndex:
         self.slot_borders.cumsum(out=self.slot_borders)
 
     def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions in the texts and places in the items with equal q-grams, in overlapping lots."""
+        """Positions in the texts and places in the items of equal q-grams, in overlapping lots."""
         slots = _gram_slots(symbols, self.rule.q, self.bits)
         positions = np.flatnonzero(self.is_used.take(slots))
         firsts = self.slot_borders[slots[positions]]
         counts = self.slot_borders[slots[positions] + 1] - firsts
         for lot in slices_within(counts, HITS_AT_ONCE):
             lot = slice(lot.start, lot.stop + self.rule.passage_chars + self.rule.max_edits)
-            yield np.repeat(positions[lot], counts[lot]), self.places[ranges(firsts[lot], counts[lot])]
+            places = self.places[ranges(firsts[lot], counts[lot])]
+            yield np.repeat(positions[lot], counts[lot]), places
 
     def _regions(self, folded: Folded, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Rows of text, lowest diagonal and passage, for the bands with enough shared q-grams."""
         rule, more = self.rule, self.rule.shared_grams - 1
         bands, insets = np.divmod(positions - places, BAND_STEP)
         keys = bands << 32 | places
-        overlaps = range(1, 2 + rule.max_edits // BAND_STEP)
-        earlier = (keys[insets + (n - 1) * BAND_STEP < rule.max_edits] - (n << 32) for n in overlaps)
+        # A hit also counts for the earlier bands that reach into its own.
+        earlier = (
+            keys[insets + between * BAND_STEP < rule.max_edits] - (between + 1 << 32)
+            for between in range(1 + rule.max_edits // BAND_STEP)
+        )
         keys = np.sort(np.concatenate([keys, *earlier]))
 
         lasts = keys[more:]

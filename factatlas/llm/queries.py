@@ -82,7 +82,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """For every document, the one that stays of those whose text differs only in the case of A-Z."""
+    """For every document, which one stays of those that differ only in the case of A-Z."""
     folded = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     docs = (
         _documents(spark, tables)

@@ -154,5 +154,5 @@ def assign_shards(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, slot_map: DataFrame, path: str) -> None:
-    """Write the documents to a new folder as ``shard=N/slot=M``, so that a slot moves as a whole."""
+    """Write the documents to a new folder as ``shard=N/slot=M``, so a slot can move whole."""
     assign_shards(docs, slot_map).write.partitionBy("shard", "slot").parquet(path)

@@ -98,7 +98,8 @@ def _tally(forms: np.ndarray, things: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _variety(forms: np.ndarray, contexts: np.ndarray, size: int) -> np.ndarray:
     """In how many contexts each form stands in effect: the inverse of Simpson's index."""
     forms, counts = _tally(forms, contexts)
-    return np.bincount(forms, counts, size) ** 2 / np.maximum(np.bincount(forms, counts**2, size), 1)
+    uses, squares = (np.bincount(forms, counts**power, size) for power in (1, 2))
+    return uses**2 / np.maximum(squares, 1)
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
@@ -118,7 +119,8 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """
     texts, marked = tokens.texts, np.zeros(len(tokens.ids), bool)
     in_toxic, size = is_toxic[texts], len(tokens.vocabulary)
-    contexts = _numbered(pa.array(np.roll(tokens.ids, 1) * np.int64(size) + np.roll(tokens.ids, -1)))
+    before, after = (np.roll(tokens.ids, step).astype(np.int64) for step in (1, -1))
+    contexts = _numbered(pa.array(before << 32 | after))
 
     def count_texts(form: np.ndarray, among: np.ndarray) -> np.ndarray:
         return np.bincount(_tally(form[among], texts[among])[0], minlength=size)

@@ -39,7 +39,7 @@ SPARE_KEY_BITS = 10
 # For sizing buckets. Shorter words only make them fuller.
 BYTES_PER_WORD = 5
 
-# An anchor probes too. A stand-in tells the bucket of a crowded block that all of its kind are hits.
+# An anchor probes too. A stand-in tells the bucket of a crowded block that all like it are hits.
 PROBE, ANCHOR, STAND_IN, SETTLED = range(4)
 
 PLACE = [("doc_id", np.int64), ("word", np.int32)]
@@ -156,7 +156,7 @@ def _spans_of_matches(
     match: Callable[[np.ndarray], np.ndarray],
     reach: tuple[int, int],
 ) -> DataFrame:
-    """``describe`` texts by records, ``match`` those by key, and bring the matches home as spans."""
+    """``describe`` texts by records, ``match`` those by key, and gather the matches as spans."""
     by_document = PackedShuffle(
         np.dtype(PLACE), lambda places: mix(places["doc_id"]), by_key.bits, by_key.hop_bits
     )

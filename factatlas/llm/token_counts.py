@@ -35,6 +35,9 @@ SUMMARY_ENTRIES = 100_000
 # Longer pre-tokens hardly ever recur and are not remembered, which bounds the bytes of all three.
 LONGEST_ENTRY = 48
 
+# The options with which an added token depends on the text around it.
+CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
+
 UNKNOWN, BLANK, LETTER, NUMBER, SYMBOL = range(5)
 
 
@@ -64,7 +67,7 @@ class ByteLevelBpe:
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not (spec["normalizer"] or splitter["add_prefix_space"])
-            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and not any(token[option] for token in added for option in CONTEXT_OPTIONS)
         )
         if not splits_plainly:
             raise ValueError(f"{name} is no byte-level tokenizer with the standard pre-tokens.")
@@ -120,7 +123,8 @@ def frequent_lengths(
     def summarise_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         counts: list[pa.Table] = []
         for chunk in text_chunks(batches):
-            counted = pa.Table.from_struct_array(tokenizer.pre_tokens(chunk["text"])[0].value_counts())
+            pre_tokens, _ = tokenizer.pre_tokens(chunk["text"])
+            counted = pa.Table.from_struct_array(pre_tokens.value_counts())
             counts.append(counted.filter(pc.utf8_length(pc.field("values")) <= LONGEST_ENTRY))
             if sum(map(len, counts)) > 8 * SUMMARY_ENTRIES:
                 counts = [_most_frequent(counts)]
@@ -173,7 +177,7 @@ def count_tokens(
         lengths[lengths == 0] = _look_up(state["cache"], distinct[lengths == 0])
         unseen = distinct[lengths == 0].tolist()
         lengths[lengths == 0] = encoded = _encoded_lengths(state["encoder"], unseen)
-        state["cache"].update(pair for pair in zip(unseen, encoded) if len(pair[0]) <= LONGEST_ENTRY)
+        state["cache"] |= {key: n for key, n in zip(unseen, encoded) if len(key) <= LONGEST_ENTRY}
         totals = np.concatenate([[0], lengths.take(pre_tokens.indices).cumsum()])
         return pa.array(np.diff(totals[borders]))
 

@@ -67,10 +67,9 @@ def train_on_spans(
     sample = _training_sample(docs, labelled, bound)
     tokens, spans = Tokens.of(sample["text"].combine_chunks()), sample["spans"].combine_chunks()
     places = tokens.texts << 32 | tokens.starts
-    first, after = (
-        np.searchsorted(places, pc.list_parent_indices(spans).to_numpy() << 32 | offsets.to_numpy())
-        for offsets in (pc.struct_field(spans.flatten(), name).fill_null(0) for name in ("start", "end"))
-    )
+    span_texts = pc.list_parent_indices(spans).to_numpy()
+    offsets = (spans.flatten().field(name).fill_null(0).to_numpy() for name in ("start", "end"))
+    first, after = (np.searchsorted(places, span_texts << 32 | offset) for offset in offsets)
     marked = np.zeros(len(places), bool)
     marked[ranges(first, np.maximum(after - first, 0))] = True
     return SpanTagger.trained_on(tokens, marked)
@@ -111,7 +110,7 @@ def assessment(tagger: SpanTagger, text: Column | str) -> Column:
 
 
 def score_toxicity(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
-    """Add ``toxicity``, a struct of the ``score`` of the whole ``text`` and its offending ``spans``.
+    """Add ``toxicity``, a struct of the whole ``text``'s ``score`` and its offending ``spans``.
 
     A span is a run of tokens whose marginal probability reaches ``THRESHOLD``, given by ``start``
     and exclusive ``end`` in code points. Spans and texts score their highest marginal, which unlike

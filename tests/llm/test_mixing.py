@@ -22,7 +22,7 @@ def assert_proportionate(order, weights):
     served = Counter()
     for now, name in enumerate(order, 1):
         served[name] += 1
-        due = {key: Fraction(now * weight, sum(weights.values())) for key, weight in weights.items()}
+        due = {key: Fraction(now * weights[key], sum(weights.values())) for key in weights}
         assert all(abs(served[key] - due[key]) < 1 for key in weights)
 
 
@@ -73,7 +73,7 @@ def test_tempered_weights_damp_only_what_is_above_the_mean(spark):
 
 
 def test_odd_rows_have_their_defined_results(spark):
-    rows = [(1, None, "a"), (1, None, "a"), (2, "", None), (3, "x" * 2_000_000, "a"), (None, "", "a")]
+    rows = [*[(1, None, "a")] * 2, (2, "", None), (3, "x" * 2_000_000, "a"), (None, "", "a")]
     docs = with_clashing_columns(documents(spark, rows, ", source STRING"))
     schedule = mix_sources(docs, {"a": 1})
     assert_rows(

@@ -47,7 +47,8 @@ def test_checksums_and_context_decide_the_likely_kinds(spark):
 
 
 def test_long_runs_and_many_matches_neither_overflow_nor_crawl(spark):
-    texts = ["7" * 500_000, "7 " * 300_000, "a" * 500_000, "a@" + "b." * 200_000, "é a@b.co" * 30_000]
+    texts = ["7" * 500_000, "7 " * 300_000, "a" * 500_000, "a@" + "b." * 200_000]
+    texts.append("é a@b.co" * 30_000)
     found = spans_by_text(spark, texts)
     assert [len(found[text]) for text in texts] == [0, 0, 0, 1, 30_000]
     assert found[texts[-1]][-1]["end"] == len(texts[-1])

@@ -57,7 +57,8 @@ def test_each_stage_takes_effect(spark, tables):
 
     kept = sorted(values_of(docs, "doc_id"))
     assert len(kept) == len(set(kept))
-    for sharded in corpus_pipeline.STAGES[-1][1](spark, docs, tables), corpus_pipeline.run(spark, tables):
+    _, last_stage = corpus_pipeline.STAGES[-1]
+    for sharded in last_stage(spark, docs, tables), corpus_pipeline.run(spark, tables):
         assert sorted(values_of(sharded, "doc_id")) == kept
         assert len(set(rows_of(sharded, "shard", "position"))) == len(kept)
 

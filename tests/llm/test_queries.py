@@ -81,7 +81,8 @@ def test_leaks_are_the_documents_that_quote_an_item(spark, tables, texts):
     folded = {doc_id: naive.fold(text) for doc_id, text in texts.items()}
     expected = [(doc_id, any(item in text for item in items)) for doc_id, text in folded.items()]
     assert any(quotes for _, quotes in expected)
-    assert_rows(queries.benchmark_leaks(spark, str(tables)).select("doc_id", "contaminated"), expected)
+    flagged = queries.benchmark_leaks(spark, str(tables))
+    assert_rows(flagged.select("doc_id", "contaminated"), expected)
 
 
 def test_the_url_model_agrees_with_the_rules_that_taught_it(spark, tables):

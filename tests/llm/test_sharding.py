@@ -19,7 +19,8 @@ def docs(spark):
 
 def assert_even(docs, slot_map, shards, within):
     loads, positions = defaultdict(int), defaultdict(list)
-    for text, shard, at in rows_of(sharding.assign_shards(docs, slot_map), "text", "shard", "position"):
+    placed = sharding.assign_shards(docs, slot_map)
+    for text, shard, at in rows_of(placed, "text", "shard", "position"):
         loads[shard] += len(text.encode()) + 1
         positions[shard].append(at)
     assert sorted(loads) == list(range(shards))

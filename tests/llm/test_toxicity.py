@@ -36,7 +36,8 @@ def offending(docs, tagger):
 
 @pytest.fixture(scope="module")
 def tagger(spark):
-    rows = [*labelled_texts(400), (400, None, 1), (401, "", 0), (402, INSULTS[0], None), (None, "", 1)]
+    odd = [(400, None, 1), (401, "", 0), (402, INSULTS[0], None), (None, "", 1)]
+    rows = [*labelled_texts(400), *odd]
     labelled = documents(spark, rows + rows[:5], ", label INT")
     labels = labelled.selectExpr("doc_id", "label AS toxic").union(spark.sql("VALUES (999, 1)"))
     return toxicity.train_on_documents(with_clashing_columns(labelled), labels)
@@ -58,7 +59,8 @@ def test_fitting_learns_that_marked_tokens_come_in_runs():
     marked = np.tile([True] * 5 + [False] * 20, 40)
     nothing = np.zeros((1, len(marked)), int)
     weights, bias, bond = fit(nothing, marked, np.arange(len(marked)) > 0, 1e-3, 200)
-    posterior = forward_backward(np.full(len(marked), bias + weights[0]), np.full(len(marked), bond))
+    ones = np.ones(len(marked))
+    posterior = forward_backward((bias + weights[0]) * ones, bond * ones)
     assert posterior.marked.mean() == pytest.approx(0.2, abs=0.005)
     assert posterior.both_marked.mean() == pytest.approx(0.16, abs=0.005)
 

@@ -25,15 +25,16 @@ def words(spark):
 
 def test_viterbi_finds_the_cheapest_of_all_segmentations(spark):
     rng = random.Random(1)
-    counts = {"".join(rng.choices("abé", k=rng.randint(1, 4))): rng.randint(1, 99) for _ in range(25)}
+    known = ("".join(rng.choices("abé", k=rng.randint(1, 4))) for _ in range(25))
+    counts = {word: rng.randint(1, 99) for word in known}
     names = {"".join(rng.choices("abéx", k=rng.randint(1, 9))) for _ in range(150)}
 
+    def own_cost(word):
+        unknown = url_filter.UNKNOWN_LETTER_COST * len(word)
+        return -math.log(counts[word]) if word in counts else unknown
+
     def cost(parts):
-        own = (
-            -math.log(counts[part]) if part in counts else url_filter.UNKNOWN_LETTER_COST * len(part)
-            for part in parts
-        )
-        return sum(own) + len(parts) * math.log(sum(counts.values()) + 2)
+        return sum(map(own_cost, parts)) + len(parts) * math.log(sum(counts.values()) + 2)
 
     def segmentations(name):
         for choice in product([False, True], repeat=len(name) - 1):
@@ -66,10 +67,10 @@ def test_the_score_is_that_of_naive_bayes_over_the_split_words(spark, words):
 
 
 def test_rules_and_odd_rows(spark, words):
-    long = "a" * 100_000
+    long, www = "a" * 100_000, "www.example.com/en/"
     expected = {
-        "HTTP://WWW.Example.COM/en/A?x=/#y": ("www.example.com", "/en/A", "www.example.com/en/", ALLOW),
-        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", "www.example.com/en/", ALLOW),
+        "X://WWW.Example.COM/en/A?x=/#y": ("www.example.com", "/en/A", www, ALLOW),
+        "http://m.www.example.com/en/": ("m.www.example.com", "/en/", www, ALLOW),
         "http://example.com/en/1#top": ("example.com", "/en/1", "example.com/en/", BLOCK),
         "http://myexample.com/en/1": ("myexample.com", "/en/1", "com/", ALLOW),
         "http://example.com/EN/": ("example.com", "/EN/", "com/", ALLOW),
@@ -87,7 +88,8 @@ def test_rules_and_odd_rows(spark, words):
 
 
 def test_rules_teach_the_model_and_a_host_may_hold_most_pages(spark, words):
-    hosts = ["freecasino.test"] * 900 + ["citylibrary.test"] * 100 + ["casinotips.test", "city.test"]
+    hosts = ["freecasino.test"] * 900 + ["citylibrary.test"] * 100
+    hosts += ["casinotips.test", "city.test"]
     rules = [Rule(BLOCK, hosts[0]), Rule(ALLOW, hosts[0]), Rule(ALLOW, "citylibrary.test")]
     judged = judge_urls(pages(spark, ((n, f"x://{x}/") for n, x in enumerate(hosts))), rules, words)
     assert_rows(
