@@ -11,6 +11,7 @@ from factatlas.search.answers import reply_summaries
 from factatlas.search.requests import ERROR_STATUSES, EXIT_LINE, distinct_requests, parse_requests
 from factatlas.sources.index_files import read_index
 from factatlas.sources.store import Store
+from factatlas.sources.workspace import materialize
 from factatlas.streaming.feeds import keep_current, merge_into, unseen
 
 # Times are compared in microseconds since the epoch, which no session time zone can shift.
@@ -30,9 +31,10 @@ def _period_start(time: str, length: int) -> Column:
 
 
 def _log_new_requests(store: Store, batch: DataFrame) -> DataFrame:
-    """Add a batch's requests to the table ``seen``, once each, and return those that are new."""
-    fresh = unseen(store, "seen", batch, "request_id")
-    return store.append("seen", fresh.dropDuplicates(["request_id"]))
+    """The requests of a batch that are new, once each. Their ids go to the table ``seen``."""
+    fresh = materialize(unseen(store, "seen", batch, "request_id").dropDuplicates(["request_id"]))
+    store.append("seen", fresh.select("request_id"))
+    return fresh
 
 
 def follow_replies(
