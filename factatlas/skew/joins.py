@@ -55,8 +55,8 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     ids = [column for column, kind in wanted.dtypes if column in on and kind == "bigint"]
     hashes, most = wanted.select(F.xxhash64(*on).alias("_wanted")), BROADCAST_KEYS.of(spark)
     is_wanted = F.xxhash64(*on) == F.col("_wanted")
-    # Distinct keys take more than a byte each, so those of a small table need no counting.
-    if not ids and estimated_bytes(wanted) <= most:
+    # A table with fewer bits than there may be keys needs no counting.
+    if not ids and 8 * estimated_bytes(wanted) <= most:
         return rows.join(F.broadcast(hashes), is_wanted, "left_semi")
     bounds = (F.struct(F.min(column), F.max(column)) for column in ids)
     count, *spans = wanted.agg(F.count("*"), *bounds).first()
