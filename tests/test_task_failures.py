@@ -1,7 +1,6 @@
 """Work that is lost partway through and done again neither loses nor doubles a row."""
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from factatlas.operators.indexing import build_index
@@ -10,6 +9,7 @@ from factatlas.session import overridden
 from factatlas.skew.joins import many_to_many_join
 from factatlas.sources.index_files import read_index, write_index
 from tests.support.compare import assert_rows, assert_same_index
+from tests.support.failures import unreliable
 
 pytestmark = pytest.mark.usefixtures("large_data_plans")
 
@@ -22,18 +22,6 @@ def rows(spark):
         yield spark.range(0, 200, numPartitions=2).select(number, title).toDF("page_id", "title")
 
 
-def unreliable(rows):
-    """The same rows, but the first attempt of every task fails after it has passed some on."""
-
-    def fail_once(batches):
-        for number, batch in enumerate(batches):
-            if number == 3 and TaskContext.get().attemptNumber() == 0:
-                raise OSError("a failure made up for the test")
-            yield batch
-
-    return rows.mapInArrow(fail_once, rows.schema)
-
-
 def test_a_hot_title_is_still_numbered_exactly(rows):
     assert_rows(group_by_title(unreliable(rows)), group_by_title(rows))
 
