@@ -67,7 +67,7 @@ def test_the_score_is_that_of_naive_bayes_over_the_split_words(spark, words):
 
 
 def test_rules_and_odd_rows(spark, words):
-    long, www = "a" * 100_000, "www.example.com/en/"
+    long, www = "a" * 100_000 + "/ab" * 300_000, "www.example.com/en/"
     expected = {
         "X://WWW.Example.COM/en/A?x=/#y": ("www.example.com", "/en/A", www, ALLOW),
         "http://m.www.example.com/en/": ("m.www.example.com", "/en/", www, ALLOW),
