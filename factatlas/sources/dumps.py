@@ -13,9 +13,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from factatlas.skew.windows import OrderedGroups
 from factatlas.sources import page_xml
 from factatlas.sources.files import source_file_name
+from factatlas.sources.fragments import recut_at_pages
 from factatlas.sources.page_xml import CLOSING_TAG, OPENING_TAG, SECTION_END, SECTION_START
 from factatlas.sources.workspace import materialize
 
@@ -150,36 +150,11 @@ def stream_texts(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _file_texts(reader.text(folder))
 
 
-def joined_fragments(fragments: DataFrame) -> DataFrame:
-    """Join rows of ``file_name``, ``seq`` and ``raw_xml`` that were cut anywhere but between pages.
-
-    Each resulting row has the ``seq`` of its first fragment. Repeated rows count once.
-    """
-    xml, seq = F.col("raw_xml"), F.col("seq")
-    present = fragments.where(xml.isNotNull()).dropDuplicates(["file_name", "seq"])
-    follows_cut = F.coalesce(xml.rlike(rf"\A\s*+{OPENING_TAG}") & F.col("after_end"), F.lit(False))
-    marked = materialize(
-        OrderedGroups.of(present, ["file_name"], ["seq"])
-        .with_previous(xml.endswith("\n") | F.rtrim(xml).endswith("</page>"), "after_end")
-        .result()
-        .select("file_name", seq, xml, follows_cut.cast("int").alias("starts"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct(seq, xml)))
-    return (
-        OrderedGroups.of(marked, ["file_name"], ["seq"])
-        .with_running_sum(F.col("starts"), "stretch", total="stretches")
-        .result()
-        .groupBy("file_name", "stretch")
-        .agg(F.min(seq).alias("seq"), F.array_join(in_order["raw_xml"], "").alias("raw_xml"))
-        .drop("stretch")
-    )
-
-
 def pages_of_fragments(fragments: DataFrame, digest: Digest = _whole_pages) -> DataFrame:
     """The rows of ``read_pages`` for the files that a table of fragments spells out."""
     texts = F.posexplode(F.split("raw_xml", OPENING_TAG)).alias("number", "text")
-    place = F.struct(F.col("seq").alias("piece"), F.lit(1).alias("block"), "number")
-    chunks = joined_fragments(fragments).select("*", texts).where(F.col("number") > 0)
+    place = F.struct(F.col("start").alias("piece"), F.lit(1).alias("block"), "number")
+    chunks = recut_at_pages(fragments).select("*", texts).where(F.col("number") > 0)
     return _pages_of(chunks.select("file_name", place.alias("place"), "text"), digest)
 
 

@@ -120,11 +120,12 @@ def test_odd_files_are_read_alike_in_blocks_of_any_size(spark, tmp_path, block_b
 
 
 @pytest.mark.usefixtures("either_plans")
-def test_fragments_may_be_cut_anywhere(spark):
+@pytest.mark.parametrize("size", [5, 90])
+def test_fragments_may_be_cut_anywhere(spark, size):
     rows = [
-        (name, at, xml[at : at + 5])
+        (name, at, xml[at : at + size])
         for name, (xml, _) in ODD_DUMPS.items()
-        for at in range(0, len(xml), 5)
+        for at in range(0, len(xml), size)
     ]
     pages = dumps.pages_of_fragments(frame(spark, rows * 2, TABLES["dump_fragments"]))
     assert_rows(pages.select("file_name", "status", "page_id", "wikitext"), expected_pages())
