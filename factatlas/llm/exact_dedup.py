@@ -8,7 +8,6 @@ and no shuffled row is wider than a block.
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,11 +33,12 @@ def _name(pieces: DataFrame, hot: HotKeys) -> DataFrame:
     several tasks, which name its content differently. Each of them hands in one copy of that
     content, so the table that reconciles those names has about one row per tile.
     """
-    run = ["route", "part", "content"]
+    run = ["tile", "content"]
     leads_part = F.isnotnull("part") & (F.col("rank") == F.col("name"))
     named = materialize(
         hot.with_part(pieces, "part", "doc_id", "index")
-        .repartition("route", "part")
+        .withColumn("tile", F.xxhash64("route", "part"))
+        .repartition("tile")
         .sortWithinPartitions(*run)
         .withColumn("rank", F.monotonically_increasing_id())
         .withColumn("name", F.min("rank").over(Window.partitionBy(*run)))
@@ -68,15 +68,16 @@ def _pairs(named: DataFrame) -> DataFrame:
     )
 
 
-def _identities(named: DataFrame) -> Iterator[DataFrame]:
+def _identities(named: DataFrame, hot: HotKeys) -> Iterator[DataFrame]:
     """Level by level, the documents that are down to one name. Equal texts get there together."""
-    for level in count():
+    most_pieces = named.agg(F.max("pieces")).first()[0] or 1
+    for level in range((most_pieces - 1).bit_length() + 1):
+        if level:
+            pairs = _pairs(named.where(F.col("pieces") > 1))
+            # A pair is no more frequent than its halves, so only hot pieces can make hot pairs.
+            hot = HotKeys.by_share(pairs, ["route"]) if hot.splits else hot
+            named = _name(pairs, hot)
         yield named.where(F.col("pieces") == 1).select("doc_id", "name", F.lit(level))
-        unfinished = named.where(F.col("pieces") > 1)
-        if unfinished.isEmpty():
-            return
-        pairs = _pairs(unfinished)
-        named = _name(pairs, HotKeys.by_share(pairs, ["route"]))
 
 
 def find_exact_duplicates(
@@ -108,7 +109,7 @@ def find_exact_duplicates(
         named = _name(blocks.withColumn("route", F.xxhash64("content")), hot)
 
         identity = ["name", "level"]
-        identities = reduce(DataFrame.union, _identities(named)).toDF("doc_id", *identity)
+        identities = reduce(DataFrame.union, _identities(named, hot)).toDF("doc_id", *identity)
         identities = materialize(identities.distinct())
         groups = identities.groupBy(*identity).agg(
             F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
