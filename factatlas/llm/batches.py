@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,16 +19,28 @@ from factatlas.llm.arrays import runs, slices_within
 
 # Working arrays are some thirty times as large as the text that they describe.
 CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 cloudpickle.register_pickle_by_value(sys.modules[__package__])
 
 
+def _ask_for_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have Spark send about one chunk at a time.
+
+    A batch is held several times over, outside of the heap, and by default has up to 64 MB. Spark
+    ends one with the row that passes the limit, hence the margin.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, CHUNK_BYTES * 7 // 8)
+
+
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields its columns by name."""
+    _ask_for_small_batches(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -54,6 +66,7 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that hands texts to a kernel in chunks of bounded size."""
+    _ask_for_small_batches(SparkSession.active())
 
     def call(texts: pa.Array) -> pa.Array:
         parts = list(text_slices(texts)) or [slice(0, 0)]
