@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factatlas.llm.arrays import flagged_spans, ranges
+from factatlas.llm.arrays import flagged_spans, mix, ranges
+from factatlas.llm.batches import text_slices
 from factatlas.llm.crf import CERTAINTY, fit, forward_backward
 from factatlas.llm.texts import Characters, substrings
 
@@ -24,6 +25,16 @@ PENALTY = 0.03
 STEPS = 80
 
 
+def _cut_into_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens as written, their number in each text, and their starts and ends within it."""
+    characters = Characters.of(texts)
+    spans = flagged_spans(characters.mapped(str.isalnum, bool), characters.borders)
+    counts = np.diff(np.searchsorted(spans[0], characters.borders))
+    text_starts = np.repeat(characters.borders[:-1], counts)
+    written = substrings(characters.data, *(characters.byte_offsets[edge] for edge in spans))
+    return written, counts, *((edge - text_starts).astype(np.int32) for edge in spans)
+
+
 @dataclass(frozen=True)
 class Tokens:
     """The lower-cased runs of letters and digits in several texts.
@@ -45,15 +56,13 @@ class Tokens:
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         """Tokenise an Arrow array of strings."""
-        characters = Characters.of(texts)
-        starts, ends = flagged_spans(characters.mapped(str.isalnum, bool), characters.borders)
-        offsets = characters.byte_offsets
-        spellings = substrings(characters.data, offsets[starts], offsets[ends]).dictionary_encode()
+        chunks = [_cut_into_tokens(texts[part]) for part in text_slices(texts)]
+        written, counts, starts, ends = zip(*chunks or [_cut_into_tokens(texts)])
+        spellings = pa.concat_arrays(written).dictionary_encode()
         lowered = pc.utf8_lower(spellings.dictionary).dictionary_encode()
-        borders = np.searchsorted(starts, characters.borders)
-        text_starts = np.repeat(characters.borders[:-1], np.diff(borders))
         ids = lowered.indices.take(spellings.indices).to_numpy()
-        return cls(lowered.dictionary, ids, borders, starts - text_starts, ends - text_starts)
+        borders = np.concatenate([[0], *counts]).cumsum()
+        return cls(lowered.dictionary, ids, borders, np.concatenate(starts), np.concatenate(ends))
 
     @property
     def texts(self) -> np.ndarray:
@@ -91,8 +100,8 @@ def _numbered(values: pa.Array) -> np.ndarray:
 
 def _tally(forms: np.ndarray, things: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every distinct pair of a form and a thing, the form and how often the pair occurs."""
-    pairs, counts = pc.value_counts(forms.astype(np.int64) << 32 | things).flatten()
-    return pairs.to_numpy() >> 32, counts.to_numpy()
+    pairs, counts = np.unique(forms.astype(np.int64) << 32 | things, return_counts=True)
+    return pairs >> 32, counts
 
 
 def _variety(forms: np.ndarray, contexts: np.ndarray, size: int) -> np.ndarray:
@@ -119,8 +128,7 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """
     texts, marked = tokens.texts, np.zeros(len(tokens.ids), bool)
     in_toxic, size = is_toxic[texts], len(tokens.vocabulary)
-    before, after = (np.roll(tokens.ids, step).astype(np.int64) for step in (1, -1))
-    contexts = _numbered(pa.array(before << 32 | after))
+    contexts = (mix(np.roll(tokens.ids, 1)) + 3 * mix(np.roll(tokens.ids, -1))).astype(np.uint32)
 
     def count_texts(form: np.ndarray, among: np.ndarray) -> np.ndarray:
         return np.bincount(_tally(form[among], texts[among])[0], minlength=size)

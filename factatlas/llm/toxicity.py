@@ -86,6 +86,7 @@ def train_on_documents(
     verdicts = labels.groupBy("doc_id").agg(F.bool_or(F.col("toxic") == 1).alias("toxic"))
     sample = _training_sample(docs, verdicts, bound)
     tokens = Tokens.of(sample["text"].combine_chunks())
+    pa.default_memory_pool().release_unused()
     return SpanTagger.trained_on(tokens, label_tokens(tokens, sample["toxic"].to_numpy()))
 
 
@@ -100,8 +101,8 @@ def assessment(tagger: SpanTagger, text: Column | str) -> Column:
         firsts, afters = flagged_spans(marginals >= THRESHOLD, tokens.borders)
         spans = struct_lists(
             np.searchsorted(firsts, tokens.borders),
-            start=tokens.starts[firsts].astype(np.int32),
-            end=tokens.ends[afters - 1].astype(np.int32),
+            start=tokens.starts[firsts],
+            end=tokens.ends[afters - 1],
             score=np.maximum.reduceat(marginals, firsts),
         )
         return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
