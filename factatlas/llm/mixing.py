@@ -15,6 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import running_sums
 from factatlas.llm.tables import stored_size
 from factatlas.session import task_count
 from factatlas.skew.hot_keys import TILES_PER_TASK
@@ -118,15 +119,19 @@ def _with_offset(members: DataFrame, seed: int) -> DataFrame:
     members = members.withColumn("draw", draw).withColumn(
         "section", F.shiftright(F.col("draw") * F.col("sections"), 32)
     )
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    sections_before = earlier.partitionBy("stream").orderBy("section")
-    members_before = earlier.partitionBy("stream", "section").orderBy("draw", "doc_id", "size")
+    in_section = Window.partitionBy("stream", "section").orderBy("draw", "doc_id", "size")
+    sections = F.sort_array(F.collect_list(F.struct("section", "bytes"))).alias("sections")
     shifts = (
         members.groupBy("stream", "section")
         .agg(F.sum("size").alias("bytes"))
-        .select("stream", "section", F.sum("bytes").over(sections_before).alias("shift"))
+        .groupBy("stream")
+        .agg(sections)
+        .withColumn("reached", running_sums("sections.bytes"))
+        .select("stream", F.inline(F.arrays_zip("sections", "reached")))
+        .select("stream", "sections.section", F.col("reached") - F.col("sections.bytes"))
+        .toDF("stream", "section", "shift")
     )
-    offset = F.zeroifnull("shift") + F.zeroifnull(F.sum("size").over(members_before))
+    offset = F.col("shift") + F.sum("size").over(in_section) - F.col("size")
     return members.join(F.broadcast(shifts), ["stream", "section"]).withColumn("offset", offset)
 
 
