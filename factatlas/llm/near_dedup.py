@@ -28,7 +28,7 @@ from factatlas.skew.hot_keys import HotKeys
 from factatlas.sources.workspace import materialize, scratch_scope
 
 # About how many documents, and how many shingles, fill a block.
-BLOCK_DOCS = 512
+BLOCK_DOCS = 256
 BLOCK_SHINGLES = 500_000
 
 SKETCHES = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, bands ARRAY<BIGINT>"
