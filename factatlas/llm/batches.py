@@ -65,7 +65,10 @@ def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
-    """A column function that hands texts to a kernel in chunks of bounded size."""
+    """A column function that hands texts to a kernel in chunks of bounded size.
+
+    Bytes that are no UTF-8 arrive as replacement characters.
+    """
     _ask_for_small_batches(SparkSession.active())
 
     def call(texts: pa.Array) -> pa.Array:
@@ -73,7 +76,7 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
         return pa.concat_arrays([kernel(texts[part]) for part in parts])
 
     call.__name__ = kernel.__name__
-    return F.arrow_udf(call, returns)
+    return lambda text: F.arrow_udf(call, returns)(F.make_valid_utf8(text))
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

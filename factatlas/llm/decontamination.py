@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from factatlas.llm.batches import Columns, map_batches, text_chunks
 from factatlas.llm.qgram_filter import MatchRule, PassageIndex
-from factatlas.llm.tables import identified_texts
-from factatlas.skew.joins import broadcast_if_few
+from factatlas.llm.tables import identified_texts, without_documents
 from factatlas.sources.workspace import materialize
 
 # The text of the items in one broadcast. Its index takes some twenty times as much.
@@ -65,11 +64,12 @@ def find_leaks(
     is searched too, but a document without one is left out. Repeated rows count once and other
     columns are ignored. If either table is empty there are no leaks.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text").distinct()
+    text = F.make_valid_utf8("text").alias("text")
+    items = benchmark.select(F.col("item_id").cast("long"), text).dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     blocks = math.ceil(size / block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    texts = identified_texts(docs)
+    texts = identified_texts(docs).select("doc_id", text)
     passes = (_search_block(texts, items.where(block == n).toArrow(), rule) for n in range(blocks))
     return reduce(DataFrame.union, passes)
 
@@ -95,5 +95,4 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows of the documents without a leak, unchanged. Rows without an id go as well."""
-    leaking = broadcast_if_few(leaks.select("doc_id"))
-    return docs.dropna(subset="doc_id").join(leaking, "doc_id", "left_anti").select(docs.columns)
+    return without_documents(docs, leaks)

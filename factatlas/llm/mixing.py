@@ -11,6 +11,7 @@ that one cycle is worked out slot by slot. Every block finds its place from it b
 
 import math
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ BLOCK_BYTES = 8192
 MAX_CYCLE = 10_000
 
 # The key None stands for all sources that are not named, the null source among them.
-Weights = Mapping[str | None, int]
+Weights = Mapping[str | None, float]
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
@@ -135,6 +136,17 @@ def _with_offset(members: DataFrame, seed: int) -> DataFrame:
     return members.join(F.broadcast(shifts), ["stream", "section"]).withColumn("offset", offset)
 
 
+def _in_whole_numbers(weights: Weights) -> Weights:
+    fractions = {name: Fraction(weight).limit_denominator() for name, weight in weights.items()}
+    denominator = math.lcm(*(fraction.denominator for fraction in fractions.values()))
+    whole = {name: int(fraction * denominator) for name, fraction in fractions.items()}
+    if any(weight < 0 for weight in whole.values()):
+        raise ValueError("No weight may be negative.")
+    if sum(whole.values()) > MAX_CYCLE * math.gcd(*whole.values()):
+        raise ValueError(f"As whole numbers, the weights may add up to {MAX_CYCLE} at most.")
+    return whole
+
+
 def _streams(pooled: DataFrame, weights: Weights) -> list[tuple[int, str | None, int, int]]:
     """Number, name, weight in lowest terms and bytes of the pools with documents and a weight."""
     sizes = dict(pooled.groupBy("pool").agg(F.sum("size")).collect())
@@ -154,15 +166,13 @@ def mix_sources(
     documents in the order of slot and offset. It ends with the first slot that finds its source
     used up, so no document is repeated. A long document runs on through its source's next blocks.
 
-    Weights of sources without documents are ignored. Documents of a source without weight have no
-    block and are not selected. A null text is empty. Rows without an id are left out, repeated
-    rows count once and other columns are ignored. No rows give no rows.
+    Weights are whole numbers or short fractions, and those of absent sources are ignored. Documents
+    of a source without weight have no block and are not selected. A null text is empty. Rows with
+    no id are left out, repeated rows count once and other columns are ignored. No rows give none.
     """
-    if block_bytes < 1 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("block_bytes must be positive, and no weight may be negative.")
-    if sum(weights.values()) > MAX_CYCLE * math.gcd(*weights.values()):
-        raise ValueError(f"In lowest terms, the weights may add up to {MAX_CYCLE} at most.")
-    spark = docs.sparkSession
+    if block_bytes < 1:
+        raise ValueError("block_bytes must be at least 1.")
+    spark, weights = docs.sparkSession, _in_whole_numbers(weights)
     is_named = F.col("source").isin([name for name in weights if name is not None])
     with scratch_scope(spark) as keep:
         pooled = materialize(_sizes(docs).withColumn("pool", F.when(is_named, F.col("source"))))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from factatlas.llm.batches import Columns, map_batches, text_chunks
 from factatlas.llm.components import connected_components
 from factatlas.llm.hyperminhash import ShingleSets, band_keys, band_width
-from factatlas.llm.tables import identified_texts
+from factatlas.llm.tables import identified_texts, without_documents
 from factatlas.llm.tile_comparison import Similarity, links_within
+from factatlas.skew.copies import drop_wide_copies
 from factatlas.skew.hot_keys import HotKeys
 from factatlas.sources.workspace import materialize, scratch_scope
 
@@ -167,3 +168,9 @@ def find_near_duplicates(
             .distinct()
             .withColumn("kept", F.col("doc_id") == F.col("component_id"))
         )
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One unchanged row for each document that ``find_near_duplicates`` keeps."""
+    copies = find_near_duplicates(docs, similarity).where(~F.col("kept"))
+    return without_documents(drop_wide_copies(docs, "doc_id"), copies)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factatlas.skew.joins import broadcast_if_few
 from factatlas.sources.tables import table_path
 
 CORPUS_TABLES = {
@@ -36,3 +37,9 @@ def identified_texts(docs: DataFrame, *carried: str) -> DataFrame:
     return docs.where(F.isnotnull("doc_id")).select(
         F.col("doc_id").cast("long"), text_or_empty().alias("text"), *carried
     )
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows, unchanged, that have a ``doc_id`` and whose id is not in a saved table."""
+    ids = broadcast_if_few(unwanted.select("doc_id"))
+    return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")

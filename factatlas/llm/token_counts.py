@@ -131,8 +131,9 @@ def frequent_lengths(
         for summary in _most_frequent(counts).to_batches() if counts else []:
             yield {"pre_token": summary["values"], "uses": summary["counts"]}
 
+    texts = docs.select(F.make_valid_utf8("text").alias("text"))
     frequent = (
-        map_batches(docs.select("text"), summarise_pre_tokens, "pre_token STRING, uses BIGINT")
+        map_batches(texts, summarise_pre_tokens, "pre_token STRING, uses BIGINT")
         .groupBy("pre_token")
         .agg(F.sum("uses").alias("uses"))
         .orderBy(F.desc("uses"), "pre_token")

@@ -13,7 +13,7 @@ from factatlas.sources.workspace import materialize
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
     "bands block bucket component content count digest index kept name n_tokens offset part pool "
-    "position rank route shard size slot spans stream tile toxic toxicity verdict weight word"
+    "position rank route shard size slot spans stream tile toxic toxicity verdict weight word a.b"
 ).split()
 
 

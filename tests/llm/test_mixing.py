@@ -63,7 +63,7 @@ def test_blocks_go_by_bytes_and_not_by_partitions(spark):
         assert (block, offset) == divmod(before, 256)
         before += size
     with overridden(spark, {"spark.sql.shuffle.partitions": 3}):
-        assert_rows(mix_sources(docs.repartition(5), {"hot": 2, "cold": 1}, 256), schedule)
+        assert_rows(mix_sources(docs.repartition(5), {"hot": 0.2, "cold": 0.1}, 256), schedule)
 
 
 def test_tempered_weights_damp_only_what_is_above_the_mean(spark):
