@@ -7,14 +7,14 @@ A null text counts as empty, and is neither toxic, nor a copy, nor a leak. From
 rows without an id are gone, and of repeated rows one is left. No documents give no documents.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from factatlas.llm import decontamination, mixing, near_dedup, sharding, toxicity
 from factatlas.llm.queries import saved_slot_map, toxicity_tagger
 from factatlas.llm.tables import read_corpus_table
-from factatlas.skew.copies import drop_wide_copies
-from factatlas.skew.joins import broadcast_if_few
+from factatlas.session import build_session
 from factatlas.sources.workspace import LoopState, scratch_scope
 
 
@@ -26,12 +26,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
     similarity = near_dedup.Similarity(shingle_words=5, threshold=0.8)
-    copies = near_dedup.find_near_duplicates(docs, similarity).where(~F.col("kept"))
-    return (
-        drop_wide_copies(docs.dropna(subset="doc_id"), "doc_id")
-        .join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
-        .select(docs.columns)
-    )
+    return near_dedup.drop_near_duplicates(docs, similarity)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +61,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope(spark):
             docs = output.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one folder per shard."""
+    parser = ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("tables", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    args = parser.parse_args()
+    sharded = run(build_session(args.master), args.tables)
+    sharded.write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
