@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from factatlas.llm.arrays import runs
 from factatlas.llm.batches import Columns, map_batches
-from factatlas.session import task_count
 
 # About how many records a task holds at once: before it packs them, and in one bucket.
 RECORDS_AT_ONCE = 1 << 20
@@ -59,11 +58,13 @@ class PackedShuffle:
     Attributes:
         layout: The NumPy type of the records.
         route: A 64-bit hash of each record.
+        tasks: Among how many tasks the buckets are shared.
     """
 
     layout: np.dtype
     route: Callable[[np.ndarray], np.ndarray]
     bits: int
+    tasks: int
     hop_bits: int = HOP_BITS
 
     def _pack(self, lots: Iterable[np.ndarray], bits: int) -> Iterator[Columns]:
@@ -97,9 +98,8 @@ class PackedShuffle:
             lots = (records for _, records in self._unpack(batches))
             return self._pack(lots, min(reached_bits + self.hop_bits, self.bits))
 
-        tasks = task_count(parcels.sparkSession)
-        lane = F.spark_partition_id() % math.ceil(4 * tasks / 2**reached_bits)
-        dealt = parcels.withColumn("lane", lane).repartition(tasks, "bucket", "lane")
+        lane = F.spark_partition_id() % math.ceil(4 * self.tasks / 2**reached_bits)
+        dealt = parcels.withColumn("lane", lane).repartition(self.tasks, "bucket", "lane")
         return map_batches(dealt.sortWithinPartitions("bucket"), repack, PARCELS)
 
     def send(self, rows: DataFrame, task: Callable[[Batches], Iterable[np.ndarray]]) -> DataFrame:
@@ -112,8 +112,7 @@ class PackedShuffle:
         parcels = map_batches(rows, pack, PARCELS)
         for reached_bits in range(self.hop_bits, self.bits, self.hop_bits):
             parcels = self._hop(parcels, reached_bits)
-        tasks = task_count(rows.sparkSession)
-        dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+        dealt = parcels.repartitionById(self.tasks, (F.col("bucket") % self.tasks).cast("int"))
         return dealt.sortWithinPartitions("bucket")
 
     def buckets(self, batches: Batches) -> Iterator[np.ndarray]:

@@ -16,6 +16,7 @@ to extend. In both steps a task settles by itself what it sees often, so no key
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 from operator import itemgetter
 
 import numpy as np
@@ -157,9 +158,7 @@ def _spans_of_matches(
     reach: tuple[int, int],
 ) -> DataFrame:
     """``describe`` texts by records, ``match`` those by key, and gather the matches as spans."""
-    by_document = PackedShuffle(
-        np.dtype(PLACE), lambda places: mix(places["doc_id"]), by_key.bits, by_key.hop_bits
-    )
+    by_document = replace(by_key, layout=np.dtype(PLACE), route=lambda found: mix(found["doc_id"]))
 
     def describe_texts(batches: Batches) -> Iterable[np.ndarray]:
         return map(describe, text_chunks(batches))
@@ -189,17 +188,18 @@ def find_repeats(docs: DataFrame, min_words: int = 50, hop_bits: int = HOP_BITS)
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     bits = bucket_bits(words, task_count(spark))
     key_bits = min(max(math.ceil(words / block_words).bit_length() + SPARE_KEY_BITS, bits), 64)
+    by_block = PackedShuffle(BLOCK, itemgetter("key"), bits, task_count(spark), hop_bits)
     with scratch_scope(spark) as keep:
         window_starts = _spans_of_matches(
             texts,
-            PackedShuffle(BLOCK, itemgetter("key"), bits, hop_bits),
+            by_block,
             lambda chunk: _blocks(chunk, block_words, key_bits),
             _hits,
             reach=(min_words - block_words, 1),
         )
         repeats = _spans_of_matches(
             texts.join(materialize(window_starts), "doc_id"),
-            PackedShuffle(WINDOW, itemgetter("key"), bits, hop_bits),
+            replace(by_block, layout=WINDOW),
             lambda chunk: _extensions(chunk, min_words),
             _repeats,
             reach=(0, min_words),
