@@ -24,9 +24,12 @@ from factatlas.llm import (
 from factatlas.llm.span_tagger import SpanTagger
 from factatlas.llm.tables import read_corpus_table, stored_size, text_or_empty
 from factatlas.llm.url_filter import ALLOW, BLOCK, Rule
-from factatlas.sources.tables import spread
+from factatlas.sources.tables import estimated_bytes
 from factatlas.sources.workspace import work_folder
 
+# Spark gives a task no less of a file than this.
+SMALLEST_SPLIT = 4 << 20
+
 SHARDS = 16
 CONTEXT_TOKENS = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -45,6 +48,14 @@ def _documents(spark: SparkSession, tables: str) -> DataFrame:
     return read_corpus_table(spark, tables, "documents")
 
 
+def _texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Ids and texts. A table too small for every core to get a split of it is dealt out first."""
+    docs, cores = _documents(spark, tables), spark.sparkContext.defaultParallelism
+    if estimated_bytes(docs) < cores * SMALLEST_SPLIT:
+        docs = docs.repartition(cores, "doc_id")
+    return docs.select("doc_id", "text")
+
+
 def _is_held_out() -> Column:
     """A fifth of the documents, whose labels are kept for measuring and never learned from."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -71,7 +82,7 @@ def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """How toxic every document is and where, and whether its label was held out."""
-    docs = spread(_documents(spark, tables).select("doc_id", "text"), "doc_id")
+    docs = _texts(spark, tables)
     return toxicity.score_toxicity(docs, toxicity_tagger(spark, tables)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
@@ -85,7 +96,7 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, which one stays of those that differ only in the case of A-Z."""
     folded = F.translate(text_or_empty(), string.ascii_uppercase, string.ascii_lowercase)
     docs = (
-        _documents(spark, tables)
+        _texts(spark, tables)
         .withColumn("text", computed_once(folded))
         .withColumn("text_sha256", F.sha2("text", 256))
     )
@@ -94,7 +105,7 @@ def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
     """The bytes and tokens of every document, and whether it overflows the model's context."""
-    docs = spread(_documents(spark, tables).select("doc_id", "text"), "doc_id")
+    docs = _texts(spark, tables)
     counted = token_counts.count_tokens(docs, token_counts.ByteLevelBpe.from_file(TOKENIZER_FILE))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
@@ -118,7 +129,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     certain = [recognizer.kind for recognizer in pii.CERTAIN_KINDS]
-    return pii.find_personal_data(_documents(spark, tables)).select(
+    return pii.find_personal_data(_texts(spark, tables)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
@@ -129,7 +140,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document repeat an earlier one, and a digest of the others."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return substring_dedup.remove_repeats(_documents(spark, tables), SHORTEST_REPEAT).select(
+    return substring_dedup.remove_repeats(_texts(spark, tables), SHORTEST_REPEAT).select(
         "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
     )
 
@@ -157,10 +168,10 @@ def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """For every document, whether it holds a passage of the benchmark, and of which items."""
-    docs, benchmark = _documents(spark, tables), read_corpus_table(spark, tables, "benchmark")
+    docs, benchmark = _texts(spark, tables), read_corpus_table(spark, tables, "benchmark")
     return decontamination.flag_leaks(docs, decontamination.find_leaks(docs, benchmark))
 
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of close copies, and whether it is the one that stays."""
-    return near_dedup.find_near_duplicates(_documents(spark, tables), CLOSE_COPIES)
+    return near_dedup.find_near_duplicates(_texts(spark, tables), CLOSE_COPIES)
