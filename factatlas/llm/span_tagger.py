@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from factatlas.llm.arrays import flagged_spans, mix, ranges
+from factatlas.llm.arrays import flagged_spans, mix, opens_run, ranges
 from factatlas.llm.batches import text_slices
 from factatlas.llm.crf import CERTAINTY, fit, forward_backward
 from factatlas.llm.texts import Characters, substrings
@@ -98,17 +98,25 @@ def _numbered(values: pa.Array) -> np.ndarray:
     return values.dictionary_encode().indices.to_numpy()
 
 
-def _tally(forms: np.ndarray, things: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every distinct pair of a form and a thing, the form and how often the pair occurs."""
-    pairs, counts = np.unique(forms.astype(np.int64) << 32 | things, return_counts=True)
-    return pairs >> 32, counts
+def _paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first.astype(np.int64) << 32 | second
 
 
-def _variety(forms: np.ndarray, contexts: np.ndarray, size: int) -> np.ndarray:
-    """In how many contexts each form stands in effect: the inverse of Simpson's index."""
-    forms, counts = _tally(forms, contexts)
-    uses, squares = (np.bincount(forms, counts**power, size) for power in (1, 2))
-    return uses**2 / np.maximum(squares, 1)
+def _multiplicities(values: np.ndarray) -> np.ndarray:
+    _, places, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[places]
+
+
+def _variety(forms: np.ndarray, before: np.ndarray, after: np.ndarray, size: int) -> np.ndarray:
+    """In how many contexts each form stands in effect, by the higher of two measures.
+
+    Edited copies of one text inflate neither. The inverse of Simpson's index allows for one fixed
+    neighbour, and a sum of each use's novelty for one context that dwarfs all others.
+    """
+    left, right = _paired(forms, before), _paired(forms, after)
+    squares = np.bincount(forms, _multiplicities(mix(left) + 3 * mix(right)), size)
+    novelty = np.bincount(forms, 1 / np.maximum(*map(_multiplicities, (left, right))), size)
+    return np.maximum(np.bincount(forms, minlength=size) ** 2 / np.maximum(squares, 1), novelty)
 
 
 def _evidence(toxic: np.ndarray, clean: np.ndarray, base_rate: float) -> np.ndarray:
@@ -128,10 +136,11 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     """
     texts, marked = tokens.texts, np.zeros(len(tokens.ids), bool)
     in_toxic, size = is_toxic[texts], len(tokens.vocabulary)
-    contexts = (mix(np.roll(tokens.ids, 1)) + 3 * mix(np.roll(tokens.ids, -1))).astype(np.uint32)
+    before, after = np.roll(tokens.ids, 1), np.roll(tokens.ids, -1)
 
     def count_texts(form: np.ndarray, among: np.ndarray) -> np.ndarray:
-        return np.bincount(_tally(form[among], texts[among])[0], minlength=size)
+        pairs = np.sort(_paired(form[among], texts[among]))
+        return np.bincount(pairs[opens_run(pairs)] >> 32, minlength=size)
 
     forms = [_numbered(values)[tokens.ids] for values in tokens.forms()]
     clean = [count_texts(form, ~in_toxic) for form in forms]
@@ -143,7 +152,8 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
         form, base_rate = forms[kind], unexplained.sum() / (unexplained | ~is_toxic).sum()
         is_precise = toxic[kind] >= CUE_PRECISION * (toxic[kind] + clean[kind])
         uses = is_suspect & is_precise[form] & unexplained[texts]
-        support = np.minimum(count_texts(form, uses), _variety(form[uses], contexts[uses], size))
+        variety = _variety(form[uses], before[uses], after[uses], size)
+        support = np.minimum(count_texts(form, uses), variety)
         return (support >= 2) * _evidence(support, clean[kind], base_rate)
 
     unexplained = is_toxic.copy()
