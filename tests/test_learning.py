@@ -127,12 +127,13 @@ def test_similarities_are_the_cosines_of_a_dense_matrix(spark):
     counts = np.hstack([before, before.T])
     masses = counts.sum(axis=0) ** related_terms.CONTEXT_SMOOTHING
     lift = counts / counts.sum(axis=1, keepdims=True) / (masses / masses.sum())
-    weights = np.log(np.maximum(lift, 1)) * (counts >= related_terms.MIN_PAIR_COUNT)
+    weights = np.log(np.maximum(lift, 1)) * counts / (counts + 1)
+    weights /= np.linalg.norm(weights, axis=1, keepdims=True)
     expected = [
-        (f"w{a}", f"w{b}", round(float(x @ y / np.linalg.norm(x) / np.linalg.norm(y)), 6))
+        (f"w{a}", f"w{b}", round(float(x @ y * shared / (shared + 1)), 6))
         for a, x in enumerate(weights[:5])
         for b, y in enumerate(weights)
-        if a != b and np.count_nonzero(x * y) >= related_terms.MIN_SHARED_CONTEXTS
+        if a != b and (shared := np.count_nonzero(x * y))
     ]
     assert expected
 
