@@ -23,6 +23,9 @@ class Limit:
 # A join key or window group with more rows than this may be split over several tasks.
 HOT_KEY_ROWS = Limit("spark.factatlas.hotKeyRows", 100_000)
 
+# A saved table of up to this many bytes is counted or grouped by one task, without a shuffle.
+ONE_TASK_BYTES = Limit("spark.factatlas.oneTaskBytes", 1 << 20)
+
 # Up to this many search terms are written into the plan, where they prune files.
 LITERAL_TERMS = Limit("spark.factatlas.literalTerms", 2_000)
 

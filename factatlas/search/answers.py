@@ -23,7 +23,7 @@ from factatlas.search.requests import (
 )
 from factatlas.search.syntax import query_clauses
 from factatlas.skew.joins import lookup_join
-from factatlas.sources.tables import one_row
+from factatlas.sources.tables import one_row, unsplit_if_small
 from factatlas.sources.workspace import materialize
 
 # Requests that agree in these columns get the same answers.
@@ -33,11 +33,15 @@ ANSWER_COLUMNS = ["rank", "doc_id", "country_name", "answer", "score", "hit_coun
 BatchSearch = Callable[[Index, DataFrame, int], DataFrame]
 
 
+def _distinct_asks(requests: DataFrame) -> DataFrame:
+    return unsplit_if_small(requests).select(ASK).distinct()
+
+
 def _answers(index: Index, requests: DataFrame, hits: DataFrame) -> DataFrame:
     """The hits with their answer, once for each distinct pair of query and field to show."""
     counted = hits.withColumn("hit_count", F.count("*").over(Window.partitionBy("query_id")))
     # Saved first, so that Spark sees if the hits are few and then leaves the documents in place.
-    asked = materialize(counted.join(requests.select(ASK).distinct(), "query_id"))
+    asked = materialize(counted.join(_distinct_asks(requests), "query_id"))
     # The same few documents lead all queries for a common word.
     fetched = lookup_join(asked, index.docs, ["doc_id"], "query_id")
     return project_answer(fetched).select(*ASK, *ANSWER_COLUMNS)
@@ -116,7 +120,7 @@ def answer_any_syntax(index: Index, requests: DataFrame, k: int = TOP_K) -> Data
     )
     broken = clauses.where(F.isnotnull("error")).select("query_id", "error")
     outcomes = drop_empty_answers(_answers(index, usable, hits)).unionByName(
-        broken.join(usable.select(ASK).distinct(), "query_id"), allowMissingColumns=True
+        broken.join(_distinct_asks(usable), "query_id"), allowMissingColumns=True
     )
     status = (
         F.when(F.col("status") != "ok", F.col("status"))

@@ -31,6 +31,7 @@ from factatlas.search.bm25 import rounded, term_lists, weigh
 from factatlas.skew.hot_keys import HotKeys
 from factatlas.skew.joins import lookup_join, prefilter
 from factatlas.skew.topk import top_per_group
+from factatlas.sources.tables import unsplit_if_small
 from factatlas.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -64,9 +65,8 @@ def read_lists(
     clauses: DataFrame, lists: DataFrame, key: Sequence[str] = TERM, reader: str = "query_id"
 ) -> DataFrame:
     """Pair each clause with its whole list. Much-read lists are split over many tasks."""
-    sizes = clauses.groupBy(*key).agg(
-        F.max("size").alias("left_rows"), F.count("*").alias("right_rows")
-    )
+    by_list = unsplit_if_small(clauses).groupBy(*key)
+    sizes = by_list.agg(F.max("size").alias("left_rows"), F.count("*").alias("right_rows"))
     return HotKeys.of_sizes(sizes, key).join(lists, clauses, "doc_id", reader)
 
 
@@ -158,7 +158,7 @@ def top_matches(
     more list must never harm a document, unless the clause is marked in a column ``negated``.
     """
     clauses = materialize(clauses)
-    pairs = clauses.agg(F.sum("size")).first()[0] or 0
+    pairs = unsplit_if_small(clauses).agg(F.sum("size")).first()[0] or 0
     if pairs <= DIRECT_PAIRS.of(clauses.sparkSession):
         return rank_hits(combine(scored(clauses.join(lists, list(key)))), k)
     log.info("The queries meet %d postings; sharing the work on long lists.", pairs)

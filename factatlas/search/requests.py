@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from factatlas.functions.columns import digest, look_up
 from factatlas.skew.joins import lookup_join
+from factatlas.sources.tables import unsplit_if_small
 
 # The field that each flag shows. A flag never changes the field that is searched.
 ANSWER_FIELDS = {
@@ -64,7 +65,8 @@ def usable_requests(requests: DataFrame) -> DataFrame:
 
 def distinct_queries(requests: DataFrame) -> DataFrame:
     """``query_id`` and ``query``, once each, so that a popular query is searched only once."""
-    return requests.select("query").distinct().select(digest("query").alias("query_id"), "query")
+    queries = unsplit_if_small(requests).select("query").distinct()
+    return queries.select(digest("query").alias("query_id"), "query")
 
 
 def hand_out(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from factatlas.limits import HOT_KEY_ROWS
 from factatlas.session import task_count
-from factatlas.sources.tables import estimated_bytes
+from factatlas.sources.tables import estimated_bytes, unsplit_if_small
 
 log = logging.getLogger(__name__)
 
@@ -98,9 +98,8 @@ class HotKeys:
         if not counts and estimated_bytes(rows) * matches_each <= threshold:
             return cls(on, {}, multiplies=False)
         left_rows = F.sum(counts) if counts else F.count("*")
-        sizes = rows.groupBy(F.xxhash64(*on).alias(KEY_HASH)).agg(
-            left_rows.alias("left_rows"), F.lit(matches_each).alias("right_rows")
-        )
+        by_key = unsplit_if_small(rows).groupBy(F.xxhash64(*on).alias(KEY_HASH))
+        sizes = by_key.agg(left_rows.alias("left_rows"), F.lit(matches_each).alias("right_rows"))
         return cls(on, _splits(sizes, both_sides=False), multiplies=matches_each > 1)
 
     @classmethod

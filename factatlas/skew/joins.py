@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factatlas.limits import BROADCAST_KEYS
 from factatlas.skew.hot_keys import HotKeys, require_same_types
-from factatlas.sources.tables import estimated_bytes
+from factatlas.sources.tables import estimated_bytes, unsplit_if_small
 
 
 def lookup_join(
@@ -35,9 +35,9 @@ def many_to_many_join(
 ) -> DataFrame:
     """An inner join in which a key may have many rows on either side."""
     is_left = F.col("is_left")
+    keys = left.select(*on, F.lit(True).alias("is_left")).union(right.select(*on, F.lit(False)))
     sizes = (
-        left.select(*on, F.lit(True).alias("is_left"))
-        .union(right.select(*on, F.lit(False)))
+        unsplit_if_small(keys)
         .groupBy(*on)
         .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
     )
@@ -59,7 +59,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFram
     if not ids and 8 * estimated_bytes(wanted) <= most:
         return rows.join(F.broadcast(hashes), is_wanted, "left_semi")
     bounds = (F.struct(F.min(column), F.max(column)) for column in ids)
-    count, *spans = wanted.agg(F.count("*"), *bounds).first()
+    count, *spans = unsplit_if_small(wanted).agg(F.count("*"), *bounds).first()
     # The span of numeric keys reaches the scan, which can then skip whole row groups.
     for column, (lowest, highest) in zip(ids, spans):
         rows = rows.where(F.col(column).between(lowest, highest))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factatlas.limits import ONE_TASK_BYTES
 from factatlas.schemas import TABLES
 
 
@@ -43,3 +44,9 @@ def spread(scan: DataFrame, *row_id: str) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner expects, which is what its own broadcasts go by. Costs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def unsplit_if_small(saved: DataFrame) -> DataFrame:
+    """Let one task read a small saved table, which spares a later grouping its shuffle and job."""
+    is_small = estimated_bytes(saved) <= ONE_TASK_BYTES.of(saved.sparkSession)
+    return saved.coalesce(1) if is_small else saved

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from factatlas.limits import ONE_TASK_BYTES
 from factatlas.operators import articles, documents, extraction, indexing, infoboxes
 from factatlas.plans.extraction import page_outcomes
 from factatlas.search import batch, single
+from factatlas.session import overridden
 from factatlas.sources import dumps
-from factatlas.sources.tables import read_table
+from factatlas.sources.tables import read_table, unsplit_if_small
 from tests.support.build import frame, page_xml, write_dump
 from tests.support.compare import plan_of
 
@@ -64,6 +66,13 @@ def test_first_records_are_picked_before_the_shuffle(spark, tables):
     assert len(re.findall(r"\) Exchange", plan)) == 1
 
 
+@pytest.mark.parametrize(("limit", "shuffles"), [(1 << 20, False), (100, True)])
+def test_only_a_small_table_is_grouped_without_a_shuffle(spark, tables, limit, shuffles):
+    with overridden(spark, {ONE_TASK_BYTES.setting: limit}):
+        records = unsplit_if_small(read_table(spark, tables, "country_records"))
+    assert ("Exchange" in plan_of(records.groupBy("currency").count())) == shuffles
+
+
 def test_postings_need_neither_shuffle_nor_python(spark, tables):
     plan = plan_of(indexing.invert(read_table(spark, tables, "documents"), ["text"]))
     assert plan.count("regexp_extract_all(") == 1
