@@ -206,6 +206,17 @@ def test_a_required_clause_of_several_terms_counts_once(spark):
     assert_finds(batch.syntax_hits, index_of(spark, texts), {"+port-mira +crown": hits})
 
 
+@pytest.mark.usefixtures("either_plans")
+def test_a_pattern_is_cut_to_its_first_documents_only_where_it_stands_alone(spark):
+    texts = {doc: "port crown" if doc > 2 * K else "port" for doc in range(3 * K)}
+    model = Field(texts)
+    ports, crowns = model.pattern("po.*"), model.term("crown")
+    patterns = ("po*", "/.o.t/", "[p TO q]")
+    expected = dict.fromkeys(patterns, ports) | {"unindexed:port~ crown": crowns}
+    expected |= {f"+{pattern} +crown": combined(must=[ports, crowns]) for pattern in patterns}
+    assert_finds(batch.syntax_hits, index_of(spark, texts), expected)
+
+
 def test_a_fuzzy_word_stands_for_only_the_fifty_closest_terms(spark):
     texts = {doc: f"w{doc}" for doc in range(200, 0, -1)}
     found = batch.fuzzy_hits(index_of(spark, texts), as_queries(spark, ["w19~"]), k=200)
