@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from factatlas.limits import HOT_KEY_ROWS
 from factatlas.session import overridden, task_count
 from factatlas.skew.hot_keys import HotKeys
-from factatlas.skew.joins import lookup_join
+from factatlas.skew.joins import lookup_join, many_to_many_join
 from factatlas.sources.tables import one_row
 from factatlas.sources.workspace import LoopState, materialize, scratch_scope
 
@@ -87,6 +87,27 @@ def depths_below(edges: DataFrame, root: str) -> DataFrame:
     return visited
 
 
+def reachable_from(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each distinct ``root`` with itself and every ``node`` that it leads to, at any depth.
+
+    ``edges`` is a saved table of ``node`` and ``child``. Each pass extends only the pairs that the
+    last one found, so an edge is followed once for each root that reaches it, and nodes that are
+    no roots are never paired with each other. Cycles do no harm.
+    """
+    passes = LoopState(edges.sparkSession)
+    start = roots.select("root", F.col("root").alias("node"), F.lit(True).alias("is_new"))
+    pairs = passes.replace(start)
+    while not (frontier := pairs.where("is_new")).isEmpty():
+        found = (
+            many_to_many_join(frontier, edges, ["node"], left_id="root", right_id="child")
+            .select("root", F.col("child").alias("node"), "is_new")
+            .union(pairs.withColumn("is_new", F.lit(False)))
+        )
+        is_new = F.bool_and("is_new").alias("is_new")
+        pairs = passes.replace(found.groupBy("root", "node").agg(is_new))
+    return pairs.drop("is_new")
+
+
 def _pass_on(flows: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """Let each node's ``flow`` follow its links for several steps, and sum up each node's ``gain``.
 

@@ -8,12 +8,13 @@ from factatlas.functions.transclusion import MAX_INSERTED_CHARS, transcluded
 from factatlas.functions.values import NOISE_TEMPLATE
 from factatlas.operators import articles as article_steps
 from factatlas.operators.extraction import extract_records, page_records
+from factatlas.operators.graph import reachable_from
 from factatlas.operators.links import TEMPLATE_PREFIX
 from factatlas.operators.records import first_per_title
 from factatlas.profiles import COUNTRY
 from factatlas.schemas import FACTS
 from factatlas.skew.joins import broadcast_if_few, lookup_join, many_to_many_join, prefilter
-from factatlas.sources.workspace import LoopState, materialize
+from factatlas.sources.workspace import materialize
 
 NOT_TRANSCLUDED = r"(?s)<!--.*?(?:-->|\z)|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
 ONLY_TRANSCLUDED = r"(?s)<onlyinclude>(.*?)(?:</onlyinclude>|\z)"
@@ -40,21 +41,14 @@ def _definitions(articles: DataFrame, keep: str) -> DataFrame:
     )
 
 
-def _dependencies(definitions: DataFrame) -> DataFrame:
-    """Pairs of a template's ``name`` and one that it ``needs``, itself included.
-
-    Each pass doubles the depth of calls that the pairs cover.
-    """
-    direct = F.array_union(_called("body"), F.array("name", "redirect"))
-    calls = definitions.select("name", F.explode(direct).alias("needs"))
-    defined = definitions.select(F.col("name").alias("needs"))
-    pairs = materialize(lookup_join(calls, defined, ["needs"], "name"))
-    closure, before = LoopState(definitions.sparkSession), None
-    while (size := pairs.count()) != before:
-        first, second = (pairs.withColumnRenamed(end, "via") for end in ("needs", "name"))
-        chained = many_to_many_join(first, second, ["via"], left_id="name", right_id="needs")
-        pairs, before = closure.replace(chained.drop("via").distinct()), size
-    return pairs
+def _dependencies(definitions: DataFrame, calls: DataFrame) -> DataFrame:
+    """Pairs of the ``name`` of a template that pages call and one that it ``needs``, itself too."""
+    defined = definitions.select(F.col("name").alias("child"))
+    direct = F.explode(F.array_union(_called("body"), F.array("redirect"))).alias("child")
+    inner_calls = definitions.select(F.col("name").alias("node"), direct)
+    edges = materialize(lookup_join(inner_calls, defined, ["child"], "node"))
+    roots = calls.select("name").distinct().join(definitions, "name", "left_semi").toDF("root")
+    return reachable_from(edges, roots).toDF("name", "needs")
 
 
 def _needed_templates(articles: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -66,7 +60,7 @@ def _needed_templates(articles: DataFrame, definitions: DataFrame) -> DataFrame:
         articles.select("page_id", F.explode(_called("wikitext")).alias("name")).distinct()
     )
     needs = materialize(
-        many_to_many_join(calls, _dependencies(definitions), ["name"], "page_id", "needs")
+        many_to_many_join(calls, _dependencies(definitions, calls), ["name"], "page_id", "needs")
         .select("page_id", F.col("needs").alias("name"))
         .distinct()
     )
