@@ -7,11 +7,16 @@ source is then less than one block away from its share.
 
 With whole-number weights the schedule repeats after as many slots as the weights add up to. Only
 that one cycle is worked out slot by slot. Every block finds its place from it by arithmetic.
+
+Weights whose cycle would be too long get their turns rounded up, and each source passes on the
+turns that it has too many. It so keeps its exact rate, to within two blocks after any number of
+slots, however small it is. The slots that are passed on stay empty.
 """
 
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,8 +34,29 @@ BLOCK_BYTES = 8192
 # The bound on the sum of the weights, and so on the sources and on the cycle that is broadcast.
 MAX_CYCLE = 10_000
 
-# The key None stands for all sources that are not named, the null source among them.
-Weights = Mapping[str | None, float]
+# The key None stands for all sources that are not named. The null source has the name "".
+Weights = Mapping[str | None, float | Fraction]
+
+STREAM = "stream INT, name STRING, weight INT, bytes LONG, share DOUBLE, pace DOUBLE, quota LONG"
+
+
+class _Stream(NamedTuple):
+    """A pool with ``weight`` turns per cycle, which lays down a block every ``pace`` turns.
+
+    Its ``quota`` is the bytes that its ``share`` comes to when the scarcest pool is used up.
+    """
+
+    stream: int
+    name: str | None
+    weight: int
+    bytes: int
+    share: float
+    pace: float
+    quota: int
+
+
+def _source_name() -> Column:
+    return F.coalesce("source", F.lit(""))
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
@@ -41,19 +67,23 @@ def _sizes(docs: DataFrame) -> DataFrame:
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 4096) -> Weights:
     """Weights that take sources of up to the mean size whole, and damp the larger ones.
 
-    A source of ``x`` times the mean size weighs ``x ** exponent`` means. Weights are in units of
-    ``1 / resolution``; sources under one unit are pooled with the null source under None.
+    A source of ``x`` times the mean size weighs ``x ** exponent`` means. Weights are exact
+    fractions that add up to ``resolution``. Sources under one unit are pooled under None, and
+    the pool is taken whole.
     """
-    sizes = materialize(_sizes(docs).groupBy("source").agg(F.sum("size").alias("size")))
-    relative = F.col("size") / sizes.agg(F.avg("size")).scalar()
-    wanted = sizes.select("source", F.least(relative, relative**exponent).alias("wanted"))
-    units = F.col("wanted") * resolution / wanted.agg(F.sum("wanted")).scalar()
-    weights = (
-        wanted.withColumn("units", F.round(units, 9))
-        .groupBy(F.when(F.col("units") >= 1, F.col("source")))
-        .agg(F.floor(F.sum("units")))
+    by_source = _sizes(docs).groupBy(_source_name().alias("source"))
+    sizes = materialize(by_source.agg(F.sum("size").alias("size")))
+    mean = sizes.agg(F.avg("size")).scalar()
+    damped = F.round(mean * (F.col("size") / mean) ** exponent).cast("long")
+    wanted = sizes.withColumn("wanted", F.least("size", damped))
+    is_named = F.col("wanted") >= wanted.agg(F.sum("wanted")).scalar() / resolution
+    pools = wanted.select(
+        F.when(is_named, F.col("source")).alias("pool"),
+        F.when(is_named, F.col("wanted")).otherwise(F.col("size")).alias("wanted"),
     )
-    return dict(weights.collect())
+    quotas = dict(pools.groupBy("pool").agg(F.sum("wanted")).collect())
+    total = sum(quotas.values())
+    return {name: Fraction(quota * resolution, total) for name, quota in quotas.items()}
 
 
 def _release(block: Column, weight: Column, cycle: int) -> Column:
@@ -101,10 +131,10 @@ def pfair_cycle(spark: SparkSession, weights: list[int]) -> DataFrame:
 
 
 def _with_slot(blocks: DataFrame, turns: DataFrame, cycle: int) -> DataFrame:
-    """Add the ``slot`` of each ``block`` of a ``stream`` with a ``weight``."""
-    whole_cycles = F.call_function("div", F.col("block"), F.col("weight"))
+    """Add the ``slot`` that a ``stream`` with a ``weight`` gets after its ``past_turns``."""
+    whole_cycles = F.call_function("div", F.col("past_turns"), F.col("weight"))
     return (
-        blocks.withColumn("nth", F.col("block") % F.col("weight"))
+        blocks.withColumn("nth", F.col("past_turns") % F.col("weight"))
         .join(F.broadcast(turns), ["stream", "nth"])
         .withColumn("slot", whole_cycles * cycle + F.col("turn"))
     )
@@ -136,23 +166,47 @@ def _with_offset(members: DataFrame, seed: int) -> DataFrame:
     return members.join(F.broadcast(shifts), ["stream", "section"]).withColumn("offset", offset)
 
 
-def _in_whole_numbers(weights: Weights) -> Weights:
-    fractions = {name: Fraction(weight).limit_denominator() for name, weight in weights.items()}
-    denominator = math.lcm(*(fraction.denominator for fraction in fractions.values()))
-    whole = {name: int(fraction * denominator) for name, fraction in fractions.items()}
-    if any(weight < 0 for weight in whole.values()):
+def _turns_per_cycle(weights: list[Fraction]) -> list[Fraction]:
+    """The weights as the smallest whole numbers if those fit into a cycle, else as they are."""
+    denominator = math.lcm(*(weight.denominator for weight in weights))
+    unit = Fraction(math.gcd(*(weight.numerator for weight in weights)) or 1, denominator)
+    return [weight / unit for weight in weights] if sum(weights) <= MAX_CYCLE * unit else weights
+
+
+def _fraction(weight: float | Fraction) -> Fraction:
+    """The exact weight. A float such as ``1 / 3`` stands for the short fraction beside it."""
+    short = Fraction(weight).limit_denominator()
+    return short if isinstance(weight, float) and math.isclose(short, weight) else Fraction(weight)
+
+
+def _in_fractions(weights: Weights) -> Weights:
+    fractions = {name: _fraction(weight) for name, weight in weights.items()}
+    if any(weight < 0 for weight in fractions.values()):
         raise ValueError("No weight may be negative.")
-    if sum(whole.values()) > MAX_CYCLE * math.gcd(*whole.values()):
+    if sum(map(math.ceil, _turns_per_cycle(list(fractions.values())))) > MAX_CYCLE:
         raise ValueError(f"As whole numbers, the weights may add up to {MAX_CYCLE} at most.")
-    return whole
+    return fractions
 
 
-def _streams(pooled: DataFrame, weights: Weights) -> list[tuple[int, str | None, int, int]]:
-    """Number, name, weight in lowest terms and bytes of the pools with documents and a weight."""
+def _streams(pooled: DataFrame, weights: Weights) -> list[_Stream]:
+    """The pools that have documents and a weight."""
     sizes = dict(pooled.groupBy("pool").agg(F.sum("size")).collect())
     names = sorted(filter(weights.get, sizes), key=lambda name: (name is None, name))
-    unit = math.gcd(*(weights[name] for name in names))
-    return [(stream, name, weights[name] // unit, sizes[name]) for stream, name in enumerate(names)]
+    turns = dict(zip(names, _turns_per_cycle([weights[name] for name in names])))
+    total = sum(turns.values())
+    bytes_per_turn = min((sizes[name] / turns[name] for name in names), default=0)
+    return [
+        _Stream(
+            stream,
+            name,
+            weight=math.ceil(exact),
+            bytes=sizes[name],
+            share=float(exact / total),
+            pace=float(math.ceil(exact) / exact),
+            quota=math.ceil(exact * bytes_per_turn),
+        )
+        for stream, (name, exact) in enumerate(turns.items())
+    ]
 
 
 def mix_sources(
@@ -163,29 +217,34 @@ def mix_sources(
     Returns one row per document: ``doc_id``, ``source``, ``size`` (UTF-8 bytes plus one), the
     source's ``share``, the ``block`` that the document starts in and its ``offset`` there, the
     block's ``release``, ``deadline`` and ``slot``, and ``selected``. The mixture is the selected
-    documents in the order of slot and offset. It ends with the first slot that finds its source
-    used up, so no document is repeated. A long document runs on through its source's next blocks.
+    documents in the order of slot and offset. It ends when the sources with the fewest bytes for
+    their weight are used up, so these come through whole and no document is repeated. A long
+    document runs on through its source's next blocks.
 
-    Weights are whole numbers or short fractions, and those of absent sources are ignored. Documents
-    of a source without weight have no block and are not selected. A null text is empty. Rows with
-    no id are left out, repeated rows count once and other columns are ignored. No rows give none.
+    Weights are numbers or fractions, and those of absent sources are ignored. Documents of a
+    source without weight have no block and are not selected. A null text is empty. Rows with no
+    id are left out, repeated rows count once and other columns are ignored. No rows give none.
     """
     if block_bytes < 1:
         raise ValueError("block_bytes must be at least 1.")
-    spark, weights = docs.sparkSession, _in_whole_numbers(weights)
-    is_named = F.col("source").isin([name for name in weights if name is not None])
+    spark, weights = docs.sparkSession, _in_fractions(weights)
+    is_named = _source_name().isin([name for name in weights if name is not None])
     with scratch_scope(spark) as keep:
-        pooled = materialize(_sizes(docs).withColumn("pool", F.when(is_named, F.col("source"))))
+        pooled = materialize(_sizes(docs).withColumn("pool", F.when(is_named, _source_name())))
         active = _streams(pooled, weights)
-        lowest_terms = [weight for _, _, weight, _ in active] or [1]
-        cycle, all_bytes = sum(lowest_terms), sum(size for *_, size in active)
-        turns = materialize(pfair_cycle(spark, lowest_terms))
+        turn_counts = [stream.weight for stream in active] or [1]
+        cycle, all_bytes = sum(turn_counts), sum(stream.bytes for stream in active)
+        turns = materialize(pfair_cycle(spark, turn_counts))
 
         listed = F.array(*(F.struct(*map(F.lit, stream)) for stream in active))
-        typed = listed.cast("ARRAY<STRUCT<stream INT, name STRING, weight INT, bytes BIGINT>>")
-        streams = one_row(spark).select(F.inline(typed))
-        first_missing = streams.withColumn("block", F.ceil(F.col("bytes") / block_bytes))
-        length = _with_slot(first_missing, turns, cycle).agg(F.min("slot")).scalar()
+        streams = one_row(spark).select(F.inline(listed.cast(f"ARRAY<STRUCT<{STREAM}>>")))
+        if all(stream.pace == 1 for stream in active):
+            first_missing = streams.withColumn("past_turns", F.ceil(F.col("bytes") / block_bytes))
+            length = _with_slot(first_missing, turns, cycle).agg(F.min("slot")).scalar()
+            is_selected = (F.col("slot") < length) | (F.col("quota") == F.col("bytes"))
+        else:
+            # Rounded turns set the order only, never how much of a source is taken.
+            is_selected = F.col("offset") < F.col("quota")
 
         tile_bytes = max(all_bytes / (TILES_PER_TASK * task_count(spark)), 1)
         streams = F.broadcast(streams.withColumn("sections", F.ceil(F.col("bytes") / tile_bytes)))
@@ -193,17 +252,18 @@ def mix_sources(
         blocks = _with_offset(pooled.join(streams, belongs), seed).withColumn(
             "block", F.call_function("div", F.col("offset"), F.lit(block_bytes))
         )
+        blocks = blocks.withColumn("past_turns", F.floor(F.col("block") * F.col("pace")))
         scheduled = _with_slot(blocks, turns, cycle).select(
             "doc_id",
             "source",
             "size",
-            (F.col("weight") / cycle).alias("share"),
+            "share",
             "block",
             (F.col("offset") % block_bytes).alias("offset"),
-            _release(F.col("block"), F.col("weight"), cycle).alias("release"),
-            _deadline(F.col("block"), F.col("weight"), cycle).alias("deadline"),
+            _release(F.col("past_turns"), F.col("weight"), cycle).alias("release"),
+            _deadline(F.col("past_turns"), F.col("weight"), cycle).alias("deadline"),
             "slot",
-            (F.col("slot") < length).alias("selected"),
+            is_selected.alias("selected"),
         )
         unweighted = pooled.join(streams, belongs, "left_anti").drop("pool")
         return keep(

@@ -72,6 +72,36 @@ def test_tempered_weights_damp_only_what_is_above_the_mean(spark):
     assert tempered_weights(docs, resolution=150) == {"big": 100, "a": 25, "b": 24, None: 1}
 
 
+def tempered_schedule(spark, counts, block_bytes, **options):
+    docs = sourced(spark, counts)
+    return mix_sources(docs, tempered_weights(docs, **options), block_bytes).where("selected")
+
+
+@pytest.mark.parametrize("block_bytes", [10, 1000])
+def test_small_sources_come_through_whole_and_cut_no_other_short(spark, block_bytes):
+    # The mean is 20,000, so the big source counts 40,000 of 60,000. A unit is 14.6 documents.
+    counts = {"big": 80_000, "a": 10_000, "b": 9_971, "1.9 units": 28, "0.07 units": 1}
+    taken = Counter(values_of(tempered_schedule(spark, counts, block_bytes), "source"))
+    assert dict(taken) == counts | {"big": pytest.approx(40_000, abs=4 * block_bytes / 10)}
+
+
+def test_a_fraction_of_a_unit_is_spread_over_the_whole_mixture(spark):
+    counts = {"big": 4000, "a": 500, "b": 390, "1.9 units": 95, "0.3 units": 15}
+    schedule = tempered_schedule(spark, counts, 10, resolution=60)
+    order = values_of(schedule.orderBy("slot"), "source")
+    for source in "1.9 units", "0.3 units":
+        for now in range(len(order)):
+            assert abs(order[:now].count(source) - now * counts[source] / 3000) < 2
+    assert schedule.select("slot").distinct().count() == len(order)
+    assert schedule.where("slot < release OR slot >= deadline").isEmpty()
+
+
+def test_a_tiny_source_is_not_thinned_out_with_an_oversized_null_source(spark):
+    counts = {None: 4000, "a": 500, "b": 400, "c": 70, "tiny": 30}
+    taken = Counter(values_of(tempered_schedule(spark, counts, 10, resolution=60), "source"))
+    assert dict(taken) == counts | {None: pytest.approx(2000, abs=4)}
+
+
 def test_odd_rows_have_their_defined_results(spark):
     rows = [*[(1, None, "a")] * 2, (2, "", None), (3, "x" * 2_000_000, "a"), (None, "", "a")]
     docs = with_clashing_columns(documents(spark, rows, ", source STRING"))
