@@ -7,6 +7,7 @@ broadcast is cut into blocks, each of which takes one pass over the documents.
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from factatlas.llm.batches import Columns, map_batches, text_chunks
 from factatlas.llm.qgram_filter import MatchRule, PassageIndex
+from factatlas.llm.short_items import ShortItemIndex
 from factatlas.llm.tables import identified_texts, without_documents
 from factatlas.sources.workspace import materialize
 
@@ -28,9 +30,9 @@ def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFra
 
     def search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         item_ids, item_texts = (column.combine_chunks() for column in block.value.columns)
-        index = PassageIndex(item_texts, rule)
+        indexes = PassageIndex(item_texts, rule), ShortItemIndex(item_texts, rule)
         for chunk in text_chunks(batches):
-            for found in index.search(chunk["text"]):
+            for found in chain.from_iterable(index.search(chunk["text"]) for index in indexes):
                 yield {
                     "doc_id": chunk["doc_id"].take(found.texts),
                     "item_id": item_ids.take(found.items),
@@ -59,6 +61,7 @@ def find_leaks(
 
     Beside ``doc_id`` and ``item_id``, ``start`` and ``end`` enclose the occurrences in code points,
     and ``edits`` is the distance of the closest. Case, punctuation and spacing do not count.
+    Items under ``rule.min_chars`` match where they stand unedited as whole words, however common.
 
     Texts are read whole. Null and empty ones match nothing, on either side. An item without an id
     is searched too, but a document without one is left out. Repeated rows count once and other

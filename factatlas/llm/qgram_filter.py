@@ -33,15 +33,15 @@ class MatchRule:
     Attributes:
         passage_chars: Items are cut into overlapping passages of this length, of which any one
             is enough. The default is about a dozen words.
-        stride: The distance between the starts of two passages.
+        stride: The distance between the starts of two passages. Above 1, excerpts can be missed.
         max_edits: The insertions, deletions and substitutions that a passage may have undergone.
             A shorter item is one passage, with one edit less for every ``q`` characters it lacks.
         q: The length of the q-grams.
-        min_chars: Shorter items are not searched, since clean texts hold them by chance.
+        min_chars: Shorter items have no passage. They must occur unedited and as whole words.
     """
 
     passage_chars: int = 64
-    stride: int = 8
+    stride: int = 1
     max_edits: int = 5
     q: int = 9
     min_chars: int = 32
@@ -170,8 +170,10 @@ class PassageIndex:
         # The first hit lies somewhere in the band, which may straddle several texts.
         reach = (0, BAND_STEP + rule.max_edits - 1)
         edges = ((first + lowest + shift).clip(0, len(folded.symbols) - 1) for shift in reach)
-        stretches = np.stack([*(owners(folded.borders, at) for at in edges), lowest, since, until])
-        stretches = stretches[:, opens_run(*stretches) & (since < until)]
+        band = [*(owners(folded.borders, at) for at in edges), lowest]
+        # Neighbouring hits of a band share most of their passages, which are listed only once.
+        since = np.where(opens_run(*band), since, np.maximum(since, np.roll(until, 1)))
+        stretches = np.stack([*band, since, until])[:, since < until]
 
         text_counts = stretches[1] - stretches[0] + 1
         texts = ranges(stretches[0], text_counts)
