@@ -27,7 +27,7 @@ from factatlas.sources import files
 
 log = logging.getLogger(__name__)
 
-# This many updates of like size are merged, so the list of folders grows only logarithmically.
+# After this many updates a table is rewritten as one folder, so that its readers' plans stay small.
 MERGE_AFTER = 8
 
 
@@ -60,14 +60,10 @@ AS_IT_COMES = Layout()
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder of ``rows``, and the folder with the ``keys`` of the older rows that it hides.
-
-    ``merges`` counts how often the rows have been merged; it is None for a table's first part.
-    """
+    """A folder of ``rows``, and the folder with the ``keys`` of the older rows that it hides."""
 
     rows: str
     keys: str | None = None
-    merges: int | None = None
 
 
 @dataclass
@@ -79,7 +75,7 @@ class _Table:
 
     @classmethod
     def from_manifest(cls, entry: dict) -> Self:
-        parts = [_Part(**part) for part in entry["parts"]]
+        parts = [_Part(part["rows"], part["keys"]) for part in entry["parts"]]
         return cls(entry["schema"], Layout(**entry["layout"]), parts, entry["key"])
 
 
@@ -121,7 +117,8 @@ class Store:
 
     def size_in_bytes(self, name: str) -> int:
         """The size of a table's files."""
-        return self._size_of(self._tables[name].parts)
+        parts = self._tables[name].parts
+        return sum(files.size_in_bytes(self.spark, f"{self.path}/data/{p.rows}") for p in parts)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
@@ -150,15 +147,16 @@ class Store:
         if key:
             table.key = key
             keys = written if stale is None else self._write(name, stale.select(*key))
-        table.parts.append(_Part(written, keys, merges=0))
-        self._merge_recent_parts(name)
+        table.parts.append(_Part(written, keys))
+        if len(table.parts) > MERGE_AFTER:
+            self._rewrite(name)
         return self._scan(table, written)
 
     def compact(self) -> None:
         """Rewrite every updated table as one folder, which spares its readers the anti join."""
         for name, table in list(self._tables.items()):
             if len(table.parts) > 1:
-                self.replace(name, self.read(name), table.layout)
+                self._rewrite(name)
 
     def publish(self, **notes: object) -> None:
         """Show everything written so far to readers, in one step, together with the notes."""
@@ -182,9 +180,6 @@ class Store:
             *(f"{self.path}/manifests/{manifest}" for manifest in manifests),
         ]
 
-    def _size_of(self, parts: Sequence[_Part]) -> int:
-        return sum(files.size_in_bytes(self.spark, f"{self.path}/data/{p.rows}") for p in parts)
-
     def _write(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> str:
         folder = f"{name}-{self.version + 1}-{uuid.uuid4().hex}"
         layout.write(rows, f"{self.path}/data/{folder}")
@@ -214,19 +209,5 @@ class Store:
             rows = rows.join(keys, [*same_key, is_older], "left_anti")
         return rows.drop("_part")
 
-    def _merge_recent_parts(self, name: str) -> None:
-        table = self._tables[name]
-        recent = table.parts[-MERGE_AFTER:]
-        merges = recent[-1].merges
-        if [part.merges for part in recent] != [merges] * MERGE_AFTER:
-            return
-        if table.key and self._size_of(recent) > self._size_of(table.parts[:-MERGE_AFTER]):
-            # Rewriting the rest too at most doubles the work, and leaves no keys to join.
-            self.replace(name, self.read(name), table.layout)
-            return
-        rows, keys = self._write(name, self._visible_rows(table, recent), table.layout), None
-        if any(part.keys for part in recent):
-            stale = self._stacked(table, [part.keys for part in recent])
-            keys = self._write(name, stale.select(*table.key).distinct())
-        table.parts[-MERGE_AFTER:] = [_Part(rows, keys, merges + 1)]
-        self._merge_recent_parts(name)
+    def _rewrite(self, name: str) -> None:
+        self.replace(name, self.read(name), self._tables[name].layout)

@@ -1,5 +1,6 @@
 """Tables that are published together, and scratch space."""
 
+import json
 import random
 from pathlib import Path
 from unittest.mock import Mock
@@ -86,6 +87,28 @@ def test_appended_rows_all_stay(spark, path, monkeypatch):
     assert rows_of(store.read("items")) == [(1, "same")] * 4
 
 
+def test_enough_updates_are_folded_into_one_folder(spark, path, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGE_AFTER", 2)
+    store, start = Store(spark, path), dict.fromkeys(range(5000), "start")
+    store.replace("items", frame(spark, start.items(), SCHEMA))
+    for key in range(2):
+        written = store.upsert("items", frame(spark, [(key, "new")], SCHEMA), ["id"])
+    assert rows_of(written) == [(1, "new")]
+    assert_rows(store.read("items"), (start | {0: "new", 1: "new"}).items())
+    assert len({Path(file).parent for file in store.read("items").inputFiles()}) == 1
+
+
+def test_a_manifest_with_merge_levels_stays_readable(spark, path):
+    store = Store(spark, path)
+    store.replace("items", frame(spark, [(1, "a")], SCHEMA))
+    store.publish()
+    manifest = json.loads(Path(path, "manifests/000000000001.json").read_text())
+    manifest["tables"]["items"]["parts"][0]["merges"] = 1
+    Path(path, "manifests/000000000002.json").write_text(json.dumps(manifest | {"version": 2}))
+    assert Store(spark, path).version == 2
+    assert rows_of(Store(spark, path).read("items")) == [(1, "a")]
+
+
 def test_rows_with_other_columns_are_refused(spark, path):
     store = Store(spark, path)
     store.append("items", frame(spark, [(1, "a")], SCHEMA))
