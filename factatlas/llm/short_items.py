@@ -7,7 +7,6 @@ what has been read hashes like the beginning of some item.
 
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,6 @@ UNSPACED_SCRIPTS = (
 )
 
 
-@cache
 def _parts_words(symbol: int) -> bool:
     return symbol == BLANK or unicodedata.name(chr(symbol), "").startswith(UNSPACED_SCRIPTS)
 
