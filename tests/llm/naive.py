@@ -1,6 +1,8 @@
 """The corpus operators by their definitions, in plain Python and without regard to cost."""
 
+import math
 import re
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -98,3 +100,46 @@ def least_edits(passage: str, text: str) -> int:
         row = np.append(row[0] + 1, np.minimum(row[:-1] + (symbols != wanted), row[1:] + 1))
         row = np.minimum.accumulate(row - steps) + steps
     return int(row.min())
+
+
+def known_secrets(text: str | None) -> list[tuple[str, int, int]]:
+    """Kind, start and end of the secrets of a known form, by their starts."""
+    names = "password|passwd|secret|token|api_?key"
+    forms = [
+        ("assign", rf"""(?ai)({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
+    spans = [
+        (kind, *match.span())
+        for kind, pattern, group, shortest in forms
+        for match in re.finditer(pattern, text or "")
+        if len(match[group]) >= shortest
+    ]
+    return sorted(spans, key=lambda span: span[1])
+
+
+def best_documents(texts: dict, queries: dict, k: int = 10, k1: int = 8, b: int = 75) -> list:
+    """Rows of query, rank, document and score, from scoring every document for every query."""
+
+    def counted(text: str | None) -> Counter:
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    docs = {doc_id: terms for doc_id, text in texts.items() if (terms := counted(text))}
+    total = sum(terms.total() for terms in docs.values())
+    df = Counter(term for terms in docs.values() for term in terms)
+
+    def score(asked: Counter, terms: Counter) -> int:
+        length = 100 - b + b * terms.total() * len(docs) // total
+        return sum(
+            repeats
+            * math.floor(1000 * math.log((2 * len(docs) + 2) / (2 * df[term] + 1)))
+            * (10**9 * terms[term] // (1000 * terms[term] + k1 * length))
+            for term, repeats in asked.items()
+        )
+
+    rows = []
+    for query_id, asked in zip(queries, map(counted, queries.values())):
+        best = sorted((-score(asked, terms), doc_id) for doc_id, terms in docs.items())[:k]
+        rows += [(query_id, rank, key, -loss) for rank, (loss, key) in enumerate(best, 1) if loss]
+    return rows
