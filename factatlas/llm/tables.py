@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from factatlas.skew.joins import broadcast_if_few
 from factatlas.sources.tables import table_path
+from factatlas.sources.workspace import materialize
 
 CORPUS_TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING",
     "pages": "page_id BIGINT, url STRING, html STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
 
@@ -43,3 +45,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows, unchanged, that have a ``doc_id`` and whose id is not in a saved table."""
     ids = broadcast_if_few(unwanted.select("doc_id"))
     return docs.where(F.isnotnull("doc_id")).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+
+
+def one_text_per_id(docs: DataFrame) -> DataFrame:
+    """``identified_texts`` with the greatest text of each id. Only repeated ids are shuffled."""
+    texts = identified_texts(docs)
+    repeated = materialize(texts.groupBy("doc_id").count().where(F.col("count") > 1).drop("count"))
+    if repeated.isEmpty():
+        return texts
+    repeated = broadcast_if_few(repeated)
+    merged = texts.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text"))
+    return texts.join(repeated, "doc_id", "left_anti").union(merged)
