@@ -10,22 +10,26 @@ from pyspark.sql import functions as F
 
 from factatlas.functions.columns import computed_once
 from factatlas.llm import (
+    character_models,
     decontamination,
     exact_dedup,
+    lexical_search,
     mixing,
     near_dedup,
     pii,
+    secret_scan,
     sharding,
     substring_dedup,
     token_counts,
     toxicity,
     url_filter,
+    whitening,
 )
 from factatlas.llm.span_tagger import SpanTagger
 from factatlas.llm.tables import read_corpus_table, stored_size, text_or_empty
 from factatlas.llm.url_filter import ALLOW, BLOCK, Rule
 from factatlas.sources.tables import estimated_bytes
-from factatlas.sources.workspace import work_folder
+from factatlas.sources.workspace import materialize, work_folder
 
 # Spark gives a task no less of a file than this.
 SMALLEST_SPLIT = 4 << 20
@@ -34,6 +38,10 @@ SHARDS = 16
 CONTEXT_TOKENS = 1024
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SHORTEST_REPEAT = 13
+COMPONENTS = 16
+# Embeddings are compared on a grid with so many steps per unit, whose origin has this number.
+GRID_STEPS = 64
+GRID_ORIGIN = 1_000_000
 CLOSE_COPIES = near_dedup.Similarity(shingle_words=3, threshold=0.85)
 URL_RULES = (
     Rule(ALLOW, "com", "/"),
@@ -118,8 +126,8 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     return url_filter.judge_urls(pages, URL_RULES, url_filter.count_words(prose))
 
 
-def personal_data(spark: SparkSession, tables: str) -> DataFrame:
-    """For every document, counts and a digest of its certain personal data, and all its spans."""
+def _span_report(found: DataFrame, certain: list[str]) -> DataFrame:
+    """Per document, counts and a digest of its spans of the certain kinds, and all its spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -128,8 +136,7 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
         parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
         return F.array_join(parts, ",")
 
-    certain = [recognizer.kind for recognizer in pii.CERTAIN_KINDS]
-    return pii.find_personal_data(_texts(spark, tables)).select(
+    return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
@@ -137,6 +144,19 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, counts and a digest of its certain personal data, and all its spans."""
+    found = pii.find_personal_data(_texts(spark, tables))
+    return _span_report(found, [recognizer.kind for recognizer in pii.CERTAIN_KINDS])
+
+
+def leaked_secrets(spark: SparkSession, tables: str) -> DataFrame:
+    """For every document, counts and a digest of its secrets of known forms, and all its spans."""
+    samples = character_models.samples_from_corpus(_documents(spark, tables))
+    found = secret_scan.find_secrets(_texts(spark, tables), character_models.train_models(samples))
+    return _span_report(found, [rule.kind for rule in secret_scan.RULES])
+
+
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of every document repeat an earlier one, and a digest of the others."""
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
@@ -175,3 +195,58 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document's group of close copies, and whether it is the one that stays."""
     return near_dedup.find_near_duplicates(_texts(spark, tables), CLOSE_COPIES)
+
+
+def _grid_points(embeddings: DataFrame) -> DataFrame:
+    """``vec_id`` and the whole-number ``point`` of each usable embedding that the grid can hold."""
+
+    def on_grid(entry: Column) -> Column:
+        steps = GRID_STEPS * entry.cast("double")
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + GRID_ORIGIN)
+
+    point = computed_once(F.transform("embedding", on_grid)).alias("point")
+    return embeddings.select("vec_id", point).where(whitening.is_usable("point"))
+
+
+def _scaled_deviation(fitted: DataFrame, count: int) -> Column:
+    """A ``point``'s squared distance from the fitted mean, exact once scaled by ``count ** 2``."""
+    by_dimension = fitted.select(F.posexplode("point")).groupBy("pos").agg(F.try_sum("col"))
+    sums = F.lit([total for _, total in sorted(by_dimension.collect())]).cast("ARRAY<BIGINT>")
+    offsets = F.zip_with(
+        "point", sums, lambda own, total: F.try_subtract(F.try_multiply(own, F.lit(count)), total)
+    )
+    zero = F.lit(0).cast("long")
+    return F.aggregate(offsets, zero, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding's whitened coordinate along each of the leading components.
+
+    Embeddings are snapped to a grid, and the ``n`` distinct points are fitted, so that copies do
+    not tilt the directions. ``deviation`` is null where it exceeds 64 bits.
+    """
+    points = materialize(_grid_points(read_corpus_table(spark, tables, "embeddings")))
+    fitted = materialize(points.select("point").distinct())
+    model = whitening.fit_whitening(fitted, "point", COMPONENTS)
+    deviation = _scaled_deviation(fitted.where(F.size("point") == len(model.mean)), model.count)
+    return (
+        whitening.whiten(points, model, "point")
+        .withColumn("deviation", deviation)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("before", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("before") + 1).alias("component"),
+            F.lit(model.count).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(model.explained), "before").alias("explained"),
+            F.lit(whitening.identity_error(fitted, model, "point")).alias("identity_error"),
+        )
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents whose words best match each benchmark item, in any order of words."""
+    items = read_corpus_table(spark, tables, "benchmark").withColumnRenamed("item_id", "query_id")
+    hits = lexical_search.rank_documents(_texts(spark, tables), items)
+    return hits.withColumnRenamed("query_id", "item_id")

@@ -65,3 +65,33 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
        sha256(coalesce(text, '')) AS kept_sha256
 FROM worded LEFT JOIN kept USING (doc_id)
 """
+
+_TERMS = rf"unnest(regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_NEIGHBOURS = f"""
+WITH
+postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, {_TERMS} AS term FROM documents) GROUP BY ALL
+),
+lengths AS (
+    SELECT doc_id, 25 + 75 * sum(tf) * count(*) OVER () // sum(sum(tf)) OVER () AS length_percent
+    FROM postings GROUP BY doc_id
+),
+weights AS (
+    SELECT term, floor(
+        1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1))
+    )::BIGINT AS weight
+    FROM postings GROUP BY term
+),
+scores AS (
+    SELECT item_id, doc_id,
+           sum(weight * (1000000000 * tf // (1000 * tf + 8 * length_percent)))::BIGINT AS score
+    FROM (SELECT item_id, {_TERMS} AS term FROM benchmark)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

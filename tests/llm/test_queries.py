@@ -1,17 +1,21 @@
 """The corpus queries over the sample tables, against SQL, libraries and held-out labels."""
 
 import hashlib
+import math
 import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from factatlas.llm import queries, queries_sql
+from factatlas.llm.tables import CORPUS_TABLES
 from factatlas.llm.token_counts import ByteLevelBpe
 from tests.llm import naive
 from tests.llm.corpus import table_rows
+from tests.support.build import write_parquet
 from tests.support.compare import assert_rows, rows_of
 
 pytestmark = pytest.mark.slow
@@ -33,11 +37,13 @@ def texts(tables):
         pytest.param(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES, id="exact"),
         pytest.param(queries.near_duplicates, queries_sql.NEAR_DUPLICATES, id="near"),
         pytest.param(queries.repeated_passages, queries_sql.REPEATED_PASSAGES, id="passages"),
+        pytest.param(queries.benchmark_neighbours, queries_sql.BENCHMARK_NEIGHBOURS, id="search"),
     ],
 )
 def test_the_query_agrees_with_its_sql(spark, tables, query, sql):
     with duckdb.connect() as connection:
-        connection.read_parquet(str(tables / "documents.parquet")).create_view("documents")
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(str(tables / f"{name}.parquet")).create_view(name)
         expected = connection.sql(sql).to_arrow_table()
     found = query(spark, str(tables))
     assert found.columns == expected.column_names
@@ -111,3 +117,40 @@ def test_shards_are_even_and_their_slots_gapless(spark, tables, texts):
     counts = rows_of(placed.groupBy("shard").count())
     expected = [(shard, slot) for shard, count in counts for slot in range(count)]
     assert_rows(placed.select("shard", "slot"), expected)
+
+
+def test_secrets_hold_the_plain_matches_and_little_else(spark, tables, texts):
+    rows, added = rows_of(queries.leaked_secrets(spark, str(tables))), 0
+    assert len(rows) == len(texts)
+    for doc_id, *counts, digest, spans in rows:
+        known = naive.known_secrets(texts[doc_id])
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in known)
+        kinds = [kind for kind, _, _ in known]
+        assert counts == [kinds.count(kind) for kind in ("assign", "access", "hex")]
+        assert digest == hashlib.sha256(listed.encode()).hexdigest()
+        assert ",".join(span for span in spans.split(",") if "random" not in span) == listed
+        added += "random" in spans
+    assert added <= 0.002 * len(rows)
+
+
+def test_whitened_embeddings_are_those_of_the_dense_covariance(spark, tables, tmp_path):
+    rows = table_rows(tables, "embeddings", "vec_id", "embedding")
+    rows += [(10_000 + number, rows[0][1]) for number in range(250)]
+    spoilt = [(-n, [entry] * 64) for n, entry in enumerate([None, math.nan, math.inf], 2)]
+    schema = CORPUS_TABLES["embeddings"]
+    write_parquet(tmp_path / "embeddings.parquet", [*rows, *spoilt, (-1, None)], schema)
+    result = queries.whitened_embeddings(spark, str(tmp_path)).orderBy("vec_id", "component")
+    found = {name: np.reshape(own, (-1, 16)) for name, own in result.toArrow().to_pydict().items()}
+
+    ids, vectors = zip(*sorted(rows))
+    points = np.floor(64 * np.array(vectors)).astype(np.int64)
+    fitted = np.unique(points, axis=0)
+    variances, directions = np.linalg.eigh(np.cov(fitted.T, bias=True))
+    whitened = ((points - fitted.mean(axis=0)) @ directions / np.sqrt(variances))[:, :-17:-1]
+    whitened *= np.sign((whitened * found["whitened"]).sum(axis=0))
+    deviations = ((len(fitted) * points - fitted.sum(axis=0)) ** 2).sum(axis=1)
+    assert (found["vec_id"].T == ids).all() and (found["component"] == range(1, 17)).all()
+    assert (found["n"] == len(fitted)).all() and (found["deviation"].T == deviations).all()
+    assert np.allclose(found["whitened"], whitened, rtol=0, atol=1e-9)
+    assert np.allclose(found["explained"], variances[:-17:-1] / variances.sum(), rtol=1e-12)
+    assert 0 < found["identity_error"].max() < 1e-12

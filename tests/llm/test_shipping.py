@@ -6,7 +6,15 @@ import sys
 
 from pyspark.serializers import CloudPickleSerializer
 
-from factatlas.llm import decontamination, near_dedup, substring_dedup, token_counts, toxicity
+from factatlas.llm import (
+    decontamination,
+    lexical_search,
+    near_dedup,
+    substring_dedup,
+    token_counts,
+    toxicity,
+    whitening,
+)
 from factatlas.llm.span_tagger import SpanTagger
 from tests.llm.corpus import documents
 
@@ -34,6 +42,9 @@ def test_tasks_carry_all_their_code(spark, monkeypatch):
     decontamination.find_leaks(docs, docs.toDF("item_id", "text"))
     near_dedup.find_near_duplicates(docs)
     substring_dedup.remove_repeats(docs)
+    lexical_search.rank_documents(docs, docs.toDF("query_id", "text"))
+    vectors = spark.range(2).selectExpr("array(id) AS embedding")
+    whitening.whiten(vectors, whitening.fit_whitening(vectors))
 
     assert len(tasks) > 10
     command = [sys.executable, "-c", LOAD_WITHOUT_LIBRARY]
