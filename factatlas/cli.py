@@ -12,19 +12,20 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from factatlas.functions.text import Analyser
 from factatlas.operators.articles import drop_copies, drop_incomplete
 from factatlas.operators.extraction import page_records
 from factatlas.plans import answering, extraction, indexing, updates
 from factatlas.profiles import COUNTRY, SETTLEMENT, Profile
 from factatlas.queries.catalog import named_queries
 from factatlas.schemas import REQUESTS, REVISIONS, TABLES
-from factatlas.search import single
+from factatlas.search import completions, single
 from factatlas.search.answers import answer_line
 from factatlas.search.ranking import TOP_K
-from factatlas.search.requests import EXIT_LINE
+from factatlas.search.requests import EXIT_LINE, distinct_requests
 from factatlas.session import build_session
 from factatlas.sources import dumps, record_files
-from factatlas.sources.index_files import read_index
+from factatlas.sources.index_files import add_shortcuts, read_index
 from factatlas.sources.store import Store
 from factatlas.sources.workspace import scratch_scope
 from factatlas.streaming import alerts, pages, requests
@@ -58,6 +59,7 @@ ARGUMENTS = {
     "store": {"help": "the path at which the job keeps its tables"},
     "line": {"help": "a flag and a query in quotes, such as '-cap euro'"},
     "words": {"help": "the words to look for, in quotes"},
+    "typed": {"help": "what has been typed so far"},
     "requests": {"help": "Parquet files of search requests"},
     "revisions": {"help": "Parquet files of page revisions"},
     "searches": {"help": "Parquet files with search_id and query_text"},
@@ -72,6 +74,7 @@ ARGUMENTS = {
     },
     "--hits": {"type": _positive, "default": TOP_K, "help": "per query (default: %(default)s)"},
     "--any-syntax": {"action": "store_true", "help": "also answer queries that use syntax"},
+    "--unspaced": {"action": "store_true", "help": "find words inside Chinese and Japanese text"},
     "--with-index": {"action": "store_true", "help": "also keep an index of the records"},
     "--files-per-step": {"type": _positive, "default": extraction.FILES_PER_STEP},
     "--max-steps": {"type": _positive, "help": "stop after this many steps"},
@@ -154,10 +157,32 @@ def index_lines(spark: SparkSession, args: Namespace) -> None:
     indexing.index_record_lines(spark, args.folder, args.index)
 
 
-@_command("dump", "index")
+@_command("dump", "index", "--unspaced")
 def index_articles(spark: SparkSession, args: Namespace) -> None:
     """Index the full text of all articles of a dump."""
-    indexing.index_articles(_dump_articles(spark, args.dump), args.index)
+    analyser = Analyser.UNSPACED if args.unspaced else Analyser.WORDS
+    indexing.index_articles(_dump_articles(spark, args.dump), args.index, analyser)
+
+
+@_command("index")
+def tune_index(spark: SparkSession, args: Namespace) -> None:
+    """Add or renew the tables that let patterns and common words skip most of an index."""
+    add_shortcuts(spark, args.index)
+
+
+@_command("index", "requests")
+def build_completions(spark: SparkSession, args: Namespace) -> None:
+    """Save the table for 'complete' with an index, ranked by what the requests searched for."""
+    asked = distinct_requests(spark.read.schema(REQUESTS).parquet(args.requests), "session_id")
+    completions.write_completions(read_index(spark, args.index), asked, args.index)
+
+
+@_command("index", "typed")
+def complete(spark: SparkSession, args: Namespace) -> None:
+    """Print the best indexed words that begin like the last one typed."""
+    table = completions.read_completions(spark, args.index)
+    for offer in _by_rank(completions.complete(table, args.typed)):
+        print(offer.term)
 
 
 @_command("index", "line", "--hits")
@@ -184,7 +209,8 @@ def search_lines(spark: SparkSession, args: Namespace) -> None:
 def search_articles(spark: SparkSession, args: Namespace) -> None:
     """Print the titles of the best articles for some words, from a full-text index."""
     index = read_index(spark, args.index)
-    best = single.top_hits(single.search_terms(index, args.words), args.hits)
+    rank = single.best_word_hits if index.analyser is Analyser.UNSPACED else single.best_hits
+    best = rank(index, args.words, args.hits)
     for hit in _by_rank(single.fetch_documents(best, index.docs.select("doc_id", "title"))):
         print(hit.rank, hit.title, hit.score, sep="\t")
 

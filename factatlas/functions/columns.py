@@ -1,11 +1,16 @@
 """Small general-purpose expressions."""
 
+import heapq
 import json
 from collections.abc import Callable, Collection, Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every row that a scan cannot skip is tested against all ranges of its filter.
+MAX_RANGES = 200
+
 
 def digest(*columns: str) -> Column:
     """A 128-bit key for any values: short in shuffles, and the same when a task is retried."""
@@ -26,6 +31,28 @@ def is_one_of(column: str, texts: Collection[str]) -> Column:
     return F.expr(f"`{column}` IN ({literals})")
 
 
+def in_id_blocks(column: str, blocks: Collection[int], bits: int = 0) -> Column:
+    """Whether a whole number, less its low ``bits``, is one of some: in a form that skips pages.
+
+    Parquet tests the pages of a file against only the least and the greatest value of a long list,
+    but against each of many ranges. Too many ranges are joined across their narrowest gaps.
+    """
+    ordered = sorted(set(blocks))
+    if not ordered:
+        return F.lit(False)
+    gaps = {at: ordered[at] - ordered[at - 1] - 1 for at in range(1, len(ordered))}
+    cuts = sorted(heapq.nlargest(MAX_RANGES - 1, filter(gaps.get, gaps), gaps.get))
+    spans = (
+        (ordered[start] << bits, ((ordered[stop - 1] + 1) << bits) - 1)
+        for start, stop in pairwise([0, *cuts, len(ordered)])
+    )
+    # Only an equality is looked up in a Bloom filter.
+    tests = (f"= {low}" if low == high else f"BETWEEN {low} AND {high}" for low, high in spans)
+    roughly = " OR ".join(f"`{column}` {test}" for test in tests)
+    exactly = f"shiftright(bigint(`{column}`), {bits}) IN ({', '.join(map(str, ordered))})"
+    return F.expr(f"({roughly}) AND {exactly}")
+
+
 def computed_once(value: Column) -> Column:
     """A costly value that later filters and projections must reuse rather than repeat.
 
@@ -45,6 +72,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spliced(text: Column | str, pattern: str, replacements: Column | str) -> Column:
+    """A text with the items of an array in place of the matches of a pattern, one for each."""
+    gaps = F.split(text, pattern)
+    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
+def replace_matches(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
+    """Like ``regexp_replace``, with any expression of the matched text as its replacement."""
+    return spliced(text, pattern, F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite))
+
+
 def _running(values: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
     """Each pass doubles the stride. Appending item by item would take quadratic time."""
     passes = F.sequence(F.lit(0), F.log2(F.greatest(F.size(values), F.lit(1))).cast("int"))

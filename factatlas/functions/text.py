@@ -1,20 +1,43 @@
-"""Tokens, and the text form of typed facts."""
+"""Tokens, edit distances, and the text form of typed facts."""
 
 import math
+from enum import Enum
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from factatlas.functions.columns import let
 from factatlas.schemas import NUMERIC_FACTS
 
 # Runs of letters, marks and digits, which may be joined by single apostrophes or dots.
 # Possessive quantifiers keep the regex engine from recursing on very long tokens.
 TOKEN = r"[\p{L}\p{M}\p{N}_]++(?:['.][\p{L}\p{M}\p{N}_]++)*+"
 
+# The scripts in which each character is a token, and Katakana with its mark for long vowels.
+SINGLE_CHARACTER = r"\p{IsHan}\p{IsHiragana}"
+KATAKANA = r"\p{IsKatakana}\u30FC"
+SPACED = rf"[\p{{L}}\p{{M}}\p{{N}}_&&[^{SINGLE_CHARACTER}{KATAKANA}]]"
+
+
+class Analyser(Enum):
+    """A way to cut texts into tokens. An index cuts its documents and all queries by the same one.
+
+    ``WORDS`` takes a sentence without blanks for a single word. ``UNSPACED`` gives the same tokens
+    for other texts, but breaks Chinese and Japanese as Unicode's default word boundaries do: after
+    each Han or Hiragana character, and around each run of Katakana.
+    """
+
+    WORDS = TOKEN
+    UNSPACED = rf"[{SINGLE_CHARACTER}]|[{KATAKANA}]++|{SPACED}++(?:['.]{SPACED}++)*+"
+
+    def tokens(self, text: Column | str) -> Column:
+        """The lower-case tokens of a text, in order."""
+        return F.regexp_extract_all(F.lower(text), F.lit(self.value), 0)
+
 
 def tokens(text: Column | str) -> Column:
-    """The lower-case tokens of a text, in order. Documents and queries are cut alike."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    """The lower-case words of a text, in order."""
+    return Analyser.WORDS.tokens(text)
 
 
 def distinct_tokens(text: Column | str) -> Column:
@@ -22,6 +45,29 @@ def distinct_tokens(text: Column | str) -> Column:
     return F.array_distinct(tokens(text))
 
 
+def swap_distance(one: Column, other: Column, limit: int) -> Column:
+    """The edit distance of two texts if swapping neighbors is one edit; null above a small limit.
+
+    No character is edited twice. Some edit has to mend the first difference, so each of the four
+    kinds is tried there, and the rests are compared with one edit less.
+    """
+    if limit == 0:
+        return F.when(one == other, 0)
+
+    def from_difference(at: Column) -> Column:
+        def of_rests(taken: Column) -> Column:
+            rests = F.substr(one, at + taken[0]), F.substr(other, at + taken[1])
+            return swap_distance(*rests, limit - 1)
+
+        is_swap = F.substring(one, at, 2) == F.reverse(F.substring(other, at, 2))
+        # How many characters of either text a substitution, deletion, insertion or swap takes.
+        edits = F.array(F.lit([1, 1]), F.lit([1, 0]), F.lit([0, 1]), F.when(is_swap, F.lit([2, 2])))
+        return F.when(at == 0, 0).otherwise(F.array_min(F.transform(edits, of_rests)) + 1)
+
+    agreements = F.zip_with(F.split(one, ""), F.split(other, ""), F.equal_null)
+    return let(F.array_position(agreements, False).cast("int"), from_difference)
+
+
 def is_finite(number: Column | str) -> Column:
     """False for infinities, and for NaN, which Spark orders above them."""
     return F.abs(number) < math.inf

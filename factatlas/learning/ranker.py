@@ -49,7 +49,7 @@ def _graded_pairs_with_bm25(index: Index, judgments: DataFrame) -> DataFrame:
     """Each graded pair with its query's ``is_test`` and its ``bm25`` score, 0 without a match."""
     pairs = judged_pairs(judgments)
     queries = query_folds(pairs).drop("judged_pairs")
-    clauses = materialize(weigh(index, keyword_terms(queries)))
+    clauses = materialize(weigh(index, keyword_terms(queries, analyser=index.analyser)))
     by_query = clauses.groupBy("query_id").agg(
         F.collect_list(F.struct(*TERM, "weight")).alias("clauses")
     )

@@ -1,6 +1,6 @@
 """The sizes at which a job switches from its simplest plan to one made for large data.
 
-Each limit can be set as a Spark setting. None of them changes a result.
+Each limit can be set as a Spark setting. Only the last two decide what is refused or set aside.
 """
 
 from dataclasses import dataclass
@@ -26,7 +26,7 @@ HOT_KEY_ROWS = Limit("spark.factatlas.hotKeyRows", 100_000)
 # A saved table of up to this many bytes is counted or grouped by one task, without a shuffle.
 ONE_TASK_BYTES = Limit("spark.factatlas.oneTaskBytes", 1 << 20)
 
-# Up to this many search terms are written into the plan, where they prune files.
+# Up to this many search terms or ids are written into the plan, where they prune files.
 LITERAL_TERMS = Limit("spark.factatlas.literalTerms", 2_000)
 
 # Up to this many key hashes, of eight bytes each, are broadcast to thin out a join's input.
@@ -41,5 +41,15 @@ SHORT_LIST = Limit("spark.factatlas.shortList", 200)
 # A saved index gets one folder of terms for this many bytes of stored documents.
 BUCKET_BYTES = Limit("spark.factatlas.bucketBytes", 1 << 30)
 
+# A search can skip the postings of a large index in blocks of about this many documents.
+BLOCK_DOCUMENTS = Limit("spark.factatlas.blockDocuments", 1024)
+
+# Stored documents of up to this many bytes are read whole, rather than looked up by their ids.
+WHOLE_SCAN_BYTES = Limit("spark.factatlas.wholeScanBytes", 32 << 20)
+
 # A JSON line is built in memory, so writing a title with more records than this is refused.
 LINE_RECORDS = Limit("spark.factatlas.lineRecords", 1_000_000)
+
+# Templates that call each other twice grow exponentially. A page into which they would insert more
+# characters than this is reported and left unexpanded.
+INSERTED_CHARS = Limit("spark.factatlas.insertedChars", 50_000_000)

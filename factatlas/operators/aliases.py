@@ -48,19 +48,22 @@ def country_aliases(pages: DataFrame) -> DataFrame:
 
     A country is named by its title, its name fact, the titles of its redirects and the labels of
     the links to it. ``links`` counts the alias's links to this country and ``total_links`` those to
-    any page; ``countries`` is the number of countries that go by the alias.
+    any page; ``countries`` is the number of countries that go by the alias. ``is_name`` is false
+    where only link labels give the country this alias.
     """
     countries = materialize(drop_copies(page_records(pages, COUNTRY.only("name"))))
     redirects = redirect_targets(pages)
     linked = _link_counts(drop_incomplete(pages), redirects)
     own_names = countries.select("page_id", F.explode(F.array("title", "name")).alias("name"))
     redirect_names = redirects.join(pages, "page_id").select("target_id", "title")
-    named = own_names.union(redirect_names).select(_alias("name"), "page_id", F.lit(0))
+    names = own_names.union(redirect_names)
+    named = names.select(_alias("name"), "page_id", F.lit(0), F.lit(True))
     mentions = materialize(
-        linked.union(named)
+        linked.withColumn("is_name", F.lit(False))
+        .union(named)
         .where(F.col("alias") != "")
         .groupBy("alias", "page_id")
-        .agg(F.sum("links").alias("links"))
+        .agg(F.sum("links").alias("links"), F.bool_or("is_name").alias("is_name"))
     )
     aliases = materialize(lookup_join(mentions, countries.drop("name"), ["page_id"], "alias"))
     totals = (
@@ -71,5 +74,5 @@ def country_aliases(pages: DataFrame) -> DataFrame:
         .toDF("alias", "total_links", "countries")
     )
     return lookup_join(aliases, totals, ["alias"], "page_id").select(
-        "alias", "page_id", "title", "links", "total_links", "countries"
+        "alias", "page_id", "title", "links", "total_links", "countries", "is_name"
     )

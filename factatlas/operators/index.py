@@ -8,11 +8,16 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from factatlas.functions.columns import is_one_of
-from factatlas.limits import LITERAL_TERMS
+from factatlas.functions.columns import in_id_blocks, is_one_of
+from factatlas.functions.text import Analyser
+from factatlas.limits import WHOLE_SCAN_BYTES
+from factatlas.sources.tables import estimated_bytes, few_values, unsplit_if_small
 
 TERM = ("field", "term")
+TRIGRAM = ("field", "trigram")
+TABLES_BY_TERM = ("postings", "term_stats", "ceilings")
 
 # A term's bucket depends on this many leading characters, so a prefix search needs only one.
 BUCKET_PREFIX = 3
@@ -25,17 +30,29 @@ class FieldStats(NamedTuple):
     tokens: int = 0
 
 
-def with_bucket(rows: DataFrame, buckets: int) -> DataFrame:
-    """Add the ``bucket`` of each row's term."""
-    checksum = F.crc32(F.substring("term", 1, BUCKET_PREFIX))
+def with_bucket(rows: DataFrame, buckets: int, column: str = "term") -> DataFrame:
+    """Add the ``bucket`` of each row's term, or of another text."""
+    checksum = F.crc32(F.substring(column, 1, BUCKET_PREFIX))
     return rows.withColumn("bucket", (checksum % buckets).cast("int"))
 
 
-def few_terms(rows: DataFrame) -> list[str] | None:
-    """The distinct values of a ``term`` column, or None if they are too many to list."""
-    most = LITERAL_TERMS.of(rows.sparkSession)
-    found = rows.select("term").distinct().take(most + 1)
-    return [row.term for row in found] if len(found) <= most else None
+def has_numeric_ids(docs: DataFrame) -> bool:
+    """Whether ``doc_id`` is a whole number, so that documents can be skipped by ranges of it."""
+    return isinstance(docs.schema["doc_id"].dataType, IntegralType)
+
+
+def is_worth_pruning(docs: DataFrame) -> bool:
+    """Whether finding out which documents are wanted costs less than reading them all."""
+    return has_numeric_ids(docs) and estimated_bytes(docs) > WHOLE_SCAN_BYTES.of(docs.sparkSession)
+
+
+def documents_for(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """At least the documents of saved hits: just those, if they are few among many.
+
+    Their ids reach the scan. In a saved index that skips all pages but one for each hit.
+    """
+    ids = few_values(unsplit_if_small(hits), "doc_id") if is_worth_pruning(docs) else None
+    return docs if ids is None else docs.where(in_id_blocks("doc_id", set(ids) - {None}))
 
 
 @dataclass(frozen=True)
@@ -49,6 +66,9 @@ class Index:
         term_stats: ``field``, ``term``, its documents ``df`` and its occurrences ``total_tf``.
         field_stats: The totals of each indexed field.
         buckets: If more than one, postings and term statistics are partitioned by ``bucket``.
+        analyser: What cut the documents into tokens, and so has to cut the queries.
+        trigrams, ceilings: The tables of ``shortcuts``, if they were saved with the index.
+        block_bits: The ceilings' documents lie in one block if their ids differ only in these.
     """
 
     docs: DataFrame
@@ -56,6 +76,10 @@ class Index:
     term_stats: DataFrame
     field_stats: Mapping[str, FieldStats]
     buckets: int = 1
+    analyser: Analyser = Analyser.WORDS
+    trigrams: DataFrame | None = None
+    ceilings: DataFrame | None = None
+    block_bits: int = 0
 
     @property
     def spark(self) -> SparkSession:
@@ -71,17 +95,23 @@ class Index:
         most_tokens = max(stats.tokens for stats in self.field_stats.values())
         return max(round(math.log10(most_tokens + 1)) - 1, 3)
 
+    def _filtered(self, test: Column, *names: str) -> Self:
+        tables = {name: getattr(self, name) for name in names}
+        kept = {name: rows.where(test) for name, rows in tables.items() if rows is not None}
+        return replace(self, **kept)
+
     def where(self, test: Column) -> Self:
         """The same index with only the fields and terms that pass a test. Scores are unchanged."""
-        return replace(
-            self, postings=self.postings.where(test), term_stats=self.term_stats.where(test)
-        )
+        return self._filtered(test, *TABLES_BY_TERM, "trigrams")
+
+    def _is_bucket_of(self, texts: Collection[str]) -> Column:
+        buckets = {zlib.crc32(text[:BUCKET_PREFIX].encode()) % self.buckets for text in texts}
+        return F.col("bucket").isin(buckets)
 
     def _in_buckets_of(self, terms: Collection[str]) -> Self:
         if self.buckets == 1:
             return self
-        buckets = {zlib.crc32(term[:BUCKET_PREFIX].encode()) % self.buckets for term in terms}
-        return self.where(F.col("bucket").isin(buckets))
+        return self._filtered(self._is_bucket_of(terms), *TABLES_BY_TERM)
 
     def in_field(self, field: str) -> Self:
         """Only one field."""
@@ -96,7 +126,12 @@ class Index:
         index = self._in_buckets_of([prefix]) if len(prefix) >= BUCKET_PREFIX else self
         return index.where(F.col("term").startswith(prefix))
 
+    def with_trigrams(self, trigrams: Collection[str]) -> Self:
+        """Only the saved lists of these trigrams, by filters like those of ``with_terms``."""
+        is_listed = self._is_bucket_of(trigrams) & is_one_of("trigram", trigrams)
+        return self._filtered(is_listed, "trigrams")
+
     def pruned_for(self, rows: DataFrame) -> Self:
         """At least the terms in ``rows``: just those, if the index is large and they are few."""
-        terms = few_terms(rows) if self.buckets > 1 else None
+        terms = few_values(rows, "term") if self.buckets > 1 else None
         return self if terms is None else self.with_terms(terms)

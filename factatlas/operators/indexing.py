@@ -10,19 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.functions.columns import computed_once, is_one_of, items_from
-from factatlas.functions.text import tokens
+from factatlas.functions.text import Analyser
 from factatlas.operators.documents import COUNTRY_FIELDS, to_fields
 from factatlas.operators.index import TERM, FieldStats, Index
 from factatlas.skew.hot_keys import HotKeys
 from factatlas.sources.workspace import materialize
 
 
-def tokenize(fields: DataFrame) -> DataFrame:
+def tokenize(fields: DataFrame, analyser: Analyser = Analyser.WORDS) -> DataFrame:
     """One row per token of ``to_fields`` rows, with its position from 0."""
-    return fields.select("doc_id", "field", F.posexplode(tokens("value")).alias("pos", "term"))
+    found = F.posexplode(analyser.tokens("value")).alias("pos", "term")
+    return fields.select("doc_id", "field", found)
 
 
-def build_postings(fields: DataFrame) -> DataFrame:
+def build_postings(fields: DataFrame, analyser: Analyser = Analyser.WORDS) -> DataFrame:
     """One row per term of each ``to_fields`` row, with count, field length and positions."""
     found, borders, dl = F.col("occurrences"), F.col("borders"), F.col("dl")
 
@@ -36,8 +37,9 @@ def build_postings(fields: DataFrame) -> DataFrame:
         return F.slice(found, borders[i] + 1, stop - borders[i])
 
     # Sorting puts the occurrences of each term next to each other, as one run.
+    by_term = F.sort_array(F.transform(analyser.tokens("value"), occurrence))
     return (
-        fields.withColumn("occurrences", F.sort_array(F.transform(tokens("value"), occurrence)))
+        fields.withColumn("occurrences", by_term)
         .withColumn("dl", F.size(found))
         .withColumn("borders", F.filter(F.sequence(F.lit(0), dl), is_border))
         .withColumn("run", F.explode(F.transform(items_from(borders, 2), run_before)))
@@ -52,9 +54,11 @@ def build_postings(fields: DataFrame) -> DataFrame:
     )
 
 
-def invert(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> DataFrame:
+def invert(
+    docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS, analyser: Analyser = Analyser.WORDS
+) -> DataFrame:
     """The postings of the given text columns of documents."""
-    return build_postings(to_fields(docs, fields))
+    return build_postings(to_fields(docs, fields), analyser)
 
 
 def term_stats(postings: DataFrame) -> DataFrame:
@@ -83,20 +87,29 @@ def field_totals(postings: DataFrame, fields: Sequence[str]) -> dict[str, FieldS
     return {field: found.get(field, FieldStats()) for field in fields}
 
 
-def _scratch_index(docs: DataFrame, postings: DataFrame, fields: Sequence[str]) -> Index:
+def _scratch_index(
+    docs: DataFrame, postings: DataFrame, fields: Sequence[str], analyser: Analyser
+) -> Index:
     saved = materialize(postings)
-    return Index(docs, saved, term_stats(saved), field_totals(saved, fields))
+    return Index(docs, saved, term_stats(saved), field_totals(saved, fields), analyser=analyser)
 
 
-def build_index(docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> Index:
+def build_index(
+    docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS, analyser: Analyser = Analyser.WORDS
+) -> Index:
     """Index text columns of any table with a unique ``doc_id``, for use within one job.
 
     Only the postings are written, to scratch space. ``write_index`` saves an index for good.
     """
-    return _scratch_index(docs, invert(docs, fields), fields)
+    return _scratch_index(docs, invert(docs, fields, analyser), fields, analyser)
 
 
-def build_partial_index(docs: DataFrame, fields: Sequence[str], terms: Collection[str]) -> Index:
+def build_partial_index(
+    docs: DataFrame,
+    fields: Sequence[str],
+    terms: Collection[str],
+    analyser: Analyser = Analyser.WORDS,
+) -> Index:
     """Like ``build_index``, for searches that are known beforehand to use only a few terms.
 
     All texts are read and count towards the statistics, so scores are those of the whole index.
@@ -106,7 +119,7 @@ def build_partial_index(docs: DataFrame, fields: Sequence[str], terms: Collectio
     is_needed = is_one_of("term", terms) | (F.col("pos") == 0)
     postings = (
         to_fields(docs, fields)
-        .withColumn("words", computed_once(tokens("value")))
+        .withColumn("words", computed_once(analyser.tokens("value")))
         .withColumn("dl", F.size("words").cast("long"))
         .select("doc_id", "field", "dl", F.posexplode("words").alias("pos", "term"))
         .where(is_needed)
@@ -114,7 +127,8 @@ def build_partial_index(docs: DataFrame, fields: Sequence[str], terms: Collectio
         .agg(F.sort_array(F.collect_set("pos")).alias("positions"))
         .withColumn("tf", F.size("positions").cast("long"))
     )
-    return _scratch_index(docs.dropDuplicates(["doc_id"]), postings, fields).with_terms(terms)
+    index = _scratch_index(docs.dropDuplicates(["doc_id"]), postings, fields, analyser)
+    return index.with_terms(terms)
 
 
 def postings_with_df(index: Index) -> DataFrame:

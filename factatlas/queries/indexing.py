@@ -1,13 +1,16 @@
 """Search documents, tokens, postings, statistics and saved indexes."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from factatlas.operators import index_reports, indexing
 from factatlas.operators.documents import COUNTRY_FIELDS, to_fields
 from factatlas.plans.indexing import index_articles, index_records
 from factatlas.queries import inputs
-from factatlas.search.bm25 import idf
+from factatlas.search.bm25 import idf, impact
 from factatlas.sources.index_files import read_index
+from factatlas.sources.index_tables import IndexTables
 from factatlas.sources.workspace import work_folder
 
 
@@ -32,6 +35,22 @@ def term_statistics(spark: SparkSession, tables: str) -> DataFrame:
     return index.term_stats.withColumn("idf", idf(index))
 
 
+def term_trigrams(spark: SparkSession, tables: str) -> DataFrame:
+    """The saved lists that lead from any three characters to the content terms that hold them."""
+    return inputs.index_with_shortcuts(spark, tables).trigrams.select("trigram", "term", "df")
+
+
+def posting_weights(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as a sparse vector of BM25 weights, read from bucketed tables."""
+    bucketed = IndexTables(spark, f"countries_{uuid.uuid4().hex}")
+    index = inputs.country_index(spark, tables)
+    bucketed.write(index, work_folder(spark, "index-tables"))
+    weight = (idf(index) * impact(index)).alias("weight")
+    weights = bucketed.postings_with_stats().select("doc_id", "term", weight)
+    bucketed.forget()
+    return weights
+
+
 def field_statistics(spark: SparkSession, tables: str) -> DataFrame:
     """Documents, vocabulary and lengths per field."""
     return index_reports.field_report(inputs.documents(spark, tables))

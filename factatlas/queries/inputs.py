@@ -14,7 +14,7 @@ from factatlas.plans.indexing import index_for_queries
 from factatlas.profiles import COUNTRY, Profile
 from factatlas.schemas import FACTS
 from factatlas.search.requests import distinct_requests
-from factatlas.sources.index_files import write_index
+from factatlas.sources.index_files import add_shortcuts, read_index, write_index
 from factatlas.sources.tables import read_table, spread
 from factatlas.sources.workspace import work_folder
 
@@ -84,6 +84,14 @@ def save_country_index(
     return path
 
 
+def index_with_shortcuts(spark: SparkSession, tables: str) -> Index:
+    """A saved index of the content that has its trigrams and ceilings, whatever its size."""
+    path = save_country_index(spark, tables)
+    if read_index(spark, path).trigrams is None:
+        add_shortcuts(spark, path)
+    return read_index(spark, path)
+
+
 def article_index(spark: SparkSession, tables: str, queries: DataFrame) -> Index:
     """An index of the full text of all articles, for one job, that can answer the queries."""
     return index_for_queries(article_documents(articles(spark, tables)), queries)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factatlas.operators import aliases, links
+from factatlas.operators import aliases, links, mentions
 from factatlas.queries import inputs
 
 
@@ -40,4 +40,9 @@ def link_capitals_to_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def build_country_aliases(spark: SparkSession, tables: str) -> DataFrame:
     """Every name that titles, redirects and links give a country, and how ambiguous it is."""
-    return aliases.country_aliases(inputs.pages(spark, tables))
+    return aliases.country_aliases(inputs.pages(spark, tables)).drop("is_name")
+
+
+def link_country_mentions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every place where an article names a country, linked or not, and the country it means."""
+    return mentions.country_mentions(inputs.pages(spark, tables)).drop("length")

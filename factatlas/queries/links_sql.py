@@ -8,6 +8,7 @@ from factatlas.queries.extraction_sql import (
     SETTLEMENT_RECORDS,
     VERDICT,
 )
+from factatlas.queries.indexing_sql import ARTICLE_FIELDS, tokens_of
 
 
 def _as_titles(written: str) -> str:
@@ -93,7 +94,7 @@ CAPITAL_PAGES = f"""
     WHERE capital IS NOT NULL
 """
 
-COUNTRY_ALIASES = rf"""
+ALIASES_WITH_ORIGIN = rf"""
     WITH redirects AS MATERIALIZED ({REDIRECT_TARGETS}),
     countries AS MATERIALIZED ({DUMP_RECORDS}),
     written AS (
@@ -112,7 +113,8 @@ COUNTRY_ALIASES = rf"""
         UNION ALL SELECT unnest([title, name]), page_id, 0 FROM countries
         UNION ALL SELECT title, target_id, 0 FROM redirects JOIN ({PAGES}) USING (page_id)
     ), counted AS (
-        SELECT alias, page_id, sum(links) AS own, sum(sum(links)) OVER (PARTITION BY alias) AS total
+        SELECT alias, page_id, min(links) = 0 AS is_name, sum(links) AS own,
+               sum(sum(links)) OVER (PARTITION BY alias) AS total
         FROM (
             SELECT page_id, links, array_to_string(regexp_extract_all(
                 lower(name), '[\pL\pM\pN_]+(?:[''.][\pL\pM\pN_]+)*'), ' ') AS alias
@@ -121,6 +123,35 @@ COUNTRY_ALIASES = rf"""
         WHERE alias <> '' AND page_id IS NOT NULL GROUP BY alias, page_id
     )
     SELECT alias, page_id, title, own::BIGINT AS links, total::BIGINT AS total_links,
-           count(*) OVER (PARTITION BY alias) AS countries
+           count(*) OVER (PARTITION BY alias) AS countries, is_name
     FROM counted JOIN countries USING (page_id)
 """
+COUNTRY_ALIASES = f"SELECT * EXCLUDE (is_name) FROM ({ALIASES_WITH_ORIGIN})"
+
+COUNTRY_MENTIONS = f"""
+    WITH RECURSIVE meanings AS MATERIALIZED (
+        SELECT DISTINCT ON (alias) alias, page_id AS country_id, title AS country_title,
+               count(*) OVER (PARTITION BY alias) AS candidates
+        FROM ({ALIASES_WITH_ORIGIN}) WHERE is_name ORDER BY links DESC, page_id
+    ), longest AS MATERIALIZED (
+        SELECT page_id, start AS pos, arg_max(alias, size) AS alias, start + max(size) AS resume
+        FROM (
+            SELECT doc_id AS page_id, (pos - place + 1)::INT AS start, alias, size
+            FROM (SELECT alias, len(words) AS size, generate_subscripts(words, 1) AS place,
+                         unnest(words) AS term
+                  FROM (SELECT alias, string_split(alias, ' ') AS words FROM meanings))
+            JOIN ({tokens_of(ARTICLE_FIELDS)}) USING (term)
+            GROUP BY ALL HAVING count(*) = size
+        )
+        GROUP BY page_id, start
+    ), steps AS MATERIALIZED (
+        SELECT own.page_id, own.pos, later.pos AS next_pos
+        FROM longest own
+        ASOF JOIN longest later ON own.page_id = later.page_id AND own.resume <= later.pos
+    ), taken AS (
+        SELECT page_id, min(pos) AS pos FROM longest GROUP BY page_id
+        UNION ALL SELECT page_id, next_pos FROM taken JOIN steps USING (page_id, pos)
+    )
+    SELECT page_id, pos, alias, country_id, country_title, candidates
+    FROM taken JOIN longest USING (page_id, pos) JOIN meanings USING (alias)
+"""

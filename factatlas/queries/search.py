@@ -9,7 +9,7 @@ from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.operators.indexing import build_partial_index
 from factatlas.plans import answering
 from factatlas.queries import inputs
-from factatlas.search import answers, batch, evaluation, forms, single
+from factatlas.search import answers, batch, closeness, completions, evaluation, forms, single
 from factatlas.search.facets import facet_counts
 from factatlas.search.numeric import numeric_range_hits
 from factatlas.search.phrases import phrases_in_context
@@ -24,6 +24,7 @@ from factatlas.sources.workspace import work_folder
 
 SAMPLE_LINE = "-cap zorvel"
 SAMPLE_QUERY = "Zorvel crown, port CROWN"
+COMMON_WORD = "language"
 
 
 def dump_to_answers(spark: SparkSession, tables: str, line: str = SAMPLE_LINE) -> DataFrame:
@@ -68,7 +69,16 @@ def search_terms(
 ) -> DataFrame:
     """The best countries for one keyword query, by BM25 on a saved index."""
     index = read_index(spark, inputs.save_country_index(spark, tables))
-    best = single.fetch_documents(single.top_hits(single.search_terms(index, query), k), index.docs)
+    best = single.fetch_documents(single.best_hits(index, query, k), index.docs)
+    return best.select("rank", "doc_id", "country_name", "score")
+
+
+def search_common_word(
+    spark: SparkSession, tables: str, query: str = COMMON_WORD, k: int = TOP_K
+) -> DataFrame:
+    """The best countries for a word that most hold, from only the blocks that can have one."""
+    index = inputs.index_with_shortcuts(spark, tables)
+    best = single.fetch_documents(single.best_hits(index, query, k), index.docs)
     return best.select("rank", "doc_id", "country_name", "score")
 
 
@@ -118,11 +128,23 @@ def search_regex(spark: SparkSession, tables: str) -> DataFrame:
     return _hits(spark, tables, forms.REGEX, batch.regex_hits)
 
 
+def search_word_parts(spark: SparkSession, tables: str) -> DataFrame:
+    """For all requests of one word, the countries that hold it within a longer term."""
+    requests = forms.of_form(inputs.requests(spark, tables), forms.WORD_PART)
+    index = inputs.index_with_shortcuts(spark, tables)
+    return answers.hits_per_request(index, requests, batch.word_part_hits)
+
+
 def search_fuzzy(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``mirra~1``."""
     return _hits(spark, tables, forms.FUZZY, batch.fuzzy_hits)
 
 
+def search_by_closeness(spark: SparkSession, tables: str) -> DataFrame:
+    """The hits of all requests like ``uero~1`` or ``"port mira"~2``, the closest ones first."""
+    return _hits(spark, tables, f"{forms.FUZZY}|{forms.NEAR}", closeness.closest_hits)
+
+
 def search_range(spark: SparkSession, tables: str) -> DataFrame:
     """The hits of all requests like ``name:[a TO c}``, compared as text."""
     return _hits(spark, tables, forms.RANGE, batch.range_hits, COUNTRY_FIELDS)
@@ -189,6 +211,15 @@ def suggest_spellings(spark: SparkSession, tables: str) -> DataFrame:
     return spelling_suggestions(inputs.country_index(spark, tables), inputs.requests(spark, tables))
 
 
+def build_query_completions(
+    spark: SparkSession, tables: str, k: int = completions.COMPLETIONS
+) -> DataFrame:
+    """The saved type-ahead table: the best indexed words for each beginning of one."""
+    path, requests = work_folder(spark, "completions"), inputs.requests(spark, tables, "session_id")
+    completions.write_completions(inputs.country_index(spark, tables), requests, path, k)
+    return completions.read_completions(spark, path)
+
+
 def query_log_report(spark: SparkSession, tables: str) -> DataFrame:
     """What users search for, how often, and which queries find nothing."""
     requests = inputs.requests(spark, tables, "session_id", "requested_at")

@@ -115,6 +115,18 @@ TERM_HITS = f"""
     SELECT rank, doc_id, country_name, score FROM ({SAMPLE_HITS}) JOIN ({DOCUMENTS}) USING (doc_id)
 """
 
+COMMON_WORD_HITS = f"""
+    SELECT rank, doc_id, country_name, score
+    FROM ({best_matches("language", CONTENT_INDEX)}) JOIN ({DOCUMENTS}) USING (doc_id)
+"""
+
+POSTING_WEIGHTS = f"SELECT doc_id, term, {bm25()} AS weight FROM ({CONTENT_INDEX})"
+
+TERM_TRIGRAMS = f"""
+    SELECT DISTINCT ('^' || term || '$')[place:place + 2] AS trigram, term, df
+    FROM (SELECT *, unnest(range(1, length(term) + 1)) AS place FROM ({CONTENT_TERMS}))
+"""
+
 FIELD_WORDS = f"""
     SELECT request_id, split_part(query, ':', 1) AS field,
            unnest({tokens("split_part(query, ':', 2)")}) AS term
@@ -196,6 +208,13 @@ REGEX_HITS = _constant_hits(
     "regexp_full_match(term, query[2:-2])",
 )
 
+WORD_PART_HITS = _constant_hits(
+    f"""
+    SELECT *, 'content' AS field, {tokens("query")}[1] AS word FROM ({_asking(r"[\pL\pN]{3,}")})
+    """,
+    "contains(term, word) AND term <> word",
+)
+
 
 def _ranges(field: str, bound: str) -> str:
     form = rf"{field}([\[{{])({bound}) TO ({bound})([\]}}])"
@@ -273,6 +292,24 @@ ARTICLE_PHRASE_HITS = f"""
     JOIN (SELECT doc_id, {tokens("value")} AS words FROM ({ARTICLE_FIELDS})) USING (doc_id)
 """
 
+
+def unspaced_hits(fields: str, searches: str) -> str:
+    """The best hits of searches whose words, like the fields, may be in scripts without blanks."""
+
+    def spaced(text: str) -> str:
+        return rf"regexp_replace({text}, '[\p{{Han}}\p{{Hiragana}}]|[\p{{Katakana}}ー]+', ' \0 ', 'g')"
+
+    words = f"""
+        SELECT search_id, generate_subscripts(pieces, 1) AS word_no,
+               {spaced("unnest(pieces)")} AS query
+        FROM (SELECT search_id, string_split(query, ' ') AS pieces FROM ({searches}))
+    """
+    index = postings_of(f"SELECT doc_id, field, {spaced('value')} AS value FROM ({fields})")
+    matches = _phrase_matches(words, index, "search_id, word_no")
+    summed = f"SELECT search_id, doc_id, sum(score) AS score FROM ({matches}) GROUP BY ALL"
+    return _ranked(summed, "search_id")
+
+
 CORPUS_HITS = best_matches(
     "ther thon des", postings_of("SELECT doc_id, 'text' AS field, text AS value FROM documents")
 )
@@ -313,6 +350,25 @@ SPELLING_SUGGESTIONS = f"""
     ORDER BY distance, df DESC, term
 """
 
+QUERY_COMPLETIONS = f"""
+    SELECT typed,
+           (row_number() OVER (PARTITION BY typed ORDER BY sessions DESC, df DESC, term))::INT
+               AS rank,
+           term, sessions, df, count(*) OVER (PARTITION BY typed) AS candidates
+    FROM (
+        SELECT unnest([term[:n + 1] FOR n IN range(length(term))]) AS typed, term, df,
+               coalesce(searchers, 0) AS sessions
+        FROM ({CONTENT_TERMS})
+        LEFT JOIN (
+            SELECT term, count(DISTINCT session_id) AS searchers
+            FROM (SELECT session_id, unnest({tokens("query")}) AS term
+                  FROM ({PLAIN_REQUESTS}) JOIN search_requests USING (request_id))
+            GROUP BY term
+        ) USING (term)
+    )
+    QUALIFY rank <= 5
+"""
+
 QUERY_LOG = f"""
     WITH asked AS MATERIALIZED (
         SELECT {tokens("query")} AS words, count(DISTINCT request_id) AS requests,

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factatlas.operators.index import Index
+from factatlas.operators.index import Index, documents_for
 from factatlas.search import batch, forms, single
 from factatlas.search.compound import compound_hits
 from factatlas.search.ranking import TOP_K
@@ -43,7 +43,7 @@ def _answers(index: Index, requests: DataFrame, hits: DataFrame) -> DataFrame:
     # Saved first, so that Spark sees if the hits are few and then leaves the documents in place.
     asked = materialize(counted.join(_distinct_asks(requests), "query_id"))
     # The same few documents lead all queries for a common word.
-    fetched = lookup_join(asked, index.docs, ["doc_id"], "query_id")
+    fetched = lookup_join(asked, documents_for(index.docs, asked), ["doc_id"], "query_id")
     return project_answer(fetched).select(*ASK, *ANSWER_COLUMNS)
 
 
@@ -53,7 +53,8 @@ def hits_per_request(
     """Run a search of ``factatlas.search.batch`` and list its hits for every usable request."""
     usable = materialize(usable_requests(requests).select("request_id", "query_id", "query"))
     listed = hand_out(usable, search(index, distinct_queries(usable), k), ["query_id"], k)
-    return listed.select("request_id", "rank", "doc_id", "score")
+    shown = ["request_id", "rank", "doc_id", "distance", "score"]
+    return listed.select([column for column in shown if column in listed.columns])
 
 
 def search_batch(index: Index, requests: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -140,11 +141,11 @@ def answer_line(index: Index, line: str, k: int = TOP_K) -> DataFrame:
     if asked.status != "ok":
         raise ValueError(f"Cannot answer {line!r}: {asked.status.replace('_', ' ')}.")
     if asked.plain:
-        hits = single.search_terms(index, asked.query)
+        hits = single.best_hits(index, asked.query, k)
     else:
         clauses = materialize(query_clauses(request.select("query_id", "query")))
         if error := clauses.agg(F.max("error")).first()[0]:
             raise ValueError(f"Cannot answer {line!r}: {error}.")
-        hits = compound_hits(index, clauses, k)
-    best = single.fetch_documents(single.top_hits(hits, k), index.docs)
+        hits = single.top_hits(compound_hits(index, clauses, k), k)
+    best = single.fetch_documents(hits, index.docs)
     return drop_empty_answers(project_answer(best, asked.flag)).select(ANSWER_COLUMNS)

@@ -7,7 +7,7 @@ Each takes distinct rows of ``query_id`` and ``query``, answers those of its own
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.text import distinct_tokens, tokens
+from factatlas.functions.text import Analyser
 from factatlas.operators.documents import DEFAULT_FIELD
 from factatlas.operators.index import Index
 from factatlas.search import dictionary, forms, spelling
@@ -28,11 +28,13 @@ def _on_content(queries: DataFrame, form: str) -> DataFrame:
     return forms.of_form(queries, form).withColumn("field", F.lit(DEFAULT_FIELD))
 
 
-def keyword_terms(queries: DataFrame, field: str = DEFAULT_FIELD) -> DataFrame:
+def keyword_terms(
+    queries: DataFrame, field: str = DEFAULT_FIELD, analyser: Analyser = Analyser.WORDS
+) -> DataFrame:
     """Queries taken as plain words: one row per distinct term, with its repeats as ``boost``."""
     repeats = F.size("words") - F.size(F.array_remove("words", F.col("term")))
     return (
-        queries.select("query_id", tokens("query").alias("words"))
+        queries.select("query_id", analyser.tokens("query").alias("words"))
         .withColumn("term", F.explode(F.array_distinct("words")))
         .select("query_id", F.lit(field).alias("field"), "term", repeats.alias("boost"))
     )
@@ -42,7 +44,7 @@ def keyword_hits(
     index: Index, queries: DataFrame, k: int = TOP_K, field: str = DEFAULT_FIELD
 ) -> DataFrame:
     """``port crown``: documents with any of the words, by BM25. No character is special."""
-    return top_for_terms(index.in_field(field), keyword_terms(queries, field), k)
+    return top_for_terms(index.in_field(field), keyword_terms(queries, field, index.analyser), k)
 
 
 def field_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -50,7 +52,7 @@ def field_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     terms = forms.of_form(queries, forms.FIELD).select(
         "query_id",
         forms.named_field().alias("field"),
-        F.explode(tokens(F.substring_index("query", ":", -1))).alias("term"),
+        F.explode(index.analyser.tokens(F.substring_index("query", ":", -1))).alias("term"),
         F.lit(1).alias("boost"),
     )
     return top_for_terms(index, terms, k)
@@ -107,24 +109,30 @@ def grouped_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     return compound_hits(index.in_field(DEFAULT_FIELD), materialize(clauses), k)
 
 
-def _quoted_hits(index: Index, queries: DataFrame, k: int) -> DataFrame:
-    phrases = queries.select(
+def phrases_of(queries: DataFrame, form: str, analyser: Analyser) -> DataFrame:
+    """The queries of a quoted form, as the ``words`` and ``slop`` of phrases in the content."""
+    return _on_content(queries, form).select(
         "query_id",
         "field",
-        tokens(F.substring_index("query", '"', 2)).alias("words"),
+        analyser.tokens(F.substring_index("query", '"', 2)).alias("words"),
         F.regexp_extract("query", r"~([0-9]+)\z", 1).try_cast("double").alias("slop"),
     )
-    return rank_hits(phrase_matches(index.in_field(DEFAULT_FIELD), phrases).drop("starts"), k)
+
+
+def _quoted_hits(index: Index, queries: DataFrame, form: str, k: int) -> DataFrame:
+    phrases = phrases_of(queries, form, index.analyser)
+    matches = phrase_matches(index.in_field(DEFAULT_FIELD), phrases)
+    return rank_hits(matches.select(*PAIR, "score"), k)
 
 
 def phrase_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``"port mira"``: words next to each other, in order."""
-    return _quoted_hits(index, _on_content(queries, forms.PHRASE), k)
+    return _quoted_hits(index, queries, forms.PHRASE, k)
 
 
 def near_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``"port mira"~2``: words that may move by the slop; swapping two of them takes 2."""
-    return _quoted_hits(index, _on_content(queries, forms.NEAR), k)
+    return _quoted_hits(index, queries, forms.NEAR, k)
 
 
 def _pattern_hits(index: Index, patterns: DataFrame, k: int) -> DataFrame:
@@ -144,6 +152,12 @@ def regex_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     return _pattern_hits(index, _on_content(queries, forms.REGEX).withColumn("regex", regex), k)
 
 
+def word_part_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``land``: the longer terms that hold a word of three or more characters, all with score 1."""
+    regex = F.format_string(".+%1$s.*|%1$s.+", F.lower("query"))
+    return _pattern_hits(index, _on_content(queries, forms.WORD_PART).withColumn("regex", regex), k)
+
+
 def range_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """``name:[a TO c}``: terms between bounds, compared as text, all with score 1."""
     ranges = forms.of_form(queries, forms.RANGE).withColumns(
@@ -152,18 +166,24 @@ def range_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     return dictionary.range_holders(index, ranges, k).withColumn("score", F.lit(1.0))
 
 
-def fuzzy_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``mirra~1``: the terms closest to a word, searched as if they had been typed."""
-    index = index.in_field(DEFAULT_FIELD)
+def fuzzy_words(queries: DataFrame) -> DataFrame:
+    """The fuzzy queries, as a ``word`` in the content and the ``edits`` that it allows."""
     word, edits = (F.get(F.split("query", "~"), side) for side in (0, 1))
-    words = _on_content(queries, forms.FUZZY).select(
+    return _on_content(queries, forms.FUZZY).select(
         "query_id",
         "field",
         F.lower(word).alias("word"),
         F.coalesce(edits.try_cast("int"), F.lit(spelling.MAX_EDITS)).alias("edits"),
-        F.lit(1).alias("boost"),
     )
-    return top_for_terms(index, spelling.fuzzy_terms(index, words), k)
+
+
+def fuzzy_hits(index: Index, queries: DataFrame, k: int = TOP_K, swaps: bool = False) -> DataFrame:
+    """``mirra~1``: the terms closest to a word, searched as if they had been typed.
+
+    With ``swaps``, exchanging two neighboring letters is one edit instead of two.
+    """
+    index, words = index.in_field(DEFAULT_FIELD), fuzzy_words(queries).withColumn("boost", F.lit(1))
+    return top_for_terms(index, spelling.fuzzy_terms(index, words, swaps), k)
 
 
 def _first_documents(index: Index, count: int) -> DataFrame:
@@ -190,7 +210,7 @@ def all_except_hits(index: Index, queries: DataFrame, k: int = TOP_K) -> DataFra
     all_places = F.sequence(F.lit(0), F.lit(reach - 1))
     free_places = F.array_except(all_places, F.flatten(F.collect_list("places")))
     excluded = forms.of_form(queries, forms.ALL_EXCEPT).withColumn(
-        "term", F.explode_outer(distinct_tokens("query"))
+        "term", F.explode_outer(F.array_distinct(index.analyser.tokens("query")))
     )
     tried = materialize(
         lookup_join(excluded, places_by_term, ["term"], "query_id", "left")

@@ -20,11 +20,16 @@ def idf(index: Index) -> Column:
     return F.ln(1 + (n - df + 0.5) / (df + 0.5))
 
 
+def mean_length(index: Index) -> Column:
+    """The mean number of tokens in the row's ``field``, over the documents that have any."""
+    lengths = {field: s.tokens / s.docs for field, s in index.field_stats.items() if s.docs}
+    return look_up(lengths, "field", "DOUBLE")
+
+
 def impact(index: Index, k1: Column | float = K1, b: Column | float = B) -> Column:
     """How strongly the row's ``tf`` counts in a ``field`` of length ``dl``; between 0 and 1."""
-    lengths = {field: s.tokens / s.docs for field, s in index.field_stats.items() if s.docs}
-    tf, avgdl = F.col("tf"), look_up(lengths, "field", "DOUBLE")
-    return tf / (tf + k1 * (1 - b + b * F.col("dl") / avgdl))
+    tf = F.col("tf")
+    return tf / (tf + k1 * (1 - b + b * F.col("dl") / mean_length(index)))
 
 
 def rounded(score: Column) -> Column:

@@ -54,7 +54,7 @@ def nearly_best_hits(
 
     This is max-score pruning (Turtle and Flood, 1995) with a raised threshold.
     """
-    terms = keyword_terms(queries, field)
+    terms = keyword_terms(queries, field, index.analyser)
     index = index.in_field(field).pruned_for(terms)
     clauses = materialize(weigh(index, terms))
     lists = prefilter(term_lists(index), clauses, TERM)

@@ -94,7 +94,7 @@ def ranking_quality(index: Index, judgments: DataFrame) -> DataFrame:
 
 def _hits_per_setting(index: Index, queries: DataFrame, each_setting: Column) -> DataFrame:
     """Search under all settings in one batch, each as if it had an index of its own."""
-    terms = materialize(weigh(index, keyword_terms(queries)))
+    terms = materialize(weigh(index, keyword_terms(queries, analyser=index.analyser)))
     clauses = terms.select("*", each_setting).withColumn("query_id", F.struct("query_id", *SETTING))
     key = [*TERM, *SETTING]
     lists = (

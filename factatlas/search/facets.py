@@ -30,7 +30,7 @@ def _disjoint_parts(index: Index, queries: DataFrame) -> DataFrame:
     any_of = F.when(last == rare, F.slice("terms", 1, rare)).otherwise(F.slice("terms", last, 1))
     none_of = items_from("terms.term", last + 1)
     return materialize(
-        weigh(index, keyword_terms(queries))
+        weigh(index, keyword_terms(queries, analyser=index.analyser))
         .groupBy("query_id")
         .agg(
             F.sort_array(F.collect_list(F.struct("size", "term"))).alias("terms"),

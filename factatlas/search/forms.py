@@ -20,6 +20,7 @@ PHRASE = r'"[^"]*"'
 NEAR = r'"[^"]*"~[0-9]+'
 WILDCARD = r"[\p{L}\p{N}]++[*?][\p{L}\p{N}*?]*"
 REGEX = r"/[^/]*/"
+WORD_PART = rf"(?=.{{3}}){_WORD}"
 FUZZY = rf"{_WORD}~[012]?"
 RANGE = rf"(?:\w+:)?[\[{{]{_BOUND} TO {_BOUND}[\]}}]"
 NUMERIC_RANGE = rf"(?:{'|'.join(NUMERIC_FACTS)}):[\[{{]{_NUMBER} TO {_NUMBER}[\]}}]"

@@ -13,14 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factatlas.functions.columns import look_up
-from factatlas.functions.text import tokens
+from factatlas.functions.text import Analyser
 from factatlas.operators.documents import DEFAULT_FIELD
-from factatlas.operators.index import Index
+from factatlas.operators.index import Index, documents_for, is_worth_pruning
 from factatlas.search import dictionary, spelling
 from factatlas.search.bm25 import idf, rounded, term_lists
 from factatlas.search.phrases import phrase_matches
 from factatlas.search.ranking import TOP_K
+from factatlas.search.skipping import best_by_blocks
+from factatlas.search.unspaced import word_hits
 from factatlas.sources.tables import one_row
+from factatlas.sources.workspace import materialize
 
 
 def _query(index: Index, field: str, **columns: Column) -> DataFrame:
@@ -29,33 +32,41 @@ def _query(index: Index, field: str, **columns: Column) -> DataFrame:
     return start.withColumns({"field": F.lit(field), **columns})
 
 
-def query_words(spark: SparkSession, text: str) -> list[str]:
+def query_words(spark: SparkSession, text: str, analyser: Analyser = Analyser.WORDS) -> list[str]:
     """The tokens of a query, cut by Spark so that they agree with those of the documents."""
-    return one_row(spark).select(tokens(F.lit(text))).first()[0]
+    return one_row(spark).select(analyser.tokens(F.lit(text))).first()[0]
 
 
 def _constant(hits: DataFrame) -> DataFrame:
     return hits.select("doc_id", F.lit(1.0).alias("score"))
 
 
-def _term_hits(index: Index, field: str, terms: Sequence[str]) -> DataFrame:
-    index = index.in_field(field).with_terms(terms)
+def _weights(index: Index, terms: Sequence[str]) -> DataFrame:
+    """The ``weight`` of each term, of an index that has no others: few enough to broadcast."""
     weight = look_up(Counter(terms), "term", "INT") * idf(index)
-    # At most one row per term of the query.
-    weights = F.broadcast(index.term_stats.select("term", weight.alias("weight")))
+    return F.broadcast(index.term_stats.select("term", weight.alias("weight")))
+
+
+def _weighted_hits(index: Index, weights: DataFrame) -> DataFrame:
     scores = term_lists(index).join(weights, "term").groupBy("doc_id")
     return scores.agg(F.sum(F.col("weight") * F.col("impact")).alias("score"))
 
 
+def _term_hits(index: Index, field: str, terms: Sequence[str]) -> DataFrame:
+    index = index.in_field(field).with_terms(terms)
+    return _weighted_hits(index, _weights(index, terms))
+
+
 def _phrase_hits(index: Index, field: str, text: str, slop: int | None) -> DataFrame:
-    index = index.in_field(field).with_terms(query_words(index.spark, text))
-    phrase = _query(index, field, words=tokens(F.lit(text)), slop=F.lit(slop).cast("double"))
+    index = index.in_field(field).with_terms(query_words(index.spark, text, index.analyser))
+    words = index.analyser.tokens(F.lit(text))
+    phrase = _query(index, field, words=words, slop=F.lit(slop).cast("double"))
     return phrase_matches(index, phrase).select("doc_id", "score")
 
 
 def search_field(index: Index, field: str, text: str) -> DataFrame:
     """Documents with any of the words in one field, by BM25 with that field's statistics."""
-    return _term_hits(index, field, query_words(index.spark, text))
+    return _term_hits(index, field, query_words(index.spark, text, index.analyser))
 
 
 def search_terms(index: Index, text: str) -> DataFrame:
@@ -88,14 +99,19 @@ def search_regex(index: Index, field: str, pattern: str) -> DataFrame:
     return _constant(dictionary.regex_holders(index.in_field(field), query))
 
 
-def search_fuzzy(index: Index, field: str, term: str, edits: int = spelling.MAX_EDITS) -> DataFrame:
-    """Documents with one of the at most 50 terms closest to a word, by BM25."""
+def search_fuzzy(
+    index: Index, field: str, term: str, edits: int = spelling.MAX_EDITS, swaps: bool = False
+) -> DataFrame:
+    """Documents with one of the at most 50 terms closest to a word, by BM25.
+
+    With ``swaps``, exchanging two neighboring letters is one edit instead of two.
+    """
     if not 0 <= edits <= spelling.MAX_EDITS:
         raise ValueError(f"edits must be from 0 to {spelling.MAX_EDITS}.")
     closest = (
         index.in_field(field)
-        .term_stats.withColumn("distance", F.levenshtein(F.lower(F.lit(term)), "term", edits))
-        .where(F.col("distance") >= 0)
+        .term_stats.withColumn("distance", spelling.distance_from(F.lower(F.lit(term)), swaps))
+        .where(F.col("distance") <= edits)
         .orderBy("distance", "term")
         .take(spelling.MAX_FUZZY_TERMS)
     )
@@ -162,8 +178,30 @@ def top_hits(hits: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
+def best_hits(index: Index, text: str, k: int = TOP_K, field: str = DEFAULT_FIELD) -> DataFrame:
+    """The ``top_hits`` of ``search_field``. An index with ceilings reads few postings for them."""
+    terms = query_words(index.spark, text, index.analyser)
+    index = index.in_field(field).with_terms(terms)
+    weights = _weights(index, terms)
+
+    def best_of(part: Index) -> DataFrame:
+        return top_hits(_weighted_hits(part, weights), k)
+
+    return best_of(index) if index.ceilings is None else best_by_blocks(index, weights, best_of, k)
+
+
+def best_word_hits(
+    index: Index, text: str, k: int = TOP_K, field: str = DEFAULT_FIELD
+) -> DataFrame:
+    """Like ``best_hits``, but a word of several tokens, as in Chinese, has to occur as a whole."""
+    return top_hits(word_hits(index, _query(index, field, query=F.lit(text)), k, field), k)
+
+
 def fetch_documents(hits: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add the stored fields to hits. Spark broadcasts those of ``top_hits``, which are few."""
+    """Add the stored fields to hits. Few hits are looked up, without a pass over all documents."""
+    if is_worth_pruning(docs):
+        hits = materialize(hits)
+        docs = documents_for(docs, hits)
     return hits.join(docs, "doc_id")
 
 

@@ -1,7 +1,8 @@
 """Saved indexes. Readers see the index as it was before a change or as it is after it.
 
-Postings and term statistics lie in one folder per bucket of terms, and are sorted by field and
-term within each file. A search for a few words opens only their folders.
+Postings and term statistics lie in one folder per bucket of terms, and are sorted by field, term
+and document within each file. A search for a few words opens only their folders. Each file of
+documents holds one sorted range of ids. Those of updates overlap, and are told by Bloom filters.
 """
 
 import math
@@ -10,35 +11,96 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factatlas.limits import BUCKET_BYTES
-from factatlas.operators import indexing
+from factatlas.functions.text import Analyser
+from factatlas.limits import BLOCK_DOCUMENTS, BUCKET_BYTES
+from factatlas.operators import indexing, shortcuts
 from factatlas.operators.documents import COUNTRY_FIELDS
-from factatlas.operators.index import TERM, FieldStats, Index, with_bucket
+from factatlas.operators.index import (
+    TERM,
+    TRIGRAM,
+    FieldStats,
+    Index,
+    has_numeric_ids,
+    is_worth_pruning,
+    with_bucket,
+)
 from factatlas.skew.joins import matching_rows
 from factatlas.sources.store import Layout, Store
 from factatlas.sources.tables import spread
-from factatlas.sources.workspace import materialize
+from factatlas.sources.workspace import materialize, scratch_scope
 
 MAX_BUCKETS = 4096
+# A page is the least that a reader decodes, so these are the costs of one block or one document.
+POSTINGS_PER_PAGE = 1024
+DOCUMENTS_LAYOUT = Layout(sort_by=["doc_id"], page_rows=256, bloom_filters=["doc_id"])
 
 
-def stage_index(store: Store, docs: DataFrame, fields: Sequence[str] = COUNTRY_FIELDS) -> None:
-    """Write a whole index of the documents into a store, for its next ``publish``."""
-    stored = store.replace("docs", docs)
-    wanted = math.ceil(store.size_in_bytes("docs") / BUCKET_BYTES.of(store.spark))
-    buckets = min(max(wanted, 1), MAX_BUCKETS)
-    layout = Layout(partition_by=["bucket"], sort_by=TERM, gather=buckets > 1)
+def _by_bucket(buckets: int, *order: str, page_rows: int | None = None) -> Layout:
+    return Layout(partition_by=["bucket"], sort_by=order, gather=buckets > 1, page_rows=page_rows)
+
 
-    inverted = indexing.invert(spread(stored, "doc_id"), fields)
-    postings = store.replace("postings", with_bucket(inverted, buckets), layout)
-    store.replace("term_stats", with_bucket(indexing.term_stats(postings), buckets), layout)
-    store.notes.update(buckets=buckets, field_stats=indexing.field_totals(postings, fields))
+def stage_index(
+    store: Store,
+    docs: DataFrame,
+    fields: Sequence[str] = COUNTRY_FIELDS,
+    analyser: Analyser = Analyser.WORDS,
+) -> None:
+    """Write a whole index of the documents into a store, for its next ``publish``.
 
+    An index of more than one bucket gets its shortcuts at once.
+    """
+    if is_worth_pruning(docs):
+        # Saved first, as finding the ranges would otherwise prepare every document a second time.
+        docs = materialize(docs).repartitionByRange("doc_id")
+    stored = store.replace("docs", docs, DOCUMENTS_LAYOUT)
+    wanted = math.ceil(store.size_in_bytes("docs") / BUCKET_BYTES.of(store.spark))
+    buckets = min(max(wanted, 1), MAX_BUCKETS)
 
-def write_index(docs: DataFrame, path: str, fields: Sequence[str] = COUNTRY_FIELDS) -> None:
+    inverted = with_bucket(indexing.invert(spread(stored, "doc_id"), fields, analyser), buckets)
+    in_pages = _by_bucket(buckets, *TERM, "doc_id", page_rows=POSTINGS_PER_PAGE)
+    postings = store.replace("postings", inverted, in_pages)
+    term_stats = with_bucket(indexing.term_stats(postings), buckets)
+    store.replace("term_stats", term_stats, _by_bucket(buckets, *TERM))
+    totals = indexing.field_totals(postings, fields)
+    store.notes.update(buckets=buckets, field_stats=totals, analyser=analyser.name)
+    if buckets > 1 or "trigrams" in store:
+        stage_shortcuts(store)
+
+
+def stage_shortcuts(store: Store) -> None:
+    """Write the tables of ``shortcuts`` anew for a store's index, for its next ``publish``."""
+    index = _open(store)
+    trigrams = with_bucket(shortcuts.term_trigrams(index.term_stats), index.buckets, "trigram")
+    store.replace("trigrams", trigrams, _by_bucket(index.buckets, *TRIGRAM, "term"))
+    if not has_numeric_ids(index.docs):
+        return
+    bits, blocks = shortcuts.plan_blocks(index.docs, BLOCK_DOCUMENTS.of(store.spark))
+    store.notes["block_bits"] = bits
+    is_common = F.col("df") > shortcuts.POSTINGS_PER_CEILING * blocks
+    common = materialize(index.term_stats.where(is_common).select(*TERM))
+    ceilings = shortcuts.block_ceilings(_open(store), index.postings, common)
+    layout = _by_bucket(index.buckets, *TERM, "block")
+    store.replace("ceilings", with_bucket(ceilings, index.buckets), layout)
+
+
+def write_index(
+    docs: DataFrame,
+    path: str,
+    fields: Sequence[str] = COUNTRY_FIELDS,
+    analyser: Analyser = Analyser.WORDS,
+) -> None:
     """Build and save an index that takes the place of any earlier one at the path."""
     store = Store(docs.sparkSession, path, fresh=True)
-    stage_index(store, docs, fields)
+    with scratch_scope(store.spark):
+        stage_index(store, docs, fields, analyser)
+    store.publish()
+
+
+def add_shortcuts(spark: SparkSession, path: str) -> None:
+    """Give the index at a path its shortcuts, or tighten those that many updates have loosened."""
+    store = Store(spark, path)
+    with scratch_scope(spark):
+        stage_shortcuts(store)
     store.publish()
 
 
@@ -51,18 +113,28 @@ def _field_stats(store: Store) -> dict[str, FieldStats]:
     return {field: FieldStats(*stats) for field, stats in store.notes["field_stats"].items()}
 
 
-def read_index(spark: SparkSession, path: str) -> Index:
-    """Open the index that was last published at a path."""
-    store = Store(spark, path)
+def _analyser(store: Store) -> Analyser:
+    return Analyser[store.notes.get("analyser", Analyser.WORDS.name)]
+
+
+def _open(store: Store) -> Index:
     return Index(
         docs=store.read("docs"),
         postings=store.read("postings"),
         term_stats=store.read("term_stats").where(F.col("df") > 0),
         field_stats=_field_stats(store),
         buckets=store.notes["buckets"],
+        analyser=_analyser(store),
+        block_bits=store.notes.get("block_bits", 0),
+        **{name: store.read(name) for name in ("trigrams", "ceilings") if name in store},
     )
 
 
+def read_index(spark: SparkSession, path: str) -> Index:
+    """Open the index that was last published at a path."""
+    return _open(Store(spark, path))
+
+
 def _stage_term_stats(store: Store, gained: DataFrame, lost: DataFrame) -> None:
     def signed(postings: DataFrame, sign: int) -> DataFrame:
         occurrences = F.col("tf") * sign
@@ -75,7 +147,19 @@ def _stage_term_stats(store: Store, gained: DataFrame, lost: DataFrame) -> None:
     changes = materialize(summed(signed(gained, 1).union(signed(lost, -1))))
     before = matching_rows(store.read("term_stats"), changes, TERM).drop("bucket")
     after = with_bucket(summed(changes.unionByName(before)), store.notes["buckets"])
-    store.upsert("term_stats", after, TERM)
+    changed = store.upsert("term_stats", after, TERM)
+    if "trigrams" in store:
+        trigrams = shortcuts.term_trigrams(changed.where(F.col("df") > 0))
+        listed = with_bucket(trigrams, store.notes["buckets"], "trigram")
+        store.upsert("trigrams", listed, TERM, stale=changed)
+
+
+def _stage_ceilings(store: Store, gained: DataFrame) -> None:
+    """Add ceilings for new postings. Those of removed ones stay, and are merely too high."""
+    index = _open(store)
+    bounded = materialize(index.ceilings.select(*TERM).distinct())
+    added = shortcuts.block_ceilings(index, gained, bounded)
+    store.append("ceilings", with_bucket(added, index.buckets))
 
 
 def stage_document_changes(store: Store, removed: DataFrame, added: DataFrame) -> None:
@@ -85,12 +169,12 @@ def stage_document_changes(store: Store, removed: DataFrame, added: DataFrame) -
     not even read. A replaced document must be among both the removed and the added ones.
     """
     before = _field_stats(store)
-    fields = list(before)
+    fields, analyser = list(before), _analyser(store)
     removed = materialize(removed)
     added = store.upsert("docs", added, ["doc_id"], stale=removed)
 
-    lost = materialize(indexing.invert(removed, fields))
-    postings = with_bucket(indexing.invert(added, fields), store.notes["buckets"])
+    lost = materialize(indexing.invert(removed, fields, analyser))
+    postings = with_bucket(indexing.invert(added, fields, analyser), store.notes["buckets"])
     gained = store.upsert("postings", postings, ["doc_id"], stale=removed)
     _stage_term_stats(store, gained, lost)
 
@@ -102,3 +186,5 @@ def stage_document_changes(store: Store, removed: DataFrame, added: DataFrame) -
         )
         for field in fields
     }
+    if "ceilings" in store:
+        _stage_ceilings(store, gained)

@@ -8,7 +8,8 @@ job that dies halfway leaves nothing visible. Nothing is overwritten or deleted:
     <path>/data/<table>-<version>-<random>/part-*.parquet
 
 An update writes only the changed rows and their keys. Readers hide older rows with these keys by
-an anti join. There must be one writer at a time.
+an anti join. A table is rewritten only once its updates are a good share of it, and never if it is
+only appended to, so all writes add up to a few times the data. There must be one writer at a time.
 """
 
 import json
@@ -27,8 +28,9 @@ from factatlas.sources import files
 
 log = logging.getLogger(__name__)
 
-# After this many updates a table is rewritten as one folder, so that its readers' plans stay small.
+# A table is rewritten as one folder after this many updates, if they have this share of its bytes.
 MERGE_AFTER = 8
+MERGE_SHARE = 1 / 3
 
 
 @dataclass(frozen=True)
@@ -39,11 +41,26 @@ class Layout:
         partition_by: Columns that become folders.
         sort_by: The order of the rows within each file.
         gather: Shuffle each folder's rows together first, or every task writes to every folder.
+        page_rows: Fewer rows per Parquet page than usual, for filters that pick few sorted rows.
+        bloom_filters: Columns whose single values are looked up, and may lie in any file.
     """
 
     partition_by: Sequence[str] = ()
     sort_by: Sequence[str] = ()
     gather: bool = False
+    page_rows: int | None = None
+    bloom_filters: Sequence[str] = ()
+
+    def _parquet_options(self) -> dict[str, object]:
+        options = {"parquet.page.row.count.limit": self.page_rows} if self.page_rows else {}
+        for column in self.bloom_filters:
+            options[f"parquet.bloom.filter.enabled#{column}"] = True
+            # A row group is read if its filter mistakes any one of some hundred wanted values.
+            options[f"parquet.bloom.filter.fpp#{column}"] = 0.0001
+            # Parquet keeps the smallest sufficient filter of this many, halving from a megabyte.
+            options[f"parquet.bloom.filter.candidates.number#{column}"] = 11
+            options["parquet.bloom.filter.adaptive.enabled"] = True
+        return options
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write rows to a new folder."""
@@ -52,7 +69,7 @@ class Layout:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        rows.write.partitionBy(*self.partition_by).parquet(path)
+        rows.write.options(**self._parquet_options()).partitionBy(*self.partition_by).parquet(path)
 
 
 AS_IT_COMES = Layout()
@@ -60,10 +77,14 @@ AS_IT_COMES = Layout()
 
 @dataclass(frozen=True)
 class _Part:
-    """A folder of ``rows``, and the folder with the ``keys`` of the older rows that it hides."""
+    """A folder of ``rows``, and the folder with the ``keys`` of the older rows that it hides.
+
+    The files of a part with ``update_bytes`` hold its place among the table's parts as ``_part``.
+    """
 
     rows: str
     keys: str | None = None
+    update_bytes: int | None = None
 
 
 @dataclass
@@ -75,7 +96,7 @@ class _Table:
 
     @classmethod
     def from_manifest(cls, entry: dict) -> Self:
-        parts = [_Part(part["rows"], part["keys"]) for part in entry["parts"]]
+        parts = [_Part(p["rows"], p["keys"], p.get("update_bytes")) for p in entry["parts"]]
         return cls(entry["schema"], Layout(**entry["layout"]), parts, entry["key"])
 
 
@@ -108,8 +129,7 @@ class Store:
         """The current rows of a table. Later changes do not affect the DataFrame."""
         if name not in self:
             raise FileNotFoundError(f"No table {name!r} has been published at {self.path}.")
-        table = self._tables[name]
-        return self._visible_rows(table, table.parts)
+        return self._visible_rows(self._tables[name])
 
     def read_or_empty(self, name: str, schema: str) -> DataFrame:
         """Like ``read``, for a table that stays absent until its job has had some input."""
@@ -117,8 +137,7 @@ class Store:
 
     def size_in_bytes(self, name: str) -> int:
         """The size of a table's files."""
-        parts = self._tables[name].parts
-        return sum(files.size_in_bytes(self.spark, f"{self.path}/data/{p.rows}") for p in parts)
+        return sum(self._bytes_of(part.rows) for part in self._tables[name].parts)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = AS_IT_COMES) -> DataFrame:
         """Make these rows the whole table, and return them as written."""
@@ -143,14 +162,15 @@ class Store:
         table = self._tables[name]
         if set(rows.columns) != set(StructType.fromDDL(table.schema).names):
             raise ValueError(f"The columns {rows.columns} are not those of the table {name!r}.")
-        written, keys = self._write(name, rows, table.layout), None
+        place = F.lit(len(table.parts)).alias("_part")
+        written, keys = self._write(name, rows.select("*", place), table.layout), None
         if key:
             table.key = key
-            keys = written if stale is None else self._write(name, stale.select(*key))
-        table.parts.append(_Part(written, keys))
-        if len(table.parts) > MERGE_AFTER:
+            keys = written if stale is None else self._write(name, stale.select(*key, place))
+        table.parts.append(_Part(written, keys, sum(map(self._bytes_of, {written, keys} - {None}))))
+        if key and self._is_worth_rewriting(table):
             self._rewrite(name)
-        return self._scan(table, written)
+        return self._scan(table, [written]).drop("_part")
 
     def compact(self) -> None:
         """Rewrite every updated table as one folder, which spares its readers the anti join."""
@@ -185,25 +205,39 @@ class Store:
         layout.write(rows, f"{self.path}/data/{folder}")
         return folder
 
-    def _scan(self, table: _Table, folder: str) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
-        scan = self.spark.read.schema(schema).parquet(f"{self.path}/data/{folder}")
+    def _bytes_of(self, folder: str) -> int:
+        return files.size_in_bytes(self.spark, f"{self.path}/data/{folder}")
+
+    def _is_worth_rewriting(self, table: _Table) -> bool:
+        if len(table.parts) <= MERGE_AFTER:
+            return False
+        updates = sum(part.update_bytes or 0 for part in table.parts)
+        return updates >= MERGE_SHARE * (updates + self._bytes_of(table.parts[0].rows))
+
+    def _scan(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        schema = StructType.fromDDL(table.schema).add("_part", "integer")
+        # This option lets the partition folders of a scan lie below several roots.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        scan = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         # A scan lists the partition columns last.
         return scan.select(schema.names) if table.layout.partition_by else scan
 
     def _stacked(self, table: _Table, folders: Sequence[str | None]) -> DataFrame:
-        """The rows of all folders, each with its folder's place in the list as ``_part``."""
-        scans = (
-            self._scan(table, folder).withColumn("_part", F.lit(place))
-            for place, folder in enumerate(folders)
-            if folder
-        )
+        """The rows of one folder or none for each ``_part``. All updates are read in one scan."""
+        scans, updates = [], []
+        for place, (part, folder) in enumerate(zip(table.parts, folders)):
+            if folder and part.update_bytes is None:
+                scans.append(self._scan(table, [folder]).withColumn("_part", F.lit(place)))
+            elif folder:
+                updates.append(folder)
+        if updates:
+            scans.append(self._scan(table, updates))
         return reduce(DataFrame.unionByName, scans)
 
-    def _visible_rows(self, table: _Table, parts: Sequence[_Part]) -> DataFrame:
-        rows = self._stacked(table, [part.rows for part in parts]).alias("old")
-        if any(part.keys for part in parts):
-            keys = self._stacked(table, [part.keys for part in parts]).alias("new")
+    def _visible_rows(self, table: _Table) -> DataFrame:
+        rows = self._stacked(table, [part.rows for part in table.parts]).alias("old")
+        if any(part.keys for part in table.parts):
+            keys = self._stacked(table, [part.keys for part in table.parts]).alias("new")
             same_key = [F.col(f"old.{column}") == F.col(f"new.{column}") for column in table.key]
             is_older = F.col("old._part") < F.col("new._part")
             rows = rows.join(keys, [*same_key, is_older], "left_anti")

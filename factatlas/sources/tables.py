@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factatlas.limits import ONE_TASK_BYTES
+from factatlas.limits import LITERAL_TERMS, ONE_TASK_BYTES
 from factatlas.schemas import TABLES
 
 
@@ -32,6 +32,13 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.sql("VALUES (0)")
 
 
+def few_values(rows: DataFrame, column: str) -> list | None:
+    """The distinct values of a column, or None if they are too many to write into a plan."""
+    most = LITERAL_TERMS.of(rows.sparkSession)
+    found = rows.select(column).distinct().take(most + 1)
+    return [value for (value,) in found] if len(found) <= most else None
+
+
 def spread(scan: DataFrame, *row_id: str) -> DataFrame:
     """Give every core a share of a file scan that has too few splits for costly text work.
 

@@ -17,13 +17,28 @@ def tokens(text: str | None) -> list[str]:
     return regex.findall(r"[\p{L}\p{M}\p{N}_]+(?:['.][\p{L}\p{M}\p{N}_]+)*", (text or "").lower())
 
 
-def edit_distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
+def unspaced_tokens(text: str | None) -> list[str]:
+    parts = regex.split(r"([\p{Han}\p{Hiragana}]|[\p{Katakana}ー]+)", text or "")
+    return [token for n, part in enumerate(parts) for token in ([part] if n % 2 else tokens(part))]
+
+
+def edit_distance(one: str, other: str, swaps: bool = False) -> int:
+    rows = [list(range(len(other) + 1))]
     for i, a in enumerate(one, 1):
-        above, row = row, [i]
+        above, row = rows[-1], [i]
         for j, b in enumerate(other, 1):
             row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (a != b)))
-    return row[-1]
+            if swaps and min(i, j) > 1 and (a, b) == (other[j - 2], one[i - 2]):
+                row[j] = min(row[j], rows[-2][j - 2] + 1)
+        rows.append(row)
+    return rows[-1][-1]
+
+
+def least_slop(terms: list[str], words: list[str]) -> float:
+    choices = [[i for i, word in enumerate(words) if word == term] for term in terms]
+    apart = (positions for positions in product(*choices) if len(set(positions)) == len(terms))
+    shifts = ([position - place for place, position in enumerate(chosen)] for chosen in apart)
+    return min((max(shifted) - min(shifted) for shifted in shifts if shifted), default=math.inf)
 
 
 def combined(
@@ -50,8 +65,8 @@ def ranked(hits: Hits, k: int) -> list[tuple[int, int, float]]:
 class Field:
     """One field of all documents."""
 
-    def __init__(self, texts: dict[int, str | None]):
-        self.words = {doc: tokens(text) for doc, text in texts.items()}
+    def __init__(self, texts: dict[int, str | None], cut: Callable = tokens):
+        self.words = {doc: cut(text) for doc, text in texts.items()}
         self.df = Counter(term for words in self.words.values() for term in set(words))
         lengths = [len(words) for words in self.words.values() if words]
         self.n, self.avgdl = len(lengths), sum(lengths) / len(lengths)
@@ -79,15 +94,30 @@ class Field:
         return self._bm25(sum(map(self._idf, terms)), occurrences)
 
     def near(self, terms: list[str], slop: int) -> Hits:
-        def fits(words: list[str]) -> bool:
-            choices = [[i for i, word in enumerate(words) if word == term] for term in terms]
-            for positions in product(*choices):
-                shifted = [position - place for place, position in enumerate(positions)]
-                if len(set(positions)) == len(terms) and max(shifted) - min(shifted) <= slop:
-                    return True
-            return False
-
-        return {doc: score for doc, score in self.any_of(terms).items() if fits(self.words[doc])}
+        hits = self.any_of(terms)
+        return {doc: hits[doc] for doc in hits if least_slop(terms, self.words[doc]) <= slop}
+
+    def tightest(self, terms: list[str], slop: int) -> tuple[Hits, dict[int, int]]:
+        """The hits of a phrase by closeness, and their distances."""
+
+        def occurrences(words: list[str]) -> float:
+            distance = least_slop(terms, words)
+            return (distance <= slop) / (1 + distance)
+
+        hits = self._bm25(sum(map(self._idf, terms)), occurrences)
+        return hits, {doc: least_slop(terms, self.words[doc]) for doc in hits}
+
+    def closest(self, word: str, edits: int) -> tuple[Hits, dict[int, int]]:
+        """The hits of a fuzzy word by closeness, and their distances."""
+        similar = (term for term in self.df if len(set(word) ^ set(term)) <= 2 * edits)
+        reached = {t: d for t in similar if (d := edit_distance(word, t, swaps=True)) <= edits}
+        weights = {t: max(0, 1 - d / min(len(word), len(t))) for t, d in reached.items()}
+        counted = sorted(weights, key=lambda term: (-weights[term], term))[:50]
+        idf = min(map(self._idf, counted), default=0)
+        hits = combined(
+            should=[boosted(self.term(t), weights[t] * idf / self._idf(t)) for t in counted]
+        )
+        return hits, {doc: min(reached[t] for t in counted if t in self.words[doc]) for doc in hits}
 
     def holding(self, test: Callable[[str], object]) -> Hits:
         return {doc: 1.0 for doc, words in self.words.items() if any(map(test, words))}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from factatlas.operators.index import Index
 from factatlas.schemas import TABLES
+from factatlas.session import overridden
 
 
 def _order(row: tuple) -> tuple:
@@ -77,3 +78,21 @@ def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")
     return printed.getvalue()
+
+
+def rows_read(rows: DataFrame, table: str) -> int:
+    """Run a query, and count the rows that its scans of a stored table could not skip."""
+    # Without adaptive execution, the scans stay the leaves of the plan.
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        query = rows.select("*")
+        query.collect()
+    leaves = query._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    counts = [
+        scan.metrics().apply("numOutputRows").value()
+        for scan in scans
+        if scan.nodeName().startswith("Scan parquet")
+        and f"/{table}-" in scan.relation().location().rootPaths().toString()
+    ]
+    assert counts
+    return sum(counts)

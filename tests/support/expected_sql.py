@@ -73,6 +73,12 @@ EXPECTED_SQL = {
     "trace_infobox_wrappers": links_sql.INFOBOX_USERS,
     "link_capitals_to_pages": links_sql.CAPITAL_PAGES,
     "build_country_aliases": links_sql.COUNTRY_ALIASES,
+    "link_country_mentions": links_sql.COUNTRY_MENTIONS,
+    "search_common_word": search_sql.COMMON_WORD_HITS,
+    "search_word_parts": search_sql.WORD_PART_HITS,
+    "build_query_completions": search_sql.QUERY_COMPLETIONS,
+    "term_trigrams": search_sql.TERM_TRIGRAMS,
+    "posting_weights": search_sql.POSTING_WEIGHTS,
     "stream_current_records": streams_sql.CURRENT_RECORDS,
     "stream_index_updates": streams_sql.CURRENT_DICTIONARY,
     "stream_saved_search_alerts": streams_sql.ALERTS,

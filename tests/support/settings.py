@@ -10,4 +10,6 @@ LARGE_DATA_PLANS = {
     limits.DIRECT_PAIRS.setting: 0,
     limits.SHORT_LIST.setting: 4,
     limits.BUCKET_BYTES.setting: 4000,
+    limits.BLOCK_DOCUMENTS.setting: 16,
+    limits.WHOLE_SCAN_BYTES.setting: 0,
 }

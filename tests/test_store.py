@@ -5,13 +5,14 @@ import random
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from factatlas.sources import store as store_module
 from factatlas.sources.store import Layout, Store
 from factatlas.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support.build import frame
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, plan_of, rows_of
 
 SCHEMA = "id BIGINT, value STRING"
 
@@ -87,15 +88,47 @@ def test_appended_rows_all_stay(spark, path, monkeypatch):
     assert rows_of(store.read("items")) == [(1, "same")] * 4
 
 
-def test_enough_updates_are_folded_into_one_folder(spark, path, monkeypatch):
+def test_updates_are_folded_in_once_they_are_a_good_share_of_the_table(spark, path, monkeypatch):
+    def folders():
+        return len({Path(file).parent for file in store.read("items").inputFiles()})
+
     monkeypatch.setattr(store_module, "MERGE_AFTER", 2)
     store, start = Store(spark, path), dict.fromkeys(range(5000), "start")
     store.replace("items", frame(spark, start.items(), SCHEMA))
-    for key in range(2):
+    for key in range(3):
         written = store.upsert("items", frame(spark, [(key, "new")], SCHEMA), ["id"])
-    assert rows_of(written) == [(1, "new")]
-    assert_rows(store.read("items"), (start | {0: "new", 1: "new"}).items())
-    assert len({Path(file).parent for file in store.read("items").inputFiles()}) == 1
+    assert rows_of(written) == [(2, "new")]
+    assert folders() == 4
+
+    bulk = dict.fromkeys(range(2, 4000), "bulk")
+    store.upsert("items", frame(spark, bulk.items(), SCHEMA), ["id"])
+    assert_rows(store.read("items"), (start | {0: "new", 1: "new"} | bulk).items())
+    assert folders() == 1
+
+
+@pytest.mark.parametrize(("key", "most_copies"), [((), 1), (["id"], 4)])
+def test_many_batches_write_few_copies_and_are_read_by_few_scans(spark, path, key, most_copies):
+    store, size = Store(spark, path), 1000
+    for batch in range(100):
+        ids = spark.range(batch * size, (batch + 1) * size, numPartitions=1)
+        store.upsert("items", ids.selectExpr("id", "md5(string(id)) AS value"), key)
+    store.publish()
+    items = Store(spark, path).read("items")
+    assert items.count() == 100 * size
+    assert plan_of(items).count(") Scan parquet") <= 4
+    on_disk = sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+    assert on_disk <= most_copies * 100 * size
+
+
+def test_updates_that_do_not_know_their_place_stay_readable(spark, path):
+    store = Store(spark, path)
+    for value in "abc":
+        store.upsert("items", frame(spark, [(1, value)], SCHEMA), ["id"])
+    store.publish()
+    manifest = json.loads(Path(path, "manifests/000000000001.json").read_text())
+    del manifest["tables"]["items"]["parts"][1]["update_bytes"]
+    Path(path, "manifests/000000000002.json").write_text(json.dumps(manifest | {"version": 2}))
+    assert rows_of(Store(spark, path).read("items")) == [(1, "c")]
 
 
 def test_a_manifest_with_merge_levels_stays_readable(spark, path):
