@@ -6,6 +6,7 @@ of any size over the cluster, and each chunk is parsed on its own.
 
 The rare page that has ``<page>`` within it, quoted or nested, falls apart into chunks that look
 damaged. Their unmatched tags tell which belong together, and those are joined and parsed again.
+Their texts are saved on the first pass, so the dump is not read a second time for them.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,10 +14,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from factatlas.skew.joins import matching_rows
+from factatlas.skew.windows import OrderedGroups
 from factatlas.sources import page_xml
 from factatlas.sources.files import source_file_name
 from factatlas.sources.fragments import recut_at_pages
 from factatlas.sources.page_xml import CLOSING_TAG, OPENING_TAG, SECTION_END, SECTION_START
+from factatlas.sources.tables import few_values
 from factatlas.sources.workspace import materialize
 
 TEXT_OPTIONS = {"lineSep": OPENING_TAG, "recursiveFileLookup": "true"}
@@ -24,11 +28,16 @@ GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 # A chunk is known by its file and by its place there: a struct of piece, block and number.
 CHUNK = ["file_name", "place"]
+# A second scan may cut a file into other blocks, and knows a chunk by these hashes instead.
+FINGERPRINT = ["piece_id", "checksum"]
 # A closing tag after something that ends the chunk's own claim to it.
 CLOSES_EARLIER_PAGE = (
     rf"(?s)\A(?>(?!{OPENING_TAG})|.*?(?:{CLOSING_TAG}|{SECTION_END})).*?{CLOSING_TAG}"
 )
 
+# Chunks meet the spans that they lie in by an equi-join on bins of so many consecutive ones.
+BIN_CHUNKS = 64
+
 # A step from pages to smaller rows, one for one, that keeps the columns it does not know.
 Digest = Callable[[DataFrame], DataFrame]
 
@@ -71,51 +80,101 @@ def _spans(loose: DataFrame) -> DataFrame:
     )
 
 
-def _joined_with(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    is_within = F.col("place").between(F.col("first"), F.col("last"))
-    in_file = F.col("file_name") == F.col("span_file")
-    return rows.join(spans.toDF("span_file", "first", "last"), in_file & is_within, how)
+def _members(chunks: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each chunk with the ``first`` and ``last`` one of every span that it lies in."""
+    places = materialize(matching_rows(chunks.select(CHUNK), spans, ["file_name"]).distinct())
+    in_order = OrderedGroups.of(places, ["file_name"], ["place"]).with_row_number("nth", "chunks")
+    bins = materialize(
+        in_order.result().select(*CHUNK, F.floor(F.col("nth") / BIN_CHUNKS).alias("bin"))
+    )
+    for end in ("first", "last"):
+        spans = spans.join(bins.toDF("file_name", end, f"{end}_bin"), ["file_name", end])
+    return materialize(
+        spans.withColumn("bin", F.explode(F.sequence("first_bin", "last_bin")))
+        .join(bins, ["file_name", "bin"])
+        .where(F.col("place").between(F.col("first"), F.col("last")))
+        .select(*CHUNK, "first", "last")
+    )
 
 
-def _pages_of(chunks: DataFrame, digest: Digest) -> DataFrame:
-    """Parse and save rows of ``file_name``, ``place`` and the ``text`` after an opening tag.
+def _with_texts(chunks: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of some saved chunks.
 
-    The first chunk of a piece's block 0 is what precedes the piece's first page: its header.
+    It was not kept for a chunk that is one sound page and nothing else. If another page quotes or
+    nests such a chunk, its piece of the dump is read again, and no other.
     """
-    raw_xml = F.concat(F.lit(OPENING_TAG), "text")
-    suspect = F.when(_ends_earlier_section(F.col("text")), raw_xml).alias("loose_xml")
-    malformed = F.when(F.col("status") == "malformed", F.col("raw_xml"))
-    saved = materialize(
-        digest(page_xml.parse_pages(chunks.select(*CHUNK, suspect, raw_xml.alias("raw_xml"))))
-    ).withColumn("loose_xml", F.coalesce("loose_xml", malformed))
+    chunks = materialize(chunks.groupBy(*CHUNK, "checksum").agg(F.max("text").alias("text")))
+    kept, lacking = chunks.dropna(subset="text").drop("checksum"), chunks.where(F.isnull("text"))
+    lacking = lacking.select(*CHUNK, F.xxhash64("place.piece").alias("piece_id"), "checksum")
+    read = texts.select(F.xxhash64("piece"), F.xxhash64("text"), "text").toDF(*FINGERPRINT, "text")
+    if (pieces := few_values(lacking, "piece_id")) is not None:
+        read = read.where(F.col("piece_id").isin(pieces))
+    found = matching_rows(read, lacking, FINGERPRINT).dropDuplicates(FINGERPRINT)
+    return kept.union(lacking.join(found, FINGERPRINT).select(*CHUNK, "text"))
+
+
+def _outermost(parsed: DataFrame) -> DataFrame:
+    """The first chunks of the well-formed spans that lie within no other such span."""
+    earlier = Window.partitionBy("file_name").orderBy("place")
+    reached = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return materialize(
+        parsed.where(F.col("status") != "malformed")
+        .select(*CHUNK, reached.alias("reached"))
+        .where(F.isnull("reached") | (F.col("reached") < F.col("place")))
+        .drop("reached")
+    )
+
+
+def _parsed_chunks(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
+    """The saved digest of every chunk. One that may be part of a larger page keeps its ``text``."""
+    raw_xml, is_malformed = F.concat(F.lit(OPENING_TAG), "text"), F.col("status") == "malformed"
+    chunks = texts.select(
+        "file_name",
+        F.struct("piece", "block", number.alias("number")).alias("place"),
+        "text",
+        F.xxhash64("text").alias("checksum"),
+        F.when(_ends_earlier_section(F.col("text")), raw_xml).alias("loose_xml"),
+        raw_xml.alias("raw_xml"),
+    )
+    if_loose = F.when(is_malformed | F.isnotnull("loose_xml"), F.col("text"))
+    saved = materialize(digest(page_xml.parse_pages(chunks).withColumn("text", if_loose)))
+    loose_xml = F.coalesce("loose_xml", F.when(is_malformed, F.col("raw_xml")))
+    return saved.withColumn("loose_xml", loose_xml)
+
+
+def _pages_of(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
+    """Parse and save rows of ``file_name``, ``piece``, ``block`` and the ``text`` after a tag.
+
+    ``number`` orders the chunks of a block. The first chunk of a piece's block 0 is what precedes
+    the piece's first page: its header.
+    """
+    saved = _parsed_chunks(texts, number, digest)
     # One row per input file, which is less than Spark itself keeps of the file listing.
     headers = F.broadcast(
         saved.where(F.col("place.block") == 0)
         .groupBy("file_name", F.col("place.piece").alias("header_of"))
         .agg(F.min("place").alias("place"))
     )
-    pages = saved.join(headers, CHUNK, "left_anti")
+    pages = saved.drop("text", "checksum").join(headers, CHUNK, "left_anti")
     loose, pages = pages.dropna(subset="loose_xml"), pages.drop("loose_xml")
     if saved.where(F.col("loose_xml").rlike(CLOSES_EARLIER_PAGE)).count() == 0:
         return pages.drop("place")
 
-    spans = materialize(_spans(loose))
-    as_written = F.when(F.isnull("header_of"), raw_xml).otherwise(F.col("text"))
+    members = _members(saved, materialize(_spans(loose)))
+    as_written = F.concat(F.when(F.isnull("header_of"), OPENING_TAG).otherwise(""), "text")
     in_order = F.sort_array(F.collect_list(F.struct("place", as_written.alias("xml"))))
     joined = (
-        _joined_with(chunks.join(headers, CHUNK, "left"), spans, "inner")
+        _with_texts(matching_rows(saved, members, CHUNK), texts)
+        .join(members, CHUNK)
+        .join(headers, CHUNK, "left")
         .groupBy("file_name", F.col("first").alias("place"), "last")
         .agg(F.array_join(in_order["xml"], "").alias("raw_xml"))
     )
     parsed = materialize(digest(page_xml.parse_pages(joined)))
-    sound = parsed.where(F.col("status") != "malformed").select(*CHUNK, "last")
-    reached = F.max("last").over(
-        Window.partitionBy("file_name").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    is_outermost = F.isnull("reached") | (F.col("reached") < F.col("place"))
-    outermost = sound.withColumn("reached", reached).where(is_outermost).drop("reached")
+    outermost = _outermost(parsed)
+    absorbed = members.join(outermost.toDF("file_name", "first"), ["file_name", "first"])
     mended = parsed.join(outermost, CHUNK, "left_semi").drop("last")
-    return _joined_with(pages, outermost, "left_anti").unionByName(mended).drop("place")
+    return pages.join(materialize(absorbed), CHUNK, "left_anti").unionByName(mended).drop("place")
 
 
 def _file_texts(scan: DataFrame) -> DataFrame:
@@ -129,8 +188,7 @@ def _file_texts(scan: DataFrame) -> DataFrame:
 
 def pages_of_texts(texts: DataFrame, digest: Digest = _whole_pages) -> DataFrame:
     """The rows of ``read_pages`` for one batch of ``stream_texts``."""
-    place = F.struct("piece", "block", F.monotonically_increasing_id().alias("number"))
-    return _pages_of(texts.select("file_name", place.alias("place"), "text"), digest)
+    return _pages_of(texts, F.monotonically_increasing_id(), digest)
 
 
 def read_pages(
@@ -153,9 +211,10 @@ def stream_texts(spark: SparkSession, folder: str, files_per_batch: int) -> Data
 def pages_of_fragments(fragments: DataFrame, digest: Digest = _whole_pages) -> DataFrame:
     """The rows of ``read_pages`` for the files that a table of fragments spells out."""
     texts = F.posexplode(F.split("raw_xml", OPENING_TAG)).alias("number", "text")
-    place = F.struct(F.col("start").alias("piece"), F.lit(1).alias("block"), "number")
-    chunks = recut_at_pages(fragments).select("*", texts).where(F.col("number") > 0)
-    return _pages_of(chunks.select("file_name", place.alias("place"), "text"), digest)
+    chunks = recut_at_pages(fragments).select(
+        "file_name", F.col("start").alias("piece"), F.lit(1).alias("block"), texts
+    )
+    return _pages_of(chunks.where(F.col("number") > 0), F.col("number"), digest)
 
 
 def list_dump_files(spark: SparkSession, folder: str) -> DataFrame:

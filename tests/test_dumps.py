@@ -4,6 +4,7 @@ The damaged pages here are made up for the tests.
 """
 
 import bz2
+import gzip
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -131,6 +132,49 @@ def test_fragments_may_be_cut_anywhere(spark, size):
     assert_rows(pages.select("file_name", "status", "page_id", "wikitext"), expected_pages())
 
 
+def quoting(page_id, quoted):
+    return f"<page><id>{page_id}</id><revision><text><![CDATA[{quoted}]]></text></revision></page>"
+
+
+def read_with_spoiling(spark, path, spoilt):
+    """Read pages, and overwrite a file as soon as the first pass over it is done."""
+    first_pass = dumps._parsed_chunks
+
+    def then_spoil(*arguments):
+        saved = first_pass(*arguments)
+        # Deliberately corrupted, so that reading the file once more gives wrong pages or fails.
+        spoilt.write_bytes(b"?" * spoilt.stat().st_size)
+        return saved
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(dumps, "_parsed_chunks", then_spoil)
+        task = F.spark_partition_id()
+        return dumps.read_pages(spark, str(path), lambda rows: rows.withColumn("task", task))
+
+
+@pytest.mark.usefixtures("large_data_plans")
+def test_many_tasks_mend_the_quoting_pages_of_one_file_without_reading_it_again(spark, tmp_path):
+    quotations = {n: n % 3 for n in range(600)} | {7: 150}
+    expected = [(n, f"<page>a</page> {n} <page>" * count + "b") for n, count in quotations.items()]
+    file = Path(write_dump(tmp_path / "large.xml", (quoting(*page) for page in expected)))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": 5000,
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, small_tasks):
+        pages = read_with_spoiling(spark, file, file)
+    assert_rows(pages.select("page_id", "wikitext"), expected)
+    assert len(set(values_of(pages.where(F.col("wikitext") != "b"), "task"))) > 4
+
+
+def test_only_a_file_that_quotes_sound_pages_in_a_row_is_read_again(spark, tmp_path):
+    expected = [(1, "<page><id>8</id></page>\n" * 3), (2, "<page>")]
+    write_dump(tmp_path / "twice.xml", [quoting(*expected[0])])
+    once = tmp_path / "once.xml.gz"
+    once.write_bytes(gzip.compress(f"<mediawiki>{quoting(*expected[1])}".encode()))
+    assert_rows(read_with_spoiling(spark, tmp_path, once).select("page_id", "wikitext"), expected)
+
+
 def test_a_compressed_dump_is_read(spark, tmp_path):
     plain = Path(write_dump(tmp_path / "dump.xml", [page_xml(1, "A", "a"), page_xml(2, "B", "b")]))
     packed = tmp_path / "dump.xml.bz2"
