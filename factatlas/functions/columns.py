@@ -74,13 +74,14 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def spliced(text: Column | str, pattern: str, replacements: Column | str) -> Column:
     """A text with the items of an array in place of the matches of a pattern, one for each."""
-    gaps = F.split(text, pattern)
-    return F.array_join(F.zip_with(gaps, replacements, lambda gap, new: F.concat_ws("", gap, new)), "")
+    pieces = F.zip_with(F.split(text, pattern), replacements, lambda a, b: F.concat_ws("", a, b))
+    return F.array_join(pieces, "")
 
 
 def replace_matches(text: Column, pattern: str, rewrite: Callable[[Column], Column]) -> Column:
     """Like ``regexp_replace``, with any expression of the matched text as its replacement."""
-    return spliced(text, pattern, F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite))
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    return spliced(text, pattern, F.transform(matches, rewrite))
 
 
 def _running(values: Column | str, combine: Callable[[Column, Column], Column]) -> Column:

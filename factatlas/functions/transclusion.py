@@ -1,105 +1,172 @@
-"""Putting template bodies in place of their calls, within one text."""
+"""Expressions that put template bodies in place of their calls, one level of nesting at a time.
 
-import re
-import sys
-from dataclasses import dataclass
+A text is first *marked*: the braces and pipes of its closed calls and parameters become control
+characters, which XML and so a dump cannot hold. Braces and pipes that an expansion brings together
+later are then mere text. A call that stems from a template body starts with the names of its
+*callers*, the templates through which it was reached, so a loop shows in the call itself.
+"""
+
+import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from factatlas.functions.columns import items_from, let, replace_matches, spliced
+
+CALL_OPEN, CALL_BAR, CALL_CLOSE = CALL_MARKS = "\x01\x02\x03"
+PARAMETER_OPEN, PARAMETER_BAR, PARAMETER_CLOSE = PARAMETER_MARKS = "\x04\x05\x06"
+CALLER_END = "\x07"
+# While a text is being marked, the brackets and pipes that open or part nothing are hidden.
+SYNTAX, HIDDEN = "{}[]|", "\x0e\x0f\x10\x11\x12"
+RESERVED = f"[{CALL_MARKS}{PARAMETER_MARKS}{CALLER_END}{HIDDEN}]"
+
+VERBATIM = r"(?s)<!--.*?(?:-->|\z)|<nowiki>.*?(?:</nowiki>|\z)"
+BRACKETS = {r"\{\{\{(?!\{)": r"\}\}\}", r"\{\{(?!\{)": r"\}\}", r"\[\[": r"\]\]"}
+INNERMOST_BRACKET = "|".join(
+    rf"{opener}(?:[^{{}}\[\]]++|(?!\{{\{{|\[\[|{closer}).)*+{closer}"
+    for opener, closer in BRACKETS.items()
+)
+INNERMOST_CALL = f"{CALL_OPEN}([^{CALL_OPEN}{CALL_CLOSE}]*+){CALL_CLOSE}"
+INNERMOST_PARAMETER = f"{PARAMETER_OPEN}[^{PARAMETER_OPEN}{PARAMETER_CLOSE}]*+{PARAMETER_CLOSE}"
+PARAMETER_NAME = f"{PARAMETER_OPEN}([^{PARAMETER_MARKS}]*+)"
+NAMED_ARGUMENT = r"\A[^={\[<]*+="
+
+
+def _from_the_inside_out(
+    text: Column, opener: str, innermost: str, rewrite: Callable[[Column], Column]
+) -> Column:
+    """Rewrite the innermost brackets until none is left: at most one turn per opener."""
+
+    def state(current: Column) -> Column:
+        return F.struct(current.alias("text"), current.rlike(innermost).alias("goes_on"))
+
+    def turn(so_far: Column, _: Column) -> Column:
+        rewritten = let(replace_matches(so_far["text"], innermost, rewrite), state)
+        return F.when(so_far["goes_on"], rewritten).otherwise(so_far)
+
+    def of_whole(whole: Column) -> Column:
+        return F.aggregate(F.regexp_extract_all(whole, F.lit(opener), 0), state(whole), turn)
+
+    return let(text, of_whole)["text"]
+
+
+def _hidden(text: Column) -> Column:
+    return F.translate(text, SYNTAX, HIDDEN)
+
+
+def _within(bracket: Column, width: int) -> Column:
+    return F.substring(bracket, width + 1, F.length(bracket) - 2 * width)
+
+
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(string.whitespace))
+
+
+def marked(text: Column) -> Column:
+    """A text with its calls and parameters marked, but for those in comments and ``<nowiki>``."""
+
+    def mark(bracket: Column) -> Column:
+        def with_marks(marks: str, width: int) -> Column:
+            opener, bar, closer = map(F.lit, marks)
+            return F.concat(opener, F.replace(_within(bracket, width), F.lit("|"), bar), closer)
+
+        return (
+            F.when(bracket.startswith("{{{"), with_marks(PARAMETER_MARKS, 3))
+            .when(bracket.startswith("{{"), with_marks(CALL_MARKS, 2))
+            .otherwise(_hidden(bracket))
+        )
+
+    legal = F.regexp_replace(text, RESERVED, "")
+    quoted = let(legal, lambda whole: replace_matches(whole, VERBATIM, _hidden))
+    nested = _from_the_inside_out(quoted, r"\{\{|\[\[", INNERMOST_BRACKET, mark)
+    return F.translate(nested, HIDDEN, SYNTAX)
+
+
+def has_calls(text: str) -> Column:
+    """Whether a marked text has a call that is still to be replaced."""
+    return F.col(text).rlike(INNERMOST_CALL)
+
+
+def innermost_calls(text: str) -> Column:
+    """The contents of the calls of a marked text that hold no other call."""
+    return F.regexp_extract_all(text, F.lit(INNERMOST_CALL), 1)
 
-from factatlas.functions.batched import batched
-
-# Templates that call each other twice grow exponentially; such a page is set aside unexpanded.
-MAX_INSERTED_CHARS = 50_000_000
-
-VERBATIM = r"<!--.*?(?:-->|\Z)|<nowiki>.*?(?:</nowiki>|\Z)"
-MARK = re.compile(VERBATIM + r"|\{\{\{(?!\{)|\{\{|\[\[|\}\}|\]\]|\|", re.S)
-CLOSERS = {"{{{": "}}}", "{{": "}}", "[[": "]]"}
-NAMED_ARGUMENT = re.compile(r"([^={\[<]*)=(.*)", re.S)
-
-
-def _arguments(pieces: list[str]) -> dict[str, str]:
-    named = {m[1].strip(): m[2].strip() for m in map(NAMED_ARGUMENT.fullmatch, pieces) if m}
-    unnamed = (piece for piece in pieces if not NAMED_ARGUMENT.fullmatch(piece))
-    return {str(number): piece for number, piece in enumerate(unnamed, 1)} | named
-
-
-@dataclass
-class _Expansion:
-    templates: dict[str, dict]
-    calls: int = 0
-    inserted: int = 0
-    outcome: str = "complete"
-
-    def of_text(self, text: str, arguments: dict[str, str], active: tuple[str, ...]) -> str:
-        """Expand from the inside out. Each open bracket has a list of pipe-separated pieces."""
-        opened, position = [("", [[]])], 0
-        while mark := MARK.search(text, position):
-            opener, pieces = opened[-1]
-            pieces[-1].append(text[position : mark.start()])
-            position = mark.end()
-            if mark[0] in CLOSERS:
-                opened.append((mark[0], [[]]))
-            elif mark[0] == "|":
-                pieces.append([])
-            elif opener and text.startswith(CLOSERS[opener], mark.start()):
-                position = mark.start() + len(opener)
-                opened.pop()
-                inside = ["".join(piece) for piece in pieces]
-                opened[-1][1][-1].append(self._of_bracket(opener, inside, arguments, active))
-            else:
-                pieces[-1].append(mark[0])
-        unclosed = (opener + "|".join(map("".join, pieces)) for opener, pieces in opened)
-        return "".join(unclosed) + text[position:]
-
-    def _of_bracket(
-        self, opener: str, pieces: list[str], arguments: dict[str, str], active: tuple[str, ...]
-    ) -> str:
-        result = None
-        if opener == "{{{":
-            result = arguments.get(pieces[0].strip(), pieces[1] if len(pieces) > 1 else None)
-        elif opener == "{{":
-            result = self._of_call(pieces[0], pieces[1:], active)
-        self.inserted += len(result or "") + len(opener)
-        if self.inserted > MAX_INSERTED_CHARS:
-            raise OverflowError
-        return opener + "|".join(pieces) + CLOSERS[opener] if result is None else result
-
-    def _of_call(self, written: str, pieces: list[str], active: tuple[str, ...]) -> str | None:
-        name = " ".join(written.replace("_", " ").split())
-        if name.lower().startswith("formatnum:"):
-            return name.partition(":")[2]
-        if name.startswith("#") and self.outcome == "complete":
-            self.outcome = "unevaluated"
-        name = name[:1].upper() + name[1:]
-        if name not in self.templates:
-            return None
-        if name in active:
-            self.outcome = "loop"
-            return None
-        self.calls += 1
-        template, active = self.templates[name], (*active, name)
-        if target := template["redirect"]:
-            expanded = self._of_call(target, pieces, active)
-            return "{{" + "|".join([target, *pieces]) + "}}" if expanded is None else expanded
-        return self.of_text(template["body"], _arguments(pieces), active)
-
-
-def expand_calls(text: str, templates: list[dict] | None) -> tuple[str, int, str]:
-    """The expanded text, the number of calls replaced, and the outcome.
-
-    The outcome is ``complete``, or why calls remain: a ``loop``, an ``unevaluated`` parser
-    function such as ``#if``, or a result that would be ``too_large``. Depth is not limited.
+
+def with_calls_replaced(text: str, replacements: str) -> Column:
+    """A marked text with an array's items in place of its ``innermost_calls``."""
+    return spliced(text, INNERMOST_CALL, replacements)
+
+
+def parsed_call(content: Column) -> Column:
+    """A call's ``callers``, its name as ``written``, its ``rest``, and its arguments.
+
+    The arguments are ``keys`` and ``values``, of which the first with a key counts. Those without
+    a name are numbered from 1, and keep their white space.
     """
-    expansion = _Expansion({template["name"]: template for template in templates or ()})
-    # No template is open twice, and each open one takes three frames.
-    sys.setrecursionlimit(max(sys.getrecursionlimit(), 1000 + 3 * len(expansion.templates)))
-    try:
-        expanded = expansion.of_text(text, {}, ())
-    except OverflowError:
-        return text, 0, "too_large"
-    return expanded, expansion.calls, expansion.outcome
-
-
-def transcluded(text: Column | str, templates: Column | str) -> Column:
-    """Expand a text with an array of structs of ``name``, ``body`` and ``redirect``."""
-    return batched(expand_calls, "wikitext STRING, calls BIGINT, outcome STRING")(text, templates)
+    head = F.substring_index(content, CALL_BAR, 1)
+    names, arguments = F.split(head, CALLER_END), items_from(F.split(content, CALL_BAR), 2)
+    named = F.reverse(F.filter(arguments, lambda one: one.rlike(NAMED_ARGUMENT)))
+    unnamed = F.filter(arguments, lambda one: ~one.rlike(NAMED_ARGUMENT))
+
+    def sides(side: int) -> Column:
+        return F.transform(named, lambda one: _trimmed(F.split(one, "=", 2)[side]))
+
+    return F.struct(
+        F.slice(names, 1, F.size(names) - 1).alias("callers"),
+        F.element_at(names, -1).alias("written"),
+        F.substr(content, F.length(head) + 1).alias("rest"),
+        F.concat(sides(0), F.transform(unnamed, lambda _, n: (n + 1).cast("string"))).alias("keys"),
+        F.concat(sides(1), unnamed).alias("values"),
+    )
+
+
+def _argument(call: Column, name: Column) -> Column:
+    return F.get(call["values"], F.array_position(call["keys"], _trimmed(name)).cast("int") - 1)
+
+
+def _filled(text: Column, value_of: Callable[[Column], Column]) -> Column:
+    """A marked text with a value, else the default, in place of each parameter that has either."""
+
+    def fill(parameter: Column) -> Column:
+        parts = F.split(_within(parameter, 1), PARAMETER_BAR)
+        unfilled = F.concat(F.lit("{{{"), parts[0], F.lit("}}}"))
+        return F.coalesce(value_of(parts[0]), F.get(parts, 1), unfilled)
+
+    return _from_the_inside_out(text, PARAMETER_OPEN, INNERMOST_PARAMETER, fill)
+
+
+def without_parameters(text: Column) -> Column:
+    """A marked text as it reads where nobody passes it any arguments."""
+    return _filled(text, lambda _: F.lit(None))
+
+
+def _opener_within(call: Column, name: Column) -> Column:
+    """How the calls in the body of a called template start."""
+    return F.concat(F.lit(CALL_OPEN), F.concat_ws(CALLER_END, call["callers"], name, F.lit("")))
+
+
+def inserted(body: Column, call: Column, name: Column) -> Column:
+    """The marked body of the template ``name``, as a parsed call inserts it."""
+    traced = F.replace(body, F.lit(CALL_OPEN), _opener_within(call, name))
+    return _filled(traced, lambda parameter: _argument(call, parameter))
+
+
+def inserted_size(body: Column, call: Column) -> Column:
+    """About how many characters ``inserted`` gives, without putting them together."""
+    return F.aggregate(
+        F.regexp_extract_all(body, F.lit(PARAMETER_NAME), 1),
+        F.length(body).cast("long"),
+        lambda size, parameter: size + F.coalesce(F.length(_argument(call, parameter)), F.lit(0)),
+    )
+
+
+def passed_on(call: Column, name: Column, target: Column) -> Column:
+    """The marked call that a parsed one turns into if the template ``name`` is a redirect."""
+    return F.concat(_opener_within(call, name), target, call["rest"], F.lit(CALL_CLOSE))
+
+
+def as_written(call: Column) -> Column:
+    """A parsed call as plain text, which no later pass will touch."""
+    arguments = F.replace(call["rest"], F.lit(CALL_BAR), F.lit("|"))
+    return F.concat(F.lit("{{"), call["written"], arguments, F.lit("}}"))

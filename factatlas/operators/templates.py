@@ -1,32 +1,44 @@
-"""Expanding template calls from the dump's own template pages."""
+"""Expanding template calls from the dump's own template pages.
 
-from pyspark.sql import Column, DataFrame, Window
+Each pass replaces one level of calls in all unfinished pages: the innermost calls become rows, are
+joined to their templates, and are gathered again as replacements. Depth is not limited.
+"""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions import markup
-from factatlas.functions.transclusion import MAX_INSERTED_CHARS, transcluded
+from factatlas.functions import markup, transclusion
+from factatlas.functions.columns import computed_once
 from factatlas.functions.values import NOISE_TEMPLATE
+from factatlas.limits import INSERTED_CHARS
 from factatlas.operators import articles as article_steps
 from factatlas.operators.extraction import extract_records, page_records
-from factatlas.operators.graph import reachable_from
 from factatlas.operators.links import TEMPLATE_PREFIX
 from factatlas.operators.records import first_per_title
 from factatlas.profiles import COUNTRY
 from factatlas.schemas import FACTS
-from factatlas.skew.joins import broadcast_if_few, lookup_join, many_to_many_join, prefilter
-from factatlas.sources.workspace import materialize
+from factatlas.skew.joins import broadcast_if_few, lookup_join, matching_rows
+from factatlas.sources.workspace import materialize, scratch_scope
 
 NOT_TRANSCLUDED = r"(?s)<!--.*?(?:-->|\z)|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
 ONLY_TRANSCLUDED = r"(?s)<onlyinclude>(.*?)(?:</onlyinclude>|\z)"
+NUMBER_FORMAT = r"(?i)\Aformatnum:"
 TEMPLATE_TITLE = rf"(?s)^{TEMPLATE_PREFIX}(.+)"
 
+# Why calls remain, from the least to the most serious: none do but unknown ones, a parser function
+# such as "#if" does, a template would call itself, or the page would outgrow INSERTED_CHARS.
+OUTCOMES = ("complete", "unevaluated", "loop", "too_large")
+COMPLETE, UNEVALUATED, LOOP, TOO_LARGE = range(len(OUTCOMES))
+
 
 def _called(text: str) -> Column:
     return F.array_distinct(F.transform(markup.template_names(text), markup.page_name))
 
 
 def _definitions(articles: DataFrame, keep: str) -> DataFrame:
-    """``name``, ``body`` and ``redirect`` of the templates that are to be expanded."""
+    """``name``, marked ``body`` and ``redirect`` of the templates that are to be expanded."""
     is_noise = F.concat(F.lit("{{"), "name").rlike(NOISE_TEMPLATE)
     chosen_parts = F.array_join(F.regexp_extract_all("wikitext", F.lit(ONLY_TRANSCLUDED)), "")
     text = F.coalesce(F.when(F.col("wikitext").contains("<onlyinclude>"), chosen_parts), "wikitext")
@@ -34,72 +46,120 @@ def _definitions(articles: DataFrame, keep: str) -> DataFrame:
         first_per_title(articles.where(F.col("title").rlike(TEMPLATE_TITLE)))
         .select(
             F.regexp_extract("title", TEMPLATE_TITLE, 1).alias("name"),
-            F.regexp_replace(text, NOT_TRANSCLUDED, "").alias("body"),
+            transclusion.marked(F.regexp_replace(text, NOT_TRANSCLUDED, "")).alias("body"),
             F.regexp_extract("redirect_title", TEMPLATE_TITLE, 1).alias("redirect"),
         )
         .where((F.col("name") != keep) & ~is_noise)
     )
 
 
-def _dependencies(definitions: DataFrame, calls: DataFrame) -> DataFrame:
-    """Pairs of the ``name`` of a template that pages call and one that it ``needs``, itself too."""
-    defined = definitions.select(F.col("name").alias("child"))
-    direct = F.explode(F.array_union(_called("body"), F.array("redirect"))).alias("child")
-    inner_calls = definitions.select(F.col("name").alias("node"), direct)
-    edges = materialize(lookup_join(inner_calls, defined, ["child"], "node"))
-    roots = calls.select("name").distinct().join(definitions, "name", "left_semi").toDF("root")
-    return reachable_from(edges, roots).toDF("name", "needs")
+def _callers(articles: DataFrame, definitions: DataFrame) -> DataFrame:
+    """The ``page_id`` of each article that calls one of the templates."""
+    calls = articles.select("page_id", F.explode(_called("wikitext")).alias("name"))
+    known = lookup_join(materialize(calls), definitions.select("name"), ["name"], "page_id")
+    return materialize(known.select("page_id").distinct())
 
 
-def _needed_templates(articles: DataFrame, definitions: DataFrame) -> DataFrame:
-    """``page_id`` and the ``templates`` that the page calls, directly or not.
+class _Pass:
+    """One level of expansion, for pages with a marked ``text``.
 
-    Templates that are too large between them to be inserted are not gathered either.
+    Pages carry their ``calls`` so far, the characters ``inserted`` and their worst ``trouble``.
+    The expressions are large, and are built only once for all passes.
     """
-    calls = materialize(
-        articles.select("page_id", F.explode(_called("wikitext")).alias("name")).distinct()
-    )
-    needs = materialize(
-        many_to_many_join(calls, _dependencies(definitions, calls), ["name"], "page_id", "needs")
-        .select("page_id", F.col("needs").alias("name"))
-        .distinct()
-    )
-    size = F.sum(F.length("body")).over(Window.partitionBy("page_id"))
-    template = F.when(F.col("size") <= MAX_INSERTED_CHARS, F.struct(*definitions.columns))
-    return materialize(
-        lookup_join(needs, definitions, ["name"], "page_id")
-        .withColumn("size", size)
-        .groupBy("page_id")
-        .agg(F.collect_list(template).alias("templates"))
-    )
 
+    def __init__(self, definitions: DataFrame):
+        self.definitions = definitions
+        call, name, body = F.col("call"), F.col("name"), F.col("body")
+        is_loop = F.array_contains(call["callers"], name)
+        self.is_expanded = body.isNotNull() & ~is_loop
+        is_redirect = self.is_expanded & (F.col("redirect") != "")
+        self.parsed = computed_once(transclusion.parsed_call(F.col("call")))
+        self.trouble = (
+            F.when(is_loop, LOOP).when(name.startswith("#"), UNEVALUATED).otherwise(COMPLETE)
+        )
+        self.size = F.when(self.is_expanded, transclusion.inserted_size(body, call))
+        self.replacement = (
+            F.when(name.rlike(NUMBER_FORMAT), F.regexp_replace(name, NUMBER_FORMAT, ""))
+            .when(is_redirect, transclusion.passed_on(call, name, F.col("redirect")))
+            .when(self.is_expanded, transclusion.inserted(body, call, name))
+            .otherwise(transclusion.as_written(call))
+        )
 
-def _left_as_it_is(outcome: str) -> Column:
-    no_calls = F.lit(0).cast("long").alias("calls")
-    return F.struct("wikitext", no_calls, F.lit(outcome).alias("outcome"))
+    def _growth(self, pages: DataFrame, calls: DataFrame) -> DataFrame:
+        """The counts of the pages after this pass, which show who is too large before any grows."""
+        each = calls.select("page_id", self.is_expanded.cast("long"), self.size, self.trouble)
+        totals = (
+            pages.select("page_id", "calls", "inserted", "trouble")
+            .union(each)
+            .groupBy("page_id")
+            .agg(F.sum("calls"), F.sum("inserted"), F.max("trouble"))
+            .toDF("page_id", "calls", "inserted", "trouble")
+        )
+        overflows = F.when(F.col("inserted") > INSERTED_CHARS.of(pages.sparkSession), TOO_LARGE)
+        return materialize(totals.withColumn("trouble", F.coalesce(overflows, "trouble")))
+
+    def apply(self, pages: DataFrame) -> DataFrame:
+        """The pages with their innermost calls replaced. Those too large lose their text."""
+        innermost = F.posexplode(transclusion.innermost_calls("text")).alias("place", "call")
+        calls = (
+            pages.select("page_id", innermost)
+            .withColumn("call", self.parsed)
+            .withColumn("name", markup.page_name(F.col("call.written")))
+        )
+        calls = lookup_join(calls, self.definitions, ["name"], "page_id", "left")
+        growth = self._growth(pages, calls)
+        in_order = F.sort_array(F.collect_list(F.struct("place", self.replacement.alias("text"))))
+        replacements = (
+            calls.join(growth.where(F.col("trouble") == TOO_LARGE), "page_id", "left_anti")
+            .groupBy("page_id")
+            .agg(in_order["text"].alias("replacements"))
+        )
+        texts = pages.join(replacements, "page_id").select(
+            "page_id", transclusion.with_calls_replaced("text", "replacements").alias("text")
+        )
+        return growth.join(texts, "page_id", "left")
+
+
+def _expanded(articles: DataFrame, definitions: DataFrame) -> DataFrame:
+    """``page_id``, ``text``, ``calls`` and ``trouble`` of distinct articles after all passes."""
+    text = transclusion.without_parameters(transclusion.marked(F.col("wikitext"))).alias("text")
+    nothing = F.lit(0).cast("long")
+    pages = materialize(articles.select("page_id", text)).withColumns(
+        {"calls": nothing, "inserted": nothing, "trouble": F.lit(COMPLETE)}
+    )
+    goes_on = F.coalesce(transclusion.has_calls("text"), F.lit(False))
+    one_pass, finished = _Pass(definitions), [pages.where(~goes_on)]
+    while not pages.where(goes_on).isEmpty():
+        with scratch_scope(articles.sparkSession) as keep:
+            pages = keep(one_pass.apply(pages.where(goes_on)))
+        finished.append(pages.where(~goes_on))
+    return reduce(DataFrame.unionByName, finished)
 
 
 def expand_templates(
     articles: DataFrame, pages: DataFrame, keep: str = COUNTRY.marker
 ) -> DataFrame:
-    """Articles with their calls replaced, the number of ``calls`` and an ``outcome``.
+    """Articles with their calls replaced, the number of ``calls`` and one of the ``OUTCOMES``.
 
-    The templates are those among the flat ``pages``. Joins hand each article just the ones it
-    needs, and one that needs none is neither shuffled nor handed to Python. The infobox ``keep``
-    and the templates that cleaning understands stay calls, as do unknown templates and those that
-    would call themselves. ``expand_calls`` lists the outcomes.
+    The templates are those among the flat ``pages``. An article that calls none is not shuffled.
+    The infobox ``keep`` and the templates that cleaning understands stay calls, as do unknown
+    templates and those that would call themselves. A page that is too large stays as it was.
     """
-    needed = _needed_templates(articles, _definitions(article_steps.drop_incomplete(pages), keep))
-    expanded = F.when(F.size("templates") > 0, transcluded("wikitext", "templates"))
-    calling = (
-        prefilter(articles, needed, ["page_id"])
-        .join(needed, "page_id")
-        .withColumn("expanded", expanded.otherwise(_left_as_it_is("too_large")))
+    definitions = _definitions(article_steps.drop_incomplete(pages), keep)
+    articles = articles.select("page_id", "title", "wikitext")
+    callers = _callers(articles, definitions)
+    calling = materialize(article_steps.drop_copies(matching_rows(articles, callers, ["page_id"])))
+    expanded = calling.join(_expanded(calling, definitions), "page_id")
+    plain = articles.join(broadcast_if_few(callers), "page_id", "left_anti").withColumn(
+        "trouble", F.when(F.col("wikitext").rlike(r"\{\{\s*#"), UNEVALUATED).otherwise(COMPLETE)
+    )
+    return expanded.unionByName(plain, allowMissingColumns=True).select(
+        "page_id",
+        "title",
+        F.coalesce("text", "wikitext").alias("wikitext"),
+        F.when(F.isnotnull("text"), F.col("calls")).otherwise(0).alias("calls"),
+        F.get(F.lit(list(OUTCOMES)), "trouble").alias("outcome"),
     )
-    unevaluated = F.when(F.col("wikitext").rlike(r"\{\{\s*#"), _left_as_it_is("unevaluated"))
-    plain = articles.join(broadcast_if_few(needed.select("page_id")), "page_id", "left_anti")
-    plain = plain.withColumn("expanded", unevaluated.otherwise(_left_as_it_is("complete")))
-    return calling.drop("templates").unionByName(plain).select("page_id", "title", "expanded.*")
 
 
 def records_after_expansion(pages: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from tests.support.build import frame, infobox
 from tests.support.compare import assert_rows, rows_of
 
 PAGES = "page_id BIGINT, title STRING, wikitext STRING, redirect_title STRING"
-EDGES = "node STRING, child STRING"
 
 
 def solve_page_rank(targets):
@@ -74,15 +73,6 @@ def test_depths_are_least_despite_cycles_and_short_cuts(spark, monkeypatch):
     )
 
 
-def test_only_roots_are_paired_with_what_they_reach(spark, either_plans):
-    cycle, diamond = ["ab", "bc", "ca"], ["cd", "ce", "df", "ef"]
-    edges = frame(spark, [tuple(edge) for edge in (*cycle, *diamond, "xy")], EDGES)
-    roots = frame(spark, [("b",), ("d",), ("z",)], "root STRING")
-    expected = [("b", node) for node in "abcdef"] + [("d", "d"), ("d", "f"), ("z", "z")]
-    assert_rows(graph.reachable_from(edges, roots), expected)
-    assert graph.reachable_from(edges, roots.limit(0)).isEmpty()
-
-
 def test_expanding_templates_uncovers_countries_and_facts(spark):
     wrapper = "{{Infobox country\n| capital = {{{seat}}}\n}}<noinclude>| capital = Docs</noinclude>"
     pages = [

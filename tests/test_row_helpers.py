@@ -1,19 +1,16 @@
-"""Parsing within one row: infobox parameters, record literals and template calls."""
+"""Parsing within one row: infobox parameters and record literals."""
 
 import random
 import re
-import string
-from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from factatlas.functions import literals, transclusion
+from factatlas.functions import literals
 from factatlas.functions.brackets import infobox_entries
 from factatlas.functions.literals import read_literal
-from factatlas.functions.transclusion import expand_calls
 from factatlas.schemas import FACTS
 from factatlas.sources.record_files import parse_record_lines
 from tests.support.build import frame
@@ -117,42 +114,3 @@ def test_a_line_is_never_executed(tmp_path):
     assert read_literal(f"(open({str(trace)!r}, 'w').name, [{{}}])") is None
     assert read_literal("(" * 100_000) is None
     assert not trace.exists()
-
-
-def templates(**bodies):
-    return [{"name": name, "body": body, "redirect": None} for name, body in bodies.items()]
-
-
-@pytest.mark.parametrize(
-    ("text", "expanded", "calls"),
-    [
-        ("{{greet|Ann}}", "Hi Ann!", 1),
-        ("{{Greet| end = ? |[[A|b]]}}", "Hi [[A|b]]?", 1),
-        ("{{Twice|{{Greet|x}}}}", "Hi Hi x!! Hi Hi x!!", 4),
-        ("{{Unknown|{{Greet|y}}}} {{open|", "{{Unknown|Hi y!}} {{open|", 1),
-        ("<!-- {{Greet|z}} --> {{formatnum:1200}}", "<!-- {{Greet|z}} --> 1200", 0),
-    ],
-)
-def test_calls_are_expanded_from_the_inside_out(text, expanded, calls):
-    known = templates(Greet="Hi {{{1}}}{{{end|!}}}", Twice="{{Greet|{{{1}}}}} {{Greet|{{{1}}}}}")
-    assert expand_calls(text, known) == (expanded, calls, "complete")
-
-
-def test_a_template_that_calls_itself_stays_a_call():
-    assert expand_calls("{{A}}", templates(A="a{{B}}", B="b{{A}}")) == ("ab{{A}}", 2, "loop")
-
-
-def test_calls_nest_to_any_depth():
-    chain = templates(**{f"T{n}": f"{{{{T{n + 1}}}}}" for n in range(2000)}, T2000="end")
-    assert expand_calls("{{T0}}", chain) == ("end", 2001, "complete")
-
-
-def test_a_parser_function_is_reported():
-    assert expand_calls("{{A}}", templates(A="{{#if:x|y}}")) == ("{{#if:x|y}}", 1, "unevaluated")
-
-
-def test_a_page_that_would_explode_is_left_as_it_is(monkeypatch):
-    monkeypatch.setattr(transclusion, "MAX_INSERTED_CHARS", 10_000)
-    chain = pairwise(string.ascii_uppercase)
-    doubling = templates(**{name: ("{{" + called + "}}") * 2 for name, called in chain})
-    assert expand_calls("{{A}}", doubling) == ("{{A}}", 0, "too_large")
