@@ -91,6 +91,6 @@ def find_mentions(articles: DataFrame, meanings: DataFrame) -> DataFrame:
 
 
 def country_mentions(pages: DataFrame) -> DataFrame:
-    """``find_mentions`` among flat pages, for the titles, names and redirects of their countries."""
+    """``find_mentions`` among flat pages, for their countries' titles, names and redirects."""
     articles = drop_incomplete(pages).select("page_id", "title", "wikitext")
     return find_mentions(articles, alias_meanings(country_aliases(pages)))

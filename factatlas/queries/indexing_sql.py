@@ -6,13 +6,17 @@ FACTS = "name, capital, population, area, gdp, currency, languages"
 FIELDS = f"country_name, {FACTS}, content"
 
 
+def lowered(text: str) -> str:
+    """A text in lower case."""
+    # DuckDB lower-cases letter by letter, so the two rules that do more are applied first.
+    dotted = rf"replace({text}, 'İ', 'i' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '([\p{{Lu}}\p{{Ll}}])Σ(\PL|$)', '\1ς\2', 'g'))"
+
+
 def tokens(text: str) -> str:
     """The list of a text's tokens."""
     word = r"[\p{L}\p{M}\p{N}_]+"
-    # DuckDB lower-cases letter by letter, so the two rules that do more are applied first.
-    dotted = rf"replace({text}, 'İ', 'i' || chr(775))"
-    cased = rf"regexp_replace({dotted}, '([\p{{Lu}}\p{{Ll}}])Σ(\PL|$)', '\1ς\2', 'g')"
-    return f"regexp_extract_all(lower({cased}), '{word}(?:[''.]{word})*')"
+    return f"regexp_extract_all({lowered(text)}, '{word}(?:[''.]{word})*')"
 
 
 def _decimal(number: str) -> str:

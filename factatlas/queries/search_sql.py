@@ -297,7 +297,8 @@ def unspaced_hits(fields: str, searches: str) -> str:
     """The best hits of searches whose words, like the fields, may be in scripts without blanks."""
 
     def spaced(text: str) -> str:
-        return rf"regexp_replace({text}, '[\p{{Han}}\p{{Hiragana}}]|[\p{{Katakana}}ー]+', ' \0 ', 'g')"
+        token = r"[\p{Han}\p{Hiragana}]|[\p{Katakana}ー]+"
+        return rf"regexp_replace({text}, '{token}', ' \0 ', 'g')"
 
     words = f"""
         SELECT search_id, generate_subscripts(pieces, 1) AS word_no,

@@ -44,7 +44,8 @@ class IndexTables:
             writer.saveAsTable(f"{self.name}_{part}", "parquet", path=f"{folder}/{part}")
 
         slices = F.ceil(F.col("df") / HOT_KEY_ROWS.of(self.spark))
-        own_slice, each_slice = F.pmod(F.xxhash64("doc_id"), slices), F.sequence(F.lit(0), slices - 1)
+        own_slice = F.pmod(F.xxhash64("doc_id"), slices)
+        each_slice = F.sequence(F.lit(0), slices - 1)
         postings = postings_with_df(index).withColumn("slice", own_slice).drop("bucket", "df")
         term_stats = index.term_stats.withColumn("slice", F.explode(each_slice)).drop("bucket")
         totals = (

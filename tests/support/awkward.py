@@ -44,7 +44,7 @@ QUERIES = [
     *["+port +mira", "+zorvel -zorvel", "-crown", "port -mira +language", "+port +nowhere"],
     *['"port mira"', '"language"', '""', '"language, aric"', '"mira mira"', '"port mira'],
     *["mir?", "m*a", "*ira", "bogot?", "p**t", "/mir[ao]/", "/mira|cro/", "/[/", "//", "/.*a/"],
-    *["/m?ira/", "/(port|zorvel)/", "mira~", "mira~0", "bogota~1", "1~2", "mira~3"],
+    *["/m?ira/", "/(port|zorvel)/", "mira~", "mira~0", "bogota~1", "1~2", "mira~3", "Orv"],
     *["[100 TO 200]", "{mira TO port}", "capital:[Mira TO miro}", "[z TO a]", "[lang TO languagf]"],
     *["gdp:[100 TO 150.5}", "area:{15 TO 100]", "population:[9 TO 1]", "area:[0 TO 0]"],
     *["port^2 mira", "port^0", "mira^0.5 mira^3", "*:*", "*:* -language -zorvel", "*:* -nowhere"],

@@ -89,7 +89,8 @@ def test_a_wide_slop_takes_one_sweep_over_a_long_text(spark):
 def test_the_named_query_agrees_with_brute_force(spark, data_dir):
     tables = data_dir / "sf0.01"
     model = Field(dict(rows_of(run_sql(DOCUMENTS, tables), "doc_id", "content")))
-    asked = run_sql(f"SELECT request_id, query FROM ({PARSED_REQUESTS}) WHERE status = 'ok'", tables)
-    expected = [(n, *hit) for n, query in rows_of(asked) for hit in expected_hits(model, query, 150)]
+    usable = run_sql(f"FROM ({PARSED_REQUESTS}) WHERE status = 'ok'", tables)
+    asked = rows_of(usable, "request_id", "query")
+    expected = [(n, *hit) for n, query in asked for hit in expected_hits(model, query, 150)]
     assert expected
     assert_rows(search.search_by_closeness(spark, str(tables)), expected)

@@ -44,8 +44,8 @@ def scattered_documents(spark, count):
     """Every document holds "common", and the ids of each partition range over all documents."""
     return (
         spark.range(count)
-        .selectExpr("id AS doc_id", "pmod(hash(id), 3) + 1 AS tf", "pmod(xxhash64(id), 7) AS others")
-        .selectExpr("doc_id", "repeat('common ', tf) || repeat('x ', int(others)) AS content")
+        .selectExpr("id AS doc_id", "pmod(hash(id), 3) + 1 AS tf", "pmod(xxhash64(id), 7) AS xs")
+        .selectExpr("doc_id", "repeat('common ', tf) || repeat('x ', int(xs)) AS content")
         .repartition(8, "doc_id")
     )
 
@@ -132,7 +132,8 @@ def test_shortcuts_follow_updates_that_change_the_mean_length(spark, tmp_path):
 
 def test_bucketed_postings_meet_their_statistics_without_a_shuffle(spark, tmp_path):
     texts = {doc: f"common w{doc % 500}" for doc in range(2000)}
-    index, tables = build_index(frame(spark, texts.items(), DOCS), ["content"]), IndexTables(spark, "t")
+    index = build_index(frame(spark, texts.items(), DOCS), ["content"])
+    tables = IndexTables(spark, "t")
     with overridden(spark, {HOT_KEY_ROWS.setting: 50}):
         tables.write(index, str(tmp_path), buckets=8)
     assert_same_index(tables.read(), index)
