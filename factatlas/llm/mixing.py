@@ -1,18 +1,11 @@
 """Mixing sources to target weights by proportionate-fair scheduling (Baruah et al., 1996).
 
-Each source is shuffled, laid end to end and cut into blocks of equal bytes. Block ``j`` of a source
-with the share ``w`` is released at time ``floor(j / w)`` and due at ``ceil((j + 1) / w)``. Every
-time slot goes to the released block with the earliest deadline. After any number of slots, each
-source is then less than one block away from its share.
-
-With whole-number weights the schedule repeats after as many slots as the weights add up to. Only
-that one cycle is worked out slot by slot. Every block finds its place from it by arithmetic.
-
-Weights whose cycle would be too long get their turns rounded up, and each source passes on the
-turns that it has too many. It so keeps its exact rate, to within two blocks after any number of
-slots, however small it is. The slots that are passed on stay empty.
+Each source is shuffled, laid end to end and cut into blocks of equal bytes, to which ``pfair``
+gives their time slots. After any number of slots, each source is less than one block away from its
+exact share, however small or odd that is.
 """
 
+import json
 import math
 from collections.abc import Mapping
 from fractions import Fraction
@@ -22,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factatlas.functions.columns import running_sums
+from factatlas.llm.pfair import MAX_STREAMS, MAX_TOTAL_WEIGHT, pfair_schedule
 from factatlas.llm.tables import stored_size
 from factatlas.session import task_count
 from factatlas.skew.hot_keys import TILES_PER_TASK
@@ -31,28 +25,28 @@ from factatlas.sources.workspace import materialize, scratch_scope
 
 # About one training sequence of two thousand tokens.
 BLOCK_BYTES = 8192
-# The bound on the sum of the weights, and so on the sources and on the cycle that is broadcast.
-MAX_CYCLE = 10_000
 
 # The key None stands for all sources that are not named. The null source has the name "".
 Weights = Mapping[str | None, float | Fraction]
 
-STREAM = "stream INT, name STRING, weight INT, bytes LONG, share DOUBLE, pace DOUBLE, quota LONG"
+STREAM = "stream INT, name STRING, bytes LONG, share DOUBLE, is_scarcest BOOLEAN"
 
 
 class _Stream(NamedTuple):
-    """A pool with ``weight`` turns per cycle, which lays down a block every ``pace`` turns.
-
-    Its ``quota`` is the bytes that its ``share`` comes to when the scarcest pool is used up.
-    """
+    """A pool of sources. The scarcest ones have the fewest bytes for their weight."""
 
     stream: int
     name: str | None
     weight: int
     bytes: int
     share: float
-    pace: float
-    quota: int
+    is_scarcest: bool
+
+
+def _listed(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame:
+    """At most one row per stream, as a table to broadcast."""
+    constant = F.from_json(F.lit(json.dumps(rows)), f"ARRAY<STRUCT<{schema}>>")
+    return F.broadcast(one_row(spark).select(F.inline(constant)))
 
 
 def _source_name() -> Column:
@@ -64,80 +58,21 @@ def _sizes(docs: DataFrame) -> DataFrame:
     return identified.select("doc_id", "source", stored_size().alias("size")).distinct()
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 4096) -> Weights:
+def tempered_weights(
+    docs: DataFrame, exponent: float = 0.5, named: int = MAX_STREAMS - 1
+) -> Weights:
     """Weights that take sources of up to the mean size whole, and damp the larger ones.
 
-    A source of ``x`` times the mean size weighs ``x ** exponent`` means. Weights are exact
-    fractions that add up to ``resolution``. Sources under one unit are pooled under None, and
-    the pool is taken whole.
+    A source of ``x`` times the mean size weighs ``x ** exponent`` means, in bytes. If there are
+    more than ``named`` sources, the smallest are pooled under None, and the pool is taken whole.
     """
     by_source = _sizes(docs).groupBy(_source_name().alias("source"))
     sizes = materialize(by_source.agg(F.sum("size").alias("size")))
-    mean = sizes.agg(F.avg("size")).scalar()
-    damped = F.round(mean * (F.col("size") / mean) ** exponent).cast("long")
-    wanted = sizes.withColumn("wanted", F.least("size", damped))
-    is_named = F.col("wanted") >= wanted.agg(F.sum("wanted")).scalar() / resolution
-    pools = wanted.select(
-        F.when(is_named, F.col("source")).alias("pool"),
-        F.when(is_named, F.col("wanted")).otherwise(F.col("size")).alias("wanted"),
-    )
-    quotas = dict(pools.groupBy("pool").agg(F.sum("wanted")).collect())
-    total = sum(quotas.values())
-    return {name: Fraction(quota * resolution, total) for name, quota in quotas.items()}
-
-
-def _release(block: Column, weight: Column, cycle: int) -> Column:
-    return F.call_function("div", block * cycle, weight)
-
-
-def _deadline(block: Column, weight: Column, cycle: int) -> Column:
-    return F.call_function("div", (block + 1) * cycle + weight - 1, weight)
-
-
-def pfair_cycle(spark: SparkSession, weights: list[int]) -> DataFrame:
-    """For each ``turn`` of one cycle, the ``stream`` that takes it and for the ``nth`` time.
-
-    Streams are the places in ``weights``. Equal deadlines go to the lower stream.
-    """
-    cycle = sum(weights)
-
-    def serve_earliest_deadline(state: Column, now: Column) -> Column:
-        deadlines = F.zip_with(
-            state["served"],
-            "weights",
-            lambda block, weight: F.when(
-                _release(block, weight, cycle) <= now, _deadline(block, weight, cycle)
-            ),
-        )
-        chosen = (F.array_position(deadlines, F.array_min(deadlines)) - 1).cast("int")
-        gains = F.array_append(F.array_repeat(F.lit(0), chosen), 1)
-        served = F.zip_with(
-            state["served"], gains, lambda count, gain: count + F.coalesce(gain, F.lit(0))
-        )
-        order = F.array_append(state["order"], chosen)
-        return F.struct(served.alias("served"), order.alias("order"))
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(weights)).alias("served"),
-        F.array().cast("ARRAY<INT>").alias("order"),
-    )
-    end = F.aggregate(F.sequence(F.lit(0), F.lit(cycle - 1)), start, serve_earliest_deadline)
-    return (
-        one_row(spark)
-        .select(F.lit(weights).alias("weights"))
-        .select(F.posexplode_outer(end["order"]).alias("turn", "stream"))
-        .withColumn("nth", F.row_number().over(Window.partitionBy("stream").orderBy("turn")) - 1)
-    )
-
-
-def _with_slot(blocks: DataFrame, turns: DataFrame, cycle: int) -> DataFrame:
-    """Add the ``slot`` that a ``stream`` with a ``weight`` gets after its ``past_turns``."""
-    whole_cycles = F.call_function("div", F.col("past_turns"), F.col("weight"))
-    return (
-        blocks.withColumn("nth", F.col("past_turns") % F.col("weight"))
-        .join(F.broadcast(turns), ["stream", "nth"])
-        .withColumn("slot", whole_cycles * cycle + F.col("turn"))
-    )
+    mean, total = sizes.agg(F.avg("size"), F.zeroifnull(F.sum("size"))).first()
+    largest = dict(sizes.orderBy(F.desc("size"), "source").take(named))
+    weights = {name: min(n, round(mean * (n / mean) ** exponent)) for name, n in largest.items()}
+    rest = total - sum(largest.values())
+    return weights | {None: rest} if rest else weights
 
 
 def _with_offset(members: DataFrame, seed: int) -> DataFrame:
@@ -166,11 +101,10 @@ def _with_offset(members: DataFrame, seed: int) -> DataFrame:
     return members.join(F.broadcast(shifts), ["stream", "section"]).withColumn("offset", offset)
 
 
-def _turns_per_cycle(weights: list[Fraction]) -> list[Fraction]:
-    """The weights as the smallest whole numbers if those fit into a cycle, else as they are."""
-    denominator = math.lcm(*(weight.denominator for weight in weights))
-    unit = Fraction(math.gcd(*(weight.numerator for weight in weights)) or 1, denominator)
-    return [weight / unit for weight in weights] if sum(weights) <= MAX_CYCLE * unit else weights
+def _whole_numbers(shares: list[Fraction]) -> list[int]:
+    """Weights in just these shares, or if those would not fit into 64 bits, to 18 decimals."""
+    total = min(math.lcm(*(share.denominator for share in shares)), MAX_TOTAL_WEIGHT - len(shares))
+    return [math.ceil(share * total) for share in shares]
 
 
 def _fraction(weight: float | Fraction) -> Fraction:
@@ -183,8 +117,8 @@ def _in_fractions(weights: Weights) -> Weights:
     fractions = {name: _fraction(weight) for name, weight in weights.items()}
     if any(weight < 0 for weight in fractions.values()):
         raise ValueError("No weight may be negative.")
-    if sum(map(math.ceil, _turns_per_cycle(list(fractions.values())))) > MAX_CYCLE:
-        raise ValueError(f"As whole numbers, the weights may add up to {MAX_CYCLE} at most.")
+    if len(fractions) > MAX_STREAMS:
+        raise ValueError(f"There may be {MAX_STREAMS} weights at most.")
     return fractions
 
 
@@ -192,23 +126,22 @@ def _streams(pooled: DataFrame, weights: Weights) -> list[_Stream]:
     """The pools that have documents and a weight."""
     sizes = dict(pooled.groupBy("pool").agg(F.sum("size")).collect())
     names = sorted(filter(weights.get, sizes), key=lambda name: (name is None, name))
-    turns = dict(zip(names, _turns_per_cycle([weights[name] for name in names])))
-    total = sum(turns.values())
-    bytes_per_turn = min((sizes[name] / turns[name] for name in names), default=0)
+    total = sum(weights[name] for name in names)
+    shares = [weights[name] / total for name in names]
+    supply = min((sizes[name] / share for name, share in zip(names, shares)), default=0)
     return [
-        _Stream(
-            stream,
-            name,
-            weight=math.ceil(exact),
-            bytes=sizes[name],
-            share=float(exact / total),
-            pace=float(math.ceil(exact) / exact),
-            quota=math.ceil(exact * bytes_per_turn),
-        )
-        for stream, (name, exact) in enumerate(turns.items())
+        _Stream(stream, name, weight, sizes[name], float(share), sizes[name] == share * supply)
+        for stream, (name, share, weight) in enumerate(zip(names, shares, _whole_numbers(shares)))
     ]
 
 
+def _length(streams: list[_Stream], block_bytes: int) -> int:
+    """The number of slots after which the scarcest streams are due to be used up."""
+    total = sum(stream.weight for stream in streams)
+    due = (Fraction(s.bytes * total, s.weight * block_bytes) for s in streams if s.is_scarcest)
+    return math.ceil(max(due, default=0))
+
+
 def mix_sources(
     docs: DataFrame, weights: Weights, block_bytes: int = BLOCK_BYTES, seed: int = 0
 ) -> DataFrame:
@@ -219,7 +152,8 @@ def mix_sources(
     block's ``release``, ``deadline`` and ``slot``, and ``selected``. The mixture is the selected
     documents in the order of slot and offset. It ends when the sources with the fewest bytes for
     their weight are used up, so these come through whole and no document is repeated. A long
-    document runs on through its source's next blocks.
+    document runs on through its source's next blocks. Blocks that are not yet released at the end
+    have no times. Equal deadlines go to the source whose name comes first.
 
     Weights are numbers or fractions, and those of absent sources are ignored. Documents of a
     source without weight have no block and are not selected. A null text is empty. Rows with no
@@ -228,42 +162,25 @@ def mix_sources(
     if block_bytes < 1:
         raise ValueError("block_bytes must be at least 1.")
     spark, weights = docs.sparkSession, _in_fractions(weights)
-    is_named = _source_name().isin([name for name in weights if name is not None])
+    names = _listed(spark, [{"pool": name} for name in weights], "pool STRING")
     with scratch_scope(spark) as keep:
-        pooled = materialize(_sizes(docs).withColumn("pool", F.when(is_named, _source_name())))
+        pooled = materialize(_sizes(docs).join(names, _source_name() == F.col("pool"), "left"))
         active = _streams(pooled, weights)
-        turn_counts = [stream.weight for stream in active] or [1]
-        cycle, all_bytes = sum(turn_counts), sum(stream.bytes for stream in active)
-        turns = materialize(pfair_cycle(spark, turn_counts))
-
-        listed = F.array(*(F.struct(*map(F.lit, stream)) for stream in active))
-        streams = one_row(spark).select(F.inline(listed.cast(f"ARRAY<STRUCT<{STREAM}>>")))
-        if all(stream.pace == 1 for stream in active):
-            first_missing = streams.withColumn("past_turns", F.ceil(F.col("bytes") / block_bytes))
-            length = _with_slot(first_missing, turns, cycle).agg(F.min("slot")).scalar()
-            is_selected = (F.col("slot") < length) | (F.col("quota") == F.col("bytes"))
-        else:
-            # Rounded turns set the order only, never how much of a source is taken.
-            is_selected = F.col("offset") < F.col("quota")
+        length, all_bytes = _length(active, block_bytes), sum(stream.bytes for stream in active)
+        times = materialize(pfair_schedule(spark, [stream.weight for stream in active], length))
 
         tile_bytes = max(all_bytes / (TILES_PER_TASK * task_count(spark)), 1)
-        streams = F.broadcast(streams.withColumn("sections", F.ceil(F.col("bytes") / tile_bytes)))
-        belongs = F.col("pool").eqNullSafe(F.col("name"))
-        blocks = _with_offset(pooled.join(streams, belongs), seed).withColumn(
+        streams = _listed(spark, [stream._asdict() for stream in active], STREAM)
+        belongs, sections = F.col("pool").eqNullSafe(F.col("name")), F.col("bytes") / tile_bytes
+        members = pooled.join(streams, belongs).withColumn("sections", F.ceil(sections))
+        blocks = _with_offset(members, seed).withColumn(
             "block", F.call_function("div", F.col("offset"), F.lit(block_bytes))
         )
-        blocks = blocks.withColumn("past_turns", F.floor(F.col("block") * F.col("pace")))
-        scheduled = _with_slot(blocks, turns, cycle).select(
-            "doc_id",
-            "source",
-            "size",
-            "share",
-            "block",
+        scheduled = blocks.join(times, ["stream", "block"], "left").select(
+            *("doc_id", "source", "size", "share", "block"),
             (F.col("offset") % block_bytes).alias("offset"),
-            _release(F.col("past_turns"), F.col("weight"), cycle).alias("release"),
-            _deadline(F.col("past_turns"), F.col("weight"), cycle).alias("deadline"),
-            "slot",
-            is_selected.alias("selected"),
+            *("release", "deadline", "slot"),
+            ((F.col("slot") < length) | F.col("is_scarcest")).alias("selected"),
         )
         unweighted = pooled.join(streams, belongs, "left_anti").drop("pool")
         return keep(

@@ -1,12 +1,15 @@
 """The interleaving is earliest-deadline-first and never a whole block off its targets."""
 
+import heapq
+import math
 import random
 from collections import Counter
 from fractions import Fraction
 
 import pytest
 
-from factatlas.llm.mixing import mix_sources, mixture, pfair_cycle, tempered_weights
+from factatlas.llm import pfair
+from factatlas.llm.mixing import mix_sources, mixture, tempered_weights
 from factatlas.session import overridden
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of, values_of
@@ -26,19 +29,58 @@ def assert_proportionate(order, weights):
         assert all(abs(served[key] - due[key]) < 1 for key in weights)
 
 
+def slot_by_slot(weights, slots):
+    """The stream and block of each slot, by a plain scheduler."""
+    total, waiting = sum(weights), []
+    upcoming = [(0, stream, 0) for stream in range(len(weights))]
+    for now in range(slots):
+        while upcoming[0][0] <= now:
+            _, stream, block = upcoming[0]
+            due = Fraction((block + 1) * total, weights[stream])
+            heapq.heapreplace(upcoming, (math.floor(due), stream, block + 1))
+            heapq.heappush(waiting, (math.ceil(due), stream, block))
+        yield heapq.heappop(waiting)[1:]
+    yield from (left[1:] for left in sorted(waiting))
+
+
 def test_a_heavy_stream_waits_for_its_release_times(spark):
     # By deadlines alone, stream 0 would take the first four turns and be two blocks ahead.
-    order = values_of(pfair_cycle(spark, [4, 1, 1, 1, 1]).orderBy("turn"), "stream")
+    order = values_of(pfair.pfair_schedule(spark, [4, 1, 1, 1, 1], 8).orderBy("slot"), "stream")
     assert order == [0, 1, 0, 2, 0, 3, 0, 4]
 
 
-@pytest.mark.parametrize("seed", range(4))
-def test_every_prefix_of_a_cycle_is_within_one_block(spark, seed):
+@pytest.mark.parametrize("seed", range(6))
+def test_periods_worked_out_apart_make_the_schedule_of_a_plain_scheduler(spark, monkeypatch, seed):
+    monkeypatch.setattr(pfair, "PERIOD_SLOTS", 5)
     rng = random.Random(seed)
-    weights = [rng.choice([1, 2, 3, 7, 50, 131]) for _ in range(rng.randint(1, 25))]
-    order = values_of(pfair_cycle(spark, weights).orderBy("turn"), "stream")
-    assert len(order) == sum(weights)
-    assert_proportionate(order, dict(enumerate(weights)))
+    sizes = (rng.choice([1, 2, 3, 7, 50, 131]) for _ in range(rng.randint(1, 25)))
+    weights = [size * 10**14 + rng.randrange(10**14) * (seed % 2) for size in sizes]
+    schedule = pfair.pfair_schedule(spark, weights, 1501).orderBy("slot")
+    expected = list(slot_by_slot(weights, 1501))
+    assert rows_of(schedule, "slot", "stream", "block") == [(n, *x) for n, x in enumerate(expected)]
+    assert_proportionate([stream for stream, _ in expected[:1501]], dict(enumerate(weights)))
+
+
+@pytest.mark.parametrize(
+    "weights",
+    [None, (0.61237, 0.17311, 0.10903, 0.06042, 0.04507), (61237, 17311, 10903, 6042, 4507)],
+    ids=["tempered", "fractional", "large"],
+)
+def test_every_prefix_of_a_mixture_is_within_one_block(spark, weights):
+    counts = {f"source {rank}": 900 // rank for rank in range(1, 21)}
+    docs = sourced(spark, counts)
+    weights = dict(zip(counts, weights)) if weights else tempered_weights(docs)
+    order = values_of(mixture(docs, mix_sources(docs, weights, block_bytes=10)), "source")
+    assert len(order) > 1400
+    assert_proportionate(order, {name: Fraction(str(weight)) for name, weight in weights.items()})
+
+
+def test_each_of_thousands_of_sources_has_its_own_deadlines(spark):
+    counts = {f"{number:04}": 1 + number % 2 for number in range(5000)}
+    docs = sourced(spark, counts)
+    schedule = mix_sources(docs, tempered_weights(docs, exponent=1), block_bytes=10)
+    expected = slot_by_slot(list(counts.values()), sum(counts.values()))
+    assert values_of(schedule.orderBy("slot"), "source") == [f"{n:04}" for n, _ in expected]
 
 
 def test_the_mixture_follows_the_weights_until_a_source_is_used_up(spark):
@@ -57,7 +99,9 @@ def test_blocks_go_by_bytes_and_not_by_partitions(spark):
     rng = random.Random(1)
     docs = sourced(spark, {"hot": 1500, "cold": 300}, lambda: "é" * rng.choice([0, 5, 40, 900]))
     schedule = mix_sources(docs, {"hot": 2, "cold": 1}, block_bytes=256)
-    laid_out = rows_of(schedule.where("source = 'hot'").orderBy("slot", "offset"))
+    hot = schedule.where("source = 'hot'")
+    laid_out = rows_of(hot.where("slot IS NOT NULL").orderBy("slot", "offset"))
+    laid_out += rows_of(hot.where("slot IS NULL").orderBy("block", "offset"))
     before = 0
     for _, _, size, _, block, offset, *_ in laid_out:
         assert (block, offset) == divmod(before, 256)
@@ -69,36 +113,36 @@ def test_blocks_go_by_bytes_and_not_by_partitions(spark):
 def test_tempered_weights_damp_only_what_is_above_the_mean(spark):
     docs = sourced(spark, {"big": 2000, "a": 250, "b": 240, "tiny": 4, None: 6})
     # The mean is 500, so the big source counts 1,000 of 1,500.
-    assert tempered_weights(docs, resolution=150) == {"big": 100, "a": 25, "b": 24, None: 1}
+    assert tempered_weights(docs, named=3) == {"big": 10_000, "a": 2500, "b": 2400, None: 100}
 
 
-def tempered_schedule(spark, counts, block_bytes, **options):
+def tempered_schedule(spark, counts, block_bytes):
     docs = sourced(spark, counts)
-    return mix_sources(docs, tempered_weights(docs, **options), block_bytes).where("selected")
+    return mix_sources(docs, tempered_weights(docs), block_bytes).where("selected")
 
 
 @pytest.mark.parametrize("block_bytes", [10, 1000])
 def test_small_sources_come_through_whole_and_cut_no_other_short(spark, block_bytes):
-    # The mean is 20,000, so the big source counts 40,000 of 60,000. A unit is 14.6 documents.
-    counts = {"big": 80_000, "a": 10_000, "b": 9_971, "1.9 units": 28, "0.07 units": 1}
+    # The mean is 20,000, so the big source counts 40,000 of 60,000.
+    counts = {"big": 80_000, "a": 10_000, "b": 9_971, "small": 28, "tiny": 1}
     taken = Counter(values_of(tempered_schedule(spark, counts, block_bytes), "source"))
     assert dict(taken) == counts | {"big": pytest.approx(40_000, abs=4 * block_bytes / 10)}
 
 
-def test_a_fraction_of_a_unit_is_spread_over_the_whole_mixture(spark):
-    counts = {"big": 4000, "a": 500, "b": 390, "1.9 units": 95, "0.3 units": 15}
-    schedule = tempered_schedule(spark, counts, 10, resolution=60)
+def test_a_small_source_is_spread_over_the_whole_mixture(spark):
+    counts = {"big": 4000, "a": 500, "b": 390, "small": 95, "tiny": 15}
+    schedule = tempered_schedule(spark, counts, 10)
     order = values_of(schedule.orderBy("slot"), "source")
-    for source in "1.9 units", "0.3 units":
+    for source in "small", "tiny":
         for now in range(len(order)):
-            assert abs(order[:now].count(source) - now * counts[source] / 3000) < 2
+            assert abs(order[:now].count(source) - now * counts[source] / 3000) < 1
     assert schedule.select("slot").distinct().count() == len(order)
     assert schedule.where("slot < release OR slot >= deadline").isEmpty()
 
 
 def test_a_tiny_source_is_not_thinned_out_with_an_oversized_null_source(spark):
     counts = {None: 4000, "a": 500, "b": 400, "c": 70, "tiny": 30}
-    taken = Counter(values_of(tempered_schedule(spark, counts, 10, resolution=60), "source"))
+    taken = Counter(values_of(tempered_schedule(spark, counts, 10), "source"))
     assert dict(taken) == counts | {None: pytest.approx(2000, abs=4)}
 
 
@@ -118,7 +162,7 @@ def test_no_rows_give_no_rows(spark):
     assert mix_sources(docs, tempered_weights(docs)).isEmpty()
 
 
-@pytest.mark.parametrize("weights", [{"a": -1}, {"a": 10_000, "b": 1}])
+@pytest.mark.parametrize("weights", [{"a": -1}, dict.fromkeys(map(str, range(30_000)), 1)])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ValueError, match="weight"):
         mix_sources(sourced(spark, {}), weights)
