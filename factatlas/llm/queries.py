@@ -174,7 +174,9 @@ def shard_assignment(spark: SparkSession, tables: str) -> DataFrame:
     docs = _documents(spark, tables).withColumns(
         {"size": stored_size(), "text_crc32": F.crc32(text_or_empty())}
     )
-    return sharding.assign_shards(docs, saved_slot_map(docs)).select(
+    # Only the slot of a row without an id depends on its text, so no other text has to move.
+    slim = docs.withColumn("text", F.when(F.isnull("doc_id"), F.col("text")))
+    return sharding.assign_shards(slim, saved_slot_map(docs)).select(
         "doc_id",
         "size",
         "text_crc32",

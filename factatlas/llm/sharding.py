@@ -49,7 +49,8 @@ def _give_to_lightest(state: Column, slot: Column) -> Column:
 def _place_free_slots(slots: DataFrame, shards: int) -> DataFrame:
     """Give each slot without a ``shard``, largest first, to the shard that is lightest by then.
 
-    Empty slots go round the shards instead, since documents may yet arrive in them.
+    Of equal slots the higher goes first, and of equally light shards the lower takes it. Empty
+    slots go round the shards instead, since documents may yet arrive in them.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -124,11 +125,19 @@ def load_slot_map(spark: SparkSession, folder: str, version: int | None = None)
     return spark.read.schema(SLOT_MAP).parquet(f"{folder}/{VERSION_PREFIX}{versions[-1]}")
 
 
-def assign_shards(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
+def _stored_run() -> Column:
+    """The split of a saved table that a row is read from, as a value in the table's own order."""
+    file = F.input_file_name()
+    # The numbers in the names of a table's files outgrow their padding.
+    return F.struct(F.length(file), file, F.input_file_block_start())
+
+
+def assign_shards(docs: DataFrame, slot_map: DataFrame, keep_order: bool = False) -> DataFrame:
     """Add each row's ``slot``, its ``shard`` and its ``position`` there, gapless from 0.
 
-    Rows are numbered within their slot, by id, and shifted by the rows of the shard's earlier
-    slots; no task sees a whole shard. Input columns of these three names are replaced.
+    Positions go by slot and id. With ``keep_order`` they follow the order in which the rows lie in
+    a saved table, so that each shard of a mixture is mixed alike. Either way rows are numbered in
+    short runs, and no task sees a whole shard. Input columns of these three names are replaced.
 
     Every row is placed, whatever is null in it. Repeated rows get consecutive positions, and
     equal texts scatter like any others. No rows give no rows.
@@ -137,19 +146,19 @@ def assign_shards(docs: DataFrame, slot_map: DataFrame) -> DataFrame:
     if not 1 <= slots <= MAX_SLOTS:
         raise ValueError(f"A map has from 1 to {MAX_SLOTS} slots.")
     docs = docs.drop("slot", "shard", "position")
-    slotted = docs.withColumn("slot", _slot(slots))
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("slot")) - F.col("count")
-    first_positions = (
-        slotted.groupBy("slot")
-        .count()
+    run, order = _stored_run(), F.monotonically_increasing_id()
+    if not keep_order:
+        run, order = _slot(slots), F.col("doc_id")
+    dealt = (
+        docs.select(F.struct(docs["*"]), _slot(slots), run, order)
+        .toDF("row", "slot", "run", "order")
         .join(F.broadcast(slot_map.select("slot", "shard")), "slot")
-        .select("slot", "shard", before.alias("position"))
     )
-    within_slot = F.row_number().over(Window.partitionBy("slot").orderBy("doc_id")) - 1
-    return (
-        slotted.join(F.broadcast(first_positions), "slot")
-        .withColumn("position", F.col("position") + within_slot)
-        .select(docs["*"], "slot", "shard", "position")
+    before = F.sum("count").over(Window.partitionBy("shard").orderBy("run")) - F.col("count")
+    firsts = dealt.groupBy("shard", "run").count().select("shard", "run", before.alias("first"))
+    within_run = F.row_number().over(Window.partitionBy("shard", "run").orderBy("order")) - 1
+    return dealt.join(materialize(firsts), ["shard", "run"]).select(
+        "row.*", "slot", "shard", (F.col("first") + within_run).alias("position")
     )
 
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 import pytest
 
 from factatlas.llm import sharding
+from factatlas.session import overridden
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of, values_of
 
@@ -35,6 +36,27 @@ def test_shards_get_equal_bytes(docs):
     assert_even(docs, slot_map, 16, within=0.001)
 
 
+def test_the_map_is_that_of_giving_each_slot_to_the_lightest_shard_in_turn(docs):
+    loads = [0] * 5
+    planned = rows_of(sharding.plan_slot_map(docs, 5), "bytes", "slot", "shard")
+    assert len({size for size, *_ in planned}) < len(planned) / 2
+    for size, slot, shard in sorted(planned, reverse=True):
+        assert shard == (loads.index(min(loads)) if size else slot % 5)
+        loads[shard] += size
+
+
+def test_positions_can_follow_the_order_of_a_saved_table(spark, docs, tmp_path):
+    ordered = docs.repartitionByRange(3, "text", "doc_id").sortWithinPartitions("text", "doc_id")
+    ordered.write.option("parquet.block.size", 4000).parquet(f"{tmp_path}/ordered")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 6000}):
+        saved = spark.read.parquet(f"{tmp_path}/ordered")
+        placed = sharding.assign_shards(saved, sharding.plan_slot_map(docs, 3), keep_order=True)
+        rows = sorted(rows_of(placed, "shard", "text", "doc_id", "position"))
+    for shard in range(3):
+        positions = [row[-1] for row in rows if row[0] == shard]
+        assert positions == list(range(len(positions))) and positions
+
+
 @pytest.mark.parametrize(("shards", "moved_share"), [(8, 0), (9, 1 / 9), (6, 2 / 8)])
 def test_rebalancing_moves_no_more_than_it_must(docs, shards, moved_share):
     old = sharding.plan_slot_map(docs, 8)
