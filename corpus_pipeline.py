@@ -5,6 +5,8 @@ corpus tables. All but the last return rows of their input, unchanged and with a
 
 A null text counts as empty, and is neither toxic, nor a copy, nor a leak. From the second stage on,
 rows without an id are gone, and of repeated rows one is left. No documents give no documents.
+Texts of any length are read whole. Of near copies the lowest id stays, and all other ties are
+broken by fixed rules, so two runs give the same shards.
 """
 
 from argparse import ArgumentParser
@@ -41,8 +43,11 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``slot``, ``shard`` and ``position``, for shards of equal bytes."""
-    return sharding.assign_shards(docs, saved_slot_map(docs))
+    """Add each document's ``slot``, ``shard`` and ``position``, in place of any such columns.
+
+    The shards have equal bytes, and their positions follow the order of the saved mixture.
+    """
+    return sharding.assign_shards(docs, saved_slot_map(docs), keep_order=True)
 
 
 STAGES = [
