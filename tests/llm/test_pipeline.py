@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -57,10 +58,14 @@ def test_each_stage_takes_effect(spark, tables):
 
     kept = sorted(values_of(docs, "doc_id"))
     assert len(kept) == len(set(kept))
+    files = sorted(file.removeprefix("file://") for file in docs.inputFiles())
+    mixed = [doc_id for file in files for doc_id in pq.read_table(file)["doc_id"].to_pylist()]
     _, last_stage = corpus_pipeline.STAGES[-1]
     for sharded in last_stage(spark, docs, tables), corpus_pipeline.run(spark, tables):
         assert sorted(values_of(sharded, "doc_id")) == kept
         assert len(set(rows_of(sharded, "shard", "position"))) == len(kept)
+        in_order = rows_of(sharded.orderBy("shard", "position"), "shard", "doc_id")
+        assert in_order == sorted(in_order, key=lambda row: (row[0], mixed.index(row[1])))
 
 
 def test_empty_tables_give_no_shards(spark, tmp_path):
