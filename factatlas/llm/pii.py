@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factatlas.functions.columns import computed_once, let, running_maxima, running_sums
+from factatlas.functions.columns import computed_once, let
+from factatlas.llm.spans import excerpt, located_matches, masked, widened
 from factatlas.llm.tables import text_or_empty
 
 MIN_SCORE = 0.5
@@ -20,6 +21,28 @@ DOUBT_PENALTY = 0.2
 # Words that mark a number as some other kind of identifier.
 DOUBT_WORDS = ("build", "invoice", "isbn", "order", "serial", "sku", "tracking", "version")
 
+# The countries whose IBANs have each length, by ISO 13616's registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE>>"
 
 
@@ -48,6 +71,16 @@ def passes_mod_97(account: Column) -> Column:
     return F.aggregate(F.regexp_extract_all(rotated, F.lit("[A-Z0-9]"), 0), F.lit(0), append) == 1
 
 
+def _iban_pattern() -> str:
+    """An IBAN ends at its country's length, so that it takes in no word or number after it."""
+    by_country = (
+        f"(?<={countries.replace(' ', '|')})(?: ?[A-Z0-9]){{{length - 2}}}"
+        for length, countries in IBAN_COUNTRIES.items()
+    )
+    any_length = "[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"[A-Z](?<![A-Za-z0-9].)[A-Z](?=[0-9]{{2}})(?:{'|'.join(by_country)}|{any_length})\b"
+
+
 def _is_ip_address(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
 
@@ -122,7 +155,7 @@ CERTAIN_KINDS = (
 LIKELY_KINDS = (
     Recognizer(
         "iban",
-        r"[A-Z](?<![A-Za-z0-9].)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         0.6,
         ("account", "bank", "iban", "transfer"),
         passes_mod_97,
@@ -158,38 +191,29 @@ def _mentions(vicinity: Column, words: Sequence[str]) -> Column:
     return vicinity.rlike(rf"\b(?:{quoted})\b").cast("int") if words else F.lit(0)
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    reach = F.lit(CONTEXT_CHARS)
-    vicinity = F.lower(F.concat_ws(" ", F.right(before, reach), F.left(after, reach)))
+def _score(recognizer: Recognizer, wide: Column, match: Column) -> Column:
+    """The score of a confirmed match, by the characters around it in the ``widened`` text."""
+    reach = F.least(match["start"], F.lit(CONTEXT_CHARS))
+    before = excerpt(wide, match["start"] - reach, reach)
+    vicinity = F.lower(F.concat_ws(" ", before, excerpt(wide, match["end"], F.lit(CONTEXT_CHARS))))
     support = SUPPORT_BONUS * _mentions(vicinity, recognizer.context)
     doubt = DOUBT_PENALTY * _mentions(vicinity, DOUBT_WORDS)
     return F.round(F.least(recognizer.score + support - doubt, F.lit(1.0)), 6)
 
 
-def _confirmed(recognizer: Recognizer, matches: Column, gaps: Column) -> Column:
-    """The spans of the valid matches. The gaps between matches give offsets and context."""
-    steps = F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match))
-
-    def span(end: Column, at: Column) -> Column:
-        described = F.struct(
-            F.lit(recognizer.kind).alias("kind"),
-            (end - F.length(matches[at])).alias("start"),
-            end.alias("end"),
-            _score(recognizer, gaps[at], gaps[at + 1]).alias("score"),
-        )
-        validator = recognizer.validator
-        return F.when(validator(matches[at]), described) if validator else described
-
-    return F.array_compact(F.transform(running_sums(steps), span))
-
-
 def _spans_of_kind(text: Column, recognizer: Recognizer) -> Column:
-    def locate(matches: Column) -> Column:
-        gaps = F.split(text, recognizer.pattern)
-        spans = let(gaps, lambda between: _confirmed(recognizer, matches, between))
-        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
+    def span(wide: Column, match: Column) -> Column:
+        kind, score = F.lit(recognizer.kind), _score(recognizer, wide, match)
+        return F.struct(kind, match["start"], match["end"], score)
+
+    def scored(confirmed: Column) -> Column:
+        spans = let(widened(text), lambda wide: F.transform(confirmed, lambda one: span(wide, one)))
+        return F.when(F.size(confirmed) > 0, spans.cast(SPANS)).otherwise(F.array().cast(SPANS))
 
-    return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), locate)
+    matches = located_matches(text, recognizer.pattern)
+    if recognizer.validator:
+        matches = F.filter(matches, lambda match: recognizer.validator(match["text"]))
+    return let(matches, scored)
 
 
 def find_personal_data(
@@ -206,30 +230,6 @@ def find_personal_data(
     return docs.withColumn("spans", computed_once(accepted))
 
 
-def masked(text: Column, spans: Column) -> Column:
-    """A text with each span replaced by ``[kind]``; overlapping ones by that of the first.
-
-    The text is cut in UTF-32, where an offset is found at once rather than by counting.
-    """
-
-    def rebuild(wide: Column, ordered: Column, reached: Column) -> Column:
-        def piece(covered_until: Column, at: Column) -> Column:
-            span = F.get(ordered, at)
-            length = F.coalesce(span["start"], F.shiftright(F.length(wide), 2)) - covered_until
-            gap = F.decode(F.substring(wide, 4 * covered_until + 1, 4 * length), "UTF-32")
-            mask = F.when(length >= 0, F.concat(F.lit("["), span["kind"], F.lit("]")))
-            return F.concat_ws("", gap, mask)
-
-        return F.array_join(F.transform(F.array_prepend(reached, 0), piece), "")
-
-    def mask_all(ordered: Column) -> Column:
-        reached = running_maxima(ordered["end"])
-        return let(F.encode(text, "UTF-32"), lambda wide: rebuild(wide, ordered, reached))
-
-    by_start = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
-    return F.when(F.size(spans) > 0, let(by_start, mask_all)).otherwise(text)
-
-
 def mask_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, min_score: float = MIN_SCORE
 ) -> DataFrame:

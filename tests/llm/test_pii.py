@@ -1,7 +1,9 @@
 """Patterns, checksums and context. All addresses and numbers are made up or published samples."""
 
 import random
+import re
 
+from factatlas.llm import pii
 from factatlas.llm.pii import CERTAIN_KINDS, find_personal_data, mask_personal_data
 from tests.llm import naive
 from tests.llm.corpus import documents, with_clashing_columns
@@ -46,6 +48,51 @@ def test_checksums_and_context_decide_the_likely_kinds(spark):
     assert {text: [(s["kind"], s["score"]) for s in found[text]] for text in found} == expected
 
 
+def likely_spans(text):
+    """The likely kinds and their scores, in plain Python."""
+
+    def is_valid(kind, match):
+        if kind == "iban":
+            compact = match.replace(" ", "")
+            return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+        if kind == "ssn":
+            area, group, serial = map(int, match.split("-"))
+            return 0 < area < 900 and area != 666 and group > 0 and serial > 0
+        return kind == "local_phone" or naive.passes_luhn(match)
+
+    for kind in pii.LIKELY_KINDS:
+        for match in re.finditer(kind.pattern, text):
+            around = f"{text[: match.start()][-40:]} {text[match.end() :][:40]}".lower()
+            support, doubt = (
+                bool(re.search(rf"\b({'|'.join(words)})\b", around))
+                for words in (kind.context, pii.DOUBT_WORDS)
+            )
+            if is_valid(kind.kind, match[0]):
+                yield kind.kind, *match.span(), round(kind.score + 0.3 * support - 0.2 * doubt, 6)
+
+
+def test_the_likely_kinds_score_as_in_plain_python(spark):
+    rng = random.Random(2)
+    numbers = ["555-010-0199", "078-05-1120", "666-05-1120", CARD, "BE68 5390 0754 7034", "1234"]
+    words = [*numbers, "DE89370400440532013000", "Call", "ssn", "order", "IBAN", "EUR", "é😀", "-"]
+    texts = [" ".join(rng.choices(words, k=rng.randint(0, 14))) for _ in range(2000)]
+    found = spans_by_text(spark, texts, recognizers=pii.LIKELY_KINDS, min_score=0)
+    for text, spans in found.items():
+        assert [tuple(span.values()) for span in spans] == list(likely_spans(text))
+
+
+def test_a_neighbor_neither_hides_the_context_nor_spoils_the_checksum(spark):
+    expected = {
+        "call 555-010-0199 or 555-010-0198": "call [local_phone] or [local_phone]",
+        "SSN 078-05-1120, 219-09-9999": "SSN [ssn], [ssn]",
+        "IBAN BE68 5390 0754 7034 BIC GEBABEBB": "IBAN [iban] BIC GEBABEBB",
+        "pay ES9121000418450200051332 EUR 50": "pay [iban] EUR 50",
+        "BE68 5390 0754 7034 BE68 5390 0754 7034": "[iban] [iban]",
+    }
+    masked = mask_personal_data(documents(spark, enumerate(expected)))
+    assert_rows(masked.select("doc_id", "text"), enumerate(expected.values()))
+
+
 def test_long_runs_and_many_matches_neither_overflow_nor_crawl(spark):
     texts = ["7" * 500_000, "7 " * 300_000, "a" * 500_000, "a@" + "b." * 200_000]
     texts.append("é a@b.co" * 30_000)
