@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factatlas.functions.columns import computed_once
+from factatlas.functions.columns import computed_once, let
 from factatlas.llm.tables import identified_texts
 from factatlas.skew.hot_keys import HotKeys
 from factatlas.sources.workspace import materialize, scratch_scope
@@ -22,8 +22,13 @@ BLOCK_BYTES = 1024
 
 def _blocks(data: str, block_bytes: int) -> Column:
     """The consecutive blocks of a binary column. Empty data is one empty block."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(data), F.lit(1)), F.lit(block_bytes))
-    return F.transform(starts, lambda start: F.substring(data, start, block_bytes))
+
+    def cut(whole: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(whole), F.lit(1)), F.lit(block_bytes))
+        return F.transform(starts, lambda start: F.substring(whole, start, block_bytes))
+
+    # Each mention of a binary column copies all of it out of its row.
+    return let(F.col(data), cut)
 
 
 def _name(pieces: DataFrame, hot: HotKeys) -> DataFrame:

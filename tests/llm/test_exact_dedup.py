@@ -4,8 +4,9 @@ import random
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from factatlas.llm.exact_dedup import find_exact_duplicates
+from factatlas.llm.exact_dedup import BLOCK_BYTES, _blocks, find_exact_duplicates
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support.compare import assert_rows
 
@@ -33,6 +34,13 @@ def test_odd_rows_have_their_defined_results(spark):
     assert_rows(find_exact_duplicates(docs, block_bytes=300_000), expected_groups(texts))
 
 
+def test_a_huge_text_is_cut_in_linear_time(spark):
+    # Copying the text once for each of its blocks would move a terabyte.
+    huge = documents(spark, [(1, "x" * (32 << 20))]).select(F.col("text").cast("binary"))
+    blocks = huge.repartition(1).select(F.explode(_blocks("text", BLOCK_BYTES)))
+    assert_rows(blocks.groupBy("col").count(), [(b"x" * BLOCK_BYTES, 32 << 10)])
+
+
 def test_a_group_may_hold_most_rows_and_columns_are_carried(spark):
     rows = [(n, "same" if n % 10 else f"own {n}", f"tag {n}") for n in range(3000)]
     found = find_exact_duplicates(documents(spark, rows, ", name STRING"), carry=["name"])
