@@ -10,7 +10,8 @@ import json
 import os
 import re
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import repeat
 from pathlib import Path
@@ -18,22 +19,23 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from factatlas.llm.arrays import ranges
-from factatlas.llm.batches import Columns, map_batches, text_chunks, text_function
+from factatlas.llm.batches import text_function, text_slices
 from factatlas.llm.tables import text_or_empty
 from factatlas.llm.texts import Characters, pieces
 
-# Bounds on the entries of the broadcast table, of a worker's cache and of a task's summary.
+# Bounds on the entries of the broadcast table and of a worker's cache.
 TABLE_ENTRIES = 250_000
 CACHE_ENTRIES = 750_000
-SUMMARY_ENTRIES = 100_000
-# Longer pre-tokens hardly ever recur and are not remembered, which bounds the bytes of all three.
+# Longer pre-tokens hardly ever recur and are not remembered, which bounds the bytes of both.
 LONGEST_ENTRY = 48
+# The bound on the sample that fills the table: so many texts, of at most so many bytes each.
+SAMPLE_TEXTS = 2000
+SAMPLE_TEXT_BYTES = 16 << 10
 
 # The options with which an added token depends on the text around it.
 CONTEXT_OPTIONS = ("lstrip", "rstrip", "single_word")
@@ -105,42 +107,25 @@ def _encoded_lengths(tokenizer: Tokenizer, pre_tokens: list[str]) -> list[int]:
     return np.bincount(np.array(encoding.word_ids, int), minlength=len(pre_tokens)).tolist()
 
 
-def _most_frequent(counts: list[pa.Table]) -> pa.Table:
-    totals = pa.concat_tables(counts).group_by("values", use_threads=False)
-    totals = totals.aggregate([("counts", "sum")]).rename_columns(["values", "counts"])
-    return totals.take(pc.array_sort_indices(totals["counts"], "descending")[:SUMMARY_ENTRIES])
-
-
 def frequent_lengths(
-    docs: DataFrame, tokenizer: ByteLevelBpe, entries: int = TABLE_ENTRIES
+    docs: DataFrame,
+    tokenizer: ByteLevelBpe,
+    entries: int = TABLE_ENTRIES,
+    sample_texts: int = SAMPLE_TEXTS,
 ) -> dict[str, int]:
-    """The lengths in tokens of the most frequent pre-tokens of all texts: the first tier.
+    """The lengths in tokens of the pre-tokens that are most frequent in a sample: the first tier.
 
-    Every task reads all its texts and hands in one summary of bounded size. The table is worth
-    keeping, as it serves any corpus in the same languages.
+    The sample is the first ``sample_texts`` texts that are not too long, so the corpus is neither
+    read twice nor are its pre-tokens shuffled. A poor sample only leaves more to the caches. The
+    table is worth keeping, as it serves any corpus in the same languages.
     """
-
-    def summarise_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts: list[pa.Table] = []
-        for chunk in text_chunks(batches):
-            pre_tokens, _ = tokenizer.pre_tokens(chunk["text"])
-            counted = pa.Table.from_struct_array(pre_tokens.value_counts())
-            counts.append(counted.filter(pc.utf8_length(pc.field("values")) <= LONGEST_ENTRY))
-            if sum(map(len, counts)) > 8 * SUMMARY_ENTRIES:
-                counts = [_most_frequent(counts)]
-        for summary in _most_frequent(counts).to_batches() if counts else []:
-            yield {"pre_token": summary["values"], "uses": summary["counts"]}
-
-    texts = docs.select(F.make_valid_utf8("text").alias("text"))
-    frequent = (
-        map_batches(texts, summarise_pre_tokens, "pre_token STRING, uses BIGINT")
-        .groupBy("pre_token")
-        .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "pre_token")
-        .limit(entries)
-        .toArrow()["pre_token"]
-        .to_pylist()
-    )
+    short = docs.where(F.octet_length("text").between(1, SAMPLE_TEXT_BYTES))
+    rows = short.select(F.make_valid_utf8("text")).take(sample_texts)
+    sample, uses = pa.array([text for (text,) in rows], pa.string()), Counter()
+    for part in text_slices(sample):
+        counted = tokenizer.pre_tokens(sample[part])[0].value_counts()
+        uses.update(dict(zip(*(column.to_pylist() for column in counted.flatten()))))
+    frequent = [key for key, _ in uses.most_common(entries) if len(key) <= LONGEST_ENTRY]
     return dict(zip(frequent, _encoded_lengths(Tokenizer.from_str(tokenizer.definition), frequent)))
 
 
