@@ -87,15 +87,26 @@ def test_rules_and_odd_rows(spark, words):
     assert_rows(judged.drop("block_score"), [(key, *expected[url]) for key, url in rows])
 
 
-def test_rules_teach_the_model_and_a_host_may_hold_most_pages(spark, words):
-    hosts = ["freecasino.test"] * 900 + ["citylibrary.test"] * 100
-    hosts += ["casinotips.test", "city.test"]
-    rules = [Rule(BLOCK, hosts[0]), Rule(ALLOW, hosts[0]), Rule(ALLOW, "citylibrary.test")]
-    judged = judge_urls(pages(spark, ((n, f"x://{x}/") for n, x in enumerate(hosts))), rules, words)
-    assert_rows(
-        judged.groupBy("host", "verdict").count(),
-        zip(dict.fromkeys(hosts), [BLOCK, ALLOW, BLOCK, ALLOW], [900, 100, 1, 1]),
-    )
+def test_rules_carry_over_to_held_out_hosts_however_many_pages_one_holds(spark, words):
+    kinds = {BLOCK: ["free", "casino", "bets"], ALLOW: ["city", "library", "garden"]}
+    hosts = {f"{a}{b}.test": kind for kind in kinds for a, b in product(kinds[kind], repeat=2)}
+    held_out = ["freebets.test", "betscasino.test", "gardencity.test", "citylibrary.test"]
+    rules = [Rule(verdict, host) for host, verdict in hosts.items() if host not in held_out]
+    # One large blocked site has a harmless name, and a second rule that allows it.
+    hosts["citycitygarden.test"] = BLOCK
+    rules += [Rule(verdict, "citycitygarden.test") for verdict in (BLOCK, ALLOW)]
+    urls = [f"x://{host}/" for host in hosts] + [f"x://citycitygarden.test/{n}" for n in range(900)]
+    judged = judge_urls(pages(spark, enumerate(urls)), rules, words)
+    assert_rows(judged.select("host", "verdict").distinct(), hosts.items())
+    assert judged.count() == len(urls)
+
+
+def test_a_folder_that_is_blocked_on_some_sites_blocks_no_other_site(spark, words):
+    sites = [f"x://city{n}.example.{ending}" for n in range(40) for ending in ("com", "org")]
+    urls = [f"{site}/{language}/" for site in sites for language in ("en", "de")]
+    unruled = judge_urls(pages(spark, enumerate(urls)), URL_RULES, words).where("rule IS NULL")
+    assert unruled.where("block_score > 0.9").count() == 40
+    assert_rows(unruled.groupBy("verdict").count(), [(ALLOW, 80)])
 
 
 def test_empty_tables(spark, words):
