@@ -10,6 +10,7 @@ from functools import reduce
 from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from factatlas.sources.workspace import materialize
 # The text of the items in one broadcast. Its index takes some twenty times as much.
 BLOCK_BYTES = 2 << 20
 
-OCCURRENCES = "doc_id BIGINT, item_id BIGINT, start BIGINT, end BIGINT, edits INT"
+OCCURRENCES = "doc_id BIGINT, item_id BIGINT, start BIGINT, end BIGINT, edits INT, is_proof BOOLEAN"
 
 
 def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
@@ -31,6 +32,7 @@ def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFra
     def search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         item_ids, item_texts = (column.combine_chunks() for column in block.value.columns)
         indexes = PassageIndex(item_texts, rule), ShortItemIndex(item_texts, rule)
+        is_proof = pc.greater_equal(pc.binary_length(item_texts), rule.proof_bytes)
         for chunk in text_chunks(batches):
             for found in chain.from_iterable(index.search(chunk["text"]) for index in indexes):
                 yield {
@@ -39,13 +41,14 @@ def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFra
                     "start": found.starts,
                     "end": found.ends,
                     "edits": found.edits,
+                    "is_proof": is_proof.take(found.items),
                 }
 
     leaks = materialize(
         map_batches(texts, search_passages, OCCURRENCES)
         .groupBy("doc_id", "item_id")
-        .agg(F.min("start"), F.max("end"), F.min("edits"))
-        .toDF("doc_id", "item_id", "start", "end", "edits")
+        .agg(F.min("start"), F.max("end"), F.min("edits"), F.bool_or("is_proof"))
+        .toDF("doc_id", "item_id", "start", "end", "edits", "is_proof")
     )
     block.destroy()
     return leaks
@@ -61,7 +64,8 @@ def find_leaks(
 
     Beside ``doc_id`` and ``item_id``, ``start`` and ``end`` enclose the occurrences in code points,
     and ``edits`` is the distance of the closest. Case, punctuation and spacing do not count.
-    Items under ``rule.min_chars`` match where they stand unedited as whole words, however common.
+    Items under ``rule.min_chars`` match where they stand unedited as whole words. Matches of
+    items under ``rule.proof_bytes`` are listed too, but only the others have ``is_proof``.
 
     Texts are read whole. Null and empty ones match nothing, on either side. An item without an id
     is searched too, but a document without one is left out. Repeated rows count once and other
@@ -78,9 +82,14 @@ def find_leaks(
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Every ``doc_id``, whether it is ``contaminated``, its ``item_ids`` and least ``edits``."""
+    """Every ``doc_id``, the ``item_ids`` that it holds, and their least ``edits``.
+
+    It is ``contaminated`` if one of them proves a leak.
+    """
     by_document = leaks.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("edits")
+        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+        F.min("edits").alias("edits"),
+        F.bool_or("is_proof").alias("is_proof"),
     )
     return (
         identified_texts(docs)
@@ -89,7 +98,7 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
         .join(by_document, "doc_id", "left")
         .select(
             "doc_id",
-            F.isnotnull("edits").alias("contaminated"),
+            F.coalesce("is_proof", F.lit(False)).alias("contaminated"),
             F.coalesce("item_ids", F.array()).alias("item_ids"),
             "edits",
         )
@@ -97,5 +106,5 @@ def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of the documents without a leak, unchanged. Rows without an id go as well."""
-    return without_documents(docs, leaks)
+    """The rows of the documents without a proven leak, unchanged. Rows without an id go too."""
+    return without_documents(docs, leaks.where("is_proof"))

@@ -4,6 +4,7 @@ An edit destroys at most ``q`` of a passage's q-grams. So a passage of ``n`` cha
 with ``k`` edits shares at least ``n + 1 - q * (k + 1)`` q-grams with the text, and all of them lie
 on ``k + 1`` adjacent diagonals. Shared q-grams are counted in bands of diagonals that overlap by
 ``k``, and only bands that reach the bound are aligned. No occurrence is lost on the way.
+Shorter items take the same way with fewer edits, and with q-grams as short as they need.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,16 @@ BLANK = ord(" ")
 HASH_FACTOR = np.uint32(0x9E3779B1)
 
 
+class Sieve(NamedTuple):
+    """For the passages of some lengths: their most edits, and the q-grams that all of them keep."""
+
+    shortest: int
+    longest: int
+    max_edits: int
+    q: int
+    shared_grams: int
+
+
 @dataclass(frozen=True)
 class MatchRule:
     """What counts as an occurrence of an item.
@@ -35,29 +46,40 @@ class MatchRule:
             is enough. The default is about a dozen words.
         stride: The distance between the starts of two passages. Above 1, excerpts can be missed.
         max_edits: The insertions, deletions and substitutions that a passage may have undergone.
-            A shorter item is one passage, with one edit less for every ``q`` characters it lacks.
-        q: The length of the q-grams.
-        min_chars: Shorter items have no passage. They must occur unedited and as whole words.
+            A shorter item is one passage, with as many edits as its length's share comes to.
+        q: The greatest length of the q-grams.
+        min_chars: Shorter items have no passage. They must occur unedited and as whole words. By
+            default these are just the items whose share comes to no edit.
+        proof_bytes: A shorter item, such as a bare answer, is common enough to prove no leak.
     """
 
     passage_chars: int = 64
     stride: int = 1
     max_edits: int = 5
     q: int = 9
-    min_chars: int = 32
+    min_chars: int = 13
+    proof_bytes: int = 24
 
     def __post_init__(self) -> None:
-        if min(self.q, self.stride, self.shared_grams) < 1 or self.edits_for(self.min_chars) < 0:
+        if min(self.q, self.stride, self.min_chars, self.shared_grams(self.passage_chars)) < 1:
             raise ValueError("These lengths and edits leave no q-gram that must be shared.")
 
-    @property
-    def shared_grams(self) -> int:
-        """The bound of the lemma, which ``edits_for`` keeps true for passages of any length."""
-        return self.passage_chars + 1 - self.q * (self.max_edits + 1)
-
     def edits_for(self, chars: np.ndarray | int) -> np.ndarray | int:
         """The edit budget of a passage."""
-        return (chars + 1 - self.shared_grams) // self.q - 1
+        return self.max_edits * chars // self.passage_chars
+
+    def shared_grams(self, chars: int, q: int | None = None) -> int:
+        """The bound of the lemma for a passage."""
+        return chars + 1 - (q or self.q) * (self.edits_for(chars) + 1)
+
+    def sieves(self) -> Iterator[Sieve]:
+        """One sieve for whole passages, and one for each halving of the length below that."""
+        lengths = range(self.passage_chars, self.passage_chars + 1)
+        while lengths:
+            q = min(self.q, *(chars // (self.edits_for(chars) + 1) for chars in lengths))
+            shared = min(self.shared_grams(chars, q) for chars in lengths)
+            yield Sieve(lengths[0], lengths[-1], self.edits_for(lengths[-1]), q, shared)
+            lengths = range(max(lengths[0] // 2, self.min_chars), lengths[0])
 
 
 def _folded(character: str) -> int:
@@ -116,22 +138,24 @@ class Occurrences(NamedTuple):
     edits: np.ndarray
 
 
-class PassageIndex:
-    """The passages of some items, and where each q-gram stands in them."""
+class _SieveIndex:
+    """The passages that one sieve is for, and where each q-gram stands in their items."""
 
-    def __init__(self, items: pa.Array, rule: MatchRule):
-        self.rule = rule
-        self.symbols, borders, _, _ = Folded.of(items)
-        lengths = np.diff(borders)
-        overhang = np.maximum(lengths - rule.passage_chars, 0)
-        counts = np.where(lengths >= rule.min_chars, 1 - overhang // -rule.stride, 0)
+    def __init__(self, items: Folded, rule: MatchRule, sieve: Sieve):
+        self.rule, self.sieve, lengths = rule, sieve, np.diff(items.borders)
+        passage_lengths = np.minimum(lengths, rule.passage_chars)
+        is_own = (sieve.shortest <= passage_lengths) & (passage_lengths <= sieve.longest)
+        self.symbols = items.symbols[is_own.repeat(lengths)]
+        borders = np.append(0, np.cumsum(lengths * is_own))
+        overhang = lengths - passage_lengths
+        counts = np.where(is_own, 1 - overhang // -rule.stride, 0)
         self.items = np.repeat(np.arange(len(lengths)), counts)
         shifts = ranges(np.zeros_like(counts), counts) * rule.stride
         self.starts = borders[self.items] + np.minimum(shifts, overhang[self.items])
-        self.lengths = np.minimum(lengths, rule.passage_chars)[self.items]
+        self.lengths = passage_lengths[self.items]
 
         self.bits = min(len(self.symbols).bit_length() + 5, 23)
-        slots = _gram_slots(self.symbols, rule.q, self.bits)
+        slots = _gram_slots(self.symbols, sieve.q, self.bits)
         self.places = np.argsort(slots, kind="stable")
         self.slot_borders = np.zeros((1 << self.bits) + 1, np.int32)
         np.add.at(self.slot_borders, slots + 1, 1)
@@ -140,35 +164,35 @@ class PassageIndex:
 
     def _hits(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions in the texts and places in the items of equal q-grams, in overlapping lots."""
-        slots = _gram_slots(symbols, self.rule.q, self.bits)
+        slots = _gram_slots(symbols, self.sieve.q, self.bits)
         positions = np.flatnonzero(self.is_used.take(slots))
         firsts = self.slot_borders[slots[positions]]
         counts = self.slot_borders[slots[positions] + 1] - firsts
         for lot in slices_within(counts, HITS_AT_ONCE):
-            lot = slice(lot.start, lot.stop + self.rule.passage_chars + self.rule.max_edits)
+            lot = slice(lot.start, lot.stop + self.sieve.longest + self.sieve.max_edits)
             places = self.places[ranges(firsts[lot], counts[lot])]
             yield np.repeat(positions[lot], counts[lot]), places
 
     def _regions(self, folded: Folded, positions: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Rows of text, lowest diagonal and passage, for the bands with enough shared q-grams."""
-        rule, more = self.rule, self.rule.shared_grams - 1
+        sieve, more = self.sieve, self.sieve.shared_grams - 1
         bands, insets = np.divmod(positions - places, BAND_STEP)
         keys = bands << 32 | places
         # A hit also counts for the earlier bands that reach into its own.
         earlier = (
-            keys[insets + between * BAND_STEP < rule.max_edits] - (between + 1 << 32)
-            for between in range(1 + rule.max_edits // BAND_STEP)
+            keys[insets + between * BAND_STEP < sieve.max_edits] - (between + 1 << 32)
+            for between in range(1 + sieve.max_edits // BAND_STEP)
         )
         keys = np.sort(np.concatenate([keys, *earlier]))
 
         lasts = keys[more:]
-        dense = np.flatnonzero(lasts - keys[: len(lasts)] <= rule.passage_chars - rule.q)
+        dense = np.flatnonzero(lasts - keys[: len(lasts)] <= sieve.longest - sieve.q)
         first, last = keys[dense] & 0xFFFFFFFF, lasts[dense] & 0xFFFFFFFF
         lowest = (keys[dense] >> 32) * BAND_STEP
-        since = np.searchsorted(self.starts + self.lengths, last + rule.q)
+        since = np.searchsorted(self.starts + self.lengths, last + sieve.q)
         until = np.searchsorted(self.starts, first, side="right")
         # The first hit lies somewhere in the band, which may straddle several texts.
-        reach = (0, BAND_STEP + rule.max_edits - 1)
+        reach = (0, BAND_STEP + sieve.max_edits - 1)
         edges = ((first + lowest + shift).clip(0, len(folded.symbols) - 1) for shift in reach)
         band = [*(owners(folded.borders, at) for at in edges), lowest]
         # Neighbouring hits of a band share most of their passages, which are listed only once.
@@ -190,7 +214,7 @@ class PassageIndex:
 
         A cell holds its edits times the width of the band, plus the diagonal its path began on.
         """
-        width, rows = BAND_STEP + self.rule.max_edits, self.rule.passage_chars
+        width, rows = BAND_STEP + self.sieve.max_edits, self.sieve.longest
         starts, lengths = self.starts[passages], self.lengths[passages]
         wanted = self.symbols.take(starts + np.arange(rows)[:, None], mode="clip")
         positions = starts + lowest + np.arange(rows + width)[:, None]
@@ -212,10 +236,23 @@ class PassageIndex:
         is_match = edits <= self.rule.edits_for(lengths)
         return Occurrences(*(x[is_match] for x in (texts, self.items[passages], *spans, edits)))
 
-    def search(self, texts: pa.Array) -> Iterator[Occurrences]:
-        """Every passage that occurs in a text, at least once for that text."""
-        folded = Folded.of(texts)
+    def search(self, folded: Folded) -> Iterator[Occurrences]:
         for positions, places in self._hits(folded.symbols):
             regions = self._regions(folded, positions, places)
             for start in range(0, regions.shape[1], ALIGNMENTS_AT_ONCE):
                 yield self._align(folded, *regions[:, start : start + ALIGNMENTS_AT_ONCE])
+
+
+class PassageIndex:
+    """The passages of some items, ready to be searched for."""
+
+    def __init__(self, items: pa.Array, rule: MatchRule):
+        folded = Folded.of(items)
+        by_sieve = (_SieveIndex(folded, rule, sieve) for sieve in rule.sieves())
+        self.parts = [part for part in by_sieve if len(part.items)]
+
+    def search(self, texts: pa.Array) -> Iterator[Occurrences]:
+        """Every passage that occurs in a text, at least once for that text."""
+        folded = Folded.of(texts)
+        for part in self.parts:
+            yield from part.search(folded)

@@ -1,4 +1,4 @@
-"""Exact search for the items that are too short for the q-gram filter.
+"""Exact search for the items that are too short to allow a single edit.
 
 An item must start and end on a word border. In scripts that are written without blanks, there is
 one beside every character. All borders are followed at once, symbol by symbol, for as long as
