@@ -76,7 +76,12 @@ def _minimise(objective: Callable, point: np.ndarray, steps: int, memory: int =
 
 
 def fit(
-    features: np.ndarray, marked: np.ndarray, follows: np.ndarray, penalty: float, steps: int
+    features: np.ndarray,
+    marked: np.ndarray,
+    follows: np.ndarray,
+    penalty: float,
+    steps: int,
+    start: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float, float]:
     """The feature weights, bias and bond that make the given tags likeliest.
 
@@ -86,6 +91,7 @@ def fit(
         follows: Whether each token continues the chain of the one before.
         penalty: The strength of the Gaussian prior on all parameters.
         steps: The most steps that the optimiser takes.
+        start: The weights, bias and bond that it sets out from, if not from zeros.
     """
     both_marked = marked & np.roll(marked, 1)
 
@@ -100,5 +106,6 @@ def fit(
         gradient[-2:] = surplus.sum(), (posterior.both_marked - both_marked)[follows].sum()
         return loss + penalty / 2 * parameters @ parameters, gradient + penalty * parameters
 
-    parameters = _minimise(objective, np.zeros(features.max() + 3), steps)
+    start = np.zeros(features.max() + 3) if start is None else start
+    parameters = _minimise(objective, start, steps)
     return parameters[:-2], float(parameters[-2]), float(parameters[-1])

@@ -19,10 +19,14 @@ STEM_LENGTHS = (7, 6, 5, 4)
 CUE_PRECISION = 0.75
 # A word with this many times the evidence that chance could give is a cue without competing.
 BEYOND_DOUBT = 1.5
-# The tokens on either side of a telling token that are trained on with it.
-EXCERPT_REACH = 5
 PENALTY = 0.03
-STEPS = 80
+# The optimiser takes many cheap steps on the excerpts within this reach of a telling token, and
+# goes on from there over all tokens.
+EXCERPT_REACH = 5
+STEPS_ON_EXCERPTS = 80
+STEPS_ON_ALL = 12
+# Features with less weight, which are nearly all rare words, are not sent to the tasks.
+NEGLIGIBLE_WEIGHT = 0.01
 
 
 def _cut_into_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -171,7 +175,7 @@ def label_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
 
 
 def _excerpts(tokens: Tokens, marked: np.ndarray) -> np.ndarray:
-    """The tokens near one that shares a form with a marked one. The rest teach only the bias."""
+    """The tokens near one that shares a form with a marked one."""
     is_telling = np.zeros(len(tokens.vocabulary), bool)
     for form in map(_numbered, tokens.forms()):
         is_telling |= np.isin(form, form[tokens.ids[marked]])
@@ -180,6 +184,15 @@ def _excerpts(tokens: Tokens, marked: np.ndarray) -> np.ndarray:
     return np.unique(near.clip(0, len(marked) - 1))
 
 
+def _first_guess(numbers: np.ndarray, tokens: Tokens, marked: np.ndarray, size: int) -> np.ndarray:
+    """The weights of ``size`` features, the bias and the bond that fit the excerpts best."""
+    used, weights = _excerpts(tokens, marked), np.zeros(size)
+    follows = tokens.follows[used] & (np.diff(used, prepend=-2) == 1)
+    seen, renumbered = np.unique(numbers[:, used], return_inverse=True)
+    weights[seen], bias, bond = fit(renumbered, marked[used], follows, PENALTY, STEPS_ON_EXCERPTS)
+    return np.append(weights, [bias, bond])
+
+
 @dataclass(frozen=True)
 class SpanTagger:
     """A trained field. Untrained, it marks nothing.
@@ -194,17 +207,19 @@ class SpanTagger:
 
     @classmethod
     def trained_on(cls, tokens: Tokens, marked: np.ndarray) -> Self:
-        """Fit the field to labelled tokens."""
+        """Fit the field to all of some labelled tokens."""
         if not marked.any():
             return cls()
-        used = _excerpts(tokens, marked)
-        follows = tokens.follows[used] & (np.diff(used, prepend=-2) == 1)
-        seen = [values.take(ids[used]).dictionary_encode() for values, ids in tokens.templates()]
-        firsts = np.cumsum([0, *(len(values.dictionary) for values in seen)])
-        numbers = np.stack([values.indices.to_numpy() + n for values, n in zip(seen, firsts)])
-        weights, bias, bond = fit(numbers, marked[used], follows, PENALTY, STEPS)
-        known = (values.dictionary for values in seen)
-        return cls(list(zip(known, np.split(weights, firsts[1:-1]))), bias, bond)
+        coded = [(values.dictionary_encode(), ids) for values, ids in tokens.templates()]
+        firsts = np.cumsum([0, *(len(own.dictionary) for own, _ in coded)], dtype=np.int32)
+        numbers = np.stack([own.indices.to_numpy()[ids] for own, ids in coded]) + firsts[:-1, None]
+        start = _first_guess(numbers, tokens, marked, firsts[-1])
+        weights, bias, bond = fit(numbers, marked, tokens.follows, PENALTY, STEPS_ON_ALL, start)
+        features = []
+        for (values, _), own_weights in zip(coded, np.split(weights, firsts[1:-1])):
+            matters = np.abs(own_weights) >= NEGLIGIBLE_WEIGHT
+            features.append((values.dictionary.filter(matters), own_weights[matters]))
+        return cls(features, bias, bond)
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
         """The probability of each token to lie in a toxic span."""
