@@ -22,6 +22,7 @@ BAND_STEP = 16
 # Bounds on the q-gram hits and on the alignments that are in memory at once.
 HITS_AT_ONCE = 1 << 20
 ALIGNMENTS_AT_ONCE = 1 << 13
+ROWS_PER_REVIEW = 12
 
 BLANK = ord(" ")
 HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -138,6 +139,31 @@ class Occurrences(NamedTuple):
     edits: np.ndarray
 
 
+def _banded_alignment(
+    wanted: np.ndarray, found: np.ndarray, lengths: np.ndarray, max_edits: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's least edits to a stretch of its text, and that path's first and last diagonal.
+
+    Passages and texts are columns. A cell holds its edits times the width of the band, plus the
+    diagonal its path began on. Most candidates share only a common phrase, and are given up as soon
+    as all their cells exceed ``max_edits``.
+    """
+    width, hopeful = len(found) - len(wanted), np.arange(len(lengths))
+    cells = np.arange(width, dtype=np.int32)[:, None].repeat(len(lengths), axis=1)
+    too_many = (max_edits + 1) * width
+    final = np.full_like(cells, too_many)
+    for row in range(len(wanted)):
+        above, cells = cells, cells + np.int32(width) * (found[row : row + width] != wanted[row])
+        np.minimum(cells[:-1], above[1:] + width, out=cells[:-1])
+        for skipped in (1 << power for power in range(max_edits.bit_length())):
+            np.minimum(cells[skipped:], cells[:-skipped] + skipped * width, out=cells[skipped:])
+        final[:, hopeful[lengths == row + 1]] = cells[:, lengths == row + 1]
+        if (row + 1) % ROWS_PER_REVIEW == 0:
+            goes_on, state = cells.min(axis=0) < too_many, (hopeful, lengths, wanted, found, cells)
+            hopeful, lengths, wanted, found, cells = (x.compress(goes_on, axis=-1) for x in state)
+    return *np.divmod(final.min(axis=0), width), final.argmin(axis=0)
+
+
 class _SieveIndex:
     """The passages that one sieve is for, and where each q-gram stands in their items."""
 
@@ -210,10 +236,7 @@ class _SieveIndex:
     def _align(
         self, folded: Folded, texts: np.ndarray, lowest: np.ndarray, passages: np.ndarray
     ) -> Occurrences:
-        """Banded edit distance of each passage to the best stretch of its text.
-
-        A cell holds its edits times the width of the band, plus the diagonal its path began on.
-        """
+        """The passages that are within their budget of some stretch of text in their band."""
         width, rows = BAND_STEP + self.sieve.max_edits, self.sieve.longest
         starts, lengths = self.starts[passages], self.lengths[passages]
         wanted = self.symbols.take(starts + np.arange(rows)[:, None], mode="clip")
@@ -221,17 +244,8 @@ class _SieveIndex:
         in_text = (positions >= folded.borders[texts]) & (positions < folded.borders[texts + 1])
         found = folded.symbols.take(positions, mode="clip") * in_text
 
-        diagonals = np.arange(width, dtype=np.int32)[:, None]
-        cells = diagonals.repeat(len(passages), axis=1)
-        final = cells.copy()
-        for row in range(rows):
-            aligned = cells + np.int32(width) * (found[row : row + width] != wanted[row])
-            np.minimum(aligned[:-1], cells[1:] + width, out=aligned[:-1])
-            cells = np.minimum.accumulate(aligned - width * diagonals) + width * diagonals
-            final[:, lengths == row + 1] = cells[:, lengths == row + 1]
-
-        edits, began = np.divmod(final.min(axis=0), width)
-        first, last = positions[0] + began, positions[0] + final.argmin(axis=0) + lengths - 1
+        edits, began, ended = _banded_alignment(wanted, found, lengths, self.sieve.max_edits)
+        first, last = positions[0] + began, positions[0] + ended + lengths - 1
         spans = folded.offsets(texts, first), folded.offsets(texts, last) + 1
         is_match = edits <= self.rule.edits_for(lengths)
         return Occurrences(*(x[is_match] for x in (texts, self.items[passages], *spans, edits)))
