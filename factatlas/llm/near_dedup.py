@@ -10,9 +10,10 @@
 Blocks are first compared only within themselves and with the pivot. That connects a large group of
 close copies at linear cost. Tiles across blocks follow for those documents alone that are still
 outside their circle's largest component, so no candidate that could add a link is skipped.
+A circle with many of those, such as pages of one template, is first broken up by a prefix filter.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -22,15 +23,22 @@ from pyspark.sql import functions as F
 from factatlas.llm.batches import Columns, map_batches, text_chunks
 from factatlas.llm.components import connected_components
 from factatlas.llm.hyperminhash import ShingleSets, band_keys, band_width
+from factatlas.llm.prefix_filter import circles_of_rare_shingles
 from factatlas.llm.tables import identified_texts, without_documents
 from factatlas.llm.tile_comparison import Similarity, links_within
 from factatlas.skew.copies import drop_wide_copies
 from factatlas.skew.hot_keys import HotKeys
+from factatlas.skew.joins import matching_rows
 from factatlas.sources.workspace import materialize, scratch_scope
 
 # About how many documents, and how many shingles, fill a block.
 BLOCK_DOCS = 256
 BLOCK_SHINGLES = 500_000
+# Up to this many blocks outside a circle's main component are cheaper to compare than to filter.
+CROWDED_BLOCKS = 8
+# The bits of a member's kind. Two members that have one in common need not be compared.
+IN_MAIN, ONLY_PROBES = 1, 2
+KINDS = range(4)
 
 SKETCHES = "doc_id BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY, bands ARRAY<BIGINT>"
 
@@ -84,35 +92,61 @@ def _tiles_within_blocks(circles: DataFrame, sizes: DataFrame, hot: HotKeys) ->
     )
 
 
-def _tiles_across_blocks(members: DataFrame, hot: HotKeys) -> DataFrame:
-    """Tiles in which the *strays* of each circle meet each other and its main ``component``.
-
-    Strays and main members are dealt into blocks anew, those of the strays first. Every pair of
-    blocks is a tile, unless both hold main members.
-    """
-    sizes = (
+def _loads_by_kind(members: DataFrame) -> DataFrame:
+    """For each circle of several components, its ``main`` one and the ``loads`` of all kinds."""
+    probing = F.sum(F.when(F.col("only_probes"), F.col("load")).otherwise(0))
+    main = F.max(F.struct(F.col("leading") + F.col("probing"), "component", "leading", "probing"))
+    loads = (load for x in ("leading", "probing") for load in (F.sum(x) - main[x], main[x]))
+    return (
         members.groupBy("pivot", "component")
-        .agg(F.sum("load").alias("load"))
+        .agg((F.sum("load") - probing).alias("leading"), probing.alias("probing"))
         .groupBy("pivot")
-        .agg(
-            F.max(F.struct("load", "component"))["component"].alias("main"),
-            F.ceil(F.max("load") / BLOCK_SHINGLES).alias("main_blocks"),
-            F.ceil((F.sum("load") - F.max("load")) / BLOCK_SHINGLES).alias("stray_blocks"),
-        )
+        .agg(main["component"], F.array(*loads), F.count("*"))
+        .toDF("pivot", "main", "loads", "components")
+        .where(F.col("components") > 1)
     )
-    is_stray, strays = F.col("component") != F.col("main"), F.col("stray_blocks")
-    own = F.when(is_stray, _dealt_into(strays)).otherwise(strays + _dealt_into("main_blocks"))
-    others = F.sequence(F.lit(0), strays - 1 + F.when(is_stray, F.col("main_blocks")).otherwise(0))
+
+
+def _tiles_across_blocks(members: DataFrame, loads: DataFrame, hot: HotKeys) -> DataFrame:
+    """Tiles in which all members of a circle meet that could still add a link.
+
+    The members of each kind are dealt into blocks anew. Every pair of blocks is a tile, unless both
+    belong to the main component or both only probe.
+    """
+
+    def blocks_of(kind: Column | int) -> Column:
+        return F.ceil(F.col("loads")[kind] / BLOCK_SHINGLES)
+
+    def partners_of(other: int) -> Column:
+        count = F.when(kind.bitwiseAND(other) == 0, blocks_of(other)).otherwise(0).cast("int")
+        return F.transform(F.array_repeat(F.lit(other), count), lambda x, n: n * len(KINDS) + x)
+
+    is_in_main = F.col("component") == F.col("main")
+    kind = IN_MAIN * is_in_main.cast("int") + ONLY_PROBES * F.col("only_probes").cast("int")
     tile = F.xxhash64("pivot", F.least("own", "other"), F.greatest("own", "other"))
     side = F.when(F.col("own") == F.col("other"), F.col("component")).otherwise(F.col("own"))
     return (
-        hot.join(members, sizes.where(strays > 0), "doc_id")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(others))
+        hot.join(members, loads, "doc_id")
+        .withColumn("own", _dealt_into(blocks_of(kind)) * len(KINDS) + kind)
+        .withColumn("other", F.explode(F.concat(*map(partners_of, KINDS))))
         .select(tile.alias("tile"), "doc_id", side.alias("side"))
     )
 
 
+def _broken_up(
+    members: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity, hot: HotKeys
+) -> DataFrame:
+    """The members, with those of the ``crowded`` pivots in the circles of their rare shingles."""
+    marked = hot.join(members, crowded.withColumn("is_crowded", F.lit(True)), "doc_id", how="left")
+    crowd = materialize(marked.where("is_crowded").select("doc_id", "load", "component").distinct())
+    own_texts = matching_rows(texts, crowd, ["doc_id"]).dropDuplicates(["doc_id"])
+    regrouped = circles_of_rare_shingles(own_texts, similarity).join(crowd, "doc_id")
+    # Hashed, so that a document can be the pivot of one circle of either sort.
+    regrouped = regrouped.withColumn("pivot", F.xxhash64("pivot"))
+    others = marked.where(F.isnull("is_crowded")).drop("is_crowded")
+    return materialize(others.unionByName(regrouped))
+
+
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return rows.join(components.toDF("doc_id", "component"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id")
@@ -120,9 +154,14 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _components(
-    classes: DataFrame, links: Callable[[DataFrame], DataFrame], block_docs: int
+    classes: DataFrame,
+    texts: DataFrame,
+    sketches: DataFrame,
+    similarity: Similarity,
+    block_docs: int,
 ) -> DataFrame:
-    """Connect the distinct sets by the ``links`` of tiles, within blocks and then across them."""
+    """Connect the distinct sets by the links of tiles, within blocks and then across them."""
+    links = partial(links_within, texts=texts, sketches=sketches, similarity=similarity)
     load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_docs)).alias("load")
     circles = materialize(_circles(classes).select("pivot", "doc_id", load))
     hot = HotKeys.by_share(circles, ["pivot"])
@@ -133,7 +172,15 @@ def _components(
     if large.isEmpty():
         return components
     members = materialize(_with_component(hot.join(circles, large, "doc_id"), components))
-    return connected_components(components.union(links(_tiles_across_blocks(members, hot))))
+    members = members.withColumn("only_probes", F.lit(False))
+    loads = materialize(_loads_by_kind(members))
+    crowded = loads.where(F.col("loads")[0] > CROWDED_BLOCKS * BLOCK_SHINGLES).select("pivot")
+    if not crowded.isEmpty():
+        members = _broken_up(members, crowded, texts, similarity, hot)
+        loads, hot = materialize(_loads_by_kind(members)), HotKeys.by_share(members, ["pivot"])
+    if loads.isEmpty():
+        return components
+    return connected_components(components.union(links(_tiles_across_blocks(members, loads, hot))))
 
 
 def find_near_duplicates(
@@ -158,8 +205,7 @@ def find_near_duplicates(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), *alike
             )
         )
-        links = partial(links_within, texts=texts, sketches=sketches, similarity=similarity)
-        components = _components(classes, links, block_docs)
+        components = _components(classes, texts, sketches, similarity, block_docs)
         by_digest = _with_component(classes, components).select("digest", "component")
         return keep(
             HotKeys.by_share(classes, ["digest"], counts="copies")

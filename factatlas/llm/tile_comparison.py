@@ -48,6 +48,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle has at least one word, and the threshold lies in (0, 1].")
 
+    @property
+    def ratio(self) -> tuple[int, int]:
+        """The threshold as a numerator and a denominator."""
+        return Fraction(self.threshold).limit_denominator().as_integer_ratio()
+
 
 def _tile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of whole tiles, without the rows that a repeated document has doubled."""
@@ -89,7 +94,7 @@ def _screen(batch: pa.RecordBatch, threshold: float) -> Columns:
 
 def _confirm(batch: pa.RecordBatch, similarity: Similarity) -> Columns:
     """Each linked member with the smallest id that it reaches within its tile."""
-    least, whole = Fraction(similarity.threshold).limit_denominator().as_integer_ratio()
+    least, whole = similarity.ratio
     sets = [
         hashes
         for chunk in text_chunks([batch])
