@@ -105,8 +105,9 @@ def test_a_search_opens_only_the_folders_of_its_terms(spark, texts, tmp_path):
 
     for file in Path(tmp_path, "data").glob("*/bucket=*/*.parquet"):
         terms = pq.ParquetFile(file).read()["term"].to_pylist()
-        assert terms == sorted(terms)
-        if accented not in terms:
+        is_by_term = not file.parents[1].name.startswith("trigrams")
+        assert terms == sorted(terms) or not is_by_term
+        if accented not in terms or not is_by_term:
             # Deliberately corrupted, so that the search fails if it opens this file.
             file.write_bytes(b"?" * file.stat().st_size)
     assert_rows(hits, model.term(accented).items())
