@@ -11,9 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+from factatlas.llm.arrays import opens_run
+
 TOLERANCE = 1e-10
 # Beyond these log-odds a tag is certain, and exponentials would overflow in the end.
 CERTAINTY = 50.0
+# Fitting takes whole chains in lots of about this many tokens, which bounds its working arrays.
+TOKENS_AT_ONCE = 1 << 16
 
 
 class Posterior(NamedTuple):
@@ -93,18 +97,23 @@ def fit(
         steps: The most steps that the optimiser takes.
         start: The weights, bias and bond that it sets out from, if not from zeros.
     """
-    both_marked = marked & np.roll(marked, 1)
+    both_marked, chain_starts = marked & np.roll(marked, 1), np.flatnonzero(~follows[1:]) + 1
+    cuts = [0, *chain_starts[opens_run(chain_starts // TOKENS_AT_ONCE)], len(marked)]
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        *_, bias, bond = parameters[-2:]
-        scores = (parameters[features].sum(axis=0) + bias).clip(-CERTAINTY, CERTAINTY)
-        bonds = np.clip(bond, -CERTAINTY, CERTAINTY) * follows
-        posterior = forward_backward(scores, bonds)
-        loss = posterior.log_partition - scores[marked].sum() - bonds[both_marked].sum()
-        surplus = posterior.marked - marked
-        gradient = sum(np.bincount(row, surplus, len(parameters)) for row in features)
-        gradient[-2:] = surplus.sum(), (posterior.both_marked - both_marked)[follows].sum()
-        return loss + penalty / 2 * parameters @ parameters, gradient + penalty * parameters
+        bias, bond = parameters[-2:]
+        loss, gradient = penalty / 2 * (parameters @ parameters), penalty * parameters
+        for part in map(slice, cuts, cuts[1:]):
+            scores = (parameters[features[:, part]].sum(axis=0) + bias).clip(-CERTAINTY, CERTAINTY)
+            bonds = np.clip(bond, -CERTAINTY, CERTAINTY) * follows[part]
+            tags, pairs = marked[part], both_marked[part]
+            posterior = forward_backward(scores, bonds)
+            loss += posterior.log_partition - scores[tags].sum() - bonds[pairs].sum()
+            surplus = posterior.marked - tags
+            for row in features[:, part]:
+                np.add.at(gradient, row, surplus)
+            gradient[-2:] += surplus.sum(), (posterior.both_marked - pairs)[follows[part]].sum()
+        return loss, gradient
 
     start = np.zeros(features.max() + 3) if start is None else start
     parameters = _minimise(objective, start, steps)
