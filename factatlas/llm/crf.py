@@ -55,7 +55,7 @@ def forward_backward(scores: np.ndarray, bonds: np.ndarray) -> Posterior:
     return Posterior(marked, marked * from_marked / (1 + from_marked), np.log1p(forward).sum())
 
 
-def _minimise(objective: Callable, point: np.ndarray, steps: int, memory: int = 8) -> np.ndarray:
+def _minimise(objective: Callable, point: np.ndarray, steps: int, memory: int) -> np.ndarray:
     """L-BFGS with a backtracking line search, for a convex objective that returns its gradient."""
     history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=memory)
     value, gradient = objective(point)
@@ -86,6 +86,7 @@ def fit(
     penalty: float,
     steps: int,
     start: np.ndarray | None = None,
+    memory: int = 8,
 ) -> tuple[np.ndarray, float, float]:
     """The feature weights, bias and bond that make the given tags likeliest.
 
@@ -96,6 +97,7 @@ def fit(
         penalty: The strength of the Gaussian prior on all parameters.
         steps: The most steps that the optimiser takes.
         start: The weights, bias and bond that it sets out from, if not from zeros.
+        memory: How many steps it remembers, each as two copies of all parameters.
     """
     both_marked, chain_starts = marked & np.roll(marked, 1), np.flatnonzero(~follows[1:]) + 1
     cuts = [0, *chain_starts[opens_run(chain_starts // TOKENS_AT_ONCE)], len(marked)]
@@ -116,5 +118,5 @@ def fit(
         return loss, gradient
 
     start = np.zeros(features.max() + 3) if start is None else start
-    parameters = _minimise(objective, start, steps)
+    parameters = _minimise(objective, start, steps, memory)
     return parameters[:-2], float(parameters[-2]), float(parameters[-1])

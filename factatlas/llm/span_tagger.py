@@ -25,6 +25,8 @@ PENALTY = 0.03
 EXCERPT_REACH = 5
 STEPS_ON_EXCERPTS = 80
 STEPS_ON_ALL = 12
+# All tokens have about a million features, so only a short history of steps is kept for them.
+MEMORY_ON_ALL = 2
 # Features with less weight, which are nearly all rare words, are not sent to the tasks.
 NEGLIGIBLE_WEIGHT = 0.01
 
@@ -212,9 +214,13 @@ class SpanTagger:
             return cls()
         coded = [(values.dictionary_encode(), ids) for values, ids in tokens.templates()]
         firsts = np.cumsum([0, *(len(own.dictionary) for own, _ in coded)], dtype=np.int32)
-        numbers = np.stack([own.indices.to_numpy()[ids] for own, ids in coded]) + firsts[:-1, None]
+        numbers = np.empty((len(coded), len(marked)), np.int32)
+        for row, (own, ids), first in zip(numbers, coded, firsts):
+            row[:] = own.indices.to_numpy()[ids] + first
         start = _first_guess(numbers, tokens, marked, firsts[-1])
-        weights, bias, bond = fit(numbers, marked, tokens.follows, PENALTY, STEPS_ON_ALL, start)
+        weights, bias, bond = fit(
+            numbers, marked, tokens.follows, PENALTY, STEPS_ON_ALL, start, MEMORY_ON_ALL
+        )
         features = []
         for (values, _), own_weights in zip(coded, np.split(weights, firsts[1:-1])):
             matters = np.abs(own_weights) >= NEGLIGIBLE_WEIGHT
