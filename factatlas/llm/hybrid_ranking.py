@@ -14,6 +14,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# The long lists reorder the best sums, so a few of them per hit are scored ahead of the walk.
+FAVOURITES_PER_HIT = 4
+
 
 class Postings(NamedTuple):
     """The ascending ``places`` of documents in their segment, their impacts and the greatest."""
@@ -105,6 +108,19 @@ def _walk(
     return visited
 
 
+def _assured_score(sums: np.ndarray, long: list[tuple[int, Postings]], k: int) -> int:
+    """A score that ``k`` documents are sure to reach, from looking up those with the best sums."""
+    if len(sums) < k:
+        return 0
+    favourites = min(FAVOURITES_PER_HIT * k, len(sums))
+    places = np.argpartition(sums, -favourites)[-favourites:]
+    scores = sums[places]
+    for weight, postings in long:
+        at = np.minimum(postings.places.searchsorted(places), len(postings.places) - 1)
+        scores += weight * postings.impacts[at] * (postings.places[at] == places)
+    return int(np.partition(scores, -k)[-k])
+
+
 def search_segment(
     clauses: Sequence[tuple[int, Postings]], doc_ids: Sequence[int], short: int, leaders: Leaders
 ) -> int:
@@ -114,16 +130,15 @@ def search_segment(
     a list is short if it has at most ``short`` of them.
     """
     end = len(doc_ids)
-    sums, cursors = np.zeros(end, np.int64), []
+    sums, long = np.zeros(end, np.int64), []
     for weight, postings in clauses:
         if len(postings.places) <= short:
             sums[postings.places] += weight * postings.impacts
         else:
-            cursors.append(_Cursor(weight, postings, end))
+            long.append((weight, postings))
 
-    # A partial score never exceeds the whole, so k documents are sure to reach the k-th best sum.
-    assured = int(np.partition(sums, -leaders.k)[-leaders.k]) if end >= leaders.k else 0
-    floor = max(assured, leaders.score_needed(doc_ids[0]))
+    cursors = [_Cursor(weight, postings, end) for weight, postings in long]
+    floor = max(_assured_score(sums, long, leaders.k), leaders.score_needed(doc_ids[0]))
     hopeful = np.flatnonzero(sums >= max(floor - sum(cursor.bound for cursor in cursors), 1))
     summed = _Accumulators(1, Postings(hopeful, sums[hopeful], int(sums.max())), end)
     return _walk(cursors, summed, doc_ids, floor, leaders)
