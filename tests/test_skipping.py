@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from factatlas.functions.columns import MAX_RANGES, in_id_blocks
 from factatlas.limits import BLOCK_DOCUMENTS, HOT_KEY_ROWS, WHOLE_SCAN_BYTES
