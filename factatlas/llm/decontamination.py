@@ -1,11 +1,12 @@
 """Finding passages of evaluation items in training documents, even where they were edited.
 
-The items are broadcast and the documents stay where they are. A benchmark too large for one
-broadcast is cut into blocks, each of which takes one pass over the documents.
+The items are broadcast and the documents stay where they are. A task indexes one *block* of items
+at a time, and holds a *lot* of its documents until every block has seen them. So the documents are
+read once per broadcast, however many blocks that has.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import chain
 
@@ -14,35 +15,64 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factatlas.llm.arrays import slices_within
 from factatlas.llm.batches import Columns, map_batches, text_chunks
 from factatlas.llm.qgram_filter import MatchRule, PassageIndex
 from factatlas.llm.short_items import ShortItemIndex
 from factatlas.llm.tables import identified_texts, without_documents
 from factatlas.sources.workspace import materialize
 
-# The text of the items in one broadcast. Its index takes some twenty times as much.
+# The text of the items in one block. Its index takes some twenty times as much.
 BLOCK_BYTES = 2 << 20
+# The text of the items in one broadcast. A larger benchmark takes several passes.
+PASS_BYTES = 64 << 20
+# The documents in one lot: enough that searching them costs more than indexing a block anew.
+LOT_BYTES = 32 << 20
 
 OCCURRENCES = "doc_id BIGINT, item_id BIGINT, start BIGINT, end BIGINT, edits INT, is_proof BOOLEAN"
 
 
-def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFrame:
-    block = texts.sparkSession.sparkContext.broadcast(items.sort_by("text"))
+def _lots(chunks: Iterable[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    lot, size = [], 0
+    for chunk in chunks:
+        lot.append(chunk)
+        size += chunk.nbytes
+        if size >= LOT_BYTES:
+            yield lot
+            lot, size = [], 0
+    if lot:
+        yield lot
+
+
+def _search_block(
+    chunks: Iterable[pa.RecordBatch], block: pa.Table, rule: MatchRule
+) -> Iterator[Columns]:
+    item_ids, item_texts = (pa.concat_arrays(column.chunks) for column in block.columns)
+    indexes = PassageIndex(item_texts, rule), ShortItemIndex(item_texts, rule)
+    is_proof = pc.greater_equal(pc.binary_length(item_texts), rule.proof_bytes)
+    for chunk in chunks:
+        for found in chain.from_iterable(index.search(chunk["text"]) for index in indexes):
+            yield {
+                "doc_id": chunk["doc_id"].take(found.texts),
+                "item_id": item_ids.take(found.items),
+                "start": found.starts,
+                "end": found.ends,
+                "edits": found.edits,
+                "is_proof": is_proof.take(found.items),
+            }
+
+
+def _search_pass(texts: DataFrame, items: pa.Table, rule: MatchRule, block_bytes: int) -> DataFrame:
+    items = items.sort_by("text")
+    blocks = list(slices_within(pc.binary_length(items["text"]).to_numpy(), block_bytes))
+    shared = texts.sparkSession.sparkContext.broadcast(items)
 
     def search_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        item_ids, item_texts = (column.combine_chunks() for column in block.value.columns)
-        indexes = PassageIndex(item_texts, rule), ShortItemIndex(item_texts, rule)
-        is_proof = pc.greater_equal(pc.binary_length(item_texts), rule.proof_bytes)
-        for chunk in text_chunks(batches):
-            for found in chain.from_iterable(index.search(chunk["text"]) for index in indexes):
-                yield {
-                    "doc_id": chunk["doc_id"].take(found.texts),
-                    "item_id": item_ids.take(found.items),
-                    "start": found.starts,
-                    "end": found.ends,
-                    "edits": found.edits,
-                    "is_proof": is_proof.take(found.items),
-                }
+        chunks = text_chunks(batches)
+        # A single block sees each chunk once, so none has to be held.
+        for lot in _lots(chunks) if len(blocks) != 1 else [chunks]:
+            for block in blocks:
+                yield from _search_block(lot, shared.value[block], rule)
 
     leaks = materialize(
         map_batches(texts, search_passages, OCCURRENCES)
@@ -50,7 +80,7 @@ def _search_block(texts: DataFrame, items: pa.Table, rule: MatchRule) -> DataFra
         .agg(F.min("start"), F.max("end"), F.min("edits"), F.bool_or("is_proof"))
         .toDF("doc_id", "item_id", "start", "end", "edits", "is_proof")
     )
-    block.destroy()
+    shared.destroy()
     return leaks
 
 
@@ -59,6 +89,7 @@ def find_leaks(
     benchmark: DataFrame,
     rule: MatchRule = MatchRule(),
     block_bytes: int = BLOCK_BYTES,
+    pass_bytes: int = PASS_BYTES,
 ) -> DataFrame:
     """One row for each document and ``benchmark`` item of which it holds a passage.
 
@@ -74,11 +105,11 @@ def find_leaks(
     text = F.make_valid_utf8("text").alias("text")
     items = benchmark.select(F.col("item_id").cast("long"), text).dropna(subset="text").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(size / block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    passes = math.ceil(size / pass_bytes)
+    own_pass = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     texts = identified_texts(docs).select("doc_id", text)
-    passes = (_search_block(texts, items.where(block == n).toArrow(), rule) for n in range(blocks))
-    return reduce(DataFrame.union, passes)
+    shares = (items.where(own_pass == n).toArrow() for n in range(passes))
+    return reduce(DataFrame.union, (_search_pass(texts, x, rule, block_bytes) for x in shares))
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
