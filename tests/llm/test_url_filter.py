@@ -2,9 +2,11 @@
 
 import math
 import random
+from collections import Counter
 from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from factatlas.llm import url_filter
 from factatlas.llm.queries import URL_RULES
@@ -113,3 +115,86 @@ def test_empty_tables(spark, words):
     assert judge_urls(pages(spark, []), URL_RULES, words).isEmpty()
     alone = judge_urls(pages(spark, [(1, "x://garden")]), [], words.limit(0))
     assert_rows(alone, [(1, "garden", "", None, ALLOW, 0.5)])
+
+
+def rule_table(spark, rules):
+    return spark.createDataFrame(list(rules), "verdict STRING, host STRING, path STRING")
+
+
+def longest_rule(rules, host, path):
+    fitting = [
+        rule
+        for rule in rules
+        if (host == rule.host or host.endswith(f".{rule.host}")) and path.startswith(rule.path)
+    ]
+    return max(fitting, key=lambda x: (len(x.host + x.path), x[0], x.host + x.path), default=None)
+
+
+@pytest.mark.usefixtures("large_data_plans")
+@pytest.mark.parametrize("broadcast_bytes", [0, url_filter.BROADCAST_RULE_BYTES])
+def test_a_table_of_rules_gives_the_longest_fit_on_either_plan(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(url_filter, "BROADCAST_RULE_BYTES", broadcast_bytes)
+    rng = random.Random(2)
+
+    def place():
+        host = ".".join(rng.choices(["a", "b", "ab"], k=rng.randint(1, 4)))
+        return host, "".join(rng.choices(["/", "/é", "/x"], k=rng.randint(0, 3)))
+
+    rules = [Rule(rng.choice([ALLOW, BLOCK]), *place()) for _ in range(60)]
+    urls = [(n, *(place() if n % 3 else rules[0][1:])) for n in range(300)] + [(None, "", "")]
+    listed = [(*rule[:2], rule.path or None) for rule in rules * 2] + [(BLOCK, None, "/")]
+    found = url_filter.apply_rules(
+        spark.createDataFrame(urls * 2, "page_id BIGINT, host STRING, path STRING"),
+        rule_table(spark, listed).withColumns({"domain": F.lit(1), "start": F.lit(2)}),
+    )
+    best = [longest_rule(rules, host, path) for _, host, path in urls]
+    shown = [(rule.host + rule.path, rule.verdict) if rule else (None, None) for rule in best]
+    assert_rows(found.drop("covers_host"), [url + rule for url, rule in zip(urls, shown)])
+
+
+@pytest.mark.parametrize("verdict", ["deny", None])
+def test_a_rule_needs_a_known_verdict(spark, verdict):
+    with pytest.raises(ValueError, match="verdict"):
+        url_filter.apply_rules(url_filter.split_urls(pages(spark, [])), [Rule(verdict, "a.test")])
+
+
+def test_all_rows_equal_plain_rules_and_naive_bayes(spark, words):
+    rng, known = random.Random(3), ["free", "casino", "bets", "city", "library", "garden"]
+    parts = {a + b: [a, b] for a, b in product(known, repeat=2)} | {"tips": ["tips"]}
+    names = sorted(parts.keys() - {"tips"})
+    rules = [
+        Rule(BLOCK if "casino" in name else ALLOW, f"{name}.tips", rng.choice(["", "", "/free"]))
+        for name in rng.sample(names, 26)
+    ]
+    places = [(rng.choice(names), rng.choice(names)) for _ in range(400)]
+    best = {(a, b): longest_rule(rules, f"{a}.tips", f"/{b}/") for a, b in places}
+
+    def tokens(site, folder):
+        in_host = [("host", word) for word in [*parts[site], "tips"]]
+        return in_host + [("path", word) for word in parts[folder]]
+
+    # Each place is a section of its own, and counts once.
+    ruled = {place: rule for place, rule in best.items() if rule}
+    counts = {verdict: Counter() for verdict in (BLOCK, ALLOW)}
+    for place, rule in ruled.items():
+        counts[rule.verdict].update(tokens(*place))
+    seen, sections = counts[BLOCK] + counts[ALLOW], Counter(x.verdict for x in ruled.values())
+    bans = [place for place, rule in ruled.items() if rule.verdict == BLOCK and not rule.path]
+    banned = {token for place in bans for token in tokens(*place) if token[0] == "host"}
+
+    def ratio(token):
+        block, allow = ((x[token] + 1) / (x.total() + len(seen)) for x in counts.values())
+        return block / allow if token in seen else 1
+
+    def judged(place):
+        odds = (sections[BLOCK] + 1) / (sections[ALLOW] + 1) * math.prod(map(ratio, tokens(*place)))
+        score, rule = round(odds / (1 + odds), 9), best[place]
+        if rule:
+            return rule.host + rule.path, rule.verdict, score
+        is_suspect = any(ratio(token) > 1 for token in banned.intersection(tokens(*place)))
+        return None, BLOCK if is_suspect and score >= 0.9 else ALLOW, score
+
+    expected = [(n, *judged(place)) for n, place in enumerate(places)]
+    assert {row[2] for row in expected if row[1] is None} == {ALLOW, BLOCK}
+    urls = pages(spark, enumerate(f"x://{site}.tips/{folder}/" for site, folder in places))
+    assert_rows(judge_urls(urls, rules, words).drop("host", "path"), expected)
