@@ -4,7 +4,8 @@ The insults here are invented words.
 """
 
 import random
-from itertools import product
+import re
+from itertools import groupby, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 
 from factatlas.llm import toxicity
 from factatlas.llm.crf import fit, forward_backward
-from factatlas.llm.span_tagger import Tokens, label_tokens
+from factatlas.llm.span_tagger import STEM_LENGTHS, Tokens, label_tokens
 from tests.llm.corpus import documents, invented_words, with_clashing_columns
 from tests.support.compare import assert_rows, plan_of, rows_of
 
@@ -80,6 +81,46 @@ def test_unseen_documents_are_told_apart(spark, tagger):
     assert "Exchange" not in plan_of(kept)
 
 
+def plain_marginals(tagger, words):
+    """The textbook recursions over two tags, token by token."""
+    tables = [dict(zip(known.to_pylist(), weights)) for known, weights in tagger.features]
+    emissions, transitions = [], np.exp([[0, 0], [0, tagger.bond]])
+    for before, word, after in zip(["", *words], words, [*words[1:], ""]):
+        features = [word, *(word[:length] for length in STEM_LENGTHS), len(word), before, after]
+        score = sum(table.get(feature, 0) for table, feature in zip(tables, features, strict=True))
+        emissions.append(np.exp([0, tagger.bias + score]))
+
+    def messages(in_order):
+        message = np.ones(2)
+        for emission in in_order:
+            yield message
+            message = message * emission @ transitions
+            message /= message.sum()
+
+    both = zip(messages(emissions), emissions, reversed(list(messages(emissions[::-1]))))
+    return [belief[1] / belief.sum() for belief in (a * b * c for a, b, c in both)]
+
+
+def test_scores_and_spans_equal_those_of_tagging_token_by_token(spark, tagger):
+    rng, words = random.Random(6), [*EVERYDAY[:12], *INSULTS, "Zurgwits", "QWAXFACE", "7", "unseen"]
+    gaps = [" ", ", ", "_", " 😀\n"]
+    texts = [
+        "".join(word + rng.choice(gaps) for word in rng.choices(words, k=rng.randint(0, 9)))
+        for _ in range(300)
+    ]
+    scored = toxicity.score_toxicity(documents(spark, enumerate(texts)), tagger)
+    rows = rows_of(scored.select("text", "toxicity.score", "toxicity.spans"))
+    assert len(rows) == len(texts) and 50 < sum(bool(spans) for *_, spans in rows) < 250
+    for text, score, spans in rows:
+        tokens = list(re.finditer(r"[^\W_]+", text))
+        marginals = plain_marginals(tagger, [token[0].lower() for token in tokens])
+        tagged = groupby(zip(tokens, marginals), key=lambda pair: pair[1] >= toxicity.THRESHOLD)
+        runs = [[token for token, _ in run] for is_toxic, run in tagged if is_toxic]
+        assert score == pytest.approx(max(marginals, default=0))
+        offsets = [(run[0].start(), run[-1].end()) for run in runs]
+        assert [(span["start"], span["end"]) for span in spans] == offsets
+
+
 def test_odd_rows_have_their_defined_results(spark, tagger):
     long = " ".join(random.Random(3).choices(EVERYDAY, k=500_000))
     texts = {None: [], "": [], "?!": [], long: [], f"{long} vyxbrain": ["vyxbrain"]}
