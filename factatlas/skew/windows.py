@@ -1,9 +1,9 @@
 """Window functions over groups of any size.
 
 A plain window sends a whole group to one task. Here a hot group is first cut into consecutive
-slices. The window runs within each slice, and a summary with one row per slice carries sums and
-neighbors across the cuts. The number of slices depends on the number of tasks alone, so that
-summary is small enough to broadcast however large the data is.
+slices. The window runs within each slice, and a summary with one row per slice carries sums,
+extremes and neighbors across the cuts. The number of slices depends on the number of tasks alone,
+so that summary is small enough to broadcast however large the data is.
 """
 
 from collections.abc import Sequence
@@ -45,9 +45,10 @@ class OrderedGroups:
         )
         return cls(sliced.unionByName(cold, allowMissingColumns=True), group, order, sliced)
 
-    def _within_slice(self) -> WindowSpec:
+    def _within_slice(self, backwards: bool = False) -> WindowSpec:
         keys = self.group if self.sliced_rows is None else [*self.group, SLICE]
-        return Window.partitionBy(*keys).orderBy(*self.order)
+        order = map(F.desc, self.order) if backwards else self.order
+        return Window.partitionBy(*keys).orderBy(*order)
 
     def _with_summary(self, rows: DataFrame, summary: Column, **carried: Column) -> DataFrame:
         """Join columns that are computed from each slice's ``_summary``; null for cold groups."""
@@ -102,6 +103,30 @@ class OrderedGroups:
         """Add a never-null value of the group's next row. The order must be ascending."""
         return self._with_neighbor(value, name, step=1)
 
+    def _with_extreme(self, value: Column, name: str, backwards: bool) -> Self:
+        # Later rows are reached by sorting backwards. A frame with an open end takes square time.
+        extreme, of_both = (F.min, F.least) if backwards else (F.max, F.greatest)
+        passed = Window.unboundedPreceding, -1
+        within = self._within_slice(backwards).rowsBetween(*passed)
+        rows = self.rows.withColumn(name, extreme(value).over(within))
+        if self.sliced_rows is not None:
+            slices = Window.partitionBy(*self.group).orderBy(F.desc(SLICE) if backwards else SLICE)
+            across = extreme("_summary").over(slices.rowsBetween(*passed))
+            rows = (
+                self._with_summary(rows, extreme(value), _across=across)
+                .withColumn(name, of_both(name, "_across"))
+                .drop("_across")
+            )
+        return replace(self, rows=rows)
+
+    def with_greatest_before(self, value: Column, name: str) -> Self:
+        """Add the greatest non-null value of the group's earlier rows, or null."""
+        return self._with_extreme(value, name, backwards=False)
+
+    def with_least_after(self, value: Column, name: str) -> Self:
+        """Add the least non-null value of the later rows, or null. The order must be ascending."""
+        return self._with_extreme(value, name, backwards=True)
+
     def result(self) -> DataFrame:
         """The rows with the added columns."""
         return self.rows.drop(SLICE)

@@ -11,7 +11,7 @@ Their texts are saved on the first pass, so the dump is not read a second time f
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factatlas.skew.joins import matching_rows
@@ -20,14 +20,17 @@ from factatlas.sources import page_xml
 from factatlas.sources.files import source_file_name
 from factatlas.sources.fragments import recut_at_pages
 from factatlas.sources.page_xml import CLOSING_TAG, OPENING_TAG, SECTION_END, SECTION_START
-from factatlas.sources.tables import few_values
+from factatlas.sources.tables import few_values, unsplit_if_small
 from factatlas.sources.workspace import materialize
 
 TEXT_OPTIONS = {"lineSep": OPENING_TAG, "recursiveFileLookup": "true"}
+COMPRESSED_FILE = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zstd?)$"
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
 
 # A chunk is known by its file and by its place there: a struct of piece, block and number.
 CHUNK = ["file_name", "place"]
+# A mark is a page tag, or the start or end of a section. It is the nth one of its chunk.
+MARK_ORDER = ["place", "nth"]
 # A second scan may cut a file into other blocks, and knows a chunk by these hashes instead.
 FINGERPRINT = ["piece_id", "checksum"]
 # A closing tag after something that ends the chunk's own claim to it.
@@ -52,29 +55,46 @@ def _ends_earlier_section(xml: Column) -> Column:
     return may_do & page_xml.without_sections(xml).rlike(SECTION_END)
 
 
+def _unquoted_tags(loose: DataFrame) -> DataFrame:
+    """The page tags in ``loose_xml`` that stand in no section, and whether each ``closes``."""
+    pattern = f"{page_xml.ANY_PAGE_TAG}|{SECTION_START}|{SECTION_END}"
+    found = F.regexp_extract_all(page_xml.without_sections("loose_xml"), F.lit(pattern), 0)
+    marks = materialize(
+        loose.select(*CHUNK, found.alias("marks"))
+        .distinct()
+        .select(*CHUNK, F.posexplode("marks").alias("nth", "mark"))
+    )
+    mark = F.col("mark")
+    is_tag = mark.contains("page")
+    section_border = F.when(~is_tag, F.struct(*MARK_ORDER, mark.startswith("<").alias("starts")))
+    is_quoted = (F.col("before.starts") & ~F.col("after.starts")).eqNullSafe(True)
+    return (
+        OrderedGroups.of(marks, ["file_name"], MARK_ORDER)
+        .with_greatest_before(section_border, "before")
+        .with_least_after(section_border, "after")
+        .result()
+        .where(is_tag & ~is_quoted)
+        .select(*CHUNK, "nth", mark.startswith("</").cast("int").alias("closes"))
+    )
+
+
 def _spans(loose: DataFrame) -> DataFrame:
     """The ``first`` and ``last`` chunk of each page whose closing tag lies in a later chunk.
 
-    Sound chunks have balanced tags, so the few tags in the ``loose_xml`` of the others tell.
+    Sound chunks have balanced tags, so the few tags in the ``loose_xml`` of the others tell. An
+    opening tag is closed by the next tag of its level. A file with many is shared among tasks.
     """
-    pattern = f"{page_xml.ANY_PAGE_TAG}|{SECTION_START}|{SECTION_END}"
-    marks = F.regexp_extract_all(page_xml.without_sections("loose_xml"), F.lit(pattern), 0)
-    mark, in_file = F.col("mark"), Window.partitionBy("file_name")
-    forwards = in_file.orderBy("place", "nth")
-    backwards = in_file.orderBy(F.desc("place"), F.desc("nth"))
-    starts_section = F.last(F.when(~mark.contains("page"), mark.startswith("<")), ignorenulls=True)
-    in_section = starts_section.over(forwards) & ~starts_section.over(backwards)
-    is_quoted = F.coalesce(in_section, F.lit(False))
-    closes = mark.startswith("</").cast("int")
-    at_level = Window.partitionBy("file_name", "level").orderBy("place", "nth")
+    closes = F.col("closes")
+    levels = (
+        OrderedGroups.of(_unquoted_tags(loose), ["file_name"], MARK_ORDER)
+        .with_running_sum(1 - 2 * closes, "depth", total="unclosed")
+        .result()
+        .select(*CHUNK, "nth", "closes", (F.col("depth") + closes).alias("level"))
+    )
     return (
-        loose.select(*CHUNK, marks.alias("marks"))
-        .distinct()
-        .select(*CHUNK, F.posexplode("marks").alias("nth", "mark"))
-        .withColumn("is_quoted", is_quoted)
-        .where(mark.contains("page") & ~F.col("is_quoted"))
-        .withColumn("level", F.sum(1 - 2 * closes).over(forwards) + closes)
-        .withColumn("last", F.lead("place").over(at_level))
+        OrderedGroups.of(levels, ["file_name", "level"], MARK_ORDER)
+        .with_next(F.col("place"), "last")
+        .result()
         .where((F.col("nth") == 0) & (closes == 0) & (F.col("last") > F.col("place")))
         .select("file_name", F.col("place").alias("first"), "last")
     )
@@ -115,24 +135,26 @@ def _with_texts(chunks: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _outermost(parsed: DataFrame) -> DataFrame:
     """The first chunks of the well-formed spans that lie within no other such span."""
-    earlier = Window.partitionBy("file_name").orderBy("place")
-    reached = F.max("last").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    well_formed = parsed.where(F.col("status") != "malformed").select(*CHUNK, "last")
     return materialize(
-        parsed.where(F.col("status") != "malformed")
-        .select(*CHUNK, reached.alias("reached"))
+        OrderedGroups.of(well_formed, ["file_name"], ["place"])
+        .with_greatest_before(F.col("last"), "reached")
+        .result()
         .where(F.isnull("reached") | (F.col("reached") < F.col("place")))
-        .drop("reached")
+        .select(CHUNK)
     )
 
 
 def _parsed_chunks(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
     """The saved digest of every chunk. One that may be part of a larger page keeps its ``text``."""
     raw_xml, is_malformed = F.concat(F.lit(OPENING_TAG), "text"), F.col("status") == "malformed"
+    own_bytes = F.octet_length("text") + len(OPENING_TAG)
     chunks = texts.select(
         "file_name",
         F.struct("piece", "block", number.alias("number")).alias("place"),
         "text",
         F.xxhash64("text").alias("checksum"),
+        F.struct(own_bytes.alias("own"), F.col("piece_bytes").alias("piece")).alias("bytes"),
         F.when(_ends_earlier_section(F.col("text")), raw_xml).alias("loose_xml"),
         raw_xml.alias("raw_xml"),
     )
@@ -142,24 +164,51 @@ def _parsed_chunks(texts: DataFrame, number: Column, digest: Digest) -> DataFram
     return saved.withColumn("loose_xml", loose_xml)
 
 
+def _piece_findings(saved: DataFrame) -> DataFrame:
+    """Per piece, whether it ``has_spans`` and whether it ``ends_in_tag``.
+
+    Cutting text yields no empty last chunk. A piece that was cut off right after ``<page>`` shows
+    by its size instead, which has room for a tag after every one of its chunks.
+    """
+    is_surplus = (~F.col("raw_xml").startswith(OPENING_TAG)).eqNullSafe(True)
+    with_tags = F.sum(F.when(~is_surplus, F.col("bytes.own")))
+    by_piece = unsplit_if_small(saved).groupBy("file_name", "place.piece")
+    return by_piece.agg(
+        F.bool_or(F.col("loose_xml").rlike(CLOSES_EARLIER_PAGE)).alias("has_spans"),
+        (with_tags <= F.max("bytes.piece")).alias("ends_in_tag"),
+    )
+
+
 def _pages_of(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
     """Parse and save rows of ``file_name``, ``piece``, ``block`` and the ``text`` after a tag.
 
     ``number`` orders the chunks of a block. The first chunk of a piece's block 0 is what precedes
-    the piece's first page: its header.
+    the piece's first page: its header. ``piece_bytes`` is the size of the piece's text, if known.
     """
     saved = _parsed_chunks(texts, number, digest)
+    pieces = _piece_findings(saved)
+    has_spans, ends_in_tag = pieces.agg(F.bool_or("has_spans"), F.bool_or("ends_in_tag")).first()
     # One row per input file, which is less than Spark itself keeps of the file listing.
     headers = F.broadcast(
         saved.where(F.col("place.block") == 0)
         .groupBy("file_name", F.col("place.piece").alias("header_of"))
         .agg(F.min("place").alias("place"))
     )
-    pages = saved.drop("text", "checksum").join(headers, CHUNK, "left_anti")
-    loose, pages = pages.dropna(subset="loose_xml"), pages.drop("loose_xml")
-    if saved.where(F.col("loose_xml").rlike(CLOSES_EARLIER_PAGE)).count() == 0:
-        return pages.drop("place")
+    pages = saved.drop("text", "checksum", "bytes").join(headers, CHUNK, "left_anti")
+    if has_spans:
+        pages = _mended(pages, saved, headers, texts, digest)
+    pages = pages.drop("place", "loose_xml")
+    if ends_in_tag:
+        bare = pieces.where("ends_in_tag").select("file_name", F.lit(OPENING_TAG).alias("raw_xml"))
+        pages = pages.unionByName(materialize(digest(page_xml.parse_pages(bare))))
+    return pages
+
 
+def _mended(
+    pages: DataFrame, saved: DataFrame, headers: DataFrame, texts: DataFrame, digest: Digest
+) -> DataFrame:
+    """The pages, with the chunks of every well-formed span replaced by the page that they make."""
+    loose, pages = pages.dropna(subset="loose_xml"), pages.drop("loose_xml")
     members = _members(saved, materialize(_spans(loose)))
     as_written = F.concat(F.when(F.isnull("header_of"), OPENING_TAG).otherwise(""), "text")
     in_order = F.sort_array(F.collect_list(F.struct("place", as_written.alias("xml"))))
@@ -174,13 +223,15 @@ def _pages_of(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
     outermost = _outermost(parsed)
     absorbed = members.join(outermost.toDF("file_name", "first"), ["file_name", "first"])
     mended = parsed.join(outermost, CHUNK, "left_semi").drop("last")
-    return pages.join(materialize(absorbed), CHUNK, "left_anti").unionByName(mended).drop("place")
+    return pages.join(materialize(absorbed), CHUNK, "left_anti").unionByName(mended)
 
 
 def _file_texts(scan: DataFrame) -> DataFrame:
+    is_plain = ~F.col("_metadata.file_name").rlike(COMPRESSED_FILE)
     return scan.select(
         source_file_name().alias("file_name"),
         F.col("_metadata.file_path").alias("piece"),
+        F.when(is_plain, F.col("_metadata.file_size")).alias("piece_bytes"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("text"),
     )
@@ -214,7 +265,8 @@ def pages_of_fragments(fragments: DataFrame, digest: Digest = _whole_pages) -> D
     chunks = recut_at_pages(fragments).select(
         "file_name", F.col("start").alias("piece"), F.lit(1).alias("block"), texts
     )
-    return _pages_of(chunks.where(F.col("number") > 0), F.col("number"), digest)
+    chunks = chunks.where(F.col("number") > 0).withColumn("piece_bytes", F.lit(None).cast("long"))
+    return _pages_of(chunks, F.col("number"), digest)
 
 
 def list_dump_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,6 +36,8 @@ ODD_DUMPS = {
     ),
     "cut-in-a-quote": (f"{_CUT}<![CDATA[t\n{_page(1)}{_page(2)}", [BAD, _valid(1), _valid(2)]),
     "cut-and-closed-late": (f"{_CUT}{_page(1)}{_page(2)}</page>", [BAD, _valid(1), _valid(2), BAD]),
+    "cut-after-the-tag": (f"{_page(1, 'é')}stray<page>", [_valid(1, "é"), BAD, BAD]),
+    "only-tags": ("\ufeff<page><page>", [BAD, BAD]),
     "no-pages": ("<mediawiki></mediawiki>", []),
 }
 

@@ -16,6 +16,7 @@ from factatlas.plans import extraction
 from factatlas.profiles import SETTLEMENT
 from factatlas.schemas import TABLES
 from factatlas.session import overridden
+from factatlas.skew.windows import SLICE, OrderedGroups
 from factatlas.sources import dumps, record_files
 from factatlas.sources.page_xml import parse_pages
 from factatlas.sources.store import Store
@@ -167,6 +168,30 @@ def test_many_tasks_mend_the_quoting_pages_of_one_file_without_reading_it_again(
     assert len(set(values_of(pages.where(F.col("wikitext") != "b"), "task"))) > 4
 
 
+@pytest.mark.usefixtures("large_data_plans")
+def test_the_tags_of_one_file_are_paired_in_slices(spark, tmp_path, monkeypatch):
+    slices, slice_groups = [], OrderedGroups.of
+
+    def count_slices(rows, group, order):
+        groups = slice_groups(rows, group, order)
+        slices.append(groups.sliced_rows.select(SLICE).distinct().count())
+        return groups
+
+    monkeypatch.setattr(OrderedGroups, "of", count_slices)
+    # The long quotation and the deep nest both reach across many slices.
+    expected = [(n, "<page>" * (200 if n == 20 else 1)) for n in range(40)]
+    nest = f"<page><id>99</id><x>{'<page>' * 60}{'</page>' * 60}</x></page>"
+    file = write_dump(tmp_path / "large.xml", [*(quoting(*page) for page in expected), nest])
+    pages = dumps.read_pages(spark, file).select("page_id", "wikitext")
+    assert_rows(pages, [*expected, (99, None)])
+    assert len(slices) == 5 and min(slices) > 4
+
+
+def test_a_small_compressed_file_is_not_taken_for_a_cut_one(spark, tmp_path):
+    (tmp_path / "dump.xml.gz").write_bytes(gzip.compress(b"<page><id>1</id></page>"))
+    assert rows_of(dumps.read_pages(spark, str(tmp_path)), "status", "page_id") == [("valid", 1)]
+
+
 def test_only_a_file_that_quotes_sound_pages_in_a_row_is_read_again(spark, tmp_path):
     expected = [(1, "<page><id>8</id></page>\n" * 3), (2, "<page>")]
     write_dump(tmp_path / "twice.xml", [quoting(*expected[0])])

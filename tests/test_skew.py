@@ -106,6 +106,23 @@ def test_sliced_windows_equal_plain_ones(rows):
     )
 
 
+def test_extremes_carry_across_slices_that_have_no_value(rows):
+    rare = F.when(F.col("id") % 41 == 0, F.struct("value", "id"))
+    window = Window.partitionBy("key").orderBy("id")
+    assert_rows(
+        OrderedGroups.of(rows, ["key"], ["id"])
+        .with_greatest_before(rare, "before")
+        .with_least_after(rare, "after")
+        .result()
+        .select("id", "before.id", "after.id"),
+        rows.select(
+            "id",
+            F.max(rare).over(window.rowsBetween(Window.unboundedPreceding, -1))["id"],
+            F.min(rare).over(window.rowsBetween(1, Window.unboundedFollowing))["id"],
+        ),
+    )
+
+
 def test_even_exact_copies_are_sliced_and_numbered(spark):
     copies = spark.range(0, 400, numPartitions=8).select(F.lit("same").alias("key"), F.lit(1))
     groups = OrderedGroups.of(copies.toDF("key", "id"), ["key"], ["id"])
