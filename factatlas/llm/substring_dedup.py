@@ -176,35 +176,42 @@ def _spans_of_matches(
     return map_batches(matches, merge_matches, f"doc_id BIGINT, spans {SPANS}")
 
 
-def find_repeats(docs: DataFrame, min_words: int = 50, hop_bits: int = HOP_BITS) -> DataFrame:
-    """The maximal ``spans`` of words in which a ``doc_id`` repeats documents with smaller ids.
+def _repeat_spans(texts: DataFrame, min_words: int, hop_bits: int = HOP_BITS) -> DataFrame:
+    """Probe at once and save the hits, but leave extending them to the caller's plan.
 
-    A word is repeated if it lies in ``min_words`` consecutive words that such a document has too.
-    Spans count words from 0, with exclusive ends. Documents without a repeat have no row.
+    If that plan joins the spans to the same ``texts``, one shuffle of these serves both joins.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
-    spark, texts, block_words = docs.sparkSession, identified_texts(docs), (min_words + 1) // 2
+    spark, block_words = texts.sparkSession, (min_words + 1) // 2
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     bits = bucket_bits(words, task_count(spark))
     key_bits = min(max(math.ceil(words / block_words).bit_length() + SPARE_KEY_BITS, bits), 64)
     by_block = PackedShuffle(BLOCK, itemgetter("key"), bits, task_count(spark), hop_bits)
-    with scratch_scope(spark) as keep:
-        window_starts = _spans_of_matches(
-            texts,
-            by_block,
-            lambda chunk: _blocks(chunk, block_words, key_bits),
-            _hits,
-            reach=(min_words - block_words, 1),
-        )
-        repeats = _spans_of_matches(
-            texts.join(materialize(window_starts), "doc_id"),
-            replace(by_block, layout=WINDOW),
-            lambda chunk: _extensions(chunk, min_words),
-            _repeats,
-            reach=(0, min_words),
-        )
-        return keep(repeats)
+    window_starts = _spans_of_matches(
+        texts,
+        by_block,
+        lambda chunk: _blocks(chunk, block_words, key_bits),
+        _hits,
+        reach=(min_words - block_words, 1),
+    )
+    return _spans_of_matches(
+        texts.join(materialize(window_starts), "doc_id"),
+        replace(by_block, layout=WINDOW),
+        lambda chunk: _extensions(chunk, min_words),
+        _repeats,
+        reach=(0, min_words),
+    )
+
+
+def find_repeats(docs: DataFrame, min_words: int = 50, hop_bits: int = HOP_BITS) -> DataFrame:
+    """The maximal ``spans`` of words in which a ``doc_id`` repeats documents with smaller ids.
+
+    A word is repeated if it lies in ``min_words`` consecutive words that such a document has too.
+    Spans count words from 0, with exclusive ends. Documents without a repeat have no row.
+    """
+    with scratch_scope(docs.sparkSession) as keep:
+        return keep(_repeat_spans(identified_texts(docs), min_words, hop_bits))
 
 
 def _cut(chunk: pa.RecordBatch) -> Columns:
@@ -241,8 +248,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def cut_repeats(batches: Batches) -> Iterable[Columns]:
         return map(_cut, text_chunks(batches))
 
+    texts = identified_texts(docs)
     return map_batches(
-        identified_texts(docs).join(find_repeats(docs, min_words), "doc_id", "left"),
+        texts.join(_repeat_spans(texts, min_words), "doc_id", "left"),
         cut_repeats,
         f"doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, spans {SPANS}",
     )

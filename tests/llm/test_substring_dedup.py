@@ -5,6 +5,8 @@ import random
 import pytest
 
 from factatlas.llm.substring_dedup import find_repeats, remove_repeats
+from factatlas.session import overridden
+from factatlas.sources.workspace import materialize
 from tests.llm import naive
 from tests.llm.corpus import documents, invented_words, prose, with_clashing_columns
 from tests.support.compare import assert_rows, rows_of
@@ -48,6 +50,17 @@ def test_several_hops_change_nothing(spark):
     assert {doc_id: covered(spans) for doc_id, spans in rows_of(found)} == expected
 
 
+def test_the_texts_are_shuffled_once_for_extending_and_cutting(spark):
+    texts = patchwork(2)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        cut = remove_repeats(materialize(documents(spark, texts.items())), 13)
+        found = {row.doc_id: covered(row.spans) for row in cut.collect()}
+    assert found == naive.repeated_words(texts, 13)
+    final_plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 1
+    assert sum("FileScan" in step and "text#" in step for step in final_plan.splitlines()) == 1
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long = prose(random.Random(1), 500_000)
     rows = [
