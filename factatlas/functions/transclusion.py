@@ -98,6 +98,11 @@ def with_calls_replaced(text: str, replacements: str) -> Column:
     return spliced(text, INNERMOST_CALL, replacements)
 
 
+def unchanged(content: Column) -> Column:
+    """One of the ``innermost_calls`` as it stood in its marked text, for a later pass."""
+    return F.concat(F.lit(CALL_OPEN), content, F.lit(CALL_CLOSE))
+
+
 def parsed_call(content: Column) -> Column:
     """A call's ``callers``, its name as ``written``, its ``rest``, and its arguments.
 

@@ -20,7 +20,7 @@ from factatlas.operators.records import first_per_title
 from factatlas.profiles import COUNTRY
 from factatlas.schemas import FACTS
 from factatlas.skew.joins import broadcast_if_few, lookup_join, matching_rows
-from factatlas.sources.workspace import materialize, scratch_scope
+from factatlas.sources.workspace import materialize
 
 NOT_TRANSCLUDED = r"(?s)<!--.*?(?:-->|\z)|<noinclude>.*?(?:</noinclude>|\z)|</?includeonly>"
 ONLY_TRANSCLUDED = r"(?s)<onlyinclude>(.*?)(?:</onlyinclude>|\z)"
@@ -64,60 +64,72 @@ class _Pass:
     """One level of expansion, for pages with a marked ``text``.
 
     Pages carry their ``calls`` so far, the characters ``inserted`` and their worst ``trouble``.
+    Each call has an equal ``share`` of what its page may still take in, so that no page can swell
+    before its total is known. A larger call waits for a later pass. Unless the page is too large,
+    at least one of its calls is within the share.
+
     The expressions are large, and are built only once for all passes.
     """
 
     def __init__(self, definitions: DataFrame):
-        self.definitions = definitions
+        self.definitions, most = definitions, INSERTED_CHARS.of(definitions.sparkSession)
+        self.share = (most - F.col("inserted")) / F.size(transclusion.innermost_calls("text"))
+        self.innermost = F.posexplode(transclusion.innermost_calls("text"))
+        self.parsed = computed_once(transclusion.parsed_call(F.col("content")))
+        self.name = markup.page_name(F.col("call.written"))
+        self.effects = self._effects()
+        fits = F.col("inserted") + F.col("waiting") <= most
+        self.result = [
+            F.when(fits, F.col("trouble")).otherwise(TOO_LARGE).alias("trouble"),
+            F.when(fits, transclusion.with_calls_replaced("text", "replacements")).alias("text"),
+        ]
+
+    @staticmethod
+    def _effects() -> list[Column]:
+        """What a call adds to the counts of its page, and its ``replacement``."""
         call, name, body = F.col("call"), F.col("name"), F.col("body")
         is_loop = F.array_contains(call["callers"], name)
-        self.is_expanded = body.isNotNull() & ~is_loop
-        is_redirect = self.is_expanded & (F.col("redirect") != "")
-        self.parsed = computed_once(transclusion.parsed_call(F.col("call")))
-        self.trouble = (
-            F.when(is_loop, LOOP).when(name.startswith("#"), UNEVALUATED).otherwise(COMPLETE)
-        )
-        self.size = F.when(self.is_expanded, transclusion.inserted_size(body, call))
-        self.replacement = (
-            F.when(name.rlike(NUMBER_FORMAT), F.regexp_replace(name, NUMBER_FORMAT, ""))
+        is_expanded = body.isNotNull() & ~is_loop
+        is_redirect = is_expanded & (F.col("redirect") != "")
+        size = F.when(is_expanded, transclusion.inserted_size(body, call)).otherwise(0)
+        waits = size > F.col("share")
+        trouble = F.when(is_loop, LOOP).when(name.startswith("#"), UNEVALUATED).otherwise(COMPLETE)
+        replacement = (
+            F.when(waits, transclusion.unchanged(F.col("content")))
+            .when(name.rlike(NUMBER_FORMAT), F.regexp_replace(name, NUMBER_FORMAT, ""))
             .when(is_redirect, transclusion.passed_on(call, name, F.col("redirect")))
-            .when(self.is_expanded, transclusion.inserted(body, call, name))
+            .when(is_expanded, transclusion.inserted(body, call, name))
             .otherwise(transclusion.as_written(call))
         )
-
-    def _growth(self, pages: DataFrame, calls: DataFrame) -> DataFrame:
-        """The counts of the pages after this pass, which show who is too large before any grows."""
-        each = calls.select("page_id", self.is_expanded.cast("long"), self.size, self.trouble)
-        totals = (
-            pages.select("page_id", "calls", "inserted", "trouble")
-            .union(each)
-            .groupBy("page_id")
-            .agg(F.sum("calls"), F.sum("inserted"), F.max("trouble"))
-            .toDF("page_id", "calls", "inserted", "trouble")
-        )
-        overflows = F.when(F.col("inserted") > INSERTED_CHARS.of(pages.sparkSession), TOO_LARGE)
-        return materialize(totals.withColumn("trouble", F.coalesce(overflows, "trouble")))
+        return [
+            (is_expanded & ~waits).cast("long").alias("calls"),
+            F.when(waits, 0).otherwise(size).alias("inserted"),
+            F.when(waits, size).otherwise(0).alias("waiting"),
+            trouble.alias("trouble"),
+            F.struct("place", replacement.alias("text")).alias("replacement"),
+        ]
 
     def apply(self, pages: DataFrame) -> DataFrame:
         """The pages with their innermost calls replaced. Those too large lose their text."""
-        innermost = F.posexplode(transclusion.innermost_calls("text")).alias("place", "call")
         calls = (
-            pages.select("page_id", innermost)
+            pages.withColumn("share", self.share)
+            .select("page_id", "share", self.innermost.alias("place", "content"))
             .withColumn("call", self.parsed)
-            .withColumn("name", markup.page_name(F.col("call.written")))
+            .withColumn("name", self.name)
         )
-        calls = lookup_join(calls, self.definitions, ["name"], "page_id", "left")
-        growth = self._growth(pages, calls)
-        in_order = F.sort_array(F.collect_list(F.struct("place", self.replacement.alias("text"))))
-        replacements = (
-            calls.join(growth.where(F.col("trouble") == TOO_LARGE), "page_id", "left_anti")
+        return (
+            lookup_join(calls, self.definitions, ["name"], "page_id", "left")
+            .select("page_id", *self.effects)
+            .unionByName(pages, allowMissingColumns=True)
             .groupBy("page_id")
-            .agg(in_order["text"].alias("replacements"))
-        )
-        texts = pages.join(replacements, "page_id").select(
-            "page_id", transclusion.with_calls_replaced("text", "replacements").alias("text")
+            .agg(
+                *(F.sum(count).alias(count) for count in ("calls", "inserted", "waiting")),
+                F.max("trouble").alias("trouble"),
+                F.max("text").alias("text"),
+                F.sort_array(F.collect_list("replacement"))["text"].alias("replacements"),
+            )
+            .select("page_id", "calls", "inserted", *self.result)
         )
-        return growth.join(texts, "page_id", "left")
 
 
 def _expanded(articles: DataFrame, definitions: DataFrame) -> DataFrame:
@@ -130,8 +142,7 @@ def _expanded(articles: DataFrame, definitions: DataFrame) -> DataFrame:
     goes_on = F.coalesce(transclusion.has_calls("text"), F.lit(False))
     one_pass, finished = _Pass(definitions), [pages.where(~goes_on)]
     while not pages.where(goes_on).isEmpty():
-        with scratch_scope(articles.sparkSession) as keep:
-            pages = keep(one_pass.apply(pages.where(goes_on)))
+        pages = materialize(one_pass.apply(pages.where(goes_on)))
         finished.append(pages.where(~goes_on))
     return reduce(DataFrame.unionByName, finished)
 

@@ -88,3 +88,21 @@ def test_a_page_that_would_explode_is_left_as_it_is(spark):
             "{{Y}}": ("{{Z}}{{Z}}", 1, "complete"),
             echoed: (echoed, 0, "too_large"),
         }
+
+
+@pytest.mark.usefixtures("either_plans")
+def test_uneven_calls_may_use_up_the_allowance_to_the_last_character(spark):
+    bodies = {"Big": "b" * 70, "Mid": "m" * 20 + "{{Dot}}", "Dot": "."}
+    full, over = "{{Dot}}{{Other|{{Big}}}}{{Mid}}{{Dot}}", "{{Big}}{{Mid}}" + "{{Dot}}" * 3
+    # In a body, a call takes two characters more than its name. So the pages insert 98 and 99.
+    with overridden(spark, {INSERTED_CHARS.setting: 98}):
+        assert expanded(spark, [full, over], bodies) == {
+            full: (".{{Other|" + "b" * 70 + "}}" + "m" * 20 + "..", 5, "complete"),
+            over: (over, 0, "too_large"),
+        }
+
+
+def test_a_terabyte_of_insertions_is_refused_without_being_built(spark):
+    bodies = {"Echo": "{{Again|" + "{{{1}}}" * 1000 + "}}", "Again": "{{{1}}}" * 1000}
+    found = expanded(spark, [("{{Echo|" + "x" * 10_000 + "}}") * 100], bodies)
+    assert [result[1:] for result in found.values()] == [(0, "too_large")]
