@@ -26,6 +26,9 @@ HOT_KEY_ROWS = Limit("spark.factatlas.hotKeyRows", 100_000)
 # A saved table of up to this many bytes is counted or grouped by one task, without a shuffle.
 ONE_TASK_BYTES = Limit("spark.factatlas.oneTaskBytes", 1 << 20)
 
+# Pages of up to this many bytes are shuffled whole to drop their copies, without looking for any.
+WHOLE_SHUFFLE_BYTES = Limit("spark.factatlas.wholeShuffleBytes", 32 << 20)
+
 # Up to this many search terms or ids are written into the plan, where they prune files.
 LITERAL_TERMS = Limit("spark.factatlas.literalTerms", 2_000)
 

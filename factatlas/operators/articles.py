@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factatlas.limits import WHOLE_SHUFFLE_BYTES
 from factatlas.profiles import COUNTRY, Profile
 from factatlas.skew.copies import drop_wide_copies
+from factatlas.sources.tables import estimated_bytes
 
 # The verdicts on a page that a profile does not apply to, in the order they are tested.
 REJECTIONS = ("incomplete", "excluded_title", "no_marker")
@@ -40,6 +42,12 @@ def drop_text_copies(pages: DataFrame) -> DataFrame:
     return drop_wide_copies(pages, "page_id")
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """One row per page of a scan of any size. In a small one, looking for copies would not pay."""
+    is_small = estimated_bytes(pages) <= WHOLE_SHUFFLE_BYTES.of(pages.sparkSession)
+    return drop_copies(pages) if is_small else drop_text_copies(pages)
+
+
 def _is_complete() -> Column:
     return F.isnotnull("title") & F.isnotnull("wikitext")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from factatlas.functions import markup
 from factatlas.operators import cleaning, extraction, infoboxes, templates
-from factatlas.operators.articles import drop_copies, drop_text_copies, explain_verdicts
+from factatlas.operators.articles import distinct_pages, drop_copies, explain_verdicts
 from factatlas.profiles import COUNTRY, SETTLEMENT
 from factatlas.queries import inputs
 from factatlas.schemas import FACTS, NUMERIC_FACTS, TEXT_FACTS
@@ -13,7 +13,7 @@ from factatlas.schemas import FACTS, NUMERIC_FACTS, TEXT_FACTS
 
 def select_articles(spark: SparkSession, tables: str) -> DataFrame:
     """Every distinct page that has both a title and a text."""
-    return drop_text_copies(inputs.articles(spark, tables))
+    return distinct_pages(inputs.articles(spark, tables))
 
 
 def filter_country_articles(spark: SparkSession, tables: str) -> DataFrame:

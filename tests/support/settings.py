@@ -5,6 +5,7 @@ from factatlas import limits
 LARGE_DATA_PLANS = {
     limits.HOT_KEY_ROWS.setting: 3,
     limits.ONE_TASK_BYTES.setting: 0,
+    limits.WHOLE_SHUFFLE_BYTES.setting: 0,
     limits.LITERAL_TERMS.setting: 20,
     limits.BROADCAST_KEYS.setting: 30,
     limits.DIRECT_PAIRS.setting: 0,

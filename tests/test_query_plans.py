@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from factatlas.limits import ONE_TASK_BYTES
+from factatlas.limits import ONE_TASK_BYTES, WHOLE_SHUFFLE_BYTES
 from factatlas.operators import articles, documents, extraction, indexing, infoboxes
 from factatlas.plans.extraction import page_outcomes
 from factatlas.search import batch, single
@@ -12,7 +12,7 @@ from factatlas.session import overridden
 from factatlas.sources import dumps
 from factatlas.sources.tables import read_table, unsplit_if_small
 from tests.support.build import frame, page_xml, write_dump
-from tests.support.compare import plan_of
+from tests.support.compare import assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +60,15 @@ def test_only_possible_copies_carry_their_text_through_a_shuffle(spark, tables):
     assert "LeftAnti" in before and "LeftAnti" not in shuffled and "LeftSemi" in shuffled
 
 
+@pytest.mark.parametrize(("limit", "filters"), [(1 << 30, False), (100, True)])
+def test_only_a_small_scan_is_shuffled_whole_to_drop_its_copies(spark, tables, limit, filters):
+    pages = articles.select_articles(read_table(spark, tables, "wiki_pages"))
+    with overridden(spark, {WHOLE_SHUFFLE_BYTES.setting: limit}):
+        distinct = articles.distinct_pages(pages)
+    assert ("LeftAnti" in plan_of(distinct)) == filters
+    assert_rows(distinct, pages.distinct())
+
+
 def test_first_records_are_picked_before_the_shuffle(spark, tables):
     plan = plan_of(documents.country_documents(read_table(spark, tables, "country_records")))
     assert "partial_min_by" in plan
