@@ -9,7 +9,9 @@ damaged. Their unmatched tags tell which belong together, and those are joined a
 Their texts are saved on the first pass, so the dump is not read a second time for them.
 """
 
+import re
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from factatlas.sources.workspace import materialize
 TEXT_OPTIONS = {"lineSep": OPENING_TAG, "recursiveFileLookup": "true"}
 COMPRESSED_FILE = r"(?i)\.(?:bz2|deflate|gz|gzip|lz4|snappy|zstd?)$"
 GLOB_CHARACTER = r"[\\*?\[\]{}]"
+DUMP_END = "</mediawiki>"
 
 # A chunk is known by its file and by its place there: a struct of piece, block and number.
 CHUNK = ["file_name", "place"]
@@ -155,6 +158,7 @@ def _parsed_chunks(texts: DataFrame, number: Column, digest: Digest) -> DataFram
         "text",
         F.xxhash64("text").alias("checksum"),
         F.struct(own_bytes.alias("own"), F.col("piece_bytes").alias("piece")).alias("bytes"),
+        (F.isnull("piece_bytes") & F.col("text").contains(DUMP_END)).alias("ends_dump"),
         F.when(_ends_earlier_section(F.col("text")), raw_xml).alias("loose_xml"),
         raw_xml.alias("raw_xml"),
     )
@@ -165,20 +169,34 @@ def _parsed_chunks(texts: DataFrame, number: Column, digest: Digest) -> DataFram
 
 
 def _piece_findings(saved: DataFrame) -> DataFrame:
-    """Per piece, whether it ``has_spans`` and whether it ``ends_in_tag``.
+    """Per piece, its number of ``chunks``, whether it ``has_spans`` and whether it ``ends_in_tag``.
 
     Cutting text yields no empty last chunk. A piece that was cut off right after ``<page>`` shows
-    by its size instead, which has room for a tag after every one of its chunks.
+    by its size instead, which has room for a tag after every one of its chunks. The size of a
+    compressed piece tells nothing, so it ``is_in_doubt`` unless its last chunk ends the dump.
     """
     is_surplus = (~F.col("raw_xml").startswith(OPENING_TAG)).eqNullSafe(True)
     with_tags = F.sum(F.when(~is_surplus, F.col("bytes.own")))
+    is_compressed = F.col("place.piece").cast("string").rlike(COMPRESSED_FILE)
     by_piece = unsplit_if_small(saved).groupBy("file_name", "place.piece")
     return by_piece.agg(
+        F.count_if(~is_surplus).alias("chunks"),
         F.bool_or(F.col("loose_xml").rlike(CLOSES_EARLIER_PAGE)).alias("has_spans"),
         (with_tags <= F.max("bytes.piece")).alias("ends_in_tag"),
+        (is_compressed & ~F.max_by("ends_dump", "place")).alias("is_in_doubt"),
     )
 
 
+def _recounted(doubtful: DataFrame) -> DataFrame:
+    """The doubtful pieces that end in a tag. They are read again, and have one for every chunk."""
+    urls = (url for (url,) in doubtful.select("piece").collect())
+    paths = [re.sub(GLOB_CHARACTER, r"\\\g<0>", unquote(url)) for url in urls]
+    scan = doubtful.sparkSession.read.text(paths, lineSep=CLOSING_TAG)
+    tags = F.sum(F.regexp_count("value", F.lit(OPENING_TAG)))
+    counts = scan.groupBy(F.col("_metadata.file_path").alias("piece")).agg(tags.alias("chunks"))
+    return doubtful.join(counts, ["piece", "chunks"], "left_semi")
+
+
 def _pages_of(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
     """Parse and save rows of ``file_name``, ``piece``, ``block`` and the ``text`` after a tag.
 
@@ -187,19 +205,23 @@ def _pages_of(texts: DataFrame, number: Column, digest: Digest) -> DataFrame:
     """
     saved = _parsed_chunks(texts, number, digest)
     pieces = _piece_findings(saved)
-    has_spans, ends_in_tag = pieces.agg(F.bool_or("has_spans"), F.bool_or("ends_in_tag")).first()
+    findings = map(F.bool_or, ("has_spans", "ends_in_tag", "is_in_doubt"))
+    has_spans, ends_in_tag, is_in_doubt = pieces.agg(*findings).first()
     # One row per input file, which is less than Spark itself keeps of the file listing.
     headers = F.broadcast(
         saved.where(F.col("place.block") == 0)
         .groupBy("file_name", F.col("place.piece").alias("header_of"))
         .agg(F.min("place").alias("place"))
     )
-    pages = saved.drop("text", "checksum", "bytes").join(headers, CHUNK, "left_anti")
+    pages = saved.drop("text", "checksum", "bytes", "ends_dump").join(headers, CHUNK, "left_anti")
     if has_spans:
         pages = _mended(pages, saved, headers, texts, digest)
     pages = pages.drop("place", "loose_xml")
-    if ends_in_tag:
-        bare = pieces.where("ends_in_tag").select("file_name", F.lit(OPENING_TAG).alias("raw_xml"))
+    if ends_in_tag or is_in_doubt:
+        cut_off = pieces.where("ends_in_tag")
+        if is_in_doubt:
+            cut_off = cut_off.unionByName(_recounted(pieces.where("is_in_doubt")))
+        bare = cut_off.select("file_name", F.lit(OPENING_TAG).alias("raw_xml"))
         pages = pages.unionByName(materialize(digest(page_xml.parse_pages(bare))))
     return pages
 

@@ -1,0 +1,37 @@
+"""A compressed dump gives the rows of its plain text, wherever it was cut off."""
+
+import bz2
+import gzip
+
+import pytest
+
+from factatlas.sources import dumps
+from tests.support.build import page_xml
+from tests.support.compare import assert_rows
+
+START = "<mediawiki>" + page_xml(1, "A", "a") + page_xml(2, "B", "b")
+# Made-up dumps, most of them cut off on purpose, with the statuses of their pages.
+DUMPS = {
+    "whole": (START + "</mediawiki>\n", ["valid", "valid"]),
+    "unclosed": (START, ["valid", "valid"]),
+    "at tag [1] + 5%": (START + "<page>", ["valid", "valid", "malformed"]),
+    "after_tag": (START + "<page>\n", ["valid", "valid", "malformed"]),
+    "only_tags": ("<page><page>", ["malformed", "malformed"]),
+}
+
+
+@pytest.mark.parametrize(("ending", "codec"), [("gz", gzip), ("bz2", bz2)])
+def test_every_opening_tag_gives_a_row(spark, tmp_path, ending, codec):
+    expected = []
+    for name, (text, statuses) in DUMPS.items():
+        plain, packed = f"{name}.xml", f"{name}.xml.{ending}"
+        (tmp_path / plain).write_text(text)
+        (tmp_path / packed).write_bytes(codec.compress(text.encode()))
+        expected += [(file, status) for file in (plain, packed) for status in statuses]
+    assert_rows(dumps.read_pages(spark, str(tmp_path)).select("file_name", "status"), expected)
+
+
+def test_a_whole_dump_is_read_only_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dumps, "_recounted", lambda _: pytest.fail("The dump was read again."))
+    (tmp_path / "whole.xml.gz").write_bytes(gzip.compress(DUMPS["whole"][0].encode()))
+    assert_rows(dumps.read_pages(spark, str(tmp_path)).select("page_id"), [(1,), (2,)])
