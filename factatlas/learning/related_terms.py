@@ -5,15 +5,20 @@ A term is described by the words next to it, weighted by positive pointwise mutu
 model is a table of counts, so no vocabulary has to fit into one machine's memory.
 """
 
+import math
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factatlas.functions.columns import computed_once, items_from
 from factatlas.functions.text import tokens
+from factatlas.learning import cosines
+from factatlas.limits import TILE_ENTRIES
 from factatlas.operators.index import TERM
-from factatlas.search.bm25 import rounded
+from factatlas.search.bm25 import SCORE_SCALE
 from factatlas.skew.hot_keys import HotKeys
-from factatlas.skew.joins import lookup_join, many_to_many_join
+from factatlas.skew.joins import lookup_join, prefilter
 from factatlas.skew.topk import top_per_group
 from factatlas.sources.workspace import materialize
 
@@ -23,6 +28,9 @@ HALF_TRUSTED = 1
 CONTEXT_SMOOTHING = 0.75
 # The weight of an added term is this times its similarity.
 ADDED_TERM_WEIGHT = 0.5
+# One tile takes about this many wanted terms.
+WANTED_PER_TILE = 2_000
+SIMILAR = "term STRING, related_term STRING, similarity DOUBLE, shared_contexts BIGINT"
 
 
 def _trust(observations: Column) -> Column:
@@ -71,22 +79,38 @@ def term_vectors(texts: DataFrame, column: str) -> DataFrame:
     )
 
 
+def _tiles(vectors: DataFrame, asking: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides dealt into tiles, each of a ``shard`` of all terms and a ``block`` of asking ones.
+
+    A shard gets only the asking entries whose context it holds.
+    """
+    spark = vectors.sparkSession
+    others = prefilter(vectors, asking, ["context"])
+    shards = max(math.ceil(others.count() / TILE_ENTRIES.of(spark)), 1)
+    blocks = max(math.ceil(asking.select("term").distinct().count() / WANTED_PER_TILE), 1)
+    others = others.withColumn("shard", F.pmod(F.hash("term"), F.lit(shards)))
+    asking = asking.withColumn("block", F.pmod(F.hash("term"), F.lit(blocks)))
+    sides = (
+        others.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))),
+        asking.join(materialize(others.select("context", "shard").distinct()), "context"),
+    )
+    return tuple(side.repartition(shards * blocks, "shard", "block") for side in sides)
+
+
 def related_terms(vectors: DataFrame, wanted: DataFrame, k: int = 3) -> DataFrame:
     """For each ``term`` of ``wanted``, the ``k`` others with the highest cosine ``similarity``.
 
     Only the wanted terms are compared, and only with terms that share a context with them. A
-    cosine that rests on few shared contexts is discounted.
+    cosine that rests on few shared contexts is discounted. Nearly all terms share some common
+    context, so the pairs are summed within tiles and only each tile's best ever leave it.
     """
-    asking = materialize(
-        vectors.join(wanted, "term", "left_semi").withColumnsRenamed({"weight": "own_weight"})
-    )
-    others = vectors.withColumnRenamed("term", "related_term")
-    cosine = rounded(F.sum(F.col("weight") * F.col("own_weight")) * _trust(F.count("*")))
-    similar = (
-        many_to_many_join(others, asking, ["context"], "related_term", "term")
-        .where(F.col("term") != F.col("related_term"))
-        .groupBy("term", "related_term")
-        .agg(cosine.alias("similarity"), F.count("*").alias("shared_contexts"))
+    # The product travels with the task, so executors do not need this package installed.
+    cloudpickle.register_pickle_by_value(cosines)
+    closest = cosines.closest_in_tile
+    asking = materialize(vectors.join(wanted, "term", "left_semi"))
+    others, asking = (side.groupBy("shard", "block") for side in _tiles(vectors, asking))
+    similar = others.cogroup(asking).applyInArrow(
+        lambda left, right: closest(left, right, k, HALF_TRUSTED, SCORE_SCALE), SIMILAR
     )
     return top_per_group(similar, ["term"], [F.desc("similarity"), "related_term"], k)
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factatlas import limits
+from factatlas.learning import related_terms
 from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.search.overlaps import overlaps
 from factatlas.search.similarity import similar_documents
@@ -78,3 +79,17 @@ def test_overlaps_miss_no_document_however_many_lists_it_is_on(spark):
         found.select("term", "other_term", "doc_id", "impact"),
         [(a, b, doc, x.index(a)) for a, b in wanted for doc, x in held.items() if {a, b} <= set(x)],
     )
+
+
+def test_related_terms_are_summed_within_tiles_and_tie_across_them(spark, monkeypatch):
+    monkeypatch.setattr(related_terms, "WANTED_PER_TILE", 60)
+    coins = [f"coin{n:04}" for n in range(2000)]
+    corpus = frame(spark, [(f"pay {coin}",) for coin in coins], "text STRING")
+    vectors = related_terms.term_vectors(corpus, "text")
+    wanted = frame(spark, zip([*coins[:100], "nowhere", None]), "term STRING")
+    with overridden(spark, {limits.TILE_ENTRIES.setting: 700}), counted_work(spark) as work:
+        found = rows_of(related_terms.related_terms(vectors, wanted, K))
+    others = {coin: [x for x in coins[: K + 1] if x != coin][:K] for coin in coins[:100]}
+    assert_rows(found, [(a, b, 0.5, 1, n) for a in others for n, b in enumerate(others[a], 1)])
+    assert work.shuffled < 10 * len(coins)
+    assert related_terms.related_terms(vectors, wanted.limit(0)).isEmpty()
