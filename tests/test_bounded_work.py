@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from factatlas import limits
 from factatlas.learning import related_terms
 from factatlas.operators.documents import COUNTRY_FIELDS
+from factatlas.queries import learning
+from factatlas.schemas import TABLES
 from factatlas.search.overlaps import overlaps
 from factatlas.search.similarity import similar_documents
 from factatlas.session import overridden
 from factatlas.sources.index_files import read_index, write_index
-from tests.support.build import frame
+from tests.support.build import frame, write_parquet
 from tests.support.compare import assert_rows, rows_of
 from tests.support.work import counted_work
 
@@ -93,3 +95,16 @@ def test_related_terms_are_summed_within_tiles_and_tie_across_them(spark, monkey
     assert_rows(found, [(a, b, 0.5, 1, n) for a in others for n, b in enumerate(others[a], 1)])
     assert work.shuffled < 10 * len(coins)
     assert related_terms.related_terms(vectors, wanted.limit(0)).isEmpty()
+
+
+def test_widened_searches_shuffle_no_pairs_of_terms(spark, tmp_path):
+    coins = [f"coin{n:04}" for n in range(2000)]
+    pages = [(n, "Page", 0, None, {"text": {"_value": f"pay {x}"}}) for n, x in enumerate(coins)]
+    searches = list(enumerate(coins))[-200:]
+    write_parquet(tmp_path / "wiki_pages.parquet", pages, TABLES["wiki_pages"])
+    write_parquet(tmp_path / "saved_searches.parquet", searches, TABLES["saved_searches"])
+    with counted_work(spark) as work:
+        hits = learning.search_with_related_terms(spark, str(tmp_path))
+        found = rows_of(hits, "search_id", "rank", "doc_id")
+    assert_rows(found, [(n, *hit) for n, _ in searches for hit in enumerate([n, 0, 1, 2], 1)])
+    assert work.shuffled < len(searches) * len(coins) / 4
