@@ -14,6 +14,7 @@ from factatlas.operators.documents import DEFAULT_FIELD
 from factatlas.operators.index import TERM, Index
 from factatlas.search.batch import keyword_hits, keyword_terms
 from factatlas.search.bm25 import impact, rounded, weigh
+from factatlas.search.overlaps import other_key, overlaps
 from factatlas.search.ranking import PAIR, top_matches
 from factatlas.search.requests import distinct_queries
 from factatlas.skew.joins import prefilter
@@ -92,17 +93,33 @@ def ranking_quality(index: Index, judgments: DataFrame) -> DataFrame:
     )
 
 
+def _contending_postings(index: Index, terms: DataFrame) -> DataFrame:
+    """The postings that can matter to the first hits of any query, under any setting.
+
+    Documents with the same ``tf`` and ``dl`` get the same score from a term. Beyond the first
+    ``DEPTH`` of them, one can only be a hit if it holds a second term of the same query.
+    """
+    postings = prefilter(index.postings, terms, TERM).select(*TERM, "doc_id", "tf", "dl")
+    first = top_per_group(postings, [*TERM, "tf", "dl"], ["doc_id"], DEPTH).drop("rank")
+    asked = terms.select("query_id", *TERM)
+    together = asked.join(asked.toDF("query_id", *other_key(TERM)), "query_id")
+    lists = postings.withColumn("impact", F.struct("tf", "dl"))
+    with_second = overlaps(lists, together.where(F.col("term") != F.col("other_term")), TERM)
+    return materialize(first.union(with_second.select(*TERM, "doc_id", "impact.*")).distinct())
+
+
 def _hits_per_setting(index: Index, queries: DataFrame, each_setting: Column) -> DataFrame:
     """Search under all settings in one batch, each as if it had an index of its own."""
     terms = materialize(weigh(index, keyword_terms(queries, analyser=index.analyser)))
     clauses = terms.select("*", each_setting).withColumn("query_id", F.struct("query_id", *SETTING))
     key = [*TERM, *SETTING]
     lists = (
-        prefilter(index.postings, terms, TERM)
+        _contending_postings(index, terms)
         .select("*", each_setting)
         .select(*key, "doc_id", impact(index, F.col("k1"), F.col("b")).alias("impact"))
     )
-    return top_matches(clauses, lists, DEPTH, key=key).select("query_id.*", "doc_id", "rank")
+    hits = top_matches(clauses, lists, DEPTH, key=key, scope=SETTING)
+    return hits.select("query_id.*", "doc_id", "rank")
 
 
 def _with_choice(means: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from factatlas.learning import related_terms
 from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.queries import learning
 from factatlas.schemas import TABLES
+from factatlas.search import evaluation
 from factatlas.search.overlaps import overlaps
 from factatlas.search.similarity import similar_documents
 from factatlas.session import overridden
@@ -108,3 +109,13 @@ def test_widened_searches_shuffle_no_pairs_of_terms(spark, tmp_path):
         found = rows_of(hits, "search_id", "rank", "doc_id")
     assert_rows(found, [(n, *hit) for n, _ in searches for hit in enumerate([n, 0, 1, 2], 1)])
     assert work.shuffled < len(searches) * len(coins) / 4
+
+
+def test_tuning_does_not_shuffle_all_postings_for_every_setting(spark, index):
+    graded = [(" ".join(pair), holders(pair)[2], 3, "train") for pair in DISJOINT_PAIRS]
+    graded.append(("w0", 6, 3, "test"))
+    judgments = frame(spark, graded, "query_text STRING, page_id BIGINT, grade INT, fold STRING")
+    with counted_work(spark) as work:
+        found = rows_of(evaluation.tune_parameters(index, judgments), "train_ndcg", "test_ndcg")
+    assert_rows(found, [(0.5, 0.333333)] * 12)
+    assert work.shuffled < 6 * POSTINGS
