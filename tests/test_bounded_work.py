@@ -14,7 +14,7 @@ from factatlas.learning import related_terms
 from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.queries import learning
 from factatlas.schemas import TABLES
-from factatlas.search import evaluation
+from factatlas.search import batch, evaluation
 from factatlas.search.overlaps import overlaps
 from factatlas.search.similarity import similar_documents
 from factatlas.session import overridden
@@ -119,3 +119,12 @@ def test_tuning_does_not_shuffle_all_postings_for_every_setting(spark, index):
         found = rows_of(evaluation.tune_parameters(index, judgments), "train_ndcg", "test_ndcg")
     assert_rows(found, [(0.5, 0.333333)] * 12)
     assert work.shuffled < 6 * POSTINGS
+
+
+def test_nested_groups_are_scored_in_tasks_of_a_bounded_size(spark, index):
+    texts = [f"({a} OR nowhere) AND {b}" for a, b in DISJOINT_PAIRS]
+    with overridden(spark, {limits.TASK_ROWS.setting: 4000}), counted_work(spark) as work:
+        hits = batch.grouped_hits(index, frame(spark, enumerate(texts), QUERIES), K)
+        found = rows_of(hits, "query_id", "doc_id")
+    assert_rows(found, [(n, doc) for n, x in enumerate(DISJOINT_PAIRS) for doc in holders(x)[:K]])
+    assert work.most_in_a_task < 8000
