@@ -14,12 +14,13 @@ from factatlas.learning import related_terms
 from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.queries import learning
 from factatlas.schemas import TABLES
-from factatlas.search import batch, evaluation
+from factatlas.search import answers, batch, evaluation
 from factatlas.search.overlaps import overlaps
+from factatlas.search.requests import distinct_requests
 from factatlas.search.similarity import similar_documents
 from factatlas.session import overridden
 from factatlas.sources.index_files import read_index, write_index
-from tests.support.build import frame, write_parquet
+from tests.support.build import frame, request, write_parquet
 from tests.support.compare import assert_rows, rows_of
 from tests.support.work import counted_work
 
@@ -128,3 +129,21 @@ def test_nested_groups_are_scored_in_tasks_of_a_bounded_size(spark, index):
         found = rows_of(hits, "query_id", "doc_id")
     assert_rows(found, [(n, doc) for n, x in enumerate(DISJOINT_PAIRS) for doc in holders(x)[:K]])
     assert work.most_in_a_task < 8000
+
+
+def requests_for(pairs, shape="-cap {} {}"):
+    return [request(n, shape.format(*pair)) for n, pair in enumerate(pairs)]
+
+
+def best_answers(pairs):
+    return [(n, doc, f"c{doc % 5}") for n, pair in enumerate(pairs) for doc in holders(pair)[:K]]
+
+
+def test_mixed_syntax_is_scored_in_tasks_of_a_bounded_size(spark, index):
+    lines = requests_for(DISJOINT_PAIRS, "-cap +({}^2 nowhere) +content:{}")
+    requests = distinct_requests(frame(spark, lines, TABLES["search_requests"]))
+    with overridden(spark, {limits.TASK_ROWS.setting: 4000}), counted_work(spark) as work:
+        shown = answers.answer_any_syntax(index, requests, K)
+        found = rows_of(shown, "request_id", "doc_id", "answer")
+    assert_rows(found, best_answers(DISJOINT_PAIRS))
+    assert work.most_in_a_task < 8000
