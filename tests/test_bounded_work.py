@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from factatlas import limits
 from factatlas.learning import related_terms
 from factatlas.operators.documents import COUNTRY_FIELDS
+from factatlas.plans import answering
 from factatlas.queries import learning
 from factatlas.schemas import TABLES
 from factatlas.search import answers, batch, evaluation
@@ -147,3 +148,18 @@ def test_mixed_syntax_is_scored_in_tasks_of_a_bounded_size(spark, index):
         found = rows_of(shown, "request_id", "doc_id", "answer")
     assert_rows(found, best_answers(DISJOINT_PAIRS))
     assert work.most_in_a_task < 8000
+
+
+def test_unspaced_words_are_found_with_one_shuffle_of_the_postings(spark):
+    dice, characters = random.Random(5), [chr(0x4E00 + n) for n in range(60)]
+    texts = {doc: dice.sample(characters, len(characters)) for doc in range(300)}
+    words = [characters[n : n + 2] for n in range(0, len(characters), 2)]
+    rows = [(doc, "".join(text)) for doc, text in texts.items()]
+    docs = frame(spark, rows + rows[:3], "doc_id BIGINT, content STRING")
+    queries = frame(spark, enumerate(map("".join, words)), QUERIES)
+    with counted_work(spark) as work:
+        hits = answering.search_unspaced(docs, queries, K)
+        found = rows_of(hits, "query_id", "doc_id")
+    holding = [[doc for doc, text in rows if "".join(word) in text] for word in words]
+    assert_rows(found, [(n, doc) for n, docs in enumerate(holding) for doc in docs[:K]])
+    assert work.shuffled < 1.5 * len(texts) * len(characters)
