@@ -37,14 +37,22 @@ def _distinct_asks(requests: DataFrame) -> DataFrame:
     return unsplit_if_small(requests).select(ASK).distinct()
 
 
-def _answers(index: Index, requests: DataFrame, hits: DataFrame) -> DataFrame:
-    """The hits with their answer, once for each distinct pair of query and field to show."""
-    counted = hits.withColumn("hit_count", F.count("*").over(Window.partitionBy("query_id")))
+def _counted(hits: DataFrame) -> DataFrame:
+    return hits.withColumn("hit_count", F.count("*").over(Window.partitionBy("query_id")))
+
+
+def _with_answer(index: Index, asked: DataFrame, asker: str) -> DataFrame:
+    """Fetch the ``answer_field`` of each hit's document."""
     # Saved first, so that Spark sees if the hits are few and then leaves the documents in place.
-    asked = materialize(counted.join(_distinct_asks(requests), "query_id"))
+    asked = materialize(asked)
     # The same few documents lead all queries for a common word.
-    fetched = lookup_join(asked, documents_for(index.docs, asked), ["doc_id"], "query_id")
-    return project_answer(fetched).select(*ASK, *ANSWER_COLUMNS)
+    return project_answer(lookup_join(asked, documents_for(index.docs, asked), ["doc_id"], asker))
+
+
+def _answers(index: Index, requests: DataFrame, hits: DataFrame) -> DataFrame:
+    """The hits with their answer, once for each distinct pair of query and field to show."""
+    asked = _counted(hits).join(_distinct_asks(requests), "query_id")
+    return _with_answer(index, asked, "query_id").select(*ASK, *ANSWER_COLUMNS)
 
 
 def hits_per_request(
@@ -60,8 +68,10 @@ def hits_per_request(
 def search_batch(index: Index, requests: DataFrame, k: int = TOP_K) -> DataFrame:
     """One row per plain request and hit that has something to show."""
     plain = materialize(requests.where(F.col("plain")).select("request_id", "query", *ASK))
-    answers = _answers(index, plain, batch.keyword_hits(index, distinct_queries(plain), k))
-    shown = hand_out(plain, drop_empty_answers(answers), ASK, k)
+    hits = _counted(batch.keyword_hits(index, distinct_queries(plain), k))
+    # The texts are fetched last, so that no shuffle carries a copy of them for every hit.
+    listed = hand_out(plain.drop("query"), hits, ["query_id"], k).drop("query_id")
+    shown = drop_empty_answers(_with_answer(index, listed, "request_id"))
     return shown.select("request_id", *ANSWER_COLUMNS)
 
 

@@ -163,3 +163,12 @@ def test_unspaced_words_are_found_with_one_shuffle_of_the_postings(spark):
     holding = [[doc for doc, text in rows if "".join(word) in text] for word in words]
     assert_rows(found, [(n, doc) for n, docs in enumerate(holding) for doc in docs[:K]])
     assert work.shuffled < 1.5 * len(texts) * len(characters)
+
+
+@pytest.mark.usefixtures("shared_lists")
+def test_a_saved_index_answers_without_reading_a_list_per_query(spark, index_path, tmp_path):
+    requests = frame(spark, requests_for(PAIRS), TABLES["search_requests"])
+    with counted_work(spark) as work:
+        shown = answering.answer_requests(requests, index_path, str(tmp_path / "out"), K)
+    assert_rows(shown.select("request_id", "doc_id", "answer"), best_answers(PAIRS))
+    assert work.shuffled < LIST_PER_PAIR
