@@ -172,3 +172,12 @@ def test_a_saved_index_answers_without_reading_a_list_per_query(spark, index_pat
         shown = answering.answer_requests(requests, index_path, str(tmp_path / "out"), K)
     assert_rows(shown.select("request_id", "doc_id", "answer"), best_answers(PAIRS))
     assert work.shuffled < LIST_PER_PAIR
+
+
+@pytest.mark.usefixtures("shared_lists")
+def test_a_batch_is_answered_without_reading_a_list_per_query(spark, index):
+    requests = distinct_requests(frame(spark, requests_for(PAIRS), TABLES["search_requests"]))
+    with counted_work(spark) as work:
+        found = rows_of(answers.search_batch(index, requests, K), "request_id", "doc_id", "answer")
+    assert_rows(found, best_answers(PAIRS))
+    assert work.shuffled < LIST_PER_PAIR
