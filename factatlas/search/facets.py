@@ -2,7 +2,7 @@
 
 Counting each query's matches by itself would read the list of a common word once per query. The
 matches are therefore cut into disjoint *parts* that many queries have in common, and each
-distinct part is counted once.
+distinct part is counted once: as the documents of its terms, less those that belong to another.
 """
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,9 @@ from factatlas.operators.documents import DEFAULT_FIELD
 from factatlas.operators.index import Index
 from factatlas.search.batch import keyword_terms
 from factatlas.search.bm25 import weigh
+from factatlas.search.overlaps import overlaps
 from factatlas.search.ranking import SHARED_LISTS, read_lists, top_matches
-from factatlas.skew.joins import lookup_join, prefilter
+from factatlas.skew.joins import lookup_join, many_to_many_join, prefilter
 from factatlas.sources.workspace import materialize
 
 
@@ -44,25 +45,32 @@ def _disjoint_parts(index: Index, queries: DataFrame) -> DataFrame:
 
 def _part_counts(index: Index, parts: DataFrame, facet: str) -> DataFrame:
     """For each distinct ``part_id`` and value of the facet, the ``count`` of its documents."""
-    postings = index.postings.select("term", "doc_id")
-    commoner_terms = parts.select(F.explode("none_of").alias("term")).distinct()
-    held = (
-        prefilter(postings, commoner_terms, ["term"])
-        .groupBy("doc_id")
-        .agg(F.collect_list("term").alias("held"))
-    )
-    docs = materialize(index.docs.select("doc_id", facet).join(held, "doc_id", "left"))
 
-    wanted = parts.drop("query_id").distinct().select("part_id", "none_of", F.inline("any_of"))
-    belongs_elsewhere = F.coalesce(F.arrays_overlap("none_of", "held"), F.lit(False))
+    def each_once(members: DataFrame, count: int) -> DataFrame:
+        distinct = members.select("part_id", "doc_id", "impact").distinct()
+        return distinct.select("part_id", "impact", F.lit(count))
+
+    is_alone = (F.size("any_of") == 1).alias("is_alone")
+    distinct_parts = parts.drop("query_id").distinct()
+    wanted = materialize(distinct_parts.select("part_id", "none_of", is_alone, F.inline("any_of")))
+    postings = prefilter(index.postings.select("term", "doc_id"), wanted, ["term"])
+    values = index.docs.select("doc_id", F.col(facet).alias("impact"))
+    lists = materialize(postings.join(values, "doc_id"))
+
+    # A common term is counted once, however many parts it is in.
+    by_term = materialize(lists.groupBy("term", "impact").count())
+    of_one = many_to_many_join(by_term, wanted.where("is_alone"), ["term"], "impact", "part_id")
+    of_several = read_lists(wanted.where("NOT is_alone"), lists, ["term"], reader="part_id")
+    pairs = wanted.select("part_id", "term", F.explode("none_of").alias("other_term"))
+    common = overlaps(lists, pairs, ["term"])
+    elsewhere = many_to_many_join(common, pairs, ["term", "other_term"], "doc_id", "part_id")
     return materialize(
-        read_lists(wanted, prefilter(postings, wanted, ["term"]), ["term"], reader="part_id")
-        .select("part_id", "doc_id", "none_of")
-        .distinct()
-        .join(docs, "doc_id")
-        .where(~belongs_elsewhere)
-        .groupBy("part_id", facet)
-        .count()
+        of_one.select("part_id", "impact", "count")
+        .union(each_once(of_several, 1))
+        .union(each_once(elsewhere, -1))
+        .groupBy("part_id", F.col("impact").alias(facet))
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > 0)
     )
 
 

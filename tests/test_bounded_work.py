@@ -16,6 +16,7 @@ from factatlas.plans import answering
 from factatlas.queries import learning
 from factatlas.schemas import TABLES
 from factatlas.search import answers, batch, evaluation
+from factatlas.search.facets import facet_counts
 from factatlas.search.overlaps import overlaps
 from factatlas.search.requests import distinct_requests
 from factatlas.search.similarity import similar_documents
@@ -181,3 +182,13 @@ def test_a_batch_is_answered_without_reading_a_list_per_query(spark, index):
         found = rows_of(answers.search_batch(index, requests, K), "request_id", "doc_id", "answer")
     assert_rows(found, best_answers(PAIRS))
     assert work.shuffled < LIST_PER_PAIR
+
+
+def test_facets_count_a_common_term_once_for_all_queries(spark, index):
+    queries = frame(spark, enumerate(map(" ".join, PAIRS)), QUERIES)
+    with counted_work(spark) as work:
+        found = rows_of(facet_counts(index, queries))
+    total = 2 * POSTINGS // len(WORDS) - EACH
+    groups = product(range(len(PAIRS)), range(5))
+    assert_rows(found, [(n, value + 1, f"c{value}", total // 5, total) for n, value in groups])
+    assert work.shuffled < LIST_PER_PAIR
