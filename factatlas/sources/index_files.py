@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factatlas.functions.text import Analyser
-from factatlas.limits import BLOCK_DOCUMENTS, BUCKET_BYTES
+from factatlas.limits import BLOCK_DOCUMENTS, BUCKET_BYTES, INVERTED_BYTES
 from factatlas.operators import indexing, shortcuts
 from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.operators.index import (
@@ -39,6 +39,18 @@ def _by_bucket(buckets: int, *order: str, page_rows: int | None = None) -> Layou
     return Layout(partition_by=["bucket"], sort_by=order, gather=buckets > 1, page_rows=page_rows)
 
 
+def _in_shares(stored: DataFrame, size: int) -> DataFrame:
+    """Deal out ``size`` bytes of stored documents, so that a task can sort its postings in memory.
+
+    Postings take some twenty times the bytes of their compressed text, too many for a file split.
+    """
+    spark = stored.sparkSession
+    tasks = math.ceil(size / INVERTED_BYTES.of(spark))
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return spread(stored, "doc_id")
+    return stored.repartitionByRange(tasks, "doc_id")
+
+
 def stage_index(
     store: Store,
     docs: DataFrame,
@@ -53,10 +65,11 @@ def stage_index(
         # Saved first, as finding the ranges would otherwise prepare every document a second time.
         docs = materialize(docs).repartitionByRange("doc_id")
     stored = store.replace("docs", docs, DOCUMENTS_LAYOUT)
-    wanted = math.ceil(store.size_in_bytes("docs") / BUCKET_BYTES.of(store.spark))
+    size = store.size_in_bytes("docs")
+    wanted = math.ceil(size / BUCKET_BYTES.of(store.spark))
     buckets = min(max(wanted, 1), MAX_BUCKETS)
 
-    inverted = with_bucket(indexing.invert(spread(stored, "doc_id"), fields, analyser), buckets)
+    inverted = with_bucket(indexing.invert(_in_shares(stored, size), fields, analyser), buckets)
     in_pages = _by_bucket(buckets, *TERM, "doc_id", page_rows=POSTINGS_PER_PAGE)
     postings = store.replace("postings", inverted, in_pages)
     term_stats = with_bucket(indexing.term_stats(postings), buckets)

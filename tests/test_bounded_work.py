@@ -23,7 +23,7 @@ from factatlas.search.similarity import similar_documents
 from factatlas.session import overridden
 from factatlas.sources.index_files import read_index, write_index
 from tests.support.build import frame, request, write_parquet
-from tests.support.compare import assert_rows, rows_of
+from tests.support.compare import assert_rows, assert_same_index, rows_of
 from tests.support.work import counted_work
 
 K = 3
@@ -192,3 +192,12 @@ def test_facets_count_a_common_term_once_for_all_queries(spark, index):
     groups = product(range(len(PAIRS)), range(5))
     assert_rows(found, [(n, value + 1, f"c{value}", total // 5, total) for n, value in groups])
     assert work.shuffled < LIST_PER_PAIR
+
+
+def test_each_task_sorts_the_postings_of_a_bounded_share_of_the_documents(spark, index, tmp_path):
+    with overridden(spark, {limits.INVERTED_BYTES.setting: 16_000}):
+        write_index(index.docs, str(tmp_path), ["content"])
+    rebuilt = read_index(spark, str(tmp_path))
+    per_file = rows_of(rebuilt.postings.groupBy(F.input_file_name()).count(), "count")
+    assert max(per_file)[0] < POSTINGS / 4
+    assert_same_index(rebuilt, index)
