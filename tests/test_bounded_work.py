@@ -22,6 +22,8 @@ from factatlas.search.requests import distinct_requests
 from factatlas.search.similarity import similar_documents
 from factatlas.session import overridden
 from factatlas.sources.index_files import read_index, write_index
+from factatlas.sources.store import Store
+from factatlas.streaming.requests import follow_replies
 from tests.support.build import frame, request, write_parquet
 from tests.support.compare import assert_rows, assert_same_index, rows_of
 from tests.support.work import counted_work
@@ -201,3 +203,15 @@ def test_each_task_sorts_the_postings_of_a_bounded_share_of_the_documents(spark,
     per_file = rows_of(rebuilt.postings.groupBy(F.input_file_name()).count(), "count")
     assert max(per_file)[0] < POSTINGS / 4
     assert_same_index(rebuilt, index)
+
+
+@pytest.mark.usefixtures("shared_lists")
+def test_a_stream_replies_without_reading_a_list_per_query(spark, index_path, tmp_path):
+    schema, path = TABLES["search_requests"], str(tmp_path / "replies")
+    write_parquet(tmp_path / "feed" / "0.parquet", requests_for(PAIRS), schema)
+    feed = spark.readStream.schema(schema).parquet(str(tmp_path / "feed"))
+    with counted_work(spark) as work:
+        follow_replies(feed, index_path, path).awaitTermination()
+    replies = Store(spark, path).read("replies").select("request_id", "hit_count", "doc_id")
+    assert_rows(replies, [(n, 150, holders(pair)[0]) for n, pair in enumerate(PAIRS)])
+    assert work.shuffled < LIST_PER_PAIR
