@@ -215,3 +215,12 @@ def test_a_stream_replies_without_reading_a_list_per_query(spark, index_path, tm
     replies = Store(spark, path).read("replies").select("request_id", "hit_count", "doc_id")
     assert_rows(replies, [(n, 150, holders(pair)[0]) for n, pair in enumerate(PAIRS)])
     assert work.shuffled < LIST_PER_PAIR
+
+
+@pytest.mark.usefixtures("shared_lists")
+def test_hits_are_counted_without_reading_a_list_per_query(spark, index):
+    requests = distinct_requests(frame(spark, requests_for(PAIRS), TABLES["search_requests"]))
+    with counted_work(spark) as work:
+        found = rows_of(answers.reply_summaries(index, requests), "hit_count", "shown_count")
+    assert_rows(found, [(150, 150)] * len(PAIRS))
+    assert work.shuffled < LIST_PER_PAIR
