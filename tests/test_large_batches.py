@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from factatlas import limits
 from factatlas.operators.documents import COUNTRY_FIELDS
 from factatlas.operators.indexing import build_index
-from factatlas.search import batch
+from factatlas.schemas import TABLES
+from factatlas.search import answers, batch
+from factatlas.search.requests import distinct_requests
 from factatlas.session import overridden
 from factatlas.sources.workspace import materialize
-from tests.support.build import frame
+from tests.support.build import frame, request
 from tests.support.compare import assert_rows, rows_of
 from tests.support.work import counted_work
 
@@ -45,3 +47,42 @@ def test_few_queries_of_many_common_words_shuffle_each_posting_once(spark):
         found = rows_of(hits, "query_id", "rank", "doc_id")
     assert_rows(found, [(n, doc + 1, doc) for n in range(len(texts)) for doc in range(3)])
     assert work.shuffled < 2 * size * len(words)
+
+
+def asking(spark, lines):
+    rows = [request(n, line) for n, line in lines]
+    return distinct_requests(frame(spark, rows, TABLES["search_requests"]))
+
+
+def test_no_task_grows_with_the_look_ups_or_answers_of_mixed_requests(spark):
+    index = indexed(spark, [f"common g{doc % 10} d{doc}" for doc in range(1000)])
+    lines = [(n, f"-pop +common +g{n % 10} -d{n}") for n in range(600)]
+    settings = {limits.DIRECT_PAIRS.setting: 0, limits.TASK_ROWS.setting: 3000}
+    with overridden(spark, settings), counted_work(spark) as work:
+        shown = answers.answer_any_syntax(index, asking(spark, lines))
+        found = rows_of(shown, "request_id", "answer")
+    expected = [(n, f"c{doc}") for n, _ in lines for doc in range(n % 10, 1000, 10) if doc != n]
+    assert sorted(found) == sorted(expected)
+    assert work.most_in_a_task < len(expected) / 3
+
+
+def test_each_line_under_one_request_id_is_accounted_for(spark):
+    lines = ["-cap one", "-cap two", "-curr two", "-cap (two", "-what (two"]
+    requests = asking(spark, [(7, line) for line in lines])
+    found = answers.answer_any_syntax(indexed(spark, ["one", "two"]), requests)
+    assert_rows(
+        found.select("status", "error", "answer"),
+        [
+            *[("no_answer", None, None), ("answered", None, "c1"), ("no_answer", None, None)],
+            *[("broken_syntax", "unbalanced parentheses", None), ("unknown_flag", None, None)],
+        ],
+    )
+
+
+def test_no_task_grows_with_the_hits_of_patterns(spark):
+    index = indexed(spark, [f"g{doc % 4}" for doc in range(400)])
+    queries = frame(spark, [(n, f"[f{n} TO g0]") for n in range(300)], QUERIES)
+    with overridden(spark, {limits.TASK_ROWS.setting: 3000}), counted_work(spark) as work:
+        found = rows_of(batch.range_hits(index, queries), "query_id", "doc_id")
+    assert sorted(found) == [(n, doc) for n in range(300) for doc in range(0, 400, 4)]
+    assert work.most_in_a_task < 6000
