@@ -86,3 +86,27 @@ def test_no_task_grows_with_the_hits_of_patterns(spark):
         found = rows_of(batch.range_hits(index, queries), "query_id", "doc_id")
     assert sorted(found) == [(n, doc) for n in range(300) for doc in range(0, 400, 4)]
     assert work.most_in_a_task < 6000
+
+
+def test_a_large_batch_shuffles_each_score_once(spark):
+    index = indexed(spark, [f"g{doc % 20}" for doc in range(1000)])
+    pairs = list(combinations(range(20), 2))
+    queries = frame(spark, enumerate(f"g{a} g{b}" for a, b in pairs), QUERIES)
+    with overridden(spark, {limits.DIRECT_PAIRS.setting: 0}), counted_work(spark) as work:
+        found = rows_of(batch.keyword_hits(index, queries), "query_id", "doc_id")
+    expected = [(n, doc) for n, pair in enumerate(pairs) for doc in range(1000) if doc % 20 in pair]
+    assert sorted(found) == expected
+    assert work.shuffled < 1.5 * len(expected)
+
+
+def test_queries_that_are_ranked_in_parts_have_the_same_hits(spark):
+    divisors = range(2, 9)
+    texts = [" ".join(f"by{n}" for n in divisors if doc % n == 0) for doc in range(900)]
+    index = indexed(spark, [f"{text} d{doc}" for doc, text in enumerate(texts)])
+    all_words = " ".join(f"by{n}" for n in divisors)
+    asked = [all_words, f"{all_words} -d840", "by2 by7 -d14", "+by2 by3 -by5", "by2 -d2"]
+    queries = frame(spark, enumerate(asked), QUERIES)
+    expected = rows_of(batch.syntax_hits(index, queries, 5))
+    assert len(expected) == 5 * len(asked)
+    with overridden(spark, {limits.DIRECT_PAIRS.setting: 0, limits.TASK_ROWS.setting: 1000}):
+        assert_rows(batch.syntax_hits(index, queries, 5), expected)
