@@ -15,8 +15,11 @@ from factatlas.schemas import TABLES
 from factatlas.search import answers, batch
 from factatlas.search.requests import distinct_requests
 from factatlas.session import overridden
+from factatlas.sources.index_files import write_index
+from factatlas.sources.store import Store
 from factatlas.sources.workspace import materialize
-from tests.support.build import frame, request
+from factatlas.streaming.requests import follow_replies
+from tests.support.build import frame, request, write_parquet
 from tests.support.compare import assert_rows, rows_of
 from tests.support.work import counted_work
 
@@ -110,3 +113,17 @@ def test_queries_that_are_ranked_in_parts_have_the_same_hits(spark):
     assert len(expected) == 5 * len(asked)
     with overridden(spark, {limits.DIRECT_PAIRS.setting: 0, limits.TASK_ROWS.setting: 1000}):
         assert_rows(batch.syntax_hits(index, queries, 5), expected)
+
+
+def test_a_stream_replies_without_shuffling_its_hits(spark, tmp_path):
+    schema, size = TABLES["search_requests"], 200
+    index_path, path = str(tmp_path / "index"), str(tmp_path / "replies")
+    write_index(indexed(spark, ["common"] * 400).docs, index_path, ["content"])
+    lines = [request(n, f"-cap common x{n}") for n in range(size)]
+    write_parquet(tmp_path / "feed" / "0.parquet", lines, schema)
+    feed = spark.readStream.schema(schema).parquet(str(tmp_path / "feed"))
+    with overridden(spark, {limits.DIRECT_PAIRS.setting: 0}), counted_work(spark) as work:
+        follow_replies(feed, index_path, path).awaitTermination()
+    replies = Store(spark, path).read("replies").drop("score")
+    assert_rows(replies, [(n, "answered", 150, 100, 1, "c1") for n in range(size)])
+    assert work.shuffled < 150 * size / 3
