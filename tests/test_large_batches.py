@@ -127,3 +127,14 @@ def test_a_stream_replies_without_shuffling_its_hits(spark, tmp_path):
     replies = Store(spark, path).read("replies").drop("score")
     assert_rows(replies, [(n, "answered", 150, 100, 1, "c1") for n in range(size)])
     assert work.shuffled < 150 * size / 3
+
+
+def test_hits_and_answers_are_counted_without_shuffling_the_hits(spark):
+    index = indexed(spark, ["common"] * 400)
+    asked = list(enumerate([("-cap", 100), ("-curr", 0), ("-pop", 150)] * 70))
+    requests = asking(spark, [(n, f"{flag} common x{n}") for n, (flag, _) in asked])
+    with overridden(spark, {limits.DIRECT_PAIRS.setting: 0}), counted_work(spark) as work:
+        replies = answers.reply_summaries(index, requests)
+        found = rows_of(replies, "request_id", "hit_count", "shown_count")
+    assert_rows(found, [(n, 150, shown) for n, (_, shown) in asked])
+    assert work.shuffled < 150 * len(asked) / 3
