@@ -138,3 +138,36 @@ def test_hits_and_answers_are_counted_without_shuffling_the_hits(spark):
         found = rows_of(replies, "request_id", "hit_count", "shown_count")
     assert_rows(found, [(n, 150, shown) for n, (_, shown) in asked])
     assert work.shuffled < 150 * len(asked) / 3
+
+
+def of_many_lists(spark, size):
+    """Each of twelve words is in every other document, and many documents score alike."""
+    words = [f"w{n}" for n in range(12)]
+    held = ([word for n, word in enumerate(words) if (doc * 1237 >> n) % 2] for doc in range(size))
+    return indexed(spark, [" ".join([*some, f"d{doc}"]) for doc, some in enumerate(held)]), words
+
+
+def test_requests_of_many_common_words_shuffle_less_than_a_list_each(spark):
+    size = 3000
+    index, words = of_many_lists(spark, size)
+    texts = list(map(" ".join, combinations(words, 9)))
+    requests = asking(spark, [(n, f"-cap {text}") for n, text in enumerate(texts)])
+    expected = rows_of(answers.reply_summaries(index, requests, 3))
+    assert len(expected) == len(texts)
+    with overridden(spark, {limits.DIRECT_PAIRS.setting: 0}), counted_work(spark) as work:
+        found = rows_of(answers.reply_summaries(index, requests, 3))
+    assert_rows(found, expected)
+    assert work.shuffled < len(texts) * size / 2
+
+
+@pytest.mark.parametrize("broadcast_keys", [160, 2_000_000])
+def test_wide_queries_have_the_same_hits_in_slices(spark, broadcast_keys):
+    index, words = of_many_lists(spark, 600)
+    wide = " ".join(words[:8])
+    asked = [wide, f"{wide} -w9 -d55", f"+w10 (w11 AND w9) {wide}", f"+d7 {wide}", "w1 w2 d9"]
+    queries = frame(spark, [*enumerate(asked), (9, f"({wide})^0")], QUERIES)
+    expected = rows_of(batch.syntax_hits(index, queries, 5))
+    assert len(expected) == 5 * len(asked) + 1
+    settings = {limits.DIRECT_PAIRS.setting: 0, limits.BROADCAST_KEYS.setting: broadcast_keys}
+    with overridden(spark, settings):
+        assert_rows(batch.syntax_hits(index, queries, 5), expected)
